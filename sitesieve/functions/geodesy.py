@@ -75,10 +75,15 @@ def earth_centred(geom: Column) -> list[Column]:
     return [(r * F.cos(F.radians(lon))).alias("x"), (r * F.sin(F.radians(lon))).alias("y"), z.alias("z")]
 
 
+def longitudes_apart(a: Column, b: Column) -> Column:
+    """The degrees between two longitudes, the shorter way round."""
+    apart = F.abs(a - b)
+    return F.least(apart, 360 - apart)
+
+
 def chord_squared(a: Place, b: Place) -> Column:
     """The squared straight distance between two places. Mirror images east and west tie exactly."""
-    apart = F.abs(a.lon - b.lon)
-    half_turn = F.sin(F.least(apart, 360 - apart) * (math.pi / 360))
+    half_turn = F.sin(longitudes_apart(a.lon, b.lon) * (math.pi / 360))
     return (a.r - b.r) ** 2 + (a.z - b.z) ** 2 + a.r * b.r * 4 * half_turn**2
 
 
@@ -152,7 +157,7 @@ def geodesic_lengths(lon_apart: np.ndarray, lat1: np.ndarray, lat2: np.ndarray)
     third = b / 6 * middle * (4 * np.sin(arc) ** 2 - 3) * (4 * middle**2 - 3)
     excess = b * np.sin(arc) * (middle + b / 4 * (np.cos(arc) * (2 * middle**2 - 1) - third))
     # The longitude left over is made up at Clairaut's rate, which also settles lines along the equator.
-    return POLAR_RADIUS * stretch * (arc - excess) + EQUATORIAL_RADIUS * sin_crossing * shortfall
+    return np.abs(POLAR_RADIUS * stretch * (arc - excess) + EQUATORIAL_RADIUS * sin_crossing * shortfall)
 
 
 @F.pandas_udf(DoubleType())
@@ -168,7 +173,7 @@ def with_geodesic(pairs: DataFrame, a: Column, b: Column, name: str = "distance_
     placed = pairs.withColumns(Place.of(a).columns("_from") | Place.of(b).columns("_to"))
     ends = Place.stored("_from"), Place.stored("_to")
     # Spans in degrees overestimate a length, so the cheap test sends no long pair to the closed form.
-    span = F.abs(a["y"] - b["y"]) + F.abs(a["x"] - b["x"]) * F.cos(F.radians(a["y"]))
+    span = F.abs(a["y"] - b["y"]) + longitudes_apart(a["x"], b["x"]) * F.cos(F.radians(a["y"]))
     is_long = F.coalesce(span > SHORT_RANGE_M / MAX_METRES_PER_DEGREE, F.lit(False))
     short = placed.where(~is_long).select(*pairs.columns, short_geodesic(*ends).alias(name))
     return short.unionByName(pairs.where(is_long).withColumn(name, _long_geodesic(a["x"] - b["x"], a["y"], b["y"])))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geodesy import MAX_METRES_PER_DEGREE, reach_in_degrees
+from sitesieve.functions.geodesy import MAX_METRES_PER_DEGREE, longitudes_apart, reach_in_degrees
 from sitesieve.functions.geometry import point
 
 # Square lon/lat grids come in levels; level n has 4 ** n cells per degree. Scaling by a power of two is
@@ -96,8 +96,8 @@ class SurfaceGrid:
     def is_near(self, geom: Column, cell: Column, distance_m: float) -> Column:
         """Whether a point is certainly within a distance of some place in a cell."""
         middle = self.centre(cell)
-        apart = F.abs(geom["x"] - middle["x"])
-        east = F.greatest(F.least(apart, 360 - apart) - 180 / self._columns(F.shiftright(cell, 32)), F.lit(0.0))
+        half_width = 180 / self._columns(F.shiftright(cell, 32))
+        east = F.greatest(longitudes_apart(geom["x"], middle["x"]) - half_width, F.lit(0.0))
         north = F.greatest(F.abs(geom["y"] - middle["y"]) - self._row_degrees / 2, F.lit(0.0))
         return (east * F.cos(F.radians(geom["y"])) + north) * MAX_METRES_PER_DEGREE <= distance_m
 

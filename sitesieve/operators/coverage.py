@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from sitesieve.functions.geodesy import Place, chord_of, reach_in_degrees
 from sitesieve.functions.geometry import mapped, point
 from sitesieve.functions.planar import ENDS, segments
-from sitesieve.operators import overlay
 from sitesieve.operators.boxes import BoxIndex
 from sitesieve.operators.ordering import with_unique_id
 from sitesieve.operators.outlines import runs
+from sitesieve.operators.overlay import bands, common_trapezoids
 from sitesieve.runtime import checkpoint
 
 PROBES = 64
@@ -35,7 +35,7 @@ def _trapezoids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = []
         for band, flat_edges in zip(batch["band"], batch["edges"]):
-            pieces = overlay.common_trapezoids(band, flat_edges)
+            pieces = common_trapezoids(band, flat_edges)
             slab = np.unique(pieces.south, return_inverse=True)[1]
             found.append(np.column_stack([*pieces, np.bincount(slab, pieces.areas)[slab]])[pieces.areas > 0])
         owners = np.repeat(batch["owner"].to_numpy(), [len(rows) for rows in found])
@@ -45,7 +45,7 @@ def _trapezoids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def transects(polygons: DataFrame, key: str) -> DataFrame:
     """The transects of every polygon with an area: ``key``, ``transect``, a box, and a ``weight`` that sums to 1."""
     schema = ", ".join(["owner long", *(f"{name} double" for name in _TRAPEZOID_FIELDS)])
-    banded = overlay.bands(polygons, key).select(F.col(key).alias("owner"), "band", "edges")
+    banded = bands(polygons, key).select(F.col(key).alias("owner"), "band", "edges")
     pieces = checkpoint(banded.mapInPandas(_trapezoids, schema))
     south, north, west0, west1, east0, east1, slab_area = map(F.col, _TRAPEZOID_FIELDS)
     totals = pieces.groupBy("owner").agg(F.sum((east0 + east1 - west0 - west1) / 2 * (north - south)).alias("area"))

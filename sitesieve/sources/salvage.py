@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.functions import geometry, utm, wkt
+from sitesieve.functions import geometry, wkt
 from sitesieve.functions.rings import parts_array
+from sitesieve.functions.utm import is_plausible, vertices_to_lonlat
 from sitesieve.functions.values import computed_once
 from sitesieve.runtime import checkpoint
 from sitesieve.sources.layers import checked_polygons, ring_layer
@@ -20,7 +21,7 @@ _BETWEEN_POLYGONS = r",(?=\s*\(\s*\()"
 
 def _to_lonlat(parts: pa.Array, srids: pa.Array) -> pa.Array:
     def moved(ring: list[dict], srid: int) -> np.ndarray:
-        return utm.vertices_to_lonlat(np.array([(vertex["x"], vertex["y"]) for vertex in ring]), srid)
+        return vertices_to_lonlat(np.array([(vertex["x"], vertex["y"]) for vertex in ring]), srid)
 
     features = zip(parts.to_pylist(), srids.to_pylist())
     return parts_array([[[moved(ring, srid) for ring in part] for part in feature] for feature, srid in features])
@@ -48,7 +49,7 @@ def _recovered(unreadable: DataFrame, metres_srid: int) -> DataFrame:
     text, listed = F.col("wkt"), F.col("_listed")
     found = F.transform(F.split(text, _BETWEEN_POLYGONS), lambda polygon: wkt.paths(polygon, _COMPLETE_VERTICES))
     rows = computed_once(computed_once(unreadable, "_listed", found), "geom", _mended(listed))
-    in_metres = (F.array_size("geom") > 0) & F.forall(geometry.vertices(F.col("geom")), utm.is_plausible)
+    in_metres = (F.array_size("geom") > 0) & F.forall(geometry.vertices(F.col("geom")), is_plausible)
     steps = {
         "read_other_kind_as_polygon": ~wkt.starts_with_kind(text, "POLYGON"),
         "kept_start_of_cut_off_text": F.regexp_count(text, F.lit(r"\(")) > F.regexp_count(text, F.lit(r"\)")),

@@ -1,28 +1,36 @@
 """Plain SQL that states what a job returns, for DuckDB with the input tables as views.
 
-Each statement lies in the ``sql`` folder beside its job. It compares every row with every other instead of using
-grids, so it is slow and independent of the job; the tests hold the two against each other.
+Each statement lies in the ``sql`` folder beside its job, and ``$name`` in it stands for ``terms/name.sql``. The
+statements use no grids and other formulas than the jobs do, so the tests can hold the two against each other.
 """
 
 from __future__ import annotations
 
-from importlib.resources import files
-from importlib.resources.abc import Traversable
+import re
+from pathlib import Path
 
-_SHARED = "shared_terms"
+_PACKAGE = Path(__file__).parent
 
 
-def _files() -> dict[str, Traversable]:
-    folders = (files("sitesieve") / package / "sql" for package in ("plans", "streaming"))
-    return {file.name.removesuffix(".sql"): file for folder in folders for file in folder.iterdir()}
+def _files() -> dict[str, Path]:
+    return {file.stem: file for file in _PACKAGE.glob("*/sql/*.sql")}
+
+
+def _expanded(text: str) -> str:
+    terms = _PACKAGE / "plans" / "sql" / "terms"
+    return re.sub(r"\$(\w+)", lambda term: _expanded((terms / f"{term[1]}.sql").read_text().rstrip()), text)
 
 
 def names() -> list[str]:
     """The jobs that have a statement."""
-    return sorted(_files().keys() - {_SHARED})
+    return sorted(_files())
+
+
+def with_shared_tables(query: str) -> str:
+    """A query that may use the terms and the tables of ``terms/shared_tables.sql``, ready to run."""
+    return _expanded(f"WITH $shared_tables\nSELECT * FROM (\n{query})")
 
 
 def statement(name: str) -> str:
-    """A job's statement, preceded by the common table expressions that all statements may use."""
-    shared, own = (_files()[part].read_text(encoding="utf-8") for part in (_SHARED, name))
-    return f"{shared}SELECT * FROM (\n{own})"
+    """A job's statement with its default parameters, ready to run."""
+    return with_shared_tables(_files()[name].read_text())

@@ -1,13 +1,17 @@
 """Distances on the WGS84 ellipsoid.
 
-Nearly every distance in screening is short, and a short geodesic follows in closed form from the straight
-chord and the ellipsoid's curvature along it, inside generated code. Only longer ones go to NumPy.
+A short geodesic follows in closed form from the straight chord and the ellipsoid's curvature along it, so joins
+within a radius stay inside generated code. A distance that may have any length needs iteration, and goes to NumPy.
+
+The longer expressions take column names and are cached, because building one costs many calls to the JVM.
 """
 
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
+from functools import cache
+from types import ModuleType
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -32,69 +36,71 @@ MAX_METRES_PER_DEGREE = 111_694.0
 # Up to this length the closed form is within 0.1 mm of the geodesic.
 SHORT_RANGE_M = 200_000.0
 
+# The next three formulas serve Spark columns and NumPy arrays alike; ``maths`` is the matching module.
+Values = TypeVar("Values", Column, np.ndarray)
 
-def _normal_radius(lat: Column) -> Column:
-    return EQUATORIAL_RADIUS / F.sqrt(1 - ECCENTRICITY_SQ * F.sin(F.radians(lat)) ** 2)
 
+def _parallel(lat: Values, maths: ModuleType) -> tuple[Values, Values]:
+    """The radius of a circle of latitude, and its height over the equator."""
+    angle = maths.radians(lat)
+    normal = EQUATORIAL_RADIUS / maths.sqrt(1 - ECCENTRICITY_SQ * maths.sin(angle) ** 2)
+    return normal * maths.cos(angle), normal * (1 - ECCENTRICITY_SQ) * maths.sin(angle)
 
-class Place(NamedTuple):
-    """A position on the ellipsoid: longitude, distance ``r`` from the axis and height ``z`` over the equator.
 
-    Joins keep a place in flat columns, so the trigonometry is done once per row rather than once per pair.
-    """
+def _chord_squared(apart: Values, a_r: Values, a_z: Values, b_r: Values, b_z: Values, maths: ModuleType) -> Values:
+    return (a_r - b_r) ** 2 + (a_z - b_z) ** 2 + a_r * b_r * 4 * maths.sin(apart * (math.pi / 360)) ** 2
+
 
-    lon: Column
-    r: Column
-    z: Column
+def _arc(chord_sq: Values, a_z: Values, b_z: Values, maths: ModuleType) -> Values:
+    northward = (a_z - b_z) ** 2 / (chord_sq + 1e-300)
+    poleward = ((a_z + b_z) / (2 * POLAR_RADIUS)) ** 2
+    curvature_sq = (1 + SECOND_ECCENTRICITY_SQ * northward) ** 2 / (1 + SECOND_ECCENTRICITY_SQ * poleward)
+    angle_sq = chord_sq * curvature_sq / EQUATORIAL_RADIUS**2
+    return maths.sqrt(chord_sq) * (1 + angle_sq * (1 / 24 + angle_sq * (3 / 640)))
+
+
+def place_names(place: str) -> list[str]:
+    """The columns that hold a *place*: its longitude, distance from the axis and height over the equator.
+
+    Joins keep positions in this form, so that the trigonometry is done once per row rather than once per pair.
+    """
+    return [f"{place}_lon", f"{place}_r", f"{place}_z"]
 
-    @classmethod
-    def of(cls, geom: Column) -> Place:
-        """The place of a lon/lat point."""
-        lat = geom["y"]
-        normal = _normal_radius(lat)
-        return cls(geom["x"], normal * F.cos(F.radians(lat)), normal * (1 - ECCENTRICITY_SQ) * F.sin(F.radians(lat)))
 
-    @classmethod
-    def names(cls, prefix: str) -> list[str]:
-        """The names of the columns that hold a place."""
-        return [f"{prefix}_{field}" for field in cls._fields]
+@cache
+def _place_of(geom: str) -> tuple[Column, Column, Column]:
+    return F.col(f"{geom}.x"), *_parallel(F.col(f"{geom}.y"), F)
 
-    @classmethod
-    def stored(cls, prefix: str) -> Place:
-        """The place held in the columns with a prefix."""
-        return cls(*map(F.col, cls.names(prefix)))
 
-    def columns(self, prefix: str) -> dict[str, Column]:
-        """The columns that hold this place, for ``withColumns``."""
-        return dict(zip(self.names(prefix), self))
+def place_columns(geom: str, place: str) -> dict[str, Column]:
+    """The columns of a place, computed from a lon/lat point column."""
+    return dict(zip(place_names(place), _place_of(geom)))
 
 
-def earth_centred(geom: Column) -> list[Column]:
-    """Earth-centred ``x``, ``y`` and ``z`` of a lon/lat point, in metres."""
-    lon, r, z = Place.of(geom)
-    return [(r * F.cos(F.radians(lon))).alias("x"), (r * F.sin(F.radians(lon))).alias("y"), z.alias("z")]
+@cache
+def earth_centred(geom: str) -> tuple[Column, Column, Column]:
+    """Earth-centred ``x``, ``y`` and ``z`` of a lon/lat point column, in metres."""
+    lon, r, z = _place_of(geom)
+    return (r * F.cos(F.radians(lon))).alias("x"), (r * F.sin(F.radians(lon))).alias("y"), z.alias("z")
 
 
 def longitudes_apart(a: Column, b: Column) -> Column:
-    """The degrees between two longitudes, the shorter way round."""
+    """The degrees between two longitudes, the shorter way."""
     apart = F.abs(a - b)
     return F.least(apart, 360 - apart)
 
 
-def chord_squared(a: Place, b: Place) -> Column:
+@cache
+def chord_squared(a: str, b: str) -> Column:
     """The squared straight distance between two places. Mirror images east and west tie exactly."""
-    half_turn = F.sin(longitudes_apart(a.lon, b.lon) * (math.pi / 360))
-    return (a.r - b.r) ** 2 + (a.z - b.z) ** 2 + a.r * b.r * 4 * half_turn**2
+    a_lon, a_r, a_z, b_lon, b_r, b_z = map(F.col, place_names(a) + place_names(b))
+    return _chord_squared(longitudes_apart(a_lon, b_lon), a_r, a_z, b_r, b_z, F)
 
 
-def short_geodesic(a: Place, b: Place) -> Column:
+@cache
+def short_geodesic(a: str, b: str) -> Column:
     """Metres between two places at most ``SHORT_RANGE_M`` apart: the arc over their chord."""
-    chord_sq = chord_squared(a, b)
-    northward = (a.z - b.z) ** 2 / (chord_sq + 1e-300)
-    poleward = ((a.z + b.z) / (2 * POLAR_RADIUS)) ** 2
-    curvature_sq = (1 + SECOND_ECCENTRICITY_SQ * northward) ** 2 / (1 + SECOND_ECCENTRICITY_SQ * poleward)
-    angle_sq = chord_sq * curvature_sq / EQUATORIAL_RADIUS**2
-    return F.sqrt(chord_sq) * (1 + angle_sq * (1 / 24 + angle_sq * (3 / 640)))
+    return _arc(chord_squared(a, b), F.col(f"{a}_z"), F.col(f"{b}_z"), F)
 
 
 def chord_of(length_m: float) -> float:
@@ -103,7 +109,7 @@ def chord_of(length_m: float) -> float:
     return diameter * math.sin(length_m / diameter)
 
 
-def within_distance(pairs: DataFrame, a: Place, b: Place, radius_m: float) -> DataFrame:
+def within_distance(pairs: DataFrame, a: str, b: str, radius_m: float) -> DataFrame:
     """Keep the rows whose two places are at most a short ``radius_m`` apart, and add their ``distance_m``."""
     if radius_m > SHORT_RANGE_M:
         raise ValueError(f"the radius must be at most {SHORT_RANGE_M:g} m, not {radius_m:g} m")
@@ -114,9 +120,9 @@ def within_distance(pairs: DataFrame, a: Place, b: Place, radius_m: float) -> Da
 
 def metres_per_degree(lat: Column) -> tuple[Column, Column]:
     """The length of a degree of longitude and of latitude at a given latitude."""
-    normal = _normal_radius(lat)
-    meridional = normal**3 * ((1 - ECCENTRICITY_SQ) / EQUATORIAL_RADIUS**2)
-    return F.radians(normal * F.cos(F.radians(lat))), F.radians(meridional)
+    squeeze = 1 - ECCENTRICITY_SQ * F.sin(F.radians(lat)) ** 2
+    meridional = EQUATORIAL_RADIUS * (1 - ECCENTRICITY_SQ) / (squeeze * F.sqrt(squeeze))
+    return F.radians(_parallel(lat, F)[0]), F.radians(meridional)
 
 
 def reach_in_degrees(lat: Column, distance_m: Column | float) -> tuple[Column, Column]:
@@ -126,13 +132,12 @@ def reach_in_degrees(lat: Column, distance_m: Column | float) -> tuple[Column, C
     return F.least(north / narrowest, F.lit(360.0)), north
 
 
-def geodesic_lengths(lon_apart: np.ndarray, lat1: np.ndarray, lat2: np.ndarray) -> np.ndarray:
-    """Geodesic metres at any range, for use inside tasks.
+def _long_lengths(apart: np.ndarray, lat1: np.ndarray, lat2: np.ndarray) -> np.ndarray:
+    """Geodesic metres by the series of Vincenty (1975).
 
-    The series are Vincenty's (1975). His iteration fails for nearly antipodal points, so the starting azimuth
-    is found by bisection, in the arrangement for which Karney (2013) shows the longitude to rise with it.
+    Vincenty's iteration fails for nearly antipodal points, so the starting azimuth is found by bisection instead,
+    in the arrangement for which Karney (2013) shows the longitude to rise with it.
     """
-    apart = np.radians(np.minimum(np.abs(lon_apart), 360 - np.abs(lon_apart)))
     outer, inner = np.maximum(np.abs(lat1), np.abs(lat2)), np.minimum(np.abs(lat1), np.abs(lat2))
     start = -np.arctan((1 - FLATTENING) * np.tan(np.radians(outer)))
     end = np.arctan((1 - FLATTENING) * np.tan(np.radians(np.where(lat1 * lat2 > 0, -inner, inner))))
@@ -148,7 +153,7 @@ def geodesic_lengths(lon_apart: np.ndarray, lat1: np.ndarray, lat2: np.ndarray)
         c = FLATTENING / 16 * tilt * (4 + FLATTENING * (4 - 3 * tilt))
         lag = arc + c * np.sin(arc) * (middle + c * np.cos(arc) * (2 * middle**2 - 1))
         turned = np.arctan2(sin_crossing * sin_end, north_end) - np.arctan2(sin_crossing * sin_start, north_start)
-        shortfall = apart - turned + (1 - c) * FLATTENING * sin_crossing * lag
+        shortfall = np.radians(apart) - turned + (1 - c) * FLATTENING * sin_crossing * lag
         azimuth += np.copysign(np.pi / 2**halvings, shortfall)
 
     root = np.sqrt(1 + tilt * SECOND_ECCENTRICITY_SQ)
@@ -157,23 +162,29 @@ def geodesic_lengths(lon_apart: np.ndarray, lat1: np.ndarray, lat2: np.ndarray)
     third = b / 6 * middle * (4 * np.sin(arc) ** 2 - 3) * (4 * middle**2 - 3)
     excess = b * np.sin(arc) * (middle + b / 4 * (np.cos(arc) * (2 * middle**2 - 1) - third))
     # The longitude left over is made up at Clairaut's rate, which also settles lines along the equator.
-    return np.abs(POLAR_RADIUS * stretch * (arc - excess) + EQUATORIAL_RADIUS * sin_crossing * shortfall)
+    return POLAR_RADIUS * stretch * (arc - excess) + EQUATORIAL_RADIUS * sin_crossing * shortfall
+
+
+def geodesic_lengths(lon_apart: np.ndarray, lat1: np.ndarray, lat2: np.ndarray) -> np.ndarray:
+    """Geodesic metres at any range, for use inside tasks."""
+    apart = np.minimum(np.abs(lon_apart), 360 - np.abs(lon_apart))
+    (a_r, a_z), (b_r, b_z) = _parallel(lat1, np), _parallel(lat2, np)
+    lengths = _arc(_chord_squared(apart, a_r, a_z, b_r, b_z, np), a_z, b_z, np)
+    if (is_long := lengths > SHORT_RANGE_M).any():
+        lengths[is_long] = _long_lengths(apart[is_long], lat1[is_long], lat2[is_long])
+    return lengths
 
 
 @F.pandas_udf(DoubleType())
-def _long_geodesic(lon_apart: pd.Series, lat1: pd.Series, lat2: pd.Series) -> pd.Series:
+def _geodesic(lon_apart: pd.Series, lat1: pd.Series, lat2: pd.Series) -> pd.Series:
     return pd.Series(geodesic_lengths(lon_apart.to_numpy(), lat1.to_numpy(), lat2.to_numpy()))
 
 
-def with_geodesic(pairs: DataFrame, a: Column, b: Column, name: str = "distance_m") -> DataFrame:
-    """Add the geodesic metres between two lon/lat points at any range; null where either point is.
+def geodesic(a: Column, b: Column) -> Column:
+    """The metres between two lon/lat points at any range; null where either point is."""
+    return _geodesic(a["x"] - b["x"], a["y"], b["y"])
 
-    Short and long pairs take separate branches, because a UDF under ``when`` would still receive every row.
-    """
-    placed = pairs.withColumns(Place.of(a).columns("_from") | Place.of(b).columns("_to"))
-    ends = Place.stored("_from"), Place.stored("_to")
-    # Spans in degrees overestimate a length, so the cheap test sends no long pair to the closed form.
-    span = F.abs(a["y"] - b["y"]) + longitudes_apart(a["x"], b["x"]) * F.cos(F.radians(a["y"]))
-    is_long = F.coalesce(span > SHORT_RANGE_M / MAX_METRES_PER_DEGREE, F.lit(False))
-    short = placed.where(~is_long).select(*pairs.columns, short_geodesic(*ends).alias(name))
-    return short.unionByName(pairs.where(is_long).withColumn(name, _long_geodesic(a["x"] - b["x"], a["y"], b["y"])))
+
+def with_geodesic(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Add the ``geodesic`` between two point columns as ``distance_m``."""
+    return computed_once(pairs, "distance_m", geodesic(F.col(a), F.col(b)))

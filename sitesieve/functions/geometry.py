@@ -99,6 +99,5 @@ def is_shape_layer(layer: DataFrame) -> bool:
 
 def mapped(layer: DataFrame) -> DataFrame:
     """The rows of a layer that have a geometry. One that is not in lon/lat fails the job."""
-    srid = F.col("geom.srid")
-    refusal = F.raise_error(F.format_string(f"expected geometry in SRID {LONLAT}, found %s", srid))
-    return layer.where(F.when(F.col("geom").isNull(), False).when(srid == LONLAT, True).otherwise(refusal))
+    refusal = f"raise_error(format_string('expected geometry in SRID {LONLAT}, found %s', geom.srid))"
+    return layer.where(f"CASE WHEN geom IS NULL THEN false WHEN geom.srid = {LONLAT} THEN true ELSE {refusal} END")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +39,19 @@ def square_cell(level: Column | int, x: Column, y: Column) -> Column:
     return square_key(level, F.floor(x * scale), F.floor(y * scale))
 
 
+def level_of(cell: str) -> Column:
+    """The level that a column of cell keys belongs to."""
+    return F.expr(f"shiftright({cell} + {2**57}, 58)")
+
+
+@cache
+def _own_cell(level: int) -> Column:
+    return square_cell(level, F.col("geom.x"), F.col("geom.y"))
+
+
 def with_square_cells(points: DataFrame, levels: list[int]) -> DataFrame:
     """Repeat each point once per level, with its ``cell`` there."""
-    cells = [square_cell(level, F.col("geom.x"), F.col("geom.y")) for level in levels]
-    return points.withColumn("cell", F.explode(F.array(*cells).cast("array<long>")))
+    return points.withColumn("cell", F.explode(F.array(*map(_own_cell, levels)).cast("array<long>")))
 
 
 def spanned(low: Column, high: Column, scale: Column | float) -> Column:
@@ -82,39 +92,42 @@ class SurfaceGrid:
     def _key(self, column: Column, row: Column) -> Column:
         return row * 2**32 + F.pmod(column, self._columns(row))
 
-    def cell(self, geom: Column) -> Column:
-        """The key of the cell that holds a point."""
-        row = self._row(geom["y"])
-        return self._key(self._column(geom["x"], row), row)
+    @cache
+    def cell(self, geom: str) -> Column:
+        """The key of the cell that holds the point in a column."""
+        row = self._row(F.col(f"{geom}.y"))
+        return self._key(self._column(F.col(f"{geom}.x"), row), row)
 
-    def centre(self, cell: Column) -> Column:
-        """The point in the middle of a cell."""
+    @cache
+    def centre(self, cell: str) -> Column:
+        """The point in the middle of the cell in a column."""
         row, column = F.shiftright(cell, 32), F.pmod(cell, F.lit(2**32))
         lat = F.greatest(F.least((row + 0.5) * self._row_degrees, F.lit(90.0)), F.lit(-90.0))
         return point((column + 0.5) / self._columns(row) * 360 - 180, lat)
 
-    def is_near(self, geom: Column, cell: Column, distance_m: float) -> Column:
+    def is_near(self, geom: Column, cell: str, distance_m: float) -> Column:
         """Whether a point is certainly within a distance of some place in a cell."""
-        middle = self.centre(cell)
-        half_width = 180 / self._columns(F.shiftright(cell, 32))
+        middle, half_width = self.centre(cell), 180 / self._columns(F.shiftright(cell, 32))
         east = F.greatest(longitudes_apart(geom["x"], middle["x"]) - half_width, F.lit(0.0))
         north = F.greatest(F.abs(geom["y"] - middle["y"]) - self._row_degrees / 2, F.lit(0.0))
         return (east * F.cos(F.radians(geom["y"])) + north) * MAX_METRES_PER_DEGREE <= distance_m
 
-    def cover(self, points: DataFrame, radius_m: float) -> DataFrame:
-        """Repeat each point once for every ``cell`` that may hold a place within ``radius_m`` of it.
-
-        The cover wraps at the 180th meridian and takes in whole rows around a pole.
-        """
+    @cache
+    def _cover_steps(self, radius_m: float) -> tuple[Column, Column, Column]:
         lon, lat, row = F.col("geom.x"), F.col("geom.y"), F.col("_row")
         east, north = reach_in_degrees(lat, radius_m)
-        rows = F.sequence(
-            self._row(F.greatest(lat - north, F.lit(-90.0))), self._row(F.least(lat + north, F.lit(90.0)))
-        )
+        lowest, highest = F.greatest(lat - north, F.lit(-90.0)), F.least(lat + north, F.lit(90.0))
         first, last = self._column(lon - east, row), self._column(lon + east, row)
         return (
-            points.withColumn("_row", F.explode(rows))
-            .withColumn("_column", F.explode(F.sequence(first, F.least(last, first + self._columns(row) - 1))))
-            .withColumn("cell", self._key(F.col("_column"), row))
-            .drop("_row", "_column")
+            F.explode(F.sequence(self._row(lowest), self._row(highest))),
+            F.explode(F.sequence(first, F.least(last, first + self._columns(row) - 1))),
+            self._key(F.col("_column"), row),
         )
+
+    def cover(self, points: DataFrame, radius_m: float) -> DataFrame:
+        """Repeat each point once for every ``cell`` that may hold a place within ``radius_m`` of it.
+
+        The cover wraps at the 180th meridian and takes in whole rows around a pole.
+        """
+        rows, columns, key = self._cover_steps(radius_m)
+        return points.withColumn("_row", rows).withColumn("_column", columns).select(*points.columns, key.alias("cell"))

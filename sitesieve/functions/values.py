@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # A double holds about 15 decimal digits; a value that misses a half only beyond them counts as the half.
 _DECIMAL_NOISE = 2e-15
@@ -33,9 +32,9 @@ def technology(tech: Column | str) -> Column:
     return F.coalesce(folded(tech), F.lit("unknown"))
 
 
-def alphabetical(name: str) -> list[Column]:
-    """Sort keys that order a name column regardless of case, then as written, with nulls last."""
-    return [F.lower(name).asc_nulls_last(), F.col(name).asc_nulls_last()]
+def alphabetical(name: str) -> list[Column | str]:
+    """Sort keys that order a name column regardless of case, then as written."""
+    return [F.lower(name), name]
 
 
 def utc_date(moment: Column | str) -> Column:
@@ -53,4 +52,4 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
     Catalyst copies a projected expression into every filter on it, but not the output of a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

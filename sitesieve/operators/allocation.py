@@ -55,7 +55,7 @@ def allocate(
     ``links`` has the two keys and ``distance_m``; they are served by distance, then point key, then target key.
     The target layer's positions only decide which targets share a task.
     """
-    links = checkpoint(links.select("distance_m", F.col(key).alias("point"), F.col(target_key).alias("target")))
+    links = links.select("distance_m", F.col(key).alias("point"), F.col(target_key).alias("target"))
     targets = mapped(targets).select(F.col(target_key).alias("target"), "geom")
     shown, width = max(_LINKS_PER_TARGET - 1, capacity), shuffle_width(links.sparkSession)
     schema = "distance_m double, point long, target long, is_granted boolean"

@@ -8,9 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.functions import grids
+from sitesieve.functions.geodesy import reach_in_degrees
 from sitesieve.functions.geometry import mapped
 from sitesieve.functions.planar import boxes_meet
-from sitesieve.operators.lookup import Lookup
+from sitesieve.operators.lookup import CellLookup
+
+
+def boxes_around(points: DataFrame, radius_m: Column | float) -> DataFrame:
+    """Add a box that holds each point's geodesic circle.
+
+    A circle across the 180th meridian gives a row for either side; ``wrap`` is what was added to its longitude.
+    """
+    lon, lat = F.col("geom.x") + F.col("wrap"), F.col("geom.y")
+    east, north = reach_in_degrees(lat, radius_m)
+    limits = {
+        "xmin": F.greatest(lon - east, F.lit(-180.0)),
+        "ymin": lat - north,
+        "xmax": F.least(lon + east, F.lit(180.0)),
+        "ymax": lat + north,
+    }
+    return mapped(points).withColumn("wrap", F.explode(F.lit([-360, 0, 360]))).withColumns(limits).where("xmin <= xmax")
 
 
 def _with_cells(rows: DataFrame, box: Column, level: Column) -> DataFrame:
@@ -39,12 +56,11 @@ class BoxIndex:
         packed = boxes.select(*by, F.struct("*").alias("found"), level.alias("_level"))
         listed = _with_cells(packed, F.col("found"), F.col("_level"))
         self._by = list(by)
-        self._cells = Lookup(listed, ["cell", *by], levels=F.collect_set("_level"))
-        self._levels = sorted(self._cells.summary["levels"])
+        self._cells = CellLookup(listed, by)
 
     def holding(self, points: DataFrame, key: str) -> DataFrame:
         """One row per point and box that holds it, bounds included. ``key`` identifies a point."""
-        candidates = self._cells.join(grids.with_square_cells(mapped(points), self._levels), [key])
+        candidates = self._cells.join(grids.with_square_cells(mapped(points), self._cells.levels), [key])
         box = F.col("found")
         held = F.col("geom.x").between(box["xmin"], box["xmax"]) & F.col("geom.y").between(box["ymin"], box["ymax"])
         return candidates.where(held).drop("cell", "_level")
@@ -70,7 +86,7 @@ class BoxIndex:
         return matches.where((F.col("_level") < F.col("_own")) | (probe_key <= found_key)).select("probe", "found")
 
     def _each_level(self) -> Column:
-        return F.explode(F.lit(self._levels).cast("array<int>")).alias("_sought")
+        return F.explode(F.lit(self._cells.levels).cast("array<int>")).alias("_sought")
 
     def _matches(self, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
         probe, found = F.col("probe"), F.col("found")

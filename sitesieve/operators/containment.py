@@ -10,87 +10,87 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geometry import attributes, mapped, vertices
-from sitesieve.functions.grids import cells_per_degree, level_for, spanned, square_key, with_square_cells
-from sitesieve.functions.planar import ENDS, reversed_where, side
-from sitesieve.operators.lookup import Lookup
+from sitesieve.functions.geometry import attributes, mapped
+from sitesieve.functions.grids import level_for, square_key, with_square_cells
+from sitesieve.functions.values import computed_once
+from sitesieve.operators.lookup import CellLookup
 from sitesieve.operators.outlines import edges
-
-# Interpolated heights are widened by this many degrees, so that rounding cannot hide an edge from a cell.
-_MARGIN = 1e-9
-
-
-def _level(geom: Column) -> Column:
-    """A grid level at which a polygon has fewer cells than vertices and a cell has few of its edges."""
-    extent = F.greatest(geom["xmax"] - geom["xmin"], geom["ymax"] - geom["ymin"])
-    return level_for(extent * F.sqrt(2 / F.size(vertices(geom["parts"]))))
+from sitesieve.runtime import shuffle_width
+
+# With cells this wide, a polygon has fewer cells than vertices and a cell has few of its edges.
+_CELL_DEGREES = "greatest(geom.xmax - geom.xmin, geom.ymax - geom.ymin) * sqrt(2 / size(flatten(flatten(geom.parts))))"
+
+# The number of rings that the ray from (_x, _y) crosses; null if it starts on one. Edges run northwards.
+_CROSSINGS = """
+    aggregate(
+        filter(_edges, e -> e.y1 <= _y AND _y <= e.y2),
+        _beyond + size(filter(_exits, y -> y > _y)),
+        (total, e) -> total + CASE
+            WHEN (e.x2 - e.x1) * (_y - e.y1) > (e.y2 - e.y1) * (_x - e.x1) THEN int(_y < e.y2)
+            WHEN _x > greatest(e.x1, e.x2) OR _x < least(e.x1, e.x2) THEN 0
+            WHEN (e.x2 - e.x1) * (_y - e.y1) < (e.y2 - e.y1) * (_x - e.x1) THEN 0
+        END
+    )
+"""
 
 
 def _edges_by_cell(polygons: DataFrame) -> DataFrame:
-    """One row per edge, south end first, and cell that it passes through.
+    """One row per ``_edge`` and cell that it passes through, with a small margin against rounding.
 
-    An edge that leaves the cell's column eastwards has the height of its east end as ``_exit_y``. It crosses the
+    An edge that leaves the cell's column eastwards has the height of its east end as ``_exit``. It crosses the
     northward ray of every cell below it, which ``_flips`` records once, in the lowest cell that it touches.
     """
-    x1, y1, x2, y2 = map(F.col, ENDS)
-    scale, column = F.col("_scale"), F.col("_column")
-
-    def height_at(x: Column, if_upright: Column) -> Column:
-        return F.coalesce(y1 + F.try_divide(x - x1, x2 - x1) * (y2 - y1), if_upright)
-
-    heights = height_at(column / scale, y1), height_at((column + 1) / scale, y2)
-    leaves = F.floor(F.greatest(x1, x2) * scale) > column
+    kept = [*(f"`{name}`" for name in attributes(polygons)), "_level"]
+    levelled = polygons.withColumn("_level", level_for(F.expr(_CELL_DEGREES)))
     return (
-        edges(polygons.withColumn("_level", _level(F.col("geom"))))
-        .withColumns({**reversed_where(y1 > y2), "_scale": cells_per_degree(F.col("_level"))})
-        .withColumn("_column", spanned(F.least(x1, x2), F.greatest(x1, x2), scale))
-        .withColumns(
-            {
-                "_low": F.greatest(F.least(*heights) - _MARGIN, y1),
-                "_high": F.least(F.greatest(*heights) + _MARGIN, y2),
-                "_exit_y": F.when(~leaves, float("-inf")).when(x1 > x2, y1).otherwise(y2),
-            }
+        edges(levelled.selectExpr("*", "pow(4, _level) AS _scale"))
+        .selectExpr("*", "explode(sequence(floor(x1 * _scale), floor(x2 * _scale))) AS _column")
+        .selectExpr(
+            *kept,
+            "_scale",
+            "_column",
+            "if(y1 <= y2, (x1, y1, x2, y2), (x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2)) AS _edge",
+            "if(x1 = x2, y1, y1 + (_column / _scale - x1) / (x2 - x1) * (y2 - y1)) AS _west_y",
+            "if(x1 = x2, y2, y1 + ((_column + 1) / _scale - x1) / (x2 - x1) * (y2 - y1)) AS _east_y",
+            "if(floor(greatest(x1, x2) * _scale) > _column, if(x1 > x2, y1, y2), NULL) AS _exit",
+        )
+        .selectExpr(
+            "*",
+            "floor(greatest(least(_west_y, _east_y) - 1e-9, _edge.y1) * _scale) AS _lowest",
+            "floor(least(greatest(_west_y, _east_y) + 1e-9, _edge.y2) * _scale) AS _highest",
         )
-        .withColumn("_row", spanned(F.col("_low"), F.col("_high"), scale))
-        .withColumn("_flips", leaves & (F.col("_row") == F.floor(F.col("_low") * scale)))
+        .selectExpr("*", "explode(sequence(_lowest, _highest)) AS _row")
+        .selectExpr(*kept, "_column", "_row", "_edge", "_exit", "_exit IS NOT NULL AND _row = _lowest AS _flips")
     )
 
 
 def _cells(polygons: DataFrame) -> DataFrame:
-    """One row per polygon and ``cell`` that it reaches, with the ``_edges`` there and the crossings ``_beyond``."""
+    """One row per polygon and ``cell`` that it reaches, with its edges there and the crossings ``_beyond``."""
     kept = attributes(polygons)
     strip = [*kept, "_level", "_column"]
     southwards = Window.partitionBy(*strip).orderBy(F.desc("_row"))
     on_outline = (
         _edges_by_cell(polygons)
-        .repartition(*strip)
+        .repartition(shuffle_width(polygons.sparkSession), *strip)
         .groupBy(*strip, "_row")
-        .agg(F.collect_list(F.struct(*ENDS, "_exit_y")).alias("_edges"), F.count_if("_flips").alias("_flips"))
+        .agg(
+            F.expr("collect_list(_edge) AS _edges"),
+            F.expr("collect_list(_exit) AS _exits"),
+            F.expr("count_if(_flips) AS _flips"),
+        )
         .withColumns({"_passed": F.sum("_flips").over(southwards), "_next": F.lead("_row").over(southwards)})
     )
     # After an odd number of crossings, the cells down to the next one on the outline are wholly inside.
-    lowest = F.when(F.col("_passed") % 2 == 1, F.col("_next") + 1).otherwise(F.col("_row"))
-    is_interior = F.col("_filled") < F.col("_row")
-    return on_outline.withColumn("_filled", F.explode(F.sequence(lowest, "_row"))).select(
+    filled = on_outline.selectExpr("*", "explode(sequence(if(_passed % 2 = 1, _next + 1, _row), _row)) AS _filled")
+    return filled.select(
         *kept,
-        "_level",
         square_key(F.col("_level"), F.col("_column"), F.col("_filled")).alias("cell"),
-        F.when(is_interior, F.array()).otherwise(F.col("_edges")).alias("_edges"),
-        (F.col("_passed") - F.when(is_interior, 0).otherwise(F.col("_flips"))).alias("_beyond"),
-    )
-
-
-def _ray_hits(edge: Column, x: Column, y: Column) -> Column:
-    """1 if the ray east from a position crosses a northward edge, 0 if not, and null if it starts on the edge."""
-    lean = side(edge, x, y)
-    beside = (x < F.least(edge["x1"], edge["x2"])) | (x > F.greatest(edge["x1"], edge["x2"]))
-    return (
-        F.when((y < edge["y1"]) | (y > edge["y2"]), 0)
-        .when(lean > 0, (y < edge["y2"]).cast("int"))
-        .when(beside | (lean < 0), 0)
+        F.expr("if(_filled = _row, _edges, array()) AS _edges"),
+        F.expr("if(_filled = _row, _exits, array()) AS _exits"),
+        F.expr("int(if(_filled = _row, _passed - _flips, _passed) % 2) AS _beyond"),
     )
 
 
@@ -98,29 +98,38 @@ class PolygonIndex:
     """A polygon layer prepared for point-in-polygon joins.
 
     The layer's attributes must identify a polygon; they are added to every match, so select only those needed.
-    With ``by``, a point is only compared with polygons that equal it in those columns.
+    With ``by``, a point is only compared with polygons that equal it in those columns. An ``anonymous`` index
+    tells only whether a point is inside any polygon; it keeps one of all the copies and of all the interiors
+    that are piled on a cell.
     """
 
-    def __init__(self, polygons: DataFrame, by: Sequence[str] = ()) -> None:
-        self._cells = Lookup(_cells(polygons), ["cell", *by], levels=F.collect_set("_level"))
-        x, y = F.col("_x"), F.col("_y")
-        self._crossings = F.aggregate(
-            "_edges", "_beyond", lambda total, edge: total + _ray_hits(edge, x, y) + (edge["_exit_y"] > y).cast("int")
-        )
+    def __init__(self, polygons: DataFrame, by: Sequence[str] = (), anonymous: bool = False) -> None:
+        cells = _cells(polygons)
+        if anonymous:
+            contents = ["cell", "sort_array(_edges) AS _edges", "sort_array(_exits) AS _exits", "_beyond"]
+            cells = cells.selectExpr(*contents).distinct()
+        self._cells = CellLookup(cells, by)
 
     def containing(self, points: DataFrame, key: str) -> DataFrame:
         """One row per point and polygon that it is strictly inside. ``key`` identifies a point."""
-        return self._tidy(self._candidates(points, key).where(self._crossings % 2 == 1))
+        return self._tidy(self._candidates(points, key).where(f"{_CROSSINGS} % 2 = 1"))
+
+    def outside(self, points: DataFrame, key: str) -> DataFrame:
+        """The located points that are inside no polygon."""
+        return mapped(points).join(self.containing(points, key).select(key), key, "left_anti")
 
     def covering(self, points: DataFrame, key: str) -> DataFrame:
         """One row per point and polygon that it is inside or, as ``on_ring`` tells, on the outline of."""
-        touched = self._candidates(points, key).where(F.coalesce(self._crossings, F.lit(1)) % 2 == 1)
-        return self._tidy(touched.withColumn("on_ring", self._crossings.isNull()))
+        counted = computed_once(self._candidates(points, key), "_crossings", F.expr(_CROSSINGS))
+        touched = counted.where("coalesce(_crossings, 1) % 2 = 1")
+        return self._tidy(touched.withColumn("on_ring", F.isnull("_crossings")))
 
     def _candidates(self, points: DataFrame, key: str) -> DataFrame:
-        located = mapped(points).withColumns({"_x": F.col("geom.x"), "_y": F.col("geom.y")})
-        return self._cells.join(with_square_cells(located, sorted(self._cells.summary["levels"])), [key])
+        located = mapped(points).selectExpr("*", "geom.x AS _x", "geom.y AS _y")
+        joined = self._cells.join(with_square_cells(located, self._cells.levels), [key])
+        # Spark cannot compile the array functions; as part of the join condition they would slow every probe.
+        return computed_once(joined, "_beyond", F.col("_beyond"))
 
     @staticmethod
     def _tidy(matches: DataFrame) -> DataFrame:
-        return matches.drop("cell", "_x", "_y", "_level", "_edges", "_beyond")
+        return matches.drop("cell", "_x", "_y", "_edges", "_exits", "_beyond", "_crossings")

@@ -14,14 +14,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geodesy import Place, chord_of, reach_in_degrees
-from sitesieve.functions.geometry import mapped, point
-from sitesieve.functions.planar import ENDS, segments
-from sitesieve.operators.boxes import BoxIndex
+from sitesieve.functions.geodesy import chord_of, place_columns, place_names
+from sitesieve.functions.geometry import point
+from sitesieve.functions.planar import ENDS
+from sitesieve.operators.boxes import BoxIndex, boxes_around
 from sitesieve.operators.ordering import with_unique_id
 from sitesieve.operators.outlines import runs
 from sitesieve.operators.overlay import bands, common_trapezoids
-from sitesieve.runtime import checkpoint
+from sitesieve.runtime import checkpoint, spread
 
 PROBES = 64
 
@@ -64,7 +64,7 @@ def transects(polygons: DataFrame, key: str) -> DataFrame:
             ((east - west) * (north - south) / steps / F.col("area")).alias("weight"),
         )
     )
-    return with_unique_id(lines.where(F.col("xmax") > F.col("xmin")), "transect")
+    return spread(with_unique_id(lines.where("xmax > xmin"), "transect"), "transect")
 
 
 def _west_of(x: Column) -> Column:
@@ -82,7 +82,7 @@ def polygon_masks(lines: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
     close = BoxIndex(shadows, finest=2).meeting(lines, "transect")
     x1, y1, x2, y2 = map(F.col, ENDS)
     lat = F.col("ymin")
-    opened = close.select("probe.*", F.col(f"found.{key}").alias("cover"), F.inline(segments(F.col("found.path"))))
+    opened = close.select("probe.*", F.col(f"found.{key}").alias("cover"), F.inline("found.edges"))
     crossed = opened.where((y1 > lat) != (y2 > lat)).withColumn("x", x1 + (lat - y1) / (y2 - y1) * (x2 - x1))
     each = crossed.groupBy("transect", "cover").agg(F.bit_xor(_west_of(F.col("x"))).alias("mask"))
     return each.groupBy("transect").agg(F.bit_or("mask").alias("mask"))
@@ -90,30 +90,15 @@ def polygon_masks(lines: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
 
 def circle_masks(lines: DataFrame, centres: DataFrame, radius_m: float) -> DataFrame:
     """For each ``transect`` near a centre, the ``mask`` of its probes within a geodesic radius of any."""
-    lon, lat = F.col("centre_lon"), F.col("geom.y")
-    east, north = reach_in_degrees(lat, radius_m)
-    circles = (
-        mapped(centres)
-        .select("geom")
-        .distinct()
-        .withColumns(Place.of(F.col("geom")).columns("centre"))
-        .withColumn("centre_lon", F.explode(F.array(lon - 360, lon, lon + 360)))
-        .select(
-            *Place.names("centre"),
-            F.greatest(lon - east, F.lit(-180.0)).alias("xmin"),
-            (lat - north).alias("ymin"),
-            F.least(lon + east, F.lit(180.0)).alias("xmax"),
-            (lat + north).alias("ymax"),
-        )
-        .where(F.col("xmin") <= F.col("xmax"))
-    )
-    placed = lines.withColumns(Place.of(point(F.col("xmin"), F.col("ymin"))).columns("line"))
+    lon = F.col("centre_lon")
+    circles = boxes_around(centres.select("geom").distinct(), radius_m).withColumns(place_columns("geom", "centre"))
+    circles = circles.withColumn("centre_lon", lon + F.col("wrap")).drop("geom", "wrap")
+    placed = lines.withColumn("geom", point(F.col("xmin"), F.col("ymin"))).withColumns(place_columns("geom", "line"))
     close = BoxIndex(circles, cells_across=4, finest=2).meeting(placed, "transect")
-    close = close.select("probe.*", *(f"found.{name}" for name in Place.names("centre")))
+    close = close.select("probe.*", *(f"found.{name}" for name in place_names("centre")))
     # Solve the chord formula for the difference in longitude at which the transect leaves the circle.
-    line, centre = Place.stored("line"), Place.stored("centre")
-    spare = chord_of(radius_m) ** 2 - (line.r - centre.r) ** 2 - (line.z - centre.z) ** 2
-    half_width = F.degrees(2 * F.asin(F.sqrt(F.least(spare / (4 * line.r * centre.r), F.lit(1.0)))))
+    spare = chord_of(radius_m) ** 2 - F.expr("pow(line_r - centre_r, 2) + pow(line_z - centre_z, 2)")
+    half_width = F.degrees(2 * F.asin(F.sqrt(F.least(spare / F.expr("4 * line_r * centre_r"), F.lit(1.0)))))
     cut = close.where(spare > 0).withColumn("half_width", half_width)
     mask = _west_of(lon + F.col("half_width")).bitwiseXOR(_west_of(lon - F.col("half_width")))
     return cut.groupBy("transect").agg(F.bit_or(mask).alias("mask"))

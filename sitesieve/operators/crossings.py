@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions import planar
 from sitesieve.functions.geometry import BOX, attributes, mapped, point
+from sitesieve.functions.values import computed_once
 from sitesieve.operators.boxes import BoxIndex
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.lookup import with_group_totals
@@ -29,17 +30,19 @@ def nearby_edges(shapes: DataFrame, key: str, within_shape: bool) -> DataFrame:
     run_key = [key, "part_no", "ring_no", "run_no"]
     index = BoxIndex(runs(shapes.select(key, "geom")).withColumns(margins), by=[key] if within_shape else [])
     probe, found = F.col("probe"), F.col("found")
+    a_box, b_box = (F.struct(*planar.segment_box(F.col(name), _MARGIN)) for name in "ab")
     is_same_run = F.struct(*(probe[name] for name in run_key)) == F.struct(*(found[name] for name in run_key))
     firsts = index.pairs(run_key).select(
         probe[key].alias("key_a"),
         is_same_run.alias("is_same_run"),
         "found",
-        F.posexplode(planar.segments(probe["path"])).alias("a_no", "a"),
+        F.posexplode(probe["edges"]).alias("a_no", "a"),
     )
-    seconds = firsts.where(planar.line_meets_box(F.col("a"), found)).select(
-        "*", found[key].alias("key_b"), F.posexplode(planar.segments(found["path"])).alias("b_no", "b")
+    seconds = firsts.where(planar.boxes_meet(a_box, found)).select(
+        "*", found[key].alias("key_b"), F.posexplode(found["edges"]).alias("b_no", "b")
     )
-    return seconds.where(~F.col("is_same_run") | (F.col("a_no") < F.col("b_no"))).select("key_a", "a", "key_b", "b")
+    close = seconds.where("NOT is_same_run OR a_no < b_no").where(planar.boxes_meet(a_box, b_box))
+    return computed_once(close.select("key_a", "a", "key_b", "b"), "b", F.col("b"))
 
 
 def outlines_met(lines: DataFrame, key: str, shapes: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def outlines_met(lines: DataFrame, key: str, shapes: DataFrame) -> DataFrame:
     line, run = F.col("probe.segment"), F.col("found")
     index = BoxIndex(runs(shapes), finest=_SEGMENT_LEVEL)
     close = index.meeting(lines.select("*", *planar.segment_box(F.col("segment"))), key)
-    opened = close.where(planar.line_meets_box(line, run)).withColumn("edge", F.explode(planar.segments(run["path"])))
+    opened = close.where(planar.line_meets_box(line, run)).withColumn("edge", F.explode(run["edges"]))
     kept = [f"probe.{name}" for name in lines.columns if name != "segment"]
     kept += [f"found.{name}" for name in attributes(shapes)]
     return opened.where(planar.segments_meet(line, F.col("edge"))).select(*kept).distinct()

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sitesieve.functions.grids import level_of
 from sitesieve.runtime import checkpoint
 
 # Session settings and their defaults.
 BROADCAST_BYTES = "spark.sitesieve.broadcastBytes"
 HOT_KEY_ROWS = "spark.sitesieve.hotKeyRows"
-_DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, HOT_KEY_ROWS: 20_000}
+_DEFAULTS = {BROADCAST_BYTES: 128 * 2**20, HOT_KEY_ROWS: 20_000}
 
 # Hot keys are cut into about this many slices at most, which also bounds the number of hot keys.
 _MAX_SLICES = 100_000
@@ -23,34 +25,54 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _bytes(value: Column, kind: T.DataType) -> Column | int:
-    """About how much memory a value takes in a row; a plain number where its type decides that."""
+def _bytes(value: str, kind: T.DataType) -> int | str:
+    """About how much memory a value takes in a row: a number where its type decides that, else an SQL expression."""
     if isinstance(kind, T.StructType):
-        return 16 + sum(_bytes(value[field.name], field.dataType) for field in kind)
+        fields = [16, *(_bytes(f"{value}.`{field.name}`".lstrip("."), field.dataType) for field in kind)]
+        return sum(fields) if all(isinstance(size, int) for size in fields) else " + ".join(map(str, fields))
     if isinstance(kind, T.ArrayType):
-        each = _bytes(value[0], kind.elementType)
+        each = _bytes("item", kind.elementType)
         if isinstance(each, int):
-            total = F.array_size(value).cast("long") * each
-        else:
-            total = F.aggregate(value, F.lit(0).cast("long"), lambda n, item: n + _bytes(item, kind.elementType))
-        return 24 + F.coalesce(total, F.lit(0))
+            return f"24 + {each}L * coalesce(array_size({value}), 0)"
+        return f"24 + coalesce(aggregate({value}, 0L, (total, item) -> total + {each}), 0)"
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return 16 + F.coalesce(F.octet_length(value), F.lit(0))
+        return f"16 + coalesce(octet_length({value}), 0)"
     return 8
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.expr(f"coalesce(sum({_bytes('', rows.schema)}), 0)")
+
+
+def _hot_keys(probe: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with too many rows for one task, and their ``_slices``. There are fewer than ``_MAX_SLICES``."""
+    least = _setting(probe, HOT_KEY_ROWS)
+    busy = checkpoint(probe.groupBy(*keys).count().where(F.col("count") > least))
+    slice_rows = max(least, (busy.agg(F.sum("count")).first()[0] or 0) / _MAX_SLICES)
+    slices = F.ceil(F.col("count") / slice_rows).alias("_slices")
+    return busy.where(F.col("count") > slice_rows).select(*keys, slices)
+
+
+def _salted_join(probe: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
+    hot, slices = F.broadcast(_hot_keys(probe, keys)), F.coalesce("_slices", F.lit(1))
+    dealt = probe.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
+    copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return dealt.drop("_slices").join(copied.drop("_slices").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """A table that is computed once, measured, and then joined to any number of large tables on ``keys``.
 
-    ``summaries`` are aggregates to take in the measuring pass; their values are in ``self.summary``.
+    If its rows have a fixed width and the caller knows ``max_rows``, a small table needs no measuring.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], **summaries: Column) -> None:
-        self.keys = list(keys)
-        self.rows = checkpoint(rows)
-        row_bytes = 16 + sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-        named = [value.alias(name) for name, value in summaries.items()]
-        self.summary = self.rows.agg(F.sum(F.lit(row_bytes)).alias("bytes"), *named).first()
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> None:
+        self.rows, self._keys = rows, list(keys)
+        limit, width = _setting(rows, BROADCAST_BYTES), _bytes("", rows.schema)
+        self._is_small = max_rows is not None and isinstance(width, int) and max_rows * width <= limit
+        if not self._is_small:
+            self.rows = checkpoint(rows)
+            self._is_small = self.rows.agg(_total_bytes(rows)).first()[0] <= limit
 
     def join(self, probe: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``probe``, as the left side, to the table.
@@ -58,30 +80,41 @@ class Lookup:
         A table within the broadcast limit is sent to the probe rows, which then do not move. A larger one is
         shuffled; probe rows of a hot key are dealt over several tasks by a hash of ``spread_by``.
         """
-        if (self.summary["bytes"] or 0) <= _setting(self.rows, BROADCAST_BYTES):
-            return probe.join(F.broadcast(self.rows), self.keys, how)
-        hot = F.broadcast(self._hot_keys(probe))
-        slices = F.coalesce("_slices", F.lit(1))
-        dealt = probe.join(hot, self.keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
-        copied = self.rows.join(hot, self.keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
-        )
-        joined = dealt.drop("_slices").join(copied.drop("_slices").hint("merge"), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
-
-    def _hot_keys(self, probe: DataFrame) -> DataFrame:
-        """The keys with too many probe rows for one task, and their ``_slices``: under ``_MAX_SLICES`` rows."""
-        least = _setting(self.rows, HOT_KEY_ROWS)
-        busy = checkpoint(probe.groupBy(*self.keys).count().where(F.col("count") > least))
-        slice_rows = max(least, (busy.agg(F.sum("count")).first()[0] or 0) / _MAX_SLICES)
-        slices = F.ceil(F.col("count") / slice_rows).alias("_slices")
-        return busy.where(F.col("count") > slice_rows).select(*self.keys, slices)
+        if self._is_small:
+            return probe.join(F.broadcast(self.rows), self._keys, how)
+        return _salted_join(probe, self.rows, self._keys, spread_by, how)
+
+
+class CellLookup:
+    """A ``Lookup`` on a square-grid ``cell`` of any level, and on the columns ``by``.
+
+    A probe row comes once per level, but most levels hold little. Each level is therefore measured on its own:
+    as many as fit are broadcast, and probe rows are shuffled only for the others.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str] = ()) -> None:
+        self.rows, self._keys = checkpoint(rows), ["cell", *by]
+        sizes = dict(self.rows.groupBy(level_of("cell")).agg(_total_bytes(rows)).collect())
+        self.levels = sorted(sizes)
+        lightest_first, limit = sorted(sizes, key=sizes.get), _setting(rows, BROADCAST_BYTES)
+        totals = accumulate(map(sizes.get, lightest_first))
+        self._heavy_levels = [level for level, total in zip(lightest_first, totals) if total > limit]
+
+    def join(self, probe: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The inner join of ``probe`` and the table; see ``Lookup.join``."""
+        if not self._heavy_levels:
+            return probe.join(F.broadcast(self.rows), self._keys)
+        is_heavy = level_of("cell").isin(self._heavy_levels)
+        shuffled = _salted_join(probe.where(is_heavy), self.rows.where(is_heavy), self._keys, spread_by, "inner")
+        if len(self._heavy_levels) == len(self.levels):
+            return shuffled
+        return shuffled.unionByName(probe.join(F.broadcast(self.rows.where(~is_heavy)), self._keys))
 
 
 def with_flag(rows: DataFrame, name: str, matches: DataFrame, key: str) -> DataFrame:
     """Add a flag, never null, that says whether a row's key occurs in ``matches``. No row is repeated."""
     found = matches.select(key).distinct().withColumn(name, F.lit(True))
-    return rows.join(found, key, "left").withColumn(name, F.col(name).isNotNull())
+    return rows.join(found, key, "left").withColumn(name, F.isnotnull(name))
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], key: str, **totals: Column) -> DataFrame:

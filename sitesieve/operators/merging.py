@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.operators.ordering import latest_rows, with_adjacent
+from sitesieve.operators.ordering import latest_rows, with_next
 
 VERSION = ["changed_at", "change_id"]
 DELETE = "delete"
@@ -56,5 +56,5 @@ def with_validity(versions: DataFrame, key: str) -> DataFrame:
     Of the changes to one key at one moment, only the last counts.
     """
     counted = latest_rows(versions, [key, "changed_at"], ["change_id"])
-    ended = with_adjacent(counted, key, ["changed_at"], "changed_at", "valid_to", offset=1)
+    ended = with_next(counted, key, "changed_at", "valid_to")
     return live(ended).withColumnRenamed("changed_at", "valid_from").drop("is_deleted")

@@ -8,7 +8,8 @@ points themselves are joined once, at the end.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,13 @@ from sitesieve.functions.grids import COARSEST_LEVEL, FINEST_LEVEL, square_cell,
 from sitesieve.functions.planar import planar_distance
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import top_rows
-from sitesieve.runtime import checkpoint
+from sitesieve.runtime import checkpoint, in_parallel, shuffle_width
 
-# Every step divides a cell into 16 by 16. All cells are refined to 1/16 degree, crowded ones further.
+# Every step divides a cell into 16 by 16. The search starts at the finest level with few occupied cells.
+# All cells are refined to 1/16 degree, crowded ones further.
 _LEVEL_STEP = 2
 _USUAL_LEVEL = 2
+_FEW_CELLS = 1024
 _CROWDED_TARGETS = 64
 _CROWDED_POINTS = 512
 
@@ -33,9 +36,9 @@ class Planar:
 
     column = "distance_degrees"
 
-    def embed(self, geom: Column) -> list[Column]:
+    def embed(self, geom: str) -> Sequence[Column]:
         """A point's coordinates in a space where the straight *gap* between two points is close to their distance."""
-        return [geom["x"], geom["y"], F.lit(0.0)]
+        return F.col(f"{geom}.x"), F.col(f"{geom}.y"), F.lit(0.0)
 
     def half_diagonal(self, width: Column, height: Column, lowest_lat: Column) -> Column:
         """An upper bound on the gap between the middle of a box and any point in it."""
@@ -45,9 +48,9 @@ class Planar:
         """The greatest gap at which a target can still be as near as one at ``gap``."""
         return gap + 1e-11
 
-    def measure(self, pairs: DataFrame, a: Column, b: Column) -> DataFrame:
+    def measure(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
         """Add the distance between two points that decides the ranking."""
-        return pairs.withColumn(self.column, planar_distance(a, b))
+        return pairs.withColumn(self.column, planar_distance(F.col(a), F.col(b)))
 
 
 class Geodesic:
@@ -55,7 +58,7 @@ class Geodesic:
 
     column = "distance_m"
 
-    def embed(self, geom: Column) -> list[Column]:
+    def embed(self, geom: str) -> Sequence[Column]:
         return geodesy.earth_centred(geom)
 
     def half_diagonal(self, width: Column, height: Column, lowest_lat: Column) -> Column:
@@ -65,75 +68,97 @@ class Geodesic:
         # Chords of equally long geodesics differ by under 1% across the Earth, and quadratically less nearby.
         return gap * (1 + 0.01 * (gap / (2 * geodesy.POLAR_RADIUS)) ** 2) + 1e-6
 
-    def measure(self, pairs: DataFrame, a: Column, b: Column) -> DataFrame:
-        return geodesy.with_geodesic(pairs, a, b, self.column)
+    def measure(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
+        return geodesy.with_geodesic(pairs, a, b)
 
 
 Metric = Planar | Geodesic
 PLANAR, GEODESIC = Planar(), Geodesic()
 
 
-def _embedded(geom: Column, prefix: str, metric: Metric) -> list[Column]:
+def _embedded(geom: str, prefix: str, metric: Metric) -> list[Column]:
     return [value.alias(f"{prefix}_{axis}") for value, axis in zip(metric.embed(geom), "xyz")]
 
 
+@cache
+def _cell_of_box(level: int) -> Column:
+    return square_cell(level, F.col("xmin"), F.col("ymin"))
+
+
 def _summarise(boxes: DataFrame, level: int) -> DataFrame:
     """The box around, and the number of, the points in each occupied cell of a level."""
-    limits = [(F.min if name.endswith("min") else F.max)(name).alias(name) for name in BOX]
-    cell = square_cell(level, F.col("xmin"), F.col("ymin")).alias("cell")
-    return boxes.groupBy(cell).agg(*limits, F.sum("_points").alias("_points"))
+    limits = [F.expr(f"{name[1:]}({name}) AS {name}") for name in BOX]
+    return boxes.groupBy(_cell_of_box(level).alias("cell")).agg(*limits, F.expr("sum(_points) AS _points"))
+
+
+def with_limit(gaps: DataFrame, cell: Sequence[str], count: int, metric: Metric) -> DataFrame:
+    """From the ``_gap`` between cell middles and targets, the ``_limit`` beyond which a cell needs no target.
 
+    The ``cell`` columns identify a cell and include its ``_radius``. ``_enough`` is the gap that ``count`` reach.
+    """
+    if count == 1:
+        cells = gaps.groupBy(*cell).agg(F.min("_gap").alias("_enough"))
+    else:
+        cells = top_rows(gaps, cell[:1], ["_gap"], count).groupBy(*cell).agg(F.max("_gap").alias("_enough"))
+    return cells.withColumn("_limit", metric.widened(F.expr("_enough + _radius")) + F.col("_radius"))
 
-def _narrow(shortlists: DataFrame, cells: DataFrame, level: int, count: int, metric: Metric) -> DataFrame:
-    """Hand the shortlists of one level down to the ``cells`` of the next, dropping targets that are too far."""
+
+def _children(boxes: DataFrame, level: int, parent_level: int, metric: Metric) -> DataFrame:
+    """The occupied cells of a level, each with its parent, its middle and its radius."""
     xmin, ymin, xmax, ymax = map(F.col, BOX)
-    children = cells.select(
+    radius = metric.half_diagonal(xmax - xmin, ymax - ymin, F.expr("greatest(ymin, -ymax, 0)"))
+    cells = _summarise(boxes, level).withColumn("_middle", point((xmin + xmax) / 2, (ymin + ymax) / 2))
+    return cells.select(
         "cell",
-        "_points",
-        square_cell(level - _LEVEL_STEP, xmin, ymin).alias("_parent"),
-        *_embedded(point((xmin + xmax) / 2, (ymin + ymax) / 2), "_middle", metric),
-        metric.half_diagonal(xmax - xmin, ymax - ymin, F.greatest(ymin, -ymax, F.lit(0.0))).alias("_radius"),
+        _cell_of_box(parent_level).alias("_parent"),
+        *_embedded("_middle", "_middle", metric),
+        radius.alias("_radius"),
+        ((F.col("_points") > _CROWDED_POINTS) & (radius > 0)).alias("_divisible"),
     )
 
-    def per_cell(rows: DataFrame) -> DataFrame:
-        # The Earth has at most 361 x 181 cells of a degree or more.
-        return F.broadcast(rows) if level <= 0 else rows
 
+def _narrow(shortlists: DataFrame, cells: DataFrame, cell_count: int | None, count: int, metric: Metric) -> DataFrame:
+    """Hand shortlists down to the ``cells`` below them. The pairs are formed twice, so that they are never shuffled."""
     target = ["_target", "_at_x", "_at_y", "_at_z"]
-    gap = F.sqrt(sum((F.col(f"_middle_{axis}") - F.col(f"_at_{axis}")) ** 2 for axis in "xyz"))
-    inherited = shortlists.select(F.col("cell").alias("_parent"), *target)
-    pairs = inherited.join(per_cell(children), "_parent").withColumn("_gap", gap)
-    if count == 1:
-        enough = pairs.groupBy("cell").agg(F.min("_gap").alias("_enough"))
-    else:
-        enough = top_rows(pairs, ["cell"], ["_gap"], count).groupBy("cell").agg(F.max("_gap").alias("_enough"))
-    limit = metric.widened(F.col("_enough") + F.col("_radius")) + F.col("_radius")
-    kept = pairs.join(per_cell(enough), "cell").where(F.col("_gap") <= limit)
-    divisible = (F.col("_points") > _CROWDED_POINTS) & (F.col("_radius") > 0)
-    return checkpoint(kept.select("cell", *target, divisible.alias("_divisible")))
+    inherited = shortlists.selectExpr("cell AS _parent", *target)
+    gap = F.expr("sqrt(pow(_middle_x - _at_x, 2) + pow(_middle_y - _at_y, 2) + pow(_middle_z - _at_z, 2))")
+
+    def gaps(per_cell: DataFrame) -> DataFrame:
+        return Lookup(per_cell, ["_parent"], cell_count).join(inherited, target[1:]).withColumn("_gap", gap)
+
+    limited = with_limit(gaps(cells), cells.columns, count, metric)
+    return checkpoint(gaps(limited).where("_gap <= _limit").select("cell", *target, "_divisible"))
 
 
 def _shortlists(points: DataFrame, targets: DataFrame, count: int, metric: Metric) -> dict[int, DataFrame]:
     """Shortlists by level. Every point lies in exactly one cell that has one."""
-    corners = [F.col(f"geom.{name[0]}").alias(name) for name in BOX]
-    boxes = points.select(*corners, F.lit(1).alias("_points"))
-    usual = checkpoint(_summarise(boxes, _USUAL_LEVEL))
+    boxes = points.selectExpr(*(f"geom.{name[0]} AS {name}" for name in BOX), "1 AS _points")
     quadrants = [square_cell(COARSEST_LEVEL, F.lit(x), F.lit(y)) for x in (-1, 1) for y in (-1, 1)]
-    lists = targets.withColumn("cell", F.explode(F.array(*quadrants)))
-    for level in range(COARSEST_LEVEL + _LEVEL_STEP, _USUAL_LEVEL, _LEVEL_STEP):
-        lists = _narrow(lists, _summarise(usual, level), level, count, metric)
+    dealt = targets.repartition(shuffle_width(points.sparkSession), "_target")
+    usual, lists = in_parallel(
+        points.sparkSession,
+        lambda: checkpoint(_summarise(boxes, _USUAL_LEVEL)),
+        lambda: checkpoint(dealt.withColumn("cell", F.explode(F.array(*quadrants)))),
+    )
+    level, *levels = range(COARSEST_LEVEL, _USUAL_LEVEL + 1, _LEVEL_STEP)
+    # The Earth has at most 361 by 181 cells of the levels above the usual one.
+    occupied = usual.agg(*(F.size(F.collect_set(_cell_of_box(above))) for above in levels[:-1]), F.count("*")).first()
+    first = max(sum(cells <= _FEW_CELLS for cells in occupied) - 1, 0)
+    for finer, cell_count in zip(levels[first:], occupied[first:]):
+        lists, level = _narrow(lists, _children(usual, finer, level, metric), cell_count, count, metric), finer
 
     settled = {}
-    for level in range(_USUAL_LEVEL, FINEST_LEVEL + 1, _LEVEL_STEP):
-        cells = usual if level == _USUAL_LEVEL else _summarise(boxes, level)
-        lists = settled[level] = _narrow(lists, cells, level, count, metric)
-        crowded = lists.where("_divisible").groupBy("cell").count().where(F.col("count") > _CROWDED_TARGETS)
-        if level == FINEST_LEVEL or crowded.isEmpty():
+    while level < FINEST_LEVEL:
+        crowded = lists.where("_divisible").groupBy("cell").count().where(f"count > {_CROWDED_TARGETS}")
+        if crowded.isEmpty():
             break
-        settled[level], lists = lists.join(crowded, "cell", "left_anti"), lists.join(crowded, "cell", "left_semi")
-        boxes = boxes.withColumn("cell", square_cell(level, F.col("xmin"), F.col("ymin")))
-        boxes = boxes.join(crowded, "cell", "left_semi")
-    return settled
+        crowded = Lookup(crowded, ["cell"])
+        settled[level] = crowded.join(lists, ["_target"], "left_anti")
+        boxes = crowded.join(boxes.withColumn("cell", _cell_of_box(level)), BOX, "left_semi")
+        cells = _children(boxes, level + _LEVEL_STEP, level, metric)
+        lists = _narrow(crowded.join(lists, ["_target"], "left_semi"), cells, None, count, metric)
+        level += _LEVEL_STEP
+    return settled | {level: lists}
 
 
 def nearest_join(
@@ -146,12 +171,13 @@ def nearest_join(
     """
     points = mapped(points)
     # Of many targets at one position only the first few can ever be chosen.
-    distinct = top_rows(mapped(targets), ["geom.x", "geom.y"], [target_key], count).drop("rank")
-    packed = distinct.withColumnRenamed("geom", "target_geom").select(
-        F.struct("*").alias("_target"), *_embedded(F.col("target_geom"), "_at", metric)
+    packed = (
+        top_rows(mapped(targets), ["geom.x", "geom.y"], [target_key], count)
+        .drop("rank")
+        .withColumnRenamed("geom", "target_geom")
+        .select(F.struct("*").alias("_target"), *_embedded("target_geom", "_at", metric))
     )
     by_level = _shortlists(points, packed, count, metric)
     shortlists = Lookup(reduce(DataFrame.unionByName, by_level.values()).select("cell", "_target.*"), ["cell"])
     candidates = shortlists.join(with_square_cells(points, list(by_level)), [key]).drop("cell")
-    measured = metric.measure(candidates, F.col("geom"), F.col("target_geom"))
-    return top_rows(measured, [key], [metric.column, target_key], count)
+    return top_rows(metric.measure(candidates, "geom", "target_geom"), [key], [metric.column, target_key], count)

@@ -1,40 +1,42 @@
-"""Questions about a point layer's distances to itself, answered without pairing up the points of a dense spot."""
+"""Counting and chaining the neighbours within one point layer, without pairing up the points of a dense spot."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.functions import geodesy
-from sitesieve.functions.geodesy import Place
+from sitesieve.functions.geodesy import MAX_METRES_PER_DEGREE
 from sitesieve.functions.geometry import mapped, point
-from sitesieve.functions.grids import SurfaceGrid, z_order
-from sitesieve.operators.boxes import BoxIndex
+from sitesieve.functions.grids import SurfaceGrid
+from sitesieve.functions.values import computed_once
 from sitesieve.operators.components import connected_components, with_component
-from sitesieve.operators.lookup import Lookup
-from sitesieve.operators.ordering import first_rows
-from sitesieve.runtime import checkpoint, shuffle_width
+from sitesieve.operators.lookup import Lookup, with_group_totals
+from sitesieve.runtime import checkpoint, shuffle_width, spread
 
-_HALF_EQUATOR_M = math.pi * geodesy.EQUATORIAL_RADIUS
+# Bundles are split 8 by 8, or straight into squares of under a nanometre if none has more points than that.
+_SPLIT = 8
+_FINEST_SCALE = 2.0**48
+_NEGLIGIBLE_M = 1e-8
 
-# A bundle of points that spans less than this is one position.
-_NEGLIGIBLE_M = 1e-7
+
+def _as_second(points: DataFrame) -> DataFrame:
+    return points.toDF(*(f"{name}_b" for name in points.columns))
 
 
 def _thinned_pairs(points: DataFrame, radius_m: float, cell_m: float) -> DataFrame:
     """Pairs of points within a few kilometres, in both orders; the second one's columns end in ``_b``.
 
-    The layer must have been thinned to one point per small cell: that bounds the rows of every join key.
+    The layer must have been thinned to one point per small cell: that bounds the rows of every join key. The
+    pairs of one second point stay together, in its ``cell``.
     """
     grid, width = SurfaceGrid(cell_m), shuffle_width(points.sparkSession)
-    placed = points.select("*", *geodesy.earth_centred(F.col("geom")))
-    homes = placed.select(*(F.col(name).alias(f"{name}_b") for name in placed.columns))
-    homes = homes.withColumn("cell", grid.cell(F.col("geom_b"))).repartition(width, "cell")
-    chord_sq = sum((F.col(axis) - F.col(f"{axis}_b")) ** 2 for axis in "xyz")
-    candidates = grid.cover(placed, radius_m).repartition(width, "cell").join(homes.hint("merge"), "cell")
-    return candidates.where(chord_sq <= geodesy.chord_of(radius_m) ** 2)
+    placed = spread(checkpoint(points), "geom").select("*", *geodesy.earth_centred("geom"))
+    homes = _as_second(placed).withColumn("cell", grid.cell("geom_b")).repartition(width, "cell")
+    candidates = homes.join(grid.cover(placed, radius_m).repartition(width, "cell").hint("merge"), "cell")
+    return candidates.where(F.expr("pow(x - x_b, 2) + pow(y - y_b, 2) + pow(z - z_b, 2)") <= geodesy.chord_of(radius_m) ** 2)
 
 
 def neighbour_counts(points: DataFrame, key: str, radius_m: float, tolerance_m: float) -> DataFrame:
@@ -43,41 +45,45 @@ def neighbour_counts(points: DataFrame, key: str, radius_m: float, tolerance_m:
     Points are counted per small spot, and spots count each other from their centres.
     """
     spots = SurfaceGrid(0.999 * tolerance_m / math.sqrt(2))
-    located = mapped(points).select(key, spots.cell(F.col("geom")).alias("spot"))
-    weighted = located.groupBy("spot").count().withColumn("geom", spots.centre(F.col("spot")))
-    pairs = _thinned_pairs(checkpoint(weighted), radius_m, cell_m=radius_m)
-    totals = pairs.groupBy("spot").agg((F.sum("count_b") - 1).alias("neighbours"))
+    located = mapped(points).select(key, spots.cell("geom").alias("spot"))
+    weighted = located.groupBy("spot").count().withColumn("geom", spots.centre("spot"))
+    pairs = _thinned_pairs(weighted, radius_m, cell_m=radius_m)
+    totals = pairs.groupBy("cell", "spot_b").agg(F.sum("count") - 1).drop("cell").toDF("spot", "neighbours")
     return Lookup(totals, ["spot"]).join(located, [key]).drop("spot")
 
 
 def _bundle(scale: float) -> Column:
-    return F.struct("node", F.floor(F.col("geom.x") * scale).alias("x"), F.floor(F.col("geom.y") * scale).alias("y"))
+    return F.struct("node", *(F.floor(F.col(f"geom.{axis}") * scale).alias(axis) for axis in "xy"))
 
 
 def _bundles(located: DataFrame, key: str, scale: float) -> DataFrame:
-    """One ``bundle`` per node and square of the given resolution: one of its points, and the ``span_m`` of all."""
+    """The points of each node and square of a resolution: how many, their ``span_m``, and one as the sample."""
     x, y = F.col("geom.x"), F.col("geom.y")
-    span = F.hypot(F.max(x) - F.min(x), F.max(y) - F.min(y)) * geodesy.MAX_METRES_PER_DEGREE
-    return located.groupBy(_bundle(scale).alias("bundle")).agg(
+    span = F.hypot(F.max(x) - F.min(x), F.max(y) - F.min(y)) * MAX_METRES_PER_DEGREE
+    bundles = located.groupBy("node", F.floor(x * scale), F.floor(y * scale)).agg(
         point(F.min_by(x, key), F.min_by(y, key)).alias("geom"),
         F.when(span > _NEGLIGIBLE_M, span).otherwise(0.0).alias("span_m"),
+        F.when(span > _NEGLIGIBLE_M, F.count("*")).otherwise(1).alias("points"),
     )
+    return bundles.select("node", "geom", "span_m", "points")
 
 
-def _plausible(pairs: DataFrame, radius_m: float) -> DataFrame:
-    """The pairs of bundles that may hold a link, and whether their sample points show that they do."""
-    distance = geodesy.short_geodesic(Place.stored("from"), Place.stored("to"))
-    measured = pairs.withColumns(Place.of(F.col("geom")).columns("from") | Place.of(F.col("geom_b")).columns("to"))
-    judged = measured.select(
-        "bundle", "bundle_b", (distance - radius_m).alias("excess"), (F.col("span_m") + F.col("span_m_b")).alias("slack")
-    )
-    return checkpoint(judged).where(F.col("excess") <= F.col("slack")).select(
-        "bundle",
-        "bundle_b",
-        F.col("bundle.node").alias("a"),
-        F.col("bundle_b.node").alias("b"),
-        (F.col("excess") <= 0).alias("is_linked"),
-    )
+def _judged(pairs: DataFrame, radius_m: float) -> tuple[DataFrame, DataFrame]:
+    """From pairs of bundles: the links between nodes that the samples prove, and the pairs that may hide one."""
+    placed = pairs.withColumns(geodesy.place_columns("geom", "from") | geodesy.place_columns("geom_b", "to"))
+    plausible = computed_once(placed, "excess", geodesy.short_geodesic("from", "to") - radius_m).where("excess <= span_m + span_m_b")
+    unproven = "if(excess > 0, (geom, geom_b, greatest(points, points_b) AS points), NULL) AS unproven"
+    judged = checkpoint(plausible.selectExpr("node AS a", "node_b AS b", unproven).distinct())
+    return judged.where("unproven IS NULL").select("a", "b"), judged.where("unproven IS NOT NULL").select("a", "b", "unproven.*")
+
+
+def _closer_pairs(doubtful: DataFrame, located: DataFrame, key: str, scale: float, finer_scale: float) -> DataFrame:
+    """The pairs of the smaller bundles within doubtful pairs of bundles."""
+    involved = Lookup(doubtful.selectExpr("explode(array(a, b)) AS node").distinct(), ["node"])
+    finer = _bundles(involved.join(located, [key]), key, finer_scale).withColumn("parent", _bundle(scale))
+    firsts = doubtful.withColumnRenamed("a", "node").select(_bundle(scale).alias("parent"), "b", "geom_b")
+    parents = firsts.toDF("parent", "node", "geom").select("parent", _bundle(scale).alias("parent_b"))
+    return parents.join(finer, "parent").join(_as_second(finer), "parent_b")
 
 
 def chain_clusters(points: DataFrame, key: str, radius_m: float) -> DataFrame:
@@ -88,83 +94,24 @@ def chain_clusters(points: DataFrame, key: str, radius_m: float) -> DataFrame:
     way, are their points looked at more closely, so the result is exact.
     """
     nodes = SurfaceGrid(0.999 * radius_m / math.sqrt(2))
-    located = mapped(points).select(key, "geom", nodes.cell(F.col("geom")).alias("node"))
-    scale = 2.0 ** math.ceil(math.log2(4 * geodesy.MAX_METRES_PER_DEGREE / radius_m))
-    reach_m = radius_m + 3 * geodesy.MAX_METRES_PER_DEGREE / scale
-    samples = _thinned_pairs(checkpoint(_bundles(located, key, scale)), reach_m, cell_m=2 * reach_m)
-    pairs = _plausible(samples.where(F.col("bundle.node") < F.col("bundle_b.node")), radius_m)
-    labels, examined = connected_components(pairs.where("is_linked")), located
+    located = mapped(points).select(key, "geom", nodes.cell("geom").alias("node"))
+    scale = 2.0 ** math.ceil(math.log2(4 * MAX_METRES_PER_DEGREE / radius_m))
+    reach_m = radius_m + 3 * MAX_METRES_PER_DEGREE / scale
+    samples = _thinned_pairs(_bundles(located, key, scale), reach_m, cell_m=2 * reach_m)
+    links, unproven = _judged(samples.where("node < node_b"), radius_m)
+    labels = connected_components(links)
     while True:
-        doubtful = with_component(with_component(pairs.where("NOT is_linked"), "a", labels, "ca"), "b", labels, "cb")
-        doubtful = checkpoint(doubtful.where(F.col("ca") != F.col("cb")).select("bundle", "bundle_b"))
-        if doubtful.isEmpty():
+        labelled = with_component(with_component(unproven, "a", labels, "of_a"), "b", labels, "of_b")
+        doubtful = checkpoint(labelled.where("of_a != of_b"))
+        fullest = doubtful.agg(F.max("points")).first()[0]
+        if fullest is None:
             break
-        involved = doubtful.select(F.explode(F.array("bundle.node", "bundle_b.node")).alias("node")).distinct()
-        examined = Lookup(involved, ["node"]).join(examined, [key])
-        finer = checkpoint(_bundles(examined, key, scale * 8).withColumn("node", F.col("bundle.node")))
-        finer, scale = finer.withColumn("parent", _bundle(scale)), scale * 8
-        seconds = finer.select(*(F.col(name).alias(f"{name}_b") for name in finer.columns))
-        pairs = _plausible(doubtful.toDF("parent", "parent_b").join(finer, "parent").join(seconds, "parent_b"), radius_m)
-        labels = connected_components(pairs.where("is_linked").select("a", "b").union(labels))
+        finer_scale = _FINEST_SCALE if fullest <= _SPLIT**2 else scale * _SPLIT
+        links, unproven = _judged(_closer_pairs(doubtful, located, key, scale, finer_scale), radius_m)
+        labels, scale = connected_components(links.union(labels)), finer_scale
 
     per_node = located.groupBy("node").agg(F.min(key).alias("lowest"), F.count("*").alias("points"))
     labelled = checkpoint(with_component(per_node, "node", labels))
-    totals = labelled.groupBy("component").agg(F.min("lowest").alias("cluster_id"), F.sum("points").alias("cluster_size"))
-    clusters = labelled.join(totals, "component").select("node", "cluster_id", "cluster_size")
-    return Lookup(clusters, ["node"]).join(located, [key]).select(key, "cluster_id", "cluster_size")
-
-
-def _with_search_radius(positions: DataFrame) -> DataFrame:
-    """Add ``radius_m``, within which another position certainly lies: one that is next to it on a Z-order curve."""
-    curve = positions.withColumns({"z": z_order(F.col("geom.x"), F.col("geom.y")), **Place.of(F.col("geom")).columns("at")})
-    stretches = curve.repartitionByRange("z", "lowest").withColumn("stretch", F.spark_partition_id())
-    along, here = Window.partitionBy("stretch").orderBy("z", "lowest"), Place.stored("at")
-    chords = [geodesy.chord_squared(here, Place(*(F.lag(part, step).over(along) for part in here))) for step in (-1, 1)]
-    # No geodesic is longer than the arc over its chord at the ellipsoid's greatest curvature.
-    diameter = 2 * geodesy.POLAR_RADIUS**2 / geodesy.EQUATORIAL_RADIUS
-    sine = F.col("chord") / diameter
-    radius = F.when(sine < 0.9, diameter * F.asin(sine) + 1e-6).otherwise(_HALF_EQUATOR_M)
-    measured = stretches.withColumn("chord", F.sqrt(F.least(*chords)))
-    return measured.select(*positions.columns, *Place.names("at"), radius.alias("radius_m"))
-
-
-def _nearest_position(positions: DataFrame) -> DataFrame:
-    """For each position that holds one point, the nearest other position."""
-    bounded = checkpoint(_with_search_radius(positions))
-    lon, lat = F.col("geom.x") + F.col("wrap"), F.col("geom.y")
-    east, north = geodesy.reach_in_degrees(lat, F.col("radius_m"))
-    searches = (
-        bounded.where(F.col("lowest") == F.col("highest"))
-        .withColumn("east", F.least(east, F.lit(180.0)))
-        .withColumn("wrap", F.explode(F.lit([-360, 0, 360])))
-        .select(
-            F.col("lowest").alias("seeker"),
-            "geom",
-            "radius_m",
-            *Place.names("at"),
-            F.greatest(lon - F.col("east"), F.lit(-180.0)).alias("xmin"),
-            (lat - north).alias("ymin"),
-            F.least(lon + F.col("east"), F.lit(180.0)).alias("xmax"),
-            (lat + north).alias("ymax"),
-        )
-        .where(F.col("xmin") <= F.col("xmax"))
-    )
-    search = F.col("found")
-    chord_sq = geodesy.chord_squared(Place.stored("at"), Place.stored("found.at"))
-    close = BoxIndex(searches, cells_across=1).holding(bounded, "lowest")
-    close = close.where((search["seeker"] != F.col("lowest")) & (chord_sq <= search["radius_m"] ** 2))
-    pairs = close.select("found.seeker", search["geom"].alias("start"), F.col("lowest").alias("neighbour_id"), "geom")
-    measured = geodesy.with_geodesic(checkpoint(pairs), F.col("start"), F.col("geom"))
-    return first_rows(measured.drop("start", "geom"), ["seeker"], ["distance_m", "neighbour_id"])
-
-
-def nearest_other(points: DataFrame, key: str) -> DataFrame:
-    """For each located point, the ``neighbour_id`` of a nearest other point and the geodesic ``distance_m`` to it."""
-    located = mapped(points).select(key, F.col("geom.x"), F.col("geom.y"))
-    positions = checkpoint(located.groupBy("x", "y").agg(F.min(key).alias("lowest"), F.max(key).alias("highest")))
-    lowest, highest = F.col("lowest"), F.col("highest")
-    twins = Lookup(positions.where(lowest < highest), ["x", "y"]).join(located, [key])
-    other = F.when(F.col(key) == lowest, highest).otherwise(lowest)
-    nearest = _nearest_position(positions.select(lowest, highest, point(F.col("x"), F.col("y")).alias("geom")))
-    singles = positions.where(lowest == highest).select(lowest.alias("seeker")).join(nearest, "seeker", "left")
-    return singles.withColumnRenamed("seeker", key).union(twins.select(key, other, F.lit(0.0)))
+    clusters = with_group_totals(labelled, ["component"], "node", cluster_id=F.min("lowest"), cluster_size=F.sum("points"))
+    named = Lookup(clusters.select("node", "cluster_id", "cluster_size"), ["node"])
+    return named.join(located, [key]).select(key, "cluster_id", "cluster_size")

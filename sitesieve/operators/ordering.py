@@ -35,17 +35,24 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
     return first_rows(rows, keys, [F.col(name).desc_nulls_last() for name in version])
 
 
+def sorted_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Sort ascending with nulls last. Keys become columns first, or Spark would compute them at every comparison."""
+    computed = {f"_key{at}": key for at, key in enumerate(keys) if not isinstance(key, str)}
+    names = [key if isinstance(key, str) else f"_key{at}" for at, key in enumerate(keys)]
+    return rows.withColumns(computed).orderBy(*map(F.asc_nulls_last, names)).drop(*computed)
+
+
 def with_unique_id(rows: DataFrame, name: str) -> DataFrame:
     """Give every row an arbitrary number of its own, fixed by a checkpoint."""
     return checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def numbered(rows: DataFrame, name: str, order: Sequence[Column | str], start: int = 1) -> DataFrame:
-    """Sort the rows and number them from ``start`` without gaps. The result stays in that order.
+    """Sort the rows as ``sorted_by`` does and number them from ``start`` without gaps. The result stays in that order.
 
     Each partition of the range sort numbers its own rows; only one count per partition is collected.
     """
-    ordered = with_unique_id(rows.orderBy(*order), name)
+    ordered = with_unique_id(sorted_by(rows, *order), name)
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
@@ -53,15 +60,13 @@ def numbered(rows: DataFrame, name: str, order: Sequence[Column | str], start: i
     return ordered.withColumn(name, first_numbers[partition] + F.col(name) % 2**_POSITION_BITS)
 
 
-def with_adjacent(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, name: str, offset: int
-) -> DataFrame:
-    """Add the ``value`` of the row ``offset`` places later in its group, like ``lead`` or, if negative, ``lag``.
+def with_next(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Add the next value of the ``order`` column within each ``key``, like ``lead``; a null value comes first.
 
     A window would put each group in one task. Joining on row numbers spreads a group of any size.
     """
-    sequence = numbered(rows, "_position", [key, *order])
-    shifted = sequence.select(key, (F.col("_position") - offset).alias("_position"), F.col(value).alias(name))
+    sequence = numbered(rows, "_position", [key, F.isnotnull(order), order])
+    shifted = sequence.select(key, (F.col("_position") - 1).alias("_position"), F.col(order).alias(name))
     return sequence.join(shifted, [key, "_position"], "left").drop("_position")
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geodesy import with_geodesic
+from sitesieve.functions.geodesy import geodesic
 from sitesieve.functions.geometry import attributes, bounds, mapped, point
 from sitesieve.functions.planar import reversed_where, segments
 
@@ -22,7 +22,7 @@ def rings(shapes: DataFrame) -> DataFrame:
 def edges(shapes: DataFrame) -> DataFrame:
     """One row per edge, with ``part_no``, ``ring_no``, ``edge_no`` and its ends ``x1``, ``y1``, ``x2``, ``y2``."""
     kept = [*attributes(shapes), "part_no", "ring_no"]
-    listed = rings(shapes).select(*kept, F.posexplode(segments(F.col("ring"))).alias("edge_no", "edge"))
+    listed = rings(shapes).select(*kept, F.posexplode(segments("ring")).alias("edge_no", "edge"))
     return listed.select(*kept, "edge_no", "edge.*")
 
 
@@ -33,15 +33,14 @@ def undirected(edge_rows: DataFrame) -> DataFrame:
     return edge_rows.where((x1 != x2) | (y1 != y2)).withColumns(reversed_where(backwards))
 
 
-def with_length(edge_rows: DataFrame) -> DataFrame:
-    """Add ``length_m``, the geodesic distance between an edge's ends."""
-    return with_geodesic(edge_rows, point(F.col("x1"), F.col("y1")), point(F.col("x2"), F.col("y2")), "length_m")
+def edge_length() -> Column:
+    """The geodesic metres between the ends of an edge."""
+    return geodesic(point(F.col("x1"), F.col("y1")), point(F.col("x2"), F.col("y2")))
 
 
 def runs(shapes: DataFrame) -> DataFrame:
-    """One row per ``path`` of up to ``RUN_EDGES`` consecutive edges, with its box and its ``run_no`` in the ring."""
+    """One row per run of up to ``RUN_EDGES`` consecutive ``edges``, with its box and its ``run_no`` in the ring."""
     kept = [*attributes(shapes), "part_no", "ring_no"]
-    starts = F.sequence(F.lit(1), F.size("ring") - 1, F.lit(RUN_EDGES))
-    paths = F.transform(starts, lambda start: F.slice("ring", start, RUN_EDGES + 1))
+    paths = F.expr(f"transform(sequence(1, size(ring) - 1, {RUN_EDGES}), at -> slice(ring, at, {RUN_EDGES + 1}))")
     listed = rings(shapes).select(*kept, F.posexplode(paths).alias("run_no", "path"))
-    return listed.select("*", *bounds(F.col("path")))
+    return listed.select(*kept, "run_no", segments("path").alias("edges"), *bounds(F.col("path")))

@@ -1,63 +1,96 @@
-"""Join points to the targets within a geodesic radius."""
+"""Join points to the targets within a geodesic radius.
+
+Each target is listed under every cell that its circle may touch. A point looks in its own cell only, so it is
+never copied and no pair appears twice. The targets' attributes and ``target_geom`` are added to every match.
+"""
 
 from __future__ import annotations
 
-from functools import cached_property
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geodesy import SHORT_RANGE_M, Place, with_geodesic, within_distance
+from sitesieve.functions import geodesy
+from sitesieve.functions.geodesy import place_columns, place_names
 from sitesieve.functions.geometry import mapped
 from sitesieve.functions.grids import SurfaceGrid
 from sitesieve.operators.lookup import Lookup
-from sitesieve.operators.nearest import nearest_join
+from sitesieve.operators.nearest import GEODESIC, nearest_join, with_limit
 from sitesieve.operators.ordering import top_rows
+from sitesieve.runtime import checkpoint
+
+# With a longer shortlist than this in any cell, listing pairs is no way to find the nearest target.
+_CROWDED_TARGETS = 256
+
+
+def _grid(radius_m: float, cells_per_radius: float) -> SurfaceGrid:
+    if not radius_m >= 0:
+        raise ValueError(f"the radius must be zero or more, not {radius_m}")
+    return SurfaceGrid(max(radius_m / cells_per_radius, 1.0))
+
 
-# With more targets than this around one cell, listing all pairs is no way to find the nearest.
-_CROWDED_TARGETS = 512
+def _listed(targets: DataFrame, grid: SurfaceGrid, radius_m: float) -> DataFrame:
+    placed = mapped(targets).withColumns(place_columns("geom", "_target"))
+    return grid.cover(placed, radius_m).withColumnRenamed("geom", "target_geom")
+
+
+def _pairs(points: DataFrame, key: str, cells: Lookup, grid: SurfaceGrid, radius_m: float) -> DataFrame:
+    placed = mapped(points).withColumns({"cell": grid.cell("geom"), **place_columns("geom", "_point")})
+    candidates = cells.join(placed, [key])
+    if radius_m <= geodesy.SHORT_RANGE_M:
+        found = geodesy.within_distance(candidates, "_point", "_target", radius_m)
+    else:
+        found = geodesy.with_geodesic(candidates, "geom", "target_geom").where(F.col("distance_m") <= radius_m)
+    return found.drop("cell", *place_names("_point"), *place_names("_target"))
 
 
 class RadiusIndex:
-    """A layer of target points prepared for searches within ``radius_m``, inclusive.
+    """Target points prepared for listing all that lie within ``radius_m`` of a point, inclusive.
 
-    Each target is listed under every cell that its circle may touch. A point looks in its own cell only, so it
-    is never copied and no pair appears twice. The targets' attributes and ``target_geom`` are added to every
-    match. More ``cells_per_radius`` means more copies of each target and fewer false candidates.
+    More ``cells_per_radius`` means more copies of each target and fewer false candidates.
     """
 
-    def __init__(self, targets: DataFrame, key: str, radius_m: float, cells_per_radius: float = 2) -> None:
-        if not radius_m >= 0:
-            raise ValueError(f"the radius must be zero or more, not {radius_m}")
-        self.radius_m = radius_m
-        self._targets, self._key = targets, key
-        self._grid = SurfaceGrid(max(radius_m / cells_per_radius, 1.0))
-        placed = mapped(targets).withColumns(Place.of(F.col("geom")).columns("_target"))
-        self._cells = Lookup(self._grid.cover(placed, radius_m).withColumnRenamed("geom", "target_geom"), ["cell"])
+    def __init__(self, targets: DataFrame, radius_m: float, cells_per_radius: float = 3) -> None:
+        self._grid, self._radius_m = _grid(radius_m, cells_per_radius), radius_m
+        self._cells = Lookup(_listed(targets, self._grid, radius_m), ["cell"])
 
     def pairs(self, points: DataFrame, key: str) -> DataFrame:
         """One row per point and target in range, with their ``distance_m``. ``key`` identifies a point."""
-        geom = F.col("geom")
-        placed = mapped(points).withColumns({"cell": self._grid.cell(geom), **Place.of(geom).columns("_point")})
-        candidates = self._cells.join(placed, [key])
-        if self.radius_m <= SHORT_RANGE_M:
-            found = within_distance(candidates, Place.stored("_point"), Place.stored("_target"), self.radius_m)
-        else:
-            found = with_geodesic(candidates, geom, F.col("target_geom")).where(F.col("distance_m") <= self.radius_m)
-        return found.drop("cell", *Place.names("_point"), *Place.names("_target"))
-
-    def nearest(self, points: DataFrame, key: str, count: int = 1) -> DataFrame:
-        """The ``count`` nearest pairs of each point, with their ``rank``; ties go to the lowest target key."""
+        return _pairs(points, key, self._cells, self._grid, self._radius_m)
+
+
+class NearbyIndex:
+    """Target points prepared for finding the ``count`` nearest within ``radius_m`` of a point, inclusive.
+
+    A cell keeps only the targets that can be among the nearest of some place in it.
+    """
+
+    def __init__(self, targets: DataFrame, key: str, radius_m: float, count: int = 1) -> None:
+        self.radius_m = radius_m
+        self._targets, self._key, self._count, self._grid = targets, key, count, _grid(radius_m, 4)
+        listed, half_diagonal = _listed(targets, self._grid, radius_m), self._grid.size_m / math.sqrt(2)
+        middles = listed.withColumn("_middle", self._grid.centre("cell")).withColumns(place_columns("_middle", "_middle"))
+        gap = F.sqrt(geodesy.chord_squared("_middle", "_target"))
+        gaps = checkpoint(middles.select(*listed.columns, gap.alias("_gap")))
+        limits = with_limit(gaps.withColumn("_radius", F.lit(half_diagonal)), ["cell", "_radius"], count, GEODESIC)
+        kept = Lookup(limits, ["cell"]).join(gaps, [key])
+        # Where the nearest targets reach the whole cell, the others play no part in whether any is in range.
+        is_spare = F.expr(f"_gap > _enough AND _enough + _radius < {0.999 * geodesy.chord_of(radius_m)}")
+        shortlists = kept.where(f"_gap <= least(_limit, {radius_m} + _radius)")
+        self._cells = Lookup(shortlists.select(*listed.columns, is_spare.alias("_is_spare")), ["cell"])
+        self._is_crowded = not self._cells.rows.groupBy("cell").count().where(f"count > {_CROWDED_TARGETS}").isEmpty()
+
+    def nearest(self, points: DataFrame, key: str) -> DataFrame:
+        """Each point with its nearest targets in range, their ``distance_m`` and ``rank``; ties go to the lowest key."""
         if self._is_crowded:
-            found = nearest_join(points, key, self._targets, self._key, count)
+            found = nearest_join(points, key, self._targets, self._key, self._count)
             return found.where(F.col("distance_m") <= self.radius_m)
-        return top_rows(self.pairs(points, key), [key], ["distance_m", self._key], count)
+        pairs = _pairs(points, key, self._cells, self._grid, self.radius_m).drop("_is_spare")
+        return top_rows(pairs, [key], ["distance_m", self._key], self._count)
 
     def reached(self, points: DataFrame, key: str) -> DataFrame:
         """The keys of the points that have any target in range, each once."""
-        matches = self.nearest(points, key) if self._is_crowded else self.pairs(points, key)
-        return matches.select(key).distinct()
-
-    @cached_property
-    def _is_crowded(self) -> bool:
-        return not self._cells.rows.groupBy("cell").count().where(F.col("count") > _CROWDED_TARGETS).isEmpty()
+        if self._is_crowded:
+            return self.nearest(points, key).select(key).distinct()
+        return _pairs(points, key, self._cells, self._grid, self.radius_m).where("NOT _is_spare").select(key).distinct()

@@ -9,6 +9,7 @@ from sitesieve.functions.geodesy import metres_per_degree
 from sitesieve.functions.geometry import located_point, mapped
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import latest_rows
+from sitesieve.runtime import shuffle_width
 
 CELLS_PER_DEGREE = 128
 TILE_SIDE = 16
@@ -31,7 +32,8 @@ def cell_of_entry(entry: Column) -> list[Column]:
 
 def cell_centres(tiles: DataFrame) -> DataFrame:
     """A point layer with ``cell_x``, ``cell_y`` and ``height`` for every cell that is not void."""
-    entries = current_tiles(tiles).select(*TILE_KEY, F.posexplode("heights").alias("entry", "height"))
+    dealt = current_tiles(tiles).repartition(shuffle_width(tiles.sparkSession), "id")
+    entries = dealt.select(*TILE_KEY, F.posexplode("heights").alias("entry", "height"))
     measured = entries.where((F.col("height") != VOID) & (F.col("entry") < TILE_SIDE**2))
     centre = located_point(*((F.col(f"cell_{axis}") + 0.5) / CELLS_PER_DEGREE for axis in "xy"))
     return measured.select(*cell_of_entry(F.col("entry")), F.col("height").cast("int")).withColumn("geom", centre)

@@ -55,15 +55,15 @@ def _select_in_tile(tile: pd.DataFrame, spacing_m: float) -> pd.DataFrame:
 
 def _certain_selections(undecided: DataFrame, spacing_m: float) -> DataFrame:
     cells, tiles, geom = SurfaceGrid(spacing_m / math.sqrt(2)), SurfaceGrid(_TILE * spacing_m), F.col("geom")
-    shown = top_rows(undecided, [cells.cell(geom)], ["id"], _SHOWN_PER_CELL + 1)
+    shown = top_rows(undecided, [cells.cell("geom")], ["id"], _SHOWN_PER_CELL + 1)
     listed = tiles.cover(shown, _MARGIN * spacing_m).select(
         "cell",
         "id",
         "rank",
         geom["x"].alias("lon"),
         geom["y"].alias("lat"),
-        *earth_centred(geom),
-        tiles.is_near(geom, F.col("cell"), (_MARGIN - 2) * spacing_m).alias("is_surrounded"),
+        *earth_centred("geom"),
+        tiles.is_near(geom, "cell", (_MARGIN - 2) * spacing_m).alias("is_surrounded"),
     )
     by_tile = listed.repartition(shuffle_width(undecided.sparkSession), "cell").groupBy("cell")
     chosen = by_tile.applyInPandas(lambda tile: _select_in_tile(tile, spacing_m), "id long, lon double, lat double")
@@ -78,7 +78,7 @@ def spaced_selection(points: DataFrame, key: str, spacing_m: float) -> DataFrame
     everyone = undecided = checkpoint(mapped(points).select(F.col(key).alias("id"), "geom"))
     conflicts = []
     while not conflicts or not undecided.isEmpty():
-        chosen = RadiusIndex(_certain_selections(undecided, spacing_m), "chosen", spacing_m, cells_per_radius=0.5)
+        chosen = RadiusIndex(_certain_selections(undecided, spacing_m), spacing_m, cells_per_radius=0.5)
         # Selected points are apart from each other, so each point finds only a few; a selected one finds itself.
         conflicts.append(checkpoint(chosen.pairs(everyone, "id").select("id", "chosen")))
         undecided = checkpoint(undecided.join(conflicts[-1], "id", "left_anti"))

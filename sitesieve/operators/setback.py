@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions.geodesy import metres_per_degree, reach_in_degrees
 from sitesieve.functions.geometry import BOX, attributes, mapped
-from sitesieve.functions.planar import distance_from_origin
+from sitesieve.functions.planar import ENDS, distance_from_origin
 from sitesieve.functions.values import round_half_away
 from sitesieve.operators.boxes import BoxIndex
 from sitesieve.operators.ordering import first_rows
@@ -34,7 +34,7 @@ class OutlineIndex:
         east, north = reach_in_degrees(F.greatest(-ymin, ymax), radius_m + _STEP_M)
         surroundings = runs(shapes).select(
             *self._carried,
-            "path",
+            "edges",
             *(F.col(name).alias(f"run_{name}") for name in BOX),
             F.greatest(xmin - east, F.lit(-180.0)).alias("xmin"),
             (ymin - north).alias("ymin"),
@@ -53,9 +53,8 @@ class OutlineIndex:
         One vertex of each run first bounds the answer, so that only the closest runs are opened.
         """
         scaled = self._scaled(points, key)
-        path = F.col("found.path")
-        middle = path[F.shiftright(F.size(path), 1)]
-        east, north = _offset(middle["x"], middle["y"])
+        middle = F.expr("found.edges[shiftright(size(found.edges), 1)]")
+        east, north = _offset(middle["x1"], middle["y1"])
         bound = F.least(F.sqrt(F.min(east**2 + north**2)), F.lit(self._radius_m))
         bounded = self._runs.holding(scaled, key).groupBy(key).agg(bound.alias("_reach"))
         return first_rows(self._distances(scaled.join(bounded, key), key), [key], ["distance_m", self._key])
@@ -71,11 +70,8 @@ class OutlineIndex:
         closest = (F.greatest(run[f"run_{axis}min"], F.least(run[f"run_{axis}max"], f"_{axis}")) for axis in "xy")
         east, north = _offset(*closest)
         close = self._runs.holding(points, key).where(east**2 + north**2 <= (F.col("_reach") + _STEP_M) ** 2)
-        path = F.col("path")
-        opened = close.select(*points.columns, "found.*").withColumn(
-            "_end", F.explode(F.sequence(F.lit(1), F.size(path) - 1))
-        )
-        start, end = path[F.col("_end") - 1], path[F.col("_end")]
-        distance = distance_from_origin(*_offset(start["x"], start["y"]), *_offset(end["x"], end["y"]))
+        opened = close.select(*points.columns, *(run[name].alias(name) for name in self._carried), F.inline("found.edges"))
+        x1, y1, x2, y2 = map(F.col, ENDS)
+        distance = distance_from_origin(*_offset(x1, y1), *_offset(x2, y2))
         measured = opened.groupBy(key, *self._carried).agg(round_half_away(F.min(distance), 1).alias("distance_m"))
         return measured.where(F.col("distance_m") <= self._radius_m)

@@ -51,7 +51,7 @@ def _kept_positions(xs: pd.Series, ys: pd.Series, pinned: pd.Series, tolerance:
 def _pins(ring_rows: DataFrame) -> DataFrame:
     """The positions where a ring starts or where edges lead to more than two other positions."""
     ends = F.array(*(F.struct(F.col(f"x{end}").alias("x"), F.col(f"y{end}").alias("y")) for end in "12"))
-    distinct_edges = undirected(ring_rows.select(F.inline(segments(F.col("ring"))))).select(*ENDS).distinct()
+    distinct_edges = undirected(ring_rows.select(F.inline(segments("ring")))).select(*ENDS).distinct()
     branches = distinct_edges.select(F.inline(ends)).groupBy("x", "y").count().where(F.col("count") > 2)
     starts = ring_rows.select(F.col("ring")[0].alias("start")).select("start.*")
     return branches.drop("count").union(starts).distinct()

@@ -29,7 +29,7 @@ def best_cells(points: DataFrame, key: str, radius_m: float, picks: int, cells_p
     )
     # The grid limits how many centres reach one point. Points reached by the same centres are counted together,
     # so the picks work on a table that grows with the area and not with the number of points.
-    pairs = RadiusIndex(candidates, "candidate", radius_m).pairs(located, key)
+    pairs = RadiusIndex(candidates, radius_m).pairs(located, key)
     reach = pairs.groupBy(key).agg(F.sort_array(F.collect_list("candidate")).alias("reached_by"))
     groups = checkpoint(reach.groupBy("reached_by").count())
 

@@ -27,6 +27,15 @@ from sitesieve.runtime import checkpoint
 _SNAP = 2.0**-39
 _SIDE_STEP = 2.0**-35
 
+# Most close edges share an end. They can cut each other only if they also run along one line, and are not the same.
+_MAY_CUT = f"""
+    CASE int(a.x1 = b.x1 AND a.y1 = b.y1) + int(a.x1 = b.x2 AND a.y1 = b.y2)
+       + int(a.x2 = b.x1 AND a.y2 = b.y1) + int(a.x2 = b.x2 AND a.y2 = b.y2)
+        WHEN 0 THEN true
+        WHEN 1 THEN abs((a.x2 - a.x1) * (b.y2 - b.y1) - (a.y2 - a.y1) * (b.x2 - b.x1)) <= {1000 * _SNAP}
+    END
+"""
+
 
 def _xy(x: Column, y: Column) -> Column:
     return F.struct(x.alias("x"), y.alias("y"))
@@ -40,7 +49,7 @@ def _cuts(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """The positions at which an edge is crossed, or touched by the end of another edge."""
     a, b = (planar.segment(F.least(*_ends(F.col(name))), F.greatest(*_ends(F.col(name)))) for name in "ab")
     # Both edges must be cut at the very same position, so it is computed from the pair in one fixed order.
-    ordered = checkpoint(pairs.select(*by, F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).where("a != b"))
+    ordered = checkpoint(pairs.select(*by, F.least(a, b).alias("a"), F.greatest(a, b).alias("b")))
     a, b, line, cut = F.col("a"), F.col("b"), F.col("line"), F.col("cut")
     before, after = planar.side(b, a["x1"], a["y1"]), planar.side(b, a["x2"], a["y2"])
     crossing = (a[f"{axis}1"] + before / (before - after) * (a[f"{axis}2"] - a[f"{axis}1"]) for axis in "xy")
@@ -61,15 +70,14 @@ def noded_edges(polygons: DataFrame, key: str, within_shape: bool) -> DataFrame:
     """
     by = [key] if within_shape else []
     pairs = nearby_edges(polygons, key, within_shape).withColumnRenamed("key_a", key)
-    close = pairs.where(planar.boxes_meet(*(F.struct(*planar.segment_box(F.col(name), _SNAP)) for name in "ab")))
     x1, y1, x2, y2 = map(F.col, ENDS)
     along = (F.col("cut.x") - x1) * (x2 - x1) + (F.col("cut.y") - y1) * (y2 - y1)
     in_order = F.sort_array(F.collect_set(F.struct(along, "cut")))["cut"]
-    cuts = _cuts(close, by).groupBy(*by, *ENDS).agg(in_order.alias("cuts"))
+    cuts = _cuts(pairs.where(_MAY_CUT), by).groupBy(*by, *ENDS).agg(in_order.alias("cuts"))
     whole = undirected(edges(polygons.select(key, "geom"))).select(*by, *ENDS)
     path = F.concat(F.array(_xy(x1, y1)), F.coalesce("cuts", F.array()), F.array(_xy(x2, y2)))
     pieces = whole.join(cuts, [*by, *ENDS], "left").select(*by, path.alias("path"))
-    return undirected(pieces.select(*by, F.inline(planar.segments(F.col("path"))))).distinct()
+    return undirected(pieces.select(*by, F.inline(planar.segments("path")))).distinct()
 
 
 def left_of_edge() -> Column:

@@ -16,7 +16,7 @@ from sitesieve.operators.ordering import numbered
 from sitesieve.plans import reports
 from sitesieve.plans.editions import edition_features
 from sitesieve.plans.loading import load_tables
-from sitesieve.plans.screen import GRID_RADIUS_M, Screen, grid_index, municipality_index, zone_index
+from sitesieve.plans.screen import GRID_RADIUS_M, Screen, grid_index, municipality_index, range_index, zone_index
 from sitesieve.plans.screening import DEFAULT_SITE, DEFAULT_SUBSTATION
 from sitesieve.sources.layers import Layers, coordinates
 from sitesieve.sources.shapefile import Delivery
@@ -35,7 +35,7 @@ def _line_ends(layers: Layers) -> DataFrame:
 
 
 def _line_spans(layers: Layers) -> DataFrame:
-    return with_geodesic(_line_ends(layers), F.col("from_geom"), F.col("to_geom"))
+    return with_geodesic(_line_ends(layers), "from_geom", "to_geom")
 
 
 def layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def scalar_lookup(spark: SparkSession, data_dir: str, substation: str = DEFAULT_
     """Every site's distance to one named substation; null if the name is unknown or repeated."""
     layers = Layers(spark, data_dir)
     sites = layers.sites.withColumn("named", reports.look_up(layers.substations, "substation", substation))
-    return with_geodesic(sites, F.col("geom"), F.col("named.geom")).select("site_id", "distance_m")
+    return with_geodesic(sites, "geom", "named.geom").select("site_id", "distance_m")
 
 
 def make_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def set_srid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located site as a position on the ellipsoid, in Earth-centred metres."""
-    return mapped(Layers(spark, data_dir).sites).select("site_id", *earth_centred(F.col("geom")))
+    return mapped(Layers(spark, data_dir).sites).select("site_id", *earth_centred("geom"))
 
 
 def geodesic_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def round_numeric(spark: SparkSession, data_dir: str, places: int = 4) -> DataFr
 def distance_join(spark: SparkSession, data_dir: str, radius_m: float = GRID_RADIUS_M) -> DataFrame:
     """Every site and substation within the radius, with their unrounded distance."""
     layers = Layers(spark, data_dir)
-    pairs = grid_index(layers.substations, radius_m).pairs(layers.sites, "site_id")
+    pairs = range_index(layers.substations, radius_m).pairs(layers.sites, "site_id")
     return pairs.select("site_id", "substation_id", "distance_m")
 
 
@@ -226,4 +226,4 @@ def sort_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site names, numbered from the most used and then alphabetically, which shows how ambiguous a name is."""
     uses = Layers(spark, data_dir).sites.groupBy("site").agg(F.count("*").alias("sites"))
-    return numbered(uses, "row_no", [F.desc("sites"), *alphabetical("site")])
+    return numbered(uses, "row_no", [-F.col("sites"), *alphabetical("site")])

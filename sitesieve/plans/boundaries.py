@@ -11,7 +11,7 @@ from sitesieve.functions.planar import ENDS, planar_distance
 from sitesieve.functions.values import zero_filled
 from sitesieve.operators import overlay, simplify, topology
 from sitesieve.operators.lookup import Lookup
-from sitesieve.operators.outlines import edges, undirected, with_length
+from sitesieve.operators.outlines import edge_length, edges, undirected
 from sitesieve.operators.setback import OutlineIndex
 from sitesieve.plans.screen import municipality_index
 from sitesieve.runtime import checkpoint, in_parallel, spread
@@ -22,11 +22,10 @@ from sitesieve.sources.store import Store
 def nearest_municipality(spark: SparkSession, data_dir: str, radius_m: float = 50_000.0) -> DataFrame:
     """For each located site inside no municipality, the nearest one in range: the authority it can apply to."""
     layers = Layers(spark, data_dir)
-    sites, municipalities = mapped(layers.sites).select("site_id", "geom"), layers.municipalities
+    sites, municipalities = layers.sites.select("site_id", "geom"), layers.municipalities
 
     def outside() -> DataFrame:
-        inside = municipality_index(municipalities).containing(sites, "site_id").select("site_id")
-        return spread(checkpoint(sites.join(inside, "site_id", "left_anti")), "site_id")
+        return spread(checkpoint(municipality_index(municipalities).outside(sites, "site_id")), "site_id")
 
     strays, outlines = in_parallel(spark, outside, lambda: OutlineIndex(municipalities.select("gid", "geom"), "gid", radius_m))
     names = Lookup(layers.table("municipalities").select("gid", "municipality"), ["gid"])
@@ -67,10 +66,10 @@ def municipality_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     outlines = Layers(spark, data_dir).municipalities.select("gid", "district", "geom")
     sides = undirected(edges(outlines)).select("gid", "district", *ENDS).repartition(*ENDS).distinct()
     a, b = (sides.withColumnsRenamed({"gid": f"gid_{end}", "district": f"district_{end}"}) for end in "ab")
-    shared = with_length(a.join(b, list(ENDS)).where(F.col("gid_a") < F.col("gid_b")))
+    shared = a.join(b, list(ENDS)).where("gid_a < gid_b")
     return shared.groupBy("gid_a", "gid_b").agg(
         F.count("*").alias("shared_edges"),
-        F.sum("length_m").alias("border_m"),
+        F.sum(edge_length()).alias("border_m"),
         (F.count_if(F.col("district_a") == F.col("district_b")) > 0).alias("same_district"),
     )
 
@@ -100,8 +99,8 @@ def district_dissolve(spark: SparkSession, data_dir: str, out_dir: str | None =
     uses = undirected(edges(members)).groupBy("district", *ENDS).count()
     outline = checkpoint(topology.with_loop(uses.where(F.col("count") % 2 == 1).drop("count"), "district"))
     Store(spark, out_dir).layer("district_outlines").replace(topology.outlines_from(outline, "district", "loop").drop("loop"))
-    measures = with_length(outline).groupBy("district").agg(
-        F.count("*").alias("outline_edges"), F.count_distinct("loop").alias("loops"), F.sum("length_m").alias("outline_m")
+    measures = outline.groupBy("district").agg(
+        F.count("*").alias("outline_edges"), F.count_distinct("loop").alias("loops"), F.sum(edge_length()).alias("outline_m")
     )
     districts = members.groupBy("district").agg(F.count("*").alias("members")).join(measures, "district", "left")
     return districts.select("district", "members", *zero_filled("outline_edges", "loops", "outline_m"))

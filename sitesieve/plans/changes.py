@@ -12,7 +12,7 @@ from sitesieve.operators import merging
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.lookup import with_flag
 from sitesieve.operators.merging import VERSION, change_versions, starting_versions
-from sitesieve.plans.screen import Screen, verdict, zone_index
+from sitesieve.plans.screen import Screen, protected_land_index, verdict
 from sitesieve.runtime import checkpoint, in_parallel, spread
 from sitesieve.sources.layers import SITE_NAMES, ZONE_NAMES, Layers, coordinates, point_layer, polygon_layer
 from sitesieve.sources.store import Store
@@ -104,7 +104,7 @@ def zone_change_rescreen(spark: SparkSession, data_dir: str, out_dir: str | None
     new_zones = merging.upsert(old_zones, newer, "zone_id")
     redrawn = old_zones.join(newer.select("zone_id"), "zone_id", "left_semi").unionByName(newer)
     changed_land, protected_land = in_parallel(
-        spark, lambda: PolygonIndex(redrawn.select("zone_id", "change_id", "geom")), lambda: zone_index(new_zones)
+        spark, lambda: PolygonIndex(redrawn.select("zone_id", "change_id", "geom"), anonymous=True), lambda: protected_land_index(new_zones)
     )
     touched = changed_land.containing(verdicts, "site_id").select("site_id")
     affected = checkpoint(verdicts.join(touched, "site_id", "left_semi").withColumnRenamed("verdict", "old_verdict"))

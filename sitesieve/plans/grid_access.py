@@ -11,7 +11,7 @@ from sitesieve.operators.nearest import nearest_join
 from sitesieve.operators.ordering import top_rows
 from sitesieve.operators.setback import OutlineIndex
 from sitesieve.plans.reports import planar_links
-from sitesieve.plans.screen import GRID_RADIUS_M, Screen, grid_index, home_gids
+from sitesieve.plans.screen import GRID_RADIUS_M, Screen, grid_index, home_gids, range_index
 from sitesieve.runtime import checkpoint, in_parallel
 from sitesieve.sources.layers import Layers
 
@@ -70,10 +70,12 @@ def grid_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def substation_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each substation: the sites in range, those clear of protected land, and those it is the nearest for."""
     layers = Layers(spark, data_dir)
-    screen = Screen(layers.substations, layers.zones)
+    screen, ranges = in_parallel(
+        spark, lambda: Screen(layers.substations, layers.zones), lambda: range_index(layers.substations)
+    )
     sites = layers.sites.select("site_id", "geom")
     sites = checkpoint(with_flag(sites, "in_zone", screen.zones.containing(sites, "site_id"), "site_id"))
-    in_range = screen.grid.pairs(sites, "site_id").groupBy("substation_id")
+    in_range = ranges.pairs(sites, "site_id").groupBy("substation_id")
     assigned = screen.grid.nearest(sites.where(~F.col("in_zone")), "site_id").groupBy("substation_id")
     demand = layers.substations.join(
         in_range.agg(F.count("*").alias("sites_in_range"), F.count_if(~F.col("in_zone")).alias("clear_sites")),
@@ -92,7 +94,7 @@ def substation_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each substation, the passing sites that would lose the grid or need a longer link without it."""
     layers = Layers(spark, data_dir)
     rank = F.col("rank")
-    options = Screen(layers.substations, layers.zones).links(layers.sites, count=2).groupBy("site_id")
+    options = Screen(layers.substations, layers.zones, choices=2).links(layers.sites).groupBy("site_id")
     served = options.agg(
         F.max(F.when(rank == 1, F.col("substation_id"))).alias("substation_id"),
         F.max(F.when(rank == 2, F.col("distance_m"))).alias("fallback_m"),
@@ -110,9 +112,10 @@ def distinct_plots_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites, and about how many distinct plots of land, in range of each substation and, under null, of any."""
     layers = Layers(spark, data_dir)
     x, y = (F.floor(F.col(f"geom.{axis}") * PLOTS_PER_DEGREE) for axis in "xy")
-    sites, grid = layers.sites.withColumn("plot", x * 2**32 + y), grid_index(layers.substations)
+    sites = layers.sites.withColumn("plot", x * 2**32 + y)
+    grid, ranges = in_parallel(spark, lambda: grid_index(layers.substations), lambda: range_index(layers.substations))
     measures = F.count("*").alias("sites"), F.hll_sketch_estimate(F.hll_sketch_agg("plot", _SKETCH_BITS)).alias("plots")
-    each = grid.pairs(sites, "site_id").groupBy("substation_id").agg(*measures)
+    each = ranges.pairs(sites, "site_id").groupBy("substation_id").agg(*measures)
     overall = sites.join(grid.reached(sites, "site_id"), "site_id", "left_semi").agg(*measures)
     rows = layers.substations.join(each, "substation_id", "left").unionByName(overall, allowMissingColumns=True)
     return rows.select("substation_id", *zero_filled("sites", "plots"))

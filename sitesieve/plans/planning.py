@@ -11,8 +11,8 @@ from sitesieve.operators.hubs import assign_hubs
 from sitesieve.operators.routing import route_lengths
 from sitesieve.operators.selection import spaced_selection
 from sitesieve.operators.siting import best_cells
-from sitesieve.plans.screen import GRID_RADIUS_M, Screen
-from sitesieve.runtime import checkpoint
+from sitesieve.plans.screen import GRID_RADIUS_M, Screen, protected_land_index, range_index
+from sitesieve.runtime import checkpoint, in_parallel
 from sitesieve.sources.layers import Layers
 
 SITING_CELLS_PER_DEGREE = 8
@@ -27,8 +27,10 @@ def spaced_site_selection(spark: SparkSession, data_dir: str, spacing_m: float =
 def connection_allocation(spark: SparkSession, data_dir: str, capacity: int = 100) -> DataFrame:
     """Share out each substation's connections among passing sites, shortest links first; nulls for the others."""
     layers = Layers(spark, data_dir)
-    screen = Screen(layers.substations, layers.zones)
-    pairs = screen.grid.pairs(screen.clear(layers.sites), "site_id")
+    zones, ranges = in_parallel(
+        spark, lambda: protected_land_index(layers.zones), lambda: range_index(layers.substations)
+    )
+    pairs = ranges.pairs(zones.outside(layers.sites, "site_id"), "site_id")
     links = checkpoint(pairs.select("site_id", "substation_id", round_half_away(F.col("distance_m"), 1).alias("distance_m")))
     granted = allocate(links, "site_id", layers.substations, "substation_id", capacity)
     return links.select("site_id").distinct().join(granted, "site_id", "left").select(*links.columns)

@@ -14,7 +14,7 @@ from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.crossings import contact_links, outlines_met
 from sitesieve.operators.lookup import Lookup, with_flag, with_group_totals
 from sitesieve.operators.setback import OutlineIndex
-from sitesieve.plans.screen import Screen, zone_index
+from sitesieve.plans.screen import Screen, grid_index, protected_land_index, zone_index
 from sitesieve.runtime import checkpoint, in_parallel
 from sitesieve.sources.layers import ZONE_NAMES, Layers
 
@@ -22,27 +22,26 @@ from sitesieve.sources.layers import ZONE_NAMES, Layers
 def zone_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each zone: the sites inside it, those that only it blocks, and those that would pass without it."""
     layers = Layers(spark, data_dir)
-    screen = Screen(layers.substations, layers.zones)
-    blocked = checkpoint(screen.zones.containing(layers.sites, "site_id").select("site_id", "zone_id", "geom"))
+    zones, grid = in_parallel(spark, lambda: zone_index(layers.zones), lambda: grid_index(layers.substations))
+    blocked = checkpoint(zones.containing(layers.sites, "site_id").select("site_id", "zone_id", "geom"))
     shared = blocked.groupBy("site_id").count().where(F.col("count") > 1)
     flagged = with_flag(blocked, "is_shared", shared, "site_id")
-    flagged = with_flag(flagged, "near_grid", screen.grid.reached(blocked, "site_id"), "site_id")
+    flagged = with_flag(flagged, "near_grid", grid.reached(blocked, "site_id"), "site_id")
     counts = flagged.groupBy("zone_id").agg(
         F.count("*").alias("sites_inside"),
         F.count_if(~F.col("is_shared")).alias("sole_sites"),
         F.count_if(~F.col("is_shared") & F.col("near_grid")).alias("freed_sites"),
     )
-    zones = layers.table("exclusion_zones").withColumnsRenamed(ZONE_NAMES).join(counts, "zone_id", "left")
-    return zones.select("zone_id", "exclusion_zone", *zero_filled("sites_inside", "sole_sites", "freed_sites"))
+    everyone = layers.table("exclusion_zones").withColumnsRenamed(ZONE_NAMES).join(counts, "zone_id", "left")
+    return everyone.select("zone_id", "exclusion_zone", *zero_filled("sites_inside", "sole_sites", "freed_sites"))
 
 
 def zone_setback(spark: SparkSession, data_dir: str, setback_m: float = 1000.0) -> DataFrame:
     """The sites that are inside no zone but within the setback distance of one, with the nearest zone."""
     layers = Layers(spark, data_dir)
     zones = layers.parsed_zones
-    insides, outlines = in_parallel(spark, lambda: zone_index(zones), lambda: OutlineIndex(zones, "zone_id", setback_m))
-    clear = layers.sites.join(insides.containing(layers.sites, "site_id").select("site_id"), "site_id", "left_anti")
-    nearby = outlines.within(clear, "site_id").groupBy("site_id")
+    insides, outlines = in_parallel(spark, lambda: protected_land_index(zones), lambda: OutlineIndex(zones, "zone_id", setback_m))
+    nearby = outlines.within(insides.outside(layers.sites, "site_id"), "site_id").groupBy("site_id")
     nearest = nearby.agg(F.min(F.struct("distance_m", "zone_id")).alias("best"), F.count("*").alias("zones_nearby"))
     return nearest.select("site_id", "best.zone_id", "best.distance_m", "zones_nearby")
 
@@ -50,12 +49,13 @@ def zone_setback(spark: SparkSession, data_dir: str, setback_m: float = 1000.0)
 def connection_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passing sites whose straight link to their nearest substation would cross or touch a zone."""
     layers = Layers(spark, data_dir)
-    screen = Screen(layers.substations, layers.parsed_zones)
+    zones = layers.parsed_zones
+    screen, named_zones = in_parallel(spark, lambda: Screen(layers.substations, zones), lambda: zone_index(zones))
     links = screen.links(layers.sites).where(F.abs(F.col("geom.x") - F.col("target_geom.x")) <= 180)
     lines = links.select("site_id", "substation_id", segment(F.col("geom"), F.col("target_geom")).alias("segment"))
     # A passing site is inside no zone, so its link cannot get into one without meeting a ring.
-    crossed = outlines_met(lines, "site_id", layers.parsed_zones)
-    enclosed = screen.zones.containing(layers.substations, "substation_id")
+    crossed = outlines_met(lines, "site_id", zones)
+    enclosed = named_zones.containing(layers.substations, "substation_id")
     ends = enclosed.select("substation_id", "zone_id", F.lit(True).alias("substation_inside"))
     flagged = crossed.join(ends, ["substation_id", "zone_id"], "left").fillna(False)
     return flagged.select("site_id", "zone_id", "substation_id", "substation_inside")

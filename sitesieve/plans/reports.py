@@ -11,22 +11,23 @@ from sitesieve.functions.utm import UTM_34S, with_utm
 from sitesieve.functions.values import alphabetical, kilometres, round_half_away
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.nearest import PLANAR, nearest_join
+from sitesieve.operators.ordering import sorted_by
 from sitesieve.operators.proximity import RadiusIndex
 from sitesieve.plans.screen import GRID_RADIUS_M, Screen, municipality_index
 
 
 def grid_pairs(sites: DataFrame, substations: DataFrame, radius_m: float = GRID_RADIUS_M) -> DataFrame:
     """Every site and substation within the radius of each other, by site name and then distance."""
-    index = RadiusIndex(substations.select("substation_id", "substation", "geom"), "substation_id", radius_m)
+    index = RadiusIndex(substations.select("substation_id", "substation", "geom"), radius_m)
     distance = kilometres(F.col("distance_m")).alias("distance_km")
     pairs = index.pairs(sites, "site_id").select("site_id", "substation_id", "site", "substation", distance)
-    return pairs.orderBy(*alphabetical("site"), "distance_km", "site_id", "substation_id")
+    return sorted_by(pairs, *alphabetical("site"), "distance_km", "site_id", "substation_id")
 
 
 def planar_links(sites: DataFrame, substations: DataFrame) -> DataFrame:
     """Each located site with the substation nearest in raw degrees, and the geodesic ``distance_m`` to it."""
     links = nearest_join(sites, "site_id", substations, "substation_id", metric=PLANAR)
-    return with_geodesic(links, F.col("geom"), F.col("target_geom"))
+    return with_geodesic(links, "geom", "target_geom")
 
 
 def nearest_substation(sites: DataFrame, substations: DataFrame) -> DataFrame:
@@ -43,14 +44,14 @@ def nearest_substation(sites: DataFrame, substations: DataFrame) -> DataFrame:
         unmeasured = sites.where(F.col("geom").isNull()) if located else sites
         tied = unmeasured.withColumns({"substation_id": F.lit(lowest_id), "substation": F.lit(name).cast("string")})
         report = report.unionByName(tied.select(*columns), allowMissingColumns=True)
-    return report.orderBy(F.col("distance_km").asc_nulls_last(), "site_id")
+    return sorted_by(report, "distance_km", "site_id")
 
 
 def zone_conflicts(sites: DataFrame, zones: DataFrame) -> DataFrame:
     """Every site and protected zone that it is inside, by site name."""
     conflicts = PolygonIndex(zones.select("zone_id", "exclusion_zone", "geom")).containing(sites, "site_id")
     report = conflicts.select("site_id", "zone_id", "site", "exclusion_zone")
-    return report.orderBy(*alphabetical("site"), "site_id", "zone_id")
+    return sorted_by(report, *alphabetical("site"), "site_id", "zone_id")
 
 
 def three_distances(links: DataFrame, kept: list[str], projectable: Column) -> DataFrame:
@@ -87,7 +88,7 @@ def named_pair(sites: DataFrame, substations: DataFrame, site: str, substation:
 
 def named_pair_distance(sites: DataFrame, substations: DataFrame, site: str, substation: str) -> DataFrame:
     """The distance between one named site and one named substation, three ways; null unless both are unique."""
-    pair = with_geodesic(named_pair(sites, substations, site, substation), F.col("geom"), F.col("target_geom"))
+    pair = with_geodesic(named_pair(sites, substations, site, substation), "geom", "target_geom")
     return three_distances(pair, ["site_matches", "substation_matches"], F.lit(True))
 
 
@@ -103,7 +104,7 @@ def site_verdicts(
         F.col("in_zone").alias("in_exclusion_zone"),
         "verdict",
     )
-    return report.orderBy("verdict", *alphabetical("site"), "site_id")
+    return sorted_by(report, "verdict", *alphabetical("site"), "site_id")
 
 
 def boundary_count(municipalities: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def memberships(sites: DataFrame, municipalities: DataFrame) -> DataFrame:
 def site_municipality(sites: DataFrame, members: DataFrame) -> DataFrame:
     """Every site with each of its ``memberships``, or once with nulls if it has none, by site name."""
     tagged = sites.select("site_id", "site", "tech").join(members.drop("site", "tech"), "site_id", "left")
-    return tagged.orderBy(*alphabetical("site"), "site_id", "gid")
+    return sorted_by(tagged, *alphabetical("site"), "site_id", "gid")
 
 
 def sites_per_name(municipalities: DataFrame, members: DataFrame) -> DataFrame:
@@ -134,9 +135,9 @@ def sites_per_name(municipalities: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def busiest_first() -> list[Column]:
+def busiest_first() -> list[Column | str]:
     """The order in which ``sites_per_name`` is delivered."""
-    return [F.desc("site_count"), *alphabetical("municipality")]
+    return [-F.col("site_count"), *alphabetical("municipality")]
 
 
 def screened_sites(
@@ -155,4 +156,4 @@ def screened_sites(
 
 def in_report_order(screened: DataFrame) -> DataFrame:
     """``screened_sites`` by verdict and then site name. The id spreads a very common name over many tasks."""
-    return screened.orderBy("verdict", *alphabetical("site"), "site_id")
+    return sorted_by(screened, "verdict", *alphabetical("site"), "site_id")

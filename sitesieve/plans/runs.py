@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitesieve.operators.ordering import sorted_by
 from sitesieve.plans import reports
 from sitesieve.plans.editions import load_edition
 from sitesieve.plans.loading import load_tables
@@ -81,7 +82,7 @@ def boundary_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None
     outputs = {
         "boundary_count": reports.boundary_count(municipalities),
         "site_municipality": reports.site_municipality(sites, members),
-        "sites_per_municipality": reports.sites_per_name(municipalities, members).orderBy(*reports.busiest_first()),
+        "sites_per_municipality": sorted_by(reports.sites_per_name(municipalities, members), *reports.busiest_first()),
     }
     loaded, _, counts = in_parallel(spark, *(partial(store.report(name).replace, rows) for name, rows in outputs.items()))
     return counts.read().withColumn("municipalities_loaded", loaded.read().scalar())

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geometry import mapped
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.lookup import with_flag
-from sitesieve.operators.proximity import RadiusIndex
+from sitesieve.operators.proximity import NearbyIndex, RadiusIndex
 from sitesieve.runtime import in_parallel
 
 GRID_RADIUS_M = 30_000.0
@@ -33,16 +32,26 @@ def verdict_counts() -> list[Column]:
     return [F.count_if(outcome).alias(name) for outcome, name in zip(outcomes, VERDICT_COUNTS)]
 
 
-def grid_index(substations: DataFrame, radius_m: float = GRID_RADIUS_M) -> RadiusIndex:
-    """The substations, ready for searches by distance."""
-    return RadiusIndex(substations.select("substation_id", "geom"), "substation_id", radius_m)
+def grid_index(substations: DataFrame, radius_m: float = GRID_RADIUS_M, choices: int = 1) -> NearbyIndex:
+    """The substations, ready for finding the nearest ``choices`` in range of a point."""
+    return NearbyIndex(substations.select("substation_id", "geom"), "substation_id", radius_m, choices)
+
+
+def range_index(substations: DataFrame, radius_m: float = GRID_RADIUS_M) -> RadiusIndex:
+    """The substations, ready for listing all that are in range of a point."""
+    return RadiusIndex(substations.select("substation_id", "geom"), radius_m)
 
 
 def zone_index(zones: DataFrame) -> PolygonIndex:
-    """The protected zones, ready for point-in-polygon joins."""
+    """The protected zones, ready for finding each ``zone_id`` that a point is inside."""
     return PolygonIndex(zones.select("zone_id", "geom"))
 
 
+def protected_land_index(zones: DataFrame) -> PolygonIndex:
+    """The protected zones, ready for finding whether a point is inside any."""
+    return PolygonIndex(zones.select("zone_id", "geom"), anonymous=True)
+
+
 def municipality_index(municipalities: DataFrame, *carried: str) -> PolygonIndex:
     """The municipalities with their ``gid`` and the ``carried`` attributes, ready for point-in-polygon joins."""
     return PolygonIndex(municipalities.select("gid", *carried, "geom"))
@@ -54,7 +63,10 @@ def home_gids(municipalities: PolygonIndex, points: DataFrame, key: str = "site_
 
 
 class Screen:
-    """Substations, zones and optionally municipalities, indexed once to screen any number of point layers."""
+    """Substations, zones and optionally municipalities, indexed once to screen any number of point layers.
+
+    ``carried`` names the municipality attributes that matches come with, besides ``gid``.
+    """
 
     def __init__(
         self,
@@ -63,11 +75,12 @@ class Screen:
         municipalities: DataFrame | None = None,
         radius_m: float = GRID_RADIUS_M,
         carried: tuple[str, ...] = (),
+        choices: int = 1,
     ) -> None:
         self.grid, self.zones, self.municipalities = in_parallel(
             zones.sparkSession,
-            lambda: grid_index(substations, radius_m),
-            lambda: zone_index(zones),
+            lambda: grid_index(substations, radius_m, choices),
+            lambda: protected_land_index(zones),
             lambda: None if municipalities is None else municipality_index(municipalities, *carried),
         )
 
@@ -81,18 +94,14 @@ class Screen:
         """``verdicts`` with the ``gid`` that each point counts under, null outside all municipalities."""
         return self.verdicts(points, key).join(home_gids(self.municipalities, points, key), key, "left")
 
-    def clear(self, sites: DataFrame) -> DataFrame:
-        """The located sites that are inside no zone."""
-        return mapped(sites).join(self.zones.containing(sites, "site_id").select("site_id"), "site_id", "left_anti")
-
     def passing(self, sites: DataFrame) -> DataFrame:
-        """The clear sites with a substation in range."""
-        return self.clear(sites).join(self.grid.reached(sites, "site_id"), "site_id", "left_semi")
+        """The located sites that are inside no zone and have a substation in range."""
+        return self.zones.outside(sites, "site_id").join(self.grid.reached(sites, "site_id"), "site_id", "left_semi")
 
     def unserved(self, sites: DataFrame) -> DataFrame:
-        """The clear sites without a substation in range."""
-        return self.clear(sites).join(self.grid.reached(sites, "site_id"), "site_id", "left_anti")
+        """The located sites that are inside no zone and have no substation in range."""
+        return self.zones.outside(sites, "site_id").join(self.grid.reached(sites, "site_id"), "site_id", "left_anti")
 
-    def links(self, sites: DataFrame, count: int = 1) -> DataFrame:
-        """Each passing site with its ``count`` nearest substations in range, their ``distance_m`` and ``rank``."""
-        return self.grid.nearest(self.clear(sites), "site_id", count)
+    def links(self, sites: DataFrame) -> DataFrame:
+        """Each passing site with its ``choices`` nearest substations in range, their ``distance_m`` and ``rank``."""
+        return self.grid.nearest(self.zones.outside(sites, "site_id"), "site_id")

@@ -101,7 +101,7 @@ def result_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Deliver the screening report as numbered, ordered CSV files, and return what they read back as."""
     layers = Layers(spark, data_dir)
     screened = reports.screened_sites(layers.sites, layers.substations, layers.zones, layers.municipalities)
-    order = ["verdict", F.lower("site").asc_nulls_last(), "site_id", F.col("gid").asc_nulls_last()]
+    order = ["verdict", F.lower("site"), "site_id", "gid"]
     path = f"{Store(spark, out_dir).path}/exports/screening_report"
     write_csv(numbered(screened, "row_no", order).select("row_no", *screened.columns), path)
     return read_csv(spark, path, EXPORT_SCHEMA)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from sitesieve.functions.geometry import is_located, located_point
 from sitesieve.operators import neighbours
 from sitesieve.operators.lookup import Lookup
+from sitesieve.operators.spacing import nearest_other
 from sitesieve.plans.screen import home_gids, municipality_index
 from sitesieve.runtime import checkpoint, spread
-from sitesieve.sources.layers import SITE_NAMES, Layers, point_layer
+from sitesieve.sources.layers import SITE_NAMES, Layers
 from sitesieve.sources.store import Store
 from sitesieve.sources.tables import read_table
 
@@ -56,7 +57,7 @@ def coordinate_error_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance from every located site to the nearest other one."""
-    nearest = neighbours.nearest_other(Layers(spark, data_dir).sites, "site_id")
+    nearest = nearest_other(Layers(spark, data_dir).sites, "site_id")
     return nearest.withColumnRenamed("distance_m", "spacing_m")
 
 

@@ -15,16 +15,23 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Settings that suit these jobs. None of them affects a result.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size estimates know nothing of exploded geometry, so Spark should broadcast only what it has measured.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # One job generates more classes than the default cache holds, and per-session class loaders double them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def session_builder(app_name: str = "sitesieve") -> SparkSession.Builder:
-    """A builder with the settings that suit these jobs. None of them affects a result."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
+    """A builder with the ``RECOMMENDED_SETTINGS``."""
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sitesieve.functions import geometry, wkt
 from sitesieve.functions.grids import z_order
 from sitesieve.functions.values import computed_once
+from sitesieve.operators.ordering import sorted_by
 from sitesieve.runtime import checkpoint, spread
 from sitesieve.sources.tables import read_table
 
@@ -19,6 +20,8 @@ SITE_NAMES = {"id": "site_id", "name": "site"}
 SUBSTATION_NAMES = {"id": "substation_id", "name": "substation"}
 ZONE_NAMES = {"id": "zone_id", "name": "exclusion_zone"}
 
+Expression = Callable[[Column], Column]
+
 
 def checked_points(rows: DataFrame) -> DataFrame:
     """Add ``geom`` from ``lon`` and ``lat``, and a ``status``: 'ok', 'missing', 'not_a_number' or 'out_of_range'."""
@@ -32,18 +35,25 @@ def checked_points(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"status": status, "geom": geometry.located_point(lon, lat)})
 
 
-def _checked_shapes(
-    rows: DataFrame, source: str, parts: Column, status_of: Callable[[Column], Column]
-) -> DataFrame:
-    status = F.when(F.col(source).isNull(), "missing").otherwise(status_of(F.col("_parts")))
-    judged = computed_once(computed_once(rows, "_parts", parts), "status", status)
-    usable = F.when(F.col("status") == "ok", geometry.shape(F.col("_parts")))
-    return computed_once(judged, "geom", usable).drop("_parts")
+@cache
+def _reading_steps(source: str, parse: Expression | None, status_of: Expression) -> dict[str, Column]:
+    parts = F.col("_parts")
+    return {
+        "_parts": parse(F.col(source)) if parse else F.col(source),
+        "status": F.when(F.isnull(source), "missing").otherwise(status_of(parts)),
+        "geom": F.when(F.col("status") == "ok", geometry.shape(parts)),
+    }
+
+
+def _checked_shapes(rows: DataFrame, source: str, parse: Expression | None, status_of: Expression) -> DataFrame:
+    for name, value in _reading_steps(source, parse, status_of).items():
+        rows = computed_once(rows, name, value)
+    return rows.drop("_parts")
 
 
 def checked_polygons(rows: DataFrame) -> DataFrame:
     """Add ``geom`` from the POLYGON text in ``wkt``, and a ``status``: 'ok', 'missing' or what is wrong."""
-    return _checked_shapes(rows, "wkt", wkt.parse_polygon(F.col("wkt")), geometry.polygon_status)
+    return _checked_shapes(rows, "wkt", wkt.parse_polygon, geometry.polygon_status)
 
 
 def point_layer(rows: DataFrame) -> DataFrame:
@@ -58,12 +68,12 @@ def polygon_layer(rows: DataFrame) -> DataFrame:
 
 def line_layer(rows: DataFrame) -> DataFrame:
     """Replace the LINESTRING text in ``wkt`` by a shape, null where it is unreadable."""
-    return _checked_shapes(rows, "wkt", wkt.parse_line(F.col("wkt")), geometry.line_status).drop("wkt", "status")
+    return _checked_shapes(rows, "wkt", wkt.parse_line, geometry.line_status).drop("wkt", "status")
 
 
 def ring_layer(rows: DataFrame) -> DataFrame:
     """Replace the nested polygons, rings and vertices in ``geom`` by a shape, null where they are unreadable."""
-    return _checked_shapes(rows, "geom", F.col("geom"), geometry.polygon_status).drop("status")
+    return _checked_shapes(rows, "geom", None, geometry.polygon_status).drop("status")
 
 
 def coordinates() -> list[Column]:
@@ -78,8 +88,8 @@ def clustered(layer: DataFrame, key: str) -> DataFrame:
     """
     geom = F.col("geom")
     if geometry.is_shape_layer(layer):
-        return layer.orderBy(z_order((geom["xmin"] + geom["xmax"]) / 2, (geom["ymin"] + geom["ymax"]) / 2), key)
-    return layer.orderBy(z_order(geom["x"], geom["y"]), key)
+        return sorted_by(layer, z_order((geom["xmin"] + geom["xmax"]) / 2, (geom["ymin"] + geom["ymax"]) / 2), key)
+    return sorted_by(layer, z_order(geom["x"], geom["y"]), key)
 
 
 class Layers:

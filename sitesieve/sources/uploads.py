@@ -58,6 +58,6 @@ def reprojected_uploads(uploads: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     outcome = F.col("status")
-    moved = utm.with_lonlat(parsed.withColumn("status", status), "geom", F.when(outcome == "transformed", sent))
+    moved = utm.with_lonlat(computed_once(parsed, "status", status), "geom", F.when(outcome == "transformed", sent))
     as_written = F.when(outcome.isin("labelled", "unchanged"), with_srid(sent, LONLAT))
     return moved.withColumn("geom", F.coalesce("geom", as_written)).drop("_sent")

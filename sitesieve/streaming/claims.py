@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geodesy import Place, within_distance
+from sitesieve.functions.geodesy import place_columns, within_distance
 from sitesieve.functions.geometry import mapped
 from sitesieve.functions.grids import SurfaceGrid
 from sitesieve.functions.values import MICROS_PER_HOUR
@@ -29,7 +29,7 @@ def competing_pairs(fresh: DataFrame, earlier: DataFrame, radius_m: float, windo
     seekers = grid.cover(fresh, radius_m).withColumn("period", F.explode(periods))
     claims = fresh.withColumn("is_fresh", F.lit(True)).unionByName(earlier.withColumn("is_fresh", F.lit(False)))
     rivals = claims.select(
-        grid.cell(F.col("geom")).alias("cell"),
+        grid.cell("geom").alias("cell"),
         F.floor(micros / period_micros).alias("period"),
         *(F.col(name).alias(f"rival_{name}") for name in claims.columns),
     )
@@ -40,8 +40,8 @@ def competing_pairs(fresh: DataFrame, earlier: DataFrame, radius_m: float, windo
 
     is_first = F.col("change_id") < F.col("rival_change_id")
     timely = candidates.where((F.abs(micros - F.col("rival_micros")) <= window_micros) & (is_first | ~F.col("rival_is_fresh")))
-    placed = timely.withColumns(Place.of(F.col("geom")).columns("own") | Place.of(F.col("rival_geom")).columns("rival"))
-    return within_distance(placed, Place.stored("own"), Place.stored("rival"), radius_m).select(
+    placed = timely.withColumns(place_columns("geom", "own") | place_columns("rival_geom", "rival"))
+    return within_distance(placed, "own", "rival", radius_m).select(
         F.least("change_id", "rival_change_id").alias("change_a"),
         F.greatest("change_id", "rival_change_id").alias("change_b"),
         F.when(is_first, F.col("site_id")).otherwise(F.col("rival_site_id")).alias("site_a"),

@@ -9,7 +9,7 @@ from sitesieve.operators import merging
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.merging import VERSION
-from sitesieve.operators.ordering import latest_rows, with_adjacent
+from sitesieve.operators.ordering import latest_rows, with_next
 from sitesieve.plans.changes import site_versions
 from sitesieve.plans.screen import zone_index
 from sitesieve.runtime import checkpoint
@@ -32,7 +32,7 @@ def _movements(whereabouts: DataFrame) -> DataFrame:
     Being in a zone counts +1 at its own change and -1 at the site's next one; what does not cancel is a movement.
     """
     rows = whereabouts.select("site_id", F.struct(*VERSION).alias("version"), "zone_id")
-    sequence = with_adjacent(rows.drop("zone_id").distinct(), "site_id", ["version"], "version", "next", offset=1)
+    sequence = with_next(rows.drop("zone_id").distinct(), "site_id", "version", "next")
     stays = rows.dropna(subset="zone_id").join(sequence, ["site_id", "version"])
     ends = [F.struct(F.col(name).alias("at"), F.lit(step).alias("step")) for name, step in (("version", 1), ("next", -1))]
     steps = stays.select("site_id", "zone_id", F.inline(F.array(*ends))).select("*", "at.*").dropna(subset="change_id")

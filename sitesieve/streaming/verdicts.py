@@ -10,7 +10,7 @@ from sitesieve.operators import merging
 from sitesieve.operators.lookup import with_flag
 from sitesieve.operators.merging import DELETE, VERSION
 from sitesieve.plans.changes import site_versions
-from sitesieve.plans.screen import Screen, home_gids, municipality_index, zone_index
+from sitesieve.plans.screen import Screen, home_gids, municipality_index, protected_land_index
 from sitesieve.runtime import checkpoint, in_parallel, spread
 from sitesieve.sources.layers import Layers, point_layer
 from sitesieve.sources.store import Store
@@ -41,7 +41,7 @@ def stream_municipality_daily(
     layers, store = Layers(spark, data_dir), Store(spark, out_dir)
     table = store.report("daily_edits")
     zones, municipalities = in_parallel(
-        spark, lambda: zone_index(layers.zones), lambda: municipality_index(layers.municipalities)
+        spark, lambda: protected_land_index(layers.zones), lambda: municipality_index(layers.municipalities)
     )
 
     def count_batch(changes: DataFrame, batch: int) -> None:

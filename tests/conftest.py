@@ -18,7 +18,7 @@ from tests.support.world import World, write_tables
 AS_IF_HUGE = {
     BROADCAST_BYTES: "-1",
     HOT_KEY_ROWS: "5",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
 

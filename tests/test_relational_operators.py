@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitesieve.operators.allocation import allocate
 from sitesieve.operators.components import connected_components
 from sitesieve.operators.lookup import BROADCAST_BYTES, Lookup
-from sitesieve.operators.ordering import numbered, require_key, with_adjacent
+from sitesieve.operators.ordering import numbered, require_key, with_next
 from sitesieve.operators.shortest_paths import shortest_routes
 from sitesieve.sources.layers import point_layer
 from tests.support import geometry, sequential
@@ -49,14 +49,14 @@ def test_numbering_has_no_gaps_and_keeps_the_order_over_many_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "7")
-    ranked = numbered(session.range(1000), "no", [F.desc("id")], start=2**40)
+    ranked = numbered(session.range(1000), "no", [-F.col("id")], start=2**40)
     assert ranked.rdd.getNumPartitions() == 7
     assert [tuple(row) for row in ranked.collect()] == [(999 - at, 2**40 + at) for at in range(1000)]
 
 
-def test_adjacent_rows_stay_within_their_group(spark):
+def test_the_next_value_comes_from_the_same_group(spark):
     rows = spark.createDataFrame([(1, 5), (1, None), (2, 3), (1, 9), (2, 4)], "key long, at int")
-    following = with_adjacent(rows, "key", ["at"], "at", "next", offset=1)
+    following = with_next(rows, "key", "at", "next")
     assert_same_rows(collected(following), [(1, None, 5), (1, 5, 9), (1, 9, None), (2, 3, 4), (2, 4, None)])
 
 

@@ -8,8 +8,9 @@ from sitesieve.operators.boxes import BoxIndex
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.hubs import assign_hubs
 from sitesieve.operators.nearest import PLANAR, nearest_join
-from sitesieve.operators.proximity import RadiusIndex
+from sitesieve.operators.proximity import NearbyIndex, RadiusIndex
 from sitesieve.operators.selection import spaced_selection
+from sitesieve.operators.spacing import nearest_other
 from sitesieve.sources.layers import point_layer, polygon_layer
 from tests.support import geometry, sequential
 from tests.support.geometry import Points, box, polygon_wkt
@@ -35,7 +36,7 @@ EVERYWHERE = [(24, -29, 1, 60), (180, 60, 0.6, 40), (0, 0, 0.5, 30), (0, 90, 0.4
 @pytest.mark.parametrize(("radius_m", "cells_per_radius"), [(0, 2), (30_000, 0.3), (30_000, 5), (7_000_000, 2)])
 def test_radius_join_finds_each_pair_once(spark, radius_m, cells_per_radius):
     points, targets = scatter(1, *EVERYWHERE), scatter(2, *EVERYWHERE)
-    index = RadiusIndex(layer(spark, targets, "target"), "target", radius_m, cells_per_radius)
+    index = RadiusIndex(layer(spark, targets, "target"), radius_m, cells_per_radius)
     found = index.pairs(layer(spark, points), "id").select("id", "target", "distance_m")
     assert_same_rows(collected(found), zip(*(column.tolist() for column in points.pairs(radius_m, targets))))
 
@@ -57,7 +58,7 @@ def test_nearest_join_is_exact_for_far_points_and_crowded_spots(spark):
     found = nearest_join(sites, "id", stations, "target", metric=PLANAR)
     assert_same_rows(collected(found.select("id", "rank", "target")), in_degrees)
 
-    reached = RadiusIndex(stations, "target", 30_000).reached(sites, "id")
+    reached = NearbyIndex(stations, "target", 30_000).reached(sites, "id")
     assert sorted(key for (key,) in collected(reached)) == sorted(set(points.pairs(30_000, targets)[0]))
 
 
@@ -102,7 +103,7 @@ def test_dense_spots_are_linked_only_if_two_of_their_points_are(spark):
 @pytest.mark.parametrize("spots", [[(1, 2, 0, 1)], [(-100, 40, 0, 1), (70, -20, 0, 1)], [*EVERYWHERE, (24, -29, 1e-5, 300)]])
 def test_nearest_other_point(spark, spots):
     points = scatter(8, *spots)
-    sequential.assert_nearest_others(collected(neighbours.nearest_other(layer(spark, points), "id")), points)
+    sequential.assert_nearest_others(collected(nearest_other(layer(spark, points), "id")), points)
 
 
 def test_neighbour_counts_hold_in_a_dense_spot_at_a_pole_and_across_the_meridian(spark):

@@ -14,7 +14,7 @@ from types import ModuleType
 from typing import TypeVar
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -26,6 +26,7 @@ EQUATORIAL_RADIUS = 6378137.0
 FLATTENING = 1 / 298.257223563
 
 POLAR_RADIUS = EQUATORIAL_RADIUS * (1 - FLATTENING)
+_MEAN_RADIUS = (EQUATORIAL_RADIUS + POLAR_RADIUS) / 2
 ECCENTRICITY_SQ = FLATTENING * (2 - FLATTENING)
 SECOND_ECCENTRICITY_SQ = ECCENTRICITY_SQ / (1 - ECCENTRICITY_SQ)
 
@@ -51,12 +52,11 @@ def _chord_squared(apart: Values, a_r: Values, a_z: Values, b_r: Values, b_z: Va
     return (a_r - b_r) ** 2 + (a_z - b_z) ** 2 + a_r * b_r * 4 * maths.sin(apart * (math.pi / 360)) ** 2
 
 
-def _arc(chord_sq: Values, a_z: Values, b_z: Values, maths: ModuleType) -> Values:
-    northward = (a_z - b_z) ** 2 / (chord_sq + 1e-300)
-    poleward = ((a_z + b_z) / (2 * POLAR_RADIUS)) ** 2
-    curvature_sq = (1 + SECOND_ECCENTRICITY_SQ * northward) ** 2 / (1 + SECOND_ECCENTRICITY_SQ * poleward)
-    angle_sq = chord_sq * curvature_sq / EQUATORIAL_RADIUS**2
-    return maths.sqrt(chord_sq) * (1 + angle_sq * (1 / 24 + angle_sq * (3 / 640)))
+def _bulge(chord_sq: Values | float, a_z: Values, b_z: Values) -> Values:
+    """How much a short geodesic's square exceeds its chord's, given the ellipsoid's curvature there and that way."""
+    stretched = SECOND_ECCENTRICITY_SQ * (a_z - b_z) ** 2 + (chord_sq + chord_sq**2 * (1 / (15 * _MEAN_RADIUS**2)))
+    radius_sq = EQUATORIAL_RADIUS**2 + SECOND_ECCENTRICITY_SQ / (4 * (1 - ECCENTRICITY_SQ)) * (a_z + b_z) ** 2
+    return stretched**2 / (12 * radius_sq)
 
 
 def place_names(place: str) -> list[str]:
@@ -94,28 +94,30 @@ def longitudes_apart(a: Column, b: Column) -> Column:
 def chord_squared(a: str, b: str) -> Column:
     """The squared straight distance between two places. Mirror images east and west tie exactly."""
     a_lon, a_r, a_z, b_lon, b_r, b_z = map(F.col, place_names(a) + place_names(b))
-    return _chord_squared(longitudes_apart(a_lon, b_lon), a_r, a_z, b_r, b_z, F)
+    apart = a_lon - b_lon
+    return _chord_squared(apart - 360 * F.rint(apart * (1 / 360)), a_r, a_z, b_r, b_z, F)
 
 
 @cache
 def short_geodesic(a: str, b: str) -> Column:
     """Metres between two places at most ``SHORT_RANGE_M`` apart: the arc over their chord."""
-    return _arc(chord_squared(a, b), F.col(f"{a}_z"), F.col(f"{b}_z"), F)
+    chord_sq = chord_squared(a, b)
+    return F.sqrt(chord_sq + _bulge(chord_sq, F.col(f"{a}_z"), F.col(f"{b}_z")))
 
 
 def chord_of(length_m: float) -> float:
     """The chord under a short geodesic, at the Earth's mean curvature: within 0.4 mm at 30 km."""
-    diameter = EQUATORIAL_RADIUS + POLAR_RADIUS
-    return diameter * math.sin(length_m / diameter)
+    return 2 * _MEAN_RADIUS * math.sin(length_m / (2 * _MEAN_RADIUS))
 
 
-def within_distance(pairs: DataFrame, a: str, b: str, radius_m: float) -> DataFrame:
-    """Keep the rows whose two places are at most a short ``radius_m`` apart, and add their ``distance_m``."""
+@cache
+def is_within(a: str, b: str, radius_m: float) -> Column:
+    """Whether two places are at most a short ``radius_m`` apart."""
     if radius_m > SHORT_RANGE_M:
         raise ValueError(f"the radius must be at most {SHORT_RANGE_M:g} m, not {radius_m:g} m")
-    # A chord is never longer than its geodesic, and so little shorter that few rows pass this test in vain.
-    close = pairs.where(chord_squared(a, b) <= radius_m**2)
-    return computed_once(close, "distance_m", short_geodesic(a, b)).where(F.col("distance_m") <= radius_m)
+    # The bulge matters only at the limit, where the chord is known. That keeps the generated join code small.
+    bulge = _bulge(chord_of(radius_m) ** 2, F.col(f"{a}_z"), F.col(f"{b}_z"))
+    return chord_squared(a, b) + bulge <= radius_m**2
 
 
 def metres_per_degree(lat: Column) -> tuple[Column, Column]:
@@ -169,15 +171,17 @@ def geodesic_lengths(lon_apart: np.ndarray, lat1: np.ndarray, lat2: np.ndarray)
     """Geodesic metres at any range, for use inside tasks."""
     apart = np.minimum(np.abs(lon_apart), 360 - np.abs(lon_apart))
     (a_r, a_z), (b_r, b_z) = _parallel(lat1, np), _parallel(lat2, np)
-    lengths = _arc(_chord_squared(apart, a_r, a_z, b_r, b_z, np), a_z, b_z, np)
+    chord_sq = _chord_squared(apart, a_r, a_z, b_r, b_z, np)
+    lengths = np.sqrt(chord_sq + _bulge(chord_sq, a_z, b_z))
     if (is_long := lengths > SHORT_RANGE_M).any():
         lengths[is_long] = _long_lengths(apart[is_long], lat1[is_long], lat2[is_long])
     return lengths
 
 
-@F.pandas_udf(DoubleType())
-def _geodesic(lon_apart: pd.Series, lat1: pd.Series, lat2: pd.Series) -> pd.Series:
-    return pd.Series(geodesic_lengths(lon_apart.to_numpy(), lat1.to_numpy(), lat2.to_numpy()))
+@F.arrow_udf(DoubleType())
+def _geodesic(lon_apart: pa.Array, lat1: pa.Array, lat2: pa.Array) -> pa.Array:
+    lengths = geodesic_lengths(*(values.to_numpy(zero_copy_only=False) for values in (lon_apart, lat1, lat2)))
+    return pa.array(lengths, mask=np.isnan(lengths))
 
 
 def geodesic(a: Column, b: Column) -> Column:

@@ -97,7 +97,16 @@ def is_shape_layer(layer: DataFrame) -> bool:
     return "parts" in layer.schema["geom"].dataType.names
 
 
+def _require_lonlat(layer: DataFrame, keep_null: bool) -> DataFrame:
+    refusal = f"raise_error(format_string('expected geometry in SRID {LONLAT}, found %s', geom.srid))"
+    return layer.where(f"CASE WHEN geom IS NULL THEN {keep_null} WHEN geom.srid = {LONLAT} THEN true ELSE {refusal} END")
+
+
+def in_lonlat(layer: DataFrame) -> DataFrame:
+    """All rows of a layer. A geometry that is not in lon/lat fails the job."""
+    return _require_lonlat(layer, keep_null=True)
+
+
 def mapped(layer: DataFrame) -> DataFrame:
     """The rows of a layer that have a geometry. One that is not in lon/lat fails the job."""
-    refusal = f"raise_error(format_string('expected geometry in SRID {LONLAT}, found %s', geom.srid))"
-    return layer.where(f"CASE WHEN geom IS NULL THEN false WHEN geom.srid = {LONLAT} THEN true ELSE {refusal} END")
+    return _require_lonlat(layer, keep_null=False)

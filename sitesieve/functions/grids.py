@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cache
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,14 +63,96 @@ def spanned(low: Column, high: Column, scale: Column | float) -> Column:
 
 def z_order(lon: Column, lat: Column) -> Column:
     """The position along a space-filling curve; sorting by it keeps nearby places together."""
+    # A byte's binary digits, read in base 4, leave a free bit between every two.
+    spaced_bytes = F.from_json(F.lit(str([int(f"{byte:b}", 4) for byte in range(256)])), "array<long>")
 
     def spaced_bits(degrees: Column) -> Column:
-        # Binary digits read in base 4 leave a free bit between every two.
-        return F.conv(F.bin(F.floor((degrees + 256) * 2**21)), 4, 10).cast("long")
+        steps = ((degrees + 256) * 2**21).cast("int")
+        return sum(F.get(spaced_bytes, F.shiftright(steps, bit).bitwiseAND(255)) * 4**bit for bit in (0, 8, 16, 24))
 
     return spaced_bits(lon) * 2 + spaced_bits(lat)
 
 
+class Grid(Protocol):
+    """A division of the Earth in which every position has one cell."""
+
+    @property
+    def name(self) -> str:
+        """What tells this grid from others in a column name."""
+
+    def cell(self, geom: str) -> Column:
+        """The key of the cell that holds the point in a column; null where the point is."""
+
+
+@dataclass(frozen=True)
+class KeyColumn:
+    """A grid whose cell the points already have in the column ``name``."""
+
+    name: str
+
+    def cell(self, geom: str) -> Column:
+        """That column."""
+        return F.col(self.name)
+
+
+@dataclass(frozen=True)
+class SquareGrid:
+    """Cells that are square in degrees. ``cells_per_degree`` is a power of two, so cell borders are exact."""
+
+    cells_per_degree: float
+
+    @property
+    def name(self) -> str:
+        """What tells this grid from others in a column name."""
+        return f"square{round(self.cells_per_degree * 360)}"
+
+    def key(self, column: Column, row: Column) -> Column:
+        """One 64-bit key for a cell."""
+        return row.cast("long") * 2**32 + column + 2**31
+
+    @cache
+    def cell(self, geom: str) -> Column:
+        """The key of the cell that holds the point in a column."""
+        return self.key(*(F.floor(F.col(f"{geom}.{axis}") * self.cells_per_degree) for axis in "xy"))
+
+    @cache
+    def centre(self, cell: str) -> Column:
+        """The point in the middle of the cell in a column."""
+        row, column = F.shiftright(cell, 32), F.pmod(cell, F.lit(2**32)) - 2**31
+        return point((column + 0.5) / self.cells_per_degree, F.least((row + 0.5) / self.cells_per_degree, F.lit(90.0)))
+
+    def cover(self, points: DataFrame, radius_m: float) -> DataFrame:
+        """Repeat each point once for every ``cell``, of at most 4 degrees, that its geodesic circle may touch."""
+        lon, lat, scale = F.col("geom.x"), F.col("geom.y"), self.cells_per_degree
+        east, north = reach_in_degrees(lat, radius_m)
+        # Longitude 180 has a column of its own, which a circle passes through on its way round to -180.
+        half_turn = int(180 * scale)
+        first = F.floor((lon - east) * scale) - (lon - east <= -180).cast("int")
+        last = F.floor((lon + east) * scale) + (lon + east >= 180).cast("int")
+        column = F.pmod(F.col("_column") + half_turn, F.lit(2 * half_turn + 1)) - half_turn
+        rows = spanned(F.greatest(lat - north, F.lit(-90.0)), F.least(lat + north, F.lit(90.0)), scale)
+        return (
+            points.withColumn("_row", rows)
+            .withColumn("_column", F.explode(F.sequence(first, F.least(last, first + 2 * half_turn))))
+            .select(*points.columns, self.key(column, F.col("_row")).alias("cell"))
+        )
+
+
+# Indexes use this grid wherever it suits them, so that one shuffle of the points serves them all.
+SHARED_GRID = SquareGrid(16.0)
+
+# An index may fill this many cells, or this many for each item that it is built from if that is more.
+_FREE_CELLS = 50_000
+_CELLS_PER_ITEM = 4
+
+
+def affordable_grid(wanted_cells_per_degree: float, items: int | None, box_area: float | None) -> SquareGrid:
+    """The wanted grid, or a coarser one if boxes of so many square degrees in all would fill too many cells."""
+    cells = max(_FREE_CELLS, _CELLS_PER_ITEM * (items or 0))
+    finest = min(wanted_cells_per_degree, math.sqrt(cells / box_area) if box_area else math.inf)
+    return SquareGrid(2.0 ** math.floor(math.log2(finest)))
+
+
 @dataclass(frozen=True)
 class SurfaceGrid:
     """Cells of at most ``size_m`` a side anywhere on Earth: rows of latitude, with fewer columns poleward."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,11 +20,10 @@ def segment(a: Column, b: Column) -> Column:
     return F.struct(*(value.alias(name) for value, name in zip((a["x"], a["y"], b["x"], b["y"]), ENDS)))
 
 
-@cache
-def segments(path: str) -> Column:
-    """The segments between the consecutive vertices in an array column."""
+def segments(path: Column) -> Column:
+    """The segments between the consecutive vertices in an array."""
     count = F.size(path) - 1
-    return F.arrays_zip(*(F.slice(f"{path}.{name[0]}", int(name[1]), count).alias(name) for name in ENDS))
+    return F.arrays_zip(*(F.slice(path[name[0]], int(name[1]), count).alias(name) for name in ENDS))
 
 
 def reversed_where(condition: Column) -> dict[str, Column]:

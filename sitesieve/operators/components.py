@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.operators.lookup import Lookup
-from sitesieve.runtime import checkpoint
+from sitesieve.runtime import checkpoint, counted
 
 # Contraction stops once a count shows that the graph has no more links than this, about 8 MB.
 FINISH_LINKS = 500_000
@@ -30,9 +30,9 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"node": nodes, "component": nodes[root]})
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
+def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
+    return counted(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _merges(links: DataFrame, seed: int) -> DataFrame:
@@ -48,14 +48,15 @@ def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) ->
     A component is named after one of its nodes. The number of passes grows with the logarithm of the graph's
     size, whatever the length of its chains, and a node with very many links is salted like any hot key.
     """
-    links, history = _distinct_links(links), []
-    while links.count() > finish_links:
+    links, link_count = _distinct_links(links)
+    history = []
+    while link_count > finish_links:
         merges = Lookup(_merges(links, len(history)), ["node"])
         history.append(merges.rows)
         for end, other in ("ab", "ba"):
             moved = merges.join(links.withColumnRenamed(end, "node"), [other])
             links = moved.select(F.col("into").alias(end), other)
-        links = _distinct_links(links)
+        links, link_count = _distinct_links(links)
     labels = checkpoint(links.coalesce(1).mapInArrow(_finish, "node long, component long"))
     for merged in reversed(history):
         labels = checkpoint(with_component(merged, "into", labels).select("node", "component"))

@@ -2,134 +2,152 @@
 
 A point is inside a polygon if it lies on no ring and a ray from it crosses the rings an odd number of times.
 Each polygon is cut into grid cells that can decide this alone: the ray runs east to the side of the cell and
-then north, so all edges outside the cell add up to one stored number. A point is therefore joined to a
-handful of edges however detailed the polygon is, and to none in the polygon's interior.
+then north, so all edges outside the cell add up to one stored number. A point is therefore compared with a
+handful of edges however detailed the polygon is, and with none in the polygon's interior. The cutting needs no
+shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geometry import attributes, mapped
-from sitesieve.functions.grids import level_for, square_key, with_square_cells
-from sitesieve.functions.values import computed_once
-from sitesieve.operators.lookup import CellLookup
-from sitesieve.operators.outlines import edges
-from sitesieve.runtime import shuffle_width
+from sitesieve.functions.geometry import attributes, mapped, vertices
+from sitesieve.functions.grids import SHARED_GRID, SquareGrid, affordable_grid, spanned
+from sitesieve.functions.planar import segments
+from sitesieve.operators.lookup import Lookup
+from sitesieve.operators.outlines import distinct_shapes
+from sitesieve.operators.probing import CellIndex, Probe
+from sitesieve.runtime import measured
 
-# With cells this wide, a polygon has fewer cells than vertices and a cell has few of its edges.
-_CELL_DEGREES = "greatest(geom.xmax - geom.xmin, geom.ymax - geom.ymin) * sqrt(2 / size(flatten(flatten(geom.parts))))"
+# A cell with more edges than this is divided into level bands.
+_EDGES_PER_BAND = 8
+_MAX_BANDS = 64
 
-# The number of rings that the ray from (_x, _y) crosses; null if it starts on one. Edges run northwards.
+# The shared grid is refined until a cell is about this many times as wide as the average polygon.
+_POLYGONS_PER_CELL_SIDE = 3
+
+_EXTENT = "greatest(geom.xmax - geom.xmin, geom.ymax - geom.ymin, 1e-6)"
+_REACHES_BAND = "filter(_edges, e -> if(e.y1 < _south, e.y2 >= _south, e.y1 <= _north OR e.y2 <= _north))"
+_IN_BAND = "_south <= _y AND _y < _north AND _xmin <= _x AND _x <= _xmax"
+
+# The number of rings that the ray from (_x, _y) crosses; null if it starts on one.
 _CROSSINGS = """
     aggregate(
-        filter(_edges, e -> e.y1 <= _y AND _y <= e.y2),
+        filter(_edges, e -> if(e.y1 < _y, e.y2 >= _y, e.y2 <= _y OR e.y1 = _y)),
         _beyond + size(filter(_exits, y -> y > _y)),
         (total, e) -> total + CASE
-            WHEN (e.x2 - e.x1) * (_y - e.y1) > (e.y2 - e.y1) * (_x - e.x1) THEN int(_y < e.y2)
-            WHEN _x > greatest(e.x1, e.x2) OR _x < least(e.x1, e.x2) THEN 0
-            WHEN (e.x2 - e.x1) * (_y - e.y1) < (e.y2 - e.y1) * (_x - e.x1) THEN 0
+            WHEN _x > e.x1 AND _x > e.x2 THEN 0
+            WHEN _x < e.x1 AND _x < e.x2 THEN int(e.y1 > _y OR e.y2 > _y)
+            WHEN (e.x2 - e.x1) * (_y - e.y1) > (e.y2 - e.y1) * (_x - e.x1) THEN int(e.y2 > _y)
+            WHEN (e.x2 - e.x1) * (_y - e.y1) < (e.y2 - e.y1) * (_x - e.x1) THEN int(e.y1 > _y)
         END
     )
 """
+_IS_INSIDE = f"_edges IS NULL OR ({_IN_BAND} AND {_CROSSINGS} % 2 = 1)"
+_IS_COVERED = f"_edges IS NULL OR ({_IN_BAND} AND coalesce({_CROSSINGS}, 1) % 2 = 1)"
+_IS_ON_RING = f"_edges IS NOT NULL AND {_CROSSINGS} IS NULL"
 
 
-def _edges_by_cell(polygons: DataFrame) -> DataFrame:
-    """One row per ``_edge`` and cell that it passes through, with a small margin against rounding.
-
-    An edge that leaves the cell's column eastwards has the height of its east end as ``_exit``. It crosses the
-    northward ray of every cell below it, which ``_flips`` records once, in the lowest cell that it touches.
-    """
-    kept = [*(f"`{name}`" for name in attributes(polygons)), "_level"]
-    levelled = polygons.withColumn("_level", level_for(F.expr(_CELL_DEGREES)))
+def _strips(polygons: DataFrame, scale: float) -> DataFrame:
+    """One row per polygon and ``_row`` of the grid, with the ``_edges`` there and their ``_xmin`` and ``_xmax``."""
+    ymin, ymax, row = F.col("geom.ymin"), F.col("geom.ymax"), F.col("_row")
+    edges = F.flatten(F.transform(F.flatten("geom.parts"), segments))
     return (
-        edges(levelled.selectExpr("*", "pow(4, _level) AS _scale"))
-        .selectExpr("*", "explode(sequence(floor(x1 * _scale), floor(x2 * _scale))) AS _column")
-        .selectExpr(
-            *kept,
-            "_scale",
-            "_column",
-            "if(y1 <= y2, (x1, y1, x2, y2), (x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2)) AS _edge",
-            "if(x1 = x2, y1, y1 + (_column / _scale - x1) / (x2 - x1) * (y2 - y1)) AS _west_y",
-            "if(x1 = x2, y2, y1 + ((_column + 1) / _scale - x1) / (x2 - x1) * (y2 - y1)) AS _east_y",
-            "if(floor(greatest(x1, x2) * _scale) > _column, if(x1 > x2, y1, y2), NULL) AS _exit",
-        )
+        polygons.select(*attributes(polygons), edges.alias("_edges"), F.struct(ymin, ymax).alias("geom"))
+        .withColumn("_row", spanned(ymin, ymax, scale))
+        .withColumns({"_south": F.greatest(row / scale, ymin), "_north": F.least((row + 1) / scale, ymax) + 1e-9})
+        .withColumn("_edges", F.expr(_REACHES_BAND))
         .selectExpr(
             "*",
-            "floor(greatest(least(_west_y, _east_y) - 1e-9, _edge.y1) * _scale) AS _lowest",
-            "floor(least(greatest(_west_y, _east_y) + 1e-9, _edge.y2) * _scale) AS _highest",
+            "least(array_min(_edges.x1), array_min(_edges.x2)) AS _xmin",
+            "greatest(array_max(_edges.x1), array_max(_edges.x2)) AS _xmax",
         )
-        .selectExpr("*", "explode(sequence(_lowest, _highest)) AS _row")
-        .selectExpr(*kept, "_column", "_row", "_edge", "_exit", "_exit IS NOT NULL AND _row = _lowest AS _flips")
     )
 
 
-def _cells(polygons: DataFrame) -> DataFrame:
-    """One row per polygon and ``cell`` that it reaches, with its edges there and the crossings ``_beyond``."""
-    kept = attributes(polygons)
-    strip = [*kept, "_level", "_column"]
-    southwards = Window.partitionBy(*strip).orderBy(F.desc("_row"))
-    on_outline = (
-        _edges_by_cell(polygons)
-        .repartition(shuffle_width(polygons.sparkSession), *strip)
-        .groupBy(*strip, "_row")
-        .agg(
-            F.expr("collect_list(_edge) AS _edges"),
-            F.expr("collect_list(_exit) AS _exits"),
-            F.expr("count_if(_flips) AS _flips"),
+def _cells(strips: DataFrame, scale: float) -> DataFrame:
+    """One row per polygon and cell, with the ``_edges`` there and what stands in for all the others.
+
+    The edges east of a cell form chains that begin and end where an edge leaves the cell's column, so their
+    crossings change between odd and even only at the heights of those ``_exits``. ``_beyond`` is the remainder.
+    """
+    column = F.col("_column")
+    return (
+        strips.withColumn("_column", spanned(F.col("_xmin"), F.col("_xmax"), scale))
+        .withColumns({"_west": column / scale, "_east": (column + 1) / scale})
+        .selectExpr(
+            "* EXCEPT (_edges)",
+            "filter(_edges, e -> if(e.x1 < _west, e.x2 >= _west, e.x1 <= _east OR e.x2 <= _east)) AS _edges",
+            "size(filter(_edges, e -> (e.y1 > _south) != (e.y2 > _south) AND e.x1 > _east AND e.x2 > _east)) AS _far",
         )
-        .withColumns({"_passed": F.sum("_flips").over(southwards), "_next": F.lead("_row").over(southwards)})
+        .selectExpr("*", "filter(_edges, e -> e.x1 > _east).y1 || filter(_edges, e -> e.x2 > _east).y2 AS _exits")
+        .selectExpr("*", "(_far + size(filter(_exits, y -> y > _south))) % 2 AS _beyond")
+    )
+
+
+def _bands(cells: DataFrame, kept: Sequence[str], grid: SquareGrid) -> DataFrame:
+    """The index rows: one per band of a cell on the outline, and one of nulls for a cell that is wholly inside."""
+    count = f"if(size(_edges) = 0, _beyond, least(ceil(size(_edges) / {_EDGES_PER_BAND}), {_MAX_BANDS}))"
+    south, height, band, bands = F.col("_south"), F.expr("_north - _south"), F.col("_band"), F.col("_bands")
+    banded = (
+        cells.withColumn("_bands", F.expr(count).cast("int"))
+        .withColumn("_band", F.explode(F.when(bands > 0, F.sequence(F.lit(0), bands - 1))))
+        .withColumns({"_south": south + height * band / bands, "_north": south + height * (band + 1) / bands})
     )
-    # After an odd number of crossings, the cells down to the next one on the outline are wholly inside.
-    filled = on_outline.selectExpr("*", "explode(sequence(if(_passed % 2 = 1, _next + 1, _row), _row)) AS _filled")
-    return filled.select(
+    details = {name: F.col(name) for name in ("_south", "_north", "_xmin", "_xmax", "_beyond", "_exits")}
+    details["_edges"] = F.expr(_REACHES_BAND)
+    return banded.select(
+        grid.key(F.col("_column"), F.col("_row")).alias("cell"),
         *kept,
-        square_key(F.col("_level"), F.col("_column"), F.col("_filled")).alias("cell"),
-        F.expr("if(_filled = _row, _edges, array()) AS _edges"),
-        F.expr("if(_filled = _row, _exits, array()) AS _exits"),
-        F.expr("int(if(_filled = _row, _passed - _flips, _passed) % 2) AS _beyond"),
+        *(F.when(F.size("_edges") > 0, value).alias(name) for name, value in details.items()),
     )
 
 
-class PolygonIndex:
-    """A polygon layer prepared for point-in-polygon joins.
+class PolygonIndex(CellIndex):
+    """A polygon layer prepared for joins to the points that are strictly inside.
 
-    The layer's attributes must identify a polygon; they are added to every match, so select only those needed.
-    With ``by``, a point is only compared with polygons that equal it in those columns. An ``anonymous`` index
-    tells only whether a point is inside any polygon; it keeps one of all the copies and of all the interiors
-    that are piled on a cell.
+    The layer's attributes are added to every match, so select only those needed. With ``by``, a point is only
+    compared with polygons that equal it in those columns. A layer without attributes can tell only whether a point
+    is inside any polygon, so all copies of an outline are indexed as one.
     """
 
-    def __init__(self, polygons: DataFrame, by: Sequence[str] = (), anonymous: bool = False) -> None:
-        cells = _cells(polygons)
-        if anonymous:
-            contents = ["cell", "sort_array(_edges) AS _edges", "sort_array(_exits) AS _exits", "_beyond"]
-            cells = cells.selectExpr(*contents).distinct()
-        self._cells = CellLookup(cells, by)
+    def __init__(self, polygons: DataFrame, by: Sequence[str] = ()) -> None:
+        kept = attributes(polygons)
+        outlines, sizes = measured(
+            mapped(polygons) if kept else distinct_shapes(polygons),
+            vertices=F.sum(F.size(vertices(F.col("geom.parts")))),
+            mean_extent=F.avg(F.expr(_EXTENT)),
+            box_area=F.sum(F.expr(_EXTENT) ** 2),
+        )
+        wanted = max(SHARED_GRID.cells_per_degree, 1 / (_POLYGONS_PER_CELL_SIDE * (sizes["mean_extent"] or 1)))
+        grid = affordable_grid(wanted, sizes["vertices"], sizes["box_area"])
+        cells = _cells(_strips(outlines, grid.cells_per_degree), grid.cells_per_degree)
+        keys = {name: f"_same_{name}" for name in by}
+        super().__init__(
+            grid,
+            Lookup(_bands(cells, kept, grid).withColumnsRenamed(keys), ["cell", *keys.values()]),
+            matches=F.expr(_IS_INSIDE),
+            found={name: F.col(name) for name in kept if name not in by},
+            prepared={"_x": F.col("geom.x"), "_y": F.col("geom.y")},
+            also_equal={key: F.col(name) for name, key in keys.items()},
+        )
 
-    def containing(self, points: DataFrame, key: str) -> DataFrame:
-        """One row per point and polygon that it is strictly inside. ``key`` identifies a point."""
-        return self._tidy(self._candidates(points, key).where(f"{_CROSSINGS} % 2 = 1"))
+    def containing(self, points: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """One row per point and polygon that it is strictly inside; see ``Probe.join``."""
+        return Probe(points, key).join(self, how).rows
 
     def outside(self, points: DataFrame, key: str) -> DataFrame:
         """The located points that are inside no polygon."""
-        return mapped(points).join(self.containing(points, key).select(key), key, "left_anti")
+        return Probe(mapped(points), key).unmatched(self).rows
+
+    def with_outlines(self) -> CellIndex:
+        """The same polygons, matching the points on their rings as well. A match tells which by ``on_ring``."""
+        found = self.found | {"on_ring": F.expr(_IS_ON_RING)}
+        return CellIndex(self.grid, self.table, F.expr(_IS_COVERED), found, self.prepared, self.also_equal)
 
     def covering(self, points: DataFrame, key: str) -> DataFrame:
         """One row per point and polygon that it is inside or, as ``on_ring`` tells, on the outline of."""
-        counted = computed_once(self._candidates(points, key), "_crossings", F.expr(_CROSSINGS))
-        touched = counted.where("coalesce(_crossings, 1) % 2 = 1")
-        return self._tidy(touched.withColumn("on_ring", F.isnull("_crossings")))
-
-    def _candidates(self, points: DataFrame, key: str) -> DataFrame:
-        located = mapped(points).selectExpr("*", "geom.x AS _x", "geom.y AS _y")
-        joined = self._cells.join(with_square_cells(located, self._cells.levels), [key])
-        # Spark cannot compile the array functions; as part of the join condition they would slow every probe.
-        return computed_once(joined, "_beyond", F.col("_beyond"))
-
-    @staticmethod
-    def _tidy(matches: DataFrame) -> DataFrame:
-        return matches.drop("cell", "_x", "_y", "_edges", "_exits", "_beyond", "_crossings")
+        return Probe(points, key).join(self.with_outlines()).rows

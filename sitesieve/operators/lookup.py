@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitesieve.functions.grids import level_of
-from sitesieve.runtime import checkpoint
+from sitesieve.functions.grids import COARSEST_LEVEL, FINEST_LEVEL, level_of
+from sitesieve.runtime import measured
 
 # Session settings and their defaults.
 BROADCAST_BYTES = "spark.sitesieve.broadcastBytes"
@@ -19,6 +19,7 @@ _DEFAULTS = {BROADCAST_BYTES: 128 * 2**20, HOT_KEY_ROWS: 20_000}
 
 # Hot keys are cut into about this many slices at most, which also bounds the number of hot keys.
 _MAX_SLICES = 100_000
+SALT = "_salt"
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -44,35 +45,51 @@ def _total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({_bytes('', rows.schema)}), 0)")
 
 
-def _hot_keys(probe: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with too many rows for one task, and their ``_slices``. There are fewer than ``_MAX_SLICES``."""
-    least = _setting(probe, HOT_KEY_ROWS)
-    busy = checkpoint(probe.groupBy(*keys).count().where(F.col("count") > least))
-    slice_rows = max(least, (busy.agg(F.sum("count")).first()[0] or 0) / _MAX_SLICES)
-    slices = F.ceil(F.col("count") / slice_rows).alias("_slices")
-    return busy.where(F.col("count") > slice_rows).select(*keys, slices)
+class Salt:
+    """An extra join key, ``SALT``, that cuts each key with too many rows in ``probe`` for one task into slices."""
+
+    def __init__(self, probe: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = list(keys)
+        least, count = _setting(probe, HOT_KEY_ROWS), F.col("count")
+        busy, found = measured(probe.groupBy(*keys).count().where(count > least), total=F.sum(count))
+        slice_rows = max(least, (found["total"] or 0) / _MAX_SLICES)
+        hot = busy.where(count > slice_rows).select(*keys, F.ceil(count / slice_rows).alias("_slices"))
+        self._hot = F.broadcast(hot)
+
+    def deal(self, probe: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Put each row in one slice, by a hash of ``spread_by``. Null keys match nothing, so they go anywhere."""
+        drawn = F.xxhash64(*spread_by)
+        salt = F.when(F.isnull(self._keys[0]), drawn).otherwise(F.pmod(drawn, F.col("_slices")))
+        return self._with_slices(probe).withColumn(SALT, salt).drop("_slices")
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row of the other side of the join once per slice of its key."""
+        each_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return self._with_slices(table).withColumn(SALT, each_slice).drop("_slices").hint("merge")
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._hot, self._keys, "left").withColumn("_slices", F.coalesce("_slices", F.lit(1)))
 
 
 def _salted_join(probe: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
-    hot, slices = F.broadcast(_hot_keys(probe, keys)), F.coalesce("_slices", F.lit(1))
-    dealt = probe.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
-    copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.drop("_slices").join(copied.drop("_slices").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salt = Salt(probe, keys)
+    return salt.deal(probe, spread_by).join(salt.copy(table), [*keys, SALT], how).drop(SALT)
 
 
 class Lookup:
-    """A table that is computed once, measured, and then joined to any number of large tables on ``keys``.
+    """A table that is computed once, measured on the way, and then joined to any number of large tables on ``keys``.
 
-    If its rows have a fixed width and the caller knows ``max_rows``, a small table needs no measuring.
+    If its rows have a fixed width and the caller knows ``max_rows``, a small table is neither stored nor measured.
+    Further aggregates may be named; their values are then found in ``measures``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> None:
-        self.rows, self._keys = rows, list(keys)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None, **measures: Column) -> None:
+        self.rows, self.keys, self.measures = rows, list(keys), {}
         limit, width = _setting(rows, BROADCAST_BYTES), _bytes("", rows.schema)
-        self._is_small = max_rows is not None and isinstance(width, int) and max_rows * width <= limit
-        if not self._is_small:
-            self.rows = checkpoint(rows)
-            self._is_small = self.rows.agg(_total_bytes(rows)).first()[0] <= limit
+        self.is_small = max_rows is not None and isinstance(width, int) and max_rows * width <= limit
+        if measures or not self.is_small:
+            self.rows, self.measures = measured(rows, bytes=_total_bytes(rows), **measures)
+            self.is_small = self.measures["bytes"] <= limit
 
     def join(self, probe: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``probe``, as the left side, to the table.
@@ -80,21 +97,24 @@ class Lookup:
         A table within the broadcast limit is sent to the probe rows, which then do not move. A larger one is
         shuffled; probe rows of a hot key are dealt over several tasks by a hash of ``spread_by``.
         """
-        if self._is_small:
-            return probe.join(F.broadcast(self.rows), self._keys, how)
-        return _salted_join(probe, self.rows, self._keys, spread_by, how)
+        if self.is_small:
+            return probe.join(F.broadcast(self.rows), self.keys, how)
+        return _salted_join(probe, self.rows, self.keys, spread_by, how)
 
 
 class CellLookup:
-    """A ``Lookup`` on a square-grid ``cell`` of any level, and on the columns ``by``.
+    """A ``Lookup`` on a square-grid ``cell`` of any ``_level``, and on the columns ``by``.
 
     A probe row comes once per level, but most levels hold little. Each level is therefore measured on its own:
     as many as fit are broadcast, and probe rows are shuffled only for the others.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str] = ()) -> None:
-        self.rows, self._keys = checkpoint(rows), ["cell", *by]
-        sizes = dict(self.rows.groupBy(level_of("cell")).agg(_total_bytes(rows)).collect())
+        row_bytes, levels = F.expr(str(_bytes("", rows.schema))), range(COARSEST_LEVEL, FINEST_LEVEL + 1)
+        per_level = {str(level): F.sum(F.when(F.col("_level") == level, row_bytes)) for level in levels}
+        self._keys = ["cell", *by]
+        self.rows, found = measured(rows, **per_level)
+        sizes = {int(level): size for level, size in found.items() if size}
         self.levels = sorted(sizes)
         lightest_first, limit = sorted(sizes, key=sizes.get), _setting(rows, BROADCAST_BYTES)
         totals = accumulate(map(sizes.get, lightest_first))
@@ -111,12 +131,6 @@ class CellLookup:
         return shuffled.unionByName(probe.join(F.broadcast(self.rows.where(~is_heavy)), self._keys))
 
 
-def with_flag(rows: DataFrame, name: str, matches: DataFrame, key: str) -> DataFrame:
-    """Add a flag, never null, that says whether a row's key occurs in ``matches``. No row is repeated."""
-    found = matches.select(key).distinct().withColumn(name, F.lit(True))
-    return rows.join(found, key, "left").withColumn(name, F.isnotnull(name))
-
-
 def with_group_totals(rows: DataFrame, group: Sequence[str], key: str, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, which has no null columns. Unlike a window, this splits a hot group."""
     summed = rows.groupBy(*group).agg(*(total.alias(name) for name, total in totals.items()))

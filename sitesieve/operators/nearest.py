@@ -1,26 +1,27 @@
 """Exact nearest-neighbour join at any range, with neither side assumed to be small.
 
 The points are grouped into ever finer cells, and each cell inherits a shortlist of targets from the cell
-around it. If the k-th target is d away from the middle of a cell of radius r, no target beyond d + 2r can be
+around it. If k targets lie within d of the middle of a cell of radius r, no target beyond d + 2r can be
 among the k nearest of any point in it. Only cell summaries take part until the shortlists are short; the
 points themselves are joined once, at the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.functions import geodesy
-from sitesieve.functions.geometry import BOX, mapped, point
-from sitesieve.functions.grids import COARSEST_LEVEL, FINEST_LEVEL, square_cell, with_square_cells
-from sitesieve.functions.planar import planar_distance
+from sitesieve.functions.geodesy import geodesic
+from sitesieve.functions.geometry import BOX, attributes, mapped, point
+from sitesieve.functions.grids import COARSEST_LEVEL, FINEST_LEVEL, KeyColumn, square_cell, with_square_cells
+from sitesieve.functions.metrics import GEODESIC, Metric
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import top_rows
-from sitesieve.runtime import checkpoint, in_parallel, shuffle_width
+from sitesieve.operators.probing import CellIndex, Probe
+from sitesieve.runtime import checkpoint, in_parallel, measured, shuffle_width
 
 # Every step divides a cell into 16 by 16. The search starts at the finest level with few occupied cells.
 # All cells are refined to 1/16 degree, crowded ones further.
@@ -30,54 +31,7 @@ _FEW_CELLS = 1024
 _CROWDED_TARGETS = 64
 _CROWDED_POINTS = 512
 
-
-class Planar:
-    """Nearness in raw lon/lat degrees, without wrapping at the 180th meridian."""
-
-    column = "distance_degrees"
-
-    def embed(self, geom: str) -> Sequence[Column]:
-        """A point's coordinates in a space where the straight *gap* between two points is close to their distance."""
-        return F.col(f"{geom}.x"), F.col(f"{geom}.y"), F.lit(0.0)
-
-    def half_diagonal(self, width: Column, height: Column, lowest_lat: Column) -> Column:
-        """An upper bound on the gap between the middle of a box and any point in it."""
-        return F.hypot(width, height) / 2
-
-    def widened(self, gap: Column) -> Column:
-        """The greatest gap at which a target can still be as near as one at ``gap``."""
-        return gap + 1e-11
-
-    def measure(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
-        """Add the distance between two points that decides the ranking."""
-        return pairs.withColumn(self.column, planar_distance(F.col(a), F.col(b)))
-
-
-class Geodesic:
-    """Nearness in metres on the ellipsoid. It has the methods of ``Planar``; the gap is the straight chord."""
-
-    column = "distance_m"
-
-    def embed(self, geom: str) -> Sequence[Column]:
-        return geodesy.earth_centred(geom)
-
-    def half_diagonal(self, width: Column, height: Column, lowest_lat: Column) -> Column:
-        return F.hypot(width * F.cos(F.radians(lowest_lat)), height) * (geodesy.MAX_METRES_PER_DEGREE / 2)
-
-    def widened(self, gap: Column) -> Column:
-        # Chords of equally long geodesics differ by under 1% across the Earth, and quadratically less nearby.
-        return gap * (1 + 0.01 * (gap / (2 * geodesy.POLAR_RADIUS)) ** 2) + 1e-6
-
-    def measure(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
-        return geodesy.with_geodesic(pairs, a, b)
-
-
-Metric = Planar | Geodesic
-PLANAR, GEODESIC = Planar(), Geodesic()
-
-
-def _embedded(geom: str, prefix: str, metric: Metric) -> list[Column]:
-    return [value.alias(f"{prefix}_{axis}") for value, axis in zip(metric.embed(geom), "xyz")]
+_OWN_CELL = KeyColumn("_cell")
 
 
 @cache
@@ -87,78 +41,108 @@ def _cell_of_box(level: int) -> Column:
 
 def _summarise(boxes: DataFrame, level: int) -> DataFrame:
     """The box around, and the number of, the points in each occupied cell of a level."""
-    limits = [F.expr(f"{name[1:]}({name}) AS {name}") for name in BOX]
-    return boxes.groupBy(_cell_of_box(level).alias("cell")).agg(*limits, F.expr("sum(_points) AS _points"))
-
-
-def with_limit(gaps: DataFrame, cell: Sequence[str], count: int, metric: Metric) -> DataFrame:
-    """From the ``_gap`` between cell middles and targets, the ``_limit`` beyond which a cell needs no target.
-
-    The ``cell`` columns identify a cell and include its ``_radius``. ``_enough`` is the gap that ``count`` reach.
-    """
-    if count == 1:
-        cells = gaps.groupBy(*cell).agg(F.min("_gap").alias("_enough"))
-    else:
-        cells = top_rows(gaps, cell[:1], ["_gap"], count).groupBy(*cell).agg(F.max("_gap").alias("_enough"))
-    return cells.withColumn("_limit", metric.widened(F.expr("_enough + _radius")) + F.col("_radius"))
-
-
-def _children(boxes: DataFrame, level: int, parent_level: int, metric: Metric) -> DataFrame:
-    """The occupied cells of a level, each with its parent, its middle and its radius."""
-    xmin, ymin, xmax, ymax = map(F.col, BOX)
-    radius = metric.half_diagonal(xmax - xmin, ymax - ymin, F.expr("greatest(ymin, -ymax, 0)"))
-    cells = _summarise(boxes, level).withColumn("_middle", point((xmin + xmax) / 2, (ymin + ymax) / 2))
-    return cells.select(
-        "cell",
-        _cell_of_box(parent_level).alias("_parent"),
-        *_embedded("_middle", "_middle", metric),
-        radius.alias("_radius"),
-        ((F.col("_points") > _CROWDED_POINTS) & (radius > 0)).alias("_divisible"),
+    return boxes.groupBy(_cell_of_box(level).alias("cell")).agg(
+        F.min("xmin").alias("xmin"),
+        F.min("ymin").alias("ymin"),
+        F.max("xmax").alias("xmax"),
+        F.max("ymax").alias("ymax"),
+        F.sum("_points").alias("_points"),
     )
 
 
-def _narrow(shortlists: DataFrame, cells: DataFrame, cell_count: int | None, count: int, metric: Metric) -> DataFrame:
-    """Hand shortlists down to the ``cells`` below them. The pairs are formed twice, so that they are never shuffled."""
-    target = ["_target", "_at_x", "_at_y", "_at_z"]
-    inherited = shortlists.selectExpr("cell AS _parent", *target)
-    gap = F.expr("sqrt(pow(_middle_x - _at_x, 2) + pow(_middle_y - _at_y, 2) + pow(_middle_z - _at_z, 2))")
-
-    def gaps(per_cell: DataFrame) -> DataFrame:
-        return Lookup(per_cell, ["_parent"], cell_count).join(inherited, target[1:]).withColumn("_gap", gap)
-
-    limited = with_limit(gaps(cells), cells.columns, count, metric)
-    return checkpoint(gaps(limited).where("_gap <= _limit").select("cell", *target, "_divisible"))
-
-
-def _shortlists(points: DataFrame, targets: DataFrame, count: int, metric: Metric) -> dict[int, DataFrame]:
-    """Shortlists by level. Every point lies in exactly one cell that has one."""
-    boxes = points.selectExpr(*(f"geom.{name[0]} AS {name}" for name in BOX), "1 AS _points")
-    quadrants = [square_cell(COARSEST_LEVEL, F.lit(x), F.lit(y)) for x in (-1, 1) for y in (-1, 1)]
-    dealt = targets.repartition(shuffle_width(points.sparkSession), "_target")
-    usual, lists = in_parallel(
-        points.sparkSession,
-        lambda: checkpoint(_summarise(boxes, _USUAL_LEVEL)),
-        lambda: checkpoint(dealt.withColumn("cell", F.explode(F.array(*quadrants)))),
+class _Search:
+    """The shortlists of targets for the cells that hold some points."""
+
+    def __init__(self, targets: DataFrame, target_key: str, count: int, metric: Metric) -> None:
+        self._count, self._metric, self._target_key = count, metric, target_key
+        # Targets are dealt into lots. The nearest of each lot are different targets, so an aggregate over the lots
+        # finds a gap that holds ``count`` targets without sorting them.
+        self._lots = 4 * count - 3
+        # Of many targets at one position only the first few can ever be chosen.
+        distinct = top_rows(mapped(targets), ["geom.x", "geom.y"], [target_key], count).drop("rank")
+        self._targets = (
+            distinct.repartition(shuffle_width(targets.sparkSession), target_key)
+            .sortWithinPartitions(F.xxhash64(target_key))
+            .withColumns({**metric.place("geom", "_target"), "_lot": F.pmod(F.xxhash64(target_key), F.lit(self._lots))})
+            .withColumnRenamed("geom", "target_geom")
+        )
+
+    def shortlists(self, points: DataFrame) -> dict[int, DataFrame]:
+        """Shortlists by level. Every point lies in exactly one cell that has one."""
+        boxes = points.selectExpr("geom.x AS xmin", "geom.y AS ymin", "geom.x AS xmax", "geom.y AS ymax", "1 AS _points")
+        settled, level, lists = {}, _USUAL_LEVEL, self._usual_shortlists(boxes)
+        while level < FINEST_LEVEL:
+            long_lists = lists.where("_divisible").groupBy("cell").count().where(F.col("count") > _CROWDED_TARGETS)
+            crowded = Lookup(long_lists, ["cell"], cells=F.count("*"))
+            if not crowded.measures["cells"]:
+                break
+            settled[level] = crowded.join(lists, [self._target_key], "left_anti")
+            boxes = crowded.join(boxes.withColumn("cell", _cell_of_box(level)), BOX, "left_semi")
+            cells = self._children(boxes, level + _LEVEL_STEP, level)
+            lists = self._narrowed(crowded.join(lists, [self._target_key], "left_semi"), cells)
+            level += _LEVEL_STEP
+        return settled | {level: lists}
+
+    def _usual_shortlists(self, boxes: DataFrame) -> DataFrame:
+        level, *finer_levels = range(COARSEST_LEVEL, _USUAL_LEVEL + 1, _LEVEL_STEP)
+        # The Earth has at most 361 by 181 cells of the levels above the usual one, which bounds these sets.
+        cell_counts = {str(above): F.size(F.collect_set(_cell_of_box(above))) for above in finer_levels[:-1]}
+        (usual, occupied), targets = in_parallel(
+            boxes.sparkSession,
+            lambda: measured(_summarise(boxes, _USUAL_LEVEL), **cell_counts, **{str(_USUAL_LEVEL): F.count("*")}),
+            lambda: checkpoint(self._targets),
+        )
+        quadrants = [square_cell(COARSEST_LEVEL, F.lit(x), F.lit(y)) for x in (-1, 1) for y in (-1, 1)]
+        lists = targets.withColumn("cell", F.explode(F.array(*quadrants)))
+        for finer in finer_levels:
+            if occupied.get(str(finer + _LEVEL_STEP), math.inf) > _FEW_CELLS:
+                lists, level = self._narrowed(lists, self._children(usual, finer, level), occupied[str(finer)]), finer
+        return lists
+
+    def _children(self, boxes: DataFrame, level: int, parent_level: int) -> DataFrame:
+        """The occupied cells of a level, each with its parent, its middle and its radius."""
+        xmin, ymin, xmax, ymax = map(F.col, BOX)
+        radius = self._metric.half_diagonal(xmax - xmin, ymax - ymin, F.expr("greatest(ymin, -ymax, 0)"))
+        cells = _summarise(boxes, level).select(
+            "cell",
+            _cell_of_box(parent_level).alias("_parent"),
+            point((xmin + xmax) / 2, (ymin + ymax) / 2).alias("_middle"),
+            radius.alias("_radius"),
+            ((F.col("_points") > _CROWDED_POINTS) & (radius > 0)).alias("_divisible"),
+        )
+        return cells.withColumns(self._metric.place("_middle", "_middle")).drop("_middle")
+
+    def _narrowed(self, shortlists: DataFrame, cells: DataFrame, cell_count: int | None = None) -> DataFrame:
+        """Hand shortlists down to the ``cells`` below them. The pairs are formed twice, so they are never shuffled."""
+        inherited = shortlists.select(F.col("cell").alias("_parent"), *self._targets.columns)
+        gap, radius = self._metric.gap("_middle", "_target"), F.col("_radius")
+
+        def pairs(per_cell: DataFrame) -> DataFrame:
+            return Lookup(per_cell, ["_parent"], cell_count).join(inherited, [self._target_key])
+
+        per_lot = (F.min(F.when(F.col("_lot") == lot, gap).otherwise(math.inf)) for lot in range(self._lots))
+        enough = F.sort_array(F.array(*per_lot))[self._count - 1]
+        limit = self._metric.widened(F.col("_enough") + radius) + radius
+        limited = pairs(cells).groupBy(*cells.columns).agg(enough.alias("_enough")).withColumn("_limit", limit)
+        is_far = (F.col("_limit") + radius > self._metric.exact_range).alias("_is_far")
+        kept = pairs(limited).where(gap <= F.col("_limit"))
+        return checkpoint(kept.select("cell", *self._targets.columns, gap.alias("_gap"), "_divisible", is_far))
+
+
+def _bounds(shortlists: DataFrame, count: int, metric: Metric) -> CellIndex:
+    """An index that gives a point a ``_bound``: its gap to the farthest of the targets nearest its cell's middle."""
+    ranks = range(1, count + 1)
+    central = top_rows(shortlists, ["cell"], ["_gap"], count).groupBy("cell")
+    anchors = central.agg(
+        *(
+            F.max(F.when(F.col("rank") == rank, value)).alias(name)
+            for rank in ranks
+            for name, value in metric.place("target_geom", f"_anchor{rank}").items()
+        )
     )
-    level, *levels = range(COARSEST_LEVEL, _USUAL_LEVEL + 1, _LEVEL_STEP)
-    # The Earth has at most 361 by 181 cells of the levels above the usual one.
-    occupied = usual.agg(*(F.size(F.collect_set(_cell_of_box(above))) for above in levels[:-1]), F.count("*")).first()
-    first = max(sum(cells <= _FEW_CELLS for cells in occupied) - 1, 0)
-    for finer, cell_count in zip(levels[first:], occupied[first:]):
-        lists, level = _narrow(lists, _children(usual, finer, level, metric), cell_count, count, metric), finer
-
-    settled = {}
-    while level < FINEST_LEVEL:
-        crowded = lists.where("_divisible").groupBy("cell").count().where(f"count > {_CROWDED_TARGETS}")
-        if crowded.isEmpty():
-            break
-        crowded = Lookup(crowded, ["cell"])
-        settled[level] = crowded.join(lists, ["_target"], "left_anti")
-        boxes = crowded.join(boxes.withColumn("cell", _cell_of_box(level)), BOX, "left_semi")
-        cells = _children(boxes, level + _LEVEL_STEP, level, metric)
-        lists = _narrow(crowded.join(lists, ["_target"], "left_semi"), cells, None, count, metric)
-        level += _LEVEL_STEP
-    return settled | {level: lists}
+    farthest = F.greatest(*(metric.gap("_point", f"_anchor{rank}") for rank in ranks))
+    table = Lookup(anchors, ["cell"])
+    return CellIndex(_OWN_CELL, table, F.lit(True), {"_bound": farthest}, metric.place("geom", "_point"))
 
 
 def nearest_join(
@@ -169,15 +153,26 @@ def nearest_join(
     The result has the columns of both layers, the target's geometry as ``target_geom``, the distance in
     ``metric.column`` and the ``rank`` from 1.
     """
-    points = mapped(points)
-    # Of many targets at one position only the first few can ever be chosen.
-    packed = (
-        top_rows(mapped(targets), ["geom.x", "geom.y"], [target_key], count)
-        .drop("rank")
-        .withColumnRenamed("geom", "target_geom")
-        .select(F.struct("*").alias("_target"), *_embedded("target_geom", "_at", metric))
-    )
-    by_level = _shortlists(points, packed, count, metric)
-    shortlists = Lookup(reduce(DataFrame.unionByName, by_level.values()).select("cell", "_target.*"), ["cell"])
-    candidates = shortlists.join(with_square_cells(points, list(by_level)), [key]).drop("cell")
-    return top_rows(metric.measure(candidates, "geom", "target_geom"), [key], [metric.column, target_key], count)
+    by_level = _Search(targets, target_key, count, metric).shortlists(mapped(points))
+    shortlists = reduce(DataFrame.unionByName, by_level.values())
+    probe = Probe(with_square_cells(mapped(points), list(by_level)).withColumnRenamed("cell", "_cell"), key)
+    order = [metric.column, target_key]
+
+    def index(lists: DataFrame, matches: Column, distance: Column) -> CellIndex:
+        table = Lookup(lists.drop("_lot", "_gap", "_divisible", "_is_far"), ["cell"])
+        found = {name: F.col(name) for name in [*attributes(targets), "target_geom"]} | {metric.column: distance}
+        return CellIndex(_OWN_CELL, table, matches, found, metric.place("geom", "_point"))
+
+    near_lists, distance = shortlists.where("NOT _is_far"), metric.distance("_point", "_target")
+    if count == 1:
+        ranked = probe.best(index(near_lists, F.lit(True), distance), order, "inner").rows.withColumn("rank", F.lit(1))
+    else:
+        # The bound leaves little more than ``count`` rows per point to be sorted.
+        is_contender = metric.gap("_point", "_target") <= metric.widened(F.col("_bound"))
+        contenders = probe.join(_bounds(near_lists, count, metric)).join(index(near_lists, is_contender, distance))
+        ranked = top_rows(contenders.rows.drop("_bound"), [key], order, count)
+    if metric is GEODESIC:
+        # Only the few points that are far from every target need the iterative distance, which runs in Python.
+        far = index(shortlists.where("_is_far"), F.lit(True), geodesic(F.col("geom"), F.col("target_geom")))
+        ranked = ranked.unionByName(top_rows(probe.join(far).rows, [key], order, count))
+    return ranked.drop("_cell")

@@ -12,6 +12,12 @@ from sitesieve.functions.planar import reversed_where, segments
 RUN_EDGES = 12
 
 
+def distinct_shapes(shapes: DataFrame) -> DataFrame:
+    """A layer with each geometry once, and no attributes."""
+    # Grouping by a hash as well lets Spark tell most shapes apart without comparing their vertices.
+    return mapped(shapes).select(F.xxhash64("geom"), "geom").distinct().select("geom")
+
+
 def rings(shapes: DataFrame) -> DataFrame:
     """One row per ``ring``, with the shape's attributes and ``part_no`` and ``ring_no`` from 0."""
     kept = attributes(shapes)
@@ -22,7 +28,7 @@ def rings(shapes: DataFrame) -> DataFrame:
 def edges(shapes: DataFrame) -> DataFrame:
     """One row per edge, with ``part_no``, ``ring_no``, ``edge_no`` and its ends ``x1``, ``y1``, ``x2``, ``y2``."""
     kept = [*attributes(shapes), "part_no", "ring_no"]
-    listed = rings(shapes).select(*kept, F.posexplode(segments("ring")).alias("edge_no", "edge"))
+    listed = rings(shapes).select(*kept, F.posexplode(segments(F.col("ring"))).alias("edge_no", "edge"))
     return listed.select(*kept, "edge_no", "edge.*")
 
 
@@ -43,4 +49,4 @@ def runs(shapes: DataFrame) -> DataFrame:
     kept = [*attributes(shapes), "part_no", "ring_no"]
     paths = F.expr(f"transform(sequence(1, size(ring) - 1, {RUN_EDGES}), at -> slice(ring, at, {RUN_EDGES + 1}))")
     listed = rings(shapes).select(*kept, F.posexplode(paths).alias("run_no", "path"))
-    return listed.select(*kept, "run_no", segments("path").alias("edges"), *bounds(F.col("path")))
+    return listed.select(*kept, "run_no", segments(F.col("path")).alias("edges"), *bounds(F.col("path")))

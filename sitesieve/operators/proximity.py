@@ -1,48 +1,41 @@
 """Join points to the targets within a geodesic radius.
 
 Each target is listed under every cell that its circle may touch. A point looks in its own cell only, so it is
-never copied and no pair appears twice. The targets' attributes and ``target_geom`` are added to every match.
+never copied and no pair appears twice. A match has the target's attributes, its ``target_geom`` and ``distance_m``.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitesieve.functions import geodesy
 from sitesieve.functions.geodesy import place_columns, place_names
-from sitesieve.functions.geometry import mapped
-from sitesieve.functions.grids import SurfaceGrid
+from sitesieve.functions.geometry import attributes, mapped
+from sitesieve.functions.grids import KeyColumn, SquareGrid, SurfaceGrid
+from sitesieve.functions.metrics import GEODESIC
 from sitesieve.operators.lookup import Lookup
-from sitesieve.operators.nearest import GEODESIC, nearest_join, with_limit
+from sitesieve.operators.nearest import nearest_join
 from sitesieve.operators.ordering import top_rows
-from sitesieve.runtime import checkpoint
+from sitesieve.operators.probing import CellIndex, Probe
 
-# With a longer shortlist than this in any cell, listing pairs is no way to find the nearest target.
+# With a longer shortlist than this in any cell, a fixed grid is no way to find the nearest target.
 _CROWDED_TARGETS = 256
 
 
-def _grid(radius_m: float, cells_per_radius: float) -> SurfaceGrid:
+def _require_radius(radius_m: float) -> None:
     if not radius_m >= 0:
         raise ValueError(f"the radius must be zero or more, not {radius_m}")
-    return SurfaceGrid(max(radius_m / cells_per_radius, 1.0))
 
 
-def _listed(targets: DataFrame, grid: SurfaceGrid, radius_m: float) -> DataFrame:
-    placed = mapped(targets).withColumns(place_columns("geom", "_target"))
-    return grid.cover(placed, radius_m).withColumnRenamed("geom", "target_geom")
+def _placed(targets: DataFrame) -> DataFrame:
+    return mapped(targets).withColumns(place_columns("geom", "_target"))
 
 
-def _pairs(points: DataFrame, key: str, cells: Lookup, grid: SurfaceGrid, radius_m: float) -> DataFrame:
-    placed = mapped(points).withColumns({"cell": grid.cell("geom"), **place_columns("geom", "_point")})
-    candidates = cells.join(placed, [key])
-    if radius_m <= geodesy.SHORT_RANGE_M:
-        found = geodesy.within_distance(candidates, "_point", "_target", radius_m)
-    else:
-        found = geodesy.with_geodesic(candidates, "geom", "target_geom").where(F.col("distance_m") <= radius_m)
-    return found.drop("cell", *place_names("_point"), *place_names("_target"))
+def _found(targets: DataFrame, distance_m: Column) -> dict[str, Column]:
+    return {name: F.col(name) for name in [*attributes(targets), "target_geom"]} | {"distance_m": distance_m}
 
 
 class RadiusIndex:
@@ -51,46 +44,86 @@ class RadiusIndex:
     More ``cells_per_radius`` means more copies of each target and fewer false candidates.
     """
 
-    def __init__(self, targets: DataFrame, radius_m: float, cells_per_radius: float = 3) -> None:
-        self._grid, self._radius_m = _grid(radius_m, cells_per_radius), radius_m
-        self._cells = Lookup(_listed(targets, self._grid, radius_m), ["cell"])
+    def __init__(self, targets: DataFrame, radius_m: float, cells_per_radius: float = 2) -> None:
+        _require_radius(radius_m)
+        self._grid, self._radius_m = SurfaceGrid(max(radius_m / cells_per_radius, 1.0)), radius_m
+        listed = self._grid.cover(_placed(targets), radius_m).withColumnRenamed("geom", "target_geom")
+        self._cells = Lookup(listed, ["cell"])
 
     def pairs(self, points: DataFrame, key: str) -> DataFrame:
-        """One row per point and target in range, with their ``distance_m``. ``key`` identifies a point."""
-        return _pairs(points, key, self._cells, self._grid, self._radius_m)
-
-
-class NearbyIndex:
-    """Target points prepared for finding the ``count`` nearest within ``radius_m`` of a point, inclusive.
-
-    A cell keeps only the targets that can be among the nearest of some place in it.
+        """One row per point and target in range. The ``key`` column spreads the points of a crowded cell."""
+        placed = mapped(points).withColumns({"cell": self._grid.cell("geom"), **place_columns("geom", "_point")})
+        candidates = self._cells.join(placed, [key])
+        if self._radius_m <= geodesy.SHORT_RANGE_M:
+            in_range = candidates.where(geodesy.is_within("_point", "_target", self._radius_m))
+            found = in_range.withColumn("distance_m", geodesy.short_geodesic("_point", "_target"))
+        else:
+            measured_pairs = geodesy.with_geodesic(candidates, "geom", "target_geom")
+            found = measured_pairs.where(F.col("distance_m") <= self._radius_m)
+        return found.drop("cell", *place_names("_point"), *place_names("_target"))
+
+
+def _shortlists(targets: DataFrame, grid: SquareGrid, radius_m: float, count: int) -> DataFrame:
+    """For each ``cell``, the targets that can be among the ``count`` nearest in range of some place in it.
+
+    They are ranked by their gap to the cell's middle. A ``_rank`` above ``_CROWDED_TARGETS`` shows a cut-off list.
+    """
+    listed = grid.cover(_placed(targets), radius_m).withColumnRenamed("geom", "target_geom")
+    side, gap, slack = F.lit(1 / grid.cells_per_degree), F.col("_gap"), F.col("_slack")
+    widest_lat = F.greatest(F.abs(grid.centre("cell")["y"]) - side / 2, F.lit(0.0))
+    gaps = (
+        listed.withColumn("_middle", grid.centre("cell"))
+        .withColumns(place_columns("_middle", "_middle"))
+        .select(*listed.columns, F.sqrt(geodesy.chord_squared("_middle", "_target")).alias("_gap"))
+    )
+    enough = F.max(F.when(F.col("_rank") <= count, gap)).over(Window.partitionBy("cell"))
+    return (
+        top_rows(gaps, ["cell"], ["_gap"], _CROWDED_TARGETS + 1, "_rank")
+        .withColumns({"_enough": enough, "_slack": GEODESIC.half_diagonal(side, side, widest_lat)})
+        .where(gap <= F.least(GEODESIC.widened(F.col("_enough") + slack), F.lit(radius_m)) + slack)
+        .select(*listed.columns, "_rank")
+        .sortWithinPartitions("cell", F.xxhash64("_gap"))
+    )
+
+
+class NearbyIndex(CellIndex):
+    """Target points prepared for finding whether any, or which ``count`` nearest, lie within ``radius_m`` of a point.
+
+    A point matches those nearest targets and perhaps a few others in range, however many there are. Where targets
+    are too crowded or the radius is too long for a fixed grid, they are found by ``nearest_join`` instead.
     """
 
     def __init__(self, targets: DataFrame, key: str, radius_m: float, count: int = 1) -> None:
-        self.radius_m = radius_m
-        self._targets, self._key, self._count, self._grid = targets, key, count, _grid(radius_m, 4)
-        listed, half_diagonal = _listed(targets, self._grid, radius_m), self._grid.size_m / math.sqrt(2)
-        middles = listed.withColumn("_middle", self._grid.centre("cell")).withColumns(place_columns("_middle", "_middle"))
-        gap = F.sqrt(geodesy.chord_squared("_middle", "_target"))
-        gaps = checkpoint(middles.select(*listed.columns, gap.alias("_gap")))
-        limits = with_limit(gaps.withColumn("_radius", F.lit(half_diagonal)), ["cell", "_radius"], count, GEODESIC)
-        kept = Lookup(limits, ["cell"]).join(gaps, [key])
-        # Where the nearest targets reach the whole cell, the others play no part in whether any is in range.
-        is_spare = F.expr(f"_gap > _enough AND _enough + _radius < {0.999 * geodesy.chord_of(radius_m)}")
-        shortlists = kept.where(f"_gap <= least(_limit, {radius_m} + _radius)")
-        self._cells = Lookup(shortlists.select(*listed.columns, is_spare.alias("_is_spare")), ["cell"])
-        self._is_crowded = not self._cells.rows.groupBy("cell").count().where(f"count > {_CROWDED_TARGETS}").isEmpty()
+        _require_radius(radius_m)
+        self.radius_m, self._targets, self._key, self._count = radius_m, targets, key, count
+        cell_m = min(max(radius_m, 2000.0), geodesy.SHORT_RANGE_M) / 4
+        grid = SquareGrid(2.0 ** round(math.log2(geodesy.MAX_METRES_PER_DEGREE / cell_m)))
+        is_short = radius_m <= geodesy.SHORT_RANGE_M
+        shortlists = _shortlists(targets if is_short else targets.limit(0), grid, radius_m, count)
+        table = Lookup(shortlists, ["cell"], longest=F.max("_rank"))
+        self._is_complete = is_short and (table.measures["longest"] or 0) <= _CROWDED_TARGETS
+        super().__init__(
+            grid,
+            table,
+            matches=geodesy.is_within("_point", "_target", min(radius_m, geodesy.SHORT_RANGE_M)),
+            found=_found(targets, geodesy.short_geodesic("_point", "_target")),
+            prepared=place_columns("geom", "_point"),
+        )
+
+    def suited_to(self, points: DataFrame) -> CellIndex:
+        """This index if its shortlists are complete, else one that lists the nearest targets of each position."""
+        if self._is_complete:
+            return self
+        positions = mapped(points).select("geom").distinct()
+        nearest = nearest_join(positions, "geom", self._targets, self._key, self._count).drop("rank")
+        table = Lookup(nearest.where(F.col("distance_m") <= self.radius_m).withColumnRenamed("geom", "cell"), ["cell"])
+        return CellIndex(KeyColumn("geom"), table, F.lit(True), _found(self._targets, F.col("distance_m")))
+
+    @property
+    def order(self) -> list[str]:
+        """The columns that rank a point's matches: nearest first, ties to the lowest key."""
+        return ["distance_m", self._key]
 
     def nearest(self, points: DataFrame, key: str) -> DataFrame:
-        """Each point with its nearest targets in range, their ``distance_m`` and ``rank``; ties go to the lowest key."""
-        if self._is_crowded:
-            found = nearest_join(points, key, self._targets, self._key, self._count)
-            return found.where(F.col("distance_m") <= self.radius_m)
-        pairs = _pairs(points, key, self._cells, self._grid, self.radius_m).drop("_is_spare")
-        return top_rows(pairs, [key], ["distance_m", self._key], self._count)
-
-    def reached(self, points: DataFrame, key: str) -> DataFrame:
-        """The keys of the points that have any target in range, each once."""
-        if self._is_crowded:
-            return self.nearest(points, key).select(key).distinct()
-        return _pairs(points, key, self._cells, self._grid, self.radius_m).where("NOT _is_spare").select(key).distinct()
+        """Each point, identified by ``key``, with its ``count`` nearest targets in range and their ``rank``."""
+        return top_rows(Probe(points, key).join(self).rows, [key], self.order, self._count)

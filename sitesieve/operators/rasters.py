@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.functions.geodesy import metres_per_degree
-from sitesieve.functions.geometry import located_point, mapped
+from sitesieve.functions.geometry import located_point
+from sitesieve.functions.grids import SquareGrid
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import latest_rows
+from sitesieve.operators.probing import CellIndex
 from sitesieve.runtime import shuffle_width
 
 CELLS_PER_DEGREE = 128
@@ -16,6 +18,8 @@ TILE_SIDE = 16
 VOID = -9999
 TILE_KEY = ["tile_x", "tile_y"]
 
+_TILES = SquareGrid(CELLS_PER_DEGREE / TILE_SIDE)
+
 
 def current_tiles(tiles: DataFrame) -> DataFrame:
     """The newest tile, by ``id``, at each position."""
@@ -39,31 +43,55 @@ def cell_centres(tiles: DataFrame) -> DataFrame:
     return measured.select(*cell_of_entry(F.col("entry")), F.col("height").cast("int")).withColumn("geom", centre)
 
 
-def ground_at(points: DataFrame, key: str, tiles: DataFrame) -> DataFrame:
-    """``elevation_m`` and ``slope_pct`` for each point on or beside a tile; null where a needed cell is void.
+def _with_borders(tiles: DataFrame) -> DataFrame:
+    """One row per tile position with its ``_own`` heights and the line of heights that adjoins it on each side."""
+    last = TILE_SIDE - 1
+
+    def line(first: int, step: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(last)), lambda at: F.get("heights", first + at * step))
+
+    # What a tile is to the position so many tiles east and north of it, and the heights that it lends there.
+    roles = {
+        "_own": (0, 0, F.col("heights")),
+        "_west": (1, 0, line(last, TILE_SIDE)),
+        "_east": (-1, 0, line(0, TILE_SIDE)),
+        "_south": (0, 1, line(last * TILE_SIDE, 1)),
+        "_north": (0, -1, line(0, 1)),
+    }
+    x, y = (F.col(name).cast("long") for name in TILE_KEY)
+    lent = [
+        F.struct(_TILES.key(x + east, y + north).alias("cell"), F.lit(role).alias("role"), heights.alias("heights"))
+        for role, (east, north, heights) in roles.items()
+    ]
+    received = [F.first(F.when(F.col("role") == role, F.col("heights")), True).alias(role) for role in roles]
+    on_earth = current_tiles(tiles).where(F.greatest(F.abs(x), F.abs(y)) <= 181 * _TILES.cells_per_degree)
+    return on_earth.select(F.inline(F.array(*lent))).groupBy("cell").agg(*received)
+
+
+class TerrainIndex(CellIndex):
+    """Terrain tiles prepared for reading ``elevation_m`` and ``slope_pct`` at points; null where a cell is void.
 
-    The slope is taken from the four neighbours of the point's cell, so a point reads at most three tiles.
+    The slope is taken from the four neighbours of a point's cell. A point has at most one match.
     """
-    cells = mapped(points).select(
-        key, *(F.floor(F.col(f"geom.{axis}") * CELLS_PER_DEGREE).cast("int").alias(f"cell_{axis}") for axis in "xy")
-    )
-    for axis in "xy":
-        span = (F.floor((F.col(f"cell_{axis}") + step) / TILE_SIDE).cast("int") for step in (-1, 1))
-        cells = cells.withColumn(f"tile_{axis}", F.explode(F.sequence(*span)))
-    within = {axis: F.col(f"cell_{axis}") - F.col(f"tile_{axis}") * TILE_SIDE for axis in "xy"}
-    joined = Lookup(current_tiles(tiles).drop("id"), TILE_KEY).join(cells.withColumns(within), [key])
-
-    def height(east: int, north: int) -> Column:
-        x, y = F.col("x") + east, F.col("y") + north
-        entry = F.when(x.between(0, TILE_SIDE - 1) & y.between(0, TILE_SIDE - 1), y * TILE_SIDE + x)
-        return F.nullif(F.max(F.get("heights", entry)).cast("int"), F.lit(VOID))
-
-    east_m, north_m = metres_per_degree((F.col("cell_y") + 0.5) / CELLS_PER_DEGREE)
-    rises = joined.groupBy(key).agg(
-        F.max("cell_y").alias("cell_y"),
-        height(0, 0).alias("elevation_m"),
-        (height(1, 0) - height(-1, 0)).alias("east"),
-        (height(0, 1) - height(0, -1)).alias("north"),
-    )
-    per_degree = F.sqrt((F.col("east") / east_m) ** 2 + (F.col("north") / north_m) ** 2)
-    return rises.select(key, "elevation_m", (100 * per_degree * (CELLS_PER_DEGREE / 2)).alias("slope_pct"))
+
+    def __init__(self, tiles: DataFrame) -> None:
+        x, y, last = F.col("_x"), F.col("_y"), TILE_SIDE - 1
+        cell_x, cell_y = (F.floor(F.col(f"geom.{axis}") * CELLS_PER_DEGREE).cast("int") for axis in "xy")
+
+        def height(heights: str, entry: Column) -> Column:
+            return F.nullif(F.get(heights, entry).cast("int"), F.lit(VOID))
+
+        def beside(step: int, is_over_border: Column, border: str, along: Column) -> Column:
+            return F.when(is_over_border, height(border, along)).otherwise(height("_own", y * TILE_SIDE + x + step))
+
+        east_m, north_m = metres_per_degree((cell_y + 0.5) / CELLS_PER_DEGREE)
+        east = (beside(1, x == last, "_east", y) - beside(-1, x == 0, "_west", y)) / east_m
+        north = (beside(TILE_SIDE, y == last, "_north", x) - beside(-TILE_SIDE, y == 0, "_south", x)) / north_m
+        slope = 100 * F.sqrt(east**2 + north**2) * (CELLS_PER_DEGREE / 2)
+        super().__init__(
+            _TILES,
+            Lookup(_with_borders(tiles), ["cell"]),
+            matches=F.lit(True),
+            found={"elevation_m": height("_own", y * TILE_SIDE + x), "slope_pct": slope},
+            prepared={"_x": F.pmod(cell_x, F.lit(TILE_SIDE)), "_y": F.pmod(cell_y, F.lit(TILE_SIDE))},
+        )

@@ -1,17 +1,24 @@
-"""Distances from points to the outlines of polygons and lines."""
+"""Distances from points to the outlines of polygons and lines.
+
+Outlines are cut into short runs of edges, and each run is listed under the cells within reach of its box. The box
+and one vertex bound a point's distance from below and above, so most runs are judged without being opened.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geodesy import metres_per_degree, reach_in_degrees
-from sitesieve.functions.geometry import BOX, attributes, mapped
-from sitesieve.functions.planar import ENDS, distance_from_origin
-from sitesieve.functions.values import round_half_away
-from sitesieve.operators.boxes import BoxIndex
+from sitesieve.functions.geodesy import MAX_METRES_PER_DEGREE, metres_per_degree, reach_in_degrees
+from sitesieve.functions.geometry import BOX, attributes
+from sitesieve.functions.grids import SHARED_GRID, SquareGrid, affordable_grid, spanned
+from sitesieve.functions.planar import distance_from_origin
+from sitesieve.functions.values import computed_once, round_half_away
+from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import first_rows
 from sitesieve.operators.outlines import runs
+from sitesieve.operators.probing import CellIndex, Probe
+from sitesieve.runtime import measured
 
 # Distances are compared after rounding to this step, so every search looks that much further.
 _STEP_M = 0.1
@@ -22,56 +29,75 @@ def _offset(x: Column, y: Column) -> tuple[Column, Column]:
     return (x - F.col("_x")) * F.col("_east_m"), (y - F.col("_y")) * F.col("_north_m")
 
 
-class OutlineIndex:
+def _distance_to(x: Column, y: Column) -> Column:
+    east, north = _offset(x, y)
+    return F.sqrt(east**2 + north**2)
+
+
+def _distance_to_edge(edge: Column) -> Column:
+    return distance_from_origin(*_offset(edge["x1"], edge["y1"]), *_offset(edge["x2"], edge["y2"]))
+
+
+def _listed_runs(shapes: DataFrame, reach_m: float) -> tuple[SquareGrid, DataFrame]:
+    """A grid with cells about as wide as the reach, and one row per run and ``cell`` within reach of it."""
+    xmin, ymin, xmax, ymax = (F.col(f"_{name}") for name in BOX)
+    east, north = reach_in_degrees(F.greatest(-ymin, ymax), reach_m)
+    boxed = runs(shapes).select(*attributes(shapes), *(F.col(name).alias(f"_{name}") for name in ("edges", *BOX)))
+    stored, sizes = measured(boxed, rows_written=F.count("*"), box_area=F.sum(F.greatest(xmax - xmin, ymax - ymin) ** 2))
+    wanted = min(SHARED_GRID.cells_per_degree, 1.5 * MAX_METRES_PER_DEGREE / reach_m)
+    grid = affordable_grid(wanted, sizes["rows_written"], sizes["box_area"])
+    west_end, east_end = F.greatest(xmin - east, F.lit(-180.0)), F.least(xmax + east, F.lit(180.0))
+    return grid, (
+        stored.withColumn("_row", spanned(ymin - north, ymax + north, grid.cells_per_degree))
+        .withColumn("_column", spanned(west_end, east_end, grid.cells_per_degree))
+        .select(grid.key(F.col("_column"), F.col("_row")).alias("cell"), *stored.columns)
+    )
+
+
+class OutlineIndex(CellIndex):
     """Shapes prepared for finding those whose outline passes within ``radius_m`` of a point, inclusive.
 
     Distance is taken in the point's local plane, without wrapping at the 180th meridian, and rounded to 0.1 m.
+    As a ``CellIndex`` it tells whether any outline is in range; ``within`` and ``nearest`` tell which.
     """
 
     def __init__(self, shapes: DataFrame, key: str, radius_m: float) -> None:
         self._key, self._carried, self._radius_m = key, attributes(shapes), radius_m
-        xmin, ymin, xmax, ymax = map(F.col, BOX)
-        east, north = reach_in_degrees(F.greatest(-ymin, ymax), radius_m + _STEP_M)
-        surroundings = runs(shapes).select(
-            *self._carried,
-            "edges",
-            *(F.col(name).alias(f"run_{name}") for name in BOX),
-            F.greatest(xmin - east, F.lit(-180.0)).alias("xmin"),
-            (ymin - north).alias("ymin"),
-            F.least(xmax + east, F.lit(180.0)).alias("xmax"),
-            (ymax + north).alias("ymax"),
-        )
-        self._runs = BoxIndex(surroundings, cells_across=4)
-
-    def within(self, points: DataFrame, key: str) -> DataFrame:
-        """One row per point ``key`` and shape in range, with the shape's attributes and ``distance_m``."""
-        return self._distances(self._scaled(points, key).withColumn("_reach", F.lit(self._radius_m)), key)
-
-    def nearest(self, points: DataFrame, key: str) -> DataFrame:
-        """The nearest row of ``within`` for each point; ties go to the lowest shape key.
-
-        One vertex of each run first bounds the answer, so that only the closest runs are opened.
+        middle = F.expr("_edges[shiftright(size(_edges), 1)]")
+        self._at_most = _distance_to(middle["x1"], middle["y1"])
+        self._at_least = _distance_to(*(F.expr(f"greatest(_{axis}min, least(_{axis}max, _{axis}))") for axis in "xy"))
+        any_edge = F.exists("_edges", lambda edge: round_half_away(_distance_to_edge(edge), 1) <= radius_m)
+        matches = (self._at_least <= radius_m + _STEP_M) & ((self._at_most <= radius_m - _STEP_M) | any_edge)
+        east_m, north_m = metres_per_degree(F.col("geom.y"))
+        prepared = {"_x": F.col("geom.x"), "_y": F.col("geom.y"), "_east_m": east_m, "_north_m": north_m}
+        grid, listed = _listed_runs(shapes, radius_m + _STEP_M)
+        super().__init__(grid, Lookup(listed, ["cell"]), matches, {}, prepared)
+
+    def within(self, points: Probe) -> DataFrame:
+        """One row per point's key and shape in range, with the shape's attributes and ``distance_m``."""
+        edges_in_range = self._edges_within(points.with_column("_reach", F.lit(self._radius_m)))
+        return edges_in_range.groupBy(points.key, *self._carried).agg(F.min("distance_m").alias("distance_m"))
+
+    def nearest(self, points: Probe) -> DataFrame:
+        """Every point's key with its nearest row of ``within``, or with nulls. Ties go to the lowest shape key.
+
+        The runs' vertices first bound the answer, so that only the closest runs are opened.
         """
-        scaled = self._scaled(points, key)
-        middle = F.expr("found.edges[shiftright(size(found.edges), 1)]")
-        east, north = _offset(middle["x1"], middle["y1"])
-        bound = F.least(F.sqrt(F.min(east**2 + north**2)), F.lit(self._radius_m))
-        bounded = self._runs.holding(scaled, key).groupBy(key).agg(bound.alias("_reach"))
-        return first_rows(self._distances(scaled.join(bounded, key), key), [key], ["distance_m", self._key])
-
-    @staticmethod
-    def _scaled(points: DataFrame, key: str) -> DataFrame:
-        x, y = F.col("geom.x"), F.col("geom.y")
-        east, north = metres_per_degree(y)
-        return mapped(points).select(key, "geom").withColumns({"_x": x, "_y": y, "_east_m": east, "_north_m": north})
-
-    def _distances(self, points: DataFrame, key: str) -> DataFrame:
-        run = F.col("found")
-        closest = (F.greatest(run[f"run_{axis}min"], F.least(run[f"run_{axis}max"], f"_{axis}")) for axis in "xy")
-        east, north = _offset(*closest)
-        close = self._runs.holding(points, key).where(east**2 + north**2 <= (F.col("_reach") + _STEP_M) ** 2)
-        opened = close.select(*points.columns, *(run[name].alias(name) for name in self._carried), F.inline("found.edges"))
-        x1, y1, x2, y2 = map(F.col, ENDS)
-        distance = distance_from_origin(*_offset(x1, y1), *_offset(x2, y2))
-        measured = opened.groupBy(key, *self._carried).agg(round_half_away(F.min(distance), 1).alias("distance_m"))
-        return measured.where(F.col("distance_m") <= self._radius_m)
+        is_close = self._at_least <= self._radius_m + _STEP_M
+        bounds_from_above = CellIndex(self.grid, self.table, is_close, {"_bound": self._at_most}, self.prepared)
+        reach = F.least(F.min("_bound"), F.lit(self._radius_m)).alias("_reach")
+        bounded = points.join(bounds_from_above, "left").rows.groupBy(points.key, "geom").agg(reach)
+        options = self._edges_within(Probe(bounded, points.key))
+        with_nulls = options.unionByName(bounded.select(points.key), allowMissingColumns=True)
+        return first_rows(with_nulls, [points.key], [F.asc_nulls_last("distance_m"), self._key])
+
+    def _edges_within(self, points: Probe) -> DataFrame:
+        """One row per point and edge that is in range and no further than about the point's ``_reach``."""
+        reach = F.col("_reach") + _STEP_M
+        scales = {f"{name}_here": F.col(name) for name in self.prepared}
+        found = {name: F.col(name) for name in (*self._carried, "_edges")} | scales
+        close = points.join(CellIndex(self.grid, self.table, self._at_least <= reach, found, self.prepared)).rows
+        opened = close.withColumnsRenamed(dict(zip(scales, self.prepared))).withColumn("_edge", F.explode("_edges"))
+        distances = computed_once(opened, "distance_m", round_half_away(_distance_to_edge(F.col("_edge")), 1))
+        in_range = distances.where(F.col("distance_m") <= F.least(reach, F.lit(self._radius_m)))
+        return in_range.select(points.key, *self._carried, "distance_m")

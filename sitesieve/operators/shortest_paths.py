@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.operators.ordering import first_rows, numbered
-from sitesieve.runtime import checkpoint
+from sitesieve.runtime import checkpoint, counted
 
 LINKS_PER_BLOCK = 100_000
 
@@ -61,7 +61,7 @@ def shortest_routes(links: DataFrame, sources: DataFrame, links_per_block: int =
         known = members.join(active, "home", "left_semi").join(routes, "node").groupBy("home")
         graph = blocked.join(active.toDF("block"), "block", "left_semi").groupBy("block")
         schema = "node long, length long, source long, hops long"
-        news = checkpoint(graph.cogroup(known).applyInPandas(_improve_in_block, schema))
-        if news.isEmpty():
+        news, improved = counted(graph.cogroup(known).applyInPandas(_improve_in_block, schema))
+        if not improved:
             return routes
         routes = checkpoint(first_rows(routes.unionByName(news), ["node"], _ROUTE))

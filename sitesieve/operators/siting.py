@@ -1,46 +1,89 @@
-"""Greedy maximum coverage: pick the grid cells from which the most points can be reached."""
+"""Greedy maximum coverage: pick the grid cells from which the most points can be reached.
+
+A cell's gain can only fall as other cells are picked. One pass over all points therefore names the few contenders,
+and the picks work on their surroundings alone. If a pick falls behind the first gain of the weakest contender,
+the search is repeated with more contenders, so the result is that of the plain greedy method.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geometry import located_point, mapped
+from sitesieve.functions.geometry import located_point, mapped, point
 from sitesieve.operators.proximity import RadiusIndex
-from sitesieve.runtime import checkpoint
+from sitesieve.runtime import checkpoint, counted
 
-_PICKS = "pick_no int, cell_x int, cell_y int, sites_gained long, sites_left long"
+_CONTENDERS_PER_PICK = 100
+_PICK = pa.struct(
+    {
+        "pick_no": pa.int32(),
+        "cell_x": pa.int32(),
+        "cell_y": pa.int32(),
+        "sites_gained": pa.int64(),
+        "sites_left": pa.int64(),
+    }
+)
 
 # A candidate is one number that sorts by column and then row: column * _STRIDE + row + _STRIDE / 2.
 _STRIDE = 2**32
 
 
-def best_cells(points: DataFrame, key: str, radius_m: float, picks: int, cells_per_degree: int) -> DataFrame:
-    """Up to ``picks`` cells that hold a point, each reaching the most points that no earlier pick reaches.
-
-    A cell reaches the points within ``radius_m`` of its centre. Ties go to the lowest column, then row.
-    """
-    located = checkpoint(mapped(points).select(key, "geom"))
+def _candidates(located: DataFrame, cells_per_degree: int) -> DataFrame:
+    """A point layer with the centre of every cell that holds a point."""
     x, y = F.col("x"), F.col("y")
     cells = located.select(*(F.floor(F.col(f"geom.{axis}") * cells_per_degree).alias(axis) for axis in "xy"))
-    candidates = cells.distinct().select(
+    return cells.distinct().select(
         (x * _STRIDE + y + _STRIDE // 2).alias("candidate"),
         located_point((x + 0.5) / cells_per_degree, (y + 0.5) / cells_per_degree).alias("geom"),
     )
-    # The grid limits how many centres reach one point. Points reached by the same centres are counted together,
-    # so the picks work on a table that grows with the area and not with the number of points.
-    pairs = RadiusIndex(candidates, radius_m).pairs(located, key)
-    reach = pairs.groupBy(key).agg(F.sort_array(F.collect_list("candidate")).alias("reached_by"))
-    groups = checkpoint(reach.groupBy("reached_by").count())
 
-    chosen, left = [], located.count()
-    for pick_no in range(1, picks + 1):
-        gains = groups.select(F.explode("reached_by").alias("candidate"), "count").groupBy("candidate")
-        best = gains.agg(F.sum("count").alias("gain")).orderBy(F.desc("gain"), "candidate").first()
+
+def _best_first(gains: DataFrame) -> DataFrame:
+    return gains.orderBy(F.desc("gain"), "candidate")
+
+
+def _greedy_picks(pairs: DataFrame, key: str, picks: int) -> list[Row]:
+    """The ``candidate`` and ``gain`` of each pick, given the pairs of a point and a candidate that reaches it."""
+    # The grid limits how many centres reach one point. Points that the same centres reach are counted together.
+    reach = pairs.groupBy(key).agg(F.sort_array(F.collect_list("candidate")).alias("reached_by"))
+    groups, chosen = checkpoint(reach.groupBy("reached_by").count()), []
+    while len(chosen) < picks:
+        offers = groups.select(F.explode("reached_by").alias("candidate"), "count")
+        best = _best_first(offers.groupBy("candidate").agg(F.sum("count").alias("gain"))).first()
         if best is None:
             break
-        left -= best["gain"]
-        column, row = divmod(best["candidate"], _STRIDE)
-        chosen.append((pick_no, column, row - _STRIDE // 2, best["gain"], left))
-        groups = groups.where(~F.array_contains("reached_by", best["candidate"]))
-    return points.sparkSession.createDataFrame(chosen, _PICKS)
+        chosen.append(best)
+        groups = groups.where(~F.array_contains("reached_by", best.candidate))
+    return chosen
+
+
+def _exact_picks(located: DataFrame, key: str, candidates: DataFrame, radius_m: float, picks: int) -> list[Row]:
+    reached = RadiusIndex(candidates, radius_m).pairs(located, key)
+    per_candidate = reached.groupBy("candidate", "target_geom.x", "target_geom.y").agg(F.count("*").alias("gain"))
+    gains, candidate_count = counted(per_candidate)
+    contender_count = _CONTENDERS_PER_PICK * max(picks, 1)
+    while True:
+        contenders = checkpoint(_best_first(gains).limit(contender_count))
+        weakest = contenders.orderBy("gain", F.desc("candidate")).first()
+        centres = contenders.select("candidate", point(F.col("x"), F.col("y")).alias("geom"))
+        chosen = _greedy_picks(RadiusIndex(centres, radius_m).pairs(located, key), key, picks)
+        certain = [pick for pick in chosen if (-pick.gain, pick.candidate) <= (-weakest.gain, weakest.candidate)]
+        if len(certain) == picks or contender_count >= candidate_count:
+            return chosen
+        contender_count *= 8
+
+
+def best_cells(points: DataFrame, key: str, radius_m: float, picks: int, cells_per_degree: int) -> DataFrame:
+    """Up to ``picks`` cells that hold a point, each reaching the most points that no earlier pick reaches.
+
+    A cell reaches the points within ``radius_m`` of its centre. Ties go to the lowest column, then row.
+    """
+    located, left = counted(mapped(points).select(key, "geom"))
+    report = []
+    for pick in _exact_picks(located, key, _candidates(located, cells_per_degree), radius_m, picks):
+        left -= pick.gain
+        column, row = divmod(pick.candidate, _STRIDE)
+        report.append((len(report) + 1, column, row - _STRIDE // 2, pick.gain, left))
+    return points.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(report, _PICK)))

@@ -62,17 +62,26 @@ def _guesses(positions: DataFrame) -> DataFrame:
     curved = positions.withColumn("geom", point(lon, lat)).select(
         "id", "lon", "lat", "is_single", *geodesy.earth_centred("geom"), z_order(lon, lat).alias("curve")
     )
-    ordered = curved.repartitionByRange(shuffle_width(positions.sparkSession), "curve", "id").sortWithinPartitions("curve")
+    width = shuffle_width(positions.sparkSession)
+    ordered = curved.repartitionByRange(width, "curve", "id").sortWithinPartitions("curve")
     # No geodesic is longer than the arc over its chord at the ellipsoid's greatest curvature.
     diameter = 2 * geodesy.POLAR_RADIUS**2 / geodesy.EQUATORIAL_RADIUS
     sine = F.col("chord") / diameter
     radius = F.when(sine < 0.9, diameter * F.asin(sine) + 1e-6).otherwise(math.pi * geodesy.EQUATORIAL_RADIUS)
-    east, north = geodesy.reach_in_degrees(lat, F.col("radius_m"))
+    reach_east, reach_north = geodesy.reach_in_degrees(lat, F.col("radius_m"))
+    east, north = F.col("east"), F.col("north")
+    is_small = (F.col("radius_m") <= _CHORD_IS_EXACT_M) & (F.abs(lon) + east < 180)
     # The curve rises with both coordinates, so a box lies between its south-west and north-east corners.
-    is_enclosed = (F.col("first") < z_order(lon - east, lat - north)) & (z_order(lon + east, lat + north) < F.col("last"))
-    is_final = (F.col("radius_m") <= _CHORD_IS_EXACT_M) & (F.abs(lon) + east < 180) & is_enclosed
-    guessed = ordered.mapInArrow(_guess, _GUESSES).withColumn("radius_m", radius)
-    return checkpoint(guessed.withColumn("is_final", is_final).drop("first", "last")).withColumn("geom", point(lon, lat))
+    south_west, north_east = z_order(lon - east, lat - north), z_order(lon + east, lat + north)
+    is_enclosed = (F.col("first") < south_west) & (north_east < F.col("last"))
+    guessed = (
+        ordered.mapInArrow(_guess, _GUESSES)
+        .withColumn("radius_m", radius)
+        .withColumns({"east": reach_east, "north": reach_north})
+        .withColumns({"east": F.when(is_small, east), "north": F.when(is_small, north)})
+        .withColumn("is_final", F.coalesce(is_enclosed, F.lit(False)))
+    )
+    return checkpoint(guessed.drop("first", "last", "east", "north")).withColumn("geom", point(lon, lat))
 
 
 def _searched(seekers: DataFrame, everyone: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions.values import technology
 from sitesieve.operators.ordering import latest_rows
+from sitesieve.operators.probing import Probe
 from sitesieve.plans.grid_access import nearest_substations
-from sitesieve.plans.land import ground
+from sitesieve.plans.land import terrain_index
 from sitesieve.runtime import checkpoint, in_parallel
 from sitesieve.sources.layers import Layers
 from sitesieve.sources.store import Store
@@ -28,10 +29,10 @@ def _features(layers: Layers) -> DataFrame:
     nearest, terrain = in_parallel(
         layers.sites.sparkSession,
         lambda: nearest_substations(layers).select("site_id", "distance_m"),
-        lambda: ground(layers),
+        lambda: terrain_index(layers),
     )
     distance, slope = F.col("distance_m"), F.col("slope_pct")
-    known = layers.sites.join(nearest, "site_id", "left").join(terrain, "site_id", "left")
+    known = Probe(layers.sites, "site_id").join(terrain, "left").rows.join(nearest, "site_id", "left")
     return known.select(
         "site_id",
         technology("tech").alias("tech"),

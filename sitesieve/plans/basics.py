@@ -7,16 +7,26 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions.geodesy import earth_centred, with_geodesic
 from sitesieve.functions.geometry import LONLAT, mapped, with_srid
+from sitesieve.functions.metrics import PLANAR
 from sitesieve.functions.planar import planar_distance as euclidean
 from sitesieve.functions.values import alphabetical, round_half_away, zero_filled
 from sitesieve.functions.wkt import parse_point
 from sitesieve.operators import nearest
-from sitesieve.operators.lookup import Lookup, with_flag
+from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import numbered
+from sitesieve.operators.probing import Probe
 from sitesieve.plans import reports
 from sitesieve.plans.editions import edition_features
 from sitesieve.plans.loading import load_tables
-from sitesieve.plans.screen import GRID_RADIUS_M, Screen, grid_index, municipality_index, range_index, zone_index
+from sitesieve.plans.screen import (
+    GRID_RADIUS_M,
+    Screen,
+    grid_index,
+    municipality_index,
+    protected_land_index,
+    range_index,
+    zone_index,
+)
 from sitesieve.plans.screening import DEFAULT_SITE, DEFAULT_SUBSTATION
 from sitesieve.sources.layers import Layers, coordinates
 from sitesieve.sources.shapefile import Delivery
@@ -148,28 +158,29 @@ def distance_join(spark: SparkSession, data_dir: str, radius_m: float = GRID_RAD
 def distance_exists(spark: SparkSession, data_dir: str, radius_m: float = GRID_RADIUS_M) -> DataFrame:
     """Every site, and whether any substation is within the radius."""
     layers = Layers(spark, data_dir)
-    reached = grid_index(layers.substations, radius_m).reached(layers.sites, "site_id")
-    return with_flag(layers.sites.select("site_id"), "near_grid", reached, "site_id")
+    flagged = Probe(layers.sites, "site_id").flag("near_grid", grid_index(layers.substations, radius_m))
+    return flagged.rows.select("site_id", "near_grid")
 
 
 def distance_anti(spark: SparkSession, data_dir: str, radius_m: float = GRID_RADIUS_M) -> DataFrame:
     """The sites, unlocated ones included, that have no substation within the radius."""
     layers = Layers(spark, data_dir)
-    reached = grid_index(layers.substations, radius_m).reached(layers.sites, "site_id")
-    return layers.sites.join(reached, "site_id", "left_anti").select("site_id", "site")
+    unreached = Probe(layers.sites, "site_id").unmatched(grid_index(layers.substations, radius_m))
+    return unreached.rows.select("site_id", "site")
 
 
 def top1_per_row(spark: SparkSession, data_dir: str, radius_m: float = GRID_RADIUS_M) -> DataFrame:
     """For each site with substations within the radius, the nearest of them."""
     layers = Layers(spark, data_dir)
-    best = grid_index(layers.substations, radius_m).nearest(layers.sites, "site_id")
-    return best.select("site_id", "substation_id", "distance_m")
+    grid = grid_index(layers.substations, radius_m)
+    best = Probe(layers.sites, "site_id").best(grid, grid.order, "inner")
+    return best.rows.select("site_id", "substation_id", "distance_m")
 
 
 def knn_distance(spark: SparkSession, data_dir: str, count: int = 2) -> DataFrame:
     """Each located site's nearest substations in raw degrees, ranked, which shows how clear the choice was."""
     layers = Layers(spark, data_dir)
-    ranked = nearest.nearest_join(layers.sites, "site_id", layers.substations, "substation_id", count, nearest.PLANAR)
+    ranked = nearest.nearest_join(layers.sites, "site_id", layers.substations, "substation_id", count, PLANAR)
     return ranked.select("site_id", "rank", "substation_id", "distance_degrees")
 
 
@@ -194,15 +205,15 @@ def contains_point(spark: SparkSession, data_dir: str) -> DataFrame:
 def contains_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site, and whether it is inside any zone."""
     layers = Layers(spark, data_dir)
-    inside = zone_index(layers.zones).containing(layers.sites, "site_id")
-    return with_flag(layers.sites.select("site_id"), "in_zone", inside, "site_id")
+    flagged = Probe(layers.sites, "site_id").flag("in_zone", protected_land_index(layers.zones))
+    return flagged.rows.select("site_id", "in_zone")
 
 
 def tag_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every substation with each municipality that it is inside, or once with a null."""
     layers = Layers(spark, data_dir)
-    inside = municipality_index(layers.municipalities).containing(layers.substations, "substation_id")
-    return layers.substations.select("substation_id").join(inside.select("substation_id", "gid"), "substation_id", "left")
+    tagged = municipality_index(layers.municipalities).containing(layers.substations, "substation_id", "left")
+    return tagged.select("substation_id", "gid")
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:

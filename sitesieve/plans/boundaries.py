@@ -10,8 +10,8 @@ from sitesieve.functions.geometry import mapped, point
 from sitesieve.functions.planar import ENDS, planar_distance
 from sitesieve.functions.values import zero_filled
 from sitesieve.operators import overlay, simplify, topology
-from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.outlines import edge_length, edges, undirected
+from sitesieve.operators.probing import Probe
 from sitesieve.operators.setback import OutlineIndex
 from sitesieve.plans.screen import municipality_index
 from sitesieve.runtime import checkpoint, in_parallel, spread
@@ -22,15 +22,12 @@ from sitesieve.sources.store import Store
 def nearest_municipality(spark: SparkSession, data_dir: str, radius_m: float = 50_000.0) -> DataFrame:
     """For each located site inside no municipality, the nearest one in range: the authority it can apply to."""
     layers = Layers(spark, data_dir)
-    sites, municipalities = layers.sites.select("site_id", "geom"), layers.municipalities
-
-    def outside() -> DataFrame:
-        return spread(checkpoint(municipality_index(municipalities).outside(sites, "site_id")), "site_id")
-
-    strays, outlines = in_parallel(spark, outside, lambda: OutlineIndex(municipalities.select("gid", "geom"), "gid", radius_m))
-    names = Lookup(layers.table("municipalities").select("gid", "municipality"), ["gid"])
-    nearest = names.join(outlines.nearest(strays, "site_id"), ["site_id"])
-    return strays.join(nearest, "site_id", "left").select("site_id", "gid", "municipality", "distance_m")
+    municipalities = layers.municipalities.select("gid", "municipality", "geom")
+    insides, outlines = in_parallel(
+        spark, lambda: municipality_index(municipalities), lambda: OutlineIndex(municipalities, "gid", radius_m)
+    )
+    strays = spread(checkpoint(insides.outside(layers.sites.select("site_id", "geom"), "site_id")), "site_id")
+    return outlines.nearest(Probe(strays, "site_id"))
 
 
 def _utm_measures(municipalities: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from sitesieve.operators import merging
 from sitesieve.operators.containment import PolygonIndex
-from sitesieve.operators.lookup import with_flag
 from sitesieve.operators.merging import VERSION, change_versions, starting_versions
+from sitesieve.operators.probing import Probe
 from sitesieve.plans.screen import Screen, protected_land_index, verdict
 from sitesieve.runtime import checkpoint, in_parallel, spread
 from sitesieve.sources.layers import SITE_NAMES, ZONE_NAMES, Layers, coordinates, point_layer, polygon_layer
@@ -104,11 +104,10 @@ def zone_change_rescreen(spark: SparkSession, data_dir: str, out_dir: str | None
     new_zones = merging.upsert(old_zones, newer, "zone_id")
     redrawn = old_zones.join(newer.select("zone_id"), "zone_id", "left_semi").unionByName(newer)
     changed_land, protected_land = in_parallel(
-        spark, lambda: PolygonIndex(redrawn.select("zone_id", "change_id", "geom"), anonymous=True), lambda: protected_land_index(new_zones)
+        spark, lambda: protected_land_index(redrawn), lambda: protected_land_index(new_zones)
     )
-    touched = changed_land.containing(verdicts, "site_id").select("site_id")
-    affected = checkpoint(verdicts.join(touched, "site_id", "left_semi").withColumnRenamed("verdict", "old_verdict"))
-    flagged = with_flag(affected.drop("in_zone"), "in_zone", protected_land.containing(affected, "site_id"), "site_id")
+    before = Probe(verdicts.drop("in_zone").withColumnRenamed("verdict", "old_verdict"), "site_id")
+    flagged = before.matched(changed_land).flag("in_zone", protected_land).rows
     rescreened = flagged.withColumn("verdict", verdict(F.col("in_zone"), F.col("near_grid")))
     flipped = checkpoint(rescreened.where(F.col("verdict") != F.col("old_verdict")))
     verdict_table.replace(merging.upsert(verdicts, flipped.drop("old_verdict"), "site_id"))

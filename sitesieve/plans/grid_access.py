@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesieve.functions.values import technology, zero_filled
-from sitesieve.operators.lookup import with_flag
 from sitesieve.operators.nearest import nearest_join
 from sitesieve.operators.ordering import top_rows
+from sitesieve.operators.probing import Probe
 from sitesieve.operators.setback import OutlineIndex
 from sitesieve.plans.reports import planar_links
-from sitesieve.plans.screen import GRID_RADIUS_M, Screen, grid_index, home_gids, range_index
-from sitesieve.runtime import checkpoint, in_parallel
+from sitesieve.plans.screen import GRID_RADIUS_M, Screen, grid_index, range_index, with_home
+from sitesieve.runtime import in_parallel
 from sitesieve.sources.layers import Layers
 
 QUANTILES = {"p50_m": 0.5, "p90_m": 0.9, "p99_m": 0.99}
@@ -56,8 +56,7 @@ def nearest_three_substations(spark: SparkSession, data_dir: str, choices: int =
 def nearest_grid_line(spark: SparkSession, data_dir: str, radius_m: float = GRID_RADIUS_M) -> DataFrame:
     """Every site with the nearest power line in range, its voltage and the distance; nulls without one."""
     layers = Layers(spark, data_dir)
-    nearest = line_index(layers, radius_m).nearest(layers.sites, "site_id")
-    return layers.sites.select("site_id").join(nearest, "site_id", "left")
+    return line_index(layers, radius_m).nearest(Probe(layers.sites, "site_id"))
 
 
 def grid_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +72,9 @@ def substation_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     screen, ranges = in_parallel(
         spark, lambda: Screen(layers.substations, layers.zones), lambda: range_index(layers.substations)
     )
-    sites = layers.sites.select("site_id", "geom")
-    sites = checkpoint(with_flag(sites, "in_zone", screen.zones.containing(sites, "site_id"), "site_id"))
-    in_range = ranges.pairs(sites, "site_id").groupBy("substation_id")
-    assigned = screen.grid.nearest(sites.where(~F.col("in_zone")), "site_id").groupBy("substation_id")
+    flagged = Probe(layers.sites, "site_id").flag("in_zone", screen.zones).rows
+    in_range = ranges.pairs(flagged, "site_id").groupBy("substation_id")
+    assigned = screen.links(layers.sites).rows.groupBy("substation_id")
     demand = layers.substations.join(
         in_range.agg(F.count("*").alias("sites_in_range"), F.count_if(~F.col("in_zone")).alias("clear_sites")),
         "substation_id",
@@ -93,9 +91,9 @@ def substation_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def substation_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each substation, the passing sites that would lose the grid or need a longer link without it."""
     layers = Layers(spark, data_dir)
-    rank = F.col("rank")
-    options = Screen(layers.substations, layers.zones, choices=2).links(layers.sites).groupBy("site_id")
-    served = options.agg(
+    screen, rank = Screen(layers.substations, layers.zones, choices=2), F.col("rank")
+    options = top_rows(screen.clear(layers.sites).join(screen.grid).rows, ["site_id"], screen.grid.order, 2)
+    served = options.groupBy("site_id").agg(
         F.max(F.when(rank == 1, F.col("substation_id"))).alias("substation_id"),
         F.max(F.when(rank == 2, F.col("distance_m"))).alias("fallback_m"),
     )
@@ -116,7 +114,7 @@ def distinct_plots_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     grid, ranges = in_parallel(spark, lambda: grid_index(layers.substations), lambda: range_index(layers.substations))
     measures = F.count("*").alias("sites"), F.hll_sketch_estimate(F.hll_sketch_agg("plot", _SKETCH_BITS)).alias("plots")
     each = ranges.pairs(sites, "site_id").groupBy("substation_id").agg(*measures)
-    overall = sites.join(grid.reached(sites, "site_id"), "site_id", "left_semi").agg(*measures)
+    overall = Probe(sites, "site_id").matched(grid).rows.agg(*measures)
     rows = layers.substations.join(each, "substation_id", "left").unionByName(overall, allowMissingColumns=True)
     return rows.select("substation_id", *zero_filled("sites", "plots"))
 
@@ -125,7 +123,7 @@ def municipality_shortlist(spark: SparkSession, data_dir: str, places: int = 5)
     """The passing sites closest to the grid in each municipality."""
     layers = Layers(spark, data_dir)
     screen = Screen(layers.substations, layers.zones, layers.municipalities)
-    entrants = screen.municipalities.containing(screen.links(layers.sites), "site_id")
+    entrants = screen.links(layers.sites).join(screen.municipalities).rows
     ranked = top_rows(entrants, ["gid"], ["distance_m", "site_id"], places, rank="place")
     return ranked.select("gid", "place", "site_id", "site", "substation_id", "distance_m")
 
@@ -134,16 +132,10 @@ def cross_border_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links from passing sites to their nearest substations, by the municipalities they start and end in."""
     layers = Layers(spark, data_dir)
     screen = Screen(layers.substations, layers.zones, layers.municipalities)
-    origins = home_gids(screen.municipalities, layers.sites).withColumnRenamed("gid", "from_gid")
-    ends = home_gids(screen.municipalities, layers.substations, "substation_id").withColumnRenamed("gid", "to_gid")
-    bundles = (
-        screen.links(layers.sites)
-        .join(origins, "site_id", "left")
-        .groupBy("from_gid", "substation_id")
-        .agg(F.count("*").alias("sites"), F.sum("distance_m").alias("metres"))
-    )
-    return (
-        bundles.join(ends, "substation_id", "left")
-        .groupBy("from_gid", "to_gid")
-        .agg(F.sum("sites").alias("sites"), F.count("*").alias("substations"), (F.sum("metres") / 1000).alias("total_km"))
+    ends = with_home(layers.substations, "substation_id", screen.municipalities).withColumnRenamed("gid", "to_gid")
+    links = screen.links(layers.sites).best(screen.municipalities, ["gid"]).rows.withColumnRenamed("gid", "from_gid")
+    bundles = links.groupBy("from_gid", "substation_id").agg(
+        F.count("*").alias("sites"), F.sum("distance_m").alias("metres")
     )
+    totals = F.sum("sites").alias("sites"), F.count("*").alias("substations"), (F.sum("metres") / 1e3).alias("total_km")
+    return bundles.join(ends, "substation_id").groupBy("from_gid", "to_gid").agg(*totals)

@@ -9,8 +9,9 @@ from sitesieve.functions.values import folded, round_half_away, zero_filled
 from sitesieve.operators import rasters
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.interpolation import predict_unknown
-from sitesieve.operators.lookup import Lookup, with_flag
-from sitesieve.operators.rasters import TILE_KEY, TILE_SIDE, VOID
+from sitesieve.operators.lookup import Lookup
+from sitesieve.operators.probing import Probe
+from sitesieve.operators.rasters import TILE_KEY, TILE_SIDE, VOID, TerrainIndex
 from sitesieve.plans.grid_access import line_index
 from sitesieve.plans.screen import REJECT, Screen, municipality_index, verdict
 from sitesieve.runtime import checkpoint, in_parallel, spread
@@ -26,32 +27,32 @@ REVIEW_STEEP = "REVIEW - steep ground"
 _LOWEST_M, _HIGHEST_M = VOID + 1, 2**15 - 1
 
 
-def _land_uses(layers: Layers) -> DataFrame:
-    """For each site inside a parcel: how many ``parcels``, the newest ``parcel_id`` and its ``land_use``."""
-    index = PolygonIndex(layers.parcels.select("parcel_id", folded("land_use").alias("land_use"), "geom"))
-    return index.containing(layers.sites, "site_id").groupBy("site_id").agg(
-        F.count("*").alias("parcels"),
-        F.max("parcel_id").alias("parcel_id"),
-        F.max_by("land_use", "parcel_id").alias("land_use"),
-    )
+def parcel_index(layers: Layers) -> PolygonIndex:
+    """The land parcels with their ``parcel_id`` and ``land_use``, ready for point-in-polygon joins."""
+    return PolygonIndex(layers.parcels.select("parcel_id", folded("land_use").alias("land_use"), "geom"))
 
 
-def ground(layers: Layers) -> DataFrame:
-    """``elevation_m`` and ``slope_pct`` of the sites that have terrain."""
-    return rasters.ground_at(layers.sites, "site_id", layers.table("terrain_tiles"))
+def terrain_index(layers: Layers) -> TerrainIndex:
+    """The terrain, ready for reading ``elevation_m`` and ``slope_pct`` at points."""
+    return TerrainIndex(layers.table("terrain_tiles"))
 
 
 def site_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site with the land use of the newest parcel that it stands on."""
     layers = Layers(spark, data_dir)
-    tagged = layers.sites.join(_land_uses(layers), "site_id", "left")
-    return tagged.select("site_id", *zero_filled("parcels"), "parcel_id", "land_use")
+    tagged = parcel_index(layers).containing(layers.sites, "site_id", "left")
+    return tagged.groupBy("site_id").agg(
+        F.count("parcel_id").alias("parcels"),
+        F.max("parcel_id").alias("parcel_id"),
+        F.max_by("land_use", "parcel_id").alias("land_use"),
+    )
 
 
 def site_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site with the height and the slope of its ground, null where the terrain is unknown."""
     layers = Layers(spark, data_dir)
-    return layers.sites.select("site_id").join(ground(layers), "site_id", "left")
+    tagged = Probe(layers.sites, "site_id").join(terrain_index(layers), "left")
+    return tagged.rows.select("site_id", "elevation_m", "slope_pct")
 
 
 def municipality_terrain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,36 +72,40 @@ def municipality_terrain(spark: SparkSession, data_dir: str) -> DataFrame:
 def extended_screening(spark: SparkSession, data_dir: str, max_slope_pct: float = 10.0) -> DataFrame:
     """Screen every site against protected zones, land use, slope, substations and power lines together."""
     layers = Layers(spark, data_dir)
-    basic, land_uses, slopes, lines = in_parallel(
+    screen, parcels, terrain, lines = in_parallel(
         spark,
-        lambda: checkpoint(Screen(layers.substations, layers.zones).verdicts(layers.sites.select("site_id", "geom"))),
-        lambda: _land_uses(layers),
-        lambda: ground(layers),
+        lambda: Screen(layers.substations, layers.zones),
+        lambda: parcel_index(layers),
+        lambda: terrain_index(layers),
         lambda: line_index(layers),
     )
-    in_zone, near_grid, land_use, slope = map(F.col, ("in_zone", "near_grid", "land_use", "slope_pct"))
-    unserved = spread(basic.where(~in_zone & ~near_grid), "site_id")
-    sites = with_flag(basic, "near_line", lines.within(unserved, "site_id"), "site_id")
+    known = (
+        screen.judged(layers.sites)
+        .flag("near_line", lines)
+        .best(parcels, ["parcel_id"], highest=True)
+        .join(terrain, "left")
+    )
+    in_zone, land_use, slope = F.col("in_zone"), F.col("land_use"), F.col("slope_pct")
     outcome = (
         F.when(in_zone, REJECT)
         .when(land_use.isin(*BARRED_LAND_USES), REJECT_LAND_USE)
         .when(slope > max_slope_pct, REVIEW_STEEP)
-        .otherwise(verdict(in_zone, near_grid | F.col("near_line")))
+        .otherwise(verdict(F.lit(False), F.col("near_grid") | F.col("near_line")))
     )
-    known = sites.join(land_uses, "site_id", "left").join(slopes, "site_id", "left")
-    return known.select("site_id", outcome.alias("verdict"), (land_use.isNull() | slope.isNull()).alias("data_gap"))
+    has_gap = land_use.isNull() | slope.isNull()
+    return known.rows.select("site_id", outcome.alias("verdict"), has_gap.alias("data_gap"))
 
 
 def site_tradeoff_front(spark: SparkSession, data_dir: str) -> DataFrame:
     """In each municipality, the passing sites that no other beats on both grid distance and slope."""
     layers = Layers(spark, data_dir)
-    screen, slopes = in_parallel(
-        spark, lambda: Screen(layers.substations, layers.zones, layers.municipalities), lambda: ground(layers)
+    screen, terrain = in_parallel(
+        spark, lambda: Screen(layers.substations, layers.zones, layers.municipalities), lambda: terrain_index(layers)
     )
-    placed = screen.municipalities.containing(layers.sites, "site_id").select("gid", "site_id")
-    measured = placed.join(screen.links(layers.sites), "site_id").join(slopes.dropna(subset="slope_pct"), "site_id")
+    links = screen.links(layers.sites).join(screen.municipalities).join(terrain).rows
     criteria = ["distance_m", "slope_pct"]
-    entrants = checkpoint(measured.select("gid", "site_id", *(round_half_away(F.col(name), 1).alias(name) for name in criteria)))
+    rounded = links.select("gid", "site_id", *(round_half_away(F.col(name), 1).alias(name) for name in criteria))
+    entrants = checkpoint(rounded).dropna(subset="slope_pct")
     # The window sees one row per distinct slope, not one per site.
     best = entrants.groupBy("gid", "slope_pct").agg(F.min("distance_m").alias("distance_m"))
     flatter = Window.partitionBy("gid").orderBy("slope_pct").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,8 @@ from sitesieve.operators import overlay
 from sitesieve.operators.components import connected_components, with_component
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.crossings import contact_links, outlines_met
-from sitesieve.operators.lookup import Lookup, with_flag, with_group_totals
+from sitesieve.operators.lookup import Lookup, with_group_totals
+from sitesieve.operators.probing import Probe
 from sitesieve.operators.setback import OutlineIndex
 from sitesieve.plans.screen import Screen, grid_index, protected_land_index, zone_index
 from sitesieve.runtime import checkpoint, in_parallel
@@ -23,15 +24,12 @@ def zone_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each zone: the sites inside it, those that only it blocks, and those that would pass without it."""
     layers = Layers(spark, data_dir)
     zones, grid = in_parallel(spark, lambda: zone_index(layers.zones), lambda: grid_index(layers.substations))
-    blocked = checkpoint(zones.containing(layers.sites, "site_id").select("site_id", "zone_id", "geom"))
-    shared = blocked.groupBy("site_id").count().where(F.col("count") > 1)
-    flagged = with_flag(blocked, "is_shared", shared, "site_id")
-    flagged = with_flag(flagged, "near_grid", grid.reached(blocked, "site_id"), "site_id")
-    counts = flagged.groupBy("zone_id").agg(
-        F.count("*").alias("sites_inside"),
-        F.count_if(~F.col("is_shared")).alias("sole_sites"),
-        F.count_if(~F.col("is_shared") & F.col("near_grid")).alias("freed_sites"),
-    )
+    inside = Probe(layers.sites, "site_id").join(zones).flag("near_grid", grid)
+    blocked = checkpoint(inside.rows.select("site_id", "zone_id", "near_grid"))
+    per_site = blocked.groupBy("site_id", "near_grid").agg(F.count("*").alias("zones"), F.min("zone_id").alias("zone_id"))
+    sole = per_site.where(F.col("zones") == 1).groupBy("zone_id")
+    freed = sole.agg(F.count("*").alias("sole_sites"), F.count_if("near_grid").alias("freed_sites"))
+    counts = blocked.groupBy("zone_id").agg(F.count("*").alias("sites_inside")).join(freed, "zone_id", "left")
     everyone = layers.table("exclusion_zones").withColumnsRenamed(ZONE_NAMES).join(counts, "zone_id", "left")
     return everyone.select("zone_id", "exclusion_zone", *zero_filled("sites_inside", "sole_sites", "freed_sites"))
 
@@ -41,7 +39,7 @@ def zone_setback(spark: SparkSession, data_dir: str, setback_m: float = 1000.0)
     layers = Layers(spark, data_dir)
     zones = layers.parsed_zones
     insides, outlines = in_parallel(spark, lambda: protected_land_index(zones), lambda: OutlineIndex(zones, "zone_id", setback_m))
-    nearby = outlines.within(insides.outside(layers.sites, "site_id"), "site_id").groupBy("site_id")
+    nearby = outlines.within(Probe(layers.sites, "site_id").unmatched(insides)).groupBy("site_id")
     nearest = nearby.agg(F.min(F.struct("distance_m", "zone_id")).alias("best"), F.count("*").alias("zones_nearby"))
     return nearest.select("site_id", "best.zone_id", "best.distance_m", "zones_nearby")
 
@@ -51,7 +49,7 @@ def connection_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     zones = layers.parsed_zones
     screen, named_zones = in_parallel(spark, lambda: Screen(layers.substations, zones), lambda: zone_index(zones))
-    links = screen.links(layers.sites).where(F.abs(F.col("geom.x") - F.col("target_geom.x")) <= 180)
+    links = screen.links(layers.sites).rows.where(F.abs(F.col("geom.x") - F.col("target_geom.x")) <= 180)
     lines = links.select("site_id", "substation_id", segment(F.col("geom"), F.col("target_geom")).alias("segment"))
     # A passing site is inside no zone, so its link cannot get into one without meeting a ring.
     crossed = outlines_met(lines, "site_id", zones)
@@ -89,7 +87,7 @@ def protected_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
     members = checkpoint(
         with_group_totals(labelled, ["component"], "zone_id", complex_id=F.min("zone_id"), complex_zones=F.count("*"))
     )
-    inside = PolygonIndex(members.select("zone_id", "complex_id", "geom")).containing(layers.sites, "site_id")
+    inside = PolygonIndex(members.select("complex_id", "geom")).containing(layers.sites, "site_id")
     blocked = inside.groupBy("complex_id").agg(F.count_distinct("site_id").alias("complex_sites"))
     counted = Lookup(blocked, ["complex_id"]).join(members, ["zone_id"], "left")
     return counted.select("zone_id", "complex_id", "complex_zones", *zero_filled("complex_sites"))

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.functions.geodesy import with_geodesic
+from sitesieve.functions.metrics import PLANAR
 from sitesieve.functions.planar import planar_distance
 from sitesieve.functions.utm import UTM_34S, with_utm
 from sitesieve.functions.values import alphabetical, kilometres, round_half_away
 from sitesieve.operators.containment import PolygonIndex
-from sitesieve.operators.nearest import PLANAR, nearest_join
+from sitesieve.operators.nearest import nearest_join
 from sitesieve.operators.ordering import sorted_by
 from sitesieve.operators.proximity import RadiusIndex
 from sitesieve.plans.screen import GRID_RADIUS_M, Screen, municipality_index
@@ -118,10 +119,11 @@ def memberships(sites: DataFrame, municipalities: DataFrame) -> DataFrame:
     return inside.select("site_id", "site", "tech", "gid", "municipality")
 
 
-def site_municipality(sites: DataFrame, members: DataFrame) -> DataFrame:
-    """Every site with each of its ``memberships``, or once with nulls if it has none, by site name."""
-    tagged = sites.select("site_id", "site", "tech").join(members.drop("site", "tech"), "site_id", "left")
-    return sorted_by(tagged, *alphabetical("site"), "site_id", "gid")
+def site_municipality(sites: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Every site with each municipality that it is inside, or once with nulls if there is none, by site name."""
+    tagged = municipality_index(municipalities, "municipality").containing(sites, "site_id", "left")
+    report = tagged.select("site_id", "site", "tech", "gid", "municipality")
+    return sorted_by(report, *alphabetical("site"), "site_id", "gid")
 
 
 def sites_per_name(municipalities: DataFrame, members: DataFrame) -> DataFrame:
@@ -150,8 +152,8 @@ def screened_sites(
 ) -> DataFrame:
     """Every site with its verdict, once per municipality that it is inside or once with nulls, in no order."""
     screen = Screen(substations, zones, municipalities, radius_m, tuple(name for name in shown if name != "gid"))
-    homes = screen.municipalities.containing(sites, "site_id").select("site_id", *shown)
-    return screen.verdicts(sites).join(homes, "site_id", "left").select("site_id", "site", "tech", *shown, "verdict")
+    tagged = screen.judged(sites).join(screen.municipalities, "left")
+    return tagged.rows.select("site_id", "site", "tech", *shown, "verdict")
 
 
 def in_report_order(screened: DataFrame) -> DataFrame:

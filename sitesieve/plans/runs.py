@@ -17,7 +17,7 @@ from sitesieve.plans.editions import load_edition
 from sitesieve.plans.loading import load_tables
 from sitesieve.plans.screen import GRID_RADIUS_M
 from sitesieve.plans.screening import DEFAULT_SITE, DEFAULT_SUBSTATION
-from sitesieve.runtime import checkpoint, in_parallel, spread
+from sitesieve.runtime import in_parallel, spread
 from sitesieve.sources.layers import SITE_NAMES, SUBSTATION_NAMES, ZONE_NAMES, Layers
 from sitesieve.sources.shapefile import Delivery
 from sitesieve.sources.store import Store
@@ -40,8 +40,9 @@ def screening_run(
 ) -> DataFrame:
     """Rebuild all four layers from raw input, then deliver every loaded site's municipality and verdict."""
     store = Store(spark, out_dir)
-    site_layers = _load_site_layers(store, data_dir)
-    municipalities = _load_boundaries(store, data_dir)
+    site_layers, municipalities = in_parallel(
+        spark, partial(_load_site_layers, store, data_dir), partial(_load_boundaries, store, data_dir)
+    )
     screened = reports.screened_sites(*site_layers, municipalities, radius_m, shown=("cat_b", "municipality"))
     return store.report("screening_report").replace(reports.in_report_order(screened)).read()
 
@@ -78,11 +79,11 @@ def boundary_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None
     """Load the delivered boundaries and deliver their count, each site's municipality, and the sites per name."""
     store, sites = Store(spark, out_dir), Layers(spark, data_dir).sites
     municipalities = _load_boundaries(store, data_dir)
-    members = checkpoint(reports.memberships(sites, municipalities).select("site_id", "gid", "municipality"))
-    outputs = {
-        "boundary_count": reports.boundary_count(municipalities),
-        "site_municipality": reports.site_municipality(sites, members),
-        "sites_per_municipality": sorted_by(reports.sites_per_name(municipalities, members), *reports.busiest_first()),
-    }
-    loaded, _, counts = in_parallel(spark, *(partial(store.report(name).replace, rows) for name, rows in outputs.items()))
-    return counts.read().withColumn("municipalities_loaded", loaded.read().scalar())
+    loaded, tagged = in_parallel(
+        spark,
+        lambda: store.report("boundary_count").replace(reports.boundary_count(municipalities)).read(),
+        lambda: store.report("site_municipality").replace(reports.site_municipality(sites, municipalities)).read(),
+    )
+    counts = sorted_by(reports.sites_per_name(municipalities, tagged.dropna(subset="gid")), *reports.busiest_first())
+    written = store.report("sites_per_municipality").replace(counts).read()
+    return written.withColumn("municipalities_loaded", loaded.scalar())

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitesieve.functions.geometry import mapped
 from sitesieve.operators.containment import PolygonIndex
-from sitesieve.operators.lookup import with_flag
+from sitesieve.operators.probing import Probe
 from sitesieve.operators.proximity import NearbyIndex, RadiusIndex
 from sitesieve.runtime import in_parallel
 
@@ -49,7 +50,7 @@ def zone_index(zones: DataFrame) -> PolygonIndex:
 
 def protected_land_index(zones: DataFrame) -> PolygonIndex:
     """The protected zones, ready for finding whether a point is inside any."""
-    return PolygonIndex(zones.select("zone_id", "geom"), anonymous=True)
+    return PolygonIndex(zones.select("geom"))
 
 
 def municipality_index(municipalities: DataFrame, *carried: str) -> PolygonIndex:
@@ -57,9 +58,9 @@ def municipality_index(municipalities: DataFrame, *carried: str) -> PolygonIndex
     return PolygonIndex(municipalities.select("gid", *carried, "geom"))
 
 
-def home_gids(municipalities: PolygonIndex, points: DataFrame, key: str = "site_id") -> DataFrame:
-    """For each point inside a municipality, the one it counts under: the lowest ``gid`` where several overlap."""
-    return municipalities.containing(points, key).groupBy(key).agg(F.min("gid").alias("gid"))
+def with_home(points: DataFrame, key: str, municipalities: PolygonIndex) -> DataFrame:
+    """Every point with the municipality it counts under: the lowest ``gid`` where several overlap, null outside all."""
+    return Probe(points, key).best(municipalities, ["gid"]).rows
 
 
 class Screen:
@@ -84,24 +85,31 @@ class Screen:
             lambda: None if municipalities is None else municipality_index(municipalities, *carried),
         )
 
-    def verdicts(self, points: DataFrame, key: str = "site_id") -> DataFrame:
+    def judged(self, points: DataFrame, key: str = "site_id") -> Probe:
         """Every point once, with ``near_grid``, ``in_zone`` and its ``verdict``. An unlocated one needs review."""
-        flagged = with_flag(points, "near_grid", self.grid.reached(points, key), key)
-        flagged = with_flag(flagged, "in_zone", self.zones.containing(points, key), key)
-        return flagged.withColumn("verdict", verdict(F.col("in_zone"), F.col("near_grid"), self.grid.radius_m))
+        flagged = Probe(points, key).flag("near_grid", self.grid).flag("in_zone", self.zones)
+        return flagged.with_column("verdict", verdict(F.col("in_zone"), F.col("near_grid"), self.grid.radius_m))
+
+    def verdicts(self, points: DataFrame, key: str = "site_id") -> DataFrame:
+        """The rows of ``judged``."""
+        return self.judged(points, key).rows
 
     def placed_verdicts(self, points: DataFrame, key: str = "site_id") -> DataFrame:
         """``verdicts`` with the ``gid`` that each point counts under, null outside all municipalities."""
-        return self.verdicts(points, key).join(home_gids(self.municipalities, points, key), key, "left")
+        return self.judged(points, key).best(self.municipalities, ["gid"]).rows
+
+    def clear(self, sites: DataFrame) -> Probe:
+        """The located sites that are inside no zone."""
+        return Probe(mapped(sites), "site_id").unmatched(self.zones)
 
     def passing(self, sites: DataFrame) -> DataFrame:
-        """The located sites that are inside no zone and have a substation in range."""
-        return self.zones.outside(sites, "site_id").join(self.grid.reached(sites, "site_id"), "site_id", "left_semi")
+        """The clear sites that have a substation in range."""
+        return self.clear(sites).matched(self.grid).rows
 
     def unserved(self, sites: DataFrame) -> DataFrame:
-        """The located sites that are inside no zone and have no substation in range."""
-        return self.zones.outside(sites, "site_id").join(self.grid.reached(sites, "site_id"), "site_id", "left_anti")
+        """The clear sites that have no substation in range."""
+        return self.clear(sites).unmatched(self.grid).rows
 
-    def links(self, sites: DataFrame) -> DataFrame:
-        """Each passing site with its ``choices`` nearest substations in range, their ``distance_m`` and ``rank``."""
-        return self.grid.nearest(self.zones.outside(sites, "site_id"), "site_id")
+    def links(self, sites: DataFrame) -> Probe:
+        """Each passing site with its nearest substation and the ``distance_m`` to it."""
+        return self.clear(sites).best(self.grid, self.grid.order, "inner")

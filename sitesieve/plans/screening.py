@@ -76,7 +76,7 @@ def boundary_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site with the municipality that it lies in. A site exactly on a border lies in none."""
     layers = Layers(spark, data_dir)
-    return reports.site_municipality(layers.sites, reports.memberships(layers.sites, layers.municipalities))
+    return reports.site_municipality(layers.sites, layers.municipalities)
 
 
 def sites_per_municipality(spark: SparkSession, data_dir: str) -> DataFrame:

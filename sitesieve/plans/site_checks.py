@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from sitesieve.functions.geometry import is_located, located_point
 from sitesieve.operators import neighbours
 from sitesieve.operators.lookup import Lookup
+from sitesieve.operators.probing import Probe
 from sitesieve.operators.spacing import nearest_other
-from sitesieve.plans.screen import home_gids, municipality_index
+from sitesieve.plans.screen import municipality_index, with_home
 from sitesieve.runtime import checkpoint, spread
 from sitesieve.sources.layers import SITE_NAMES, Layers
 from sitesieve.sources.store import Store
@@ -34,18 +35,14 @@ def coordinate_error_check(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     index, lon, lat = municipality_index(layers.municipalities), F.col("lon"), F.col("lat")
     sites = spread(layers.table("candidate_sites"), "id").withColumnsRenamed(SITE_NAMES).select("site_id", lon, lat)
-    touched = index.covering(sites.withColumn("geom", located_point(lon, lat)), "site_id").groupBy("site_id")
-    placed = sites.join(touched.agg(F.bool_and("on_ring").alias("only_on_border")), "site_id", "left")
-    strays = checkpoint(placed.where(F.coalesce("only_on_border", F.lit(True))))
-
-    tried = strays
+    outside = Probe(sites.withColumn("geom", located_point(lon, lat)), "site_id").unmatched(index)
+    tried = checkpoint(outside.flag("on_border", index.with_outlines()).rows.drop("geom"))
     for name, corrected in {"swapped": located_point(lat, lon), "wrong_sign": located_point(lon, -lat)}.items():
-        homes = home_gids(index, strays.withColumn("geom", corrected))
-        tried = tried.join(homes.withColumnRenamed("gid", name), "site_id", "left")
+        tried = with_home(tried.withColumn("geom", corrected), "site_id", index).withColumnRenamed("gid", name)
     cause = (
         F.when(lon.isNull() | lat.isNull() | F.isnan(lon) | F.isnan(lat), "missing")
         .when((lon == 0) & (lat == 0), "zero")
-        .when(F.col("only_on_border"), "on_border")
+        .when(F.col("on_border"), "on_border")
         .when(F.col("swapped").isNotNull(), "swapped")
         .when(F.col("wrong_sign").isNotNull(), "wrong_sign")
         .when(~is_located(lon, lat), "out_of_range")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sitesieve.functions.geometry import mapped
 from sitesieve.functions.values import technology, zero_filled
 from sitesieve.operators import coverage
-from sitesieve.operators.lookup import with_flag
 from sitesieve.operators.ordering import top_rows
+from sitesieve.operators.probing import Probe
 from sitesieve.plans.screen import GRID_RADIUS_M, VERDICT_COUNTS, Screen, verdict_counts
 from sitesieve.runtime import checkpoint, in_parallel
 from sitesieve.sources.layers import Layers
@@ -23,10 +23,10 @@ HEATMAP_CELLS_PER_DEGREE = [1, 8, 64]
 def radius_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the verdict counts of each technology shift as the allowed distance to the grid changes."""
     layers = Layers(spark, data_dir)
-    sites, screen = layers.sites, Screen(layers.substations, layers.zones, radius_m=max(RADII_KM) * 1000.0)
-    needed = screen.grid.nearest(sites, "site_id").select("site_id", F.ceil(F.col("distance_m") / 1000).alias("km"))
-    flagged = with_flag(sites, "in_zone", screen.zones.containing(sites, "site_id"), "site_id")
-    groups = flagged.join(needed, "site_id", "left").groupBy(technology("tech").alias("tech"), "in_zone", "km").count()
+    screen = Screen(layers.substations, layers.zones, radius_m=max(RADII_KM) * 1000.0)
+    sites = Probe(layers.sites, "site_id").flag("in_zone", screen.zones).best(screen.grid, screen.grid.order).rows
+    needed_km = F.ceil(F.col("distance_m") / 1000).alias("km")
+    groups = sites.groupBy(technology("tech").alias("tech"), "in_zone", needed_km).count()
     in_zone, in_range = F.col("in_zone"), F.coalesce(F.col("km") <= F.col("radius_km"), F.lit(False))
     outcomes = (~in_zone & in_range, ~in_zone & ~in_range, in_zone)
     totals = [F.sum(F.col("count") * case.cast("int")).alias(name) for case, name in zip(outcomes, VERDICT_COUNTS)]
@@ -66,8 +66,7 @@ def review_sample(spark: SparkSession, data_dir: str, per_stratum: int = 20) ->
     """A repeatable sample of sites from every province and verdict, for checking by hand."""
     layers = Layers(spark, data_dir)
     screen = Screen(layers.substations, layers.zones, layers.municipalities, carried=("province",))
-    provinces = screen.municipalities.containing(layers.sites, "site_id").groupBy("site_id")
-    placed = screen.verdicts(layers.sites).join(provinces.agg(F.min_by("province", "gid").alias("province")), "site_id", "left")
+    placed = screen.placed_verdicts(layers.sites)
     sites = checkpoint(placed.select("site_id", F.struct("province", "verdict").alias("stratum")))
     drawn = top_rows(sites, ["stratum"], [F.sha2(F.col("site_id").cast("string"), 256)], per_stratum)
     sizes = sites.groupBy("stratum").agg(F.count("*").alias("stratum_sites"))

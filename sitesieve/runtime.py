@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -58,6 +58,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A ``checkpoint`` of the rows, and aggregates over them that are gathered while it is written."""
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return stored, observation.get
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A ``checkpoint`` of the rows, and their number."""
+    stored, found = measured(rows, rows_written=F.count("*"))
+    return stored, found["rows_written"]
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan or a checkpoint over all cores if it has too few partitions. A large table does not move."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geodesy import place_columns, within_distance
+from sitesieve.functions.geodesy import is_within, place_columns, short_geodesic
 from sitesieve.functions.geometry import mapped
 from sitesieve.functions.grids import SurfaceGrid
 from sitesieve.functions.values import MICROS_PER_HOUR
@@ -41,12 +41,12 @@ def competing_pairs(fresh: DataFrame, earlier: DataFrame, radius_m: float, windo
     is_first = F.col("change_id") < F.col("rival_change_id")
     timely = candidates.where((F.abs(micros - F.col("rival_micros")) <= window_micros) & (is_first | ~F.col("rival_is_fresh")))
     placed = timely.withColumns(place_columns("geom", "own") | place_columns("rival_geom", "rival"))
-    return within_distance(placed, "own", "rival", radius_m).select(
+    return placed.where(is_within("own", "rival", radius_m)).select(
         F.least("change_id", "rival_change_id").alias("change_a"),
         F.greatest("change_id", "rival_change_id").alias("change_b"),
         F.when(is_first, F.col("site_id")).otherwise(F.col("rival_site_id")).alias("site_a"),
         F.when(is_first, F.col("rival_site_id")).otherwise(F.col("site_id")).alias("site_b"),
-        "distance_m",
+        short_geodesic("own", "rival").alias("distance_m"),
     )
 
 

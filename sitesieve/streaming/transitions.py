@@ -22,8 +22,8 @@ _ENTRY = ["change_id", "zone_id", "site_id", "changed_at"]
 
 def _whereabouts(versions: DataFrame, key: str, zones: PolygonIndex) -> DataFrame:
     """One row per version and zone that it is inside, or one with a null ``zone_id``."""
-    inside = zones.containing(merging.live(versions), key).select(key, "zone_id")
-    return versions.join(inside, key, "left").select("site_id", *VERSION, "zone_id")
+    placed = versions.withColumn("geom", F.when(~F.col("is_deleted"), F.col("geom")))
+    return zones.containing(placed, key, "left").select("site_id", *VERSION, "zone_id")
 
 
 def _movements(whereabouts: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions.values import MICROS_PER_HOUR, utc_date
 from sitesieve.operators import merging
-from sitesieve.operators.lookup import with_flag
 from sitesieve.operators.merging import DELETE, VERSION
+from sitesieve.operators.probing import Probe
 from sitesieve.plans.changes import site_versions
-from sitesieve.plans.screen import Screen, home_gids, municipality_index, protected_land_index
+from sitesieve.plans.screen import Screen, municipality_index, protected_land_index
 from sitesieve.runtime import checkpoint, in_parallel, spread
 from sitesieve.sources.layers import Layers, point_layer
 from sitesieve.sources.store import Store
@@ -45,13 +45,12 @@ def stream_municipality_daily(
     )
 
     def count_batch(changes: DataFrame, batch: int) -> None:
-        edits = point_layer(changes)
-        flagged = with_flag(edits, "in_zone", zones.containing(edits, "change_id"), "change_id")
-        placed = flagged.join(home_gids(municipalities, edits, "change_id"), "change_id", "left")
+        placed = Probe(point_layer(changes), "change_id").flag("in_zone", zones).best(municipalities, ["gid"]).rows
+        delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
         counts = placed.groupBy(utc_date("changed_at").alias("change_date"), "gid").agg(
             F.count("*").alias("changes"),
             F.count_if("in_zone").alias("protected_changes"),
-            F.count_if(F.unix_micros("received_at") - F.unix_micros("changed_at") > MICROS_PER_HOUR).alias("late_changes"),
+            F.count_if(delay > MICROS_PER_HOUR).alias("late_changes"),
         )
         add_to_totals(table, counts, ["change_date", "gid"], batch)
 
@@ -74,7 +73,7 @@ def stream_verdict_totals(
     def screened(versions: DataFrame) -> DataFrame:
         return screen.placed_verdicts(versions).select("site_id", *VERSION, "is_deleted", "gid", "verdict")
 
-    def counted(sites: DataFrame, sign: int) -> DataFrame:
+    def tally(sites: DataFrame, sign: int) -> DataFrame:
         return merging.live(sites).groupBy("gid", "verdict").agg((sign * F.count("*")).alias("sites"))
 
     def move_sites(changes: DataFrame, batch: int) -> None:
@@ -84,12 +83,12 @@ def stream_verdict_totals(
         after = checkpoint(screened(spread(newer, "site_id")))
         states.append(after, batch)
         superseded = before.join(after.select("site_id"), "site_id", "left_semi")
-        add_to_totals(totals, counted(after, 1).union(counted(superseded, -1)), ["gid", "verdict"], batch)
+        add_to_totals(totals, tally(after, 1).union(tally(superseded, -1)), ["gid", "verdict"], batch)
 
     if not states.exists():
         states.replace(screened(merging.starting_versions(layers.sites)))
     if not totals.exists():
-        totals.replace(counted(states.read(), 1))
+        totals.replace(tally(states.read(), 1))
     feed = stream_table(spark, data_dir, "site_changes", files_per_batch)
     drain(feed.drop("name", "tech"), store, "verdict_totals", move_sites)
     return totals.read()

@@ -14,6 +14,16 @@ from sitesieve.runtime import session_builder
 from tests.support import awkward
 from tests.support.world import World, write_tables
 
+# With few rows, the JVM's optimising compiler costs more time than it saves.
+SMALL_TABLES = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.default.parallelism": "3",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+}
+
 # Treats every table as too large to broadcast and most keys as hot, in a time zone far from UTC.
 AS_IF_HUGE = {
     BROADCAST_BYTES: "-1",
@@ -42,9 +52,7 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    builder = session_builder("sitesieve tests").master("local[*]").config("spark.ui.enabled", "false")
-    small = {"spark.sql.shuffle.partitions": 3, "spark.default.parallelism": 3, "spark.driver.memory": "6g"}
-    session = builder.config(map={**small, "spark.ui.showConsoleProgress": "false"}).getOrCreate()
+    session = session_builder("sitesieve tests").master("local[*]").config(map=SMALL_TABLES).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -11,6 +11,7 @@ from sitesieve.functions import geodesy, rings, utm, wkt
 from sitesieve.functions.geometry import mapped, point
 from sitesieve.functions.values import alphabetical, round_half_away
 from sitesieve.operators.nearest import GEODESIC
+from sitesieve.operators.ordering import sorted_by
 from sitesieve.operators.overlay import common_trapezoids
 from sitesieve.sources.layers import checked_polygons
 from tests.support import geometry
@@ -22,7 +23,7 @@ LONGITUDES, LATITUDES = st.floats(-180, 180), st.floats(-90, 90)
 
 def measure(spark, pairs):
     rows = spark.createDataFrame([(at, *map(float, pair)) for at, pair in enumerate(pairs)], ["at", "a", "b", "c", "d"])
-    measured = geodesy.with_geodesic(rows, point(rows.a, rows.b), point(rows.c, rows.d))
+    measured = rows.withColumn("distance_m", geodesy.geodesic(point(rows.a, rows.b), point(rows.c, rows.d)))
     return [row.distance_m for row in sorted(collected(measured))]
 
 
@@ -121,7 +122,7 @@ def test_halves_go_away_from_zero_as_in_decimal(spark):
 
 def test_names_sort_regardless_of_case_with_nulls_last(spark):
     names = spark.createDataFrame([("Sand",), (None,), ("eThorn",), ("Ember",)], "name string")
-    assert [row.name for row in names.orderBy(*alphabetical("name")).collect()] == ["Ember", "eThorn", "Sand", None]
+    assert [row.name for row in sorted_by(names, *alphabetical("name")).collect()] == ["Ember", "eThorn", "Sand", None]
 
 
 def test_geometry_in_another_system_is_refused(spark):

@@ -3,11 +3,13 @@
 import numpy as np
 import pytest
 
+from sitesieve.functions.metrics import PLANAR
 from sitesieve.operators import neighbours
 from sitesieve.operators.boxes import BoxIndex
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.hubs import assign_hubs
-from sitesieve.operators.nearest import PLANAR, nearest_join
+from sitesieve.operators.nearest import nearest_join
+from sitesieve.operators.probing import Probe
 from sitesieve.operators.proximity import NearbyIndex, RadiusIndex
 from sitesieve.operators.selection import spaced_selection
 from sitesieve.operators.spacing import nearest_other
@@ -58,7 +60,7 @@ def test_nearest_join_is_exact_for_far_points_and_crowded_spots(spark):
     found = nearest_join(sites, "id", stations, "target", metric=PLANAR)
     assert_same_rows(collected(found.select("id", "rank", "target")), in_degrees)
 
-    reached = NearbyIndex(stations, "target", 30_000).reached(sites, "id")
+    reached = Probe(sites, "id").matched(NearbyIndex(stations, "target", 30_000)).rows.select("id")
     assert sorted(key for (key,) in collected(reached)) == sorted(set(points.pairs(30_000, targets)[0]))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 from functools import cache
 from typing import Protocol
@@ -159,6 +160,11 @@ class SurfaceGrid:
 
     size_m: float
 
+    @property
+    def name(self) -> str:
+        """What tells this grid from others in a column name."""
+        return "surface" + re.sub(r"\W", "_", repr(self.size_m))
+
     @property
     def _row_degrees(self) -> float:
         return self.size_m / MAX_METRES_PER_DEGREE

@@ -8,16 +8,18 @@ the next pass. The blocks shift between passes, so no border holds up the proces
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from itertools import count
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.functions.geometry import mapped
+from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import top_rows
-from sitesieve.runtime import checkpoint, shuffle_width
+from sitesieve.runtime import checkpoint, counted, shuffle_width
 
 # A task sees about this many targets at most, and this many links of each, however many there are.
 _TARGETS_PER_BLOCK = 1000
@@ -26,17 +28,21 @@ _GOLDEN_RATIO = 0.6180339887498949
 _ORDER = ["distance_m", "point", "target"]
 
 
-def _grant_in_block(links: pd.DataFrame, capacity: int, shown: int) -> pd.DataFrame:
+def _grant_in_block(links: pa.Table, capacity: int, shown: int) -> pa.Table:
     """The links granted in one block, and as a row that is not granted, each target that ran out of shown links."""
-    links = links.sort_values(_ORDER, ignore_index=True)
-    served, used, kept = set(), Counter(), []
-    for index, (point, target, rank) in enumerate(zip(*(links[name].tolist() for name in ("point", "target", "rank")))):
-        if used[target] < capacity and (rank > shown or point not in served):
-            kept.append(index)
-            if rank <= shown:
-                served.add(point)
-                used[target] += 1
-    return links.loc[kept, _ORDER].assign(is_granted=links["rank"].loc[kept] <= shown)
+    links = links.sort_by([(name, "ascending") for name in _ORDER])
+    point, target = (links[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in _ORDER[1:])
+    is_shown = links["rank"].to_numpy() <= shown
+    is_served, room, kept = np.zeros(len(links), bool), np.full(len(links), capacity), []
+    for step in np.array_split(np.arange(len(links)), math.isqrt(len(links))):
+        # Most links are settled by earlier ones, and are passed over together.
+        for at in step[(room[target[step]] > 0) & ~(is_served[point[step]] & is_shown[step])].tolist():
+            if room[target[at]] > 0 and not (is_served[point[at]] and is_shown[at]):
+                kept.append(at)
+                is_served[point[at]] |= is_shown[at]
+                room[target[at]] -= is_shown[at]
+    outcome = links.select(_ORDER).append_column("is_granted", pa.array(is_shown))
+    return outcome.take(pa.array(kept, pa.int64()))
 
 
 def _blocks(targets: DataFrame, tile_degrees: float, shift: float) -> DataFrame:
@@ -47,6 +53,15 @@ def _blocks(targets: DataFrame, tile_degrees: float, shift: float) -> DataFrame:
     return tiled.join(shares, "tile").select("target", block.alias("block"))
 
 
+def _block_outcomes(links: DataFrame, blocks: DataFrame, capacity: int) -> DataFrame:
+    """What every block makes of the shortest links of its targets."""
+    shown = max(_LINKS_PER_TARGET - 1, capacity)
+    heads = top_rows(links, ["target"], _ORDER, shown + 1).join(blocks, "target")
+    by_block = heads.repartition(shuffle_width(links.sparkSession), "block").groupBy("block")
+    schema = "distance_m double, point long, target long, is_granted boolean"
+    return by_block.applyInArrow(lambda block: _grant_in_block(block, capacity, shown), schema)
+
+
 def allocate(
     links: DataFrame, key: str, targets: DataFrame, target_key: str, capacity: int, tile_degrees: float = 6.0
 ) -> DataFrame:
@@ -57,17 +72,13 @@ def allocate(
     """
     links = links.select("distance_m", F.col(key).alias("point"), F.col(target_key).alias("target"))
     targets = mapped(targets).select(F.col(target_key).alias("target"), "geom")
-    shown, width = max(_LINKS_PER_TARGET - 1, capacity), shuffle_width(links.sparkSession)
-    schema = "distance_m double, point long, target long, is_granted boolean"
+    link = F.struct("distance_m", "target")
     for attempt in count():
-        heads = top_rows(links, ["target"], _ORDER, shown + 1)
-        blocks = heads.join(_blocks(targets, tile_degrees, attempt * _GOLDEN_RATIO), "target").repartition(width, "block")
-        outcome = checkpoint(blocks.groupBy("block").applyInPandas(lambda block: _grant_in_block(block, capacity, shown), schema))
+        blocks = _blocks(targets, tile_degrees, attempt * _GOLDEN_RATIO)
+        outcome, claims = counted(_block_outcomes(links, blocks, capacity))
         grants = outcome.where("is_granted").drop("is_granted")
-        rows, served = outcome.agg(F.count("*"), F.count_distinct(F.when(F.col("is_granted"), F.col("point")))).first()
-        if rows == served:
+        best = Lookup(grants.groupBy("point").agg(F.min(link).alias("best")), ["point"], served=F.count("*"))
+        if best.measures["served"] == claims:
             return grants.withColumnsRenamed({"point": key, "target": target_key})
-        link = F.struct("distance_m", "target")
-        best = grants.groupBy("point").agg(F.min(link).alias("best"))
-        still_open = links.join(best, "point", "left").where(F.col("best").isNull() | (link <= F.col("best")))
+        still_open = best.join(links, ["target"], "left").where(F.col("best").isNull() | (link <= F.col("best")))
         links = checkpoint(still_open.select(*_ORDER))

@@ -52,7 +52,7 @@ _IS_ON_RING = f"_edges IS NOT NULL AND {_CROSSINGS} IS NULL"
 
 
 def _strips(polygons: DataFrame, scale: float) -> DataFrame:
-    """One row per polygon and ``_row`` of the grid, with the ``_edges`` there and their ``_xmin`` and ``_xmax``."""
+    """One row per polygon and ``_row`` of the grid, with its ``_edges`` there and those on its ``_southern`` side."""
     ymin, ymax, row = F.col("geom.ymin"), F.col("geom.ymax"), F.col("_row")
     edges = F.flatten(F.transform(F.flatten("geom.parts"), segments))
     return (
@@ -64,6 +64,7 @@ def _strips(polygons: DataFrame, scale: float) -> DataFrame:
             "*",
             "least(array_min(_edges.x1), array_min(_edges.x2)) AS _xmin",
             "greatest(array_max(_edges.x1), array_max(_edges.x2)) AS _xmax",
+            "filter(_edges, e -> (e.y1 > _south) != (e.y2 > _south)) AS _southern",
         )
     )
 
@@ -81,7 +82,7 @@ def _cells(strips: DataFrame, scale: float) -> DataFrame:
         .selectExpr(
             "* EXCEPT (_edges)",
             "filter(_edges, e -> if(e.x1 < _west, e.x2 >= _west, e.x1 <= _east OR e.x2 <= _east)) AS _edges",
-            "size(filter(_edges, e -> (e.y1 > _south) != (e.y2 > _south) AND e.x1 > _east AND e.x2 > _east)) AS _far",
+            "size(filter(_southern, e -> e.x1 > _east AND e.x2 > _east)) AS _far",
         )
         .selectExpr("*", "filter(_edges, e -> e.x1 > _east).y1 || filter(_edges, e -> e.x2 > _east).y2 AS _exits")
         .selectExpr("*", "(_far + size(filter(_exits, y -> y > _south))) % 2 AS _beyond")
@@ -117,7 +118,7 @@ class PolygonIndex(CellIndex):
     def __init__(self, polygons: DataFrame, by: Sequence[str] = ()) -> None:
         kept = attributes(polygons)
         outlines, sizes = measured(
-            mapped(polygons) if kept else distinct_shapes(polygons),
+            mapped(polygons) if kept else distinct_shapes(polygons).drop("copies"),
             vertices=F.sum(F.size(vertices(F.col("geom.parts")))),
             mean_extent=F.avg(F.expr(_EXTENT)),
             box_area=F.sum(F.expr(_EXTENT) ** 2),

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.functions import planar
-from sitesieve.functions.geometry import BOX, attributes, mapped, point
+from sitesieve.functions.geometry import BOX, attributes, point
 from sitesieve.functions.values import computed_once
 from sitesieve.operators.boxes import BoxIndex
 from sitesieve.operators.containment import PolygonIndex
-from sitesieve.operators.lookup import with_group_totals
 from sitesieve.operators.outlines import rings, runs
-from sitesieve.runtime import checkpoint, in_parallel
+from sitesieve.runtime import in_parallel
 
 # Boxes are widened by this many degrees, so that edges which miss each other only by rounding are still paired.
 _MARGIN = 1e-10
@@ -59,19 +58,17 @@ def outlines_met(lines: DataFrame, key: str, shapes: DataFrame) -> DataFrame:
 def contact_links(polygons: DataFrame, key: str) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly those polygons which overlap, touch or hold one another.
 
-    Copies of one outline are linked to its lowest key and take no further part, so they are never paired up.
+    Copies of one outline would all be paired with each other, so pass ``distinct_shapes``.
     """
-    printed = mapped(polygons).select(key, "geom", F.sha2(F.to_json("geom"), 256).alias("digest"))
-    marked = checkpoint(with_group_totals(printed, ["digest"], key, original=F.min(key)))
-    originals = marked.where(F.col(key) == F.col("original")).select(key, "geom")
+    outlines = polygons.select(key, "geom")
     edge_pairs, index = in_parallel(
         polygons.sparkSession,
-        lambda: nearby_edges(originals, key, within_shape=False),
-        lambda: PolygonIndex(originals),
+        lambda: nearby_edges(outlines, key, within_shape=False),
+        lambda: PolygonIndex(outlines),
     )
     touching = edge_pairs.where((F.col("key_a") != F.col("key_b")) & planar.segments_meet(F.col("a"), F.col("b")))
     # A ring that meets no ring of another polygon is wholly inside or outside it, so one vertex decides.
     corner = F.col("ring")[0]
-    corners = rings(originals).select(F.col(key).alias("held"), point(corner["x"], corner["y"]).alias("geom"))
+    corners = rings(outlines).select(F.col(key).alias("held"), point(corner["x"], corner["y"]).alias("geom"))
     held = index.containing(corners, "held").select(key, "held")
-    return marked.select(key, "original").union(touching.select("key_a", "key_b")).union(held).toDF("a", "b")
+    return touching.select("key_a", "key_b").union(held).toDF("a", "b")

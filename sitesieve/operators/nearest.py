@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions.geodesy import geodesic
 from sitesieve.functions.geometry import BOX, attributes, mapped, point
-from sitesieve.functions.grids import COARSEST_LEVEL, FINEST_LEVEL, KeyColumn, square_cell, with_square_cells
+from sitesieve.functions.grids import COARSEST_LEVEL, FINEST_LEVEL, KeyColumn, square_cell, with_square_cells, z_order
 from sitesieve.functions.metrics import GEODESIC, Metric
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import top_rows
 from sitesieve.operators.probing import CellIndex, Probe
+from sitesieve.operators.shortlists import gap_limit, with_dominance
 from sitesieve.runtime import checkpoint, in_parallel, measured, shuffle_width
 
 # Every step divides a cell into 16 by 16. The search starts at the finest level with few occupied cells.
@@ -31,8 +32,6 @@ _FEW_CELLS = 1024
 _CROWDED_TARGETS = 64
 _CROWDED_POINTS = 512
 
-_OWN_CELL = KeyColumn("_cell")
-
 
 @cache
 def _cell_of_box(level: int) -> Column:
@@ -60,8 +59,10 @@ class _Search:
         self._lots = 4 * count - 3
         # Of many targets at one position only the first few can ever be chosen.
         distinct = top_rows(mapped(targets), ["geom.x", "geom.y"], [target_key], count).drop("rank")
+        # Neighbouring targets share a task, which then meets few cells and aggregates most pairs on its own.
+        curve = z_order(F.col("geom.x"), F.col("geom.y"))
         self._targets = (
-            distinct.repartition(shuffle_width(targets.sparkSession), target_key)
+            distinct.repartitionByRange(shuffle_width(targets.sparkSession), curve)
             .sortWithinPartitions(F.xxhash64(target_key))
             .withColumns({**metric.place("geom", "_target"), "_lot": F.pmod(F.xxhash64(target_key), F.lit(self._lots))})
             .withColumnRenamed("geom", "target_geom")
@@ -69,7 +70,9 @@ class _Search:
 
     def shortlists(self, points: DataFrame) -> dict[int, DataFrame]:
         """Shortlists by level. Every point lies in exactly one cell that has one."""
-        boxes = points.selectExpr("geom.x AS xmin", "geom.y AS ymin", "geom.x AS xmax", "geom.y AS ymax", "1 AS _points")
+        boxes = points.selectExpr(
+            "geom.x AS xmin", "geom.y AS ymin", "geom.x AS xmax", "geom.y AS ymax", "1 AS _points"
+        )
         settled, level, lists = {}, _USUAL_LEVEL, self._usual_shortlists(boxes)
         while level < FINEST_LEVEL:
             long_lists = lists.where("_divisible").groupBy("cell").count().where(F.col("count") > _CROWDED_TARGETS)
@@ -122,27 +125,13 @@ class _Search:
 
         per_lot = (F.min(F.when(F.col("_lot") == lot, gap).otherwise(math.inf)) for lot in range(self._lots))
         enough = F.sort_array(F.array(*per_lot))[self._count - 1]
-        limit = self._metric.widened(F.col("_enough") + radius) + radius
+        limit = gap_limit(F.col("_enough"), self._metric)
         limited = pairs(cells).groupBy(*cells.columns).agg(enough.alias("_enough")).withColumn("_limit", limit)
         is_far = (F.col("_limit") + radius > self._metric.exact_range).alias("_is_far")
         kept = pairs(limited).where(gap <= F.col("_limit"))
-        return checkpoint(kept.select("cell", *self._targets.columns, gap.alias("_gap"), "_divisible", is_far))
-
-
-def _bounds(shortlists: DataFrame, count: int, metric: Metric) -> CellIndex:
-    """An index that gives a point a ``_bound``: its gap to the farthest of the targets nearest its cell's middle."""
-    ranks = range(1, count + 1)
-    central = top_rows(shortlists, ["cell"], ["_gap"], count).groupBy("cell")
-    anchors = central.agg(
-        *(
-            F.max(F.when(F.col("rank") == rank, value)).alias(name)
-            for rank in ranks
-            for name, value in metric.place("target_geom", f"_anchor{rank}").items()
+        return checkpoint(
+            kept.select("cell", *self._targets.columns, gap.alias("_gap"), "_radius", "_divisible", is_far)
         )
-    )
-    farthest = F.greatest(*(metric.gap("_point", f"_anchor{rank}") for rank in ranks))
-    table = Lookup(anchors, ["cell"])
-    return CellIndex(_OWN_CELL, table, F.lit(True), {"_bound": farthest}, metric.place("geom", "_point"))
 
 
 def nearest_join(
@@ -154,25 +143,25 @@ def nearest_join(
     ``metric.column`` and the ``rank`` from 1.
     """
     by_level = _Search(targets, target_key, count, metric).shortlists(mapped(points))
-    shortlists = reduce(DataFrame.unionByName, by_level.values())
+    judged = with_dominance(reduce(DataFrame.unionByName, by_level.values()), count, metric)
+    carried = [*attributes(targets), "target_geom"]
+    shortlists = judged.where("NOT _is_dominated").select("cell", *carried, *metric.place("geom", "_target"), "_is_far")
+    table = Lookup(shortlists, ["cell"], far=F.count_if("_is_far"))
     probe = Probe(with_square_cells(mapped(points), list(by_level)).withColumnRenamed("cell", "_cell"), key)
     order = [metric.column, target_key]
 
-    def index(lists: DataFrame, matches: Column, distance: Column) -> CellIndex:
-        table = Lookup(lists.drop("_lot", "_gap", "_divisible", "_is_far"), ["cell"])
-        found = {name: F.col(name) for name in [*attributes(targets), "target_geom"]} | {metric.column: distance}
-        return CellIndex(_OWN_CELL, table, matches, found, metric.place("geom", "_point"))
+    def index(lists: Lookup, matches: Column, distance: Column) -> CellIndex:
+        found = {name: F.col(name) for name in carried} | {metric.column: distance}
+        return CellIndex(KeyColumn("_cell"), lists, matches, found, metric.place("geom", "_point"))
 
-    near_lists, distance = shortlists.where("NOT _is_far"), metric.distance("_point", "_target")
+    near = index(table, ~F.col("_is_far"), metric.distance("_point", "_target"))
     if count == 1:
-        ranked = probe.best(index(near_lists, F.lit(True), distance), order, "inner").rows.withColumn("rank", F.lit(1))
+        ranked = probe.best(near, order, "inner").rows.withColumn("rank", F.lit(1))
     else:
-        # The bound leaves little more than ``count`` rows per point to be sorted.
-        is_contender = metric.gap("_point", "_target") <= metric.widened(F.col("_bound"))
-        contenders = probe.join(_bounds(near_lists, count, metric)).join(index(near_lists, is_contender, distance))
-        ranked = top_rows(contenders.rows.drop("_bound"), [key], order, count)
-    if metric is GEODESIC:
+        ranked = top_rows(probe.join(near).rows, [key], order, count)
+    if table.measures["far"]:
         # Only the few points that are far from every target need the iterative distance, which runs in Python.
-        far = index(shortlists.where("_is_far"), F.lit(True), geodesic(F.col("geom"), F.col("target_geom")))
+        far_lists = Lookup(table.rows.where("_is_far"), ["cell"], max_rows=table.measures["far"])
+        far = index(far_lists, F.lit(True), geodesic(F.col("geom"), F.col("target_geom")))
         ranked = ranked.unionByName(top_rows(probe.join(far).rows, [key], order, count))
     return ranked.drop("_cell")

@@ -36,7 +36,8 @@ def _thinned_pairs(points: DataFrame, radius_m: float, cell_m: float) -> DataFra
     placed = spread(checkpoint(points), "geom").select("*", *geodesy.earth_centred("geom"))
     homes = _as_second(placed).withColumn("cell", grid.cell("geom_b")).repartition(width, "cell")
     candidates = homes.join(grid.cover(placed, radius_m).repartition(width, "cell").hint("merge"), "cell")
-    return candidates.where(F.expr("pow(x - x_b, 2) + pow(y - y_b, 2) + pow(z - z_b, 2)") <= geodesy.chord_of(radius_m) ** 2)
+    chord_sq = F.expr("pow(x - x_b, 2) + pow(y - y_b, 2) + pow(z - z_b, 2)")
+    return candidates.where(chord_sq <= geodesy.chord_of(radius_m) ** 2)
 
 
 def neighbour_counts(points: DataFrame, key: str, radius_m: float, tolerance_m: float) -> DataFrame:
@@ -71,10 +72,12 @@ def _bundles(located: DataFrame, key: str, scale: float) -> DataFrame:
 def _judged(pairs: DataFrame, radius_m: float) -> tuple[DataFrame, DataFrame]:
     """From pairs of bundles: the links between nodes that the samples prove, and the pairs that may hide one."""
     placed = pairs.withColumns(geodesy.place_columns("geom", "from") | geodesy.place_columns("geom_b", "to"))
-    plausible = computed_once(placed, "excess", geodesy.short_geodesic("from", "to") - radius_m).where("excess <= span_m + span_m_b")
+    excess = geodesy.short_geodesic("from", "to") - radius_m
+    plausible = computed_once(placed, "excess", excess).where("excess <= span_m + span_m_b")
     unproven = "if(excess > 0, (geom, geom_b, greatest(points, points_b) AS points), NULL) AS unproven"
     judged = checkpoint(plausible.selectExpr("node AS a", "node_b AS b", unproven).distinct())
-    return judged.where("unproven IS NULL").select("a", "b"), judged.where("unproven IS NOT NULL").select("a", "b", "unproven.*")
+    links = judged.where("unproven IS NULL").select("a", "b")
+    return links, judged.where("unproven IS NOT NULL").select("a", "b", "unproven.*")
 
 
 def _closer_pairs(doubtful: DataFrame, located: DataFrame, key: str, scale: float, finer_scale: float) -> DataFrame:
@@ -97,7 +100,7 @@ def chain_clusters(points: DataFrame, key: str, radius_m: float) -> DataFrame:
     located = mapped(points).select(key, "geom", nodes.cell("geom").alias("node"))
     scale = 2.0 ** math.ceil(math.log2(4 * MAX_METRES_PER_DEGREE / radius_m))
     reach_m = radius_m + 3 * MAX_METRES_PER_DEGREE / scale
-    samples = _thinned_pairs(_bundles(located, key, scale), reach_m, cell_m=2 * reach_m)
+    samples = _thinned_pairs(_bundles(located, key, scale), reach_m, cell_m=5 * reach_m)
     links, unproven = _judged(samples.where("node < node_b"), radius_m)
     labels = connected_components(links)
     while True:
@@ -110,8 +113,7 @@ def chain_clusters(points: DataFrame, key: str, radius_m: float) -> DataFrame:
         links, unproven = _judged(_closer_pairs(doubtful, located, key, scale, finer_scale), radius_m)
         labels, scale = connected_components(links.union(labels)), finer_scale
 
-    per_node = located.groupBy("node").agg(F.min(key).alias("lowest"), F.count("*").alias("points"))
-    labelled = checkpoint(with_component(per_node, "node", labels))
-    clusters = with_group_totals(labelled, ["component"], "node", cluster_id=F.min("lowest"), cluster_size=F.sum("points"))
-    named = Lookup(clusters.select("node", "cluster_id", "cluster_size"), ["node"])
-    return named.join(located, [key]).select(key, "cluster_id", "cluster_size")
+    linked = Lookup(labels, ["node"]).join(located, [key], "left")
+    labelled = checkpoint(linked.select(key, F.coalesce("component", "node").alias("component")))
+    totals = {"cluster_id": F.min(key), "cluster_size": F.count("*")}
+    return with_group_totals(labelled, ["component"], key, **totals).select(key, *totals)

@@ -8,14 +8,26 @@ from pyspark.sql import functions as F
 from sitesieve.functions.geodesy import geodesic
 from sitesieve.functions.geometry import attributes, bounds, mapped, point
 from sitesieve.functions.planar import reversed_where, segments
+from sitesieve.operators.lookup import Lookup
 
 RUN_EDGES = 12
 
 
 def distinct_shapes(shapes: DataFrame) -> DataFrame:
-    """A layer with each geometry once, and no attributes."""
+    """Each geometry once, with the number of its ``copies`` and the least value of each attribute among them."""
     # Grouping by a hash as well lets Spark tell most shapes apart without comparing their vertices.
-    return mapped(shapes).select(F.xxhash64("geom"), "geom").distinct().select("geom")
+    groups = mapped(shapes).groupBy(F.xxhash64("geom").alias("_hash"), "geom")
+    least = [F.min(name).alias(name) for name in attributes(shapes)]
+    return groups.agg(*least, F.count("*").alias("copies")).drop("_hash")
+
+
+def with_original(shapes: DataFrame, key: str, originals: DataFrame) -> DataFrame:
+    """Each shape's ``key`` with the ``original`` key that stands for it among the ``distinct_shapes``."""
+    digest = F.xxhash64("geom").alias("_hash")
+    table = Lookup(originals.select(digest, F.col(key).alias("original"), F.col("geom").alias("_same")), ["_hash"])
+    candidates = table.join(mapped(shapes).select(key, "geom", digest), [key])
+    # An equality would become a join key, and Spark would then hash and sort whole shapes.
+    return candidates.where(F.array_contains(F.array("_same"), F.col("geom"))).select(key, "original")
 
 
 def rings(shapes: DataFrame) -> DataFrame:

@@ -8,18 +8,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.functions import geodesy
-from sitesieve.functions.geodesy import place_columns, place_names
+from sitesieve.functions.geodesy import place_columns
 from sitesieve.functions.geometry import attributes, mapped
 from sitesieve.functions.grids import KeyColumn, SquareGrid, SurfaceGrid
 from sitesieve.functions.metrics import GEODESIC
+from sitesieve.functions.values import computed_once
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.nearest import nearest_join
 from sitesieve.operators.ordering import top_rows
 from sitesieve.operators.probing import CellIndex, Probe
+from sitesieve.operators.shortlists import gap_limit, with_dominance
+from sitesieve.runtime import shuffle_width
 
 # With a longer shortlist than this in any cell, a fixed grid is no way to find the nearest target.
 _CROWDED_TARGETS = 256
@@ -30,60 +33,62 @@ def _require_radius(radius_m: float) -> None:
         raise ValueError(f"the radius must be zero or more, not {radius_m}")
 
 
-def _placed(targets: DataFrame) -> DataFrame:
-    return mapped(targets).withColumns(place_columns("geom", "_target"))
+def _listed(targets: DataFrame, grid: SquareGrid | SurfaceGrid, radius_m: float) -> DataFrame:
+    placed = mapped(targets).withColumns(place_columns("geom", "_target"))
+    dealt = placed.repartition(shuffle_width(targets.sparkSession), F.xxhash64(*targets.columns))
+    return grid.cover(dealt, radius_m).withColumnRenamed("geom", "target_geom")
 
 
 def _found(targets: DataFrame, distance_m: Column) -> dict[str, Column]:
     return {name: F.col(name) for name in [*attributes(targets), "target_geom"]} | {"distance_m": distance_m}
 
 
-class RadiusIndex:
+class RadiusIndex(CellIndex):
     """Target points prepared for listing all that lie within ``radius_m`` of a point, inclusive.
 
-    More ``cells_per_radius`` means more copies of each target and fewer false candidates.
+    More ``cells_per_radius`` means more copies of each target and fewer false candidates. Beyond the short range
+    distances are computed in Python, which Spark allows in inner joins only.
     """
 
     def __init__(self, targets: DataFrame, radius_m: float, cells_per_radius: float = 2) -> None:
         _require_radius(radius_m)
-        self._grid, self._radius_m = SurfaceGrid(max(radius_m / cells_per_radius, 1.0)), radius_m
-        listed = self._grid.cover(_placed(targets), radius_m).withColumnRenamed("geom", "target_geom")
-        self._cells = Lookup(listed, ["cell"])
+        grid = SurfaceGrid(max(radius_m / cells_per_radius, 1.0))
+        if radius_m <= geodesy.SHORT_RANGE_M:
+            distance = geodesy.short_geodesic("_point", "_target")
+            matches = geodesy.is_within("_point", "_target", radius_m)
+        else:
+            distance = geodesy.geodesic(F.col("geom"), F.col("target_geom"))
+            matches = distance <= radius_m
+        table = Lookup(_listed(targets, grid, radius_m), ["cell"])
+        super().__init__(grid, table, matches, _found(targets, distance), place_columns("geom", "_point"))
 
     def pairs(self, points: DataFrame, key: str) -> DataFrame:
-        """One row per point and target in range. The ``key`` column spreads the points of a crowded cell."""
-        placed = mapped(points).withColumns({"cell": self._grid.cell("geom"), **place_columns("geom", "_point")})
-        candidates = self._cells.join(placed, [key])
-        if self._radius_m <= geodesy.SHORT_RANGE_M:
-            in_range = candidates.where(geodesy.is_within("_point", "_target", self._radius_m))
-            found = in_range.withColumn("distance_m", geodesy.short_geodesic("_point", "_target"))
-        else:
-            measured_pairs = geodesy.with_geodesic(candidates, "geom", "target_geom")
-            found = measured_pairs.where(F.col("distance_m") <= self._radius_m)
-        return found.drop("cell", *place_names("_point"), *place_names("_target"))
+        """One row per point and target in range; see ``Probe.join``."""
+        return Probe(points, key).join(self).rows
 
 
 def _shortlists(targets: DataFrame, grid: SquareGrid, radius_m: float, count: int) -> DataFrame:
     """For each ``cell``, the targets that can be among the ``count`` nearest in range of some place in it.
 
-    They are ranked by their gap to the cell's middle. A ``_rank`` above ``_CROWDED_TARGETS`` shows a cut-off list.
+    A list that would be too long ends in a row that is marked ``_is_cut_off``.
     """
-    listed = grid.cover(_placed(targets), radius_m).withColumnRenamed("geom", "target_geom")
-    side, gap, slack = F.lit(1 / grid.cells_per_degree), F.col("_gap"), F.col("_slack")
-    widest_lat = F.greatest(F.abs(grid.centre("cell")["y"]) - side / 2, F.lit(0.0))
+    listed = _listed(targets, grid, radius_m)
+    side, gap = F.lit(1 / grid.cells_per_degree), F.col("_gap")
+    lowest_lat = F.greatest(F.abs("_middle.y") - side / 2, F.lit(0.0))
     gaps = (
         listed.withColumn("_middle", grid.centre("cell"))
         .withColumns(place_columns("_middle", "_middle"))
-        .select(*listed.columns, F.sqrt(geodesy.chord_squared("_middle", "_target")).alias("_gap"))
-    )
-    enough = F.max(F.when(F.col("_rank") <= count, gap)).over(Window.partitionBy("cell"))
-    return (
-        top_rows(gaps, ["cell"], ["_gap"], _CROWDED_TARGETS + 1, "_rank")
-        .withColumns({"_enough": enough, "_slack": GEODESIC.half_diagonal(side, side, widest_lat)})
-        .where(gap <= F.least(GEODESIC.widened(F.col("_enough") + slack), F.lit(radius_m)) + slack)
-        .select(*listed.columns, "_rank")
-        .sortWithinPartitions("cell", F.xxhash64("_gap"))
+        .select(
+            *listed.columns,
+            GEODESIC.gap("_middle", "_target").alias("_gap"),
+            GEODESIC.half_diagonal(side, side, lowest_lat).alias("_radius"),
+        )
     )
+    in_reach = computed_once(gaps, "_gap", gap).where(gap <= radius_m + F.col("_radius"))
+    ranked = with_dominance(top_rows(in_reach, ["cell"], ["_gap"], _CROWDED_TARGETS + 1, "_rank"), count, GEODESIC)
+    is_cut_off = (F.col("_rank") > _CROWDED_TARGETS) & (gap <= gap_limit(F.col("_enough"), GEODESIC))
+    kept = ranked.where(is_cut_off | ~F.col("_is_dominated")).sortWithinPartitions("cell", F.xxhash64("_gap"))
+    return kept.select(*listed.columns, is_cut_off.alias("_is_cut_off"))
 
 
 class NearbyIndex(CellIndex):
@@ -100,8 +105,8 @@ class NearbyIndex(CellIndex):
         grid = SquareGrid(2.0 ** round(math.log2(geodesy.MAX_METRES_PER_DEGREE / cell_m)))
         is_short = radius_m <= geodesy.SHORT_RANGE_M
         shortlists = _shortlists(targets if is_short else targets.limit(0), grid, radius_m, count)
-        table = Lookup(shortlists, ["cell"], longest=F.max("_rank"))
-        self._is_complete = is_short and (table.measures["longest"] or 0) <= _CROWDED_TARGETS
+        table = Lookup(shortlists, ["cell"], cut_off=F.count_if("_is_cut_off"))
+        self._is_complete = is_short and not table.measures["cut_off"]
         super().__init__(
             grid,
             table,
@@ -117,7 +122,7 @@ class NearbyIndex(CellIndex):
         positions = mapped(points).select("geom").distinct()
         nearest = nearest_join(positions, "geom", self._targets, self._key, self._count).drop("rank")
         table = Lookup(nearest.where(F.col("distance_m") <= self.radius_m).withColumnRenamed("geom", "cell"), ["cell"])
-        return CellIndex(KeyColumn("geom"), table, F.lit(True), _found(self._targets, F.col("distance_m")))
+        return CellIndex(KeyColumn("geom"), table, F.lit(True), _found(self._targets, F.col("distance_m")), prepared={})
 
     @property
     def order(self) -> list[str]:

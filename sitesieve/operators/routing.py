@@ -111,7 +111,9 @@ def _blocked_cells(patches: DataFrame, obstacles: PolygonIndex) -> DataFrame:
     return obstacles.containing(cells.select("cell_x", "cell_y", centre.alias("geom")), "cell_x")
 
 
-def route_lengths(points: DataFrame, key: str, targets: DataFrame, obstacles: PolygonIndex, limit_m: float) -> DataFrame:
+def route_lengths(
+    points: DataFrame, key: str, targets: DataFrame, obstacles: PolygonIndex, limit_m: float
+) -> DataFrame:
     """For each located point, the length ``route_m`` of its shortest route to a target; null beyond ``limit_m``.
 
     A route steps between the centres of neighbouring cells, in eight directions and without wrapping at the

@@ -9,7 +9,6 @@ blanketed by its earliest few points, so it takes about as many passes as empty
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,8 +19,9 @@ from sitesieve.functions.geodesy import chord_of, earth_centred
 from sitesieve.functions.geometry import mapped, point
 from sitesieve.functions.grids import SurfaceGrid
 from sitesieve.operators.ordering import top_rows
+from sitesieve.operators.probing import Probe
 from sitesieve.operators.proximity import RadiusIndex
-from sitesieve.runtime import checkpoint, shuffle_width
+from sitesieve.runtime import checkpoint, counted, shuffle_width
 
 # Sizes in multiples of the spacing. With the number shown per cell, they bound the rows that a tile receives.
 _TILE = 64
@@ -67,7 +67,13 @@ def _certain_selections(undecided: DataFrame, spacing_m: float) -> DataFrame:
     )
     by_tile = listed.repartition(shuffle_width(undecided.sparkSession), "cell").groupBy("cell")
     chosen = by_tile.applyInPandas(lambda tile: _select_in_tile(tile, spacing_m), "id long, lon double, lat double")
-    return checkpoint(chosen.distinct().select(F.col("id").alias("chosen"), point(F.col("lon"), F.col("lat")).alias("geom")))
+    position = point(F.col("lon"), F.col("lat"))
+    return checkpoint(chosen.distinct().select(F.col("id").alias("chosen"), position.alias("geom")))
+
+
+def _blockers(chosen: DataFrame, spacing_m: float) -> RadiusIndex:
+    """Selected points are apart from each other, so any point finds only a few; a selected one finds itself."""
+    return RadiusIndex(chosen, spacing_m, cells_per_radius=1 / 6)
 
 
 def spaced_selection(points: DataFrame, key: str, spacing_m: float) -> DataFrame:
@@ -75,14 +81,13 @@ def spaced_selection(points: DataFrame, key: str, spacing_m: float) -> DataFrame
 
     A point is selected exactly when no selected point with a lower key lies within ``spacing_m``.
     """
-    everyone = undecided = checkpoint(mapped(points).select(F.col(key).alias("id"), "geom"))
-    conflicts = []
-    while not conflicts or not undecided.isEmpty():
-        chosen = RadiusIndex(_certain_selections(undecided, spacing_m), spacing_m, cells_per_radius=0.5)
-        # Selected points are apart from each other, so each point finds only a few; a selected one finds itself.
-        conflicts.append(checkpoint(chosen.pairs(everyone, "id").select("id", "chosen")))
-        undecided = checkpoint(undecided.join(conflicts[-1], "id", "left_anti"))
-    first = reduce(DataFrame.union, conflicts).groupBy("id").agg(F.min("chosen").alias("chosen"))
+    everyone, left = counted(mapped(points).select(F.col(key).alias("id"), "geom"))
+    undecided, chosen = everyone, everyone.limit(0).withColumnRenamed("id", "chosen")
+    while left:
+        newly_chosen = _certain_selections(undecided, spacing_m)
+        chosen = chosen.union(newly_chosen)
+        undecided, left = counted(Probe(undecided, "id").unmatched(_blockers(newly_chosen, spacing_m)).rows)
+    first = Probe(everyone, "id").best(_blockers(chosen, spacing_m), ["chosen"], "inner").rows
     is_selected = F.col("chosen") == F.col("id")
     return first.select(
         F.col("id").alias(key), is_selected.alias("selected"), F.when(~is_selected, F.col("chosen")).alias("blocked_by")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitesieve.functions.geodesy import MAX_METRES_PER_DEGREE, metres_per_degree, reach_in_degrees
 from sitesieve.functions.geometry import BOX, attributes
 from sitesieve.functions.grids import SHARED_GRID, SquareGrid, affordable_grid, spanned
-from sitesieve.functions.planar import distance_from_origin
+from sitesieve.functions.planar import distance_from_origin, segment_box
 from sitesieve.functions.values import computed_once, round_half_away
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import first_rows
@@ -34,18 +34,28 @@ def _distance_to(x: Column, y: Column) -> Column:
     return F.sqrt(east**2 + north**2)
 
 
+def _distance_to_box(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
+    return _distance_to(F.greatest(xmin, F.least(xmax, "_x")), F.greatest(ymin, F.least(ymax, "_y")))
+
+
 def _distance_to_edge(edge: Column) -> Column:
     return distance_from_origin(*_offset(edge["x1"], edge["y1"]), *_offset(edge["x2"], edge["y2"]))
 
 
+def _is_in_range(edge: Column, radius_m: float) -> Column:
+    is_close = _distance_to_box(*segment_box(edge)) <= radius_m + _STEP_M
+    return is_close & (round_half_away(_distance_to_edge(edge), 1) <= radius_m)
+
+
 def _listed_runs(shapes: DataFrame, reach_m: float) -> tuple[SquareGrid, DataFrame]:
     """A grid with cells about as wide as the reach, and one row per run and ``cell`` within reach of it."""
     xmin, ymin, xmax, ymax = (F.col(f"_{name}") for name in BOX)
     east, north = reach_in_degrees(F.greatest(-ymin, ymax), reach_m)
     boxed = runs(shapes).select(*attributes(shapes), *(F.col(name).alias(f"_{name}") for name in ("edges", *BOX)))
-    stored, sizes = measured(boxed, rows_written=F.count("*"), box_area=F.sum(F.greatest(xmax - xmin, ymax - ymin) ** 2))
+    extent = F.greatest(xmax - xmin, ymax - ymin)
+    stored, sizes = measured(boxed, runs=F.count("*"), box_area=F.sum(extent**2))
     wanted = min(SHARED_GRID.cells_per_degree, 1.5 * MAX_METRES_PER_DEGREE / reach_m)
-    grid = affordable_grid(wanted, sizes["rows_written"], sizes["box_area"])
+    grid = affordable_grid(wanted, sizes["runs"], sizes["box_area"])
     west_end, east_end = F.greatest(xmin - east, F.lit(-180.0)), F.least(xmax + east, F.lit(180.0))
     return grid, (
         stored.withColumn("_row", spanned(ymin - north, ymax + north, grid.cells_per_degree))
@@ -65,8 +75,8 @@ class OutlineIndex(CellIndex):
         self._key, self._carried, self._radius_m = key, attributes(shapes), radius_m
         middle = F.expr("_edges[shiftright(size(_edges), 1)]")
         self._at_most = _distance_to(middle["x1"], middle["y1"])
-        self._at_least = _distance_to(*(F.expr(f"greatest(_{axis}min, least(_{axis}max, _{axis}))") for axis in "xy"))
-        any_edge = F.exists("_edges", lambda edge: round_half_away(_distance_to_edge(edge), 1) <= radius_m)
+        self._at_least = _distance_to_box(*(F.col(f"_{name}") for name in BOX))
+        any_edge = F.exists("_edges", lambda edge: _is_in_range(edge, radius_m))
         matches = (self._at_least <= radius_m + _STEP_M) & ((self._at_most <= radius_m - _STEP_M) | any_edge)
         east_m, north_m = metres_per_degree(F.col("geom.y"))
         prepared = {"_x": F.col("geom.x"), "_y": F.col("geom.y"), "_east_m": east_m, "_north_m": north_m}

@@ -98,7 +98,8 @@ def _searched(seekers: DataFrame, everyone: DataFrame) -> DataFrame:
 def nearest_other(points: DataFrame, key: str) -> DataFrame:
     """For each located point, the ``neighbour_id`` of a nearest other point and the geodesic ``distance_m`` to it."""
     located = mapped(points).selectExpr(f"{key} AS point", "geom.x AS lon", "geom.y AS lat")
-    positions = checkpoint(located.groupBy("lon", "lat").agg(F.min("point").alias("id"), F.max("point").alias("highest")))
+    by_position = located.groupBy("lon", "lat")
+    positions = checkpoint(by_position.agg(F.min("point").alias("id"), F.max("point").alias("highest")))
     twins = Lookup(positions.where("id < highest"), ["lon", "lat"]).join(located, ["point"])
     guesses = _guesses(positions.withColumn("is_single", F.expr("id = highest")))
     arc = F.col("chord") + F.col("chord") ** 3 / (24 * geodesy.EQUATORIAL_RADIUS * geodesy.POLAR_RADIUS)

@@ -12,12 +12,12 @@ from sitesieve.functions.planar import planar_distance as euclidean
 from sitesieve.functions.values import alphabetical, round_half_away, zero_filled
 from sitesieve.functions.wkt import parse_point
 from sitesieve.operators import nearest
-from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import numbered
 from sitesieve.operators.probing import Probe
 from sitesieve.plans import reports
 from sitesieve.plans.editions import edition_features
 from sitesieve.plans.loading import load_tables
+from sitesieve.plans.network import lines_between_substations
 from sitesieve.plans.screen import (
     GRID_RADIUS_M,
     Screen,
@@ -34,18 +34,8 @@ from sitesieve.sources.store import Store
 from sitesieve.sources.tables import read_table
 
 
-def _line_ends(layers: Layers) -> DataFrame:
-    """Each power line between two known substations, with their points as ``from_geom`` and ``to_geom``."""
-    stations = Lookup(layers.substations.select("substation_id", "geom"), ["substation_id"])
-    lines = layers.table("grid_lines").withColumnRenamed("id", "line_id")
-    for end in ("from", "to"):
-        joined = stations.join(lines.withColumn("substation_id", F.col(f"{end}_id")), ["line_id"])
-        lines = joined.withColumnRenamed("geom", f"{end}_geom")
-    return lines
-
-
 def _line_spans(layers: Layers) -> DataFrame:
-    return with_geodesic(_line_ends(layers), "from_geom", "to_geom")
+    return with_geodesic(lines_between_substations(layers), "from_geom", "to_geom")
 
 
 def layer_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +102,7 @@ def make_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def set_srid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded point as written, labelled with the sender's coordinate system or else as lon/lat."""
     geom = with_srid(parse_point(F.col("wkt")), F.coalesce(F.nullif("srid", F.lit(0)), F.lit(LONLAT)))
-    return read_table(spark, data_dir, "site_uploads").select("upload_id", geom.alias("geom")).select("upload_id", "geom.*")
+    return read_table(spark, data_dir, "site_uploads").withColumn("geom", geom).select("upload_id", "geom.*")
 
 
 def as_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,12 +118,13 @@ def geodesic_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def planar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance between the two substations of each power line in raw degrees."""
     degrees = euclidean(F.col("from_geom"), F.col("to_geom"))
-    return _line_ends(Layers(spark, data_dir)).select("line_id", degrees.alias("distance_degrees"))
+    return lines_between_substations(Layers(spark, data_dir)).select("line_id", degrees.alias("distance_degrees"))
 
 
 def within_distance(spark: SparkSession, data_dir: str, radius_m: float = GRID_RADIUS_M) -> DataFrame:
     """The power lines whose two substations are within the radius of each other."""
-    return _line_spans(Layers(spark, data_dir)).where(F.col("distance_m") <= radius_m).select("line_id", "from_id", "to_id")
+    spans = _line_spans(Layers(spark, data_dir))
+    return spans.where(F.col("distance_m") <= radius_m).select("line_id", "from_id", "to_id")
 
 
 def metres_to_km(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +222,8 @@ def count_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites in alphabetical order, numbered, with unnamed ones last."""
-    return numbered(Layers(spark, data_dir).sites.select("site_id", "site"), "row_no", [*alphabetical("site"), "site_id"])
+    sites = Layers(spark, data_dir).sites.select("site_id", "site")
+    return numbered(sites, "row_no", [*alphabetical("site"), "site_id"])
 
 
 def sort_mixed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ def _utm_measures(municipalities: DataFrame) -> DataFrame:
         F.sum(planar_distance(a, b)).alias("length"),
     )
     area = F.when(F.col("ring_no") == 0, F.col("area")).otherwise(-F.col("area"))
-    return rings.groupBy("gid").agg((F.sum(area) / 1e6).alias("area_km2"), (F.sum("length") / 1e3).alias("perimeter_km"))
+    return rings.groupBy("gid").agg(
+        (F.sum(area) / 1e6).alias("area_km2"), (F.sum("length") / 1e3).alias("perimeter_km")
+    )
 
 
 def municipality_area_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +97,12 @@ def district_dissolve(spark: SparkSession, data_dir: str, out_dir: str | None =
     members = mapped(municipalities.dropna(subset="district")).select("district", "geom")
     uses = undirected(edges(members)).groupBy("district", *ENDS).count()
     outline = checkpoint(topology.with_loop(uses.where(F.col("count") % 2 == 1).drop("count"), "district"))
-    Store(spark, out_dir).layer("district_outlines").replace(topology.outlines_from(outline, "district", "loop").drop("loop"))
+    closed_rings = topology.outlines_from(outline, "district", "loop").drop("loop")
+    Store(spark, out_dir).layer("district_outlines").replace(closed_rings)
     measures = outline.groupBy("district").agg(
-        F.count("*").alias("outline_edges"), F.count_distinct("loop").alias("loops"), F.sum(edge_length()).alias("outline_m")
+        F.count("*").alias("outline_edges"),
+        F.count_distinct("loop").alias("loops"),
+        F.sum(edge_length()).alias("outline_m"),
     )
     districts = members.groupBy("district").agg(F.count("*").alias("members")).join(measures, "district", "left")
     return districts.select("district", "members", *zero_filled("outline_edges", "loops", "outline_m"))

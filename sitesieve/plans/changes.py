@@ -51,7 +51,8 @@ def site_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     edits = site_versions(layers.table("site_changes"))
     first_edits = edits.groupBy("site_id").agg(F.min("changed_at").alias("valid_to"))
     originals = layers.sites.join(first_edits, "site_id", "left")
-    history = merging.with_validity(edits, "site_id").unionByName(originals, allowMissingColumns=True).select(
+    versions = merging.with_validity(edits, "site_id").unionByName(originals, allowMissingColumns=True)
+    history = versions.select(
         "site_id",
         "change_id",
         F.col("site").alias("name"),
@@ -123,7 +124,6 @@ def zone_conflicts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = periods.select("zone_id", F.col("change_id").alias("zone_change_id"), "valid_from", "valid_to", "wkt")
     index = PolygonIndex(polygon_layer(spread(checkpoint(periods), "zone_id", "zone_change_id")))
     edits = merging.live(site_versions(spread(layers.table("site_changes"), "change_id")))
-    moment = F.col("changed_at")
-    in_force = F.coalesce(F.col("valid_from") <= moment, F.lit(True)) & F.coalesce(moment < F.col("valid_to"), F.lit(True))
+    in_force = "(valid_from IS NULL OR valid_from <= changed_at) AND (valid_to IS NULL OR changed_at < valid_to)"
     conflicts = index.containing(edits, "change_id").where(in_force)
     return conflicts.select("change_id", "zone_id", "site_id", "zone_change_id").distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,28 +122,34 @@ def _is_held_out(entry: Column) -> Column:
     return (cell_x + 7 * cell_y) % 50 == 0
 
 
-def _measured(entry: Column) -> Column:
+def _height(entry: Column) -> Column:
     return F.nullif(F.get("heights", entry.cast("int")), F.lit(VOID).cast("smallint"))
 
 
+def _for_each_entry(height: Callable[[Column], Column]) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(TILE_SIDE**2 - 1)), height).alias("heights")
+
+
+def _filled_tiles(tiles: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The tiles with the predictions in their voids, and every measured height as it was."""
+    storable = F.greatest(F.least(F.rint("predicted_m"), F.lit(_HIGHEST_M)), F.lit(_LOWEST_M))
+    per_tile = predictions.dropna(subset="predicted_m").groupBy(*TILE_KEY)
+    fills = per_tile.agg(F.map_from_entries(F.collect_list(F.struct("entry", storable))).alias("fills"))
+    filled = _for_each_entry(lambda at: F.coalesce(_height(at), F.col("fills")[at], F.lit(VOID)).cast("smallint"))
+    return tiles.join(fills, TILE_KEY, "left").select("id", *TILE_KEY, filled)
+
+
 def terrain_void_fill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the ground height in terrain voids and store the filled tiles.
 
     Measured cells that are held out are predicted too, as if they were void, to show how good the filling is.
     """
     tiles = checkpoint(rasters.current_tiles(read_table(spark, data_dir, "terrain_tiles")))
-    entries = F.sequence(F.lit(0), F.lit(TILE_SIDE**2 - 1))
     unknown = F.lit(float("nan")).cast("float")
-    visible = F.transform(entries, lambda at: F.coalesce(F.when(~_is_held_out(at), _measured(at)).cast("float"), unknown))
-    predictions = predict_unknown(spread(tiles, *TILE_KEY).select(*TILE_KEY, visible.alias("heights")))
-
-    predicted = F.col("predicted_m")
-    storable = F.when(predicted < _LOWEST_M, _LOWEST_M).when(predicted > _HIGHEST_M, _HIGHEST_M).otherwise(F.rint(predicted))
-    fills = predictions.groupBy(*TILE_KEY).agg(F.map_from_entries(F.collect_list(F.struct("entry", storable))).alias("fills"))
-    filled = F.transform(entries, lambda at: F.coalesce(_measured(at), F.col("fills")[at], F.lit(VOID)).cast("smallint"))
-    layer = tiles.join(fills, TILE_KEY, "left").select("id", *TILE_KEY, filled.alias("heights"))
-    Store(spark, out_dir).layer("filled_terrain_tiles").replace(layer)
+    visible = _for_each_entry(lambda at: F.coalesce(F.when(~_is_held_out(at), _height(at)).cast("float"), unknown))
+    predictions = predict_unknown(spread(tiles, *TILE_KEY).select(*TILE_KEY, visible))
+    Store(spark, out_dir).layer("filled_terrain_tiles").replace(_filled_tiles(tiles, predictions))
 
     entry = F.col("entry")
     cell = [value.cast("int").alias(f"cell_{axis}") for value, axis in zip(rasters.cell_of_entry(entry), "xy")]
-    return predictions.join(tiles, TILE_KEY).select(*cell, _measured(entry).isNotNull().alias("held_out"), predicted)
+    return predictions.join(tiles, TILE_KEY).select(*cell, _height(entry).isNotNull().alias("held_out"), "predicted_m")

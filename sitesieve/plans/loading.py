@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sitesieve.functions import utm
 from sitesieve.functions.geometry import BOX, is_shape_layer, vertices
 from sitesieve.operators.ordering import numbered, require_key
-from sitesieve.runtime import checkpoint, in_parallel, spread
+from sitesieve.runtime import checkpoint, in_parallel, spread, spread_evenly
 from sitesieve.sources import layers, uploads
 from sitesieve.sources.layers import Layers, clustered, coordinates
 from sitesieve.sources.store import Store
@@ -37,9 +37,10 @@ def store_layer(store: Store, name: str, checked: DataFrame) -> LoadedLayer:
 
 
 def _load_table(store: Store, data_dir: str, name: str) -> LoadedLayer:
-    table = spread(read_table(store.spark, data_dir, name), "id")
-    checked = checkpoint(layers.checked_polygons(table)) if "wkt" in table.columns else layers.checked_points(table)
-    return store_layer(store, name, checked)
+    table = read_table(store.spark, data_dir, name)
+    if "wkt" in table.columns:
+        return store_layer(store, name, checkpoint(layers.checked_polygons(spread_evenly(table, "id"))))
+    return store_layer(store, name, layers.checked_points(table))
 
 
 def load_tables(store: Store, data_dir: str, *names: str) -> dict[str, LoadedLayer]:
@@ -73,7 +74,8 @@ def wkt_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Turn polygon text into the zone layer, and say for each unreadable row what is wrong with it."""
     zones = load_tables(Store(spark, out_dir), data_dir, "exclusion_zones")["exclusion_zones"]
     status = F.when(F.col("geom").isNull(), "missing").otherwise("ok").alias("status")
-    stored = zones.rows.select("id", status, (F.array_size(F.col("geom.parts")[0]) - 1).alias("holes"), *_extent(zones.rows))
+    holes = F.array_size(F.col("geom.parts")[0]) - 1
+    stored = zones.rows.select("id", status, holes.alias("holes"), *_extent(zones.rows))
     everything = stored.unionByName(zones.refused.select("id", "status"), allowMissingColumns=True)
     return everything.withColumnRenamed("id", "zone_id")
 
@@ -82,8 +84,11 @@ def layer_conform(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Split uploads into those that fit a lon/lat point layer and those that go to quarantine."""
     store = Store(spark, out_dir)
     checked = checkpoint(uploads.checked_uploads(spread(read_table(spark, data_dir, "site_uploads"), "upload_id")))
-    store.quarantine("site_uploads").replace(uploads.refused_uploads(checked))
-    store.layer("site_uploads").replace(uploads.accepted_uploads(checked))
+    in_parallel(
+        spark,
+        lambda: store.quarantine("site_uploads").replace(uploads.refused_uploads(checked)),
+        lambda: store.layer("site_uploads").replace(uploads.accepted_uploads(checked)),
+    )
     return checked.select("upload_id", "status", "accepted", *coordinates())
 
 
@@ -130,7 +135,8 @@ def layer_cluster(
 def transform_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's easting and northing in the UTM zone that covers it; null where UTM does not."""
     lon, lat = F.col("geom.x"), F.col("geom.y")
-    zoned = Layers(spark, data_dir).sites.withColumn("srid", F.when(lat.between(*UTM_LATITUDES), utm.covering_srid(lon, lat)))
+    srid = F.when(lat.between(*UTM_LATITUDES), utm.covering_srid(lon, lat))
+    zoned = Layers(spark, data_dir).sites.withColumn("srid", srid)
     projected = utm.with_utm(zoned, "utm", F.col("geom"), F.col("srid"))
     return projected.select("site_id", "srid", F.col("utm.x").alias("easting"), F.col("utm.y").alias("northing"))
 

@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitesieve.functions.geodesy import geodesic
+from sitesieve.functions.geometry import vertices
 from sitesieve.functions.grids import z_order
 from sitesieve.operators.components import connected_components, with_component
 from sitesieve.operators.lookup import Lookup, with_group_totals
+from sitesieve.operators.outlines import edge_length, edges
 from sitesieve.operators.shortest_paths import shortest_routes
 from sitesieve.runtime import checkpoint
 from sitesieve.sources.layers import Layers
 
 
+def with_line_ends(lines: DataFrame, substations: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the points of each line's substations as ``from_geom`` and ``to_geom``; "left" keeps unknown ends."""
+    stations = Lookup(substations.select("substation_id", "geom"), ["substation_id"])
+    for end in ("from", "to"):
+        joined = stations.join(lines.withColumn("substation_id", F.col(f"{end}_id")), ["line_id"], how)
+        lines = joined.withColumnRenamed("geom", f"{end}_geom").drop("substation_id")
+    return lines
+
+
+def lines_between_substations(layers: Layers) -> DataFrame:
+    """The records of the lines whose ends are both substations, ``with_line_ends``."""
+    return with_line_ends(layers.table("grid_lines").drop("wkt").withColumnRenamed("id", "line_id"), layers.substations)
+
+
 def _known_lines(layers: Layers) -> DataFrame:
-    """The lines whose ends ``a`` and ``b`` are both substations, with the ``locality`` of one end."""
-    locality = z_order(F.col("geom.x"), F.col("geom.y")).alias("locality")
-    stations = Lookup(layers.substations.select("substation_id", locality), ["substation_id"])
-    lines = layers.table("grid_lines").drop("wkt").withColumnsRenamed({"from_id": "a", "to_id": "b"})
-    for end in "ab":
-        lines = stations.join(lines.drop("locality").withColumn("substation_id", F.col(end)), ["id"])
-    return checkpoint(lines.select("a", "b", "voltage_kv", "length_m", "locality"))
+    """Those lines as links between the nodes ``a`` and ``b``, with the ``locality`` of one end."""
+    links = lines_between_substations(layers).withColumnsRenamed({"from_id": "a", "to_id": "b"})
+    locality = z_order(F.col("to_geom.x"), F.col("to_geom.y"))
+    return checkpoint(links.select("a", "b", "voltage_kv", "length_m", locality.alias("locality")))
 
 
 def grid_islands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +66,33 @@ def grid_backbone_distance(spark: SparkSession, data_dir: str, backbone_kv: int
         F.col("hops").cast("int"),
     )
     return layers.substations.select("substation_id").join(routes, "substation_id", "left")
+
+
+def grid_line_audit(spark: SparkSession, data_dir: str, max_gap_m: float = 100.0) -> DataFrame:
+    """Hold every power line's record against its drawing, before either is trusted for distances or routes.
+
+    ``drawn_m`` is the length of the drawing, and ``end_gap_m`` how far its ends lie at most from the two substations
+    on record, in whichever direction fits better. The ``finding`` is the first fault found, or 'ok'.
+    """
+    layers = Layers(spark, data_dir)
+    lines = checkpoint(layers.lines)
+    lengths = edges(lines.select("line_id", "geom")).groupBy("line_id").agg(F.sum(edge_length()).alias("drawn_m"))
+    path = vertices(F.col("geom.parts"))
+    tips = lines.withColumns({"first": F.get(path, 0), "last": F.try_element_at(path, F.lit(-1))}).drop("geom")
+    ends = with_line_ends(tips, layers.substations, "left").join(lengths, "line_id", "left")
+
+    def gap(start: str, end: str) -> Column:
+        return F.greatest(geodesic(F.col(start), F.col("from_geom")), geodesic(F.col(end), F.col("to_geom")))
+
+    has_both_ends = F.col("from_geom").isNotNull() & F.col("to_geom").isNotNull()
+    finding = (
+        F.when(F.col("drawn_m").isNull(), "not_drawn")
+        .when(~has_both_ends, "end_not_located")
+        .when(F.col("from_id") == F.col("to_id"), "loop")
+        .when(F.col("end_gap_m") > max_gap_m, "drawn_elsewhere")
+        .when(F.coalesce("length_m", F.lit(0)) <= 0, "no_length")
+        .when(F.col("length_m") < F.col("drawn_m") - 2 * max_gap_m, "shorter_than_drawn")
+        .otherwise("ok")
+    )
+    audited = ends.withColumn("end_gap_m", F.when(has_both_ends, F.least(gap("first", "last"), gap("last", "first"))))
+    return audited.select("line_id", finding.alias("finding"), "length_m", "drawn_m", "end_gap_m")

@@ -31,7 +31,8 @@ def connection_allocation(spark: SparkSession, data_dir: str, capacity: int = 10
         spark, lambda: protected_land_index(layers.zones), lambda: range_index(layers.substations)
     )
     pairs = ranges.pairs(zones.outside(layers.sites, "site_id"), "site_id")
-    links = checkpoint(pairs.select("site_id", "substation_id", round_half_away(F.col("distance_m"), 1).alias("distance_m")))
+    rounded = round_half_away(F.col("distance_m"), 1)
+    links = checkpoint(pairs.select("site_id", "substation_id", rounded.alias("distance_m")))
     granted = allocate(links, "site_id", layers.substations, "substation_id", capacity)
     return links.select("site_id").distinct().join(granted, "site_id", "left").select(*links.columns)
 

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geometry import mapped
 from sitesieve.functions.planar import segment
 from sitesieve.functions.values import zero_filled
 from sitesieve.operators import overlay
 from sitesieve.operators.components import connected_components, with_component
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.crossings import contact_links, outlines_met
-from sitesieve.operators.lookup import Lookup, with_group_totals
+from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.probing import Probe
 from sitesieve.operators.setback import OutlineIndex
-from sitesieve.plans.screen import Screen, grid_index, protected_land_index, zone_index
+from sitesieve.plans.screen import Screen, grid_index, zone_index
 from sitesieve.runtime import checkpoint, in_parallel
 from sitesieve.sources.layers import ZONE_NAMES, Layers
 
@@ -23,24 +22,33 @@ from sitesieve.sources.layers import ZONE_NAMES, Layers
 def zone_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each zone: the sites inside it, those that only it blocks, and those that would pass without it."""
     layers = Layers(spark, data_dir)
-    zones, grid = in_parallel(spark, lambda: zone_index(layers.zones), lambda: grid_index(layers.substations))
+    zones, grid = in_parallel(
+        spark,
+        lambda: PolygonIndex(layers.distinct_zones.withColumnRenamed("zone_id", "original")),
+        lambda: grid_index(layers.substations),
+    )
     inside = Probe(layers.sites, "site_id").join(zones).flag("near_grid", grid)
-    blocked = checkpoint(inside.rows.select("site_id", "zone_id", "near_grid"))
-    per_site = blocked.groupBy("site_id", "near_grid").agg(F.count("*").alias("zones"), F.min("zone_id").alias("zone_id"))
-    sole = per_site.where(F.col("zones") == 1).groupBy("zone_id")
-    freed = sole.agg(F.count("*").alias("sole_sites"), F.count_if("near_grid").alias("freed_sites"))
-    counts = blocked.groupBy("zone_id").agg(F.count("*").alias("sites_inside")).join(freed, "zone_id", "left")
-    everyone = layers.table("exclusion_zones").withColumnsRenamed(ZONE_NAMES).join(counts, "zone_id", "left")
+    blocked = checkpoint(inside.rows.select("site_id", "original", "copies", "near_grid"))
+    freed = (
+        blocked.groupBy("site_id", "near_grid")
+        .agg(F.sum("copies").alias("zones"), F.min("original").alias("original"))
+        .where(F.col("zones") == 1)
+        .groupBy("original")
+        .agg(F.count("*").alias("sole_sites"), F.count_if("near_grid").alias("freed_sites"))
+    )
+    counts = blocked.groupBy("original").agg(F.count("*").alias("sites_inside")).join(freed, "original", "left")
+    per_zone = Lookup(counts, ["original"]).join(layers.zone_originals, ["zone_id"])
+    everyone = layers.table("exclusion_zones").withColumnsRenamed(ZONE_NAMES).join(per_zone, "zone_id", "left")
     return everyone.select("zone_id", "exclusion_zone", *zero_filled("sites_inside", "sole_sites", "freed_sites"))
 
 
 def zone_setback(spark: SparkSession, data_dir: str, setback_m: float = 1000.0) -> DataFrame:
     """The sites that are inside no zone but within the setback distance of one, with the nearest zone."""
     layers = Layers(spark, data_dir)
-    zones = layers.parsed_zones
-    insides, outlines = in_parallel(spark, lambda: protected_land_index(zones), lambda: OutlineIndex(zones, "zone_id", setback_m))
+    zones = layers.distinct_zones
+    insides, outlines = in_parallel(spark, lambda: zone_index(zones), lambda: OutlineIndex(zones, "zone_id", setback_m))
     nearby = outlines.within(Probe(layers.sites, "site_id").unmatched(insides)).groupBy("site_id")
-    nearest = nearby.agg(F.min(F.struct("distance_m", "zone_id")).alias("best"), F.count("*").alias("zones_nearby"))
+    nearest = nearby.agg(F.min(F.struct("distance_m", "zone_id")).alias("best"), F.sum("copies").alias("zones_nearby"))
     return nearest.select("site_id", "best.zone_id", "best.distance_m", "zones_nearby")
 
 
@@ -55,7 +63,7 @@ def connection_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     crossed = outlines_met(lines, "site_id", zones)
     enclosed = named_zones.containing(layers.substations, "substation_id")
     ends = enclosed.select("substation_id", "zone_id", F.lit(True).alias("substation_inside"))
-    flagged = crossed.join(ends, ["substation_id", "zone_id"], "left").fillna(False)
+    flagged = Lookup(ends, ["substation_id", "zone_id"]).join(crossed, ["site_id"], "left").fillna(False)
     return flagged.select("site_id", "zone_id", "substation_id", "substation_inside")
 
 
@@ -82,12 +90,15 @@ def zone_municipality_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def protected_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable zone with the complex of overlapping and touching zones it is part of, and the sites inside."""
     layers = Layers(spark, data_dir)
-    zones = mapped(layers.parsed_zones)
+    zones = layers.distinct_zones
     labelled = with_component(zones, "zone_id", connected_components(contact_links(zones, "zone_id")))
-    members = checkpoint(
-        with_group_totals(labelled, ["component"], "zone_id", complex_id=F.min("zone_id"), complex_zones=F.count("*"))
+    inside = PolygonIndex(labelled.select("component", "geom")).containing(layers.sites, "site_id")
+    complexes = (
+        labelled.groupBy("component")
+        .agg(F.min("zone_id").alias("complex_id"), F.sum("copies").alias("complex_zones"))
+        .join(inside.groupBy("component").agg(F.count_distinct("site_id").alias("complex_sites")), "component", "left")
     )
-    inside = PolygonIndex(members.select("complex_id", "geom")).containing(layers.sites, "site_id")
-    blocked = inside.groupBy("complex_id").agg(F.count_distinct("site_id").alias("complex_sites"))
-    counted = Lookup(blocked, ["complex_id"]).join(members, ["zone_id"], "left")
-    return counted.select("zone_id", "complex_id", "complex_zones", *zero_filled("complex_sites"))
+    components = Lookup(labelled.select(F.col("zone_id").alias("original"), "component"), ["original"])
+    members = components.join(layers.zone_originals, ["zone_id"])
+    described = Lookup(complexes, ["component"]).join(members, ["zone_id"])
+    return described.select("zone_id", "complex_id", "complex_zones", *zero_filled("complex_sites"))

@@ -26,7 +26,9 @@ def zone_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return outline_faults(Layers(spark, data_dir).parsed_zones, "zone_id")
 
 
-def zone_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None, metres_srid: int = UTM_35S) -> DataFrame:
+def zone_repair(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, metres_srid: int = UTM_35S
+) -> DataFrame:
     """Mend zone outlines so that protected land is not lost from the screen, and store the mended layer.
 
     Every zone is 'intact', 'repaired' or 'unrepairable', with the repairs made and its outline as text. A readable
@@ -38,7 +40,11 @@ def zone_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     tangled = salvaged.select("zone_id", "geom").join(faults, "zone_id", "left_semi")
     rebuilt = untangled(tangled, "zone_id").withColumnRenamed("geom", "rebuilt")
 
-    steps = {"doubled_vertices": "dropped_doubled_vertices", "crossings": "uncrossed", "stray_holes": "freed_stray_holes"}
+    steps = {
+        "doubled_vertices": "dropped_doubled_vertices",
+        "crossings": "uncrossed",
+        "stray_holes": "freed_stray_holes",
+    }
     done = F.array_compact(F.array(*(F.when(F.col(fault) > 0, step) for fault, step in steps.items())))
     geom = F.when(F.col("is_clean").isNull(), F.col("geom")).otherwise(F.col("rebuilt"))
     joined = salvaged.join(faults, "zone_id", "left").join(rebuilt, "zone_id", "left")
@@ -76,7 +82,8 @@ def _gap_layer(unclaimed: DataFrame, max_area: float) -> DataFrame:
 def _with_gaps_closed(borders: DataFrame, max_area: float) -> DataFrame:
     """The borders of each ``gid`` once every gap has gone to its heir."""
     unclaimed = borders.where(F.col("owner").isNull())
-    around = PolygonIndex(_gap_layer(unclaimed, max_area)).containing(unclaimed.withColumn("geom", topology.left_of_edge()), "x1")
+    gaps = PolygonIndex(_gap_layer(unclaimed, max_area))
+    around = gaps.containing(unclaimed.withColumn("geom", topology.left_of_edge()), "x1")
     inherited = checkpoint(first_rows(around, ENDS, ["area"]).dropna(subset="heir").select(*ENDS, "heir", "neighbour"))
     is_internal = F.col("heir") == F.col("neighbour")
     dissolved = inherited.where(is_internal).select("x2", "y2", "x1", "y1").toDF(*ENDS)

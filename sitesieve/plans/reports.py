@@ -97,7 +97,8 @@ def site_verdicts(
     sites: DataFrame, substations: DataFrame, zones: DataFrame, radius_m: float = GRID_RADIUS_M
 ) -> DataFrame:
     """Every site with its two flags and its verdict, by verdict and then site name."""
-    report = Screen(substations, zones, radius_m=radius_m).verdicts(sites).select(
+    verdicts = Screen(substations, zones, radius_m=radius_m).verdicts(sites)
+    report = verdicts.select(
         "site_id",
         "site",
         "tech",

@@ -58,7 +58,8 @@ def verdict_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = Screen(layers.substations, layers.zones).verdicts(mapped(layers.sites))
     fine = verdicts.groupBy(*(F.floor(F.col(f"geom.{axis}") * finest).alias(axis) for axis in "xy"))
     zoomed = fine.agg(*verdict_counts()).withColumn("cells_per_degree", F.explode(F.lit(HEATMAP_CELLS_PER_DEGREE)))
-    cell = [F.floor(F.col(axis) * F.col("cells_per_degree") / finest).cast("int").alias(f"cell_{axis}") for axis in "xy"]
+    shrink = F.col("cells_per_degree") / finest
+    cell = [F.floor(F.col(axis) * shrink).cast("int").alias(f"cell_{axis}") for axis in "xy"]
     return zoomed.groupBy("cells_per_degree", *cell).agg(*(F.sum(name).alias(name) for name in VERDICT_COUNTS))
 
 
@@ -76,10 +77,12 @@ def review_sample(spark: SparkSession, data_dir: str, per_stratum: int = 20) ->
 def screenable_area(spark: SparkSession, data_dir: str, radius_m: float = GRID_RADIUS_M) -> DataFrame:
     """The shares of each municipality's land where a site would pass, need review or be rejected, to within 1%."""
     layers = Layers(spark, data_dir)
-    lines = coverage.transects(layers.municipalities, "gid")
+    lines, zones = in_parallel(
+        spark, lambda: coverage.transects(layers.municipalities, "gid"), lambda: layers.distinct_zones
+    )
     in_zones, near_grid = in_parallel(
         spark,
-        lambda: coverage.polygon_masks(lines, layers.zones, "zone_id").withColumnRenamed("mask", "protected"),
+        lambda: coverage.polygon_masks(lines, zones, "zone_id").withColumnRenamed("mask", "protected"),
         lambda: coverage.circle_masks(lines, layers.substations, radius_m).withColumnRenamed("mask", "served"),
     )
     covered = lines.join(in_zones, "transect", "left").join(near_grid, "transect", "left").fillna(0)

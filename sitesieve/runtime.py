@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +26,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark removes a checkpoint once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams remember every change id, which is more than should be kept on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -77,13 +83,34 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, F.xxhash64(*keys))
 
 
+def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a scan of large values, such as shapes or files, over all cores.
+
+    One Parquet row group can hold hours of work on such values, however many splits the scan has.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), F.xxhash64(*keys))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The partitions for work that is heavy for its size in bytes, which adaptive execution would coalesce."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side; return their results in order, or raise the first error."""
+    """Submit independent Spark actions side by side and return their results. The first failure stops them all."""
+    tag = f"sitesieve-{uuid.uuid4().hex}"
+
+    def tagged(step: Callable[[], Any]) -> Any:
+        spark.sparkContext.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        running = [pool.submit(inheritable_thread_target(spark)(tagged), step) for step in steps]
+        finished, unfinished = wait(running, return_when=FIRST_EXCEPTION)
+        while unfinished:
+            spark.sparkContext.cancelJobsWithTag(tag)
+            unfinished = wait(unfinished, timeout=0.1).not_done
+    for step in finished:
+        step.result()
+    return [step.result() for step in running]

@@ -12,7 +12,8 @@ from sitesieve.functions import geometry, wkt
 from sitesieve.functions.grids import z_order
 from sitesieve.functions.values import computed_once
 from sitesieve.operators.ordering import sorted_by
-from sitesieve.runtime import checkpoint, spread
+from sitesieve.operators.outlines import distinct_shapes, with_original
+from sitesieve.runtime import checkpoint, spread, spread_evenly
 from sitesieve.sources.tables import read_table
 
 # What the ``id`` and ``name`` of each input table are called in its layer, so that layers join without clashes.
@@ -115,24 +116,34 @@ class Layers:
     @cached_property
     def zones(self) -> DataFrame:
         """``zone_id``, ``exclusion_zone`` and a polygon."""
-        return polygon_layer(spread(self.table("exclusion_zones"), "id").withColumnsRenamed(ZONE_NAMES))
+        return polygon_layer(spread_evenly(self.table("exclusion_zones"), "id").withColumnsRenamed(ZONE_NAMES))
 
     @cached_property
     def parsed_zones(self) -> DataFrame:
         """``zone_id`` and a polygon, parsed now, for jobs that go over the outlines several times."""
         return checkpoint(self.zones.select("zone_id", "geom"))
 
+    @cached_property
+    def distinct_zones(self) -> DataFrame:
+        """Each readable outline once, with its lowest ``zone_id`` and the number of its ``copies``."""
+        return spread(checkpoint(distinct_shapes(self.parsed_zones)), "zone_id")
+
+    @cached_property
+    def zone_originals(self) -> DataFrame:
+        """Each readable ``zone_id`` with the ``original`` that stands for it in ``distinct_zones``."""
+        return with_original(self.parsed_zones, "zone_id", self.distinct_zones)
+
     @cached_property
     def municipalities(self) -> DataFrame:
         """``gid``, the publisher's attributes and a multi-polygon."""
-        return ring_layer(spread(self.table("municipalities"), "gid"))
+        return ring_layer(spread_evenly(self.table("municipalities"), "gid"))
 
     @cached_property
     def parcels(self) -> DataFrame:
         """``parcel_id``, ``land_use`` and a polygon."""
-        return polygon_layer(spread(self.table("land_parcels"), "id").withColumnRenamed("id", "parcel_id"))
+        return polygon_layer(spread_evenly(self.table("land_parcels"), "id").withColumnRenamed("id", "parcel_id"))
 
     @cached_property
     def lines(self) -> DataFrame:
         """``line_id``, its ends, voltage and length, and a line."""
-        return line_layer(self.table("grid_lines").withColumnRenamed("id", "line_id"))
+        return line_layer(spread_evenly(self.table("grid_lines"), "id").withColumnRenamed("id", "line_id"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._current())
+        return next(self._completed(), None) is not None
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, oldest first. Older ones may be archived or removed."""
@@ -68,7 +69,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, extent: str, batch: int | None, options: dict[str, str]) -> StoredTable:
         self._schema = rows.schema
-        if batch is None or all(write.batch < batch for write in self._current()):
+        latest = next(self._completed(), None)
+        if batch is None or latest is None or latest.batch < batch:
             number = max((write.number for write in self._started()), default=0) + 1
             name = f"{number:08d}-{extent}" + ("" if batch is None else f"-batch{batch}")
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -78,13 +80,17 @@ class StoredTable:
     def _current(self, before_batch: int | None = None) -> list[_Write]:
         """The last completed full write and the completed appends after it."""
         writes = []
-        for write in sorted(self._started(), reverse=True):
-            if (before_batch is None or write.batch < before_batch) and self._list(f"{write.path}/_SUCCESS"):
+        for write in self._completed():
+            if before_batch is None or write.batch < before_batch:
                 writes.append(write)
                 if write.is_full:
                     break
         return writes[::-1]
 
+    def _completed(self) -> Iterator[_Write]:
+        """The writes that have their marker, newest first."""
+        return (write for write in sorted(self._started(), reverse=True) if self._list(f"{write.path}/_SUCCESS"))
+
     def _started(self) -> list[_Write]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, self._list(self.path)))
         return [_Write(int(name[1]), name[2] == "full", int(name[3] or -1), f"{self.path}/{name[0]}") for name in names]

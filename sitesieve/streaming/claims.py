@@ -39,7 +39,8 @@ def competing_pairs(fresh: DataFrame, earlier: DataFrame, radius_m: float, windo
     candidates = Lookup(challenged, [*slot, "site_id"]).join(seekers, ["change_id"])
 
     is_first = F.col("change_id") < F.col("rival_change_id")
-    timely = candidates.where((F.abs(micros - F.col("rival_micros")) <= window_micros) & (is_first | ~F.col("rival_is_fresh")))
+    once = candidates.where(is_first | ~F.col("rival_is_fresh"))
+    timely = once.where(F.abs(micros - F.col("rival_micros")) <= window_micros)
     placed = timely.withColumns(place_columns("geom", "own") | place_columns("rival_geom", "rival"))
     return placed.where(is_within("own", "rival", radius_m)).select(
         F.least("change_id", "rival_change_id").alias("change_a"),

@@ -37,7 +37,8 @@ def drain(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame
     writer = stream.writeStream.foreachBatch(apply_once_read).trigger(availableNow=True)
     query = writer.option("checkpointLocation", f"{store.path}/streams/{name}").start()
     query.awaitTermination()
-    if not any(source.endOffset not in (None, "None") for progress in query.recentProgress for source in progress.sources):
+    offsets = [source.endOffset for progress in query.recentProgress for source in progress.sources]
+    if all(offset in (None, "None") for offset in offsets):
         apply(store.spark.createDataFrame([], stream.schema), 0)
 
 

@@ -34,8 +34,8 @@ def _movements(whereabouts: DataFrame) -> DataFrame:
     rows = whereabouts.select("site_id", F.struct(*VERSION).alias("version"), "zone_id")
     sequence = with_next(rows.drop("zone_id").distinct(), "site_id", "version", "next")
     stays = rows.dropna(subset="zone_id").join(sequence, ["site_id", "version"])
-    ends = [F.struct(F.col(name).alias("at"), F.lit(step).alias("step")) for name, step in (("version", 1), ("next", -1))]
-    steps = stays.select("site_id", "zone_id", F.inline(F.array(*ends))).select("*", "at.*").dropna(subset="change_id")
+    ends = stays.selectExpr("site_id", "zone_id", "stack(2, version, 1, next, -1) AS (moment, step)")
+    steps = ends.select("*", "moment.*").dropna(subset="change_id")
     net = steps.groupBy(*_ENTRY).agg(F.sum("step").alias("net")).where(F.col("net") != 0)
     return net.select(*_ENTRY, F.when(F.col("net") > 0, "enter").otherwise("exit").alias("movement"))
 

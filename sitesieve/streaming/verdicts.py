@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions.values import MICROS_PER_HOUR, utc_date
 from sitesieve.operators import merging
+from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.merging import DELETE, VERSION
 from sitesieve.operators.probing import Probe
 from sitesieve.plans.changes import site_versions
@@ -77,7 +78,8 @@ def stream_verdict_totals(
         return merging.live(sites).groupBy("gid", "verdict").agg((sign * F.count("*")).alias("sites"))
 
     def move_sites(changes: DataFrame, batch: int) -> None:
-        touched = states.read(before_batch=batch).join(changes.select("site_id").distinct(), "site_id", "left_semi")
+        edited = Lookup(changes.select("site_id").distinct(), ["site_id"])
+        touched = edited.join(states.read(before_batch=batch), ["change_id"], "left_semi")
         before = checkpoint(merging.latest_versions(touched, "site_id"))
         newer = checkpoint(merging.newer_versions(before, site_versions(changes), "site_id"))
         after = checkpoint(screened(spread(newer, "site_id")))

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from sitesieve.operators.lookup import BROADCAST_BYTES, HOT_KEY_ROWS
 from sitesieve.runtime import session_builder
 from tests.support import awkward
-from tests.support.world import World, write_tables
+from tests.support.world import World, session_like, write_tables
 
 # With few rows, the JVM's optimising compiler costs more time than it saves.
 SMALL_TABLES = {
@@ -60,10 +60,7 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def shuffling(spark: SparkSession) -> SparkSession:
     """A session in which the operators take the path meant for very large tables."""
-    session = spark.newSession()
-    for name, value in AS_IF_HUGE.items():
-        session.conf.set(name, value)
-    return session
+    return session_like(spark, AS_IF_HUGE)
 
 
 @pytest.fixture(params=["spark", "shuffling"], ids=["broadcast", "shuffled"])

@@ -14,7 +14,21 @@ NAN = float("nan")
 BIG_ID = 5_000_000_000
 START = datetime.datetime(2025, 1, 1, tzinfo=datetime.UTC)
 
-NAMES = [None, "", " padded ", "eTest", "Etest", 'a,"b"\\', "two\nlines", "cr\r\nlf\r", "Ünï", "#1", "\\N", '""', "x" * 900]
+NAMES = [
+    None,
+    "",
+    " padded ",
+    "eTest",
+    "Etest",
+    'a,"b"\\',
+    "two\nlines",
+    "cr\r\nlf\r",
+    "Ünï",
+    "#1",
+    "\\N",
+    '""',
+    "x" * 900,
+]
 TECHS = ["solar", "solar", "wind", " Solar ", "", None]
 UNLOCATED = [(None, -29.0), (24.0, None), (NAN, NAN), (None, NAN), (500000.0, 6800000.0), (24.0, 95.0), (None, 200.0)]
 
@@ -31,7 +45,14 @@ def _positions(random_: random.Random) -> list[tuple]:
         offsets = [(random_.uniform(-spread, spread), random_.uniform(-spread, spread)) for _ in range(count)]
         return [(round((lon + dx + 180) % 360 - 180, 6), round(lat + dy, 6)) for dx, dy in offsets]
 
-    on_outlines = [(24.0, -29.0), (24.25, -29.125), (24.125, -29.0), (24.0625, -28.9375), (23.875, -29.125), (23.8125, -29.1875)]
+    on_outlines = [
+        (24.0, -29.0),
+        (24.25, -29.125),
+        (24.125, -29.0),
+        (24.0625, -28.9375),
+        (23.875, -29.125),
+        (23.8125, -29.1875),
+    ]
     far_flung = [(0.0, 0.0), (-0.0, 0.0), (-29.1, 24.1), (24.1, 29.1), (180.0, -17.0), (-180.0, -17.0), (10.2, 120.2)]
     polar = [(0.0, 89.9), (180.0, 89.95), (45.0, 89.9995), (-135.0, 89.9995)]
     chain = [(round(24.6 + step * 0.0022, 6), -28.55) for step in range(40)]
@@ -83,8 +104,24 @@ def _outlines() -> list[list | None]:
     tiles[5] = None
     wavy = [(24.45 + step / 100, -28.95 + (step % 3) * (step % 7) / 3000) for step in range(30)]
     overlapping = [*wavy, (24.7, -28.6), (24.41, -28.7), wavy[0]]
-    broken = [[], [[]], [None], [[None]], [[box(0, 0, 1, 1)[:-1]]], [[[(0, 0), (1, None), (1, 1), (0, 0)]]], [[box(0, 0, 1, 91)]]]
-    return [*tiles, [[enclave]], [[overlapping]], tiles[12], [[box(120, 10, 121, 11)]], [[box(-180, -17.2, -179.6, -16.9)]], *broken]
+    broken = [
+        [],
+        [[]],
+        [None],
+        [[None]],
+        [[box(0, 0, 1, 1)[:-1]]],
+        [[[(0, 0), (1, None), (1, 1), (0, 0)]]],
+        [[box(0, 0, 1, 91)]],
+    ]
+    return [
+        *tiles,
+        [[enclave]],
+        [[overlapping]],
+        tiles[12],
+        [[box(120, 10, 121, 11)]],
+        [[box(-180, -17.2, -179.6, -16.9)]],
+        *broken,
+    ]
 
 
 def _municipalities() -> list[tuple]:
@@ -92,7 +129,17 @@ def _municipalities() -> list[tuple]:
     rows = []
     for at, geom in enumerate(_outlines()):
         code = None if at == 2 else f"M{min(at, 14):02d}"
-        attributes = (["P1", "P2", None][at // 4 % 3], "B", "Local", code, names[at % 6], None, None, districts[at % 5], None)
+        attributes = (
+            ["P1", "P2", None][at // 4 % 3],
+            "B",
+            "Local",
+            code,
+            names[at % 6],
+            None,
+            None,
+            districts[at % 5],
+            None,
+        )
         rows.append((3 * at + 1, at, *attributes, None, geom))
     return rows
 
@@ -105,13 +152,19 @@ def _boundary_files() -> list[tuple[str, bytes]]:
         return box(west + 0.0011, south + 0.0011, west + 0.2511, south + 0.2511)[::-1]
 
     main = [
-        feature("M10", "Bell", box(24.07, -28.93, 24.12, -28.88), shell(23.5, -29.5), shell(24.0, -29.0), DATE="20250210"),
+        feature(
+            "M10", "Bell", box(24.07, -28.93, 24.12, -28.88), shell(23.5, -29.5), shell(24.0, -29.0), DATE="20250210"
+        ),
         feature("M09", "gone", shell(23.75, -29.0), deleted=True),
         feature("M06", " Ürrow", shell(24.0, -29.25)),
         feature("N1", "Bell"),
         feature("", "", shell(24.25, -29.25)),
     ]
-    second = [feature("M06", "Later", shell(24.1, -29.2)), feature("M03", "", shell(24.25, -29.5)), feature("A0", "New")]
+    second = [
+        feature("M06", "Later", shell(24.1, -29.2)),
+        feature("M03", "", shell(24.25, -29.5)),
+        feature("A0", "New"),
+    ]
     files = dict(file_set("x", second))
     return [
         *file_set("a/main.v2", main, 32734),
@@ -132,11 +185,19 @@ def _boundary_files() -> list[tuple[str, bytes]]:
 def _uploads() -> list[tuple]:
     texts = [
         *("POINT(24.5 -29.25)", " point\t( +2.45e1\n-29.25 ) \n", "POINT(180 -90)", "POINT(180.1 0)", "POINT(1e999 0)"),
-        *("POINT(500000 6800000)", "POINT(100000 5000000)", "POINT(99999 5000000)", "POINT(24,5 -29,2)", "POINT(NaN NaN)"),
+        *(
+            "POINT(500000 6800000)",
+            "POINT(100000 5000000)",
+            "POINT(99999 5000000)",
+            "POINT(24,5 -29,2)",
+            "POINT(NaN NaN)",
+        ),
         *("POINT(1 2 3)", "POINT(1 2", " multipoint((1 2))", "LINESTRING(1 2, 3 4)", "", None),
     ]
     sent = itertools.product(texts, [4326, 0, None, 32735, 32601, 32661, 3857])
-    return [(7 * at + 3, at % 4 * at % 5, NAMES[at % 13], TECHS[at % 6], srid, text) for at, (text, srid) in enumerate(sent)]
+    return [
+        (7 * at + 3, at % 4 * at % 5, NAMES[at % 13], TECHS[at % 6], srid, text) for at, (text, srid) in enumerate(sent)
+    ]
 
 
 def _site_changes(random_: random.Random, site_ids: list[int], positions: list[tuple]) -> list[tuple]:
@@ -183,7 +244,11 @@ def _terrain(random_: random.Random) -> list[tuple]:
 
     places = [(x, y) for x in range(190, 197) for y in range(-236, -228) if (x, y) != (193, -233)]
     tiles = [(x, y, [height(16 * x + k % 16, 16 * y + k // 16) for k in range(256)]) for x, y in places]
-    superseded, unusual = [(192, -232, [5] * 256)], [(*tiles[0][:2], tiles[0][2][:200]), (*tiles[1][:2], tiles[1][2] * 2), (0, 0, [])]
+    superseded, unusual = [(192, -232, [5] * 256)], [
+        (*tiles[0][:2], tiles[0][2][:200]),
+        (*tiles[1][:2], tiles[1][2] * 2),
+        (0, 0, []),
+    ]
     return [(at, *tile) for at, tile in enumerate(superseded + tiles + unusual)]
 
 
@@ -192,12 +257,22 @@ def tables() -> dict[str, list[tuple]]:
     positions, zones = _positions(random_), _zones(random_)
     ids = [3 * at + 1 + (BIG_ID if at % 50 == 49 else 0) for at in range(len(positions))]
     sites = [(key, random_.choice(NAMES), random_.choice(TECHS), *position) for key, position in zip(ids, positions)]
-    stations = [(24.1, -28.95), (24.3, -29.3), (24.3, -29.3), (24.62, -28.6), (179.9, -17.0), (None, None), (180.0, 89.9)]
+    stations = [
+        (24.1, -28.95),
+        (24.3, -29.3),
+        (24.3, -29.3),
+        (24.62, -28.6),
+        (179.9, -17.0),
+        (None, None),
+        (180.0, 89.9),
+    ]
     stations += [(23.75, -29.0), (24.25, -29.0), (23.8, -29.15), (24.0, -999.0)]
     reviewed = [(random_.choice([*ids, 2]), random_.choice([True, False, None])) for _ in range(400)]
     return {
         "candidate_sites": [*sites, (0, "Ostrumel Solar", "solar", 24.2, -29.1)],
-        "substations": [(at, "Ostrumel SS" if at == 4 else NAMES[at - 1], *place) for at, place in enumerate(stations, 1)],
+        "substations": [
+            (at, "Ostrumel SS" if at == 4 else NAMES[at - 1], *place) for at, place in enumerate(stations, 1)
+        ],
         "exclusion_zones": [(2 * at, NAMES[at % 13], text) for at, text in enumerate(zones, 1)],
         "municipalities": _municipalities(),
         "boundary_files": _boundary_files(),
@@ -208,7 +283,9 @@ def tables() -> dict[str, list[tuple]]:
         "grid_lines": _grid_lines(),
         "land_parcels": [
             (at, [" Urban", "grazing", None, "", "WATER", "forest"][at % 6], text)
-            for at, text in enumerate(zones[12:] + [polygon_wkt(_star(random_, *positions[at], 0.2, 7)) for at in range(24)])
+            for at, text in enumerate(
+                zones[12:] + [polygon_wkt(_star(random_, *positions[at], 0.2, 7)) for at in range(24)]
+            )
         ],
         "terrain_tiles": _terrain(random_),
     }

@@ -18,7 +18,8 @@ def geodesic(lon1, lat1, lon2, lat2) -> np.ndarray:
     turn = apart = np.radians(np.minimum(apart, 360 - apart))
     s1, c1, s2, c2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
     for _ in range(8):
-        sin_arc, cos_arc = np.hypot(c2 * np.sin(turn), c1 * s2 - s1 * c2 * np.cos(turn)), s1 * s2 + c1 * c2 * np.cos(turn)
+        sin_arc = np.hypot(c2 * np.sin(turn), c1 * s2 - s1 * c2 * np.cos(turn))
+        cos_arc = s1 * s2 + c1 * c2 * np.cos(turn)
         arc, sin_a = np.arctan2(sin_arc, cos_arc), c1 * c2 * np.sin(turn) / np.maximum(sin_arc, 1e-300)
         cos_sq = 1 - sin_a**2
         mid, c = cos_arc - 2 * s1 * s2 / np.maximum(cos_sq, 1e-16), FLAT / 16 * cos_sq * (4 + FLAT * (4 - 3 * cos_sq))
@@ -63,7 +64,9 @@ def polygon_wkt(*rings: Sequence[tuple[float, float]]) -> str:
 def rings_of(geom: list | str) -> list[np.ndarray]:
     """All rings of nested parts, or of well-known text."""
     if isinstance(geom, str):
-        return [np.array(text.replace(",", " ").split(), float).reshape(-1, 2) for text in re.findall(r"\(([^()]*)\)", geom)]
+        return [
+            np.array(text.replace(",", " ").split(), float).reshape(-1, 2) for text in re.findall(r"\(([^()]*)\)", geom)
+        ]
     return [np.array([(vertex["x"], vertex["y"]) for vertex in ring]) for part in geom for ring in part]
 
 
@@ -99,7 +102,9 @@ def _straddling(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def edges_meet(a: np.ndarray, b: np.ndarray) -> bool:
-    (low_a, high_a), (low_b, high_b) = ((np.minimum(e[:, :2], e[:, 2:]), np.maximum(e[:, :2], e[:, 2:])) for e in (a, b))
+    (low_a, high_a), (low_b, high_b) = (
+        (np.minimum(e[:, :2], e[:, 2:]), np.maximum(e[:, :2], e[:, 2:])) for e in (a, b)
+    )
     close = np.all((low_a[:, None] <= high_b) & (low_b <= high_a[:, None]), axis=2)
     return bool(np.any(close & (_straddling(a, b) <= 0) & (_straddling(b, a).T <= 0)))
 

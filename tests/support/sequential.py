@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 
@@ -39,6 +40,22 @@ def allocation(links: Iterable[Sequence], capacity: int) -> dict[int, tuple[int,
     return granted
 
 
+def siting(points: Points, radius_m: float, picks: int, per_degree: int) -> list[tuple]:
+    """Each pick's number, cell, gain and points left, by counting every cell's gain anew."""
+    cells = {(math.floor(per_degree * lon), math.floor(per_degree * lat)) for lon, lat in zip(points.lon, points.lat)}
+    on_earth = [(x, y) for x, y in cells if x < 180 * per_degree and y < 90 * per_degree]
+    centres = Points(((x, y), (x + 0.5) / per_degree, (y + 0.5) / per_degree) for x, y in on_earth)
+    reach, left, rows = defaultdict(set), set(range(len(points.ids))), []
+    for site, centre, _ in zip(*points.pairs(radius_m, centres)):
+        reach[centres.ids[centre]].add(site)
+    for pick_no in range(1, picks + 1):
+        best = min(centres.ids, key=lambda cell: -len(reach[cell] & left), default=None)
+        if gained := reach[best] & left:
+            left -= gained
+            rows.append((pick_no, *best, len(gained), len(left)))
+    return rows
+
+
 def routes(links: Sequence[Sequence[int]], sources: Iterable[int]) -> list[tuple]:
     """Node, length, source and hops, by relaxing all links until nothing changes."""
     best, previous = {source: (0, source, 0) for source in sources}, None

@@ -14,7 +14,10 @@ from tests.support import geometry
 
 FIELDS = [
     ("OBJECTID", "N", 10),
-    *((name, "C", 40) for name in "PROVINCE CATEGORY CAT2 CAT_B MUNICNAME NAMECODE MAP_TITLE DISTRICT DISTRICT_N".split()),
+    *(
+        (name, "C", 40)
+        for name in "PROVINCE CATEGORY CAT2 CAT_B MUNICNAME NAMECODE MAP_TITLE DISTRICT DISTRICT_N".split()
+    ),
     ("DATE", "D", 8),
 ]
 
@@ -61,7 +64,10 @@ def _attributes(dbf: bytes) -> list[dict | None]:
     layout, rows = "c" + "".join(f"{size}s" for *_, size in fields), []
     for flag, *cells in struct.iter_unpack(layout, dbf[start : start + count * width]):
         texts = [cell.decode().strip(" ") for cell in cells]
-        row = {name.strip(b"\0").decode().lower(): readers[kind](text) if text else None for (name, kind, _), text in zip(fields, texts)}
+        row = {
+            name.strip(b"\0").decode().lower(): readers[kind](text) if text else None
+            for (name, kind, _), text in zip(fields, texts)
+        }
         rows.append(None if flag == b"*" else row)
     return rows
 
@@ -99,7 +105,9 @@ def _read_set(name: str, files: dict[str, bytes]) -> tuple[tuple, list[dict]]:
         if row is not None:
             holes = [bool(np.sum(np.diff(ring[:, 0]) * (ring[1:, 1] + ring[:-1, 1])) <= 0) for ring in rings]
             moved = [np.column_stack(geometry.lonlat(*ring.T, srid)) for ring in rings]
-            features.append({"set_name": name, "record_no": number, "attributes": row, "rings": moved, "is_hole": holes})
+            features.append(
+                {"set_name": name, "record_no": number, "attributes": row, "rings": moved, "is_hole": holes}
+            )
     nulls = sum(not feature["rings"] for feature in features)
     return (name, len(files), "ok", srid, count, count - len(features), nulls), features
 

@@ -43,6 +43,19 @@ def collected(frame: DataFrame) -> list[tuple]:
     return Result.of(frame.toArrow()).rows
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def session_like(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A new session with the given settings, besides those of ``spark`` that steer the library's joins."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if name.startswith("spark.sitesieve")}
+    for name, value in (inherited | settings).items():
+        session.conf.set(name, value)
+    return session
+
+
 def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -88,7 +101,7 @@ class World:
         if "out_dir" in signature(JOBS[job]).parameters:
             options["out_dir"] = self.store(job).path
         frame = JOBS[job](self.spark, str(self.folder), **options)
-        return Result.of(frame.toArrow(), frame._jdf.queryExecution().executedPlan().toString())
+        return Result.of(frame.toArrow(), plan_of(frame))
 
     def store(self, job: str) -> Store:
         return Store(self.spark, str(self._scratch / job))

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import geometry
@@ -10,6 +11,7 @@ from tests.support.shapefiles import read_delivery
 from tests.support.world import assert_same_rows, collected
 
 LOADED_SITES = "SELECT id FROM candidate_sites WHERE NOT $is_refused"
+LOADED_SUBSTATIONS = "SELECT id FROM substations WHERE NOT $is_refused"
 
 
 @pytest.fixture(scope="session")
@@ -68,16 +70,22 @@ def test_vertices_are_reprojected_to_a_tenth_of_a_millimetre(rows, features):
 
 @pytest.mark.job("boundary_load")
 def test_load_keys_features_in_file_order_and_quarantines_whole_sets(rows, world, delivery, features):
-    assert_same_rows(rows, [(gid, f["set_name"], *f["attributes"].values(), *outline(f)) for gid, f in enumerate(features, 1)])
+    assert_same_rows(
+        rows, [(gid, f["set_name"], *f["attributes"].values(), *outline(f)) for gid, f in enumerate(features, 1)]
+    )
     refused = world.store("boundary_load").quarantine("boundary_files").read().groupBy("set_name", "status").count()
-    assert_same_rows(collected(refused), [(name, status, files) for name, files, status, *_ in delivery[0] if status != "ok"])
+    assert_same_rows(
+        collected(refused), [(name, status, files) for name, files, status, *_ in delivery[0] if status != "ok"]
+    )
 
 
 @pytest.mark.job("boundary_edition_merge")
 def test_merge_by_code(rows, world, features):
     stored = world.sql("SELECT cat_b, gid, municipality FROM municipalities")
     old = {row.cat_b: row for row in sorted(stored, key=lambda row: -row.gid) if row.cat_b is not None}
-    new = {f["attributes"]["cat_b"]: f["attributes"]["municname"] for f in reversed(features) if f["attributes"]["cat_b"]}
+    new = {
+        f["attributes"]["cat_b"]: f["attributes"]["municname"] for f in reversed(features) if f["attributes"]["cat_b"]
+    }
     added = enumerate(sorted(new.keys() - old.keys()), max((row.gid for row in stored), default=0) + 1)
     expected = [(code, gid, "added", None, new[code]) for gid, code in added]
     for code, gid, name in old.values():
@@ -95,7 +103,9 @@ def test_merge_by_code(rows, world, features):
 def test_moves(rows, world, holders):
     old = dict(world.sql("SELECT id, min(cat_b) FROM site_municipalities JOIN municipalities USING (gid) GROUP BY id"))
     new = {site: min(filter(None, (held["cat_b"] for held in found)), default=None) for site, found in holders.items()}
-    assert_same_rows(rows, [(site, old.get(site), new.get(site)) for site in old | new if old.get(site) != new.get(site)])
+    assert_same_rows(
+        rows, [(site, old.get(site), new.get(site)) for site in old | new if old.get(site) != new.get(site)]
+    )
 
 
 @pytest.mark.job("screening_run")
@@ -122,9 +132,11 @@ def test_site_reports_run(rows, world):
         "grid_pairs": "in_range",
         "zone_conflicts": "site_zones",
         "site_verdicts": f"({LOADED_SITES})",
-        "nearest_substation": f"({LOADED_SITES}) WHERE EXISTS ({LOADED_SITES.replace('candidate_sites', 'substations')})",
+        "nearest_substation": f"({LOADED_SITES}) WHERE EXISTS ({LOADED_SUBSTATIONS})",
     }
-    counted = [world.sql(f"SELECT '{name}', count(*), count(DISTINCT id) FROM {rows}")[0] for name, rows in sources.items()]
+    counted = [
+        world.sql(f"SELECT '{name}', count(*), count(DISTINCT id) FROM {rows}")[0] for name, rows in sources.items()
+    ]
     assert_same_rows(rows, [*counted, ("named_pair_distance", 1, None)])
 
 
@@ -134,7 +146,11 @@ def test_uploads_to_lonlat(rows, world):
         if x is None:
             return "no_point", None, None
         if srid in (None, 0, 4326):
-            return ("unchanged" if srid else "labelled", x, y) if abs(x) <= 180 and abs(y) <= 90 else ("out_of_range", None, None)
+            return ("unchanged" if srid else "labelled", x, y) if abs(x) <= 180 and abs(y) <= 90 else (
+                "out_of_range",
+                None,
+                None,
+            )
         if srid // 100 not in (326, 327) or not 1 <= srid % 100 <= 60:
             return "unsupported_srid", None, None
         if 1e5 <= x <= 9e5 and 0 <= y <= 1e7:
@@ -143,3 +159,16 @@ def test_uploads_to_lonlat(rows, world):
 
     uploads = world.sql("SELECT upload_id, srid, lon, lat FROM uploads")
     assert_same_rows(rows, [(key, *outcome(*sent)) for key, *sent in uploads], tolerance=5e-12)
+
+
+@pytest.mark.job("uploads_to_lonlat")
+@pytest.mark.job("upload_screening")
+def test_uploads_are_screened_where_they_have_a_position(world):
+    moved = world.result("uploads_to_lonlat")
+    positions = pa.Table.from_pylist([row._asdict() for row in moved.rows], pa.schema(moved.columns))
+    query = """
+        WITH points AS (SELECT upload_id AS id, * FROM positions)
+        SELECT id, status, gid, CASE WHEN lon IS NOT NULL THEN $verdict END
+        FROM ($screen) LEFT JOIN (SELECT id, min(gid) AS gid FROM ($inside_municipalities) GROUP BY id) USING (id)
+    """
+    assert_same_rows(world.result("upload_screening").rows, world.sql(query, positions=positions))

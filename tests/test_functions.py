@@ -49,8 +49,28 @@ def test_coincident_points_are_exactly_zero_apart(spark):
 def test_geodesics_at_every_range_agree_with_the_iterative_method(spark):
     random = np.random.default_rng(1)
     starts = random.uniform([-180, -90], [180, 90], (3000, 2))
-    ends = np.clip(starts + random.uniform(-1, 1, (3000, 2)) * 10 ** random.uniform(-6, 2, (3000, 1)), [-180, -90], [180, 90])
-    assert measure(spark, np.hstack([starts, ends])) == pytest.approx(geometry.geodesic(*starts.T, *ends.T), abs=1e-4, rel=1e-11)
+    ends = np.clip(
+        starts + random.uniform(-1, 1, (3000, 2)) * 10 ** random.uniform(-6, 2, (3000, 1)), [-180, -90], [180, 90]
+    )
+    assert measure(spark, np.hstack([starts, ends])) == pytest.approx(
+        geometry.geodesic(*starts.T, *ends.T), abs=1e-4, rel=1e-11
+    )
+
+
+@pytest.mark.parametrize("radius_m", [50, 30_000, 200_000])
+def test_the_range_test_is_right_a_tenth_of_a_millimetre_from_the_limit(spark, radius_m):
+    random = np.random.default_rng(4)
+    lat, heading = random.uniform(-80, 80, 200), np.exp(2j * np.pi * random.random(200))
+    wanted, step = radius_m + np.resize([-1e-4, 1e-4], 200), heading * radius_m / 1e5
+    for _ in range(30):
+        step *= wanted / geometry.geodesic(0 * lat, lat, step.real, lat + step.imag)
+    pairs = np.column_stack([wanted, lat, step.real, lat + step.imag]).tolist()
+    rows = spark.createDataFrame(pairs, "wanted double, lat double, x double, y double")
+    ends = rows.withColumns({"a": point(F.lit(0), rows.lat), "b": point(rows.x, rows.y)})
+    placed = ends.withColumns(geodesy.place_columns("a", "a") | geodesy.place_columns("b", "b"))
+    found = placed.select("wanted", geodesy.is_within("a", "b", radius_m), geodesy.short_geodesic("a", "b"))
+    for metres, is_within, length in collected(found):
+        assert (is_within, length) == (metres < radius_m, pytest.approx(metres, abs=1e-4))
 
 
 @settings(deadline=None, database=None)
@@ -139,7 +159,9 @@ def test_holes_join_the_smallest_shell_around_them():
 
 def test_tracing_separates_rings_that_touch_and_refuses_open_chains():
     edges = geometry.edges_of(polygon_wkt(box(0, 0, 1, 1), box(1, 1, 3, 2))).tolist()
-    assert_same_rows([(len(ring), rings.signed_area(ring)) for ring in rings.trace(edges, directed=True)], [(5, 1.0), (5, 2.0)])
+    assert_same_rows(
+        [(len(ring), rings.signed_area(ring)) for ring in rings.trace(edges, directed=True)], [(5, 1.0), (5, 2.0)]
+    )
     assert rings.trace(edges[1:], directed=True) is None
 
 

@@ -34,7 +34,9 @@ def test_model_ranks_about_as_well_as_nearness_and_reports_it(rows, world):
     [quality] = collected(world.store("approval_model").report("approval_model_quality").read())
     assert quality.sites == len(tested)
     if len(tested) >= 300:
-        distances, labels = dict(world.sql("SELECT id, metres FROM site_distances WHERE choice = 1")), [row.label for row in tested]
+        distances, labels = dict(world.sql("SELECT id, metres FROM site_distances WHERE choice = 1")), [
+            row.label for row in tested
+        ]
         assert quality.auc == pytest.approx(area_under_curve([row.score for row in tested], labels))
         assert quality.auc >= area_under_curve([-distances.get(row.site_id, 1e9) for row in tested], labels) - 0.03
 
@@ -54,8 +56,12 @@ def test_test_labels_do_not_reach_the_model(made_up):
 
 
 def test_one_sided_decisions_give_the_base_rate(made_up):
-    world = made_up(candidate_sites=[(1, None, None, None, None), (2, None, None, 1.0, 1.0)], site_reviews=[(1, 1, True, NOON)])
-    assert_same_rows(world.run("approval_model").rows, [(1, "train", True, 0.666667), (2, "unlabelled", None, 0.666667)])
+    world = made_up(
+        candidate_sites=[(1, None, None, None, None), (2, None, None, 1.0, 1.0)], site_reviews=[(1, 1, True, NOON)]
+    )
+    assert_same_rows(
+        world.run("approval_model").rows, [(1, "train", True, 0.666667), (2, "unlabelled", None, 0.666667)]
+    )
 
 
 @pytest.mark.job("terrain_void_fill")
@@ -70,7 +76,9 @@ def test_filling_beats_the_tile_mean_fourfold(rows, world):
     predicted, remaining = {row[:2]: row.predicted_m for row in rows}, defaultdict(list)
     for x, y in heights.keys() - held_out:
         remaining[x // 16, y // 16].append(heights[x, y])
-    errors = [(predicted[x, y] - heights[x, y], np.mean(remaining[x // 16, y // 16]) - heights[x, y]) for x, y in held_out]
+    errors = [
+        (predicted[x, y] - heights[x, y], np.mean(remaining[x // 16, y // 16]) - heights[x, y]) for x, y in held_out
+    ]
     own, of_mean = np.linalg.norm(np.reshape(errors, (-1, 2)), axis=0)
     assert own <= of_mean / 4
 
@@ -86,7 +94,9 @@ def test_held_out_heights_do_not_reach_the_predictions(made_up):
 
     honest = predictions(0)
     assert predictions(500) == honest
-    assert [row.predicted_m for row in honest] == pytest.approx([3 * row.cell_x + row.cell_y for row in honest], abs=1e-3)
+    assert [row.predicted_m for row in honest] == pytest.approx(
+        [3 * row.cell_x + row.cell_y for row in honest], abs=1e-3
+    )
 
 
 def test_nothing_is_predicted_without_any_known_height(made_up):

@@ -3,7 +3,7 @@
 import heapq
 import itertools
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -26,7 +26,9 @@ def passing(world):
 
 @pytest.fixture(scope="session")
 def unserved(world):
-    return Points(world.sql("SELECT id, lon, lat FROM verdicts WHERE lon IS NOT NULL AND NOT in_zone AND NOT near_grid"))
+    return Points(
+        world.sql("SELECT id, lon, lat FROM verdicts WHERE lon IS NOT NULL AND NOT in_zone AND NOT near_grid")
+    )
 
 
 @pytest.mark.job("site_spacing")
@@ -58,17 +60,7 @@ def test_allocation(rows, world, passing):
 
 @pytest.mark.job("new_substation_siting")
 def test_siting(rows, unserved):
-    cells = {(math.floor(8 * lon), math.floor(8 * lat)) for lon, lat in zip(unserved.lon, unserved.lat)}
-    centres = Points(((x, y), (x + 0.5) / 8, (y + 0.5) / 8) for x, y in cells if x < 1440 and y < 720)
-    reach, left, expected = defaultdict(set), set(range(len(unserved.ids))), []
-    for site, centre, _ in zip(*unserved.pairs(30_000, centres)):
-        reach[centres.ids[centre]].add(site)
-    for pick_no in range(1, 11):
-        best = min(centres.ids, key=lambda cell: -len(reach[cell] & left), default=None)
-        if gained := reach[best] & left:
-            left -= gained
-            expected.append((pick_no, *best, len(gained), len(left)))
-    assert_same_rows(rows, expected)
+    assert_same_rows(rows, sequential.siting(unserved, 30_000, 10, 8))
 
 
 @pytest.mark.job("connection_routing")
@@ -85,17 +77,22 @@ def test_routing(rows, world, passing):
         return float(geometry.geodesic(0, (y + 0.5) / 128, east / 128, (y + north + 0.5) / 128))
 
     # Around a pole millions of cells lie within the limit, which is too many for this search.
-    targets = world.sql("SELECT 0::DOUBLE, floor(128 * lon)::INT, floor(128 * lat)::INT FROM stations WHERE abs(lat) < 85")
+    targets = world.sql(
+        "SELECT 0::DOUBLE, floor(128 * lon)::INT, floor(128 * lat)::INT FROM stations WHERE abs(lat) < 85"
+    )
     queue, costs = sorted(map(tuple, targets)), {}
     while queue:
         cost, x, y = heapq.heappop(queue)
-        if (x, y) in costs or cost > 45_000 or abs(x) > 180 * 128 or blocked_in_tile(x // 128, y // 128)[x % 128][y % 128]:
+        is_blocked = abs(x) > 180 * 128 or blocked_in_tile(x // 128, y // 128)[x % 128][y % 128]
+        if (x, y) in costs or cost > 45_000 or is_blocked:
             continue
         costs[x, y] = cost
         for east, north in itertools.product((-1, 0, 1), repeat=2):
             if (x + east, y + north) not in costs:
                 heapq.heappush(queue, (cost + step_m(y, east, north), x + east, y + north))
-    starts = {site: (math.floor(128 * x), math.floor(128 * y)) for site, x, y in zip(passing.ids, passing.lon, passing.lat)}
+    starts = {
+        site: (math.floor(128 * x), math.floor(128 * y)) for site, x, y in zip(passing.ids, passing.lon, passing.lat)
+    }
     assert sorted(row.site_id for row in rows) == passing.ids
     temperate = [row for row in rows if abs(starts[row.site_id][1]) < 84 * 128]
     assert_same_rows(temperate, [(row.site_id, costs.get(starts[row.site_id])) for row in temperate])
@@ -104,10 +101,15 @@ def test_routing(rows, world, passing):
 @pytest.mark.job("grid_backbone_distance")
 def test_backbone_distance(rows, world):
     stations = {key for (key,) in world.sql("SELECT id FROM substations")}
-    lines = world.sql("SELECT from_id, to_id, length_m, voltage_kv FROM grid_lines WHERE length_m > 0 AND from_id <> to_id")
+    lines = world.sql(
+        "SELECT from_id, to_id, length_m, voltage_kv FROM grid_lines WHERE length_m > 0 AND from_id <> to_id"
+    )
     usable = [line for line in lines if {line.from_id, line.to_id} <= stations]
     backbone = {end for line in usable if (line.voltage_kv or 0) >= 400 for end in line[:2]}
-    routes = {key: (source, length, hops) for key, length, source, hops in sequential.routes([line[:3] for line in usable], backbone)}
+    routes = {
+        key: (source, length, hops)
+        for key, length, source, hops in sequential.routes([line[:3] for line in usable], backbone)
+    }
     assert_same_rows(rows, [(key, *routes.get(key, [None] * 3)) for key in stations])
 
 

@@ -38,7 +38,9 @@ def test_overlay(rows, zones, municipalities):
     zone_areas, areas = ({key: common_area(edges) for key, edges in layer.items()} for layer in (zones, municipalities))
     close = [(a, b) for a in zones for b in municipalities if not boxes_apart(zones[a], municipalities[b])]
     shared = {(a, b): common_area(zones[a], municipalities[b]) for a, b in close}
-    assert_same_rows(rows, [(a, b, area / zone_areas[a], area / areas[b]) for (a, b), area in shared.items() if area > 1e-9])
+    assert_same_rows(
+        rows, [(a, b, area / zone_areas[a], area / areas[b]) for (a, b), area in shared.items() if area > 1e-9]
+    )
 
 
 @pytest.mark.job("municipality_overlaps")

@@ -12,11 +12,7 @@ from sitesieve.operators.ordering import numbered, require_key, with_next
 from sitesieve.operators.shortest_paths import shortest_routes
 from sitesieve.sources.layers import point_layer
 from tests.support import geometry, sequential
-from tests.support.world import assert_same_rows, collected
-
-
-def plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.support.world import assert_same_rows, collected, plan_of, session_like
 
 
 def test_only_a_table_measured_to_be_small_is_broadcast(spark):
@@ -25,7 +21,7 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark):
 
     def joined(items):
         table = session.range(10).withColumn("payload", F.array_repeat("id", items))
-        return plan(Lookup(table, ["id"]).join(session.range(100), ["id"]))
+        return plan_of(Lookup(table, ["id"]).join(session.range(100), ["id"]))
 
     assert "SortMergeJoin" not in joined(items=10)
     assert "SortMergeJoin" in joined(items=1000)
@@ -33,11 +29,10 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(shuffling, how):
-    session = shuffling.newSession()
-    for name, value in {**shuffling.conf.getAll, "spark.sql.adaptive.enabled": "false"}.items():
-        if name.startswith(("spark.sitesieve", "spark.sql.adaptive")):
-            session.conf.set(name, value)
-    probe = session.range(3000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.nullif(F.col("id"), F.lit(1))))
+    session = session_like(shuffling, {"spark.sql.adaptive.enabled": "false"})
+    probe = session.range(3000).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.nullif(F.col("id"), F.lit(1)))
+    )
     table = session.range(40).select((F.col("id") % 20).alias("key"), F.col("id").alias("value"))
     joined = Lookup(table, ["key"]).join(probe, ["id"], how)
     assert_same_rows(collected(joined), collected(probe.join(table, "key", how)))
@@ -88,7 +83,11 @@ def test_routes_cross_blocks_and_break_ties_by_source_then_hops(spark):
 def test_allocation_equals_the_sequential_rule_when_blocks_compete_for_a_crowd(spark):
     random_ = random.Random(3)
     links = [(float(point // 7 + random_.randrange(9)), point, target) for point in range(2000) for target in range(4)]
-    targets = point_layer(spark.createDataFrame([(key, 20.0 * (key // 3), 0.0) for key in range(4)], ["target", "lon", "lat"]))
-    found = allocate(spark.createDataFrame(links, "distance_m double, id long, target long"), "id", targets, "target", 400)
+    targets = point_layer(
+        spark.createDataFrame([(key, 20.0 * (key // 3), 0.0) for key in range(4)], ["target", "lon", "lat"])
+    )
+    found = allocate(
+        spark.createDataFrame(links, "distance_m double, id long, target long"), "id", targets, "target", 400
+    )
     expected = [(point, *grant) for point, grant in sequential.allocation(links, 400).items()]
     assert_same_rows(collected(found.select("id", "target", "distance_m")), expected)

@@ -34,12 +34,16 @@ def sites(spark):
 
 @pytest.fixture
 def substations(spark):
-    return substations_of(spark, (1, "West", 21.230, -28.460), (2, "South", 23.990, -30.640), (3, "East", 24.770, -28.730))
+    return substations_of(
+        spark, (1, "West", 21.230, -28.460), (2, "South", 23.990, -30.640), (3, "East", 24.770, -28.730)
+    )
 
 
 @pytest.fixture
 def zones(spark):
-    return polygon_layer(spark.createDataFrame([(1, "Park", polygon_wkt(box(20, -28.8, 21, -28)))], ["zone_id", "exclusion_zone", "wkt"]))
+    return polygon_layer(
+        spark.createDataFrame([(1, "Park", polygon_wkt(box(20, -28.8, 21, -28)))], ["zone_id", "exclusion_zone", "wkt"])
+    )
 
 
 def test_the_screening_report_by_verdict_and_name(spark, sites, substations, zones):
@@ -90,8 +94,12 @@ def test_without_a_located_substation_every_site_gets_the_lowest_id(spark, sites
 
 
 def test_one_distance_three_ways(sites, substations):
-    assert collected(reports.named_pair_distance(sites, substations, "River", "West")) == [(1, 1, 0.0286, 2873.0, 2871.8)]
+    assert collected(reports.named_pair_distance(sites, substations, "River", "West")) == [
+        (1, 1, 0.0286, 2873.0, 2871.8)
+    ]
 
 
 def test_a_repeated_or_unknown_name_has_no_distance(sites, substations):
-    assert collected(reports.named_pair_distance(sites.union(sites), substations, "River", "west")) == [(2, 0, None, None, None)]
+    assert collected(reports.named_pair_distance(sites.union(sites), substations, "River", "west")) == [
+        (2, 0, None, None, None)
+    ]

@@ -50,7 +50,9 @@ def outcomes(request, spark, tmp_path_factory):
     interruptions, write = {}, StoredTable._write
 
     def interruptible_write(table, *arguments):
-        due = [place for place in list(interruptions) if table.path.startswith(place[0]) and table.path.endswith(place[1])]
+        due = [
+            place for place in list(interruptions) if table.path.startswith(place[0]) and table.path.endswith(place[1])
+        ]
         moment = interruptions.pop(due[0]) if due else None
         written = None if moment == "before" else write(table, *arguments)
         if moment:
@@ -60,7 +62,10 @@ def outcomes(request, spark, tmp_path_factory):
     selected = [item.callspec.params["job"] for item in request.session.items if "outcomes" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         patch.setattr(StoredTable, "_write", interruptible_write)
-        yield {job: pool.submit(run_in_instalments, spark, tmp_path_factory.mktemp("job"), job, interruptions) for job in selected}
+        yield {
+            job: pool.submit(run_in_instalments, spark, tmp_path_factory.mktemp("job"), job, interruptions)
+            for job in selected
+        }
 
 
 @pytest.mark.parametrize("job", [job for job in STATEFUL if not job.endswith("rescreen")])
@@ -69,10 +74,14 @@ def test_instalments_and_interruptions_do_not_change_the_result(outcomes, job):
     assert_same_rows(rows, world.stated(job).rows)
 
 
-@pytest.mark.parametrize(("job", "table"), [("incremental_rescreen", "site_verdicts"), ("zone_change_rescreen", "zone_verdicts")])
+@pytest.mark.parametrize(
+    ("job", "table"), [("incremental_rescreen", "site_verdicts"), ("zone_change_rescreen", "zone_verdicts")]
+)
 def test_stored_verdicts_end_up_as_a_full_screening_would(outcomes, job, table):
     world, flipped_by_rerun = outcomes[job].result()
-    verdicts = dict(world.sql("SELECT id, verdict FROM verdicts")) | {row.site_id: row.new_verdict for row in world.stated(job).rows}
+    verdicts = dict(world.sql("SELECT id, verdict FROM verdicts")) | {
+        row.site_id: row.new_verdict for row in world.stated(job).rows
+    }
     stored = world.store(job).state(table).read().select("site_id", "verdict").dropna()
     assert_same_rows(collected(stored), [(site, verdict) for site, verdict in verdicts.items() if verdict])
     assert flipped_by_rerun == []
@@ -89,11 +98,22 @@ def test_loading_again_replaces_the_layers_and_a_bad_key_stops_the_load(made_up)
     assert collected(broken.store("layers_load").layer("substations").read()) == [(3, "new", None)]
 
 
+def test_merging_the_same_edition_again_leaves_the_layer_as_it_is(made_up):
+    world, job = made_up(**awkward.tables()), "boundary_edition_merge"
+    layer = world.store(job).layer("merged_municipalities")
+    assert {row.outcome for row in world.run(job).rows} == {"added", "retired", "renamed", "kept"}
+    merged = collected(layer.read())
+    assert {row.outcome for row in world.run(job).rows} == {"kept"}
+    assert_same_rows(collected(layer.read()), merged)
+
+
 def test_a_stream_without_files_has_an_empty_result_and_takes_up_later_ones(spark, tmp_path):
     world = World(spark, write_tables(tmp_path / "tables"), tmp_path)
     world.folder = tmp_path / "feeds"
     (world.folder / "site_uploads.parquet").mkdir(parents=True)
     assert world.run("stream_upload_intake").rows == []
     for key in range(3):
-        write_table(world.folder / "site_uploads.parquet" / f"{key}.parquet", "site_uploads", [(key, 9, None, None, None, None)])
+        write_table(
+            world.folder / "site_uploads.parquet" / f"{key}.parquet", "site_uploads", [(key, 9, None, None, None, None)]
+        )
     assert world.run("stream_upload_intake", files_per_batch=2).rows == [(9, 3, 3, 0, 3)]

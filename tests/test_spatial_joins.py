@@ -12,6 +12,7 @@ from sitesieve.operators.nearest import nearest_join
 from sitesieve.operators.probing import Probe
 from sitesieve.operators.proximity import NearbyIndex, RadiusIndex
 from sitesieve.operators.selection import spaced_selection
+from sitesieve.operators.siting import best_cells
 from sitesieve.operators.spacing import nearest_other
 from sitesieve.sources.layers import point_layer, polygon_layer
 from tests.support import geometry, sequential
@@ -54,7 +55,9 @@ def test_nearest_join_is_exact_for_far_points_and_crowded_spots(spark):
     targets = scatter(4, (24.03, -29.03, 0.004, 600), (24.03, -29.03, 0, 40), (20, -25, 5, 50), (179, 0, 0.5, 4))
     sites, stations = layer(spark, points), layer(spark, targets, "target")
     in_metres = nearest_by_brute_force(points, targets, 3, geometry.geodesic)
-    assert_same_rows(collected(nearest_join(sites, "id", stations, "target", 3).select("id", "rank", "target")), in_metres)
+    assert_same_rows(
+        collected(nearest_join(sites, "id", stations, "target", 3).select("id", "rank", "target")), in_metres
+    )
 
     in_degrees = nearest_by_brute_force(points, targets, 1, lambda x1, y1, x2, y2: np.hypot(x1 - x2, y1 - y2))
     found = nearest_join(sites, "id", stations, "target", metric=PLANAR)
@@ -64,45 +67,84 @@ def test_nearest_join_is_exact_for_far_points_and_crowded_spots(spark):
     assert sorted(key for (key,) in collected(reached)) == sorted(set(points.pairs(30_000, targets)[0]))
 
 
+@pytest.mark.parametrize(("radius_m", "count"), [(30_000, 1), (60_000, 2), (900_000, 1)])
+def test_the_nearest_in_range_at_the_poles_and_across_the_meridian(spark, radius_m, count):
+    points, targets = scatter(12, *EVERYWHERE), scatter(13, *EVERYWHERE)
+    in_range = set(zip(*points.pairs(radius_m, targets)[:2]))
+    nearest = nearest_by_brute_force(points, targets, count, geometry.geodesic)
+    found = NearbyIndex(layer(spark, targets, "target"), "target", radius_m, count).nearest(layer(spark, points), "id")
+    expected = [(point, rank, target) for point, rank, target in nearest if (point, target) in in_range]
+    assert_same_rows(collected(found.select("id", "rank", "target")), expected)
+
+
+def test_siting_looks_beyond_the_first_contenders_when_one_crowd_supplies_them_all(spark):
+    points = scatter(14, (24, -29, 0.15, 1500), (30, -20, 0.1, 20), (31, -25, 0.1, 10))
+    picks = best_cells(layer(spark, points), "id", 30_000, picks=2, cells_per_degree=64)
+    assert_same_rows(collected(picks), sequential.siting(points, 30_000, 2, 64))
+
+
 def test_containment_is_exact_on_a_lattice_of_tangled_polygons(either_way):
     random = np.random.default_rng(5)
     texts = []
     for size in [4, 4, 8, 8, 16, 16, 64, 512]:
-        shell, hole = ((random.integers(-size, size, (corners, 2)) / 16).tolist() for corners in (random.integers(3, 60), 4))
+        shell, hole = (
+            (random.integers(-size, size, (corners, 2)) / 16).tolist() for corners in (random.integers(3, 60), 4)
+        )
         texts += [polygon_wkt([*shell, shell[0]], [*hole, hole[0]]), polygon_wkt([*shell, shell[0]][::-1])]
-    lattice = Points((at, *position) for at, position in enumerate((np.indices((65, 65)).reshape(2, -1).T / 32 - 1).tolist()))
+    lattice = Points(
+        (at, *position) for at, position in enumerate((np.indices((65, 65)).reshape(2, -1).T / 32 - 1).tolist())
+    )
     index = PolygonIndex(polygon_layer(either_way.createDataFrame(list(enumerate(texts)), "shape long, wkt string")))
     held = [geometry.inside(geometry.edges_of(text), lattice.lon, lattice.lat) for text in texts]
-    assert_same_rows(collected(index.containing(layer(either_way, lattice), "id").select("shape", "id")), np.argwhere(held).tolist())
+    assert_same_rows(
+        collected(index.containing(layer(either_way, lattice), "id").select("shape", "id")), np.argwhere(held).tolist()
+    )
 
 
 def test_edges_vertices_and_holes_are_outside(spark):
-    index = PolygonIndex(polygon_layer(spark.createDataFrame([(1, polygon_wkt(box(0, 0, 4, 4), box(1, 1, 3, 3)))], ["shape", "wkt"])))
+    index = PolygonIndex(
+        polygon_layer(spark.createDataFrame([(1, polygon_wkt(box(0, 0, 4, 4), box(1, 1, 3, 3)))], ["shape", "wkt"]))
+    )
     points = layer(spark, Points([(1, 0.5, 1), (2, 2, 2), (3, 1, 2), (4, 4, 4), (5, 2, 0), (6, 5, 0)]))
-    assert sorted(collected(index.covering(points, "id").select("id", "on_ring"))) == [(1, False), (3, True), (4, True), (5, True)]
+    assert sorted(collected(index.covering(points, "id").select("id", "on_ring"))) == [
+        (1, False),
+        (3, True),
+        (4, True),
+        (5, True),
+    ]
 
 
 def test_boxes_of_any_size_meet_once(either_way):
     random = np.random.default_rng(6)
     corners = random.integers(-40, 40, (150, 2)) / 16
     limits = np.hstack([corners, corners + random.choice([0, 1 / 16, 0.5, 3, 70], (150, 2))])
-    boxes = either_way.createDataFrame([(at, *row) for at, row in enumerate(limits.tolist())], ["id", "xmin", "ymin", "xmax", "ymax"])
+    boxes = either_way.createDataFrame(
+        [(at, *row) for at, row in enumerate(limits.tolist())], ["id", "xmin", "ymin", "xmax", "ymax"]
+    )
     meet = np.all((limits[:, None, :2] <= limits[:, 2:]) & (limits[:, :2] <= limits[:, None, 2:]), axis=2)
     found = BoxIndex(boxes, finest=0).meeting(boxes, "id").selectExpr("probe.id AS a", "found.id AS b")
     assert_same_rows(collected(found), np.argwhere(meet).tolist())
-    once = BoxIndex(boxes).pairs(["id"]).selectExpr("least(probe.id, found.id) AS a", "greatest(probe.id, found.id) AS b")
+    once = BoxIndex(boxes).pairs(["id"]).selectExpr(
+        "least(probe.id, found.id) AS a", "greatest(probe.id, found.id) AS b"
+    )
     assert_same_rows(collected(once), np.argwhere(np.triu(meet)).tolist())
 
 
 def test_dense_spots_are_linked_only_if_two_of_their_points_are(spark):
-    spots = [(24 + row / 10 + side * gap, -29 + side * gap, 0.0001, 60) for row, gap in enumerate(np.linspace(0.00183, 0.0019, 8)) for side in (0, 1)]
+    spots = [
+        (24 + row / 10 + side * gap, -29 + side * gap, 0.0001, 60)
+        for row, gap in enumerate(np.linspace(0.00183, 0.0019, 8))
+        for side in (0, 1)
+    ]
     points = scatter(7, *spots, (180, 0, 0.004, 25), (0, 90, 0.003, 10))
     expected = sequential.clusters(points, 250)
     assert {60, 120} <= {size for *_, size in expected}
     assert_same_rows(collected(neighbours.chain_clusters(layer(spark, points), "id", 250)), expected)
 
 
-@pytest.mark.parametrize("spots", [[(1, 2, 0, 1)], [(-100, 40, 0, 1), (70, -20, 0, 1)], [*EVERYWHERE, (24, -29, 1e-5, 300)]])
+@pytest.mark.parametrize(
+    "spots", [[(1, 2, 0, 1)], [(-100, 40, 0, 1), (70, -20, 0, 1)], [*EVERYWHERE, (24, -29, 1e-5, 300)]]
+)
 def test_nearest_other_point(spark, spots):
     points = scatter(8, *spots)
     sequential.assert_nearest_others(collected(nearest_other(layer(spark, points), "id")), points)
@@ -110,14 +152,18 @@ def test_nearest_other_point(spark, spots):
 
 def test_neighbour_counts_hold_in_a_dense_spot_at_a_pole_and_across_the_meridian(spark):
     points = scatter(9, (24, -29, 0.012, 1200), (180, 50, 0.012, 300), (0, -90, 0.012, 200), (60, -90, 0.012, 100))
-    sequential.assert_neighbour_counts(collected(neighbours.neighbour_counts(layer(spark, points), "id", 1000, 50)), points, 950, 1050)
+    sequential.assert_neighbour_counts(
+        collected(neighbours.neighbour_counts(layer(spark, points), "id", 1000, 50)), points, 950, 1050
+    )
 
 
 def test_selection_follows_a_chain_over_many_tiles_and_through_a_dense_spot(spark):
     crowd = scatter(10, (180, 10, 0.007, 1500), (0, 90, 0.02, 60))
     chain = [(-1000 + step, (179.5 + step * 0.003 + 180) % 360 - 180, 10.0) for step in range(330)]
     points = Points([*zip(crowd.ids, crowd.lon, crowd.lat), *chain])
-    assert_same_rows(collected(spaced_selection(layer(spark, points), "id", 500)), sequential.spaced_selection(points, 500))
+    assert_same_rows(
+        collected(spaced_selection(layer(spark, points), "id", 500)), sequential.spaced_selection(points, 500)
+    )
 
 
 @pytest.mark.parametrize("spots", [[(1, 2, 0, 5), (3, 4, 0, 1)], [(1, 2, 1e-6, 30)], [(0, 0, 0, 400), *EVERYWHERE]])

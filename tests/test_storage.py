@@ -3,7 +3,6 @@
 import csv
 import datetime
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,23 +11,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sitesieve import cli
-from sitesieve.runtime import shared_folder
 from sitesieve.sources import shapefile_records
 from sitesieve.sources.csv_export import read_csv, write_csv
 from sitesieve.sources.shapefile import Delivery, read_files
 from sitesieve.sources.store import StoredTable
 from tests.support import awkward, shapefiles
 from tests.support.geometry import box
-from tests.support.world import assert_same_rows, collected
+from tests.support.world import assert_same_rows, collected, session_like
 
 
 @pytest.fixture
 def many_files(spark):
     """A session that keeps small results in many partitions, as large ones would be."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    return session
+    return session_like(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
 
 
 def ids(table, **options):
@@ -38,7 +33,9 @@ def ids(table, **options):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path)).replace(spark.range(3))
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop")).alias("id")))
+        table.replace(
+            spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+        )
     assert ids(StoredTable(spark, str(tmp_path))) == [0, 1, 2]
     assert ids(table.append(spark.range(5, 6))) == [0, 1, 2, 5]
     assert ids(table.replace(table.read().where("id > 1"))) == [2, 5]
@@ -51,12 +48,6 @@ def test_a_replayed_batch_is_skipped_and_sees_the_table_as_before(spark, tmp_pat
     assert (ids(table), ids(table, before_batch=2)) == ([1, 2], [1])
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
 def test_csv_files_keep_order_and_text_for_spark_and_for_other_readers(many_files, tmp_path):
     rows = list(enumerate([*awkward.NAMES, "\r", "\t", " ", "name", "﻿x", "a\\", '"', "\0"]))
     write_csv(many_files.createDataFrame([(99, "stale")], "no long, name string"), str(tmp_path))
@@ -71,7 +62,9 @@ def test_csv_files_keep_order_and_text_for_spark_and_for_other_readers(many_file
 
 
 def test_a_window_read_skips_most_of_a_clustered_layer(made_up, many_files):
-    world = made_up(candidate_sites=[(key, None, None, 20 + key * 37 % 64 / 8, -32 + key * 11 % 61 / 8) for key in range(3904)])
+    world = made_up(
+        candidate_sites=[(key, None, None, 20 + key * 37 % 64 / 8, -32 + key * 11 % 61 / 8) for key in range(3904)]
+    )
     world.spark = many_files
     result = world.run("layer_cluster", west=21.0, south=-31.0, east=21.2, north=-30.8)
     assert len(result.rows) == 4 and "GreaterThanOrEqual(geom.x,21.0)" in result.plan
@@ -96,9 +89,13 @@ def test_a_shape_record_written_out_by_hand():
 
 def test_a_folder_of_shapefiles_brings_its_own_attributes_and_encoding(spark, tmp_path):
     fields = [("NAME", "C", 8), ("AREA", "F", 8), ("OPEN", "L", 1), ("SINCE", "D", 8), ("COUNT", "N", 4)]
-    table = shapefiles.dbf_bytes([{"NAME": "Ñu", "AREA": 1.5, "OPEN": "y", "SINCE": 20240229, "COUNT": "****"}], fields, "cp1252")
+    table = shapefiles.dbf_bytes(
+        [{"NAME": "Ñu", "AREA": 1.5, "OPEN": "y", "SINCE": 20240229, "COUNT": "****"}], fields, "cp1252"
+    )
     rings = [box(27.1, -28.9, 27.2, -28.8), box(25, -29, 26, -28)[::-1], box(27, -29, 28, -28)[::-1]]
-    for path, content in shapefiles.file_set("one", [({}, rings)], dbf=table, cpg=b"1252\n", prj=b"WGS_1984_UTM_Zone_35S"):
+    for path, content in shapefiles.file_set(
+        "one", [({}, rings)], dbf=table, cpg=b"1252\n", prj=b"WGS_1984_UTM_Zone_35S"
+    ):
         (tmp_path / path).write_bytes(content)
     [feature] = collected(Delivery(read_files(spark, str(tmp_path)), encoding=None).features())
     assert feature[2:7] == ("Ñu", 1.5, True, datetime.date(2024, 2, 29), None)

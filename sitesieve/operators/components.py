@@ -63,6 +63,20 @@ def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) ->
     return labels
 
 
+def with_more_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of ``connected_components`` after further links, which are followed between whole components."""
+    between = with_end_components(links, labels).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    merged = connected_components(between)
+    renamed = Lookup(merged.toDF("component", "into"), ["component"]).join(labels, ["node"], "left")
+    others = renamed.where("into IS NULL OR node != component").select("node", F.coalesce("into", "component"))
+    return checkpoint(merged.union(others))
+
+
+def with_end_components(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the components of each link's ends as ``of_a`` and ``of_b``."""
+    return with_component(with_component(links, "a", labels, "of_a"), "b", labels, "of_b")
+
+
 def with_component(rows: DataFrame, node: str, labels: DataFrame, name: str = "component") -> DataFrame:
     """Add the component of each row's node; a node without a label is its own component."""
     known = labels.select(F.col("node").alias(node), F.col("component").alias(name))

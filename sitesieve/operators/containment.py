@@ -29,7 +29,6 @@ _MAX_BANDS = 64
 # The shared grid is refined until a cell is about this many times as wide as the average polygon.
 _POLYGONS_PER_CELL_SIDE = 3
 
-_EXTENT = "greatest(geom.xmax - geom.xmin, geom.ymax - geom.ymin, 1e-6)"
 _REACHES_BAND = "filter(_edges, e -> if(e.y1 < _south, e.y2 >= _south, e.y1 <= _north OR e.y2 <= _north))"
 _IN_BAND = "_south <= _y AND _y < _north AND _xmin <= _x AND _x <= _xmax"
 
@@ -117,11 +116,12 @@ class PolygonIndex(CellIndex):
 
     def __init__(self, polygons: DataFrame, by: Sequence[str] = ()) -> None:
         kept = attributes(polygons)
+        width, height = F.expr("geom.xmax - geom.xmin"), F.expr("geom.ymax - geom.ymin")
         outlines, sizes = measured(
             mapped(polygons) if kept else distinct_shapes(polygons).drop("copies"),
             vertices=F.sum(F.size(vertices(F.col("geom.parts")))),
-            mean_extent=F.avg(F.expr(_EXTENT)),
-            box_area=F.sum(F.expr(_EXTENT) ** 2),
+            mean_extent=F.avg(F.greatest(width, height, F.lit(1e-6))),
+            box_area=F.sum(width * height),
         )
         wanted = max(SHARED_GRID.cells_per_degree, 1 / (_POLYGONS_PER_CELL_SIDE * (sizes["mean_extent"] or 1)))
         grid = affordable_grid(wanted, sizes["vertices"], sizes["box_area"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,23 +30,25 @@ _LATITUDE_SHARE = 1 / 400
 _GOLDEN_RATIO = 0.6180339887498949
 _TRAPEZOID_FIELDS = ("south", "north", "west0", "west1", "east0", "east1", "slab_area")
 
+# Cells of a quarter of a degree, in which a transect is listed only a few times.
+_TRANSECT_LEVEL = 1
 
-def _trapezoids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _trapezoids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The trapezoids of each band, with the ``slab_area`` of all that lie side by side with them."""
     for batch in batches:
-        found = []
-        for band, flat_edges in zip(batch["band"], batch["edges"]):
-            pieces = common_trapezoids(band, flat_edges)
-            slab = np.unique(pieces.south, return_inverse=True)[1]
-            found.append(np.column_stack([*pieces, np.bincount(slab, pieces.areas)[slab]])[pieces.areas > 0])
-        owners = np.repeat(batch["owner"].to_numpy(), [len(rows) for rows in found])
-        yield pd.DataFrame(np.concatenate(found), columns=_TRAPEZOID_FIELDS).assign(owner=owners)
+        pieces = common_trapezoids(batch["ymin"].to_numpy(), batch["ymax"].to_numpy(), batch["edges"])
+        slab = np.unique(pieces.row + 1j * pieces.south, return_inverse=True)[1]
+        values = (pieces.south, pieces.north, *pieces.west.T, *pieces.east.T, np.bincount(slab, pieces.areas)[slab])
+        columns = {name: pa.array(column, pa.float64()) for name, column in zip(_TRAPEZOID_FIELDS, values)}
+        yield pa.record_batch({"owner": batch["owner"].take(pieces.row), **columns}).filter(pieces.areas > 0)
 
 
 def transects(polygons: DataFrame, key: str) -> DataFrame:
     """The transects of every polygon with an area: ``key``, ``transect``, a box, and a ``weight`` that sums to 1."""
     schema = ", ".join(["owner long", *(f"{name} double" for name in _TRAPEZOID_FIELDS)])
-    banded = bands(polygons, key).select(F.col(key).alias("owner"), "band", "edges")
-    pieces = checkpoint(banded.mapInPandas(_trapezoids, schema))
+    banded = bands(polygons, key).select(F.col(key).alias("owner"), "ymin", "ymax", "edges")
+    pieces = checkpoint(banded.mapInArrow(_trapezoids, schema))
     south, north, west0, west1, east0, east1, slab_area = map(F.col, _TRAPEZOID_FIELDS)
     totals = pieces.groupBy("owner").agg(F.sum((east0 + east1 - west0 - west1) / 2 * (north - south)).alias("area"))
     steps, rise = F.col("steps"), (F.col("step") - 0.5) / F.col("steps")
@@ -79,7 +81,7 @@ def polygon_masks(lines: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
     """For each ``transect`` near a polygon, the ``mask`` of its probes that are inside any."""
     # The probes' rays run east, so a run matters to all of the polygon's box that lies west of it.
     shadows = runs(polygons.select(key, F.col("geom.xmin").alias("west"), "geom")).withColumn("xmin", F.col("west"))
-    close = BoxIndex(shadows, finest=2).meeting(lines, "transect")
+    close = BoxIndex(shadows, finest=_TRANSECT_LEVEL).meeting(lines, "transect")
     x1, y1, x2, y2 = map(F.col, ENDS)
     lat = F.col("ymin")
     opened = close.select("probe.*", F.col(f"found.{key}").alias("cover"), F.inline("found.edges"))
@@ -94,11 +96,12 @@ def circle_masks(lines: DataFrame, centres: DataFrame, radius_m: float) -> DataF
     circles = boxes_around(centres.select("geom").distinct(), radius_m).withColumns(place_columns("geom", "centre"))
     circles = circles.withColumn("centre_lon", lon + F.col("wrap")).drop("geom", "wrap")
     placed = lines.withColumn("geom", point(F.col("xmin"), F.col("ymin"))).withColumns(place_columns("geom", "line"))
-    close = BoxIndex(circles, cells_across=4, finest=2).meeting(placed, "transect")
+    close = BoxIndex(circles, cells_across=4, finest=_TRANSECT_LEVEL).meeting(placed, "transect")
     close = close.select("probe.*", *(f"found.{name}" for name in place_names("centre")))
     # Solve the chord formula for the difference in longitude at which the transect leaves the circle.
     spare = chord_of(radius_m) ** 2 - F.expr("pow(line_r - centre_r, 2) + pow(line_z - centre_z, 2)")
-    half_width = F.degrees(2 * F.asin(F.sqrt(F.least(spare / F.expr("4 * line_r * centre_r"), F.lit(1.0)))))
+    sine = F.sqrt(F.least(spare / F.expr("4 * line_r * centre_r"), F.lit(1.0)))
+    half_width = F.degrees(2 * F.asin(sine))
     cut = close.where(spare > 0).withColumn("half_width", half_width)
     mask = _west_of(lon + F.col("half_width")).bitwiseXOR(_west_of(lon - F.col("half_width")))
     return cut.groupBy("transect").agg(F.bit_or(mask).alias("mask"))

@@ -12,9 +12,9 @@ from sitesieve.functions.geodesy import MAX_METRES_PER_DEGREE
 from sitesieve.functions.geometry import mapped, point
 from sitesieve.functions.grids import SurfaceGrid
 from sitesieve.functions.values import computed_once
-from sitesieve.operators.components import connected_components, with_component
+from sitesieve.operators.components import connected_components, with_end_components, with_more_links
 from sitesieve.operators.lookup import Lookup, with_group_totals
-from sitesieve.runtime import checkpoint, shuffle_width, spread
+from sitesieve.runtime import checkpoint, measured, shuffle_width, spread
 
 # Bundles are split 8 by 8, or straight into squares of under a nanometre if none has more points than that.
 _SPLIT = 8
@@ -48,7 +48,7 @@ def neighbour_counts(points: DataFrame, key: str, radius_m: float, tolerance_m:
     spots = SurfaceGrid(0.999 * tolerance_m / math.sqrt(2))
     located = mapped(points).select(key, spots.cell("geom").alias("spot"))
     weighted = located.groupBy("spot").count().withColumn("geom", spots.centre("spot"))
-    pairs = _thinned_pairs(weighted, radius_m, cell_m=radius_m)
+    pairs = _thinned_pairs(weighted, radius_m, cell_m=3 * radius_m)
     totals = pairs.groupBy("cell", "spot_b").agg(F.sum("count") - 1).drop("cell").toDF("spot", "neighbours")
     return Lookup(totals, ["spot"]).join(located, [key]).drop("spot")
 
@@ -104,14 +104,13 @@ def chain_clusters(points: DataFrame, key: str, radius_m: float) -> DataFrame:
     links, unproven = _judged(samples.where("node < node_b"), radius_m)
     labels = connected_components(links)
     while True:
-        labelled = with_component(with_component(unproven, "a", labels, "of_a"), "b", labels, "of_b")
-        doubtful = checkpoint(labelled.where("of_a != of_b"))
-        fullest = doubtful.agg(F.max("points")).first()[0]
-        if fullest is None:
+        apart = with_end_components(unproven, labels).where("of_a != of_b")
+        doubtful, bundles = measured(apart, fullest=F.max("points"))
+        if bundles["fullest"] is None:
             break
-        finer_scale = _FINEST_SCALE if fullest <= _SPLIT**2 else scale * _SPLIT
+        finer_scale = _FINEST_SCALE if bundles["fullest"] <= _SPLIT**2 else scale * _SPLIT
         links, unproven = _judged(_closer_pairs(doubtful, located, key, scale, finer_scale), radius_m)
-        labels, scale = connected_components(links.union(labels)), finer_scale
+        labels, scale = with_more_links(labels, links), finer_scale
 
     linked = Lookup(labels, ["node"]).join(located, [key], "left")
     labelled = checkpoint(linked.select(key, F.coalesce("component", "node").alias("component")))

@@ -6,16 +6,15 @@ on by many tasks and never copied whole. Within one band, a task sums trapezoids
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from sitesieve.functions.grids import spanned
 from sitesieve.functions.planar import ENDS, reversed_where
+from sitesieve.functions.trapezoids import common_trapezoids
 from sitesieve.operators.boxes import BoxIndex
 from sitesieve.operators.outlines import edges
 from sitesieve.runtime import checkpoint, spread
@@ -27,51 +26,12 @@ SLIVER_SQ_DEGREES = 1e-9
 
 # Cells of a quarter of a degree, so that a band is listed in one row of them.
 _BAND_LEVEL = 1
-_ROUNDING_DEGREES = 1e-12
-
-
-class Trapezoids(NamedTuple):
-    """Trapezoids with level tops and bottoms. ``west`` and ``east`` hold each side's x at the bottom and the top."""
-
-    south: np.ndarray
-    north: np.ndarray
-    west: np.ndarray
-    east: np.ndarray
-
-    @property
-    def areas(self) -> np.ndarray:
-        return (self.east - self.west).mean(axis=1) * (self.north - self.south)
-
-
-def common_trapezoids(band: int, *flat_edges: np.ndarray) -> Trapezoids:
-    """The part of a band that is inside all of some polygons, each given as its northward edges there."""
-    x1, y1, x2, y2 = np.concatenate(flat_edges).reshape(-1, 4).T
-    owner = np.repeat(np.arange(len(flat_edges)), [len(flat) // 4 for flat in flat_edges])
-    spans = np.clip([y1, y2], band / BANDS_PER_DEGREE, (band + 1) / BANDS_PER_DEGREE)
-    levels = np.unique(spans)
-    while True:
-        # List every edge in each slab between two levels, west to east. Where two swap places, add a level.
-        first, last = np.searchsorted(levels, spans)
-        edge = np.repeat(np.arange(len(owner)), last - first)
-        slab = np.arange(len(edge)) - np.repeat(np.cumsum(last - first) - last, last - first)
-        y = np.stack([levels[slab], levels[slab + 1]])
-        x = x1[edge] + (y - y1[edge]) / (y2 - y1)[edge] * (x2 - x1)[edge]
-        order = np.lexsort((x.sum(axis=0), slab))
-        x, y, widths = x[:, order], y[:, order], np.diff(x[:, order])
-        swapped = np.flatnonzero((np.diff(slab[order]) == 0) & (widths.min(axis=0) < -_ROUNDING_DEGREES))
-        share = widths[0, swapped] / (widths[0, swapped] - widths[1, swapped])
-        finer = np.union1d(levels, y[0, swapped] + np.clip(share, 0, 1) * (y[1, swapped] - y[0, swapped]))
-        if len(finer) == len(levels):
-            break
-        levels = finer
-    entered = np.bitwise_xor.accumulate(1 << owner[edge[order]])
-    inside = np.flatnonzero(entered == 2 ** len(flat_edges) - 1)
-    return Trapezoids(y[0, inside], y[1, inside], x[:, inside].T, x[:, inside + 1].T)
-
-
-@F.pandas_udf(DoubleType())
-def _common_area(band: pd.Series, *flat_edges: pd.Series) -> pd.Series:
-    return pd.Series([common_trapezoids(*row).areas.sum() for row in zip(band, *flat_edges)], dtype=float)
+
+
+@F.arrow_udf(DoubleType())
+def _common_area(south: pa.Array, north: pa.Array, *polygons: pa.Array) -> pa.Array:
+    pieces = common_trapezoids(south.to_numpy(), north.to_numpy(), *polygons)
+    return pa.array(np.bincount(pieces.row, pieces.areas, len(south)), pa.float64())
 
 
 def bands(polygons: DataFrame, key: str) -> DataFrame:
@@ -97,11 +57,12 @@ def bands(polygons: DataFrame, key: str) -> DataFrame:
 
 def areas(banded: DataFrame, key: str, name: str = "area") -> DataFrame:
     """The area of each polygon in ``bands``, in square degrees."""
-    return banded.groupBy(key).agg(F.sum(_common_area("band", "edges")).alias(name))
+    return banded.groupBy(key).agg(F.sum(_common_area("ymin", "ymax", "edges")).alias(name))
 
 
 def _shared_areas(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    common = _common_area("probe.band", "probe.edges", "found.edges")
+    south, north = F.greatest("probe.ymin", "found.ymin"), F.least("probe.ymax", "found.ymax")
+    common = _common_area(south, north, "probe.edges", "found.edges")
     level = pairs.where(F.col("probe.band") == F.col("found.band"))
     summed = level.groupBy(first, second).agg(F.sum(common).alias("common_area"))
     return summed.where(F.col("common_area") > SLIVER_SQ_DEGREES)

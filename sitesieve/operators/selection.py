@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,28 +29,25 @@ _MARGIN = 6
 _SHOWN_PER_CELL = 24
 
 
-def _select_in_tile(tile: pd.DataFrame, spacing_m: float) -> pd.DataFrame:
-    tile = tile.sort_values("id", ignore_index=True)
-    xyz = tile[["x", "y", "z"]].to_numpy()
+def _select_in_tile(tile: pa.Table, spacing_m: float) -> pa.Table:
+    """Go through a tile's points in order of id. A selected one blocks those in reach, an uncertain one taints them."""
+    longest_axis = max("xyz", key=lambda axis: np.ptp(tile[axis].to_numpy()))
+    tile = tile.sort_by(longest_axis)
+    xyz, along = np.column_stack([tile[axis] for axis in "xyz"]), tile[longest_axis].to_numpy()
     # The last point shown of a fuller cell stands for the hidden ones, which lie up to one spacing from it.
     stands_in = tile["rank"].to_numpy() > _SHOWN_PER_CELL
     reach = np.where(stands_in, 2 * spacing_m, chord_of(spacing_m))
-    along = xyz[:, np.ptp(xyz, axis=0).argmax()]
-    order = np.argsort(along)
-    first, last = np.searchsorted(along[order], [along - reach - 1, along + reach + 1])
-    in_order = xyz[order]
+    windows = list(map(slice, *np.searchsorted(along, [along - reach - 1, along + reach + 1]).tolist()))
 
     uncertain = stands_in | ~tile["is_surrounded"].to_numpy()
     blocked, selected = np.zeros((2, len(tile)), bool)
-    for index in range(len(tile)):
-        if blocked[index] and not stands_in[index]:
-            continue
-        window = slice(first[index], last[index])
-        offsets = in_order[window] - xyz[index]
-        near = order[window][np.einsum("ij,ij->i", offsets, offsets) <= reach[index] ** 2]
-        selected[index] = not uncertain[index]
-        (blocked if selected[index] else uncertain)[near] = True
-    return tile.loc[selected, ["id", "lon", "lat"]]
+    for at in np.argsort(tile["id"].to_numpy()).tolist():
+        if stands_in[at] or not blocked[at]:
+            offsets = xyz[windows[at]] - xyz[at]
+            selected[at] = not uncertain[at]
+            marks = blocked if selected[at] else uncertain
+            marks[windows[at]] |= np.vecdot(offsets, offsets) <= reach[at] ** 2
+    return tile.select(["id", "lon", "lat"]).filter(selected)
 
 
 def _certain_selections(undecided: DataFrame, spacing_m: float) -> DataFrame:
@@ -66,7 +63,7 @@ def _certain_selections(undecided: DataFrame, spacing_m: float) -> DataFrame:
         tiles.is_near(geom, "cell", (_MARGIN - 2) * spacing_m).alias("is_surrounded"),
     )
     by_tile = listed.repartition(shuffle_width(undecided.sparkSession), "cell").groupBy("cell")
-    chosen = by_tile.applyInPandas(lambda tile: _select_in_tile(tile, spacing_m), "id long, lon double, lat double")
+    chosen = by_tile.applyInArrow(lambda tile: _select_in_tile(tile, spacing_m), "id long, lon double, lat double")
     position = point(F.col("lon"), F.col("lat"))
     return checkpoint(chosen.distinct().select(F.col("id").alias("chosen"), position.alias("geom")))
 

@@ -52,8 +52,7 @@ def _listed_runs(shapes: DataFrame, reach_m: float) -> tuple[SquareGrid, DataFra
     xmin, ymin, xmax, ymax = (F.col(f"_{name}") for name in BOX)
     east, north = reach_in_degrees(F.greatest(-ymin, ymax), reach_m)
     boxed = runs(shapes).select(*attributes(shapes), *(F.col(name).alias(f"_{name}") for name in ("edges", *BOX)))
-    extent = F.greatest(xmax - xmin, ymax - ymin)
-    stored, sizes = measured(boxed, runs=F.count("*"), box_area=F.sum(extent**2))
+    stored, sizes = measured(boxed, runs=F.count("*"), box_area=F.sum((xmax - xmin) * (ymax - ymin)))
     wanted = min(SHARED_GRID.cells_per_degree, 1.5 * MAX_METRES_PER_DEGREE / reach_m)
     grid = affordable_grid(wanted, sizes["runs"], sizes["box_area"])
     west_end, east_end = F.greatest(xmin - east, F.lit(-180.0)), F.least(xmax + east, F.lit(180.0))

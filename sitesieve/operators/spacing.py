@@ -26,34 +26,39 @@ from sitesieve.runtime import checkpoint, shuffle_width
 # Up to this length, a chord and its geodesic differ by about a micrometre at most.
 _CHORD_IS_EXACT_M = 1000.0
 
+# In a batch of the usual size, sorted along one axis, a nearest neighbour is seldom more places away than this.
+_SHIFTS = 128
+
 _GUESSES = "id long, lon double, lat double, is_single boolean, guess long, chord double, first long, last long"
 
 
-def _nearest_in_batch(xyz: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each position looks both ways along the batch's longest axis for as long as a nearer one can still come."""
-    axis = np.ptp(xyz, axis=1).argmax()
-    order = np.argsort(xyz[axis])
-    xyz, nearest, chord_sq = xyz[:, order], np.arange(len(order)), np.full(len(order), np.inf)
-    for direction in (1, -1):
-        looking = other = np.arange(len(order))
-        while len(looking):
-            within = (0 <= other + direction) & (other + direction < len(order))
-            looking, other = looking[within], other[within] + direction
-            squares = (xyz[:, looking] - xyz[:, other]) ** 2
-            nearer = squares.sum(axis=0) < chord_sq[looking]
-            nearest[looking[nearer]], chord_sq[looking[nearer]] = other[nearer], squares[:, nearer].sum(axis=0)
-            hopeful = squares[axis] < chord_sq[looking]
-            looking, other = looking[hopeful], other[hopeful]
-    unsorted = np.argsort(order)
-    return order[nearest][unsorted], np.sqrt(chord_sq)[unsorted]
+def _nearest_along(xyz: np.ndarray, along: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest other of some positions that are sorted ``along`` one axis, and the chord to it."""
+    place = np.arange(len(along))
+    step, chord_sq = np.zeros_like(place), np.full(len(along), np.inf)
+    for shift in range(1, min(_SHIFTS, len(along))):
+        gaps_sq = ((xyz[:, shift:] - xyz[:, :-shift]) ** 2).sum(axis=0)
+        for looking, direction in ((slice(None, -shift), 1), (slice(shift, None), -1)):
+            step[looking][gaps_sq < chord_sq[looking]] = direction * shift
+            np.minimum(chord_sq[looking], gaps_sq, out=chord_sq[looking])
+    reach = np.sqrt(chord_sq) + 1e-6
+    first, last = np.searchsorted(along, [along - reach, along + reach])
+    for at in np.flatnonzero((place - first >= _SHIFTS) | (last - place > _SHIFTS)):
+        gaps_sq = ((xyz[:, first[at] : last[at]] - xyz[:, at, None]) ** 2).sum(axis=0)
+        gaps_sq[at - first[at]] = np.inf
+        step[at], chord_sq[at] = first[at] + gaps_sq.argmin() - at, gaps_sq.min()
+    return place + step, np.sqrt(chord_sq)
 
 
 def _guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nearest, chord = _nearest_in_batch(np.array([batch[axis].to_numpy() for axis in "xyz"]))
-        own = {name: batch[name] for name in ("id", "lon", "lat", "is_single")}
-        stretch = {name: pa.repeat(batch["curve"][at], len(chord)) for name, at in (("first", 0), ("last", -1))}
-        yield pa.record_batch({**own, "guess": batch["id"].take(nearest), "chord": chord, **stretch})
+        stretch = {name: pa.repeat(batch["curve"][at], len(batch)) for name, at in (("first", 0), ("last", -1))}
+        longest_axis = max("xyz", key=lambda axis: np.ptp(batch[axis].to_numpy()))
+        rows = batch.sort_by(longest_axis)
+        xyz = np.array([rows[axis].to_numpy() for axis in "xyz"])
+        nearest, chord = _nearest_along(xyz, rows[longest_axis].to_numpy())
+        own = {name: rows[name] for name in ("id", "lon", "lat", "is_single")}
+        yield pa.record_batch({**own, "guess": rows["id"].take(nearest), "chord": chord, **stretch})
 
 
 def _guesses(positions: DataFrame) -> DataFrame:

@@ -6,48 +6,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesieve.functions.geodesy import is_within, place_columns, short_geodesic
-from sitesieve.functions.geometry import mapped
+from sitesieve.functions.geometry import attributes, mapped
 from sitesieve.functions.grids import SurfaceGrid
 from sitesieve.functions.values import MICROS_PER_HOUR
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.merging import DELETE
-from sitesieve.runtime import checkpoint
+from sitesieve.runtime import counted
 from sitesieve.sources.layers import point_layer
 from sitesieve.sources.store import Store
 from sitesieve.streaming.feeds import FILES_PER_BATCH, distinct_site_changes, drain
 
+_SLOT = ["cell", "period"]
+_BUSY_CLAIMS = 64
+
+
+def _candidates(seekers: DataFrame, rivals: DataFrame) -> DataFrame:
+    """Each seeker with the rivals of other sites in its slot.
+
+    A site with many claims in one slot gets a ``lane`` of its own there, which only other sites look into. Its claims
+    are therefore never paired with each other.
+    """
+    per_site = rivals.groupBy(*_SLOT, F.col("rival_site_id").alias("busy_site")).count()
+    lanes = per_site.where(F.col("count") > _BUSY_CLAIMS).select(*_SLOT, "busy_site")
+    lanes, lane_count = counted(lanes.withColumn("lane", F.monotonically_increasing_id() + 1))
+
+    own_lanes = Lookup(lanes.withColumnRenamed("busy_site", "rival_site_id"), [*_SLOT, "rival_site_id"], lane_count)
+    placed = own_lanes.join(rivals, ["rival_change_id"], "left").fillna({"lane": 0})
+    visitors = Lookup(lanes, _SLOT, lane_count).join(seekers, ["change_id"]).where("busy_site != site_id")
+    looking = seekers.withColumn("lane", F.lit(0)).unionByName(visitors.drop("busy_site"))
+    return Lookup(placed, [*_SLOT, "lane"]).join(looking, ["change_id"]).where("site_id != rival_site_id")
+
 
 def competing_pairs(fresh: DataFrame, earlier: DataFrame, radius_m: float, window_micros: int) -> DataFrame:
     """The pairs of claims by different sites, close in space and time, of which at least one is ``fresh``.
 
-    A claim has ``change_id``, ``site_id``, ``micros`` and a point. Claims meet in slots of space and time. Sites
-    are matched up before their claims are, so the many edits of one busy site are never paired with each other.
+    A claim has ``change_id``, ``site_id``, ``micros`` and a point. Claims meet in slots of space and time.
     """
-    grid, micros, slot = SurfaceGrid(max(4 * radius_m, 1.0)), F.col("micros"), ["cell", "period"]
-    period_micros = max(4 * window_micros, 1)
+    grid, period_micros, micros = SurfaceGrid(max(4 * radius_m, 1.0)), max(4 * window_micros, 1), F.col("micros")
     periods = F.sequence(*(F.floor((micros + shift) / period_micros) for shift in (-window_micros, window_micros)))
-    seekers = grid.cover(fresh, radius_m).withColumn("period", F.explode(periods))
+    seekers = grid.cover(fresh.withColumns(place_columns("geom", "own")), radius_m)
     claims = fresh.withColumn("is_fresh", F.lit(True)).unionByName(earlier.withColumn("is_fresh", F.lit(False)))
     rivals = claims.select(
         grid.cell("geom").alias("cell"),
         F.floor(micros / period_micros).alias("period"),
-        *(F.col(name).alias(f"rival_{name}") for name in claims.columns),
+        *(F.col(name).alias(f"rival_{name}") for name in attributes(claims)),
+        *(value.alias(name) for name, value in place_columns("geom", "rival").items()),
     )
-    contests = seekers.select(*slot, "site_id").distinct().join(rivals.select(*slot, "rival_site_id").distinct(), slot)
-    contests = checkpoint(contests.where(F.col("site_id") != F.col("rival_site_id")))
-    challenged = Lookup(contests, [*slot, "rival_site_id"]).join(rivals, ["rival_change_id"])
-    candidates = Lookup(challenged, [*slot, "site_id"]).join(seekers, ["change_id"])
-
     is_first = F.col("change_id") < F.col("rival_change_id")
-    once = candidates.where(is_first | ~F.col("rival_is_fresh"))
-    timely = once.where(F.abs(micros - F.col("rival_micros")) <= window_micros)
-    placed = timely.withColumns(place_columns("geom", "own") | place_columns("rival_geom", "rival"))
-    return placed.where(is_within("own", "rival", radius_m)).select(
-        F.least("change_id", "rival_change_id").alias("change_a"),
-        F.greatest("change_id", "rival_change_id").alias("change_b"),
-        F.when(is_first, F.col("site_id")).otherwise(F.col("rival_site_id")).alias("site_a"),
-        F.when(is_first, F.col("rival_site_id")).otherwise(F.col("site_id")).alias("site_b"),
-        short_geodesic("own", "rival").alias("distance_m"),
+    return (
+        _candidates(seekers.withColumn("period", F.explode(periods)), rivals)
+        .where(is_first | ~F.col("rival_is_fresh"))
+        .where((F.abs(micros - F.col("rival_micros")) <= window_micros) & is_within("own", "rival", radius_m))
+        .select(
+            F.least("change_id", "rival_change_id").alias("change_a"),
+            F.greatest("change_id", "rival_change_id").alias("change_b"),
+            F.when(is_first, F.col("site_id")).otherwise(F.col("rival_site_id")).alias("site_a"),
+            F.when(is_first, F.col("rival_site_id")).otherwise(F.col("site_id")).alias("site_b"),
+            short_geodesic("own", "rival").alias("distance_m"),
+        )
     )
 
 

@@ -1,6 +1,7 @@
 """Distances, projections, text formats and rounding."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions import geodesy, rings, utm, wkt
 from sitesieve.functions.geometry import mapped, point
+from sitesieve.functions.trapezoids import common_trapezoids
 from sitesieve.functions.values import alphabetical, round_half_away
 from sitesieve.operators.nearest import GEODESIC
 from sitesieve.operators.ordering import sorted_by
-from sitesieve.operators.overlay import common_trapezoids
 from sitesieve.sources.layers import checked_polygons
 from tests.support import geometry
 from tests.support.geometry import box, polygon_wkt
@@ -174,4 +175,5 @@ def test_trapezoids_measure_the_overlap_of_self_crossing_rings(first, second):
     shapes = [geometry.edges_of(polygon_wkt([*ring, ring[0]])) / 64 for ring in (first, second)]
     northward = [np.where(edges[:, [1]] < edges[:, [3]], edges, np.roll(edges, 2, axis=1)).ravel() for edges in shapes]
     expected = 0 if geometry.boxes_apart(*shapes) else geometry.common_area(*shapes)
-    assert common_trapezoids(0, *northward).areas.sum() == pytest.approx(expected, abs=1e-14)
+    pieces = common_trapezoids(np.zeros(2), np.ones(2), pa.array(northward), pa.array(northward[::-1]))
+    assert np.bincount(pieces.row, pieces.areas, 2) == pytest.approx([expected] * 2, abs=1e-14)

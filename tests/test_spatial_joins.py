@@ -166,6 +166,11 @@ def test_selection_follows_a_chain_over_many_tiles_and_through_a_dense_spot(spar
     )
 
 
+def test_nearest_other_point_when_a_crowd_lies_between_in_every_direction_of_sorting(spark):
+    points = scatter(15, (24, -29, 0.0002, 1500), (24, -29, 0.02, 150))
+    sequential.assert_nearest_others(collected(nearest_other(layer(spark, points), "id")), points)
+
+
 @pytest.mark.parametrize("spots", [[(1, 2, 0, 5), (3, 4, 0, 1)], [(1, 2, 1e-6, 30)], [(0, 0, 0, 400), *EVERYWHERE]])
 def test_hubs_settle_and_none_is_empty(spark, spots):
     points = scatter(11, *spots)

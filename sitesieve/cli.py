@@ -37,6 +37,7 @@ def _argument_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
+        command.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             kind = str if option.default is None else type(option.default)
             flag = "--" + option.name.replace("_", "-")
@@ -48,7 +49,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named in the arguments, then save its result or show the first rows."""
     arguments = vars(_argument_parser().parse_args(argv))
     job, destination = arguments.pop("job"), arguments.pop("save")
-    result = job(session_builder(f"sitesieve {job.__name__}").getOrCreate(), **arguments)
+    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
+    spark = session_builder(f"sitesieve {job.__name__}").config(map=settings).getOrCreate()
+    result = job(spark, **arguments)
     if destination:
         result.write.parquet(destination)
     else:

@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from sitesieve.functions.values import computed_once
+from sitesieve.functions.values import computed_once, never_null
 
 # The two defining constants of WGS84.
 EQUATORIAL_RADIUS = 6378137.0
 FLATTENING = 1 / 298.257223563
 
 POLAR_RADIUS = EQUATORIAL_RADIUS * (1 - FLATTENING)
-_MEAN_RADIUS = (EQUATORIAL_RADIUS + POLAR_RADIUS) / 2
+MEAN_RADIUS = (EQUATORIAL_RADIUS + POLAR_RADIUS) / 2
 ECCENTRICITY_SQ = FLATTENING * (2 - FLATTENING)
 SECOND_ECCENTRICITY_SQ = ECCENTRICITY_SQ / (1 - ECCENTRICITY_SQ)
 
@@ -54,7 +54,7 @@ def _chord_squared(apart: Values, a_r: Values, a_z: Values, b_r: Values, b_z: Va
 
 def _bulge(chord_sq: Values | float, a_z: Values, b_z: Values) -> Values:
     """How much a short geodesic's square exceeds its chord's, given the ellipsoid's curvature there and that way."""
-    stretched = SECOND_ECCENTRICITY_SQ * (a_z - b_z) ** 2 + (chord_sq + chord_sq**2 * (1 / (15 * _MEAN_RADIUS**2)))
+    stretched = SECOND_ECCENTRICITY_SQ * (a_z - b_z) ** 2 + (chord_sq + chord_sq**2 * (1 / (15 * MEAN_RADIUS**2)))
     radius_sq = EQUATORIAL_RADIUS**2 + SECOND_ECCENTRICITY_SQ / (4 * (1 - ECCENTRICITY_SQ)) * (a_z + b_z) ** 2
     return stretched**2 / (12 * radius_sq)
 
@@ -69,17 +69,18 @@ def place_names(place: str) -> list[str]:
 
 @cache
 def _place_of(geom: str) -> tuple[Column, Column, Column]:
-    return F.col(f"{geom}.x"), *_parallel(F.col(f"{geom}.y"), F)
+    radius, height = _parallel(F.col(f"{geom}.y"), F)
+    return never_null(F.col(f"{geom}.x")), never_null(radius), never_null(height)
 
 
 def place_columns(geom: str, place: str) -> dict[str, Column]:
-    """The columns of a place, computed from a lon/lat point column."""
+    """The columns of a place, computed from a lon/lat point column. They mean nothing for a null point."""
     return dict(zip(place_names(place), _place_of(geom)))
 
 
 @cache
 def earth_centred(geom: str) -> tuple[Column, Column, Column]:
-    """Earth-centred ``x``, ``y`` and ``z`` of a lon/lat point column, in metres."""
+    """Earth-centred ``x``, ``y`` and ``z`` of a column of located points, in metres."""
     lon, r, z = _place_of(geom)
     return (r * F.cos(F.radians(lon))).alias("x"), (r * F.sin(F.radians(lon))).alias("y"), z.alias("z")
 
@@ -107,7 +108,7 @@ def short_geodesic(a: str, b: str) -> Column:
 
 def chord_of(length_m: float) -> float:
     """The chord under a short geodesic, at the Earth's mean curvature: within 0.4 mm at 30 km."""
-    return 2 * _MEAN_RADIUS * math.sin(length_m / (2 * _MEAN_RADIUS))
+    return 2 * MEAN_RADIUS * math.sin(length_m / (2 * MEAN_RADIUS))
 
 
 @cache
@@ -140,10 +141,13 @@ def _long_lengths(apart: np.ndarray, lat1: np.ndarray, lat2: np.ndarray) -> np.n
     Vincenty's iteration fails for nearly antipodal points, so the starting azimuth is found by bisection instead,
     in the arrangement for which Karney (2013) shows the longitude to rise with it.
     """
-    outer, inner = np.maximum(np.abs(lat1), np.abs(lat2)), np.minimum(np.abs(lat1), np.abs(lat2))
+    outer = np.maximum(np.abs(lat1), np.abs(lat2))
+    inner = np.minimum(np.abs(lat1), np.abs(lat2))
     start = -np.arctan((1 - FLATTENING) * np.tan(np.radians(outer)))
     end = np.arctan((1 - FLATTENING) * np.tan(np.radians(np.where(lat1 * lat2 > 0, -inner, inner))))
-    sin_start, cos_start, sin_end = np.sin(start), np.cos(start), np.sin(end)
+    sin_start = np.sin(start)
+    cos_start = np.cos(start)
+    sin_end = np.sin(end)
     widening = np.abs(np.sin(start + end) * np.sin(start - end))
 
     azimuth = np.full(apart.shape, np.pi / 2)
@@ -151,7 +155,9 @@ def _long_lengths(apart: np.ndarray, lat1: np.ndarray, lat2: np.ndarray) -> np.n
         sin_crossing, north_start = np.sin(azimuth) * cos_start, np.cos(azimuth) * cos_start
         north_end = np.sqrt(north_start**2 + widening)
         arc_start, arc_end = np.arctan2(sin_start, north_start), np.arctan2(sin_end, north_end)
-        arc, middle, tilt = arc_end - arc_start, np.cos(arc_start + arc_end), 1 - sin_crossing**2
+        arc = arc_end - arc_start
+        middle = np.cos(arc_start + arc_end)
+        tilt = 1 - sin_crossing**2
         c = FLATTENING / 16 * tilt * (4 + FLATTENING * (4 - 3 * tilt))
         lag = arc + c * np.sin(arc) * (middle + c * np.cos(arc) * (2 * middle**2 - 1))
         turned = np.arctan2(sin_crossing * sin_end, north_end) - np.arctan2(sin_crossing * sin_start, north_start)
@@ -160,7 +166,8 @@ def _long_lengths(apart: np.ndarray, lat1: np.ndarray, lat2: np.ndarray) -> np.n
 
     root = np.sqrt(1 + tilt * SECOND_ECCENTRICITY_SQ)
     k = (root - 1) / (root + 1)
-    stretch, b = (1 + k**2 / 4) / (1 - k), k * (1 - 3 * k**2 / 8)
+    stretch = (1 + k**2 / 4) / (1 - k)
+    b = k * (1 - 3 * k**2 / 8)
     third = b / 6 * middle * (4 * np.sin(arc) ** 2 - 3) * (4 * middle**2 - 3)
     excess = b * np.sin(arc) * (middle + b / 4 * (np.cos(arc) * (2 * middle**2 - 1) - third))
     # The longitude left over is made up at Clairaut's rate, which also settles lines along the equator.

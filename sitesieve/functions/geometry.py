@@ -99,9 +99,7 @@ def is_shape_layer(layer: DataFrame) -> bool:
 
 def _require_lonlat(layer: DataFrame, keep_null: bool) -> DataFrame:
     refusal = f"raise_error(format_string('expected geometry in SRID {LONLAT}, found %s', geom.srid))"
-    return layer.where(
-        f"CASE WHEN geom IS NULL THEN {keep_null} WHEN geom.srid = {LONLAT} THEN true ELSE {refusal} END"
-    )
+    return layer.where(f"if(geom IS NULL, {keep_null}, if(geom.srid = {LONLAT}, true, {refusal}))")
 
 
 def in_lonlat(layer: DataFrame) -> DataFrame:

@@ -13,48 +13,10 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions.geodesy import MAX_METRES_PER_DEGREE, longitudes_apart, reach_in_degrees
 from sitesieve.functions.geometry import point
+from sitesieve.functions.values import never_null
 
-# Square lon/lat grids come in levels; level n has 4 ** n cells per degree. Scaling by a power of two is
-# exact, so a position on a cell border falls in the same cell wherever it is computed.
-COARSEST_LEVEL = -4
-FINEST_LEVEL = 10
-
-
-def cells_per_degree(level: Column | int) -> Column | float:
-    """The resolution of a level of the square grid."""
-    return 4.0**level
-
-
-def level_for(cell_degrees: Column, finest: int = FINEST_LEVEL) -> Column:
-    """The finest level whose cells are at least ``cell_degrees`` wide."""
-    wanted = F.floor(-F.log2(F.greatest(cell_degrees, F.lit(1e-12))) / 2)
-    return F.greatest(F.least(wanted, F.lit(finest)), F.lit(COARSEST_LEVEL)).cast("int")
-
-
-def square_key(level: Column | int, column: Column, row: Column) -> Column:
-    """One 64-bit key for a cell of any level of the square grid."""
-    return F.lit(level).cast("long") * 2**58 + column * 2**29 + row
-
-
-def square_cell(level: Column | int, x: Column, y: Column) -> Column:
-    """The key of the square cell that holds a position."""
-    scale = cells_per_degree(level)
-    return square_key(level, F.floor(x * scale), F.floor(y * scale))
-
-
-def level_of(cell: str) -> Column:
-    """The level that a column of cell keys belongs to."""
-    return F.expr(f"shiftright({cell} + {2**57}, 58)")
-
-
-@cache
-def _own_cell(level: int) -> Column:
-    return square_cell(level, F.col("geom.x"), F.col("geom.y"))
-
-
-def with_square_cells(points: DataFrame, levels: list[int]) -> DataFrame:
-    """Repeat each point once per level, with its ``cell`` there."""
-    return points.withColumn("cell", F.explode(F.array(*map(_own_cell, levels)).cast("array<long>")))
+# The cell of a null point. Nothing is listed under it.
+NO_CELL = 2**62
 
 
 def spanned(low: Column, high: Column, scale: Column | float) -> Column:
@@ -82,7 +44,7 @@ class Grid(Protocol):
         """What tells this grid from others in a column name."""
 
     def cell(self, geom: str) -> Column:
-        """The key of the cell that holds the point in a column; null where the point is."""
+        """The key of the cell that holds the point in a column."""
 
 
 @dataclass(frozen=True)
@@ -114,17 +76,21 @@ class SquareGrid:
     @cache
     def cell(self, geom: str) -> Column:
         """The key of the cell that holds the point in a column."""
-        return self.key(*(F.floor(F.col(f"{geom}.{axis}") * self.cells_per_degree) for axis in "xy"))
+        column, row = (F.floor(F.col(f"{geom}.{axis}") * self.cells_per_degree) for axis in "xy")
+        return never_null(self.key(column, row), NO_CELL)
 
     @cache
     def centre(self, cell: str) -> Column:
         """The point in the middle of the cell in a column."""
-        row, column = F.shiftright(cell, 32), F.pmod(cell, F.lit(2**32)) - 2**31
+        row = F.shiftright(cell, 32)
+        column = F.pmod(cell, F.lit(2**32)) - 2**31
         return point((column + 0.5) / self.cells_per_degree, F.least((row + 0.5) / self.cells_per_degree, F.lit(90.0)))
 
     def cover(self, points: DataFrame, radius_m: float) -> DataFrame:
         """Repeat each point once for every ``cell``, of at most 4 degrees, that its geodesic circle may touch."""
-        lon, lat, scale = F.col("geom.x"), F.col("geom.y"), self.cells_per_degree
+        lon = F.col("geom.x")
+        lat = F.col("geom.y")
+        scale = self.cells_per_degree
         east, north = reach_in_degrees(lat, radius_m)
         # Longitude 180 has a column of its own, which a circle passes through on its way round to -180.
         half_turn = int(180 * scale)
@@ -186,18 +152,20 @@ class SurfaceGrid:
     def cell(self, geom: str) -> Column:
         """The key of the cell that holds the point in a column."""
         row = self._row(F.col(f"{geom}.y"))
-        return self._key(self._column(F.col(f"{geom}.x"), row), row)
+        return never_null(self._key(self._column(F.col(f"{geom}.x"), row), row), NO_CELL)
 
     @cache
     def centre(self, cell: str) -> Column:
         """The point in the middle of the cell in a column."""
-        row, column = F.shiftright(cell, 32), F.pmod(cell, F.lit(2**32))
+        row = F.shiftright(cell, 32)
+        column = F.pmod(cell, F.lit(2**32))
         lat = F.greatest(F.least((row + 0.5) * self._row_degrees, F.lit(90.0)), F.lit(-90.0))
         return point((column + 0.5) / self._columns(row) * 360 - 180, lat)
 
     def is_near(self, geom: Column, cell: str, distance_m: float) -> Column:
         """Whether a point is certainly within a distance of some place in a cell."""
-        middle, half_width = self.centre(cell), 180 / self._columns(F.shiftright(cell, 32))
+        middle = self.centre(cell)
+        half_width = 180 / self._columns(F.shiftright(cell, 32))
         east = F.greatest(longitudes_apart(geom["x"], middle["x"]) - half_width, F.lit(0.0))
         north = F.greatest(F.abs(geom["y"] - middle["y"]) - self._row_degrees / 2, F.lit(0.0))
         return (east * F.cos(F.radians(geom["y"])) + north) * MAX_METRES_PER_DEGREE <= distance_m
@@ -206,7 +174,8 @@ class SurfaceGrid:
     def _cover_steps(self, radius_m: float) -> tuple[Column, Column, Column]:
         lon, lat, row = F.col("geom.x"), F.col("geom.y"), F.col("_row")
         east, north = reach_in_degrees(lat, radius_m)
-        lowest, highest = F.greatest(lat - north, F.lit(-90.0)), F.least(lat + north, F.lit(90.0))
+        lowest = F.greatest(lat - north, F.lit(-90.0))
+        highest = F.least(lat + north, F.lit(90.0))
         first, last = self._column(lon - east, row), self._column(lon + east, row)
         return (
             F.explode(F.sequence(self._row(lowest), self._row(highest))),

@@ -67,4 +67,5 @@ class Geodesic:
 
 
 Metric = Planar | Geodesic
-PLANAR, GEODESIC = Planar(), Geodesic()
+PLANAR = Planar()
+GEODESIC = Geodesic()

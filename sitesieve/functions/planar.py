@@ -17,13 +17,17 @@ def planar_distance(a: Column, b: Column) -> Column:
 
 def segment(a: Column, b: Column) -> Column:
     """The segment from one point to another."""
-    return F.struct(*(value.alias(name) for value, name in zip((a["x"], a["y"], b["x"], b["y"]), ENDS)))
+    return F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2"))
 
 
 def segments(path: Column) -> Column:
     """The segments between the consecutive vertices in an array."""
+    xs = path["x"]
+    ys = path["y"]
     count = F.size(path) - 1
-    return F.arrays_zip(*(F.slice(path[name[0]], int(name[1]), count).alias(name) for name in ENDS))
+    starts = F.slice(xs, 1, count).alias("x1"), F.slice(ys, 1, count).alias("y1")
+    ends = F.slice(xs, 2, count).alias("x2"), F.slice(ys, 2, count).alias("y2")
+    return F.arrays_zip(*starts, *ends)
 
 
 def reversed_where(condition: Column) -> dict[str, Column]:

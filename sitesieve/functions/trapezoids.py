@@ -68,7 +68,8 @@ def common_trapezoids(south: np.ndarray, north: np.ndarray, *polygons: pa.ListAr
     owner, row = np.divmod(np.repeat(np.arange(len(edge_counts)), edge_counts), len(south))
     spans = row + 1j * np.clip(edges[:, [1, 3]].T, south[row], north[row])
     is_open = spans[0] != spans[1]
-    levels, found = spans[:, is_open].ravel(), []
+    levels = spans[:, is_open].ravel()
+    found = []
     while not found or is_open.any():
         edges, spans, owner, row = edges[is_open], spans[:, is_open], owner[is_open], row[is_open]
         levels = np.sort(levels)

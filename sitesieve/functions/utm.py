@@ -73,22 +73,21 @@ def _false_northing(srid: Column) -> Column:
 
 def _with_series(rows: DataFrame, north: Column, east: Column, coefficients: tuple[float, ...]) -> DataFrame:
     """Add ``_north`` and ``_east``: the two angles after the series. Each step is a column, evaluated once."""
-    xi, eta = F.col("_north"), F.col("_east")
     terms = list(zip(_HARMONICS, coefficients))
-    return rows.withColumns({"_north": north, "_east": east}).withColumns(
-        {
-            "_north": xi + sum(c * F.sin(k * xi) * F.cosh(k * eta) for k, c in terms),
-            "_east": eta + sum(c * F.cos(k * xi) * F.sinh(k * eta) for k, c in terms),
-        }
-    )
+    northward = " + ".join(f"{c!r}D * sin({k} * _north) * cosh({k} * _east)" for k, c in terms)
+    eastward = " + ".join(f"{c!r}D * cos({k} * _north) * sinh({k} * _east)" for k, c in terms)
+    angles = rows.withColumns({"_north": north, "_east": east})
+    return angles.withColumns({"_north": F.expr(f"_north + ({northward})"), "_east": F.expr(f"_east + ({eastward})")})
 
 
 def with_utm(rows: DataFrame, name: str, geom: Column, srid: Column | int) -> DataFrame:
     """Add a lon/lat point projected into the UTM zone ``srid``; null where the point or the zone is."""
     srid = F.lit(srid)
-    turn, lat = F.radians(geom["x"] - _central_meridian(srid)), F.radians(geom["y"])
+    turn = F.radians(geom["x"] - _central_meridian(srid))
+    lat = F.radians(geom["y"])
     isometric = F.asinh(F.tan(lat)) - _ECCENTRICITY * F.atanh(_ECCENTRICITY * F.sin(lat))
-    north, east = F.atan2(F.sinh(isometric), F.cos(turn)), F.atanh(F.sin(turn) / F.cosh(isometric))
+    north = F.atan2(F.sinh(isometric), F.cos(turn))
+    east = F.atanh(F.sin(turn) / F.cosh(isometric))
     easting = FALSE_EASTING + _METRES_PER_RADIAN * F.col("_east")
     northing = _false_northing(srid) + _METRES_PER_RADIAN * F.col("_north")
     projected = F.when(F.col("_east").isNotNull(), point(easting, northing, srid))

@@ -47,6 +47,15 @@ def zero_filled(*counts: str) -> list[Column]:
     return [F.coalesce(name, F.lit(0)).alias(name) for name in counts]
 
 
+def never_null(value: Column, stand_in: int = 0) -> Column:
+    """A number for use in a join condition, with a stand-in for null.
+
+    For a value that may be null, Catalyst copies its whole expression into a filter before the join. That can make the
+    generated code too long for the JVM to compile, and the join ten times slower.
+    """
+    return F.coalesce(value, F.lit(stand_in))
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters read instead of evaluating its expression again.
 

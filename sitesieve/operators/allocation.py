@@ -33,7 +33,9 @@ def _grant_in_block(links: pa.Table, capacity: int, shown: int) -> pa.Table:
     links = links.sort_by([(name, "ascending") for name in _ORDER])
     point, target = (links[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in _ORDER[1:])
     is_shown = links["rank"].to_numpy() <= shown
-    is_served, room, kept = np.zeros(len(links), bool), np.full(len(links), capacity), []
+    is_served = np.zeros(len(links), bool)
+    room = np.full(len(links), capacity)
+    kept = []
     for step in np.array_split(np.arange(len(links)), math.isqrt(len(links))):
         # Most links are settled by earlier ones, and are passed over together.
         for at in step[(room[target[step]] > 0) & ~(is_served[point[step]] & is_shown[step])].tolist():

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.functions import grids
+from sitesieve.functions import levels
 from sitesieve.functions.geodesy import reach_in_degrees
 from sitesieve.functions.geometry import mapped
+from sitesieve.functions.grids import spanned
+from sitesieve.functions.levels import cells_per_degree, level_for, square_cell, square_key, with_square_cells
 from sitesieve.functions.planar import boxes_meet
 from sitesieve.operators.lookup import CellLookup
 
@@ -19,7 +21,8 @@ def boxes_around(points: DataFrame, radius_m: Column | float) -> DataFrame:
 
     A circle across the 180th meridian gives a row for either side; ``wrap`` is what was added to its longitude.
     """
-    lon, lat = F.col("geom.x") + F.col("wrap"), F.col("geom.y")
+    lon = F.col("geom.x") + F.col("wrap")
+    lat = F.col("geom.y")
     east, north = reach_in_degrees(lat, radius_m)
     limits = {
         "xmin": F.greatest(lon - east, F.lit(-180.0)),
@@ -31,11 +34,11 @@ def boxes_around(points: DataFrame, radius_m: Column | float) -> DataFrame:
 
 
 def _with_cells(rows: DataFrame, box: Column, level: Column) -> DataFrame:
-    scale = grids.cells_per_degree(level)
+    scale = cells_per_degree(level)
     return (
-        rows.withColumn("_column", grids.spanned(box["xmin"], box["xmax"], scale))
-        .withColumn("_row", grids.spanned(box["ymin"], box["ymax"], scale))
-        .withColumn("cell", grids.square_key(level, F.col("_column"), F.col("_row")))
+        rows.withColumn("_column", spanned(box["xmin"], box["xmax"], scale))
+        .withColumn("_row", spanned(box["ymin"], box["ymax"], scale))
+        .withColumn("cell", square_key(level, F.col("_column"), F.col("_row")))
         .drop("_column", "_row")
     )
 
@@ -49,10 +52,10 @@ class BoxIndex:
     """
 
     def __init__(
-        self, boxes: DataFrame, cells_across: int = 2, finest: int = grids.FINEST_LEVEL, by: Sequence[str] = ()
+        self, boxes: DataFrame, cells_across: int = 2, finest: int = levels.FINEST_LEVEL, by: Sequence[str] = ()
     ) -> None:
         extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
-        level = grids.level_for(extent / cells_across, finest)
+        level = level_for(extent / cells_across, finest)
         packed = boxes.select(*by, F.struct("*").alias("found"), level.alias("_level"))
         listed = _with_cells(packed, F.col("found"), F.col("_level"))
         self._by = list(by)
@@ -60,7 +63,7 @@ class BoxIndex:
 
     def holding(self, points: DataFrame, key: str) -> DataFrame:
         """One row per point and box that holds it, bounds included. ``key`` identifies a point."""
-        candidates = self._cells.join(grids.with_square_cells(mapped(points), self._cells.levels), [key])
+        candidates = self._cells.join(with_square_cells(mapped(points), self._cells.levels), [key])
         box = F.col("found")
         held = F.col("geom.x").between(box["xmin"], box["xmax"]) & F.col("geom.y").between(box["ymin"], box["ymax"])
         return candidates.where(held).drop("cell", "_level")
@@ -79,7 +82,7 @@ class BoxIndex:
         The smaller box looks for the larger, at the larger one's level. ``keys`` identify a box.
         """
         found = F.col("found")
-        once = self._cells.rows.where(F.col("cell") == grids.square_cell(F.col("_level"), found["xmin"], found["ymin"]))
+        once = self._cells.rows.where(F.col("cell") == square_cell(F.col("_level"), found["xmin"], found["ymin"]))
         probes = once.select(*self._by, found.alias("probe"), F.col("_level").alias("_own"), self._each_level())
         matches = self._matches(probes.where(F.col("_sought") <= F.col("_own")), keys)
         probe_key, found_key = (F.struct(*(F.col(side)[name] for name in keys)) for side in ("probe", "found"))
@@ -94,5 +97,5 @@ class BoxIndex:
         candidates = self._cells.join(listed, [f"probe.{name}" for name in keys])
         # Two boxes may share several cells; the one with the south-west corner of their overlap reports them.
         corner = F.greatest(probe["xmin"], found["xmin"]), F.greatest(probe["ymin"], found["ymin"])
-        is_first = F.col("cell") == grids.square_cell(F.col("_level"), *corner)
+        is_first = F.col("cell") == square_cell(F.col("_level"), *corner)
         return candidates.where(boxes_meet(probe, found) & is_first)

@@ -37,9 +37,9 @@ def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
 
 def _merges(links: DataFrame, seed: int) -> DataFrame:
     """Each node picks itself or a neighbour by a fresh hash order, which shrinks any graph by a steady factor."""
-    choices = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("into")) for x in "ab" for y in "ab"))
+    choices = links.selectExpr("explode(array(a, b)) AS node", "explode(array(a, b)) AS `into`")
     picked = F.min_by("into", F.xxhash64(F.lit(seed), "into")).alias("into")
-    return links.select(F.inline(choices)).groupBy("node").agg(picked)
+    return choices.groupBy("node").agg(picked)
 
 
 def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.functions.geometry import attributes, mapped, vertices
-from sitesieve.functions.grids import SHARED_GRID, SquareGrid, affordable_grid, spanned
+from sitesieve.functions.grids import SHARED_GRID, SquareGrid, affordable_grid
 from sitesieve.functions.planar import segments
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.outlines import distinct_shapes
@@ -29,9 +29,6 @@ _MAX_BANDS = 64
 # The shared grid is refined until a cell is about this many times as wide as the average polygon.
 _POLYGONS_PER_CELL_SIDE = 3
 
-_REACHES_BAND = "filter(_edges, e -> if(e.y1 < _south, e.y2 >= _south, e.y1 <= _north OR e.y2 <= _north))"
-_IN_BAND = "_south <= _y AND _y < _north AND _xmin <= _x AND _x <= _xmax"
-
 # The number of rings that the ray from (_x, _y) crosses; null if it starts on one.
 _CROSSINGS = """
     aggregate(
@@ -45,39 +42,55 @@ _CROSSINGS = """
         END
     )
 """
-_IS_INSIDE = f"_edges IS NULL OR ({_IN_BAND} AND {_CROSSINGS} % 2 = 1)"
-_IS_COVERED = f"_edges IS NULL OR ({_IN_BAND} AND coalesce({_CROSSINGS}, 1) % 2 = 1)"
-_IS_ON_RING = f"_edges IS NOT NULL AND {_CROSSINGS} IS NULL"
+_IS_ON_RING = f"if(_x BETWEEN _xmin AND _xmax, {_CROSSINGS} IS NULL, false)"
+
+
+def _holds_point(crossings: str) -> Column:
+    """Whether a band holds the point. Only one that lies among the band's edges has its ``crossings`` counted."""
+    return F.expr(f"""
+        _south <= _y AND _y < _north AND CASE
+            WHEN _x < _xmin THEN _is_west_inside
+            WHEN _x <= _xmax THEN {crossings} % 2 = 1
+            ELSE _is_east_inside
+        END
+    """)
+
+
+def _cut_to_band(rows: DataFrame) -> DataFrame:
+    """Keep the ``_edges`` from ``_south`` to ``_north``; add their extent and those that cross the southern side."""
+    reaching = "filter(_edges, e -> if(e.y1 < _south, e.y2 >= _south, e.y1 <= _north OR e.y2 <= _north))"
+    return rows.withColumn("_edges", F.expr(reaching)).withColumns(
+        {
+            "_xmin": F.expr("least(array_min(_edges.x1), array_min(_edges.x2))"),
+            "_xmax": F.expr("greatest(array_max(_edges.x1), array_max(_edges.x2))"),
+            "_southern": F.expr("filter(_edges, e -> (e.y1 > _south) != (e.y2 > _south))"),
+        }
+    )
 
 
 def _strips(polygons: DataFrame, scale: float) -> DataFrame:
-    """One row per polygon and ``_row`` of the grid, with its ``_edges`` there and those on its ``_southern`` side."""
-    ymin, ymax, row = F.col("geom.ymin"), F.col("geom.ymax"), F.col("_row")
+    """One row per polygon and ``_row`` of the grid, with its edges there."""
     edges = F.flatten(F.transform(F.flatten("geom.parts"), segments))
     return (
-        polygons.select(*attributes(polygons), edges.alias("_edges"), F.struct(ymin, ymax).alias("geom"))
-        .withColumn("_row", spanned(ymin, ymax, scale))
-        .withColumns({"_south": F.greatest(row / scale, ymin), "_north": F.least((row + 1) / scale, ymax) + 1e-9})
-        .withColumn("_edges", F.expr(_REACHES_BAND))
-        .selectExpr(
-            "*",
-            "least(array_min(_edges.x1), array_min(_edges.x2)) AS _xmin",
-            "greatest(array_max(_edges.x1), array_max(_edges.x2)) AS _xmax",
-            "filter(_edges, e -> (e.y1 > _south) != (e.y2 > _south)) AS _southern",
-        )
+        polygons.withColumn("_edges", edges)
+        .selectExpr("* EXCEPT (geom)", "geom.ymin AS _ymin", "geom.ymax AS _ymax", f"{scale!r}D AS _scale")
+        .selectExpr("*", "explode(sequence(floor(_ymin * _scale), floor(_ymax * _scale))) AS _row")
+        .selectExpr("*", "greatest(_row / _scale, _ymin) AS _south")
+        # A band leaves out its northern limit, so the margin keeps the polygon's topmost vertex within one.
+        .selectExpr("*", "least((_row + 1) / _scale, _ymax) + 1e-9 AS _north")
+        .transform(_cut_to_band)
     )
 
 
-def _cells(strips: DataFrame, scale: float) -> DataFrame:
+def _cells(strips: DataFrame) -> DataFrame:
     """One row per polygon and cell, with the ``_edges`` there and what stands in for all the others.
 
     The edges east of a cell form chains that begin and end where an edge leaves the cell's column, so their
     crossings change between odd and even only at the heights of those ``_exits``. ``_beyond`` is the remainder.
     """
-    column = F.col("_column")
     return (
-        strips.withColumn("_column", spanned(F.col("_xmin"), F.col("_xmax"), scale))
-        .withColumns({"_west": column / scale, "_east": (column + 1) / scale})
+        strips.selectExpr("*", "explode(sequence(floor(_xmin * _scale), floor(_xmax * _scale))) AS _column")
+        .selectExpr("*", "_column / _scale AS _west", "(_column + 1) / _scale AS _east")
         .selectExpr(
             "* EXCEPT (_edges)",
             "filter(_edges, e -> if(e.x1 < _west, e.x2 >= _west, e.x1 <= _east OR e.x2 <= _east)) AS _edges",
@@ -89,20 +102,25 @@ def _cells(strips: DataFrame, scale: float) -> DataFrame:
 
 
 def _bands(cells: DataFrame, kept: Sequence[str], grid: SquareGrid) -> DataFrame:
-    """The index rows: one per band of a cell on the outline, and one of nulls for a cell that is wholly inside."""
+    """The index rows: one per band of a cell on the outline, and one without edges for a cell that is wholly inside."""
     count = f"if(size(_edges) = 0, _beyond, least(ceil(size(_edges) / {_EDGES_PER_BAND}), {_MAX_BANDS}))"
-    south, height, band, bands = F.col("_south"), F.expr("_north - _south"), F.col("_band"), F.col("_bands")
-    banded = (
-        cells.withColumn("_bands", F.expr(count).cast("int"))
-        .withColumn("_band", F.explode(F.when(bands > 0, F.sequence(F.lit(0), bands - 1))))
-        .withColumns({"_south": south + height * band / bands, "_north": south + height * (band + 1) / bands})
-    )
-    details = {name: F.col(name) for name in ("_south", "_north", "_xmin", "_xmax", "_beyond", "_exits")}
-    details["_edges"] = F.expr(_REACHES_BAND)
-    return banded.select(
-        grid.key(F.col("_column"), F.col("_row")).alias("cell"),
-        *kept,
-        *(F.when(F.size("_edges") > 0, value).alias(name) for name, value in details.items()),
+    return (
+        cells.selectExpr("*", f"{count} AS _bands")
+        .selectExpr("*", "explode(if(_bands > 0, sequence(1, _bands), NULL)) AS _band")
+        .selectExpr(
+            "* EXCEPT (_south, _north)",
+            "_south + (_north - _south) * (_band - 1) / _bands AS _south",
+            "_south + (_north - _south) * _band / _bands AS _north",
+        )
+        .transform(_cut_to_band)
+        .selectExpr("*", "_beyond + size(filter(_exits, y -> y > _south)) AS _from_east")
+        .select(
+            grid.key(F.col("_column"), F.col("_row")).alias("cell"),
+            *kept,
+            *("_south", "_north", "_xmin", "_xmax", "_beyond", "_exits", "_edges"),
+            F.expr("_from_east % 2 = 1 AS _is_east_inside"),
+            F.expr("(_from_east + size(_southern)) % 2 = 1 AS _is_west_inside"),
+        )
     )
 
 
@@ -125,12 +143,12 @@ class PolygonIndex(CellIndex):
         )
         wanted = max(SHARED_GRID.cells_per_degree, 1 / (_POLYGONS_PER_CELL_SIDE * (sizes["mean_extent"] or 1)))
         grid = affordable_grid(wanted, sizes["vertices"], sizes["box_area"])
-        cells = _cells(_strips(outlines, grid.cells_per_degree), grid.cells_per_degree)
+        cells = _cells(_strips(outlines, grid.cells_per_degree))
         keys = {name: f"_same_{name}" for name in by}
         super().__init__(
             grid,
             Lookup(_bands(cells, kept, grid).withColumnsRenamed(keys), ["cell", *keys.values()]),
-            matches=F.expr(_IS_INSIDE),
+            matches=_holds_point(_CROSSINGS),
             found={name: F.col(name) for name in kept if name not in by},
             prepared={"_x": F.col("geom.x"), "_y": F.col("geom.y")},
             also_equal={key: F.col(name) for name, key in keys.items()},
@@ -147,7 +165,8 @@ class PolygonIndex(CellIndex):
     def with_outlines(self) -> CellIndex:
         """The same polygons, matching the points on their rings as well. A match tells which by ``on_ring``."""
         found = self.found | {"on_ring": F.expr(_IS_ON_RING)}
-        return CellIndex(self.grid, self.table, F.expr(_IS_COVERED), found, self.prepared, self.also_equal)
+        matches = _holds_point(f"coalesce({_CROSSINGS}, 1)")
+        return CellIndex(self.grid, self.table, matches, found, self.prepared, self.also_equal)
 
     def covering(self, points: DataFrame, key: str) -> DataFrame:
         """One row per point and polygon that it is inside or, as ``on_ring`` tells, on the outline of."""

@@ -51,8 +51,11 @@ def transects(polygons: DataFrame, key: str) -> DataFrame:
     pieces = checkpoint(banded.mapInArrow(_trapezoids, schema))
     south, north, west0, west1, east0, east1, slab_area = map(F.col, _TRAPEZOID_FIELDS)
     totals = pieces.groupBy("owner").agg(F.sum((east0 + east1 - west0 - west1) / 2 * (north - south)).alias("area"))
-    steps, rise = F.col("steps"), (F.col("step") - 0.5) / F.col("steps")
-    lat, west, east = south + rise * (north - south), west0 + rise * (west1 - west0), east0 + rise * (east1 - east0)
+    steps = F.col("steps")
+    rise = (F.col("step") - 0.5) / F.col("steps")
+    lat = south + rise * (north - south)
+    west = west0 + rise * (west1 - west0)
+    east = east0 + rise * (east1 - east0)
     lines = (
         pieces.join(totals.where(F.col("area") > 0), "owner")
         .withColumn("steps", F.greatest(F.ceil(slab_area / F.col("area") / _LATITUDE_SHARE), F.lit(1)))
@@ -64,6 +67,7 @@ def transects(polygons: DataFrame, key: str) -> DataFrame:
             east.alias("xmax"),
             lat.alias("ymax"),
             ((east - west) * (north - south) / steps / F.col("area")).alias("weight"),
+            ((F.pmod(F.xxhash64(south), F.lit(2**20)) + F.col("step")) * _GOLDEN_RATIO % 1).alias("stagger"),
         )
     )
     return spread(with_unique_id(lines.where("xmax > xmin"), "transect"), "transect")
@@ -71,8 +75,7 @@ def transects(polygons: DataFrame, key: str) -> DataFrame:
 
 def _west_of(x: Column) -> Column:
     """The mask of a transect's probes west of a longitude. Probes are staggered, so they form no columns."""
-    stagger = F.col("transect") % 2**20 * _GOLDEN_RATIO % 1
-    count = F.floor((x - F.col("xmin")) / (F.col("xmax") - F.col("xmin")) * PROBES + stagger)
+    count = F.floor((x - F.col("xmin")) / (F.col("xmax") - F.col("xmin")) * PROBES + F.col("stagger"))
     some = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), count.cast("int")))
     return F.when(count <= 0, 0).when(count >= PROBES, -1).otherwise(some)
 

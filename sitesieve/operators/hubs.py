@@ -33,8 +33,11 @@ def _unit_vector(geom: Column) -> list[Column]:
 def _seed(positions: DataFrame, count: int) -> np.ndarray:
     """Starting hubs by k-means++ (Arthur and Vassilvitskii 2007) on a repeatable choice of positions."""
     rows = positions.orderBy(F.xxhash64(*_AXES)).limit(_SEED_POSITIONS).toArrow()
-    vectors, weights = np.column_stack([rows[axis] for axis in _AXES]), rows["count"].to_numpy()
-    random, picked, distance_sq = np.random.default_rng(0), [], np.full(len(vectors), 4.0)
+    vectors = np.column_stack([rows[axis] for axis in _AXES])
+    weights = rows["count"].to_numpy()
+    random = np.random.default_rng(0)
+    picked = []
+    distance_sq = np.full(len(vectors), 4.0)
     for _ in range(min(count, len(vectors))):
         picked.append(random.choice(len(vectors), p=weights * distance_sq / (weights @ distance_sq)))
         distance_sq = np.minimum(distance_sq, ((vectors - vectors[picked[-1]]) ** 2).sum(axis=1))
@@ -61,10 +64,13 @@ def _with_hub(vectors: DataFrame, hubs: np.ndarray) -> DataFrame:
 def _settle(positions: DataFrame, hubs: np.ndarray) -> np.ndarray:
     weighted = [F.sum(F.col("count") * F.col(name)) for name in ("distance_sq", *_AXES)]
     while True:
-        assigned, totals = _with_hub(positions, hubs), np.zeros((len(hubs), 5))
+        assigned = _with_hub(positions, hubs)
+        totals = np.zeros((len(hubs), 5))
         for hub, *sums in assigned.groupBy("hub").agg(F.sum("count"), *weighted).collect():
             totals[hub - 1] = sums
-        members, spread_sq, means = totals[:, 0], totals[:, 1], _recentred(hubs, totals[:, 2:])
+        members = totals[:, 0]
+        spread_sq = totals[:, 1]
+        means = _recentred(hubs, totals[:, 2:])
         if not members.all():
             hubs[members.argmin()] = assigned.orderBy(F.desc("distance_sq"), *_AXES).select(*_AXES).first()
         elif np.all(np.linalg.norm(means - hubs, axis=1) <= _TOLERANCE * np.sqrt(spread_sq / members) + 1e-9):

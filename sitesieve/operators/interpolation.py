@@ -27,7 +27,8 @@ def _spline(canvas: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         return np.full(len(wanted), np.nan)
     apart = np.linalg.norm(wanted[:, None] - known, axis=2)
     nearest = known[np.argsort(apart, axis=1, kind="stable")[:, :_NEIGHBOURS]]
-    offsets, count = nearest - wanted[:, None], nearest.shape[1]
+    offsets = nearest - wanted[:, None]
+    count = nearest.shape[1]
     trend = np.concatenate([np.ones((len(wanted), count, 1)), offsets], axis=2)
     bends = np.linalg.norm(offsets[:, :, None] - offsets[:, None], axis=3) ** 3 + _SMOOTHING * np.eye(count)
     # The small penalty on the two gradients keeps the system solvable where the known cells lie in one line.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitesieve.functions.grids import COARSEST_LEVEL, FINEST_LEVEL, level_of
+from sitesieve.functions.levels import COARSEST_LEVEL, FINEST_LEVEL, level_of
 from sitesieve.runtime import measured
 
 # Session settings and their defaults.
@@ -50,7 +50,8 @@ class Salt:
 
     def __init__(self, probe: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
-        least, count = _setting(probe, HOT_KEY_ROWS), F.col("count")
+        least = _setting(probe, HOT_KEY_ROWS)
+        count = F.col("count")
         busy, found = measured(probe.groupBy(*keys).count().where(count > least), total=F.sum(count))
         slice_rows = max(least, (found["total"] or 0) / _MAX_SLICES)
         hot = busy.where(count > slice_rows).select(*keys, F.ceil(count / slice_rows).alias("_slices"))
@@ -84,8 +85,11 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None, **measures: Column) -> None:
-        self.rows, self.keys, self.measures = rows, list(keys), {}
-        limit, width = _setting(rows, BROADCAST_BYTES), _bytes("", rows.schema)
+        self.rows = rows
+        self.keys = list(keys)
+        self.measures = {}
+        limit = _setting(rows, BROADCAST_BYTES)
+        width = _bytes("", rows.schema)
         self.is_small = max_rows is not None and isinstance(width, int) and max_rows * width <= limit
         if measures or not self.is_small:
             self.rows, self.measures = measured(rows, bytes=_total_bytes(rows), **measures)
@@ -95,10 +99,13 @@ class Lookup:
         """Join ``probe``, as the left side, to the table.
 
         A table within the broadcast limit is sent to the probe rows, which then do not move. A larger one is
-        shuffled; probe rows of a hot key are dealt over several tasks by a hash of ``spread_by``.
+        shuffled; probe rows of a hot key are dealt over several tasks by a hash of ``spread_by``, which may be
+        empty if no key repeats in the probe.
         """
         if self.is_small:
             return probe.join(F.broadcast(self.rows), self.keys, how)
+        if not spread_by:
+            return probe.join(self.rows.hint("merge"), self.keys, how)
         return _salted_join(probe, self.rows, self.keys, spread_by, how)
 
 
@@ -110,13 +117,15 @@ class CellLookup:
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str] = ()) -> None:
-        row_bytes, levels = F.expr(str(_bytes("", rows.schema))), range(COARSEST_LEVEL, FINEST_LEVEL + 1)
+        row_bytes = F.expr(str(_bytes("", rows.schema)))
+        levels = range(COARSEST_LEVEL, FINEST_LEVEL + 1)
         per_level = {str(level): F.sum(F.when(F.col("_level") == level, row_bytes)) for level in levels}
         self._keys = ["cell", *by]
         self.rows, found = measured(rows, **per_level)
         sizes = {int(level): size for level, size in found.items() if size}
         self.levels = sorted(sizes)
-        lightest_first, limit = sorted(sizes, key=sizes.get), _setting(rows, BROADCAST_BYTES)
+        lightest_first = sorted(sizes, key=sizes.get)
+        limit = _setting(rows, BROADCAST_BYTES)
         totals = accumulate(map(sizes.get, lightest_first))
         self._heavy_levels = [level for level, total in zip(lightest_first, totals) if total > limit]
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import latest_rows, with_next
 
 VERSION = ["changed_at", "change_id"]
@@ -47,7 +48,8 @@ def newer_versions(stored: DataFrame, arriving: DataFrame, key: str) -> DataFram
 
 def upsert(stored: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     """The stored rows with those of ``newer`` in place of the ones that have the same key."""
-    return stored.join(newer.select(key), key, "left_anti").unionByName(newer)
+    untouched = Lookup(newer.select(key), [key]).join(stored, spread_by=(), how="left_anti")
+    return untouched.unionByName(newer)
 
 
 def with_validity(versions: DataFrame, key: str) -> DataFrame:

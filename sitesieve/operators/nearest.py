@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions.geodesy import geodesic
 from sitesieve.functions.geometry import BOX, attributes, mapped, point
-from sitesieve.functions.grids import COARSEST_LEVEL, FINEST_LEVEL, KeyColumn, square_cell, with_square_cells, z_order
+from sitesieve.functions.grids import KeyColumn, z_order
+from sitesieve.functions.levels import COARSEST_LEVEL, FINEST_LEVEL, square_cell, with_square_cells
 from sitesieve.functions.metrics import GEODESIC, Metric
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import top_rows
 from sitesieve.operators.probing import CellIndex, Probe
-from sitesieve.operators.shortlists import gap_limit, with_dominance
+from sitesieve.operators.shortlists import first_at_each_position, gap_limit, with_dominance
 from sitesieve.runtime import checkpoint, in_parallel, measured, shuffle_width
 
 # Every step divides a cell into 16 by 16. The search starts at the finest level with few occupied cells.
@@ -49,6 +50,15 @@ def _summarise(boxes: DataFrame, level: int) -> DataFrame:
     )
 
 
+def _occupied_cells(boxes: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The summary at the usual level, and the number of occupied cells at each level on the way down to it."""
+    levels = range(COARSEST_LEVEL + _LEVEL_STEP, _USUAL_LEVEL + 1, _LEVEL_STEP)
+    # The Earth has at most 361 by 181 cells of the levels above the usual one, which bounds these sets.
+    counts = [*(F.size(F.collect_set(_cell_of_box(level))) for level in levels[:-1]), F.count("*")]
+    usual, found = measured(_summarise(boxes, _USUAL_LEVEL), **dict(zip(map(str, levels), counts)))
+    return usual, {level: found[str(level)] for level in levels}
+
+
 class _Search:
     """The shortlists of targets for the cells that hold some points."""
 
@@ -57,12 +67,11 @@ class _Search:
         # Targets are dealt into lots. The nearest of each lot are different targets, so an aggregate over the lots
         # finds a gap that holds ``count`` targets without sorting them.
         self._lots = 4 * count - 3
-        # Of many targets at one position only the first few can ever be chosen.
-        distinct = top_rows(mapped(targets), ["geom.x", "geom.y"], [target_key], count).drop("rank")
         # Neighbouring targets share a task, which then meets few cells and aggregates most pairs on its own.
         curve = z_order(F.col("geom.x"), F.col("geom.y"))
         self._targets = (
-            distinct.repartitionByRange(shuffle_width(targets.sparkSession), curve)
+            first_at_each_position(targets, target_key, count)
+            .repartitionByRange(shuffle_width(targets.sparkSession), curve)
             .sortWithinPartitions(F.xxhash64(target_key))
             .withColumns({**metric.place("geom", "_target"), "_lot": F.pmod(F.xxhash64(target_key), F.lit(self._lots))})
             .withColumnRenamed("geom", "target_geom")
@@ -70,10 +79,10 @@ class _Search:
 
     def shortlists(self, points: DataFrame) -> dict[int, DataFrame]:
         """Shortlists by level. Every point lies in exactly one cell that has one."""
-        boxes = points.selectExpr(
-            "geom.x AS xmin", "geom.y AS ymin", "geom.x AS xmax", "geom.y AS ymax", "1 AS _points"
-        )
-        settled, level, lists = {}, _USUAL_LEVEL, self._usual_shortlists(boxes)
+        boxes = points.select("geom.x", "geom.y", "geom.x", "geom.y", F.lit(1)).toDF(*BOX, "_points")
+        settled = {}
+        level = _USUAL_LEVEL
+        lists = self._usual_shortlists(boxes)
         while level < FINEST_LEVEL:
             long_lists = lists.where("_divisible").groupBy("cell").count().where(F.col("count") > _CROWDED_TARGETS)
             crowded = Lookup(long_lists, ["cell"], cells=F.count("*"))
@@ -87,19 +96,18 @@ class _Search:
         return settled | {level: lists}
 
     def _usual_shortlists(self, boxes: DataFrame) -> DataFrame:
-        level, *finer_levels = range(COARSEST_LEVEL, _USUAL_LEVEL + 1, _LEVEL_STEP)
-        # The Earth has at most 361 by 181 cells of the levels above the usual one, which bounds these sets.
-        cell_counts = {str(above): F.size(F.collect_set(_cell_of_box(above))) for above in finer_levels[:-1]}
+        """Shortlists at the usual level, narrowed down from all targets in each quadrant of the Earth."""
         (usual, occupied), targets = in_parallel(
-            boxes.sparkSession,
-            lambda: measured(_summarise(boxes, _USUAL_LEVEL), **cell_counts, **{str(_USUAL_LEVEL): F.count("*")}),
-            lambda: checkpoint(self._targets),
+            boxes.sparkSession, lambda: _occupied_cells(boxes), lambda: checkpoint(self._targets)
         )
-        quadrants = [square_cell(COARSEST_LEVEL, F.lit(x), F.lit(y)) for x in (-1, 1) for y in (-1, 1)]
-        lists = targets.withColumn("cell", F.explode(F.array(*quadrants)))
-        for finer in finer_levels:
-            if occupied.get(str(finer + _LEVEL_STEP), math.inf) > _FEW_CELLS:
-                lists, level = self._narrowed(lists, self._children(usual, finer, level), occupied[str(finer)]), finer
+        level = COARSEST_LEVEL
+        quadrants = targets.selectExpr("*", "stack(4, -1, -1, -1, 1, 1, -1, 1, 1) AS (xmin, ymin)")
+        lists = quadrants.withColumn("cell", _cell_of_box(level))
+        for finer, cell_count in occupied.items():
+            can_be_skipped = occupied.get(finer + _LEVEL_STEP, math.inf) <= _FEW_CELLS
+            if not can_be_skipped:
+                lists = self._narrowed(lists, self._children(usual, finer, level), cell_count)
+                level = finer
         return lists
 
     def _children(self, boxes: DataFrame, level: int, parent_level: int) -> DataFrame:
@@ -118,7 +126,7 @@ class _Search:
     def _narrowed(self, shortlists: DataFrame, cells: DataFrame, cell_count: int | None = None) -> DataFrame:
         """Hand shortlists down to the ``cells`` below them. The pairs are formed twice, so they are never shuffled."""
         inherited = shortlists.select(F.col("cell").alias("_parent"), *self._targets.columns)
-        gap, radius = self._metric.gap("_middle", "_target"), F.col("_radius")
+        gap = self._metric.gap("_middle", "_target")
 
         def pairs(per_cell: DataFrame) -> DataFrame:
             return Lookup(per_cell, ["_parent"], cell_count).join(inherited, [self._target_key])
@@ -127,11 +135,9 @@ class _Search:
         enough = F.sort_array(F.array(*per_lot))[self._count - 1]
         limit = gap_limit(F.col("_enough"), self._metric)
         limited = pairs(cells).groupBy(*cells.columns).agg(enough.alias("_enough")).withColumn("_limit", limit)
-        is_far = (F.col("_limit") + radius > self._metric.exact_range).alias("_is_far")
-        kept = pairs(limited).where(gap <= F.col("_limit"))
-        return checkpoint(
-            kept.select("cell", *self._targets.columns, gap.alias("_gap"), "_radius", "_divisible", is_far)
-        )
+        is_far = F.col("_limit") + F.col("_radius") > self._metric.exact_range
+        kept = pairs(limited).where(gap <= F.col("_limit")).withColumns({"_gap": gap, "_is_far": is_far})
+        return checkpoint(kept.select("cell", *self._targets.columns, "_gap", "_radius", "_divisible", "_is_far"))
 
 
 def nearest_join(

@@ -32,7 +32,8 @@ def _thinned_pairs(points: DataFrame, radius_m: float, cell_m: float) -> DataFra
     The layer must have been thinned to one point per small cell: that bounds the rows of every join key. The
     pairs of one second point stay together, in its ``cell``.
     """
-    grid, width = SurfaceGrid(cell_m), shuffle_width(points.sparkSession)
+    grid = SurfaceGrid(cell_m)
+    width = shuffle_width(points.sparkSession)
     placed = spread(checkpoint(points), "geom").select("*", *geodesy.earth_centred("geom"))
     homes = _as_second(placed).withColumn("cell", grid.cell("geom_b")).repartition(width, "cell")
     candidates = homes.join(grid.cover(placed, radius_m).repartition(width, "cell").hint("merge"), "cell")

@@ -37,7 +37,8 @@ def _common_area(south: pa.Array, north: pa.Array, *polygons: pa.Array) -> pa.Ar
 def bands(polygons: DataFrame, key: str) -> DataFrame:
     """One row per polygon and ``band`` that it reaches, with its box there and its ``edges`` as a flat array."""
     x1, y1, x2, y2 = map(F.col, ENDS)
-    south, north = F.col("band") / BANDS_PER_DEGREE, (F.col("band") + 1) / BANDS_PER_DEGREE
+    south = F.col("band") / BANDS_PER_DEGREE
+    north = (F.col("band") + 1) / BANDS_PER_DEGREE
     cut = (
         edges(polygons.select(key, "geom"))
         .withColumns(reversed_where(y1 > y2))
@@ -61,7 +62,8 @@ def areas(banded: DataFrame, key: str, name: str = "area") -> DataFrame:
 
 
 def _shared_areas(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    south, north = F.greatest("probe.ymin", "found.ymin"), F.least("probe.ymax", "found.ymax")
+    south = F.greatest("probe.ymin", "found.ymin")
+    north = F.least("probe.ymax", "found.ymax")
     common = _common_area(south, north, "probe.edges", "found.edges")
     level = pairs.where(F.col("probe.band") == F.col("found.band"))
     summed = level.groupBy(first, second).agg(F.sum(common).alias("common_area"))

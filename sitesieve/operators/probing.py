@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions.geometry import in_lonlat
 from sitesieve.functions.grids import Grid
+from sitesieve.functions.values import never_null
 from sitesieve.operators.lookup import SALT, Lookup, Salt
 
 _KEY_PREFIX = "_join"
@@ -27,8 +28,8 @@ class CellIndex:
     """Features listed under the ``cell`` keys of a grid.
 
     ``matches`` is the test between a point and a row of its cell, and ``found`` names the columns that a match adds.
-    Both may use the columns ``prepared``, which are computed once per point. If the table has keys besides ``cell``,
-    ``also_equal`` gives the point's value for each.
+    Both may use the numeric columns ``prepared``, which are computed once per point. If the table has keys besides
+    ``cell``, ``also_equal`` gives the point's value for each.
     """
 
     def __init__(
@@ -41,7 +42,9 @@ class CellIndex:
         also_equal: Mapping[str, Column] | None = None,
     ) -> None:
         self.grid, self.table, self.matches = grid, table, matches
-        self.found, self.prepared, self.also_equal = dict(found), dict(prepared), dict(also_equal or {})
+        self.found = dict(found)
+        self.prepared = {name: never_null(value) for name, value in prepared.items()}
+        self.also_equal = dict(also_equal or {})
 
     def suited_to(self, points: DataFrame) -> CellIndex:
         """The index to use for these points. Most indexes suit any."""
@@ -51,7 +54,8 @@ class CellIndex:
 class Probe:
     """A point layer on its way through spatial joins. Each step returns a new probe; ``rows`` is the result.
 
-    The ``key`` column spreads the points of a crowded cell over several tasks.
+    The ``key`` column spreads the points of a crowded cell over several tasks. The points' columns must be named
+    differently from those that an index adds.
     """
 
     def __init__(self, points: DataFrame, key: str) -> None:
@@ -95,7 +99,7 @@ class Probe:
         return self._with_rows(rows.withColumns(index.prepared).select(*rows.columns, has_match.alias(name)))
 
     def best(self, index: CellIndex, order: Sequence[str], how: str = "left", highest: bool = False) -> Probe:
-        """``join``, but only to the match that is lowest, or ``highest``, in found columns that tell matches apart.
+        """``join``, but only to the match that is lowest, or ``highest``, in found columns that end with its key.
 
         An anti join within the cell drops the beaten matches, where ranking them would take a shuffle. It stops at
         the first better match, so an index with many matches per point should list them in random order.
@@ -107,7 +111,7 @@ class Probe:
         candidates = joined.select(*prepared.columns, *_named(index.found, "_own_"))
         own = F.struct(*(F.col(f"_own_{name}").alias(name) for name in order))
         rival = F.struct(*(index.found[name].alias(name) for name in order))
-        is_beaten = (rival > own) if highest else (rival < own)
+        is_beaten = (rival[order[-1]] != own[order[-1]]) & (rival > own if highest else rival < own)
         unbeaten = candidates.join(table, _equal(keys) & is_beaten & index.matches, "left_anti")
         found = {name: F.col(f"_own_{name}") for name in index.found}
         return self._with_rows(unbeaten.select(*rows.columns, *_named(found)))
@@ -125,7 +129,9 @@ class Probe:
         """
         sought = {"cell": index.grid.cell("geom"), **index.also_equal}
         layout = "_".join([_KEY_PREFIX, index.grid.name, *index.also_equal])
-        keyed, table, keys = self._rows.withColumns(sought), index.table.rows, list(sought)
+        keyed = self._rows.withColumns(sought)
+        table = index.table.rows
+        keys = list(sought)
         if index.table.is_small:
             table = F.broadcast(table)
         else:

@@ -21,7 +21,7 @@ from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.nearest import nearest_join
 from sitesieve.operators.ordering import top_rows
 from sitesieve.operators.probing import CellIndex, Probe
-from sitesieve.operators.shortlists import gap_limit, with_dominance
+from sitesieve.operators.shortlists import first_at_each_position, gap_limit, with_dominance
 from sitesieve.runtime import shuffle_width
 
 # With a longer shortlist than this in any cell, a fixed grid is no way to find the nearest target.
@@ -73,7 +73,8 @@ def _shortlists(targets: DataFrame, grid: SquareGrid, radius_m: float, count: in
     A list that would be too long ends in a row that is marked ``_is_cut_off``.
     """
     listed = _listed(targets, grid, radius_m)
-    side, gap = F.lit(1 / grid.cells_per_degree), F.col("_gap")
+    side = F.lit(1 / grid.cells_per_degree)
+    gap = F.col("_gap")
     lowest_lat = F.greatest(F.abs("_middle.y") - side / 2, F.lit(0.0))
     gaps = (
         listed.withColumn("_middle", grid.centre("cell"))
@@ -104,8 +105,8 @@ class NearbyIndex(CellIndex):
         cell_m = min(max(radius_m, 2000.0), geodesy.SHORT_RANGE_M) / 4
         grid = SquareGrid(2.0 ** round(math.log2(geodesy.MAX_METRES_PER_DEGREE / cell_m)))
         is_short = radius_m <= geodesy.SHORT_RANGE_M
-        shortlists = _shortlists(targets if is_short else targets.limit(0), grid, radius_m, count)
-        table = Lookup(shortlists, ["cell"], cut_off=F.count_if("_is_cut_off"))
+        listed = first_at_each_position(targets, key, count) if is_short else targets.limit(0)
+        table = Lookup(_shortlists(listed, grid, radius_m, count), ["cell"], cut_off=F.count_if("_is_cut_off"))
         self._is_complete = is_short and not table.measures["cut_off"]
         super().__init__(
             grid,
@@ -129,6 +130,6 @@ class NearbyIndex(CellIndex):
         """The columns that rank a point's matches: nearest first, ties to the lowest key."""
         return ["distance_m", self._key]
 
-    def nearest(self, points: DataFrame, key: str) -> DataFrame:
-        """Each point, identified by ``key``, with its ``count`` nearest targets in range and their ``rank``."""
-        return top_rows(Probe(points, key).join(self).rows, [key], self.order, self._count)
+    def nearest(self, points: Probe) -> DataFrame:
+        """Each point, which its key must identify, with its ``count`` nearest targets in range and their ``rank``."""
+        return top_rows(points.join(self).rows, [points.key], self.order, self._count)

@@ -75,7 +75,9 @@ class TerrainIndex(CellIndex):
     """
 
     def __init__(self, tiles: DataFrame) -> None:
-        x, y, last = F.col("_x"), F.col("_y"), TILE_SIDE - 1
+        x = F.col("_x")
+        y = F.col("_y")
+        last = TILE_SIDE - 1
         cell_x, cell_y = (F.floor(F.col(f"geom.{axis}") * CELLS_PER_DEGREE).cast("int") for axis in "xy")
 
         def height(heights: str, entry: Column) -> Column:

@@ -44,7 +44,8 @@ def _costs(targets: np.ndarray, blocked: np.ndarray, first_row: int, limit_m: fl
     sideways = geodesic_lengths(one_cell, lat, lat)
     straight, diagonal = (geodesic_lengths(one_cell[1:] * columns, lat[:-1], lat[1:]) for columns in (0, 1))
     cost = np.where(targets & ~blocked, 0.0, np.inf)
-    has_news, rows = np.isfinite(cost).any(axis=1), range(len(lat))
+    has_news = np.isfinite(cost).any(axis=1)
+    rows = range(len(lat))
     while has_news.any():
         for row in filter(has_news.__getitem__, rows):
             has_news[row] = False

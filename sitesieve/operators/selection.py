@@ -33,7 +33,8 @@ def _select_in_tile(tile: pa.Table, spacing_m: float) -> pa.Table:
     """Go through a tile's points in order of id. A selected one blocks those in reach, an uncertain one taints them."""
     longest_axis = max("xyz", key=lambda axis: np.ptp(tile[axis].to_numpy()))
     tile = tile.sort_by(longest_axis)
-    xyz, along = np.column_stack([tile[axis] for axis in "xyz"]), tile[longest_axis].to_numpy()
+    xyz = np.column_stack([tile[axis] for axis in "xyz"])
+    along = tile[longest_axis].to_numpy()
     # The last point shown of a fuller cell stands for the hidden ones, which lie up to one spacing from it.
     stands_in = tile["rank"].to_numpy() > _SHOWN_PER_CELL
     reach = np.where(stands_in, 2 * spacing_m, chord_of(spacing_m))
@@ -51,7 +52,9 @@ def _select_in_tile(tile: pa.Table, spacing_m: float) -> pa.Table:
 
 
 def _certain_selections(undecided: DataFrame, spacing_m: float) -> DataFrame:
-    cells, tiles, geom = SurfaceGrid(spacing_m / math.sqrt(2)), SurfaceGrid(_TILE * spacing_m), F.col("geom")
+    cells = SurfaceGrid(spacing_m / math.sqrt(2))
+    tiles = SurfaceGrid(_TILE * spacing_m)
+    geom = F.col("geom")
     shown = top_rows(undecided, [cells.cell("geom")], ["id"], _SHOWN_PER_CELL + 1)
     listed = tiles.cover(shown, _MARGIN * spacing_m).select(
         "cell",
@@ -79,7 +82,8 @@ def spaced_selection(points: DataFrame, key: str, spacing_m: float) -> DataFrame
     A point is selected exactly when no selected point with a lower key lies within ``spacing_m``.
     """
     everyone, left = counted(mapped(points).select(F.col(key).alias("id"), "geom"))
-    undecided, chosen = everyone, everyone.limit(0).withColumnRenamed("id", "chosen")
+    undecided = everyone
+    chosen = everyone.limit(0).withColumnRenamed("id", "chosen")
     while left:
         newly_chosen = _certain_selections(undecided, spacing_m)
         chosen = chosen.union(newly_chosen)

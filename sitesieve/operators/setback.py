@@ -55,7 +55,8 @@ def _listed_runs(shapes: DataFrame, reach_m: float) -> tuple[SquareGrid, DataFra
     stored, sizes = measured(boxed, runs=F.count("*"), box_area=F.sum((xmax - xmin) * (ymax - ymin)))
     wanted = min(SHARED_GRID.cells_per_degree, 1.5 * MAX_METRES_PER_DEGREE / reach_m)
     grid = affordable_grid(wanted, sizes["runs"], sizes["box_area"])
-    west_end, east_end = F.greatest(xmin - east, F.lit(-180.0)), F.least(xmax + east, F.lit(180.0))
+    west_end = F.greatest(xmin - east, F.lit(-180.0))
+    east_end = F.least(xmax + east, F.lit(180.0))
     return grid, (
         stored.withColumn("_row", spanned(ymin - north, ymax + north, grid.cells_per_degree))
         .withColumn("_column", spanned(west_end, east_end, grid.cells_per_degree))
@@ -71,7 +72,9 @@ class OutlineIndex(CellIndex):
     """
 
     def __init__(self, shapes: DataFrame, key: str, radius_m: float) -> None:
-        self._key, self._carried, self._radius_m = key, attributes(shapes), radius_m
+        self._key = key
+        self._carried = attributes(shapes)
+        self._radius_m = radius_m
         middle = F.expr("_edges[shiftright(size(_edges), 1)]")
         self._at_most = _distance_to(middle["x1"], middle["y1"])
         self._at_least = _distance_to_box(*(F.col(f"_{name}") for name in BOX))

@@ -29,7 +29,8 @@ def _improve_in_block(links: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         onward[a].append((b, length))
         onward[b].append((a, length))
     best = {node: tuple(route) for node, *route in known[["node", *_ROUTE]].to_numpy().tolist()}
-    queue, improved = sorted((route, node) for node, route in best.items()), set()
+    queue = sorted((route, node) for node, route in best.items())
+    improved = set()
     while queue:
         route, node = heapq.heappop(queue)
         if route != best[node]:

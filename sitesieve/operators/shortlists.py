@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitesieve.functions.geometry import mapped
 from sitesieve.functions.metrics import Metric
+from sitesieve.operators.ordering import top_rows
+
+
+def first_at_each_position(targets: DataFrame, key: str, count: int) -> DataFrame:
+    """The located targets without those that ``count`` others at the very same position would always come before."""
+    return top_rows(mapped(targets), ["geom.x", "geom.y"], [key], count, "_rank").drop("_rank")
 
 
 def gap_limit(enough: Column, metric: Metric) -> Column:
@@ -27,7 +34,8 @@ def with_dominance(shortlists: DataFrame, count: int, metric: Metric) -> DataFra
     nearest_first = Window.partitionBy("cell").orderBy("_gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     target_columns = [*metric.place("target_geom", "_target"), "_gap"]
     gap, radius = F.col("_gap"), F.col("_radius")
-    anchors, is_dominated = {}, F.lit(True)
+    anchors = {}
+    is_dominated = F.lit(True)
     for rank in range(1, count + 1):
         anchor = f"_anchor{rank}"
         names = [*metric.place("target_geom", anchor), f"{anchor}_gap"]

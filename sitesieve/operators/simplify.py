@@ -20,7 +20,8 @@ from sitesieve.runtime import checkpoint
 
 def _distance_to_chord(vertex: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Distances from vertices to segments, all as complex numbers. The ends are put in a fixed order first."""
-    start, end = np.minimum(a, b), np.maximum(a, b)
+    start = np.minimum(a, b)
+    end = np.maximum(a, b)
     chord, offset = end - start, vertex - start
     along = offset.real * chord.real + offset.imag * chord.imag
     across = np.abs(offset.imag * chord.real - offset.real * chord.imag) / np.maximum(np.abs(chord), 1e-300)

@@ -48,7 +48,8 @@ def _greedy_picks(pairs: DataFrame, key: str, picks: int) -> list[Row]:
     """The ``candidate`` and ``gain`` of each pick, given the pairs of a point and a candidate that reaches it."""
     # The grid limits how many centres reach one point. Points that the same centres reach are counted together.
     reach = pairs.groupBy(key).agg(F.sort_array(F.collect_list("candidate")).alias("reached_by"))
-    groups, chosen = checkpoint(reach.groupBy("reached_by").count()), []
+    groups = checkpoint(reach.groupBy("reached_by").count())
+    chosen = []
     while len(chosen) < picks:
         offers = groups.select(F.explode("reached_by").alias("candidate"), "count")
         best = _best_first(offers.groupBy("candidate").agg(F.sum("count").alias("gain"))).first()

@@ -35,7 +35,8 @@ _GUESSES = "id long, lon double, lat double, is_single boolean, guess long, chor
 def _nearest_along(xyz: np.ndarray, along: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nearest other of some positions that are sorted ``along`` one axis, and the chord to it."""
     place = np.arange(len(along))
-    step, chord_sq = np.zeros_like(place), np.full(len(along), np.inf)
+    step = np.zeros_like(place)
+    chord_sq = np.full(len(along), np.inf)
     for shift in range(1, min(_SHIFTS, len(along))):
         gaps_sq = ((xyz[:, shift:] - xyz[:, :-shift]) ** 2).sum(axis=0)
         for looking, direction in ((slice(None, -shift), 1), (slice(shift, None), -1)):

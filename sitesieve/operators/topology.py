@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sitesieve.functions import planar, rings
 from sitesieve.functions.geometry import PARTS_TYPE, point, shape
 from sitesieve.functions.planar import ENDS
+from sitesieve.functions.values import computed_once
 from sitesieve.operators.components import connected_components, with_component
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.crossings import nearby_edges
@@ -53,9 +54,9 @@ def _cuts(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     a, b, line, cut = F.col("a"), F.col("b"), F.col("line"), F.col("cut")
     before, after = planar.side(b, a["x1"], a["y1"]), planar.side(b, a["x2"], a["y2"])
     crossing = (a[f"{axis}1"] + before / (before - after) * (a[f"{axis}2"] - a[f"{axis}1"]) for axis in "xy")
-    crossed = ordered.where(planar.segments_cross(a, b)).select(
-        *by, F.explode(F.array(a, b)).alias("line"), _xy(*(F.rint(at / _SNAP) * _SNAP for at in crossing)).alias("cut")
-    )
+    snapped = _xy(*(F.rint(at / _SNAP) * _SNAP for at in crossing))
+    crossings = computed_once(ordered.where(planar.segments_cross(a, b)), "cut", snapped)
+    crossed = crossings.select(*by, F.explode(F.array(a, b)).alias("line"), "cut")
     tips = [F.struct(one.alias("line"), end.alias("cut")) for one, other in ((a, b), (b, a)) for end in _ends(other)]
     offsets = (line[name] - cut[name[0]] for name in ENDS)
     touched = ordered.select(*by, F.inline(F.array(*tips))).where(planar.distance_from_origin(*offsets) <= _SNAP)

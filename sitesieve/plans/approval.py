@@ -76,7 +76,9 @@ def model_quality(scored: DataFrame) -> DataFrame:
     """One row with the number of labelled ``sites``, their ``auc`` and their ``brier`` score."""
     # Scores are rounded, so the window sees at most a million rows however many sites there are.
     by_score = scored.groupBy("score").agg(F.count_if("label").alias("yes"), F.count_if(~F.col("label")).alias("no"))
-    score, yes, no = F.col("score"), F.col("yes").cast("double"), F.col("no").cast("double")
+    score = F.col("score")
+    yes = F.col("yes").cast("double")
+    no = F.col("no").cast("double")
     ranked = by_score.withColumn("beaten", F.sum(no).over(Window.orderBy(score)) - no / 2)
     return ranked.agg(
         F.coalesce(F.sum(yes + no).cast("long"), F.lit(0)).alias("sites"),
@@ -87,7 +89,8 @@ def model_quality(scored: DataFrame) -> DataFrame:
 
 def approval_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn how likely each site is to be approved, score all sites with the saved model and report its quality."""
-    layers, store = Layers(spark, data_dir), Store(spark, out_dir)
+    layers = Layers(spark, data_dir)
+    store = Store(spark, out_dir)
     features = _features(layers)
     sites = checkpoint(_with_labels(features, layers.table("site_reviews")))
     path = store.new_model_path("approval")

@@ -30,7 +30,8 @@ def _zone_versions(layers: Layers) -> DataFrame:
 
 def site_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the site edits into the stored site layer, and return the sites that survive."""
-    layers, table = Layers(spark, data_dir), Store(spark, out_dir).layer("current_sites")
+    layers = Layers(spark, data_dir)
+    table = Store(spark, out_dir).layer("current_sites")
     if not table.exists():
         table.replace(starting_versions(layers.sites))
     stored = table.read()
@@ -67,8 +68,10 @@ def site_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def incremental_rescreen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the stored verdicts up to date by screening only the edited sites; return the verdicts that changed."""
-    layers, store = Layers(spark, data_dir), Store(spark, out_dir)
-    screen, table = Screen(layers.substations, layers.zones), store.state("site_verdicts")
+    layers = Layers(spark, data_dir)
+    store = Store(spark, out_dir)
+    screen = Screen(layers.substations, layers.zones)
+    table = store.state("site_verdicts")
 
     def screened(versions: DataFrame) -> DataFrame:
         outcome = F.when(~F.col("is_deleted"), F.col("verdict")).alias("verdict")
@@ -91,8 +94,10 @@ def zone_change_rescreen(spark: SparkSession, data_dir: str, out_dir: str | None
     Only the sites inside the old or the new outline of a changed zone are screened again. The verdicts are stored
     before the zones, so a run that stops between the two finds the same changes still to be applied.
     """
-    layers, store = Layers(spark, data_dir), Store(spark, out_dir)
-    zone_table, verdict_table = store.layer("current_zones"), store.state("zone_verdicts")
+    layers = Layers(spark, data_dir)
+    store = Store(spark, out_dir)
+    zone_table = store.layer("current_zones")
+    verdict_table = store.state("zone_verdicts")
     if not zone_table.exists():
         zone_table.replace(starting_versions(layers.zones))
     old_zones = zone_table.read()

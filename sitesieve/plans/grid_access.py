@@ -91,8 +91,9 @@ def substation_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def substation_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each substation, the passing sites that would lose the grid or need a longer link without it."""
     layers = Layers(spark, data_dir)
-    screen, rank = Screen(layers.substations, layers.zones, choices=2), F.col("rank")
-    options = top_rows(screen.clear(layers.sites).join(screen.grid).rows, ["site_id"], screen.grid.order, 2)
+    screen = Screen(layers.substations, layers.zones, choices=2)
+    rank = F.col("rank")
+    options = screen.grid.nearest(screen.clear(layers.sites))
     served = options.groupBy("site_id").agg(
         F.max(F.when(rank == 1, F.col("substation_id"))).alias("substation_id"),
         F.max(F.when(rank == 2, F.col("distance_m"))).alias("fallback_m"),
@@ -112,7 +113,9 @@ def distinct_plots_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     x, y = (F.floor(F.col(f"geom.{axis}") * PLOTS_PER_DEGREE) for axis in "xy")
     sites = layers.sites.withColumn("plot", x * 2**32 + y)
     grid, ranges = in_parallel(spark, lambda: grid_index(layers.substations), lambda: range_index(layers.substations))
-    measures = F.count("*").alias("sites"), F.hll_sketch_estimate(F.hll_sketch_agg("plot", _SKETCH_BITS)).alias("plots")
+    # A sketch's own estimate depends on the order of its input; that of a union depends only on the distinct values.
+    sketch = F.hll_sketch_agg("plot", _SKETCH_BITS)
+    measures = F.count("*").alias("sites"), F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("plots")
     each = ranges.pairs(sites, "site_id").groupBy("substation_id").agg(*measures)
     overall = Probe(sites, "site_id").matched(grid).rows.agg(*measures)
     rows = layers.substations.join(each, "substation_id", "left").unionByName(overall, allowMissingColumns=True)

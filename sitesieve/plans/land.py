@@ -26,7 +26,8 @@ REJECT_LAND_USE = "REJECT - land use"
 REVIEW_STEEP = "REVIEW - steep ground"
 
 # The range of a stored height.
-_LOWEST_M, _HIGHEST_M = VOID + 1, 2**15 - 1
+_LOWEST_M = VOID + 1
+_HIGHEST_M = 2**15 - 1
 
 
 def parcel_index(layers: Layers) -> PolygonIndex:

@@ -55,7 +55,8 @@ def _extent(layer: DataFrame) -> list[Column]:
     geom = F.col("geom")
     if is_shape_layer(layer):
         return [F.array_size(vertices(geom["parts"])).alias("vertices"), *(geom[name].alias(name) for name in BOX)]
-    return [F.when(geom.isNotNull(), 1).alias("vertices"), *(geom[name[0]].alias(name) for name in BOX)]
+    corners = (geom[axis].alias(name) for axis, name in zip(("x", "y", "x", "y"), BOX))
+    return [F.when(geom.isNotNull(), 1).alias("vertices"), *corners]
 
 
 def layers_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,7 +99,8 @@ def layer_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The register starts as the candidate sites. It remembers each row's upload, so a rerun appends only new ones.
     """
     store = Store(spark, out_dir)
-    register, quarantine = store.layer("site_register"), store.quarantine("site_register")
+    register = store.layer("site_register")
+    quarantine = store.quarantine("site_register")
     columns = ["id", "upload_id", "name", "tech", "geom"]
     if not register.exists():
         sites = layers.point_layer(read_table(spark, data_dir, "candidate_sites"))

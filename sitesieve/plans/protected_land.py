@@ -14,7 +14,7 @@ from sitesieve.operators.crossings import contact_links, outlines_met
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.probing import Probe
 from sitesieve.operators.setback import OutlineIndex
-from sitesieve.plans.screen import Screen, grid_index, zone_index
+from sitesieve.plans.screen import grid_index, zone_index
 from sitesieve.runtime import checkpoint, in_parallel
 from sitesieve.sources.layers import ZONE_NAMES, Layers
 
@@ -56,12 +56,13 @@ def connection_zone_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passing sites whose straight link to their nearest substation would cross or touch a zone."""
     layers = Layers(spark, data_dir)
     zones = layers.parsed_zones
-    screen, named_zones = in_parallel(spark, lambda: Screen(layers.substations, zones), lambda: zone_index(zones))
-    links = screen.links(layers.sites).rows.where(F.abs(F.col("geom.x") - F.col("target_geom.x")) <= 180)
-    lines = links.select("site_id", "substation_id", segment(F.col("geom"), F.col("target_geom")).alias("segment"))
+    insides, grid = in_parallel(spark, lambda: zone_index(zones), lambda: grid_index(layers.substations))
+    links = Probe(layers.sites, "site_id").unmatched(insides).best(grid, grid.order, "inner").rows
+    direct = links.where(F.abs(F.col("geom.x") - F.col("target_geom.x")) <= 180)
+    lines = direct.select("site_id", "substation_id", segment(F.col("geom"), F.col("target_geom")).alias("segment"))
     # A passing site is inside no zone, so its link cannot get into one without meeting a ring.
-    crossed = outlines_met(lines, "site_id", zones)
-    enclosed = named_zones.containing(layers.substations, "substation_id")
+    crossed = checkpoint(outlines_met(checkpoint(lines), "site_id", zones))
+    enclosed = insides.containing(layers.substations, "substation_id")
     ends = enclosed.select("substation_id", "zone_id", F.lit(True).alias("substation_inside"))
     flagged = Lookup(ends, ["substation_id", "zone_id"]).join(crossed, ["site_id"], "left").fillna(False)
     return flagged.select("site_id", "zone_id", "substation_id", "substation_inside")

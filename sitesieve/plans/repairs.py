@@ -50,7 +50,8 @@ def zone_repair(
     joined = salvaged.join(faults, "zone_id", "left").join(rebuilt, "zone_id", "left")
     zones = checkpoint(joined.withColumns({"repairs": F.concat("repairs", done), "geom": geom}))
 
-    store, is_lost = Store(spark, out_dir), F.col("geom").isNull()
+    store = Store(spark, out_dir)
+    is_lost = F.col("geom").isNull()
     store.quarantine("repaired_zones").replace(zones.where(is_lost).select(*table.columns, "fault"))
     layer = zones.where(~is_lost).select("zone_id", "exclusion_zone", "geom")
     store.layer("repaired_zones").replace(clustered(layer, "zone_id"))

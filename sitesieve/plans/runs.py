@@ -77,7 +77,8 @@ def site_reports_run(
 
 def boundary_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the delivered boundaries and deliver their count, each site's municipality, and the sites per name."""
-    store, sites = Store(spark, out_dir), Layers(spark, data_dir).sites
+    store = Store(spark, out_dir)
+    sites = Layers(spark, data_dir).sites
     municipalities = _load_boundaries(store, data_dir)
     loaded, tagged = in_parallel(
         spark,

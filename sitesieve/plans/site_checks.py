@@ -25,15 +25,17 @@ def duplicate_sites(spark: SparkSession, data_dir: str, out_dir: str | None = No
     named = located.withColumn("plain_name", F.lower(F.trim(F.coalesce("name", F.lit("")))))
     groups = named.groupBy(*identity).agg(F.min("id").alias("kept_id"), F.count("*").alias("group_size"))
     members = Lookup(groups.where(F.col("group_size") > 1), identity).join(named, ["id"])
-    repeats = checkpoint(members.where(F.col("id") != F.col("kept_id")).select("id", "kept_id", "group_size"))
-    Store(spark, out_dir).layer("distinct_sites").replace(sites.join(repeats, "id", "left_anti"))
-    return repeats.withColumnRenamed("id", "site_id")
+    repeats = Lookup(members.where(F.col("id") != F.col("kept_id")).select("id", "kept_id", "group_size"), ["id"])
+    Store(spark, out_dir).layer("distinct_sites").replace(repeats.join(sites, spread_by=(), how="left_anti"))
+    return repeats.rows.withColumnRenamed("id", "site_id")
 
 
 def coordinate_error_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each site without a municipality has none, and where it would be with swapped or re-signed coordinates."""
     layers = Layers(spark, data_dir)
-    index, lon, lat = municipality_index(layers.municipalities), F.col("lon"), F.col("lat")
+    index = municipality_index(layers.municipalities)
+    lon = F.col("lon")
+    lat = F.col("lat")
     sites = spread(layers.table("candidate_sites"), "id").withColumnsRenamed(SITE_NAMES).select("site_id", lon, lat)
     outside = Probe(sites.withColumn("geom", located_point(lon, lat)), "site_id").unmatched(index)
     tried = checkpoint(outside.flag("on_border", index.with_outlines()).rows.drop("geom"))

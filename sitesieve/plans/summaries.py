@@ -27,7 +27,8 @@ def radius_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = Probe(layers.sites, "site_id").flag("in_zone", screen.zones).best(screen.grid, screen.grid.order).rows
     needed_km = F.ceil(F.col("distance_m") / 1000).alias("km")
     groups = sites.groupBy(technology("tech").alias("tech"), "in_zone", needed_km).count()
-    in_zone, in_range = F.col("in_zone"), F.coalesce(F.col("km") <= F.col("radius_km"), F.lit(False))
+    in_zone = F.col("in_zone")
+    in_range = F.coalesce(F.col("km") <= F.col("radius_km"), F.lit(False))
     outcomes = (~in_zone & in_range, ~in_zone & ~in_range, in_zone)
     totals = [F.sum(F.col("count") * case.cast("int")).alias(name) for case, name in zip(outcomes, VERDICT_COUNTS)]
     return groups.withColumn("radius_km", F.explode(F.lit(RADII_KM))).groupBy("radius_km", "tech").agg(*totals)
@@ -38,7 +39,8 @@ def verdict_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     verdicts = Screen(layers.substations, layers.zones, layers.municipalities).placed_verdicts(layers.sites)
     counts = checkpoint(verdicts.groupBy("gid").agg(F.count("*").alias("sites"), *verdict_counts()))
-    measures, places = ["sites", *VERDICT_COUNTS], ["province", "district", "gid"]
+    measures = ["sites", *VERDICT_COUNTS]
+    places = ["province", "district", "gid"]
     sums = [F.sum(name).alias(name) for name in measures]
     tier = F.when(F.grouping("district") == 1, "province").when(F.grouping("gid") == 1, "district")
     tiers = (
@@ -54,7 +56,8 @@ def verdict_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verdict_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict counts per map cell at three zoom levels."""
-    layers, finest = Layers(spark, data_dir), max(HEATMAP_CELLS_PER_DEGREE)
+    layers = Layers(spark, data_dir)
+    finest = max(HEATMAP_CELLS_PER_DEGREE)
     verdicts = Screen(layers.substations, layers.zones).verdicts(mapped(layers.sites))
     fine = verdicts.groupBy(*(F.floor(F.col(f"geom.{axis}") * finest).alias(axis) for axis in "xy"))
     zoomed = fine.agg(*verdict_counts()).withColumn("cells_per_degree", F.explode(F.lit(HEATMAP_CELLS_PER_DEGREE)))

@@ -17,6 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Settings that suit these jobs. None of them affects a result.
 RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size estimates know nothing of exploded geometry, so Spark should broadcast only what it has measured.
@@ -89,12 +90,13 @@ def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
     One Parquet row group can hold hours of work on such values, however many splits the scan has.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), F.xxhash64(*keys))
+    return rows.repartition(max(cores, rows.rdd.getNumPartitions()), *keys)
 
 
 def shuffle_width(spark: SparkSession) -> int:
     """The partitions for work that is heavy for its size in bytes, which adaptive execution would coalesce."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured) if configured else 2 * spark.sparkContext.defaultParallelism
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

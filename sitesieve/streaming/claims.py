@@ -42,7 +42,9 @@ def competing_pairs(fresh: DataFrame, earlier: DataFrame, radius_m: float, windo
 
     A claim has ``change_id``, ``site_id``, ``micros`` and a point. Claims meet in slots of space and time.
     """
-    grid, period_micros, micros = SurfaceGrid(max(4 * radius_m, 1.0)), max(4 * window_micros, 1), F.col("micros")
+    grid = SurfaceGrid(max(4 * radius_m, 1.0))
+    period_micros = max(4 * window_micros, 1)
+    micros = F.col("micros")
     periods = F.sequence(*(F.floor((micros + shift) / period_micros) for shift in (-window_micros, window_micros)))
     seekers = grid.cover(fresh.withColumns(place_columns("geom", "own")), radius_m)
     claims = fresh.withColumn("is_fresh", F.lit(True)).unionByName(earlier.withColumn("is_fresh", F.lit(False)))
@@ -76,8 +78,10 @@ def stream_competing_claims(
     window_hours: int = 24,
 ) -> DataFrame:
     """Log every two edits that put different sites on the same ground within a day, and return the log so far."""
-    store, window = Store(spark, out_dir), window_hours * MICROS_PER_HOUR
-    claims, log = store.state("claims"), store.report("competing_claims")
+    store = Store(spark, out_dir)
+    window = window_hours * MICROS_PER_HOUR
+    claims = store.state("claims")
+    log = store.report("competing_claims")
 
     def match_batch(edits: DataFrame, batch: int) -> None:
         fresh = mapped(point_layer(edits))

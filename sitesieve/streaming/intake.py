@@ -17,7 +17,8 @@ def stream_upload_intake(
 ) -> DataFrame:
     """Route arriving uploads to the point layer or the quarantine, and return the tally of each delivery."""
     store = Store(spark, out_dir)
-    layer, quarantine = store.layer("upload_intake"), store.quarantine("upload_intake")
+    layer = store.layer("upload_intake")
+    quarantine = store.quarantine("upload_intake")
     tally = store.report("upload_tally")
 
     def route(uploads: DataFrame, batch: int) -> None:

@@ -52,8 +52,11 @@ def stream_zone_transitions(
 
     A batch works out the log of the sites it touches anew, and appends only the entries that differ.
     """
-    layers, store = Layers(spark, data_dir), Store(spark, out_dir)
-    zones, history, log = zone_index(layers.zones), store.state("site_whereabouts"), store.report("zone_transitions")
+    layers = Layers(spark, data_dir)
+    store = Store(spark, out_dir)
+    zones = zone_index(layers.zones)
+    history = store.state("site_whereabouts")
+    log = store.report("zone_transitions")
 
     def correct_log(changes: DataFrame, batch: int) -> None:
         history.append(_whereabouts(site_versions(changes), "change_id", zones), batch)

@@ -23,8 +23,10 @@ def stream_screening(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Screen each arriving site edit against the stored layers, and return all verdicts so far."""
-    layers, store = Layers(spark, data_dir), Store(spark, out_dir)
-    screen, table = Screen(layers.substations, layers.zones, layers.municipalities), store.report("edit_verdicts")
+    layers = Layers(spark, data_dir)
+    store = Store(spark, out_dir)
+    screen = Screen(layers.substations, layers.zones, layers.municipalities)
+    table = store.report("edit_verdicts")
 
     def screen_batch(edits: DataFrame, batch: int) -> None:
         verdicts = screen.placed_verdicts(point_layer(edits), "change_id")
@@ -39,7 +41,8 @@ def stream_municipality_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep daily counts of site edits per municipality, of those on protected land, and of those over an hour late."""
-    layers, store = Layers(spark, data_dir), Store(spark, out_dir)
+    layers = Layers(spark, data_dir)
+    store = Store(spark, out_dir)
     table = store.report("daily_edits")
     zones, municipalities = in_parallel(
         spark, lambda: protected_land_index(layers.zones), lambda: municipality_index(layers.municipalities)
@@ -67,9 +70,11 @@ def stream_verdict_totals(
 
     A batch screens only the sites it changes, appends their new state, and moves them between the totals.
     """
-    layers, store = Layers(spark, data_dir), Store(spark, out_dir)
+    layers = Layers(spark, data_dir)
+    store = Store(spark, out_dir)
     screen = Screen(layers.substations, layers.zones, layers.municipalities)
-    states, totals = store.state("site_states"), store.report("verdict_totals")
+    states = store.state("site_states")
+    totals = store.report("verdict_totals")
 
     def screened(versions: DataFrame) -> DataFrame:
         return screen.placed_verdicts(versions).select("site_id", *VERSION, "is_deleted", "gid", "verdict")

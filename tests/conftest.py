@@ -16,7 +16,6 @@ from tests.support.world import World, session_like, write_tables
 
 # With few rows, the JVM's optimising compiler costs more time than it saves.
 SMALL_TABLES = {
-    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "3",
     "spark.default.parallelism": "3",

@@ -125,7 +125,8 @@ def _outlines() -> list[list | None]:
 
 
 def _municipalities() -> list[tuple]:
-    names, districts = ["Arrow", "arrow", "Bell", None, "Bell", "eMoor"], ["D1", "D1", "D2", None, "D1"]
+    names = ["Arrow", "arrow", "Bell", None, "Bell", "eMoor"]
+    districts = ["D1", "D1", "D2", None, "D1"]
     rows = []
     for at, geom in enumerate(_outlines()):
         code = None if at == 2 else f"M{min(at, 14):02d}"
@@ -215,7 +216,8 @@ def _site_changes(random_: random.Random, site_ids: list[int], positions: list[t
 def _zone_changes(random_: random.Random, zones: list) -> list[tuple]:
     rows = []
     for change_id in range(1, 40):
-        zone_id, op = random_.choice([2, 6, 8, 22, 22, 901, BIG_ID]), random_.choice(["upsert", "upsert", "delete"])
+        zone_id = random_.choice([2, 6, 8, 22, 22, 901, BIG_ID])
+        op = random_.choice(["upsert", "upsert", "delete"])
         changed_at = START + datetime.timedelta(days=random_.randrange(1, 12))
         rows.append((change_id, zone_id, op, "Redrawn", random_.choice(zones[:16] + zones[10:11] * 4), changed_at))
     return rows + rows[::7]
@@ -254,7 +256,8 @@ def _terrain(random_: random.Random) -> list[tuple]:
 
 def tables() -> dict[str, list[tuple]]:
     random_ = random.Random(7)
-    positions, zones = _positions(random_), _zones(random_)
+    positions = _positions(random_)
+    zones = _zones(random_)
     ids = [3 * at + 1 + (BIG_ID if at % 50 == 49 else 0) for at in range(len(positions))]
     sites = [(key, random_.choice(NAMES), random_.choice(TECHS), *position) for key, position in zip(ids, positions)]
     stations = [

@@ -7,7 +7,8 @@ from collections.abc import Hashable, Iterable, Sequence
 
 import numpy as np
 
-A, FLAT = 6378137.0, 1 / 298.257223563
+A = 6378137.0
+FLAT = 1 / 298.257223563
 E = np.sqrt(FLAT * (2 - FLAT))
 
 
@@ -16,16 +17,22 @@ def geodesic(lon1, lat1, lon2, lat2) -> np.ndarray:
     u1, u2 = (np.arctan((1 - FLAT) * np.tan(np.radians(lat))) for lat in (lat1, lat2))
     apart = np.abs(np.subtract(lon1, lon2))
     turn = apart = np.radians(np.minimum(apart, 360 - apart))
-    s1, c1, s2, c2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    s1 = np.sin(u1)
+    c1 = np.cos(u1)
+    s2 = np.sin(u2)
+    c2 = np.cos(u2)
     for _ in range(8):
         sin_arc = np.hypot(c2 * np.sin(turn), c1 * s2 - s1 * c2 * np.cos(turn))
         cos_arc = s1 * s2 + c1 * c2 * np.cos(turn)
-        arc, sin_a = np.arctan2(sin_arc, cos_arc), c1 * c2 * np.sin(turn) / np.maximum(sin_arc, 1e-300)
+        arc = np.arctan2(sin_arc, cos_arc)
+        sin_a = c1 * c2 * np.sin(turn) / np.maximum(sin_arc, 1e-300)
         cos_sq = 1 - sin_a**2
-        mid, c = cos_arc - 2 * s1 * s2 / np.maximum(cos_sq, 1e-16), FLAT / 16 * cos_sq * (4 + FLAT * (4 - 3 * cos_sq))
+        mid = cos_arc - 2 * s1 * s2 / np.maximum(cos_sq, 1e-16)
+        c = FLAT / 16 * cos_sq * (4 + FLAT * (4 - 3 * cos_sq))
         turn = apart + (1 - c) * FLAT * sin_a * (arc + c * sin_arc * (mid + c * cos_arc * (2 * mid**2 - 1)))
     u = cos_sq * (1 / (1 - FLAT) ** 2 - 1)
-    a, b = 1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u))), u / 1024 * (256 + u * (-128 + u * (74 - 47 * u)))
+    a = 1 + u / 16384 * (4096 + u * (-768 + u * (320 - 175 * u)))
+    b = u / 1024 * (256 + u * (-128 + u * (74 - 47 * u)))
     inner = cos_arc * (2 * mid**2 - 1) - b / 6 * mid * (4 * sin_arc**2 - 3) * (4 * mid**2 - 3)
     return A * (1 - FLAT) * a * (arc - b * sin_arc * (mid + b / 4 * inner))
 
@@ -38,14 +45,16 @@ def utm(lon, lat, srid: int) -> tuple[np.ndarray, np.ndarray]:
     sine = np.tanh(wanted)
     for _ in range(12):
         sine = np.tanh(wanted + E * np.arctanh(E * sine))
-    top, (nodes, weights) = np.arcsin(sine)[..., None], np.polynomial.legendre.leggauss(24)
+    top = np.arcsin(sine)[..., None]
+    nodes, weights = np.polynomial.legendre.leggauss(24)
     arc = (A * (1 - E**2) / (1 - (E * np.sin(top * (nodes + 1) / 2)) ** 2) ** 1.5 * weights * top / 2).sum(axis=-1)
     return 500_000 + 0.9996 * arc.imag, (1e7 if srid > 32700 else 0) + 0.9996 * arc.real
 
 
 def lonlat(easting, northing, srid: int) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``utm``, by correcting a guess until it projects to the right place."""
-    lon, lat = np.full(np.shape(easting), srid % 100 * 6 - 183.0), np.zeros(np.shape(easting))
+    lon = np.full(np.shape(easting), srid % 100 * 6 - 183.0)
+    lat = np.zeros(np.shape(easting))
     for _ in range(25):
         x, y = utm(lon, lat, srid)
         lon, lat = lon + (easting - x) / 111_300 / np.cos(np.radians(lat)), lat + (northing - y) / 111_000
@@ -86,7 +95,9 @@ def inside(edges: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     found = np.zeros(len(x), bool)
     near = np.flatnonzero((x1.min() <= x) & (x <= x1.max()) & (y1.min() <= y) & (y <= y1.max()))
     for chunk in np.array_split(near, len(near) // 500 + 1):
-        side, px, py = _side(edges, x[chunk], y[chunk]), x[chunk, None], y[chunk, None]
+        side = _side(edges, x[chunk], y[chunk])
+        px = x[chunk, None]
+        py = y[chunk, None]
         on_edge = (side == 0) & ((px - x1) * (px - x2) <= 0) & ((py - y1) * (py - y2) <= 0)
         crossed = ((x1 > px) != (x2 > px)) & ((side < 0) == (x2 > x1))
         found[chunk] = (crossed.sum(axis=1) % 2 == 1) & ~on_edge.any(axis=1)
@@ -123,9 +134,11 @@ def crossing_xs(edges: np.ndarray) -> np.ndarray:
 def common_area(*shapes: np.ndarray) -> float:
     """The area inside all shapes, given as edges, summed over upright strips in which no edges cross."""
     edges = np.concatenate(shapes)
-    west, east = max(shape[:, 0].min() for shape in shapes), min(shape[:, 0].max() for shape in shapes)
+    west = max(shape[:, 0].min() for shape in shapes)
+    east = min(shape[:, 0].max() for shape in shapes)
     edges = edges[(edges[:, ::2].max(axis=1) >= west) & (edges[:, ::2].min(axis=1) <= east)]
-    cuts, total = np.unique(np.clip(np.concatenate([edges[:, 0], crossing_xs(edges)]), west, east)), 0.0
+    cuts = np.unique(np.clip(np.concatenate([edges[:, 0], crossing_xs(edges)]), west, east))
+    total = 0.0
     for x, width in zip((cuts[1:] + cuts[:-1]) / 2, np.diff(cuts)):
         crossed = [shape[(shape[:, 0] > x) != (shape[:, 2] > x)].T for shape in shapes]
         heights = [np.sort(y1 + (x - x1) / (x2 - x1) * (y2 - y1)) for x1, y1, x2, y2 in crossed]

@@ -19,7 +19,9 @@ def clusters(points: Points, radius_m: float) -> list[tuple]:
 
 
 def spaced_selection(points: Points, spacing_m: float) -> list[tuple]:
-    conflicts, selected, rows = defaultdict(set), set(), []
+    conflicts = defaultdict(set)
+    selected = set()
+    rows = []
     for i, j in np.transpose(points.pairs(spacing_m)[:2]).tolist():
         conflicts[points.ids[i]].add(points.ids[j])
     for key in points.ids:
@@ -45,7 +47,9 @@ def siting(points: Points, radius_m: float, picks: int, per_degree: int) -> list
     cells = {(math.floor(per_degree * lon), math.floor(per_degree * lat)) for lon, lat in zip(points.lon, points.lat)}
     on_earth = [(x, y) for x, y in cells if x < 180 * per_degree and y < 90 * per_degree]
     centres = Points(((x, y), (x + 0.5) / per_degree, (y + 0.5) / per_degree) for x, y in on_earth)
-    reach, left, rows = defaultdict(set), set(range(len(points.ids))), []
+    reach = defaultdict(set)
+    left = set(range(len(points.ids)))
+    rows = []
     for site, centre, _ in zip(*points.pairs(radius_m, centres)):
         reach[centres.ids[centre]].add(site)
     for pick_no in range(1, picks + 1):
@@ -58,7 +62,8 @@ def siting(points: Points, radius_m: float, picks: int, per_degree: int) -> list
 
 def routes(links: Sequence[Sequence[int]], sources: Iterable[int]) -> list[tuple]:
     """Node, length, source and hops, by relaxing all links until nothing changes."""
-    best, previous = {source: (0, source, 0) for source in sources}, None
+    best = {source: (0, source, 0) for source in sources}
+    previous = None
     while best != previous:
         previous = dict(best)
         for a, b, length in [*links, *((b, a, length) for a, b, length in links)]:
@@ -92,10 +97,12 @@ def assert_neighbour_counts(rows: Sequence[tuple], points: Points, inner_m: floa
 
 def assert_settled_hubs(rows: Sequence[tuple], points: Points, count: int) -> None:
     assert sorted(row[0] for row in rows) == points.ids
-    hubs, given = Points({row[1:] for row in rows}), np.array([row[1] for row in sorted(rows)])
+    hubs = Points({row[1:] for row in rows})
+    given = np.array([row[1] for row in sorted(rows)])
     assert hubs.ids == list(range(1, min(count, len(np.unique(points.unit.round(14), axis=0))) + 1))
     distances = np.linalg.norm(points.unit[:, None] - hubs.unit, axis=2)
     for at, hub in enumerate(hubs.unit):
-        own, mean = distances[given == at + 1], points.unit[given == at + 1].mean(axis=0)
+        own = distances[given == at + 1]
+        mean = points.unit[given == at + 1].mean(axis=0)
         assert np.all(own[:, at] <= own.min(axis=1) + 1e-12)
         assert np.linalg.norm(mean / np.linalg.norm(mean) - hub) <= 0.02 * np.sqrt(np.mean(own[:, at] ** 2)) + 1e-6

@@ -61,7 +61,8 @@ def _attributes(dbf: bytes) -> list[dict | None]:
     count, start, width = struct.unpack("<IHH", dbf[4:12])
     fields = [struct.unpack("<11sc4xB15x", dbf[at : at + 32]) for at in range(32, start - 1, 32)]
     readers = {b"C": str, b"N": int, b"D": lambda text: datetime.datetime.strptime(text, "%Y%m%d").date()}
-    layout, rows = "c" + "".join(f"{size}s" for *_, size in fields), []
+    layout = "c" + "".join(f"{size}s" for *_, size in fields)
+    rows = []
     for flag, *cells in struct.iter_unpack(layout, dbf[start : start + count * width]):
         texts = [cell.decode().strip(" ") for cell in cells]
         row = {
@@ -100,7 +101,8 @@ def _read_set(name: str, files: dict[str, bytes]) -> tuple[tuple, list[dict]]:
         [(zone, hemisphere)] = re.findall(rb"zone (\d+)([NS])", files.get("prj", b"zone 35S"))
     except ValueError:
         return refused("undecodable")
-    srid, features = int(zone) + (32700 if hemisphere == b"S" else 32600), []
+    srid = int(zone) + (32700 if hemisphere == b"S" else 32600)
+    features = []
     for number, (row, rings) in enumerate(zip(rows, shapes), 1):
         if row is not None:
             holes = [bool(np.sum(np.diff(ring[:, 0]) * (ring[1:, 1] + ring[:-1, 1])) <= 0) for ring in rings]

@@ -27,7 +27,8 @@ def features(delivery):
 @pytest.fixture(scope="session")
 def holders(world, features):
     """The attributes of the delivered features that each site is inside."""
-    sites, found = geometry.Points(world.sql("SELECT id, lon, lat FROM sites WHERE lon IS NOT NULL")), defaultdict(list)
+    sites = geometry.Points(world.sql("SELECT id, lon, lat FROM sites WHERE lon IS NOT NULL"))
+    found = defaultdict(list)
     for feature in filter(lambda feature: feature["rings"], features):
         edges = np.concatenate([np.hstack([ring[:-1], ring[1:]]) for ring in feature["rings"]])
         for at in np.flatnonzero(geometry.inside(edges, sites.lon, sites.lat)):
@@ -36,7 +37,8 @@ def holders(world, features):
 
 
 def outline(feature):
-    holes, vertices = sum(feature["is_hole"]), np.concatenate([np.empty((0, 2)), *feature["rings"]])
+    holes = sum(feature["is_hole"])
+    vertices = np.concatenate([np.empty((0, 2)), *feature["rings"]])
     bounds = [*vertices.min(axis=0), *vertices.max(axis=0)] if len(vertices) else [None] * 4
     return len(feature["rings"]) - holes, holes, len(vertices), *bounds
 

@@ -61,8 +61,10 @@ def test_geodesics_at_every_range_agree_with_the_iterative_method(spark):
 @pytest.mark.parametrize("radius_m", [50, 30_000, 200_000])
 def test_the_range_test_is_right_a_tenth_of_a_millimetre_from_the_limit(spark, radius_m):
     random = np.random.default_rng(4)
-    lat, heading = random.uniform(-80, 80, 200), np.exp(2j * np.pi * random.random(200))
-    wanted, step = radius_m + np.resize([-1e-4, 1e-4], 200), heading * radius_m / 1e5
+    lat = random.uniform(-80, 80, 200)
+    heading = np.exp(2j * np.pi * random.random(200))
+    wanted = radius_m + np.resize([-1e-4, 1e-4], 200)
+    step = heading * radius_m / 1e5
     for _ in range(30):
         step *= wanted / geometry.geodesic(0 * lat, lat, step.real, lat + step.imag)
     pairs = np.column_stack([wanted, lat, step.real, lat + step.imag]).tolist()
@@ -77,14 +79,16 @@ def test_the_range_test_is_right_a_tenth_of_a_millimetre_from_the_limit(spark, r
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(LONGITUDES, LATITUDES), min_size=3, max_size=3))
 def test_long_geodesics_obey_the_triangle_inequality(corners):
-    (lon, lat), (next_lon, next_lat) = np.transpose(corners), np.roll(corners, 1, axis=0).T
+    lon, lat = np.transpose(corners)
+    next_lon, next_lat = np.roll(corners, 1, axis=0).T
     sides = np.sort(geodesy.geodesic_lengths(lon - next_lon, lat, next_lat))
     assert 0 <= sides[0] and sides[2] <= sides[0] + sides[1] + 1e-3
 
 
 def test_the_nearest_search_allows_for_chords_ranking_differently_from_geodesics():
     random = np.random.default_rng(2)
-    apart, lats = random.uniform(0, 180, 100_000), random.uniform(-90, 90, (2, 100_000))
+    apart = random.uniform(0, 180, 100_000)
+    lats = random.uniform(-90, 90, (2, 100_000))
     reduced = np.arctan((1 - geometry.FLAT) * np.tan(np.radians(lats)))
     r, z = geodesy.EQUATORIAL_RADIUS * np.cos(reduced), geodesy.POLAR_RADIUS * np.sin(reduced)
     chords = np.hypot(np.abs(r[0] - r[1] * np.exp(1j * np.radians(apart))), z[0] - z[1])

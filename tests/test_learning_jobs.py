@@ -73,7 +73,8 @@ def test_filling_beats_the_tile_mean_fourfold(rows, world):
     assert_same_rows([row[:3] for row in rows], [(*cell, cell in held_out) for cell in held_out | voids])
     assert all(math.isfinite(row.predicted_m) for row in rows)
 
-    predicted, remaining = {row[:2]: row.predicted_m for row in rows}, defaultdict(list)
+    predicted = {row[:2]: row.predicted_m for row in rows}
+    remaining = defaultdict(list)
     for x, y in heights.keys() - held_out:
         remaining[x // 16, y // 16].append(heights[x, y])
     errors = [

@@ -80,7 +80,8 @@ def test_routing(rows, world, passing):
     targets = world.sql(
         "SELECT 0::DOUBLE, floor(128 * lon)::INT, floor(128 * lat)::INT FROM stations WHERE abs(lat) < 85"
     )
-    queue, costs = sorted(map(tuple, targets)), {}
+    queue = sorted(map(tuple, targets))
+    costs = {}
     while queue:
         cost, x, y = heapq.heappop(queue)
         is_blocked = abs(x) > 180 * 128 or blocked_in_tile(x // 128, y // 128)[x % 128][y % 128]
@@ -142,3 +143,14 @@ def test_distinct_plots(rows, world):
     assert Counter(row[:2] for row in rows) == Counter(row[:2] for row in exact)
     plots = {key: count for key, _, count in exact}
     assert all(row.plots == pytest.approx(plots[row.substation_id], rel=0.05, abs=2) for row in rows)
+
+
+def test_neither_repeats_nor_the_order_of_sites_change_the_plots(made_up):
+    positions = (np.random.default_rng(1).uniform(-0.1, 0.1, (20_000, 2)) + [24, -29]).tolist()
+
+    def plots(entered):
+        sites = [(key, None, None, *position) for key, position in enumerate(entered)]
+        world = made_up(candidate_sites=sites, substations=[(1, None, 24.0, -29.0), (2, None, 24.3, -29.0)])
+        return {row.substation_id: row.plots for row in world.run("distinct_plots_estimate").rows}
+
+    assert plots(positions) == plots(sorted(positions * 2))

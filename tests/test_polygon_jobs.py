@@ -29,7 +29,8 @@ def municipalities(readable):
 
 def probes(edges, count):
     """Evenly scattered positions over the box around some edges."""
-    low, high = edges[:, :2].min(axis=0), edges[:, :2].max(axis=0)
+    low = edges[:, :2].min(axis=0)
+    high = edges[:, :2].max(axis=0)
     return (low + (high - low) * (np.arange(1, count + 1)[:, None] * [0.7548776662466927, 0.5698402909980532] % 1)).T
 
 
@@ -61,7 +62,8 @@ def test_complexes(rows, world, zones):
         return geometry.edges_meet(a, b) or inside(a, *b.T[:2]).any() or inside(b, *a.T[:2]).any()
 
     close = [(a, b) for a, b in itertools.combinations(zones, 2) if not boxes_apart(zones[a], zones[b])]
-    conflicts, expected = world.sql("FROM site_zones"), []
+    conflicts = world.sql("FROM site_zones")
+    expected = []
     for group in geometry.groups(zones, [(a, b) for a, b in close if are_linked(zones[a], zones[b])]):
         sites = {site for site, zone in conflicts if zone in group}
         expected += [(zone, min(group), len(group), len(sites)) for zone in group]
@@ -74,7 +76,8 @@ def undirected(geom):
 
 @pytest.mark.job("district_dissolve")
 def test_dissolve(rows, world, readable):
-    stored, expected = collected(world.store("district_dissolve").layer("district_outlines").read()), []
+    stored = collected(world.store("district_dissolve").layer("district_outlines").read())
+    expected = []
     for district in {row.district for row in readable} - {None}:
         members = [row.geom for row in readable if row.district == district]
         outline = [edge for edge, uses in Counter(itertools.chain(*map(undirected, members))).items() if uses % 2]
@@ -128,7 +131,8 @@ def test_simplify(rows, world, readable):
 
 @pytest.mark.job("screenable_area")
 def test_screenable_area_is_within_one_percent(rows, world, zones, readable):
-    stations, shares = Points(world.sql("SELECT id, lon, lat FROM stations")), {row.gid: row[1:] for row in rows}
+    stations = Points(world.sql("SELECT id, lon, lat FROM stations"))
+    shares = {row.gid: row[1:] for row in rows}
     assert shares.keys() == {row.gid for row in readable if common_area(edges_of(row.geom)) > 0}
     for row in filter(lambda row: row.gid in shares, readable):
         areas = np.zeros(3)

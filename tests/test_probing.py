@@ -1,5 +1,6 @@
 """Every kind of join to a cell index: its rows, its plan, and how it spreads a crowd. All layers are made up."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from sitesieve.plans.screen import Screen
 from sitesieve.sources.layers import point_layer, polygon_layer
 from tests.support import geometry
 from tests.support.geometry import box, polygon_wkt
-from tests.support.world import assert_same_rows, collected, plan_of, session_like
+from tests.support.world import JOBS, assert_same_rows, collected, plan_of, session_like, write_table, write_tables
 
 
 def polygons(spark, rings, key="gid"):
@@ -40,7 +41,8 @@ def test_each_kind_of_join(either_way):
     def check(joined, columns, expected):
         assert_same_rows(collected(joined.rows.select("site_id", *columns)), expected)
 
-    inside, outside = [(1, 1), (2, 1), (2, 2), (2, 3)], [(3, None), (4, None)]
+    inside = [(1, 1), (2, 1), (2, 2), (2, 3)]
+    outside = [(3, None), (4, None)]
     check(probe.join(index), ["gid"], inside)
     check(probe.join(index, "left"), ["gid"], inside + outside)
     check(probe.best(index, ["gid"]), ["gid"], [(1, 1), (2, 1), *outside])
@@ -63,6 +65,17 @@ def test_sites_are_shuffled_once_for_all_large_layers(shuffling):
     assert plan.count("Exchange hashpartitioning(_join") == 1
 
 
+@pytest.mark.parametrize("job", ["grid_pairs", "top1_per_row", "distance_three_ways", "site_slope"])
+def test_generated_join_code_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys, job):
+    write_tables(tmp_path, substations=[(1, None, 24.0, -29.0)])
+    # With a file for every core the sites are not dealt out, so the scan and the joins share one method.
+    for key in range(spark.sparkContext.defaultParallelism):
+        file = tmp_path / "candidate_sites.parquet" / f"{key}.parquet"
+        write_table(file, "candidate_sites", [(key, None, None, 24.1, -29.0)])
+    JOBS[job](session_like(spark, {"spark.sql.adaptive.enabled": "false"}), str(tmp_path)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_a_pile_of_sites_and_the_unlocated_ones_are_spread_over_tasks(shuffling):
     session = session_like(shuffling, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "6"})
     verdicts = screen(session).verdicts(points(session, [(0.4, 0.4), (None, None), (0.9, 0.9)] * 600))

@@ -7,7 +7,9 @@ from sitesieve.sources.layers import point_layer, polygon_layer
 from tests.support.geometry import box, polygon_wkt
 from tests.support.world import collected
 
-PASS, REJECT, REVIEW = "PASS - screenable", "REJECT - protected land", "REVIEW - no grid within 30 km"
+PASS = "PASS - screenable"
+REJECT = "REJECT - protected land"
+REVIEW = "REVIEW - no grid within 30 km"
 
 
 def sites_of(spark, *rows):

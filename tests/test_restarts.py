@@ -31,7 +31,8 @@ class Interrupted(Exception):
 
 def run_in_instalments(spark, scratch, job, interruptions):
     """Deliver the feed in two parts. The second is interrupted before, and then after, the job's last write."""
-    (feed, last_table), tables = STATEFUL[job], awkward.tables()
+    feed, last_table = STATEFUL[job]
+    tables = awkward.tables()
     rows = tables.pop(feed)
     if job != "layer_append":
         random.Random(1).shuffle(rows)
@@ -47,7 +48,8 @@ def run_in_instalments(spark, scratch, job, interruptions):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):
-    interruptions, write = {}, StoredTable._write
+    interruptions = {}
+    write = StoredTable._write
 
     def interruptible_write(table, *arguments):
         due = [
@@ -99,7 +101,8 @@ def test_loading_again_replaces_the_layers_and_a_bad_key_stops_the_load(made_up)
 
 
 def test_merging_the_same_edition_again_leaves_the_layer_as_it_is(made_up):
-    world, job = made_up(**awkward.tables()), "boundary_edition_merge"
+    world = made_up(**awkward.tables())
+    job = "boundary_edition_merge"
     layer = world.store(job).layer("merged_municipalities")
     assert {row.outcome for row in world.run(job).rows} == {"added", "retired", "renamed", "kept"}
     merged = collected(layer.read())

@@ -53,7 +53,8 @@ def nearest_by_brute_force(points, targets, count, distance):
 def test_nearest_join_is_exact_for_far_points_and_crowded_spots(spark):
     points = scatter(3, (24.03, -29.03, 0.004, 900), (0, 0, 80, 60), (180, 0, 1, 20))
     targets = scatter(4, (24.03, -29.03, 0.004, 600), (24.03, -29.03, 0, 40), (20, -25, 5, 50), (179, 0, 0.5, 4))
-    sites, stations = layer(spark, points), layer(spark, targets, "target")
+    sites = layer(spark, points)
+    stations = layer(spark, targets, "target")
     in_metres = nearest_by_brute_force(points, targets, 3, geometry.geodesic)
     assert_same_rows(
         collected(nearest_join(sites, "id", stations, "target", 3).select("id", "rank", "target")), in_metres
@@ -72,7 +73,8 @@ def test_the_nearest_in_range_at_the_poles_and_across_the_meridian(spark, radius
     points, targets = scatter(12, *EVERYWHERE), scatter(13, *EVERYWHERE)
     in_range = set(zip(*points.pairs(radius_m, targets)[:2]))
     nearest = nearest_by_brute_force(points, targets, count, geometry.geodesic)
-    found = NearbyIndex(layer(spark, targets, "target"), "target", radius_m, count).nearest(layer(spark, points), "id")
+    index = NearbyIndex(layer(spark, targets, "target"), "target", radius_m, count)
+    found = index.nearest(Probe(layer(spark, points), "id"))
     expected = [(point, rank, target) for point, rank, target in nearest if (point, target) in in_range]
     assert_same_rows(collected(found.select("id", "rank", "target")), expected)
 

@@ -12,7 +12,8 @@ def each(names):
 
 @each(statements.names())
 def test_job_matches_its_statement(world, job):
-    actual, expected = world.result(job), world.stated(job)
+    actual = world.result(job)
+    expected = world.stated(job)
     assert actual.columns == expected.columns
     assert_same_rows(actual.rows, expected.rows)
 

@@ -54,7 +54,8 @@ def test_csv_files_keep_order_and_text_for_spark_and_for_other_readers(many_file
     folder = write_csv(many_files.createDataFrame(rows, "no long, name string").orderBy("no"), str(tmp_path))
     assert_same_rows(collected(read_csv(many_files, str(tmp_path), "no long, name string")), rows)
 
-    files, read = sorted(Path(folder).glob("*.csv")), []
+    files = sorted(Path(folder).glob("*.csv"))
+    read = []
     for file in files:
         with file.open(encoding="utf-8", newline="") as lines:
             read += [(int(row["no"]), row["name"]) for row in csv.DictReader(lines)]

@@ -1,7 +1,8 @@
-"""Cutting polygons into trapezoids under the odd-crossing rule, a whole Arrow batch at a time."""
+"""Cutting polygons into trapezoids under the odd-crossing rule, many rows of an Arrow batch at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +10,9 @@ import pyarrow as pa
 
 _ROUNDING_DEGREES = 1e-12
 
+# Enough rows to share the cost of each NumPy call, and few enough for the arrays to stay in the processor's cache.
+_ROWS_AT_ONCE = 64
+
 
 class Trapezoids(NamedTuple):
     """Trapezoids with level tops and bottoms, each from one ``row`` of a batch.
@@ -57,11 +61,10 @@ def _crossing_levels(sides: _Sides, levels: np.ndarray) -> np.ndarray:
     return crossings[(south < crossings.imag) & (crossings.imag < north)]
 
 
-def common_trapezoids(south: np.ndarray, north: np.ndarray, *polygons: pa.ListArray) -> Trapezoids:
-    """For each row, what lies between two latitudes and inside all of some polygons.
+def _cut_rows(south: np.ndarray, north: np.ndarray, *polygons: pa.ListArray) -> Iterator[Trapezoids]:
+    """Cut some rows at the heights of their vertices, and again at those where edges cross, until none do.
 
-    A polygon is a flat list with x1, y1, x2 and y2 of each edge, running northwards. A *level* is a row's number and
-    a latitude, held as one complex number because those sort by the one and then the other.
+    A *level* is a row's number and a latitude, held as one complex number because those sort by both parts in turn.
     """
     edges = np.concatenate([polygon.flatten().to_numpy() for polygon in polygons]).reshape(-1, 4)
     edge_counts = np.concatenate([polygon.value_lengths().to_numpy() // 4 for polygon in polygons])
@@ -69,8 +72,7 @@ def common_trapezoids(south: np.ndarray, north: np.ndarray, *polygons: pa.ListAr
     spans = row + 1j * np.clip(edges[:, [1, 3]].T, south[row], north[row])
     is_open = spans[0] != spans[1]
     levels = spans[:, is_open].ravel()
-    found = []
-    while not found or is_open.any():
+    while is_open.any():
         edges, spans, owner, row = edges[is_open], spans[:, is_open], owner[is_open], row[is_open]
         levels = np.sort(levels)
         levels = levels[np.diff(levels, prepend=-1) != 0]
@@ -80,6 +82,17 @@ def common_trapezoids(south: np.ndarray, north: np.ndarray, *polygons: pa.ListAr
         is_open = is_tangled[row]
         entered = np.bitwise_xor.accumulate(1 << owner[sides.edge])
         west = np.flatnonzero((entered == 2 ** len(polygons) - 1) & ~is_open[sides.edge])
-        found.append((row[sides.edge[west]], *sides.y[:, west], sides.x[:, west].T, sides.x[:, west + 1].T))
+        yield Trapezoids(row[sides.edge[west]], *sides.y[:, west], sides.x[:, west].T, sides.x[:, west + 1].T)
         levels = np.concatenate([levels[is_tangled[levels.real.astype(int)]], crossings])
+
+
+def common_trapezoids(south: np.ndarray, north: np.ndarray, *polygons: pa.ListArray) -> Trapezoids:
+    """For each row, what lies between two latitudes and inside all of some polygons.
+
+    A polygon is a flat list with x1, y1, x2 and y2 of each edge, running northwards.
+    """
+    found = [Trapezoids(np.empty(0, int), np.empty(0), np.empty(0), np.empty((0, 2)), np.empty((0, 2)))]
+    for first in range(0, len(south), _ROWS_AT_ONCE):
+        columns = (column[first : first + _ROWS_AT_ONCE] for column in (south, north, *polygons))
+        found += [pieces._replace(row=pieces.row + first) for pieces in _cut_rows(*columns)]
     return Trapezoids(*map(np.concatenate, zip(*found)))

@@ -50,6 +50,12 @@ class CellIndex:
         """The index to use for these points. Most indexes suit any."""
         return self
 
+    def renamed(self, **new_names: str) -> CellIndex:
+        """This index with other names for found columns, so that the same points can be joined to it twice."""
+        index = copy.copy(self)
+        index.found = {new_names.get(name, name): value for name, value in self.found.items()}
+        return index
+
 
 class Probe:
     """A point layer on its way through spatial joins. Each step returns a new probe; ``rows`` is the result.

@@ -123,7 +123,8 @@ class NearbyIndex(CellIndex):
         positions = mapped(points).select("geom").distinct()
         nearest = nearest_join(positions, "geom", self._targets, self._key, self._count).drop("rank")
         table = Lookup(nearest.where(F.col("distance_m") <= self.radius_m).withColumnRenamed("geom", "cell"), ["cell"])
-        return CellIndex(KeyColumn("geom"), table, F.lit(True), _found(self._targets, F.col("distance_m")), prepared={})
+        found = dict(zip(self.found, _found(self._targets, F.col("distance_m")).values()))
+        return CellIndex(KeyColumn("geom"), table, F.lit(True), found, prepared={})
 
     @property
     def order(self) -> list[str]:

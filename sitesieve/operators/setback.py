@@ -106,10 +106,9 @@ class OutlineIndex(CellIndex):
     def _edges_within(self, points: Probe) -> DataFrame:
         """One row per point and edge that is in range and no further than about the point's ``_reach``."""
         reach = F.col("_reach") + _STEP_M
-        scales = {f"{name}_here": F.col(name) for name in self.prepared}
-        found = {name: F.col(name) for name in (*self._carried, "_edges")} | scales
+        found = {name: F.col(name) for name in (*self._carried, "_edges", *self.prepared)}
         close = points.join(CellIndex(self.grid, self.table, self._at_least <= reach, found, self.prepared)).rows
-        opened = close.withColumnsRenamed(dict(zip(scales, self.prepared))).withColumn("_edge", F.explode("_edges"))
+        opened = close.withColumn("_edge", F.explode("_edges"))
         distances = computed_once(opened, "distance_m", round_half_away(_distance_to_edge(F.col("_edge")), 1))
         in_range = distances.where(F.col("distance_m") <= F.least(reach, F.lit(self._radius_m)))
         return in_range.select(points.key, *self._carried, "distance_m")

@@ -76,14 +76,14 @@ def municipality_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 def municipality_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipalities that overlap, with the common area and the sites that the reports therefore repeat."""
     layers = Layers(spark, data_dir)
-    sites, municipalities = layers.sites, layers.municipalities
-    overlaps, inside = in_parallel(
+    municipalities = layers.municipalities
+    overlaps, index = in_parallel(
         spark,
         lambda: overlay.self_intersections(overlay.bands(municipalities, "gid"), "gid"),
-        lambda: checkpoint(municipality_index(municipalities).containing(sites, "site_id").select("site_id", "gid")),
+        lambda: municipality_index(municipalities),
     )
-    in_both = inside.toDF("site_id", "key_a").join(inside.toDF("site_id", "key_b"), "site_id")
-    repeated = in_both.where(F.col("key_a") < F.col("key_b")).groupBy("key_a", "key_b").count()
+    in_both = Probe(layers.sites, "site_id").join(index.renamed(gid="key_a")).join(index.renamed(gid="key_b"))
+    repeated = in_both.rows.where("key_a < key_b").groupBy("key_a", "key_b").count()
     report = overlaps.join(repeated, ["key_a", "key_b"], "left").fillna({"count": 0})
     return report.toDF("gid_a", "gid_b", "overlap_sq_degrees", "shared_sites")
 

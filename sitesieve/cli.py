@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,22 +17,30 @@ from sitesieve.runtime import session_builder
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs by name: its own public functions that start with ``(spark, data_dir)``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def jobs() -> dict[str, Job]:
-    """All jobs by name: the public functions of the job modules that start with ``(spark, data_dir)``."""
+    """All screening jobs by name."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                is_public = function.__module__ == module.name and not name.startswith("_")
-                if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(module.name))
     return found
 
 
-def _argument_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sitesieve", description="Screen candidate energy sites on Spark.")
+def _argument_parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="sitesieve", description="Run a job on Spark over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -45,9 +54,9 @@ def _argument_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: dict[str, Job] | None = None) -> None:
     """Run the job named in the arguments, then save its result or show the first rows."""
-    arguments = vars(_argument_parser().parse_args(argv))
+    arguments = vars(_argument_parser(offered or jobs()).parse_args(argv))
     job, destination = arguments.pop("job"), arguments.pop("save")
     settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     spark = session_builder(f"sitesieve {job.__name__}").config(map=settings).getOrCreate()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,74 +11,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.operators.lookup import Lookup
-from sitesieve.runtime import checkpoint, counted
+from sitesieve.runtime import counted
 
-# Contraction stops once a count shows that the graph has no more links than this, about 8 MB.
-FINISH_LINKS = 500_000
+# A task holds at most about this many links, 16 MB, and never more than one core's share of the graph.
+_MAX_TASK_LINKS = 500_000
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label what is left of the graph by hooking roots onto lesser roots."""
-    pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    nodes, ends = np.unique(np.concatenate([np.empty((0, 2), np.int64), *pairs]), return_inverse=True)
-    ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node, the node with the least draw among those that this partition's links lead to."""
+    rows = [np.column_stack(batch.columns) for batch in batches]
+    links = np.concatenate([np.empty((0, 4), np.int64), *rows])
+    # A seeded xxhash64 of a 64-bit id is a bijection, so a draw identifies its node.
+    draws, first_seen, ends = np.unique(links[:, 2:], return_index=True, return_inverse=True)
+    nodes, ends, root = links[:, :2].ravel()[first_seen], ends.reshape(-1, 2), np.arange(len(draws))
     while len(ends):
         np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
         while not np.array_equal(root, root[root]):
             root = root[root]
         ends = root[ends]
         ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    yield pa.record_batch({"node": nodes, "into": nodes[root], "draw": draws[root]})
 
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ordered = links.select(F.least("a", "b").cast("long").alias("a"), F.greatest("a", "b").cast("long").alias("b"))
     return counted(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _merges(links: DataFrame, seed: int) -> DataFrame:
-    """Each node picks itself or a neighbour by a fresh hash order, which shrinks any graph by a steady factor."""
-    choices = links.selectExpr("explode(array(a, b)) AS node", "explode(array(a, b)) AS `into`")
-    picked = F.min_by("into", F.xxhash64(F.lit(seed), "into")).alias("into")
-    return choices.groupBy("node").agg(picked)
+def _merges(links: DataFrame, tasks: int, seed: int) -> Lookup:
+    """Contract within each partition, then across them: a node goes ``into`` the least draw that it was offered.
+
+    With fresh draws in every pass, this shrinks any graph by a steady factor.
+    """
+    draws = (F.xxhash64(F.lit(seed), end).alias(f"draw_{end}") for end in "ab")
+    dealt = links.repartitionByRange(tasks, "a", "b").select("a", "b", *draws)
+    offers = dealt.mapInArrow(_contract_partition, "node long, into long, draw long")
+    return Lookup(offers.groupBy("node").agg(F.min_by("into", "draw").alias("component")), ["node"])
 
 
-def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> Lookup:
     """``node`` and ``component`` for every node that the links ``a``, ``b`` (64-bit ids) join to another.
 
     A component is named after one of its nodes. The number of passes grows with the logarithm of the graph's
     size, whatever the length of its chains, and a node with very many links is salted like any hot key.
     """
     links, link_count = _distinct_links(links)
+    task_links = min(math.ceil(link_count / links.sparkSession.sparkContext.defaultParallelism), _MAX_TASK_LINKS)
     history = []
-    while link_count > finish_links:
-        merges = Lookup(_merges(links, len(history)), ["node"])
-        history.append(merges.rows)
-        for end, other in ("ab", "ba"):
-            moved = merges.join(links.withColumnRenamed(end, "node"), [other])
-            links = moved.select(F.col("into").alias(end), other)
-        links, link_count = _distinct_links(links)
-    labels = checkpoint(links.coalesce(1).mapInArrow(_finish, "node long, component long"))
+    while link_count:
+        history.append(_merges(links, math.ceil(link_count / task_links), len(history)))
+        if link_count <= task_links:
+            break
+        links, link_count = _distinct_links(_between_components(links, history[-1]))
+    labels = history.pop() if history else Lookup(links.toDF("node", "component"), ["node"], max_rows=0)
     for merged in reversed(history):
-        labels = checkpoint(with_component(merged, "into", labels).select("node", "component"))
+        moved = with_component(merged.rows.toDF("node", "into"), "into", labels, spread_by=["node"])
+        labels = Lookup(moved.select("node", "component"), ["node"])
     return labels
 
 
-def with_more_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+def with_more_links(labels: Lookup, links: DataFrame) -> Lookup:
     """The result of ``connected_components`` after further links, which are followed between whole components."""
-    between = with_end_components(links, labels).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
-    merged = connected_components(between)
-    renamed = Lookup(merged.toDF("component", "into"), ["component"]).join(labels, ["node"], "left")
-    others = renamed.where("into IS NULL OR node != component").select("node", F.coalesce("into", "component"))
-    return checkpoint(merged.union(others))
+    merged = connected_components(_between_components(links, labels))
+    renamed = with_component(labels.rows.toDF("node", "into"), "into", merged, spread_by=["node"])
+    new = labels.join(merged.rows, [], "left_anti")
+    return Lookup(renamed.select("node", "component").unionByName(new), ["node"])
+
 
+def _between_components(links: DataFrame, labels: Lookup) -> DataFrame:
+    return with_end_components(links, labels).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
 
-def with_end_components(links: DataFrame, labels: DataFrame) -> DataFrame:
+
+def with_end_components(links: DataFrame, labels: Lookup) -> DataFrame:
     """Add the components of each link's ends as ``of_a`` and ``of_b``."""
-    return with_component(with_component(links, "a", labels, "of_a"), "b", labels, "of_b")
+    return with_component(with_component(links, "a", labels, "of_a", ["b"]), "b", labels, "of_b", ["a"])
+
 
+def with_component(
+    rows: DataFrame, node: str, labels: Lookup, name: str = "component", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the component of each row's node; a node without a label is its own component.
 
-def with_component(rows: DataFrame, node: str, labels: DataFrame, name: str = "component") -> DataFrame:
-    """Add the component of each row's node; a node without a label is its own component."""
-    known = labels.select(F.col("node").alias(node), F.col("component").alias(name))
-    return rows.join(known, node, "left").withColumn(name, F.coalesce(name, node))
+    If nodes repeat among the rows, ``spread_by`` names columns that tell those rows apart, by which a hub is split.
+    """
+    known = labels.renamed({"node": node, "component": name})
+    return known.join(rows, spread_by, "left").withColumn(name, F.coalesce(name, node))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -95,6 +96,13 @@ class Lookup:
             self.rows, self.measures = measured(rows, bytes=_total_bytes(rows), **measures)
             self.is_small = self.measures["bytes"] <= limit
 
+    def renamed(self, names: dict[str, str]) -> Lookup:
+        """The same table, with other names for some of its columns."""
+        other = copy(self)
+        other.rows = self.rows.toDF(*(names.get(name, name) for name in self.rows.columns))
+        other.keys = [names.get(key, key) for key in self.keys]
+        return other
+
     def join(self, probe: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``probe``, as the left side, to the table.
 

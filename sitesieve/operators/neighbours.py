@@ -113,7 +113,6 @@ def chain_clusters(points: DataFrame, key: str, radius_m: float) -> DataFrame:
         links, unproven = _judged(_closer_pairs(doubtful, located, key, scale, finer_scale), radius_m)
         labels, scale = with_more_links(labels, links), finer_scale
 
-    linked = Lookup(labels, ["node"]).join(located, [key], "left")
-    labelled = checkpoint(linked.select(key, F.coalesce("component", "node").alias("component")))
+    labelled = checkpoint(with_component(located, "node", labels, spread_by=[key]).select(key, "component"))
     totals = {"cluster_id": F.min(key), "cluster_size": F.count("*")}
     return with_group_totals(labelled, ["component"], key, **totals).select(key, *totals)

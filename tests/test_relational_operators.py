@@ -61,12 +61,11 @@ def test_repeated_and_null_keys_are_refused(spark, keys):
         require_key(spark.createDataFrame([(key,) for key in keys], "id long"), "id")
 
 
-@pytest.mark.parametrize("finish_links", [0, 10_000])
-def test_components_of_a_long_chain_a_star_and_scattered_links(spark, finish_links):
+def test_components_of_a_long_chain_a_star_and_scattered_links(either_way):
     random_ = random.Random(1)
     links = [(node, node + 1) for node in range(300)] + [(-5, 2**40 + node) for node in range(200)]
     links += [tuple(random_.sample(range(1000, 1300), 2)) for _ in range(160)]
-    labels = connected_components(spark.createDataFrame([*links, *links, (7, 7)], "a long, b long"), finish_links)
+    labels = connected_components(either_way.createDataFrame([*links, *links, (7, 7)], "a long, b long")).rows
     found = collected(labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))))
     assert sorted(nodes for _, nodes in found) == sorted(map(sorted, geometry.groups(sum(links, ()), links)))
     assert all(component in nodes for component, nodes in found)

@@ -148,14 +148,17 @@ class LanguageModel(NamedTuple):
         return sizes, np.sqrt(np.cumsum(np.sort(self.centroids**2, axis=0)[::-1], axis=0)[sizes - 1])
 
 
-def with_language(docs: DataFrame, model: LanguageModel, max_distance: float = 0.75, name: str = "language") -> DataFrame:
+def with_language(
+    docs: DataFrame, model: LanguageModel, max_distance: float = 0.6, name: str = "language"
+) -> DataFrame:
     """Add a struct ``name``, replacing any such column, that describes each row's ``text`` and depends on no more.
 
     - ``lang_pred`` is the language of the nearest centroid, the first in alphabetical order on a tie.
     - ``score`` is the cosine with that centroid.
     - ``distance`` is 1 minus the score's share of the best that any text with so few n-grams could reach, so that
       being short is not held against a text.
-    - ``rejected`` is true if the distance exceeds ``max_distance``: the text is in none of the known languages.
+    - ``rejected`` is true if the text is in none of the known languages: its distance exceeds ``max_distance`` by
+      more than the sampling error of so few n-grams.
 
     A text that is null or has no letter is ``und`` with score 0, and is rejected. A model that knows no language
     calls every text ``und`` and rejects no others.
@@ -172,7 +175,8 @@ def with_language(docs: DataFrame, model: LanguageModel, max_distance: float = 0
             nearest, score = cosines.argmax(axis=1), cosines.max(axis=1)
             distance = (1 - score / best_cosines[np.searchsorted(sizes, gram_counts), nearest]).clip(0, 1)
         languages = np.array([*known.languages, UNDETERMINED], object)[np.where(gram_counts > 0, nearest, -1)]
-        fields = [languages, score, distance, (gram_counts == 0) | (distance > max_distance)]
+        allowance = np.minimum(2.5 / np.sqrt(np.maximum(gram_counts, 1)), 0.9 * (1 - max_distance))
+        fields = [languages, score, distance, (gram_counts == 0) | (distance > max_distance + allowance)]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "distance", "rejected"])
 
     return docs.withColumn(name, per_text(identify, _RESULT_TYPE))

@@ -100,8 +100,11 @@ TEMPLATES = (
 # Every template has one of these words, so text far from all of them is not compared with any.
 CUE_WORDS = ("licen", "copyright", "permission", "reserved", "domain")
 
+# A notice that follows one of these words says the opposite.
+DENIALS = frozenset({"never", "no", "nor", "not"})
+
 # Besides numbers, the words that say which licence applies or whether it does. No match may differ in one of them.
-DECISIVE_WORDS = frozenset(
-    "affero apache attribution cc cc0 general gnu lesser mit mozilla nc nd never no noderivatives noncommercial nor "
-    "not sa sharealike without".split()
+DECISIVE_WORDS = DENIALS | frozenset(
+    "affero apache attribution cc cc0 general gnu lesser mit mozilla nc nd noderivatives noncommercial sa sharealike "
+    "without".split()
 )

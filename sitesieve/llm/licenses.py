@@ -7,7 +7,9 @@ The differences decide, because one word separates many a licence from another.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -19,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from sitesieve.llm.license_templates import CATEGORIES, CUE_WORDS, DECISIVE_WORDS, TEMPLATES, Template
+from sitesieve.llm.license_templates import CATEGORIES, CUE_WORDS, DECISIVE_WORDS, DENIALS, TEMPLATES, Template
 from sitesieve.llm.texts import chunks
 
 # A version number is one word.
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-_COMPRESSION_LEVEL = 6
+# The fast strategy with a target length stores literals raw. A saving then reflects the matches alone, where entropy
+# coding would make it depend on the rest of the block.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 5, "hash_log": 13, "window_log": 17}
 _FINDINGS_TYPE = (
     "array<struct<license_id:string, category:string, start:int, end:int, reduction:double, similarity:double, "
     "missing:array<string>, added:array<string>>>"
@@ -44,8 +48,9 @@ class Finding(NamedTuple):
     added: list[str]
 
 
-def _plain(word: str) -> str:
-    return word.lower().replace("licenc", "licens").removesuffix(".0")
+def wording(text: str) -> list[str]:
+    """A text's words in lower case, with one spelling for "licence" and for a version such as "2.0"."""
+    return [word.lower().replace("licenc", "licens").removesuffix(".0") for word in _WORD.findall(text)]
 
 
 def align(template: Sequence[str], block: Sequence[str]) -> tuple[range, int, list[str], list[str]]:
@@ -69,72 +74,90 @@ def align(template: Sequence[str], block: Sequence[str]) -> tuple[range, int, li
     return range(column, end), int(edits[-1, end]), missing[::-1], added[::-1]
 
 
+class Family:
+    """Templates of similar length. They are compared with blocks of a length to match, in which they stand out."""
+
+    def __init__(self, templates: Sequence[Template], min_reduction: float, min_similarity: float) -> None:
+        self._templates, self._min_reduction, self._min_similarity = templates, min_reduction, min_similarity
+        self._wordings = [wording(template.text) for template in templates]
+        self._longest_match = math.ceil(max(map(len, self._wordings)) * (2 - min_similarity))
+        settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+        spelt = [" ".join(words).encode() for words in self._wordings]
+        dictionaries = [zstandard.ZstdCompressionDict(text, zstandard.DICT_TYPE_RAWCONTENT) for text in spelt]
+        self._unaided = zstandard.ZstdCompressor(compression_params=settings)
+        self._aided = [zstandard.ZstdCompressor(dict_data=each, compression_params=settings) for each in dictionaries]
+        self._full_savings = np.maximum(np.diag([self._savings(text) for text in spelt]), 1)
+
+    def blocks(self, cues: Sequence[int], word_count: int) -> Iterator[slice]:
+        """The runs of words near a cue word. A long run comes as overlapping blocks, one of which holds any notice."""
+        reach, is_near = self._longest_match, np.zeros(word_count, bool)
+        for cue in cues:
+            is_near[max(cue - reach, 0) : cue + reach] = True
+        for first, end in np.flatnonzero(np.diff(is_near, prepend=False, append=False)).reshape(-1, 2).tolist():
+            for start in range(first, max(end - reach, first + 1), 2 * reach):
+                yield slice(start, min(start + 3 * reach, end))
+
+    def ranked(self, block: Sequence[str]) -> list[tuple[Template, float]]:
+        """The winning templates, best first, each with what it saves on the block over what it saves on itself."""
+        reductions = self._savings(" ".join(block).encode()) / self._full_savings
+        order = np.argsort(-reductions, kind="stable")
+        return [(self._templates[at], reductions[at]) for at in order if reductions[at] >= self._min_reduction]
+
+    def confirmed(self, block: Sequence[str]) -> Iterator[Finding]:
+        """Every place, in words, where the wording of a winner holds up."""
+        for template, reduction in self.ranked(block):
+            words, unmatched = wording(template.text), list(block)
+            while sum(word in unmatched for word in words) / len(words) >= self._min_similarity:
+                span, edits, missing, added = align(words, unmatched)
+                similarity = (len(words) - edits) / len(words)
+                if similarity < self._min_similarity:
+                    break
+                unmatched[span.start : span.stop] = [""] * len(span)
+                if not any(word in DECISIVE_WORDS or word[:1].isdigit() for word in missing + added):
+                    yield Finding(*template[:2], span.start, span.stop, reduction, similarity, missing, added)
+
+    def _savings(self, block: bytes) -> np.ndarray:
+        return len(self._unaided.compress(block)) - np.array([len(aided.compress(block)) for aided in self._aided])
+
+
 class Scanner:
     """Finds the templates in one text after another."""
 
-    def __init__(self, templates: Sequence[Template], cue_words: Sequence[str], min_reduction: float, min_similarity: float):
-        self._templates, self._min_reduction, self._min_similarity = templates, min_reduction, min_similarity
+    def __init__(
+        self, templates: Sequence[Template], cue_words: Sequence[str], min_reduction: float, min_similarity: float
+    ) -> None:
         self._cue_words = [word.lower() for word in cue_words]
-        self._cue = re.compile("|".join(map(re.escape, cue_words)), re.IGNORECASE)
-        if not all(self._cue.search(template.text) for template in templates):
+        if not all(self._has_cue(template.text.lower()) for template in templates):
             raise ValueError("a template without any of the cue words would never be found")
-        self._wordings = [list(map(_plain, _WORD.findall(template.text))) for template in templates]
-        self._reach = 2 * max(len(_WORD.findall(gap)) + 1 for each in templates for gap in self._cue.split(each.text))
-        self._stride = 2 * max(map(len, self._wordings))
-        self._unaided = zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
-        spelt = [" ".join(wording).encode() for wording in self._wordings]
-        dictionaries = [zstandard.ZstdCompressionDict(text, zstandard.DICT_TYPE_RAWCONTENT) for text in spelt]
-        self._aided = [zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary) for dictionary in dictionaries]
-        self._full_savings = np.maximum(np.diag([self._savings(text) for text in spelt]), 1)
+        by_length = defaultdict(list)
+        for template in templates:
+            by_length[len(wording(template.text)).bit_length()].append(template)
+        self._families = [Family(similar, min_reduction, min_similarity) for similar in by_length.values()]
 
     def scan(self, text: str) -> list[Finding]:
         """The notices in a text, in order. Where matches overlap, the one with the most words in place is kept."""
-        lowered = text.lower()
-        if not any(word in lowered for word in self._cue_words):
+        if not self._has_cue(text.lower()):
             return []
-        matches = [match for block in self._blocks(text) for match in self._confirmed(block)]
-        is_taken, findings = np.zeros(len(text), bool), []
-        for _, finding in sorted(matches, key=lambda match: (-match[0], -match[1].similarity)):
-            if not is_taken[finding.start : finding.end].any():
-                is_taken[finding.start : finding.end] = True
-                findings.append(finding)
+        places = list(_WORD.finditer(text))
+        is_taken, findings = np.zeros(len(places), bool), []
+        for match in sorted(self._matches(wording(text)), key=lambda found: (found.start - found.end) * found.similarity):
+            if not is_taken[match.start : match.end].any():
+                is_taken[match.start : match.end] = True
+                findings.append(match._replace(start=places[match.start].start(), end=places[match.end - 1].end()))
         return sorted(findings, key=lambda finding: finding.start)
 
-    def ranked(self, words: Sequence[str]) -> list[tuple[int, float]]:
-        """The winning templates' numbers, each with what it saves on the block as a share of what it saves on itself."""
-        reductions = self._savings(" ".join(words).encode()) / self._full_savings
-        order = np.argsort(-reductions, kind="stable")
-        return [(number, reductions[number]) for number in order[reductions[order] >= self._min_reduction]]
-
-    def _savings(self, block: bytes) -> np.ndarray:
-        return len(self._unaided.compress(block)) - np.array([len(aided.compress(block)) for aided in self._aided])
+    def _has_cue(self, lowered: str) -> bool:
+        return any(word in lowered for word in self._cue_words)
 
-    def _blocks(self, text: str) -> Iterator[list[re.Match]]:
-        """The runs of words near a cue word. A long run comes as overlapping blocks, one of which holds any notice."""
-        words = list(_WORD.finditer(text))
-        is_near = np.zeros(len(words), bool)
-        for cue in np.searchsorted([word.end() for word in words], [cue.end() for cue in self._cue.finditer(text)]):
-            is_near[max(cue - self._reach, 0) : cue + self._reach] = True
-        for first, end in np.flatnonzero(np.diff(is_near, prepend=False, append=False)).reshape(-1, 2).tolist():
-            for start in range(first, max(end - self._stride, first + 1), self._stride):
-                yield words[start : min(start + 2 * self._stride, end)]
-
-    def _confirmed(self, block: list[re.Match]) -> Iterator[tuple[int, Finding]]:
-        """Every place where a winner's wording holds up, with the number of its words less its edits."""
-        words = [_plain(word[0]) for word in block]
-        for number, reduction in self.ranked(words):
-            wording, unmatched = self._wordings[number], list(words)
-            while True:
-                span, edits, missing, added = align(wording, unmatched)
-                similarity = (len(wording) - edits) / len(wording)
-                if similarity < self._min_similarity:
-                    break
-                unmatched[span.start : span.stop] = [""] * len(span)
-                is_denied = words[span.start - 1 : span.start] in (["not"], ["never"])
-                if not (is_denied or any(word in DECISIVE_WORDS or word[:1].isdigit() for word in missing + added)):
-                    place = block[span.start].start(), block[span.stop - 1].end()
-                    finding = Finding(*self._templates[number][:2], *place, reduction, similarity, missing, added)
-                    yield len(wording) - edits, finding
+    def _matches(self, words: list[str]) -> Iterator[Finding]:
+        cue_words = set(filter(self._has_cue, set(words)))
+        cues = [at for at, word in enumerate(words) if word in cue_words]
+        for family in self._families:
+            for block in family.blocks(cues, len(words)):
+                for match in family.confirmed(words[block]):
+                    start = block.start + match.start
+                    if not (start and words[start - 1] in DENIALS):
+                        yield match._replace(start=start, end=block.start + match.end)
 
 
 def scan_licenses(
@@ -153,8 +176,8 @@ def scan_licenses(
     A text that is null, empty or without a notice has empty lists and nulls. Rows are independent, so repeated
     rows and null ids pass through.
     """
-    if min_similarity <= 0:
-        raise ValueError("the least similarity must be positive")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("the least similarity must be over 0 and at most 1")
     findings_type = to_arrow_type(DataType.fromDDL(_FINDINGS_TYPE))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from sitesieve.functions.values import computed_once, never_null
+from sitesieve.functions.values import never_null
+from sitesieve.runtime import measured
 
 # The two defining constants of WGS84.
 EQUATORIAL_RADIUS = 6378137.0
@@ -36,6 +37,7 @@ MAX_METRES_PER_DEGREE = 111_694.0
 
 # Up to this length the closed form is within 0.1 mm of the geodesic.
 SHORT_RANGE_M = 200_000.0
+_LONG_PAIRS_PER_TASK = 50_000
 
 # The next three formulas serve Spark columns and NumPy arrays alike; ``maths`` is the matching module.
 Values = TypeVar("Values", Column, np.ndarray)
@@ -192,10 +194,21 @@ def _geodesic(lon_apart: pa.Array, lat1: pa.Array, lat2: pa.Array) -> pa.Array:
 
 
 def geodesic(a: Column, b: Column) -> Column:
-    """The metres between two lon/lat points at any range; null where either point is."""
+    """The metres between two lon/lat points at any range, always computed in Python; null where either point is."""
     return _geodesic(a["x"] - b["x"], a["y"], b["y"])
 
 
-def with_geodesic(pairs: DataFrame, a: str, b: str) -> DataFrame:
-    """Add the ``geodesic`` between two point columns as ``distance_m``."""
-    return computed_once(pairs, "distance_m", geodesic(F.col(a), F.col(b)))
+def with_geodesic(pairs: DataFrame, a: str, b: str, name: str = "distance_m") -> DataFrame:
+    """Add the metres between two point columns at any range; null where either point is.
+
+    The pairs are measured in the JVM and stored. Only those beyond the short range, if any, then go through Python.
+    """
+    placed = pairs.withColumns(place_columns(a, "_from") | place_columns(b, "_to"))
+    short = F.when(F.isnotnull(a) & F.isnotnull(b), short_geodesic("_from", "_to"))
+    is_long = F.coalesce(F.col(name) > SHORT_RANGE_M, F.lit(False))
+    stored, found = measured(placed.select(*pairs.columns, short.alias(name)), long_pairs=F.count_if(is_long))
+    if not found["long_pairs"]:
+        return stored
+    # Starting a Python worker costs as much as thousands of distances, so a few long pairs are brought together.
+    long_pairs = stored.where(is_long).repartition(math.ceil(found["long_pairs"] / _LONG_PAIRS_PER_TASK))
+    return stored.where(~is_long).union(long_pairs.withColumn(name, geodesic(F.col(a), F.col(b))))

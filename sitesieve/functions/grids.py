@@ -86,6 +86,12 @@ class SquareGrid:
         column = F.pmod(cell, F.lit(2**32)) - 2**31
         return point((column + 0.5) / self.cells_per_degree, F.least((row + 0.5) / self.cells_per_degree, F.lit(90.0)))
 
+    def parts(self, cell: str, division: int) -> Column:
+        """The keys of the cells that make up the cell in a column, in the grid that is ``division`` times as fine."""
+        first = self.key((F.pmod(cell, F.lit(2**32)) - 2**31) * division, F.shiftright(cell, 32) * division)
+        steps = [row * 2**32 + column for row in range(division) for column in range(division)]
+        return F.transform(F.from_json(F.lit(str(steps)), "array<long>"), lambda step: first + step)
+
     def cover(self, points: DataFrame, radius_m: float) -> DataFrame:
         """Repeat each point once for every ``cell``, of at most 4 degrees, that its geodesic circle may touch."""
         lon = F.col("geom.x")

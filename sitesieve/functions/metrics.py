@@ -65,6 +65,10 @@ class Geodesic:
         # Chords of equally long geodesics differ by under 1% across the Earth, and quadratically less nearby.
         return gap * (1 + 0.01 * (gap / (2 * geodesy.POLAR_RADIUS)) ** 2) + 1e-6
 
+    def longest_arc(self, gap: Column) -> Column:
+        """An upper bound on the geodesic over a chord within the exact range."""
+        return gap * (1 + (gap / geodesy.POLAR_RADIUS) ** 2 / 20) + 1e-3
+
 
 Metric = Planar | Geodesic
 PLANAR = Planar()

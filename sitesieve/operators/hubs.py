@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from sitesieve.functions.geometry import mapped
 from sitesieve.runtime import checkpoint
 
-# Starting hubs are fitted to this many positions; all positions take part from then on.
-_SEED_POSITIONS = 20_000
-_SEED_PASSES = 100
-
 # A hub is settled within this share of its points' root-mean-square distance from their mean.
 _TOLERANCE = 0.015
 
@@ -31,20 +27,18 @@ def _unit_vector(geom: Column) -> list[Column]:
 
 
 def _seed(positions: DataFrame, count: int) -> np.ndarray:
-    """Starting hubs by k-means++ (Arthur and Vassilvitskii 2007) on a repeatable choice of positions."""
-    rows = positions.orderBy(F.xxhash64(*_AXES)).limit(_SEED_POSITIONS).toArrow()
-    vectors = np.column_stack([rows[axis] for axis in _AXES])
-    weights = rows["count"].to_numpy()
-    random = np.random.default_rng(0)
-    picked = []
-    distance_sq = np.full(len(vectors), 4.0)
-    for _ in range(min(count, len(vectors))):
-        picked.append(random.choice(len(vectors), p=weights * distance_sq / (weights @ distance_sq)))
-        distance_sq = np.minimum(distance_sq, ((vectors - vectors[picked[-1]]) ** 2).sum(axis=1))
-    hubs = vectors[picked]
-    for _ in range(_SEED_PASSES if len(vectors) > count else 0):
-        nearest = np.einsum("ik,jk->ij", vectors, hubs).argmax(axis=1)
-        hubs = _recentred(hubs, np.column_stack([np.bincount(nearest, weights * axis, count) for axis in vectors.T]))
+    """Starting hubs by k-means++ (Arthur and Vassilvitskii 2007), each drawn in one pass over all positions.
+
+    The position that wins a race of exponential times, with its weighted squared distance as the rate, is such a draw.
+    """
+    hubs = np.zeros((0, 3))
+    for draw in range(count):
+        uniform = (F.pmod(F.xxhash64(F.lit(draw), *_AXES), F.lit(2**52)) + 0.5) / 2**52
+        speed = F.col("count") * F.coalesce("distance_sq", F.lit(1.0)) / -F.log(uniform)
+        winner = _with_hub(positions, hubs).where(speed > 0).orderBy(speed.desc()).select(*_AXES).first()
+        if winner is None:
+            break
+        hubs = np.vstack([hubs, tuple(winner)])
     return hubs
 
 

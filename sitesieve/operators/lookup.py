@@ -47,11 +47,14 @@ def _total_bytes(rows: DataFrame) -> Column:
 
 
 class Salt:
-    """An extra join key, ``SALT``, that cuts each key with too many rows in ``probe`` for one task into slices."""
+    """An extra join key, ``SALT``, that cuts each key with too many rows in ``probe`` for one task into slices.
 
-    def __init__(self, probe: DataFrame, keys: Sequence[str]) -> None:
+    Where each row of a hot key meets very many others, its ``weight`` says how many ordinary rows it counts for.
+    """
+
+    def __init__(self, probe: DataFrame, keys: Sequence[str], weight: int = 1) -> None:
         self._keys = list(keys)
-        least = _setting(probe, HOT_KEY_ROWS)
+        least = max(_setting(probe, HOT_KEY_ROWS) // weight, weight)
         count = F.col("count")
         busy, found = measured(probe.groupBy(*keys).count().where(count > least), total=F.sum(count))
         slice_rows = max(least, (found["total"] or 0) / _MAX_SLICES)
@@ -96,6 +99,12 @@ class Lookup:
             self.rows, self.measures = measured(rows, bytes=_total_bytes(rows), **measures)
             self.is_small = self.measures["bytes"] <= limit
 
+    def where(self, condition: Column | str) -> Lookup:
+        """The rows that meet a condition. They are not measured anew, so they are joined as the whole table would be."""
+        part = copy(self)
+        part.rows = self.rows.where(condition)
+        return part
+
     def renamed(self, names: dict[str, str]) -> Lookup:
         """The same table, with other names for some of its columns."""
         other = copy(self)

@@ -1,33 +1,35 @@
 """Exact nearest-neighbour join at any range, with neither side assumed to be small.
 
-The points are grouped into ever finer cells, and each cell inherits a shortlist of targets from the cell
-around it. If k targets lie within d of the middle of a cell of radius r, no target beyond d + 2r can be
-among the k nearest of any point in it. Only cell summaries take part until the shortlists are short; the
-points themselves are joined once, at the end.
+The points are grouped into ever finer cells, and each cell inherits a shortlist from the cell around it. If k
+targets lie within d of the middle of a cell of radius r, no target beyond d + 2r can be among the k nearest of any
+point in it. The targets are summarised by cell as well, so cells are pruned against cells, whose number the Earth
+bounds, before any target is listed. The points themselves are joined once, at the end.
 """
 
 from __future__ import annotations
 
 import math
 from functools import cache, reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geodesy import geodesic
+from sitesieve.functions.geodesy import with_geodesic
 from sitesieve.functions.geometry import BOX, attributes, mapped, point
-from sitesieve.functions.grids import KeyColumn, z_order
+from sitesieve.functions.grids import KeyColumn
 from sitesieve.functions.levels import COARSEST_LEVEL, FINEST_LEVEL, square_cell, with_square_cells
 from sitesieve.functions.metrics import GEODESIC, Metric
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import top_rows
 from sitesieve.operators.probing import CellIndex, Probe
-from sitesieve.operators.shortlists import first_at_each_position, gap_limit, with_dominance
+from sitesieve.operators.shortlists import first_at_each_position, gap_limit, undominated
 from sitesieve.runtime import checkpoint, in_parallel, measured, shuffle_width
 
-# Every step divides a cell into 16 by 16. The search starts at the finest level with few occupied cells.
-# All cells are refined to 1/16 degree, crowded ones further.
+# Every step divides a cell into 16 by 16. Cells of one degree meet first, by way of wider ones if they are many.
+# All cells are then refined to 1/16 degree, and crowded ones further.
 _LEVEL_STEP = 2
+_DEGREE_LEVEL = 0
 _USUAL_LEVEL = 2
 _FEW_CELLS = 1024
 _CROWDED_TARGETS = 64
@@ -39,6 +41,10 @@ def _cell_of_box(level: int) -> Column:
     return square_cell(level, F.col("xmin"), F.col("ymin"))
 
 
+def _boxes(points: DataFrame) -> DataFrame:
+    return mapped(points).select("geom.x", "geom.y", "geom.x", "geom.y", F.lit(1)).toDF(*BOX, "_points")
+
+
 def _summarise(boxes: DataFrame, level: int) -> DataFrame:
     """The box around, and the number of, the points in each occupied cell of a level."""
     return boxes.groupBy(_cell_of_box(level).alias("cell")).agg(
@@ -50,94 +56,126 @@ def _summarise(boxes: DataFrame, level: int) -> DataFrame:
     )
 
 
-def _occupied_cells(boxes: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """The summary at the usual level, and the number of occupied cells at each level on the way down to it."""
-    levels = range(COARSEST_LEVEL + _LEVEL_STEP, _USUAL_LEVEL + 1, _LEVEL_STEP)
-    # The Earth has at most 361 by 181 cells of the levels above the usual one, which bounds these sets.
-    counts = [*(F.size(F.collect_set(_cell_of_box(level))) for level in levels[:-1]), F.count("*")]
-    usual, found = measured(_summarise(boxes, _USUAL_LEVEL), **dict(zip(map(str, levels), counts)))
-    return usual, {level: found[str(level)] for level in levels}
+@cache
+def _circle_around_box(metric: Metric) -> dict[str, Column]:
+    xmin, ymin, xmax, ymax = map(F.col, BOX)
+    radius = metric.half_diagonal(xmax - xmin, ymax - ymin, F.expr("greatest(ymin, -ymax, 0)"))
+    return {"_middle": point((xmin + xmax) / 2, (ymin + ymax) / 2), "_radius": radius}
 
 
 class _Search:
-    """The shortlists of targets for the cells that hold some points."""
+    """The shortlists of targets for the cells that hold some points.
+
+    A list's entry is a ``_group``: a cell's ``_targets``, which lie within ``_spread`` of the place ``_target``.
+    """
 
     def __init__(self, targets: DataFrame, target_key: str, count: int, metric: Metric) -> None:
-        self._count, self._metric, self._target_key = count, metric, target_key
-        # Targets are dealt into lots. The nearest of each lot are different targets, so an aggregate over the lots
+        self._targets, self._target_key, self._count, self._metric = targets, target_key, count, metric
+        self._gap = metric.gap("_middle", "_target")
+        # Entries are dealt into lots. The nearest of each lot hold different targets, so an aggregate over the lots
         # finds a gap that holds ``count`` targets without sorting them.
         self._lots = 4 * count - 3
-        # Neighbouring targets share a task, which then meets few cells and aggregates most pairs on its own.
-        curve = z_order(F.col("geom.x"), F.col("geom.y"))
-        self._targets = (
-            first_at_each_position(targets, target_key, count)
-            .repartitionByRange(shuffle_width(targets.sparkSession), curve)
-            .sortWithinPartitions(F.xxhash64(target_key))
-            .withColumns({**metric.place("geom", "_target"), "_lot": F.pmod(F.xxhash64(target_key), F.lit(self._lots))})
-            .withColumnRenamed("geom", "target_geom")
-        )
 
-    def shortlists(self, points: DataFrame) -> dict[int, DataFrame]:
-        """Shortlists by level. Every point lies in exactly one cell that has one."""
-        boxes = points.select("geom.x", "geom.y", "geom.x", "geom.y", F.lit(1)).toDF(*BOX, "_points")
-        settled = {}
-        level = _USUAL_LEVEL
-        lists = self._usual_shortlists(boxes)
-        while level < FINEST_LEVEL:
-            long_lists = lists.where("_divisible").groupBy("cell").count().where(F.col("count") > _CROWDED_TARGETS)
-            crowded = Lookup(long_lists, ["cell"], cells=F.count("*"))
-            if not crowded.measures["cells"]:
-                break
-            settled[level] = crowded.join(lists, [self._target_key], "left_anti")
+    def shortlists(self, points: DataFrame) -> tuple[Lookup, list[int]]:
+        """The targets by ``cell``, and the levels of those cells. Every point lies in exactly one of them."""
+        boxes, levels, settled = _boxes(points), [_USUAL_LEVEL], []
+        lists = self._pruned(self._usual_shortlists(boxes))
+        while lists.measures["crowded"] and levels[-1] < FINEST_LEVEL:
+            level, long_lists = levels[-1], lists.rows.where("_is_crowded")
+            settled.append(lists.rows.where("NOT _is_crowded"))
+            crowded = Lookup(long_lists.select("cell").distinct(), ["cell"])
             boxes = crowded.join(boxes.withColumn("cell", _cell_of_box(level)), BOX, "left_semi")
-            cells = self._children(boxes, level + _LEVEL_STEP, level)
-            lists = self._narrowed(crowded.join(lists, [self._target_key], "left_semi"), cells)
-            level += _LEVEL_STEP
-        return settled | {level: lists}
+            levels.append(level + _LEVEL_STEP)
+            alone = {"_group": F.xxhash64(self._target_key), "_spread": F.lit(0.0), "_targets": F.lit(1)}
+            inherited = long_lists.withColumns(alone).drop("_is_crowded", "_is_far")
+            lists = self._pruned(self._narrowed(inherited, self._cells(_summarise(boxes, levels[-1]), level)))
+        if settled:
+            lists = Lookup(reduce(DataFrame.union, settled, lists.rows), ["cell"], far=F.count_if("_is_far"))
+        return lists, levels
 
     def _usual_shortlists(self, boxes: DataFrame) -> DataFrame:
-        """Shortlists at the usual level, narrowed down from all targets in each quadrant of the Earth."""
-        (usual, occupied), targets = in_parallel(
-            boxes.sparkSession, lambda: _occupied_cells(boxes), lambda: checkpoint(self._targets)
+        """The targets for each cell of the usual level, narrowed down from all groups in each quadrant of the Earth."""
+        spark = boxes.sparkSession
+        # The Earth has 361 by 181 cells of one degree, which bounds this set.
+        counts = {"cells": F.count("*"), "degree_cells": F.size(F.collect_set(_cell_of_box(_DEGREE_LEVEL)))}
+        # Neighbouring groups share a task, which then meets few cells and aggregates most pairs on its own.
+        grouped = _summarise(_boxes(self._targets), _USUAL_LEVEL)
+        (usual, occupied), groups = in_parallel(
+            spark,
+            lambda: measured(_summarise(boxes, _USUAL_LEVEL), **counts),
+            lambda: checkpoint(grouped.repartition(shuffle_width(spark), _cell_of_box(_DEGREE_LEVEL))),
         )
-        level = COARSEST_LEVEL
-        quadrants = targets.selectExpr("*", "stack(4, -1, -1, -1, 1, 1, -1, 1, 1) AS (xmin, ymin)")
-        lists = quadrants.withColumn("cell", _cell_of_box(level))
-        for finer, cell_count in occupied.items():
-            can_be_skipped = occupied.get(finer + _LEVEL_STEP, math.inf) <= _FEW_CELLS
-            if not can_be_skipped:
-                lists = self._narrowed(lists, self._children(usual, finer, level), cell_count)
-                level = finer
-        return lists
-
-    def _children(self, boxes: DataFrame, level: int, parent_level: int) -> DataFrame:
-        """The occupied cells of a level, each with its parent, its middle and its radius."""
-        xmin, ymin, xmax, ymax = map(F.col, BOX)
-        radius = self._metric.half_diagonal(xmax - xmin, ymax - ymin, F.expr("greatest(ymin, -ymax, 0)"))
-        cells = _summarise(boxes, level).select(
-            "cell",
-            _cell_of_box(parent_level).alias("_parent"),
-            point((xmin + xmax) / 2, (ymin + ymax) / 2).alias("_middle"),
-            radius.alias("_radius"),
-            ((F.col("_points") > _CROWDED_POINTS) & (radius > 0)).alias("_divisible"),
+        wide_groups = self._groups(_summarise(groups, _DEGREE_LEVEL))
+        quadrants = wide_groups.selectExpr("*", "stack(4, -1, -1, -1, 1, 1, -1, 1, 1) AS (xmin, ymin)")
+        lists = quadrants.select(*wide_groups.columns, _cell_of_box(COARSEST_LEVEL).alias("cell"))
+        levels = [COARSEST_LEVEL, _DEGREE_LEVEL - _LEVEL_STEP, _DEGREE_LEVEL]
+        for parent_level, level in pairwise(levels if occupied["degree_cells"] > _FEW_CELLS else levels[::2]):
+            lists = self._narrowed(lists, self._cells(_summarise(usual, level), parent_level), occupied["degree_cells"])
+
+        by_wide_group = Lookup(lists.select("cell", F.col("_group").alias("_wide_group")), ["_wide_group"])
+        lists = by_wide_group.join(self._groups(groups), ["_group"])
+        lists = self._narrowed(lists, self._cells(usual, _DEGREE_LEVEL), occupied["cells"])
+
+        by_group = Lookup(lists.select("_group", *self._cell_columns(), "_limit"), ["_group"])
+        targets = first_at_each_position(self._targets, self._target_key, self._count)
+        own_group = square_cell(_USUAL_LEVEL, F.col("geom.x"), F.col("geom.y"))
+        placed = targets.withColumns({"_group": own_group, "_spread": F.lit(0.0), **self._metric.place("geom", "_target")})
+        return self._within_limit(by_group.join(placed.withColumnRenamed("geom", "target_geom"), [self._target_key]))
+
+    def _groups(self, summary: DataFrame) -> DataFrame:
+        place = self._metric.place("_middle", "_target")
+        return summary.withColumns(_circle_around_box(self._metric)).select(
+            F.col("cell").alias("_group"),
+            _cell_of_box(_DEGREE_LEVEL).alias("_wide_group"),
+            *(value.alias(name) for name, value in place.items()),
+            F.col("_radius").alias("_spread"),
+            F.col("_points").alias("_targets"),
         )
-        return cells.withColumns(self._metric.place("_middle", "_middle")).drop("_middle")
+
+    def _cell_columns(self) -> list[str]:
+        return ["cell", *self._metric.place("_middle", "_middle"), "_radius", "_points"]
+
+    def _cells(self, summary: DataFrame, parent_level: int) -> DataFrame:
+        """Each occupied cell with its ``_parent``, and the middle, radius and number of its points."""
+        circles = summary.withColumns(_circle_around_box(self._metric))
+        placed = circles.withColumns(self._metric.place("_middle", "_middle"))
+        return placed.select(_cell_of_box(parent_level).alias("_parent"), *self._cell_columns())
 
     def _narrowed(self, shortlists: DataFrame, cells: DataFrame, cell_count: int | None = None) -> DataFrame:
         """Hand shortlists down to the ``cells`` below them. The pairs are formed twice, so they are never shuffled."""
-        inherited = shortlists.select(F.col("cell").alias("_parent"), *self._targets.columns)
-        gap = self._metric.gap("_middle", "_target")
+        inherited = shortlists.withColumn("_parent", F.col("cell")).drop(*self._cell_columns(), "_limit", "_gap")
 
         def pairs(per_cell: DataFrame) -> DataFrame:
-            return Lookup(per_cell, ["_parent"], cell_count).join(inherited, [self._target_key])
-
-        per_lot = (F.min(F.when(F.col("_lot") == lot, gap).otherwise(math.inf)) for lot in range(self._lots))
-        enough = F.sort_array(F.array(*per_lot))[self._count - 1]
-        limit = gap_limit(F.col("_enough"), self._metric)
-        limited = pairs(cells).groupBy(*cells.columns).agg(enough.alias("_enough")).withColumn("_limit", limit)
-        is_far = F.col("_limit") + F.col("_radius") > self._metric.exact_range
-        kept = pairs(limited).where(gap <= F.col("_limit")).withColumns({"_gap": gap, "_is_far": is_far})
-        return checkpoint(kept.select("cell", *self._targets.columns, "_gap", "_radius", "_divisible", "_is_far"))
+            return Lookup(per_cell, ["_parent"], cell_count).join(inherited, ["_group"])
+
+        def nearest(condition: Column) -> Column:
+            return F.min(F.when(condition, self._gap + F.col("_spread")).otherwise(math.inf))
+
+        enough = nearest(F.col("_targets") >= self._count)
+        if self._count > 1:
+            lot = F.pmod(F.xxhash64("_group"), F.lit(self._lots))
+            per_lot = F.sort_array(F.array(*(nearest(lot == number) for number in range(self._lots))))
+            enough = F.least(enough, per_lot[self._count - 1])
+        bounded = pairs(cells).groupBy(*cells.columns).agg(enough.alias("_limit"))
+        return self._within_limit(pairs(bounded.withColumn("_limit", gap_limit(F.col("_limit"), self._metric))))
+
+    def _within_limit(self, pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("_gap", self._gap).where("_gap - _spread <= _limit")
+
+    def _pruned(self, shortlists: DataFrame) -> Lookup:
+        """Lists of single targets without the dominated ones, in random order, marked where they are far or crowded."""
+        radius = F.col("_radius")
+        is_crowded = (F.col("_length") > _CROWDED_TARGETS) & (F.col("_points") > _CROWDED_POINTS) & (radius > 0)
+        kept = undominated(shortlists, self._count, self._metric).select(
+            "cell",
+            *attributes(self._targets),
+            "target_geom",
+            *self._metric.place("geom", "_target"),
+            (F.col("_limit") + radius > self._metric.exact_range).alias("_is_far"),
+            is_crowded.alias("_is_crowded"),
+        )
+        shuffled = kept.sortWithinPartitions("cell", F.xxhash64(self._target_key))
+        return Lookup(shuffled, ["cell"], far=F.count_if("_is_far"), crowded=F.count_if("_is_crowded"))
 
 
 def nearest_join(
@@ -148,26 +186,21 @@ def nearest_join(
     The result has the columns of both layers, the target's geometry as ``target_geom``, the distance in
     ``metric.column`` and the ``rank`` from 1.
     """
-    by_level = _Search(targets, target_key, count, metric).shortlists(mapped(points))
-    judged = with_dominance(reduce(DataFrame.unionByName, by_level.values()), count, metric)
-    carried = [*attributes(targets), "target_geom"]
-    shortlists = judged.where("NOT _is_dominated").select("cell", *carried, *metric.place("geom", "_target"), "_is_far")
-    table = Lookup(shortlists, ["cell"], far=F.count_if("_is_far"))
-    probe = Probe(with_square_cells(mapped(points), list(by_level)).withColumnRenamed("cell", "_cell"), key)
+    table, levels = _Search(targets, target_key, count, metric).shortlists(points)
+    probe = Probe(with_square_cells(mapped(points), levels).withColumnRenamed("cell", "_cell"), key)
+    carried = {name: F.col(name) for name in [*attributes(targets), "target_geom"]}
     order = [metric.column, target_key]
 
-    def index(lists: Lookup, matches: Column, distance: Column) -> CellIndex:
-        found = {name: F.col(name) for name in carried} | {metric.column: distance}
-        return CellIndex(KeyColumn("_cell"), lists, matches, found, metric.place("geom", "_point"))
+    def index(lists: Lookup, found: dict[str, Column]) -> CellIndex:
+        return CellIndex(KeyColumn("_cell"), lists, F.lit(True), found, metric.place("geom", "_point"))
 
-    near = index(table, ~F.col("_is_far"), metric.distance("_point", "_target"))
+    near = index(table.where("NOT _is_far"), carried | {metric.column: metric.distance("_point", "_target")})
     if count == 1:
         ranked = probe.best(near, order, "inner").rows.withColumn("rank", F.lit(1))
     else:
         ranked = top_rows(probe.join(near).rows, [key], order, count)
     if table.measures["far"]:
-        # Only the few points that are far from every target need the iterative distance, which runs in Python.
         far_lists = Lookup(table.rows.where("_is_far"), ["cell"], max_rows=table.measures["far"])
-        far = index(far_lists, F.lit(True), geodesic(F.col("geom"), F.col("target_geom")))
-        ranked = ranked.unionByName(top_rows(probe.join(far).rows, [key], order, count))
+        far = with_geodesic(probe.join(index(far_lists, carried)).rows, "geom", "target_geom")
+        ranked = ranked.unionByName(top_rows(far, [key], order, count))
     return ranked.drop("_cell")

@@ -12,14 +12,16 @@ from sitesieve.functions.geodesy import MAX_METRES_PER_DEGREE
 from sitesieve.functions.geometry import mapped, point
 from sitesieve.functions.grids import SurfaceGrid
 from sitesieve.functions.values import computed_once
-from sitesieve.operators.components import connected_components, with_end_components, with_more_links
-from sitesieve.operators.lookup import Lookup, with_group_totals
+from sitesieve.operators.components import connected_components, with_component, with_end_components, with_more_links
+from sitesieve.operators.lookup import SALT, Lookup, Salt, with_group_totals
 from sitesieve.runtime import checkpoint, measured, shuffle_width, spread
 
 # Bundles are split 8 by 8, or straight into squares of under a nanometre if none has more points than that.
 _SPLIT = 8
 _FINEST_SCALE = 2.0**48
 _NEGLIGIBLE_M = 1e-8
+# A point of a full cell is paired with thousands of others, so such cells are cut into much smaller slices than usual.
+_PAIRING_WEIGHT = 50
 
 
 def _as_second(points: DataFrame) -> DataFrame:
@@ -29,14 +31,17 @@ def _as_second(points: DataFrame) -> DataFrame:
 def _thinned_pairs(points: DataFrame, radius_m: float, cell_m: float) -> DataFrame:
     """Pairs of points within a few kilometres, in both orders; the second one's columns end in ``_b``.
 
-    The layer must have been thinned to one point per small cell: that bounds the rows of every join key. The
-    pairs of one second point stay together, in its ``cell``.
+    The layer must have been thinned to one point per small cell: that bounds the partners of every point. Full
+    cells are salted, and the pairs of one second point stay together, in its slice of its ``cell``.
     """
     grid = SurfaceGrid(cell_m)
     width = shuffle_width(points.sparkSession)
     placed = spread(checkpoint(points), "geom").select("*", *geodesy.earth_centred("geom"))
-    homes = _as_second(placed).withColumn("cell", grid.cell("geom_b")).repartition(width, "cell")
-    candidates = homes.join(grid.cover(placed, radius_m).repartition(width, "cell").hint("merge"), "cell")
+    homes = _as_second(placed).withColumn("cell", grid.cell("geom_b"))
+    salt = Salt(homes, ["cell"], _PAIRING_WEIGHT)
+    sides = salt.deal(homes, ["geom_b"]), salt.copy(grid.cover(placed, radius_m))
+    homes, visitors = (side.repartition(width, "cell", SALT) for side in sides)
+    candidates = homes.join(visitors.hint("merge"), ["cell", SALT])
     chord_sq = F.expr("pow(x - x_b, 2) + pow(y - y_b, 2) + pow(z - z_b, 2)")
     return candidates.where(chord_sq <= geodesy.chord_of(radius_m) ** 2)
 
@@ -50,7 +55,7 @@ def neighbour_counts(points: DataFrame, key: str, radius_m: float, tolerance_m:
     located = mapped(points).select(key, spots.cell("geom").alias("spot"))
     weighted = located.groupBy("spot").count().withColumn("geom", spots.centre("spot"))
     pairs = _thinned_pairs(weighted, radius_m, cell_m=3 * radius_m)
-    totals = pairs.groupBy("cell", "spot_b").agg(F.sum("count") - 1).drop("cell").toDF("spot", "neighbours")
+    totals = pairs.groupBy("cell", SALT, "spot_b").agg(F.sum("count") - 1).drop("cell", SALT).toDF("spot", "neighbours")
     return Lookup(totals, ["spot"]).join(located, [key]).drop("spot")
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geodesy import geodesic
+from sitesieve.functions.geodesy import with_geodesic
 from sitesieve.functions.geometry import attributes, bounds, mapped, point
 from sitesieve.functions.planar import reversed_where, segments
 from sitesieve.operators.lookup import Lookup
@@ -51,9 +51,10 @@ def undirected(edge_rows: DataFrame) -> DataFrame:
     return edge_rows.where((x1 != x2) | (y1 != y2)).withColumns(reversed_where(backwards))
 
 
-def edge_length() -> Column:
-    """The geodesic metres between the ends of an edge."""
-    return geodesic(point(F.col("x1"), F.col("y1")), point(F.col("x2"), F.col("y2")))
+def with_length(edge_rows: DataFrame) -> DataFrame:
+    """Add the geodesic ``length_m`` between the ends of each edge."""
+    ends = {f"_end{end}": point(F.col(f"x{end}"), F.col(f"y{end}")) for end in "12"}
+    return with_geodesic(edge_rows.withColumns(ends), *ends, "length_m").drop(*ends)
 
 
 def runs(shapes: DataFrame) -> DataFrame:

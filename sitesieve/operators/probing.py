@@ -46,10 +46,19 @@ class CellIndex:
         self.prepared = {name: never_null(value) for name, value in prepared.items()}
         self.also_equal = dict(also_equal or {})
 
-    def suited_to(self, points: DataFrame) -> CellIndex:
-        """The index to use for these points. Most indexes suit any."""
+    def suited_to(self, points: DataFrame, any_match: bool) -> CellIndex:
+        """The index to use for these points; with ``any_match``, only to learn whether each has one. Most suit all."""
         return self
 
+    @property
+    def layout(self) -> str:
+        """A name that indexes share if ``keyed`` gives a point the same values for them."""
+        return "_".join([self.grid.name, *self.also_equal])
+
+    def keyed(self, points: DataFrame, key: str) -> DataFrame:
+        """Add each point's values of the table's join keys."""
+        return points.withColumns({"cell": self.grid.cell("geom"), **self.also_equal})
+
     def renamed(self, **new_names: str) -> CellIndex:
         """This index with other names for found columns, so that the same points can be joined to it twice."""
         index = copy.copy(self)
@@ -84,7 +93,7 @@ class Probe:
 
     def join(self, index: CellIndex, how: str = "inner") -> Probe:
         """One row per point and match. A "left" join keeps a point without any, once, with nulls."""
-        index = index.suited_to(self._points)
+        index = index.suited_to(self._points, any_match=False)
         rows, table, keys = self._sides(index)
         joined = rows.withColumns(index.prepared).join(table, _equal(keys) & index.matches, how)
         return self._with_rows(joined.select(*rows.columns, *_named(index.found)))
@@ -99,7 +108,7 @@ class Probe:
 
     def flag(self, name: str, index: CellIndex) -> Probe:
         """Add a column, never null, that says whether a point has a match."""
-        index = index.suited_to(self._points)
+        index = index.suited_to(self._points, any_match=True)
         rows, table, keys = self._sides(index)
         has_match = table.where(_equal(keys, correlated=True) & index.matches).exists()
         return self._with_rows(rows.withColumns(index.prepared).select(*rows.columns, has_match.alias(name)))
@@ -110,7 +119,7 @@ class Probe:
         An anti join within the cell drops the beaten matches, where ranking them would take a shuffle. It stops at
         the first better match, so an index with many matches per point should list them in random order.
         """
-        index = index.suited_to(self._points)
+        index = index.suited_to(self._points, any_match=False)
         rows, table, keys = self._sides(index)
         prepared = rows.withColumns(index.prepared)
         joined = prepared.join(table, _equal(keys) & index.matches, how)
@@ -123,7 +132,7 @@ class Probe:
         return self._with_rows(unbeaten.select(*rows.columns, *_named(found)))
 
     def _filtered(self, index: CellIndex, how: str) -> Probe:
-        index = index.suited_to(self._points)
+        index = index.suited_to(self._points, any_match=True)
         rows, table, keys = self._sides(index)
         kept = rows.withColumns(index.prepared).join(table, _equal(keys) & index.matches, how)
         return self._with_rows(kept.select(*rows.columns))
@@ -133,17 +142,16 @@ class Probe:
 
         The points keep those columns, so that Spark recognises their partitioning at the next index on the grid.
         """
-        sought = {"cell": index.grid.cell("geom"), **index.also_equal}
-        layout = "_".join([_KEY_PREFIX, index.grid.name, *index.also_equal])
-        keyed = self._rows.withColumns(sought)
+        layout = f"{_KEY_PREFIX}_{index.layout}"
+        keyed = index.keyed(self._rows, self.key)
         table = index.table.rows
-        keys = list(sought)
+        keys = ["cell", *index.also_equal]
         if index.table.is_small:
             table = F.broadcast(table)
         else:
             layout += "_salted"
             if layout not in self._salts:
-                self._salts[layout] = Salt(self._points.withColumns(sought), keys)
+                self._salts[layout] = Salt(index.keyed(self._points, self.key), keys)
             salt = self._salts[layout]
             keyed, table, keys = salt.deal(keyed, [self.key]), salt.copy(table), [*keys, SALT]
         names = {key: f"{layout}_{key}" for key in keys}

@@ -6,7 +6,9 @@ never copied and no pair appears twice. A match has the target's attributes, its
 
 from __future__ import annotations
 
+import copy
 import math
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +23,13 @@ from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.nearest import nearest_join
 from sitesieve.operators.ordering import top_rows
 from sitesieve.operators.probing import CellIndex, Probe
-from sitesieve.operators.shortlists import first_at_each_position, gap_limit, with_dominance
+from sitesieve.operators.shortlists import first_at_each_position, undominated
 from sitesieve.runtime import shuffle_width
 
-# With a longer shortlist than this in any cell, a fixed grid is no way to find the nearest target.
+# A cell with a longer shortlist than this is divided into 8 by 8, and so on down to cells of a few metres.
 _CROWDED_TARGETS = 256
+_DIVISION = 8
+_FINEST_CELLS_PER_DEGREE = 2**16
 
 
 def _require_radius(radius_m: float) -> None:
@@ -67,12 +71,8 @@ class RadiusIndex(CellIndex):
         return Probe(points, key).join(self).rows
 
 
-def _shortlists(targets: DataFrame, grid: SquareGrid, radius_m: float, count: int) -> DataFrame:
-    """For each ``cell``, the targets that can be among the ``count`` nearest in range of some place in it.
-
-    A list that would be too long ends in a row that is marked ``_is_cut_off``.
-    """
-    listed = _listed(targets, grid, radius_m)
+def _shortlists(listed: DataFrame, grid: SquareGrid, radius_m: float, count: int) -> Lookup:
+    """Of the targets listed under each ``cell``, all that can be among the ``count`` nearest in range of a place in it."""
     side = F.lit(1 / grid.cells_per_degree)
     gap = F.col("_gap")
     lowest_lat = F.greatest(F.abs("_middle.y") - side / 2, F.lit(0.0))
@@ -86,17 +86,26 @@ def _shortlists(targets: DataFrame, grid: SquareGrid, radius_m: float, count: in
         )
     )
     in_reach = computed_once(gaps, "_gap", gap).where(gap <= radius_m + F.col("_radius"))
-    ranked = with_dominance(top_rows(in_reach, ["cell"], ["_gap"], _CROWDED_TARGETS + 1, "_rank"), count, GEODESIC)
-    is_cut_off = (F.col("_rank") > _CROWDED_TARGETS) & (gap <= gap_limit(F.col("_enough"), GEODESIC))
-    kept = ranked.where(is_cut_off | ~F.col("_is_dominated")).sortWithinPartitions("cell", F.xxhash64("_gap"))
-    return kept.select(*listed.columns, is_cut_off.alias("_is_cut_off"))
+    kept = undominated(in_reach, count, GEODESIC).sortWithinPartitions("cell", F.xxhash64("_gap"))
+    return Lookup(kept, ["cell"], crowded=F.count_if(_is_crowded()))
+
+
+def _is_crowded() -> Column:
+    return F.col("_length") > _CROWDED_TARGETS
+
+
+def _at_depth(cell: Column, depth: int) -> Column:
+    """A cell's key among the cells of all depths."""
+    return cell + (depth << 58)
 
 
 class NearbyIndex(CellIndex):
     """Target points prepared for finding whether any, or which ``count`` nearest, lie within ``radius_m`` of a point.
 
-    A point matches those nearest targets and perhaps a few others in range, however many there are. Where targets
-    are too crowded or the radius is too long for a fixed grid, they are found by ``nearest_join`` instead.
+    A point matches those nearest targets and perhaps a few others in range, however many there are. No list is cut
+    short. One target in range of a whole cell settles whether there is any, and for the nearest ones only the crowded
+    cells are divided. A radius beyond the short range needs distances that no join condition can compute, so there
+    the nearest targets of each position are found beforehand.
     """
 
     def __init__(self, targets: DataFrame, key: str, radius_m: float, count: int = 1) -> None:
@@ -105,21 +114,59 @@ class NearbyIndex(CellIndex):
         cell_m = min(max(radius_m, 2000.0), geodesy.SHORT_RANGE_M) / 4
         grid = SquareGrid(2.0 ** round(math.log2(geodesy.MAX_METRES_PER_DEGREE / cell_m)))
         is_short = radius_m <= geodesy.SHORT_RANGE_M
-        listed = first_at_each_position(targets, key, count) if is_short else targets.limit(0)
-        table = Lookup(_shortlists(listed, grid, radius_m, count), ["cell"], cut_off=F.count_if("_is_cut_off"))
-        self._is_complete = is_short and not table.measures["cut_off"]
+        listed = _listed(first_at_each_position(targets, key, count) if is_short else targets.limit(0), grid, radius_m)
+        self._listed_columns = listed.columns
+        self._divided: list[tuple[Lookup, SquareGrid]] = []
         super().__init__(
             grid,
-            table,
+            _shortlists(listed, grid, radius_m, count),
             matches=geodesy.is_within("_point", "_target", min(radius_m, geodesy.SHORT_RANGE_M)),
             found=_found(targets, geodesy.short_geodesic("_point", "_target")),
             prepared=place_columns("geom", "_point"),
         )
 
-    def suited_to(self, points: DataFrame) -> CellIndex:
-        """This index if its shortlists are complete, else one that lists the nearest targets of each position."""
-        if self._is_complete:
-            return self
+    def suited_to(self, points: DataFrame, any_match: bool) -> CellIndex:
+        """This index with the lists that the question needs."""
+        if self.radius_m > geodesy.SHORT_RANGE_M:
+            return self._per_position(points)
+        index = copy.copy(self)
+        if any_match:
+            is_settled = GEODESIC.longest_arc(F.col("_least_gap") + F.col("_radius")) <= self.radius_m
+            index.table = self.table.where(~is_settled | (F.col("_gap") == F.col("_least_gap")))
+        elif self.table.measures["crowded"]:
+            index._divided, index.table = self._refinement
+        return index
+
+    @property
+    def layout(self) -> str:
+        """The grid's name, unless some cells are divided, which makes the layout this index's own."""
+        return f"divided{id(self.table)}" if self._divided else super().layout
+
+    def keyed(self, points: DataFrame, key: str) -> DataFrame:
+        """Add the ``cell`` whose list applies to each point: the first around it that is not divided."""
+        rows = super().keyed(points, key)
+        for depth, (divided, finer) in enumerate(self._divided, 1):
+            cell = F.when(F.col("_is_divided"), _at_depth(finer.cell("geom"), depth)).otherwise(F.col("cell"))
+            rows = divided.join(rows, [key], "left").withColumn("cell", cell).drop("_is_divided")
+        return rows
+
+    @cached_property
+    def _refinement(self) -> tuple[list[tuple[Lookup, SquareGrid]], Lookup]:
+        """At each depth the cells that are divided and the grid of their parts; and the lists of all other cells."""
+        grid, lists, divided, settled = self.grid, self.table, [], []
+        while True:
+            rows = lists.rows.withColumn("cell", _at_depth(F.col("cell"), len(divided)))
+            finer = SquareGrid(grid.cells_per_degree * _DIVISION)
+            if not lists.measures["crowded"] or finer.cells_per_degree > _FINEST_CELLS_PER_DEGREE:
+                return divided, Lookup(reduce(DataFrame.union, settled, rows), ["cell"])
+            settled.append(rows.where(~_is_crowded()))
+            cells = rows.where(_is_crowded()).select("cell", F.lit(True).alias("_is_divided")).distinct()
+            divided.append((Lookup(cells, ["cell"]), finer))
+            inherited = lists.rows.where(_is_crowded()).select(self._listed_columns)
+            parts = inherited.withColumn("cell", F.explode(grid.parts("cell", _DIVISION)))
+            grid, lists = finer, _shortlists(parts, finer, self.radius_m, self._count)
+
+    def _per_position(self, points: DataFrame) -> CellIndex:
         positions = mapped(points).select("geom").distinct()
         nearest = nearest_join(positions, "geom", self._targets, self._key, self._count).drop("rank")
         table = Lookup(nearest.where(F.col("distance_m") <= self.radius_m).withColumnRenamed("geom", "cell"), ["cell"])

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from sitesieve.operators.ordering import first_rows, numbered
 from sitesieve.runtime import checkpoint, counted
 
-LINKS_PER_BLOCK = 100_000
+# A block also holds no more than one core's share of the graph.
+MAX_BLOCK_LINKS = 100_000
 
 _ROUTE = ["length", "source", "hops"]
 
@@ -44,15 +45,15 @@ def _improve_in_block(links: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(node, *best[node]) for node in improved], columns=["node", *_ROUTE], dtype="int64")
 
 
-def shortest_routes(links: DataFrame, sources: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+def shortest_routes(links: DataFrame, sources: DataFrame, links_per_block: int = MAX_BLOCK_LINKS) -> DataFrame:
     """For each reachable ``node``: the least ``length``, then the lowest ``source``, then the fewest ``hops``.
 
     ``links`` has the ends ``a`` and ``b``, a positive whole ``length``, and a ``locality`` by which links that
     lie together sort together; that only affects the number of passes. ``sources`` has a ``node`` column.
     """
-    blocked = numbered(links, "position", ["locality", "a", "b"], start=0).select(
-        "a", "b", "length", F.floor(F.col("position") / links_per_block).alias("block")
-    )
+    ordered = numbered(links, "position", ["locality", "a", "b"], start=0)
+    share = ordered.count() // links.sparkSession.sparkContext.defaultParallelism + 1
+    blocked = ordered.select("a", "b", "length", F.floor(F.col("position") / min(share, links_per_block)).alias("block"))
     members = checkpoint(blocked.select("block", F.explode(F.array("a", "b")).alias("node")).distinct())
     members = members.select(F.col("block").alias("home"), "node")
     zero = F.lit(0).cast("long")

@@ -25,13 +25,15 @@ def gap_limit(enough: Column, metric: Metric) -> Column:
     return metric.widened(enough + radius) + radius
 
 
-def with_dominance(shortlists: DataFrame, count: int, metric: Metric) -> DataFrame:
-    """Add whether a target ``_is_dominated``: whether ``count`` anchors are nearer from everywhere in the cell.
+def undominated(shortlists: DataFrame, count: int, metric: Metric) -> DataFrame:
+    """Drop each target that ``count`` anchors beat from everywhere in the cell, and add each list's ``_length``.
 
-    An anchor is, if the whole cell lies on its side of the bisector between the two. That leaves few targets even
-    of a distant town, whose gaps are all alike. ``_enough`` is the gap of the last anchor, from that anchor on.
+    An anchor does, if the whole cell lies on its side of the bisector between the two. That leaves few targets even
+    of a distant town, whose gaps are all alike. ``_least_gap`` is the gap of the first anchor.
     """
-    nearest_first = Window.partitionBy("cell").orderBy("_gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nearest_first = Window.partitionBy("cell").orderBy("_gap")
+    so_far = nearest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_list = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     target_columns = [*metric.place("target_geom", "_target"), "_gap"]
     gap, radius = F.col("_gap"), F.col("_radius")
     anchors = {}
@@ -39,12 +41,13 @@ def with_dominance(shortlists: DataFrame, count: int, metric: Metric) -> DataFra
     for rank in range(1, count + 1):
         anchor = f"_anchor{rank}"
         names = [*metric.place("target_geom", anchor), f"{anchor}_gap"]
-        anchors |= {name: F.nth_value(source, rank).over(nearest_first) for name, source in zip(names, target_columns)}
+        anchors |= {name: F.nth_value(source, rank).over(so_far) for name, source in zip(names, target_columns)}
         anchor_gap = F.col(f"{anchor}_gap")
         least_lead = gap**2 - anchor_gap**2 - 2 * radius * metric.gap("_target", anchor)
         is_dominated &= least_lead > metric.widened(anchor_gap + radius) ** 2 - (anchor_gap + radius) ** 2
-    return shortlists.withColumns(anchors).select(
-        *shortlists.columns,
-        F.col(f"_anchor{count}_gap").alias("_enough"),
-        F.coalesce(is_dominated, F.lit(False)).alias("_is_dominated"),
+    return (
+        shortlists.withColumns(anchors)
+        .where(~is_dominated.eqNullSafe(True))
+        .select(*shortlists.columns, F.col("_anchor1_gap").alias("_least_gap"))
+        .withColumn("_length", F.count("*").over(whole_list))
     )

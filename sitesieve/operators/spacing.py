@@ -94,7 +94,7 @@ def _searched(seekers: DataFrame, everyone: DataFrame) -> DataFrame:
     """The nearest other position of each seeker, which lies within its ``radius_m``."""
     searches = boxes_around(seekers.selectExpr("id AS seeker", "geom", "radius_m"), F.col("radius_m"))
     close = BoxIndex(searches, cells_across=1).holding(everyone.select("id", "geom"), "id").where("found.seeker != id")
-    pairs = checkpoint(close.selectExpr("found.seeker", "found.geom AS start", "id", "geom"))
+    pairs = close.selectExpr("found.seeker", "found.geom AS start", "id", "geom")
     measured = geodesy.with_geodesic(pairs, "start", "geom").select("seeker", "id", "distance_m")
     # A position that is alone in the layer finds nothing, and keeps a row of nulls.
     options = measured.union(seekers.selectExpr("id", "NULL", "NULL"))

@@ -17,45 +17,56 @@ from sitesieve.sources.uploads import reprojected_uploads
 def verdict_reasons(spark: SparkSession, data_dir: str, radius_m: float = GRID_RADIUS_M) -> DataFrame:
     """Every site that does not pass, with all that stands in its way, so that its applicant can be told at once.
 
-    ``zone_id`` is the lowest zone that the site is inside. A site out of the grid's range has its nearest
-    ``substation_id`` and the ``distance_m`` to it. An unlocated site has none of these.
+    There is one row per site and obstacle. Its ``reason`` is 'zone', with the ``zone_id``; 'no_grid', with the nearest
+    ``substation_id`` and the ``distance_m`` to it if any substation is located; or 'unlocated'.
     """
     layers = Layers(spark, data_dir)
-    zones, grid = in_parallel(
-        spark, lambda: zone_index(layers.distinct_zones), lambda: grid_index(layers.substations, radius_m)
-    )
-    sites = Probe(layers.sites, "site_id").best(zones, ["zone_id"]).flag("near_grid", grid).rows
-    judged = sites.withColumn("verdict", verdict(F.col("zone_id").isNotNull(), F.col("near_grid"), radius_m))
-    failing = checkpoint(judged.where(F.col("zone_id").isNotNull() | ~F.col("near_grid")))
-    remote = failing.where(~F.col("near_grid")).select("site_id", "geom")
-    nearest = nearest_join(remote, "site_id", layers.substations.drop("substation"), "substation_id")
-    reasons = failing.join(nearest, "site_id", "left")
-    return reasons.select("site_id", "verdict", "zone_id", "substation_id", "distance_m")
+    zones, grid = in_parallel(spark, lambda: zone_index(layers.zones), lambda: grid_index(layers.substations, radius_m))
+    flagged = Probe(layers.sites.select("site_id", "geom"), "site_id").flag("in_zone", zones).flag("near_grid", grid)
+    judged = flagged.rows.withColumn("verdict", verdict(F.col("in_zone"), F.col("near_grid"), radius_m))
+    failing = checkpoint(judged.where("in_zone OR NOT near_grid"))
+    blocked = zones.containing(failing.where("in_zone"), "site_id").withColumn("reason", F.lit("zone"))
+    remote = failing.where("NOT near_grid").withColumn("reason", F.expr("if(geom IS NULL, 'unlocated', 'no_grid')"))
+    stations = layers.substations.drop("substation")
+    nearest = nearest_join(remote.select("site_id", "geom"), "site_id", stations, "substation_id").drop("geom")
+    obstacles = blocked.unionByName(remote.join(nearest, "site_id", "left"), allowMissingColumns=True)
+    return obstacles.select("site_id", "verdict", "reason", "zone_id", "substation_id", "distance_m")
 
 
 def borderline_sites(spark: SparkSession, data_dir: str, margin_m: float = 100.0) -> DataFrame:
     """The sites whose position should be confirmed, because an error of ``margin_m`` could decide one of the tests.
 
-    Such a site is ``near_zone_outline``, on either side of it, or its nearest substation is ``near_grid_limit``.
+    Such a site has its nearest substation ``near_grid_limit``, or is ``near_zone_outline``, on either side of it.
+    Outlines do not matter to a site that some zone holds by more than the margin.
     """
     layers = Layers(spark, data_dir)
     zones = layers.distinct_zones.drop("copies")
-    screen, outlines = in_parallel(
+    grid, insides, outlines = in_parallel(
         spark,
-        lambda: Screen(layers.substations, zones, radius_m=GRID_RADIUS_M + margin_m),
+        lambda: grid_index(layers.substations, GRID_RADIUS_M + margin_m),
+        lambda: zone_index(zones),
         lambda: OutlineIndex(zones, "zone_id", margin_m),
     )
     distance = F.coalesce("distance_m", F.lit(float("inf")))
-    borderline = (
+    suspects = (
         Probe(layers.sites, "site_id")
-        .best(screen.grid, screen.grid.order)
+        .best(grid, grid.order)
         .with_column("near_grid_limit", F.abs(distance - GRID_RADIUS_M) <= margin_m)
         .flag("near_zone_outline", outlines)
         .where("near_grid_limit OR near_zone_outline")
-        .flag("in_zone", screen.zones)
+        .flag("in_zone", insides)
+        .with_column("verdict", verdict(F.col("in_zone"), distance <= GRID_RADIUS_M))
+    )
+    shown = ["site_id", "verdict", "near_zone_outline", "near_grid_limit"]
+    stored = checkpoint(suspects.rows.select(*shown, "in_zone", "geom"))
+    held = Probe(stored.where("in_zone AND near_zone_outline").select("site_id", "geom"), "site_id")
+    deep = held.join(insides).rows.join(outlines.within(held), ["site_id", "zone_id"], "left_anti")
+    return (
+        stored.join(deep.select("site_id", F.lit(True).alias("is_deep")).distinct(), "site_id", "left")
+        .withColumn("near_zone_outline", F.expr("near_zone_outline AND is_deep IS NULL"))
+        .where("near_grid_limit OR near_zone_outline")
+        .select(shown)
     )
-    outcome = verdict(F.col("in_zone"), distance <= GRID_RADIUS_M)
-    return borderline.rows.select("site_id", outcome.alias("verdict"), "near_zone_outline", "near_grid_limit")
 
 
 def upload_screening(spark: SparkSession, data_dir: str) -> DataFrame:

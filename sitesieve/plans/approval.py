@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitesieve.functions.values import technology
+from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import latest_rows
 from sitesieve.operators.probing import Probe
 from sitesieve.plans.grid_access import nearest_substations
@@ -22,6 +23,7 @@ from sitesieve.sources.store import Store
 _DECAY_KM = (5, 20, 80)
 _TECH_BUCKETS = 32
 _SCORE_PLACES = 6
+_SCORE_BANDS = 1000
 
 
 def _features(layers: Layers) -> DataFrame:
@@ -74,12 +76,16 @@ def _scored(model: PipelineModel, sites: DataFrame) -> DataFrame:
 
 def model_quality(scored: DataFrame) -> DataFrame:
     """One row with the number of labelled ``sites``, their ``auc`` and their ``brier`` score."""
-    # Scores are rounded, so the window sees at most a million rows however many sites there are.
     by_score = scored.groupBy("score").agg(F.count_if("label").alias("yes"), F.count_if(~F.col("label")).alias("no"))
     score = F.col("score")
     yes = F.col("yes").cast("double")
     no = F.col("no").cast("double")
-    ranked = by_score.withColumn("beaten", F.sum(no).over(Window.orderBy(score)) - no / 2)
+    # Scores have six places. Sums run within bands of a thousand scores, on top of a sum over the thousand bands.
+    banded = checkpoint(by_score).withColumn("band", F.floor(score * _SCORE_BANDS))
+    bands = banded.groupBy("band").agg(F.sum(no).alias("no"))
+    offsets = bands.select("band", (F.sum(no).over(Window.orderBy("band")) - no).alias("below"))
+    beaten = F.col("below") + F.sum(no).over(Window.partitionBy("band").orderBy(score)) - no / 2
+    ranked = Lookup(offsets, ["band"], max_rows=_SCORE_BANDS + 1).join(banded, []).withColumn("beaten", beaten)
     return ranked.agg(
         F.coalesce(F.sum(yes + no).cast("long"), F.lit(0)).alias("sites"),
         F.try_divide(F.sum(yes * F.col("beaten")), F.sum(yes) * F.sum(no)).alias("auc"),

@@ -10,7 +10,7 @@ from sitesieve.functions.geometry import mapped, point
 from sitesieve.functions.planar import ENDS, planar_distance
 from sitesieve.functions.values import zero_filled
 from sitesieve.operators import overlay, simplify, topology
-from sitesieve.operators.outlines import edge_length, edges, undirected
+from sitesieve.operators.outlines import edges, undirected, with_length
 from sitesieve.operators.probing import Probe
 from sitesieve.operators.setback import OutlineIndex
 from sitesieve.plans.screen import municipality_index
@@ -66,9 +66,9 @@ def municipality_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = undirected(edges(outlines)).select("gid", "district", *ENDS).repartition(*ENDS).distinct()
     a, b = (sides.withColumnsRenamed({"gid": f"gid_{end}", "district": f"district_{end}"}) for end in "ab")
     shared = a.join(b, list(ENDS)).where("gid_a < gid_b")
-    return shared.groupBy("gid_a", "gid_b").agg(
+    return with_length(shared).groupBy("gid_a", "gid_b").agg(
         F.count("*").alias("shared_edges"),
-        F.sum(edge_length()).alias("border_m"),
+        F.sum("length_m").alias("border_m"),
         (F.count_if(F.col("district_a") == F.col("district_b")) > 0).alias("same_district"),
     )
 
@@ -99,10 +99,10 @@ def district_dissolve(spark: SparkSession, data_dir: str, out_dir: str | None =
     outline = checkpoint(topology.with_loop(uses.where(F.col("count") % 2 == 1).drop("count"), "district"))
     closed_rings = topology.outlines_from(outline, "district", "loop").drop("loop")
     Store(spark, out_dir).layer("district_outlines").replace(closed_rings)
-    measures = outline.groupBy("district").agg(
+    measures = with_length(outline).groupBy("district").agg(
         F.count("*").alias("outline_edges"),
         F.count_distinct("loop").alias("loops"),
-        F.sum(edge_length()).alias("outline_m"),
+        F.sum("length_m").alias("outline_m"),
     )
     districts = members.groupBy("district").agg(F.count("*").alias("members")).join(measures, "district", "left")
     return districts.select("district", "members", *zero_filled("outline_edges", "loops", "outline_m"))

@@ -39,7 +39,7 @@ def nearest_substation_geodesic(spark: SparkSession, data_dir: str) -> DataFrame
     in_metres, in_degrees = in_parallel(
         spark,
         lambda: nearest_substations(layers).select("site_id", "substation_id", "distance_m"),
-        lambda: planar_links(layers.sites, layers.substations.drop("substation")).select(
+        lambda: planar_links(layers.sites.select("site_id", "geom"), layers.substations.drop("substation")).select(
             "site_id", F.col("substation_id").alias("planar_substation_id"), F.col("distance_m").alias("planar_pick_m")
         ),
     )

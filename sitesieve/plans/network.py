@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitesieve.functions.geodesy import geodesic
+from sitesieve.functions.geodesy import with_geodesic
 from sitesieve.functions.geometry import vertices
 from sitesieve.functions.grids import z_order
 from sitesieve.operators.components import connected_components, with_component
 from sitesieve.operators.lookup import Lookup, with_group_totals
-from sitesieve.operators.outlines import edge_length, edges
+from sitesieve.operators.outlines import edges, with_length
 from sitesieve.operators.shortest_paths import shortest_routes
 from sitesieve.runtime import checkpoint
 from sitesieve.sources.layers import Layers
@@ -68,6 +68,14 @@ def grid_backbone_distance(spark: SparkSession, data_dir: str, backbone_kv: int
     return layers.substations.select("substation_id").join(routes, "substation_id", "left")
 
 
+def _end_gaps(lines: DataFrame) -> DataFrame:
+    """How far the ``first`` and ``last`` vertex of each line lie at most from its substations, the better way round."""
+    pairings = "true, first, from_geom, true, last, to_geom, false, last, from_geom, false, first, to_geom"
+    gaps = with_geodesic(lines.selectExpr("line_id", f"stack(4, {pairings}) AS (is_forward, tip, end)"), "tip", "end")
+    worst = (F.max(F.when(F.col("is_forward") == way, F.col("distance_m"))) for way in (True, False))
+    return gaps.groupBy("line_id").agg(F.least(*worst).alias("end_gap_m"))
+
+
 def grid_line_audit(spark: SparkSession, data_dir: str, max_gap_m: float = 100.0) -> DataFrame:
     """Hold every power line's record against its drawing, before either is trusted for distances or routes.
 
@@ -76,14 +84,11 @@ def grid_line_audit(spark: SparkSession, data_dir: str, max_gap_m: float = 100.0
     """
     layers = Layers(spark, data_dir)
     lines = checkpoint(layers.lines)
-    lengths = edges(lines.select("line_id", "geom")).groupBy("line_id").agg(F.sum(edge_length()).alias("drawn_m"))
+    lengths = with_length(edges(lines.select("line_id", "geom"))).groupBy("line_id").agg(F.sum("length_m").alias("drawn_m"))
     path = vertices(F.col("geom.parts"))
     tips = lines.withColumns({"first": F.get(path, 0), "last": F.try_element_at(path, F.lit(-1))}).drop("geom")
-    ends = with_line_ends(tips, layers.substations, "left").join(lengths, "line_id", "left")
-
-    def gap(start: str, end: str) -> Column:
-        return F.greatest(geodesic(F.col(start), F.col("from_geom")), geodesic(F.col(end), F.col("to_geom")))
-
+    recorded = with_line_ends(tips, layers.substations, "left")
+    ends = recorded.join(lengths, "line_id", "left").join(_end_gaps(recorded), "line_id")
     has_both_ends = F.col("from_geom").isNotNull() & F.col("to_geom").isNotNull()
     finding = (
         F.when(F.col("drawn_m").isNull(), "not_drawn")
@@ -94,5 +99,5 @@ def grid_line_audit(spark: SparkSession, data_dir: str, max_gap_m: float = 100.0
         .when(F.col("length_m") < F.col("drawn_m") - 2 * max_gap_m, "shorter_than_drawn")
         .otherwise("ok")
     )
-    audited = ends.withColumn("end_gap_m", F.when(has_both_ends, F.least(gap("first", "last"), gap("last", "first"))))
+    audited = ends.withColumn("end_gap_m", F.when(has_both_ends, F.col("end_gap_m")))
     return audited.select("line_id", finding.alias("finding"), "length_m", "drawn_m", "end_gap_m")

@@ -15,6 +15,7 @@ from sitesieve.operators.nearest import nearest_join
 from sitesieve.operators.ordering import sorted_by
 from sitesieve.operators.proximity import RadiusIndex
 from sitesieve.plans.screen import GRID_RADIUS_M, Screen, municipality_index
+from sitesieve.runtime import in_parallel
 
 
 def grid_pairs(sites: DataFrame, substations: DataFrame, radius_m: float = GRID_RADIUS_M) -> DataFrame:
@@ -28,7 +29,7 @@ def grid_pairs(sites: DataFrame, substations: DataFrame, radius_m: float = GRID_
 def planar_links(sites: DataFrame, substations: DataFrame) -> DataFrame:
     """Each located site with the substation nearest in raw degrees, and the geodesic ``distance_m`` to it."""
     links = nearest_join(sites, "site_id", substations, "substation_id", metric=PLANAR)
-    return with_geodesic(links, "geom", "target_geom")
+    return with_geodesic(links.drop("rank", PLANAR.column), "geom", "target_geom")
 
 
 def nearest_substation(sites: DataFrame, substations: DataFrame) -> DataFrame:
@@ -37,10 +38,11 @@ def nearest_substation(sites: DataFrame, substations: DataFrame) -> DataFrame:
     Where no distance can be measured all substations tie, so the site gets the lowest id and a null distance.
     """
     columns = ["site_id", "site", "tech", "substation_id", F.col("substation").alias("nearest_substation")]
-    report = planar_links(sites, substations).select(*columns, kilometres(F.col("distance_m")).alias("distance_km"))
-    lowest_id, name, located = substations.agg(
-        F.min("substation_id"), F.min_by("substation", "substation_id"), F.count("geom")
-    ).first()
+    lowest = substations.agg(F.min("substation_id"), F.min_by("substation", "substation_id"), F.count("geom"))
+    links, (lowest_id, name, located) = in_parallel(
+        sites.sparkSession, lambda: planar_links(sites, substations), lowest.first
+    )
+    report = links.select(*columns, kilometres(F.col("distance_m")).alias("distance_km"))
     if lowest_id is not None:
         unmeasured = sites.where(F.col("geom").isNull()) if located else sites
         tied = unmeasured.withColumns({"substation_id": F.lit(lowest_id), "substation": F.lit(name).cast("string")})

@@ -55,7 +55,7 @@ def zone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_three_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's link to its nearest substation in degrees, on the ellipsoid and in UTM, to compare the three."""
     layers = Layers(spark, data_dir)
-    links = reports.planar_links(layers.sites, layers.substations.drop("substation"))
+    links = reports.planar_links(layers.sites.select("site_id", "geom"), layers.substations.drop("substation"))
     projectable = F.col("geom.x").between(*UTM_34S_LONGITUDES) & F.col("target_geom.x").between(*UTM_34S_LONGITUDES)
     return reports.three_distances(links, ["site_id", "substation_id"], projectable)
 

@@ -1,5 +1,6 @@
-SELECT id AS site_id, verdict, zone_id, substation_id, metres AS distance_m
-FROM verdicts
-LEFT JOIN (SELECT id, min(zone_id) AS zone_id FROM site_zones GROUP BY id) USING (id)
-LEFT JOIN (FROM site_distances WHERE choice = 1 AND metres > 30000) USING (id)
-WHERE in_zone OR NOT near_grid
+SELECT id AS site_id, verdict, 'zone' AS reason, zone_id, NULL::BIGINT AS substation_id, NULL::DOUBLE AS distance_m
+FROM verdicts JOIN site_zones USING (id)
+UNION ALL
+SELECT id, verdict, if(verdicts.lon IS NULL, 'unlocated', 'no_grid'), NULL, substation_id, metres
+FROM verdicts LEFT JOIN (FROM site_distances WHERE choice = 1) USING (id)
+WHERE NOT near_grid

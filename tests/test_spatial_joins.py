@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sitesieve.functions.metrics import PLANAR
 from sitesieve.operators import neighbours
@@ -17,7 +18,7 @@ from sitesieve.operators.spacing import nearest_other
 from sitesieve.sources.layers import point_layer, polygon_layer
 from tests.support import geometry, sequential
 from tests.support.geometry import Points, box, polygon_wkt
-from tests.support.world import assert_same_rows, collected
+from tests.support.world import assert_same_rows, collected, session_like
 
 
 def scatter(seed, *spots):
@@ -177,3 +178,35 @@ def test_nearest_other_point_when_a_crowd_lies_between_in_every_direction_of_sor
 def test_hubs_settle_and_none_is_empty(spark, spots):
     points = scatter(11, *spots)
     sequential.assert_settled_hubs(collected(assign_hubs(layer(spark, points), "id", 8)), points, 8)
+
+
+def test_a_town_of_substations_refines_only_its_own_cells(either_way):
+    town, countryside = (24.03, -29.03, 0.01, 5000), (26, -27, 1.5, 40)
+    points, targets = scatter(16, (24.03, -29.03, 0.012, 150), (24.03, -29.03, 0.4, 150), countryside), scatter(17, town, countryside)
+    sites, index = Probe(layer(either_way, points), "id"), NearbyIndex(layer(either_way, targets, "target"), "target", 30_000)
+    in_range = set(zip(*points.pairs(30_000, targets)[:2]))
+    expected = [(a, b) for a, _, b in nearest_by_brute_force(points, targets, 1, geometry.geodesic) if (a, b) in in_range]
+    assert_same_rows(collected(sites.best(index, index.order, "inner").rows.select("id", "target")), expected)
+    assert_same_rows(collected(sites.matched(index).rows.select("id")), [(point,) for point, _ in expected])
+
+    refined = index.suited_to(sites.rows, any_match=False)
+    assert refined.table.rows.groupBy("cell").count().agg(F.max("count")).first()[0] <= 256
+    moved = refined.keyed(sites.rows, "id").where(F.col("cell") != index.grid.cell("geom"))
+    assert 150 <= moved.count() == moved.where("geom.x < 24.5 AND geom.y < -28.5").count()
+    assert index.suited_to(sites.rows, any_match=True).layout == index.grid.name
+
+
+def test_nearest_join_is_exact_for_points_all_over_the_earth(spark):
+    points, targets = scatter(18, (-90, 0, 89, 700), (90, 0, 89, 700)), scatter(19, (0, 0, 89, 150), (170, 20, 0.3, 300))
+    found = nearest_join(layer(spark, points), "id", layer(spark, targets, "target"), "target", 2)
+    expected = nearest_by_brute_force(points, targets, 2, geometry.geodesic)
+    assert_same_rows(collected(found.select("id", "rank", "target")), expected)
+
+
+def test_the_pairs_of_a_dense_patch_are_spread_over_tasks(spark):
+    session = session_like(spark, {"spark.sql.shuffle.partitions": "24"})
+    patch = layer(session, scatter(20, (24.015, -28.995, 0.004, 4000)))
+    pairs = neighbours._thinned_pairs(patch, 2000, cell_m=20_000)
+    per_task = collected(pairs.groupBy(F.spark_partition_id(), "cell").agg(F.count("*").alias("pairs")))
+    assert len({row.cell for row in per_task}) == 1
+    assert max(row.pairs for row in per_task) < sum(row.pairs for row in per_task) / 3 == 4000**2 / 3

@@ -1,8 +1,9 @@
 """Byte-level byte-pair encoding (Sennrich et al. 2016; Radford et al. 2019) with Spark's higher-order functions.
 
 Encoding is one stage without a shuffle. A task splits its texts into words and passes each distinct word on once,
-as an array of bytes. Spark folds the ranked merges over those arrays, looking pairs up in a literal rank map. The
-task then strings the words' ids together again. Decoding concatenates the tokens' binary pieces.
+as an array of bytes with the ranks of the tokens that it contains. Spark folds those merges over the bytes in order
+of rank, taking each from a literal rank map. The task then strings the words' ids together again. Decoding
+concatenates the tokens' binary pieces.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from __future__ import annotations
 import base64
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, count
+from itertools import chain, count, islice
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +32,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # One row per chunk of texts. Its words are numbers in the task's dictionary, and the new ones are spelt in `runs`.
 _CHUNK_SCHEMA = (
     "doc_ids array<long>, doc_offsets binary, words binary, known_words int, word_offsets binary, "
-    "runs array<array<int>>"
+    "runs array<struct<bytes:binary, ranks:array<int>>>"
 )
 
+# During the fold each token is one character, so that a merge is a replacement: a byte is its Latin-1 character, and
+# a longer token the one that lies its rank after this code point.
+_FIRST_SYMBOL = 0x10000
+
 
 class Vocabulary:
     """The binary pieces of a byte-level vocabulary. A piece's position is both its id and the rank of its merge."""
@@ -61,90 +68,76 @@ class Vocabulary:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return self._ids[parts[0]], self._ids[parts[1]]
 
-    def joinable_bytes(self) -> np.ndarray:
-        """For each two bytes, whether any merge joins a token that ends in one to a token that starts in the other."""
-        joinable = np.zeros((256, 256), bool)
-        for left, right in self.merges:
-            joinable[self.pieces[left][-1], self.pieces[right][0]] = True
-        return joinable
+    def symbol(self, token: int) -> str:
+        """The character that stands for a token during the fold."""
+        return chr(self.pieces[token][0] if len(self.pieces[token]) == 1 else _FIRST_SYMBOL + token)
+
+
+class _Speller:
+    """Prepares words for the fold, with a trie of the vocabulary that all their bytes walk at once."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._joinable = np.zeros((256, 256), bool)
+        nodes, ranks = {value - 256: value for value in range(256)}, {}
+        for (left, right), rank in vocabulary.merges.items():
+            self._joinable[vocabulary.pieces[left][-1], vocabulary.pieces[right][0]] = True
+            node, *rest = vocabulary.pieces[rank]
+            for value in rest:
+                node = nodes.setdefault(256 * node + value, len(nodes))
+            ranks[node] = rank
+        self._edges = pd.Index(nodes)
+        self._ranks = np.array([ranks.get(node, -1) for node in range(len(nodes))], np.int32)
+
+    def runs(self, words: list[str]) -> tuple[pa.StructArray, np.ndarray]:
+        """The words' bytes and contained ranks, and each word's first run. A run ends where no merge can cross."""
+        spelt = [word.encode() for word in words]
+        values, word_offsets = np.frombuffer(b"".join(spelt), np.uint8), offsets_of([len(word) for word in spelt])
+        cuts = np.union1d(word_offsets, np.flatnonzero(~self._joinable[values[:-1], values[1:]]) + 1)
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(values)]
+        fields = [pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), self._contained_ranks(values, cuts)]
+        return pa.StructArray.from_arrays(fields, ["bytes", "ranks"]), np.searchsorted(cuts, word_offsets)
+
+    def _contained_ranks(self, values: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+        runs = np.append(np.repeat(np.arange(len(cuts) - 1), np.diff(cuts)), -1)
+        last, node, found = np.arange(len(values)), values.astype(np.int64), [np.zeros(0, np.int64)]
+        while len(last):
+            goes_on = runs[last] == runs[last + 1]
+            last = last[goes_on] + 1
+            node = self._edges.get_indexer(256 * node[goes_on] + values[last])
+            last, node = last[node >= 0], node[node >= 0]
+            rank = self._ranks[node]
+            found.append((runs[last] << 32 | rank)[rank >= 0])
+        distinct = np.sort(pd.unique(np.concatenate(found)))
+        return pa.ListArray.from_arrays(np.searchsorted(distinct >> 32, np.arange(len(cuts))), distinct.astype(np.int32))
 
 
 def _literal(value: object, data_type: str) -> Column:
     """A large constant. It reaches the JVM as one string, which the optimiser folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``, which Spark does not do by itself inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def _rank_map(vocabulary: Vocabulary) -> Callable[[Column, Column], Column]:
-    """The rank of the merge of two ids, or null. Spark scans a map from its start, so this one is cut into buckets."""
-    width, bucket_count = len(vocabulary.pieces), len(vocabulary.merges) // 2 | 1
-    buckets: list[dict[int, int]] = [{} for _ in range(bucket_count)]
-    for (left, right), rank in vocabulary.merges.items():
-        buckets[(left * width + right) % bucket_count][left * width + right] = rank
-    ranks = _literal(buckets, "array<map<string,int>>").cast("array<map<long,int>>")
-
-    def rank_of(left: Column, right: Column) -> Column:
-        pair = left * F.lit(width).cast("long") + right
-        return F.try_element_at(F.get(ranks, (pair % bucket_count).cast("int")), pair)
-
-    return rank_of
-
-
-def _without_overlaps(ranks: Column, best: Column, first: Column) -> Column:
-    """In a run of equal tokens, pairs overlap. Keep every other pair of the first run, and the first of later runs."""
-    run_end = F.array_position(F.transform(ranks, lambda rank, at: (at > first) & ~rank.eqNullSafe(best)), True) - 1
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), data_type)
 
-    def is_free(at: Column, end: Column) -> Column:
-        return ~F.get(ranks, at - 1).eqNullSafe(best) | ((at < end) & ((at - first) % 2 == 0))
 
-    return _let(run_end, lambda end: F.transform(ranks, lambda rank, at: F.when(is_free(at, end), rank)))
+def _rank_map(vocabulary: Vocabulary) -> Column:
+    """From each rank to the pair that it merges and the token that it gives.
 
+    Spark searches a value of map type entry by entry, so this map is an array with the ranks as its positions.
+    """
+    merges: list[list[str] | None] = [None] * len(vocabulary.pieces)
+    for pair, rank in vocabulary.merges.items():
+        merges[rank] = ["".join(map(vocabulary.symbol, pair)), vocabulary.symbol(rank)]
+    return _literal(merges, "array<array<string>>")
 
-def _merge_best(ids: Column, ranks: Column, best: Column) -> Column:
-    """Replace the pairs of the best rank by their token, whose id is that rank."""
-
-    def merge_at(chosen: Column) -> Column:
-        merged = F.zip_with(ids, chosen, lambda token, rank: F.when(rank == best, best).otherwise(token))
-        return F.filter(merged, lambda _, at: ~F.get(chosen, at - 1).eqNullSafe(best))
-
-    def choose(first: Column) -> Column:
-        return F.when(F.get(ids, first) == F.get(ids, first + 1), _without_overlaps(ranks, best, first)).otherwise(ranks)
-
-    return _let(_let(F.array_position(ranks, best).cast("int") - 1, choose), merge_at)
-
-
-def merge_bytes(byte_values: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of one word, given as an array of byte values: the lowest rank is merged until none is left."""
-    rank_of, byte_ids = _rank_map(vocabulary), _literal(vocabulary.byte_ids, "array<int>")
-
-    def state(ids: Column, is_done: bool) -> Column:
-        return F.struct(ids.alias("ids"), F.lit(is_done).alias("is_done"))
-
-    def step(ids: Column) -> Column:
-        def apply(ranks: Column, best: Column) -> Column:
-            return F.when(best.isNull(), state(ids, True)).otherwise(state(_merge_best(ids, ranks, best), False))
-
-        pair_ranks = F.transform(ids, lambda token, at: rank_of(token, F.get(ids, at + 1)))
-        return _let(pair_ranks, lambda ranks: _let(F.array_min(ranks), partial(apply, ranks)))
 
-    start = state(F.transform(byte_values, lambda value: F.get(byte_ids, value)), False)
-    return F.aggregate(byte_values, start, lambda word, _: F.when(word.is_done, word).otherwise(step(word.ids))).ids
+def _fold_merges(run: Column, rank_map: Column) -> Column:
+    """The symbols that are left of a run of bytes. A merge only makes pairs of higher rank, so one pass is enough."""
 
+    def merge(symbols: Column, rank: Column) -> Column:
+        return F.replace(symbols, rank_map[rank][0], rank_map[rank][1])
 
-def _byte_runs(words: list[str], joinable: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
-    """The words' bytes, cut wherever no merge can cross, which keeps the folds short; and each word's first run."""
-    spelt = [word.encode() for word in words]
-    values, word_offsets = np.frombuffer(b"".join(spelt), np.uint8), offsets_of([len(word) for word in spelt])
-    cuts = np.union1d(word_offsets, np.flatnonzero(~joinable[values[:-1], values[1:]]) + 1)
-    return pa.ListArray.from_arrays(cuts, values.astype(np.int32)), np.searchsorted(cuts, word_offsets)
+    return F.aggregate(F.sort_array(run["ranks"]), F.decode(run["bytes"], "ISO-8859-1"), merge)
 
 
 def _split(
-    batches: Iterator[pa.RecordBatch], pattern: str, joinable: np.ndarray, dictionary_words: int
+    batches: Iterator[pa.RecordBatch], pattern: str, speller: _Speller, dictionary_words: int
 ) -> Iterator[pa.RecordBatch]:
     """Turn texts into numbered words, spelling out each word the first time that it occurs."""
     find_words = regex.compile(pattern).findall
@@ -154,8 +147,7 @@ def _split(
             numbers = defaultdict(count().__next__)
         known, found = len(numbers), [find_words(text, concurrent=False) for text in texts]
         words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), np.int32)
-        newest_first = [word for word, _ in zip(reversed(numbers), range(len(numbers) - known))]
-        runs, word_offsets = _byte_runs(newest_first[::-1], joinable)
+        runs, word_offsets = speller.runs(list(islice(reversed(numbers), len(numbers) - known))[::-1])
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(texts)], rows["doc_id"]),
@@ -168,14 +160,16 @@ def _split(
         )
 
 
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(batches: Iterator[pa.RecordBatch], byte_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Follow the dictionary of ``_split``, now with ids for its words, and write out each text's ids."""
     ids, offsets = np.zeros(0, np.int32), np.zeros(1, np.int32)
     for chunk in chain.from_iterable(batch.to_struct_array() for batch in batches):
         known, runs = chunk["known_words"].as_py(), chunk["runs"].values
-        new_offsets = runs.offsets.to_numpy()[np.frombuffer(chunk["word_offsets"].as_buffer(), np.int64)]
-        ids = np.concatenate([ids[: offsets[known]], runs.flatten().to_numpy()])
-        offsets = np.concatenate([offsets[:known], new_offsets - new_offsets[0] + offsets[known]])
+        symbols = np.frombuffer("".join(runs.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.int32)
+        new_ids = np.where(symbols < _FIRST_SYMBOL, byte_ids[symbols % 256], symbols - _FIRST_SYMBOL)
+        new_offsets = offsets_of(pc.utf8_length(runs))[np.frombuffer(chunk["word_offsets"].as_buffer(), np.int64)]
+        ids = np.concatenate([ids[: offsets[known]], new_ids], dtype=np.int32)
+        offsets = np.concatenate([offsets[:known], offsets[known] + new_offsets], dtype=np.int32)
         spelt = pa.ListArray.from_arrays(offsets, ids).take(np.frombuffer(chunk["words"].as_py(), np.int32))
         doc_offsets = spelt.offsets.to_numpy()[np.frombuffer(chunk["doc_offsets"].as_buffer(), np.int64)]
         token_ids = pa.ListArray.from_arrays(doc_offsets, spelt.values)
@@ -193,10 +187,11 @@ def encode(
     """
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern may not have capturing groups")
-    split = partial(_split, pattern=pattern, joinable=vocabulary.joinable_bytes(), dictionary_words=dictionary_words)
+    split = partial(_split, pattern=pattern, speller=_Speller(vocabulary), dictionary_words=dictionary_words)
     words = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, _CHUNK_SCHEMA)
-    merged = words.withColumn("runs", F.transform("runs", lambda run: merge_bytes(run, vocabulary)))
-    return merged.mapInArrow(_assemble, "doc_id long, token_ids array<int>")
+    merged = words.withColumn("runs", F.transform("runs", lambda run: _fold_merges(run, _rank_map(vocabulary))))
+    assemble = partial(_assemble, byte_ids=np.array(vocabulary.byte_ids))
+    return merged.mapInArrow(assemble, "doc_id long, token_ids array<int>")
 
 
 def concatenate(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:

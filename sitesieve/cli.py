@@ -6,16 +6,22 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import typing
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from sitesieve import plans, streaming
+from sitesieve.plans.editions import load_boundary_folder
+from sitesieve.plans.loading import append_delivery
 from sitesieve.runtime import session_builder
 
 Job = Callable[..., DataFrame]
 
+# Jobs that take a delivery instead of the folder of input tables.
+DELIVERY_JOBS = {job.__name__: job for job in (append_delivery, load_boundary_folder)}
+
 
 def jobs_in(module: ModuleType) -> dict[str, Job]:
     """A module's jobs by name: its own public functions that start with ``(spark, data_dir)``."""
@@ -44,19 +50,22 @@ def _argument_parser(offered: dict[str, Job]) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
-        for option in list(inspect.signature(job).parameters.values())[2:]:
-            kind = str if option.default is None else type(option.default)
-            flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+        hints = typing.get_type_hints(job)
+        for option in list(inspect.signature(job).parameters.values())[1:]:
+            kind = (typing.get_args(hints[option.name]) or [hints[option.name]])[0]
+            if option.default is option.empty:
+                command.add_argument(option.name, type=kind)
+            else:
+                flag = "--" + option.name.replace("_", "-")
+                command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, offered: dict[str, Job] | None = None) -> None:
     """Run the job named in the arguments, then save its result or show the first rows."""
-    arguments = vars(_argument_parser(offered or jobs()).parse_args(argv))
+    arguments = vars(_argument_parser(offered or jobs() | DELIVERY_JOBS).parse_args(argv))
     job, destination = arguments.pop("job"), arguments.pop("save")
     settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
     spark = session_builder(f"sitesieve {job.__name__}").config(map=settings).getOrCreate()

@@ -17,6 +17,8 @@ LONLAT = 4326
 BOX = ("xmin", "ymin", "xmax", "ymax")
 RING_TYPE = "array<struct<x:double,y:double>>"
 PARTS_TYPE = f"array<array<{RING_TYPE}>>"
+POINT_TYPE = "struct<x:double,y:double,srid:int>"
+SHAPE_TYPE = f"struct<srid:int,xmin:double,ymin:double,xmax:double,ymax:double,parts:{PARTS_TYPE}>"
 
 
 def is_located(lon: Column, lat: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import latest_rows, with_next
+from sitesieve.sources.store import PartitionedTable
 
 VERSION = ["changed_at", "change_id"]
 DELETE = "delete"
@@ -52,6 +53,12 @@ def upsert(stored: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(newer)
 
 
+def upsert_stored(table: PartitionedTable, newer: DataFrame, key: str) -> None:
+    """``upsert`` into a stored table, of which only the parts that hold the newer rows are read and rewritten."""
+    if parts := table.parts_of(newer):
+        table.replace(upsert(table.read(parts), newer, key), parts)
+
+
 def with_validity(versions: DataFrame, key: str) -> DataFrame:
     """The live versions with the period they held in, from ``valid_from`` up to ``valid_to``; null is open-ended.
 

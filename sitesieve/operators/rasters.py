@@ -20,6 +20,9 @@ TILE_KEY = ["tile_x", "tile_y"]
 
 _TILES = SquareGrid(CELLS_PER_DEGREE / TILE_SIDE)
 
+# A cell's number is its column times this, plus its row. Numbers therefore sort from west to east, then northward.
+_COLUMN_STEP = 2**16
+
 
 def current_tiles(tiles: DataFrame) -> DataFrame:
     """The newest tile, by ``id``, at each position."""
@@ -39,8 +42,31 @@ def cell_centres(tiles: DataFrame) -> DataFrame:
     dealt = current_tiles(tiles).repartition(shuffle_width(tiles.sparkSession), "id")
     entries = dealt.select(*TILE_KEY, F.posexplode("heights").alias("entry", "height"))
     measured = entries.where((F.col("height") != VOID) & (F.col("entry") < TILE_SIDE**2))
-    centre = located_point(*((F.col(f"cell_{axis}") + 0.5) / CELLS_PER_DEGREE for axis in "xy"))
-    return measured.select(*cell_of_entry(F.col("entry")), F.col("height").cast("int")).withColumn("geom", centre)
+    return measured.select(*cell_of_entry(F.col("entry")), F.col("height").cast("int")).withColumn("geom", _centre())
+
+
+def _centre() -> Column:
+    return located_point(*((F.col(f"cell_{axis}") + 0.5) / CELLS_PER_DEGREE for axis in "xy"))
+
+
+def all_cells(tiles: DataFrame) -> DataFrame:
+    """A point layer with the ``cell_no`` and centre of every cell that has a tile, void or not."""
+    positions = tiles.select(TILE_KEY).repartition(shuffle_width(tiles.sparkSession), *TILE_KEY).distinct()
+    entries = positions.withColumn("entry", F.explode(F.sequence(F.lit(0), F.lit(TILE_SIDE**2 - 1))))
+    cells = entries.select(cell_of_entry(F.col("entry")))
+    return cells.select((F.col("cell_x") * _COLUMN_STEP + F.col("cell_y")).alias("cell_no"), _centre().alias("geom"))
+
+
+def cell_position(cell_no: str, name: str) -> list[Column]:
+    """The column and row of a numbered cell, as ``<name>_x`` and ``<name>_y``."""
+    column = F.floor((F.col(cell_no) + _COLUMN_STEP // 2) / _COLUMN_STEP)
+    return [column.cast("int").alias(f"{name}_x"), (F.col(cell_no) - column * _COLUMN_STEP).cast("int").alias(f"{name}_y")]
+
+
+def side_links(cells: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` among some values of ``cell_no`` whose cells share a side."""
+    onward = cells.selectExpr("cell_no AS a", f"explode(array(cell_no + 1, cell_no + {_COLUMN_STEP})) AS b")
+    return onward.join(cells.selectExpr("cell_no AS b"), "b", "left_semi")
 
 
 def _with_borders(tiles: DataFrame) -> DataFrame:

@@ -123,7 +123,8 @@ def with_face(directed: DataFrame) -> DataFrame:
     leaving = numbered.select(F.col("edge").alias("b"), _xy(x1, y1).alias("vertex"), heading.alias("out"))
     into, out = F.col("into"), F.col("out")
     turn = F.atan2(into["x"] * out["y"] - into["y"] * out["x"], into["x"] * out["x"] + into["y"] * out["y"])
-    successors = first_rows(arriving.join(leaving, "vertex"), ["a"], [turn.desc()])
+    is_back = (into["x"] == -out["x"]) & (into["y"] == -out["y"])
+    successors = first_rows(arriving.join(leaving, "vertex").where(~is_back), ["a"], [turn.desc()])
     return with_component(numbered, "edge", connected_components(successors), "face").drop("edge")
 
 

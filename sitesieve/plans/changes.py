@@ -1,11 +1,12 @@
 """Jobs that apply the feeds of site edits and zone proclamations.
 
-Given the ``out_dir`` of an earlier run, the merging jobs carry on from what that run stored.
+Given the ``out_dir`` of an earlier run, the merging jobs carry on from what that run stored. They keep their tables
+in parts, and read and rewrite only those that the feed touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesieve.operators import merging
@@ -17,6 +18,15 @@ from sitesieve.runtime import checkpoint, in_parallel, spread
 from sitesieve.sources.layers import SITE_NAMES, ZONE_NAMES, Layers, coordinates, point_layer, polygon_layer
 from sitesieve.sources.store import Store
 
+# Stored verdicts are kept by map sheets of four degrees, with one more for the unlocated sites.
+MAP_SHEET = "coalesce(100 * floor(geom.x / 4) + floor(geom.y / 4), 9999)"
+
+
+def _sheets_under_shape() -> Column:
+    """The values of ``MAP_SHEET`` within the box of a shape."""
+    columns, rows = (f"sequence(floor(geom.{axis}min / 4), floor(geom.{axis}max / 4))" for axis in "xy")
+    return F.expr(f"flatten(transform({columns}, x -> transform({rows}, y -> 100 * x + y)))")
+
 
 def site_versions(changes: DataFrame) -> DataFrame:
     """Rows of the site feed as versions of the site layer."""
@@ -31,13 +41,13 @@ def _zone_versions(layers: Layers) -> DataFrame:
 def site_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the site edits into the stored site layer, and return the sites that survive."""
     layers = Layers(spark, data_dir)
-    table = Store(spark, out_dir).layer("current_sites")
+    table = Store(spark, out_dir).layer("current_sites").bucketed("site_id")
     if not table.exists():
         table.replace(starting_versions(layers.sites))
-    stored = table.read()
-    newer = checkpoint(merging.newer_versions(stored, site_versions(layers.table("site_changes")), "site_id"))
-    merged = table.replace(merging.upsert(stored, newer, "site_id")).read()
-    return merging.live(merged).select(
+    arriving = site_versions(layers.table("site_changes"))
+    newer = checkpoint(merging.newer_versions(table.read(table.parts_of(arriving)), arriving, "site_id"))
+    merging.upsert_stored(table, newer, "site_id")
+    return merging.live(table.read()).select(
         F.col("site_id").alias("id"),
         F.col("site").alias("name"),
         "tech",
@@ -71,7 +81,7 @@ def incremental_rescreen(spark: SparkSession, data_dir: str, out_dir: str | None
     layers = Layers(spark, data_dir)
     store = Store(spark, out_dir)
     screen = Screen(layers.substations, layers.zones)
-    table = store.state("site_verdicts")
+    table = store.state("site_verdicts").bucketed("site_id")
 
     def screened(versions: DataFrame) -> DataFrame:
         outcome = F.when(~F.col("is_deleted"), F.col("verdict")).alias("verdict")
@@ -79,10 +89,11 @@ def incremental_rescreen(spark: SparkSession, data_dir: str, out_dir: str | None
 
     if not table.exists():
         table.replace(screened(starting_versions(layers.sites)))
-    stored = table.read()
-    edited = checkpoint(merging.newer_versions(stored, site_versions(layers.table("site_changes")), "site_id"))
+    arriving = site_versions(layers.table("site_changes"))
+    stored = table.read(table.parts_of(arriving))
+    edited = checkpoint(merging.newer_versions(stored, arriving, "site_id"))
     fresh = checkpoint(screened(spread(edited, "site_id")))
-    table.replace(merging.upsert(stored, fresh, "site_id"))
+    merging.upsert_stored(table, fresh, "site_id")
     compared = fresh.join(stored.select("site_id", F.col("verdict").alias("old_verdict")), "site_id", "left")
     flipped = compared.where(~F.col("old_verdict").eqNullSafe(F.col("verdict")))
     return flipped.select("site_id", "old_verdict", F.col("verdict").alias("new_verdict"))
@@ -96,28 +107,31 @@ def zone_change_rescreen(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     layers = Layers(spark, data_dir)
     store = Store(spark, out_dir)
-    zone_table = store.layer("current_zones")
-    verdict_table = store.state("zone_verdicts")
+    zone_table = store.layer("current_zones").bucketed("zone_id")
+    verdict_table = store.state("zone_verdicts").partitioned(MAP_SHEET)
     if not zone_table.exists():
         zone_table.replace(starting_versions(layers.zones))
-    old_zones = zone_table.read()
     if not verdict_table.exists():
-        verdict_table.replace(Screen(layers.substations, old_zones).verdicts(layers.sites.select("site_id", "geom")))
-    verdicts = verdict_table.read()
+        sites = layers.sites.select("site_id", "geom")
+        verdict_table.replace(Screen(layers.substations, zone_table.read()).verdicts(sites))
 
-    newer = merging.newer_versions(old_zones, _zone_versions(layers), "zone_id")
+    arriving = _zone_versions(layers)
+    old_zones = zone_table.read(zone_table.parts_of(arriving))
+    newer = merging.newer_versions(old_zones, arriving, "zone_id")
     newer = checkpoint(polygon_layer(newer.withColumn("wkt", F.when(~F.col("is_deleted"), F.col("wkt")))))
-    new_zones = merging.upsert(old_zones, newer, "zone_id")
-    redrawn = old_zones.join(newer.select("zone_id"), "zone_id", "left_semi").unionByName(newer)
+    redrawn = checkpoint(old_zones.join(newer.select("zone_id"), "zone_id", "left_semi").unionByName(newer))
+    sheets = {sheet for (sheet,) in redrawn.select(F.explode(_sheets_under_shape())).distinct().collect()}
+    is_nearby = F.arrays_overlap(_sheets_under_shape(), F.from_json(F.lit(str(list(sheets))), "array<long>"))
+    nearby = merging.upsert(zone_table.read(), newer, "zone_id").where(is_nearby)
     changed_land, protected_land = in_parallel(
-        spark, lambda: protected_land_index(redrawn), lambda: protected_land_index(new_zones)
+        spark, lambda: protected_land_index(redrawn), lambda: protected_land_index(nearby)
     )
-    before = Probe(verdicts.drop("in_zone").withColumnRenamed("verdict", "old_verdict"), "site_id")
+    before = Probe(verdict_table.read(sheets).drop("in_zone").withColumnRenamed("verdict", "old_verdict"), "site_id")
     flagged = before.matched(changed_land).flag("in_zone", protected_land).rows
     rescreened = flagged.withColumn("verdict", verdict(F.col("in_zone"), F.col("near_grid")))
     flipped = checkpoint(rescreened.where(F.col("verdict") != F.col("old_verdict")))
-    verdict_table.replace(merging.upsert(verdicts, flipped.drop("old_verdict"), "site_id"))
-    zone_table.replace(new_zones)
+    merging.upsert_stored(verdict_table, flipped.drop("old_verdict"), "site_id")
+    merging.upsert_stored(zone_table, newer, "zone_id")
     return flipped.select("site_id", "old_verdict", F.col("verdict").alias("new_verdict"))
 
 

@@ -7,15 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitesieve.functions.values import folded, round_half_away, zero_filled
+from sitesieve.functions.geodesy import metres_per_degree
+from sitesieve.functions.geometry import mapped
+from sitesieve.functions.values import computed_once, folded, round_half_away, zero_filled
 from sitesieve.operators import rasters
+from sitesieve.operators.components import connected_components, with_component
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.interpolation import predict_unknown
-from sitesieve.operators.lookup import Lookup
+from sitesieve.operators.lookup import Lookup, with_group_totals
 from sitesieve.operators.probing import Probe
-from sitesieve.operators.rasters import TILE_KEY, TILE_SIDE, VOID, TerrainIndex
+from sitesieve.operators.rasters import CELLS_PER_DEGREE, TILE_KEY, TILE_SIDE, VOID, TerrainIndex
 from sitesieve.plans.grid_access import line_index
-from sitesieve.plans.screen import REJECT, Screen, municipality_index, verdict
+from sitesieve.plans.screen import PASS, REJECT, Screen, municipality_index, verdict
 from sitesieve.runtime import checkpoint, in_parallel, spread
 from sitesieve.sources.layers import Layers
 from sitesieve.sources.store import Store
@@ -72,18 +75,17 @@ def municipality_terrain(spark: SparkSession, data_dir: str) -> DataFrame:
     return everyone.select("gid", *zero_filled("cells"), "min_m", "max_m", "mean_m")
 
 
-def extended_screening(spark: SparkSession, data_dir: str, max_slope_pct: float = 10.0) -> DataFrame:
-    """Screen every site against protected zones, land use, slope, substations and power lines together."""
-    layers = Layers(spark, data_dir)
+def _screened_on_all(layers: Layers, points: DataFrame, key: str, max_slope_pct: float) -> DataFrame:
+    """The points with their ``slope_pct``, their ``verdict`` on all criteria, and whether they have a ``data_gap``."""
     screen, parcels, terrain, lines = in_parallel(
-        spark,
+        points.sparkSession,
         lambda: Screen(layers.substations, layers.zones),
         lambda: parcel_index(layers),
         lambda: terrain_index(layers),
         lambda: line_index(layers),
     )
     known = (
-        screen.judged(layers.sites)
+        screen.judged(points, key)
         .flag("near_line", lines)
         .best(parcels, ["parcel_id"], highest=True)
         .join(terrain, "left")
@@ -96,7 +98,43 @@ def extended_screening(spark: SparkSession, data_dir: str, max_slope_pct: float
         .otherwise(verdict(F.lit(False), F.col("near_grid") | F.col("near_line")))
     )
     has_gap = land_use.isNull() | slope.isNull()
-    return known.rows.select("site_id", outcome.alias("verdict"), has_gap.alias("data_gap"))
+    return known.rows.select(*points.columns, slope, outcome.alias("verdict"), has_gap.alias("data_gap"))
+
+
+def extended_screening(spark: SparkSession, data_dir: str, max_slope_pct: float = 10.0) -> DataFrame:
+    """Screen every site against protected zones, land use, slope, substations and power lines together."""
+    layers = Layers(spark, data_dir)
+    return _screened_on_all(layers, layers.sites, "site_id", max_slope_pct).select("site_id", "verdict", "data_gap")
+
+
+def buildable_patches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_slope_pct: float = 10.0
+) -> DataFrame:
+    """Search the whole map for contiguous land that passes every screen, and count the sites proposed on each patch.
+
+    A terrain cell is buildable if its centre passes ``extended_screening`` with nothing unknown. Cells that share a
+    side form a patch, which is named after its westernmost, then southernmost cell. All cells are stored with it.
+    """
+    layers = Layers(spark, data_dir)
+    judged = _screened_on_all(layers, rasters.all_cells(layers.table("terrain_tiles")), "cell_no", max_slope_pct)
+    is_buildable = (F.col("verdict") == PASS) & ~F.col("data_gap")
+    cells = checkpoint(computed_once(judged, "is_buildable", is_buildable).where("is_buildable").select("cell_no", "slope_pct"))
+    labelled = with_component(cells, "cell_no", connected_components(rasters.side_links(cells)))
+    placed = with_group_totals(labelled, ["component"], "cell_no", patch=F.min("cell_no")).select(
+        *rasters.cell_position("cell_no", "cell"), *rasters.cell_position("patch", "patch"), "slope_pct"
+    )
+    stored = Store(spark, out_dir).layer("buildable_cells").replace(placed).read()
+
+    site_cell = (F.floor(F.col(f"geom.{axis}") * CELLS_PER_DEGREE).cast("int").alias(f"cell_{axis}") for axis in "xy")
+    proposed = mapped(layers.sites).groupBy(*site_cell).count()
+    east_m, north_m = metres_per_degree((F.col("cell_y") + 0.5) / CELLS_PER_DEGREE)
+    patches = stored.join(proposed, ["cell_x", "cell_y"], "left").groupBy("patch_x", "patch_y").agg(
+        F.count("*").alias("cells"),
+        F.sum(east_m * north_m / (1000 * CELLS_PER_DEGREE) ** 2).alias("area_km2"),
+        F.avg("slope_pct").alias("mean_slope_pct"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("sites"),
+    )
+    return patches.withColumnsRenamed({"patch_x": "cell_x", "patch_y": "cell_y"})
 
 
 def site_tradeoff_front(spark: SparkSession, data_dir: str) -> DataFrame:

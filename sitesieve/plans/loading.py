@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions import utm
 from sitesieve.functions.geometry import BOX, is_shape_layer, vertices
-from sitesieve.operators.ordering import numbered, require_key
+from sitesieve.operators.ordering import require_key
 from sitesieve.runtime import checkpoint, in_parallel, spread, spread_evenly
 from sitesieve.sources import layers, uploads
 from sitesieve.sources.layers import Layers, clustered, coordinates
+from sitesieve.sources.register import Register
 from sitesieve.sources.store import Store
 from sitesieve.sources.tables import read_table
 
@@ -36,18 +37,20 @@ def store_layer(store: Store, name: str, checked: DataFrame) -> LoadedLayer:
     return LoadedLayer(store.layer(name).replace(clustered(accepted, "id")).read(), refused.read())
 
 
-def _load_table(store: Store, data_dir: str, name: str) -> LoadedLayer:
-    table = read_table(store.spark, data_dir, name)
-    if "wkt" in table.columns:
-        return store_layer(store, name, checkpoint(layers.checked_polygons(spread_evenly(table, "id"))))
-    return store_layer(store, name, layers.checked_points(table))
+def _checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table after the one pass that judges its geometry. A repeated or null id fails."""
+    table = read_table(spark, data_dir, name)
+    is_text = "wkt" in table.columns
+    checked = checkpoint(layers.checked_polygons(spread_evenly(table, "id")) if is_text else layers.checked_points(spread(table, "id")))
+    require_key(checked, "id")
+    return checked
 
 
 def load_tables(store: Store, data_dir: str, *names: str) -> dict[str, LoadedLayer]:
     """Rebuild the layers of the named input tables. A repeated or null id in any of them stops all writing."""
     spark = store.spark
-    in_parallel(spark, *(partial(require_key, read_table(spark, data_dir, name), "id") for name in names))
-    return dict(zip(names, in_parallel(spark, *(partial(_load_table, store, data_dir, name) for name in names))))
+    checked = in_parallel(spark, *(partial(_checked_table, spark, data_dir, name) for name in names))
+    return dict(zip(names, in_parallel(spark, *(partial(store_layer, store, *table) for table in zip(names, checked)))))
 
 
 def _extent(layer: DataFrame) -> list[Column]:
@@ -94,28 +97,34 @@ def layer_conform(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def layer_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append accepted uploads to the site register under the next serial ids, and return the whole register.
+    """Append accepted uploads to the stored site layer under the next serial ids, and return the whole layer.
 
-    The register starts as the candidate sites. It remembers each row's upload, so a rerun appends only new ones.
+    The layer is first loaded from the input table unless ``out_dir`` already holds it. It remembers each row's
+    upload, so a rerun appends only new ones.
     """
-    store = Store(spark, out_dir)
-    register = store.layer("site_register")
-    quarantine = store.quarantine("site_register")
-    columns = ["id", "upload_id", "name", "tech", "geom"]
-    if not register.exists():
-        sites = layers.point_layer(read_table(spark, data_dir, "candidate_sites"))
-        require_key(sites, "id")
-        register.replace(sites.withColumn("upload_id", F.lit(None).cast("long")).select(*columns))
+    register = Register(Store(spark, out_dir)).load_missing(data_dir, "candidate_sites")
+    delivery = spread(read_table(spark, data_dir, "site_uploads"), "upload_id").withColumnRenamed("upload_id", "source_id")
+    sites = register.append("candidate_sites", uploads.checked_uploads(delivery))
+    return sites.select("id", F.col("source_id").alias("upload_id"), "name", "tech", *coordinates())
 
-    checked = checkpoint(uploads.checked_uploads(spread(read_table(spark, data_dir, "site_uploads"), "upload_id")))
-    refused = uploads.refused_uploads(checked)
-    quarantine.append(refused.join(quarantine.read_or_empty(refused), "upload_id", "left_anti"))
-
-    stored = register.read()
-    fresh = uploads.accepted_uploads(checked).join(stored.dropna(subset="upload_id"), "upload_id", "left_anti")
-    keyed = numbered(fresh, "id", ["upload_id"], start=(stored.agg(F.max("id")).first()[0] or 0) + 1)
-    require_key(stored.select("id").union(keyed.select("id")), "id")
-    return register.append(keyed.select(*columns)).read().select(*columns[:-1], *coordinates())
+
+def append_to_layer(register: Register, layer: str, delivery: DataFrame) -> DataFrame:
+    """Check a delivery, append it to a stored layer, and describe every row of that layer.
+
+    A delivery has a unique ``source_id``, the layer's attributes and ``wkt``; one of points also has their ``srid``.
+    A row without text is stored without geometry, and one with unusable text is quarantined.
+    """
+    if is_shape_layer(register.table(layer).read()):
+        checked = layers.checked_polygons(delivery).withColumn("accepted", F.col("status").isin("ok", "missing"))
+    else:
+        checked = uploads.checked_uploads(delivery)
+    rows = register.append(layer, checked)
+    return rows.select(F.lit(layer).alias("layer"), "id", "source_id", "name", *_extent(rows))
+
+
+def append_delivery(spark: SparkSession, delivery: str, layer: str, out_dir: str) -> DataFrame:
+    """Append a Parquet table of sites, substations or zones to the layer of that name in ``out_dir``."""
+    return append_to_layer(Register(Store(spark, out_dir)), layer, spark.read.parquet(delivery))
 
 
 def layer_cluster(

@@ -6,20 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesieve.functions import wkt
-from sitesieve.functions.geometry import mapped
+from sitesieve.functions.geometry import mapped, point
 from sitesieve.functions.planar import ENDS
 from sitesieve.functions.utm import UTM_35S
 from sitesieve.operators import overlay, topology
 from sitesieve.operators.containment import PolygonIndex
 from sitesieve.operators.lookup import Lookup
-from sitesieve.operators.ordering import first_rows
+from sitesieve.operators.merging import upsert
+from sitesieve.operators.nearest import nearest_join
+from sitesieve.operators.ordering import first_rows, with_unique_id
 from sitesieve.operators.validity import outline_faults, untangled
 from sitesieve.runtime import checkpoint, in_parallel, spread
-from sitesieve.sources.layers import ZONE_NAMES, Layers, clustered
-from sitesieve.sources.salvage import salvaged_polygons
+from sitesieve.sources.layers import ZONE_NAMES, Layers, clustered, polygon_layer
+from sitesieve.sources.register import Register
+from sitesieve.sources.salvage import GUESSES, salvaged_polygons
 from sitesieve.sources.store import Store
 from sitesieve.sources.tables import read_table
 
+# Dry land takes part in the overlay as one more owner, to which every municipality is preferred.
+_LAND = 2**63 - 1
+
 
 def zone_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geometric faults of every readable zone, to catch them before they decide verdicts."""
@@ -29,13 +35,27 @@ def zone_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_repair(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, metres_srid: int = UTM_35S
 ) -> DataFrame:
-    """Mend zone outlines so that protected land is not lost from the screen, and store the mended layer.
+    """Mend zone outlines so that protected land is not lost from the screen, and put them in the stored zone layer.
+
+    Every zone is returned with its status, the repairs made and its outline as text:
+
+    - 'intact': nothing was wrong.
+    - 'repaired': what was meant is certain, as with an unclosed ring or metres in a UTM zone that ``zone_systems``
+      declares. The layer takes the outline over. A readable zone keeps exactly the area that it had.
+    - 'guessed': the text is cut off, is no polygon, or is in metres of a zone that is only assumed to be
+      ``metres_srid``. The outline waits in quarantine, as ``suggestion``, for someone to confirm it.
+    - 'unrepairable': no area can be made of it. It is quarantined too.
 
-    Every zone is 'intact', 'repaired' or 'unrepairable', with the repairs made and its outline as text. A readable
-    zone keeps exactly the area that it had. Outlines in metres are reprojected from the UTM zone ``metres_srid``.
+    The layer is first loaded from the input table unless ``out_dir`` already holds it.
     """
+    register = Register(Store(spark, out_dir))
     table = spread(read_table(spark, data_dir, "exclusion_zones"), "id").withColumnsRenamed(ZONE_NAMES)
-    salvaged = checkpoint(salvaged_polygons(table, metres_srid))
+    systems = Lookup(read_table(spark, data_dir, "zone_systems"), ["zone_id"])
+    salvaged, _ = in_parallel(
+        spark,
+        lambda: checkpoint(salvaged_polygons(systems.join(table, [], "left"), metres_srid)),
+        lambda: register.load_missing(data_dir, "exclusion_zones"),
+    )
     faults = checkpoint(outline_faults(salvaged.select("zone_id", "geom"), "zone_id").where(~F.col("is_clean")))
     tangled = salvaged.select("zone_id", "geom").join(faults, "zone_id", "left_semi")
     rebuilt = untangled(tangled, "zone_id").withColumnRenamed("geom", "rebuilt")
@@ -48,68 +68,99 @@ def zone_repair(
     done = F.array_compact(F.array(*(F.when(F.col(fault) > 0, step) for fault, step in steps.items())))
     geom = F.when(F.col("is_clean").isNull(), F.col("geom")).otherwise(F.col("rebuilt"))
     joined = salvaged.join(faults, "zone_id", "left").join(rebuilt, "zone_id", "left")
-    zones = checkpoint(joined.withColumns({"repairs": F.concat("repairs", done), "geom": geom}))
-
-    store = Store(spark, out_dir)
     is_lost = F.col("geom").isNull()
-    store.quarantine("repaired_zones").replace(zones.where(is_lost).select(*table.columns, "fault"))
-    layer = zones.where(~is_lost).select("zone_id", "exclusion_zone", "geom")
-    store.layer("repaired_zones").replace(clustered(layer, "zone_id"))
-    return zones.select(
-        "zone_id",
-        F.when(is_lost, "unrepairable").when(F.size("repairs") > 0, "repaired").otherwise("intact").alias("status"),
-        "fault",
-        F.when(~is_lost, F.nullif(F.array_join("repairs", ", "), F.lit(""))).alias("repairs"),
-        wkt.polygon_text(F.col("geom.parts")).alias("wkt"),
+    status = (
+        F.when(is_lost, "unrepairable")
+        .when(F.arrays_overlap("repairs", F.lit(GUESSES)), "guessed")
+        .when(F.size("repairs") > 0, "repaired")
+        .otherwise("intact")
     )
+    zones = checkpoint(joined.withColumns({"repairs": F.concat("repairs", done), "geom": geom}).withColumn("status", status))
 
+    outline = wkt.polygon_text(F.col("geom.parts"))
+    doubtful = zones.where("status IN ('guessed', 'unrepairable')").withColumn("suggestion", outline)
+    register.store.quarantine("zone_outlines").replace(doubtful.select(*table.columns, "fault", "status", "suggestion"))
+    layer = register.table("exclusion_zones")
+    mended = zones.where("status = 'repaired'").selectExpr("zone_id AS id", "NULL AS source_id", "exclusion_zone AS name", "geom")
+    layer.replace(clustered(upsert(layer.read(), mended, "id"), "id"))
+    repairs = F.when(~is_lost, F.nullif(F.array_join("repairs", ", "), F.lit("")))
+    return zones.select("zone_id", "status", "fault", repairs.alias("repairs"), outline.alias("wkt"))
 
-def _gap_layer(unclaimed: DataFrame, max_area: float) -> DataFrame:
-    """The enclosed places that nobody owns, each with its ``area`` and the ``heir`` that should own it, if any.
 
-    The heir has the longest border with the gap. A hole inside a single municipality is a lake and has none.
-    """
-    faces = checkpoint(topology.with_face(unclaimed))
+def _nearest_owners(islands: DataFrame, borders: DataFrame) -> DataFrame:
+    """For each ``face`` among the edges of some islands, the municipality with the ``nearest`` vertex to any of its own."""
+    start = [F.struct(*ENDS).alias("edge"), point(F.col("x1"), F.col("y1")).alias("geom")]
+    coasts = borders.where((F.col("owner") != _LAND) & F.isnull("neighbour")).select("owner", *start)
+    links = nearest_join(islands.select("face", *start), "edge", coasts.withColumnRenamed("edge", "coast"), "coast")
+    return links.groupBy("face").agg(F.min_by("owner", F.struct("distance_m", "owner")).alias("nearest"))
+
+
+def _faces(borders: DataFrame) -> DataFrame:
+    """The enclosed places that no municipality owns, each with its ``area``, and its ``heir`` or why it is ``left_as``."""
+    around = checkpoint(topology.with_face(borders.where(_is_unclaimed())))
     length = F.sum(F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")))
-    frontages = faces.groupBy("face", "neighbour").agg(length.alias("length"), topology.enclosed_area().alias("area"))
-    is_gap = (F.count("*") > 1) & (F.sum("area") <= max_area)
-    longest = F.min_by("neighbour", F.struct(-F.round("length", 9), "neighbour"))
-    summary = frontages.groupBy("face").agg(F.sum("area").alias("area"), F.when(is_gap, longest).alias("heir"))
+    frontages = around.groupBy("face", "owner", "neighbour").agg(length.alias("length"), topology.enclosed_area().alias("area"))
+    is_municipal = F.col("neighbour") != _LAND
+    is_land = F.count("owner") > 0
+    is_inland = F.count_if(is_municipal) == F.count("*")
+    longest = F.min_by("neighbour", F.when(is_municipal, F.struct(-F.round("length", 9), "neighbour")))
+    summary = frontages.groupBy("face").agg(
+        F.sum("area").alias("area"),
+        F.when(is_land | (is_inland & (F.count("*") > 1)), longest).alias("heir"),
+        F.when(is_land, "island").when(is_inland, "lake").otherwise("water").alias("left_as"),
+    )
     # A coast runs the other way round and encloses nothing, so its many edges are never brought together.
-    enclosed = Lookup(summary.where(F.col("area") > 0), ["face"]).join(faces, ENDS)
-    return topology.polygons_from(enclosed, "face", "area", "heir")
+    is_island = F.expr("left_as = 'island' AND heir IS NULL")
+    faces = Lookup(summary.where(F.col("area") > 0), ["face"], islands=F.count_if(is_island))
+    enclosed = faces.join(around, ENDS)
+    layer = topology.polygons_from(enclosed, "face", "area", "heir", "left_as")
+    if not faces.measures["islands"]:
+        return layer
+    adopted = layer.join(_nearest_owners(enclosed.where(is_island), borders), "face", "left")
+    return adopted.withColumn("heir", F.coalesce("heir", "nearest")).drop("nearest")
 
 
-def _with_gaps_closed(borders: DataFrame, max_area: float) -> DataFrame:
-    """The borders of each ``gid`` once every gap has gone to its heir."""
-    unclaimed = borders.where(F.col("owner").isNull())
-    gaps = PolygonIndex(_gap_layer(unclaimed, max_area))
-    around = gaps.containing(unclaimed.withColumn("geom", topology.left_of_edge()), "x1")
-    inherited = checkpoint(first_rows(around, ENDS, ["area"]).dropna(subset="heir").select(*ENDS, "heir", "neighbour"))
-    is_internal = F.col("heir") == F.col("neighbour")
-    dissolved = inherited.where(is_internal).select("x2", "y2", "x1", "y1").toDF(*ENDS)
-    kept = borders.dropna(subset="owner").join(dissolved, list(ENDS), "left_anti").select(*ENDS, "owner")
-    return kept.union(inherited.where(~is_internal).select(*ENDS, "heir")).toDF(*ENDS, "gid")
+def _is_unclaimed() -> Column:
+    return F.isnull("owner") | (F.col("owner") == _LAND)
 
 
-def boundary_topology_repair(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_gap_sq_degrees: float = 1.0
-) -> DataFrame:
+def _close_gaps(borders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The borders of each ``gid`` once every gap has gone to its heir, and the edges of each ``face`` left open."""
+    unclaimed = borders.where(_is_unclaimed()).withColumn("geom", topology.left_of_edge())
+    within = checkpoint(first_rows(PolygonIndex(_faces(borders)).containing(unclaimed, "x1"), ENDS, ["area"]))
+    inherited = within.dropna(subset="heir").select(*ENDS, F.col("heir").alias("gid"))
+    owned = inherited.union(borders.where(F.col("owner") != _LAND).select(*ENDS, "owner"))
+    backwards = owned.select("x2", "y2", "x1", "y1", "gid").toDF(*owned.columns)
+    return checkpoint(owned.join(backwards, owned.columns, "left_anti")), within.where("heir IS NULL")
+
+
+def _described_faces(edges: DataFrame) -> DataFrame:
+    areas = edges.groupBy("face").agg(topology.enclosed_area().alias("area_sq_degrees"))
+    faces = topology.polygons_from(edges, "face", "left_as").join(areas, "face")
+    return faces.select(F.col("left_as").alias("status"), "area_sq_degrees", wkt.polygon_text(F.col("geom.parts")).alias("wkt"))
+
+
+def boundary_topology_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each place on land exactly one municipality, store that layer, and report what each feature lost and won.
 
-    An overlap stays with the lowest gid, as in the verdict totals. An enclosed gap goes to the neighbour with the
-    longest border, unless it is large enough to be a sea or another country. Lakes and the coast stay.
+    An overlap stays with the lowest gid, as in the verdict totals. A gap between municipalities, of any size, goes
+    to the one with the longest border with it. So does any other unclaimed place that ``land_mask`` shows to be dry,
+    and an island goes to the nearest.
+
+    Each enclosed place that is left open has a row without a gid, with its area and outline, and the reason as its
+    status: a 'lake' within one municipality, other 'water', or an 'island' if there is no municipality at all.
     """
     layers = Layers(spark, data_dir)
-    outlines = checkpoint(mapped(layers.municipalities).select("gid", "geom"))
+    land = polygon_layer(layers.table("land_mask")).select(F.lit(_LAND).alias("gid"), "geom")
+    outlines = with_unique_id(mapped(layers.municipalities.select("gid", "geom").union(land)), "shape")
     pieces, index, banded = in_parallel(
         spark,
-        lambda: topology.noded_edges(outlines, "gid", within_shape=False),
-        lambda: PolygonIndex(outlines),
-        lambda: overlay.bands(outlines, "gid"),
+        lambda: topology.noded_edges(outlines.drop("gid"), "shape", within_shape=False),
+        lambda: PolygonIndex(outlines.drop("shape")),
+        lambda: overlay.bands(outlines.where(F.col("gid") != _LAND), "gid"),
     )
     borders = checkpoint(topology.borders(pieces, index, "gid"))
-    closed = checkpoint(_with_gaps_closed(borders, max_gap_sq_degrees))
+    closed, left_open = _close_gaps(borders)
     measured = (
         layers.municipalities.join(overlay.areas(banded, "gid", "before"), "gid", "left")
         .join(borders.groupBy(F.col("owner").alias("gid")).agg(topology.enclosed_area().alias("own")), "gid", "left")
@@ -139,7 +190,7 @@ def boundary_topology_repair(
         "gained_sq_degrees",
         F.col("after").alias("area_sq_degrees"),
         wkt.polygon_text(F.col("geom.parts")).alias("wkt"),
-    )
+    ).unionByName(_described_faces(left_open), allowMissingColumns=True)
 
 
 def _significant(area: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.functions.geodesy import with_geodesic
+from sitesieve.functions.geometry import attributes
 from sitesieve.functions.metrics import PLANAR
 from sitesieve.functions.planar import planar_distance
 from sitesieve.functions.utm import UTM_34S, with_utm
@@ -156,7 +157,7 @@ def screened_sites(
     """Every site with its verdict, once per municipality that it is inside or once with nulls, in no order."""
     screen = Screen(substations, zones, municipalities, radius_m, tuple(name for name in shown if name != "gid"))
     tagged = screen.judged(sites).join(screen.municipalities, "left")
-    return tagged.rows.select("site_id", "site", "tech", *shown, "verdict")
+    return tagged.rows.select(*attributes(sites), *shown, "verdict")
 
 
 def in_report_order(screened: DataFrame) -> DataFrame:

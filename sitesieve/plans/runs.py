@@ -17,8 +17,9 @@ from sitesieve.plans.editions import load_edition
 from sitesieve.plans.loading import load_tables
 from sitesieve.plans.screen import GRID_RADIUS_M
 from sitesieve.plans.screening import DEFAULT_SITE, DEFAULT_SUBSTATION
-from sitesieve.runtime import in_parallel, spread
+from sitesieve.runtime import checkpoint, in_parallel, spread
 from sitesieve.sources.layers import SITE_NAMES, SUBSTATION_NAMES, ZONE_NAMES, Layers
+from sitesieve.sources.register import LAYER_NAMES, Register
 from sitesieve.sources.shapefile import Delivery
 from sitesieve.sources.store import Store
 from sitesieve.sources.tables import read_table
@@ -47,6 +48,31 @@ def screening_run(
     return store.report("screening_report").replace(reports.in_report_order(screened)).read()
 
 
+def stored_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, radius_m: float = GRID_RADIUS_M
+) -> DataFrame:
+    """Screen the layers in ``out_dir`` as earlier loads, appends, repairs and merges have left them.
+
+    An input table is read only for a layer that was never stored. Each site also shows its ``first_verdict``, from
+    the first report on this store; a site that was appended later has none.
+    """
+    register = Register(Store(spark, out_dir)).load_missing(data_dir, *LAYER_NAMES)
+    screened = checkpoint(
+        reports.screened_sites(
+            register.read("candidate_sites").withColumnsRenamed(SITE_NAMES | {"source_id": "upload_id"}),
+            register.read("substations").withColumnsRenamed(SUBSTATION_NAMES),
+            register.read("exclusion_zones"),
+            register.read("municipalities"),
+            radius_m,
+        )
+    )
+    first = register.store.state("first_verdicts")
+    if not first.exists():
+        first.replace(screened.select("site_id", F.col("verdict").alias("first_verdict")).distinct())
+    compared = screened.join(first.read(), "site_id", "left").select(*screened.columns[:-1], "first_verdict", "verdict")
+    return register.store.report("stored_report").replace(reports.in_report_order(compared)).read()
+
+
 def _deliver(store: Store, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Write one report, and describe what was written in one row."""
     written = store.report(name).replace(build()).read()

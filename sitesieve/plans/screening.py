@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,10 +100,12 @@ def polygon_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver the screening report as numbered, ordered CSV files, and return what they read back as."""
+    """Deliver the screening report as numbered, ordered CSV files, and return what they read back as.
+
+    The files are in ``exports/screening_report``, which holds the latest export only.
+    """
     layers = Layers(spark, data_dir)
     screened = reports.screened_sites(layers.sites, layers.substations, layers.zones, layers.municipalities)
     order = ["verdict", F.lower("site"), "site_id", "gid"]
-    path = f"{Store(spark, out_dir).path}/exports/screening_report"
-    write_csv(numbered(screened, "row_no", order).select("row_no", *screened.columns), path)
-    return read_csv(spark, path, EXPORT_SCHEMA)
+    report = numbered(screened, "row_no", order).select("row_no", *screened.columns)
+    return read_csv(spark, Store(spark, out_dir).export("screening_report", partial(write_csv, report)), EXPORT_SCHEMA)

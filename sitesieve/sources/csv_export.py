@@ -7,8 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sitesieve.sources.store import StoredTable
-
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -19,13 +17,13 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> str:
-    """Replace the export at ``path`` and return its folder. Files in name order keep the order of ``rows``."""
-    return StoredTable(rows.sparkSession, path, "csv").replace(rows, **_DIALECT).folders()[0]
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write a new folder of files that, in name order, keep the order of ``rows``."""
+    rows.write.options(**_DIALECT).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read the current export at ``path``; a record that does not fit the schema fails the job."""
+def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Read such a folder; a record that does not fit the schema fails the job."""
     # Spark reads any field that equals nullValue as null, even a quoted one, so it must match no real text.
     options = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(StoredTable(spark, path, "csv").folders())
+    return spark.read.schema(schema).options(**options).csv(folder)

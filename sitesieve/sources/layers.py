@@ -41,8 +41,8 @@ def _reading_steps(source: str, parse: Expression | None, status_of: Expression)
     parts = F.col("_parts")
     return {
         "_parts": parse(F.col(source)) if parse else F.col(source),
-        "status": F.when(F.isnull(source), "missing").otherwise(status_of(parts)),
-        "geom": F.when(F.col("status") == "ok", geometry.shape(parts)),
+        "_status": F.when(F.isnull(source), "missing").otherwise(status_of(parts)),
+        "geom": F.when(F.col("_status") == "ok", geometry.shape(parts)),
     }
 
 
@@ -54,7 +54,7 @@ def _checked_shapes(rows: DataFrame, source: str, parse: Expression | None, stat
 
 def checked_polygons(rows: DataFrame) -> DataFrame:
     """Add ``geom`` from the POLYGON text in ``wkt``, and a ``status``: 'ok', 'missing' or what is wrong."""
-    return _checked_shapes(rows, "wkt", wkt.parse_polygon, geometry.polygon_status)
+    return _checked_shapes(rows, "wkt", wkt.parse_polygon, geometry.polygon_status).withColumnRenamed("_status", "status")
 
 
 def point_layer(rows: DataFrame) -> DataFrame:
@@ -64,17 +64,17 @@ def point_layer(rows: DataFrame) -> DataFrame:
 
 def polygon_layer(rows: DataFrame) -> DataFrame:
     """Replace the POLYGON text in ``wkt`` by a shape, null where it is unreadable."""
-    return checked_polygons(rows).drop("wkt", "status")
+    return _checked_shapes(rows, "wkt", wkt.parse_polygon, geometry.polygon_status).drop("wkt", "_status")
 
 
 def line_layer(rows: DataFrame) -> DataFrame:
     """Replace the LINESTRING text in ``wkt`` by a shape, null where it is unreadable."""
-    return _checked_shapes(rows, "wkt", wkt.parse_line, geometry.line_status).drop("wkt", "status")
+    return _checked_shapes(rows, "wkt", wkt.parse_line, geometry.line_status).drop("wkt", "_status")
 
 
 def ring_layer(rows: DataFrame) -> DataFrame:
     """Replace the nested polygons, rings and vertices in ``geom`` by a shape, null where they are unreadable."""
-    return _checked_shapes(rows, "geom", None, geometry.polygon_status).drop("status")
+    return _checked_shapes(rows, "geom", None, geometry.polygon_status).drop("_status")
 
 
 def coordinates() -> list[Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sitesieve.functions import geometry, wkt
 from sitesieve.functions.rings import parts_array
-from sitesieve.functions.utm import is_plausible, vertices_to_lonlat
+from sitesieve.functions.utm import is_plausible, is_utm, vertices_to_lonlat
 from sitesieve.functions.values import computed_once
 from sitesieve.runtime import checkpoint
 from sitesieve.sources.layers import checked_polygons, ring_layer
@@ -18,6 +18,9 @@ from sitesieve.sources.layers import checked_polygons, ring_layer
 _COMPLETE_VERTICES = rf"\(({wkt.VERTEX}(?=[,)])(?:,{wkt.VERTEX}(?=[,)]))*+)"
 _BETWEEN_POLYGONS = r",(?=\s*\(\s*\()"
 
+# After these repairs an outline may lie in the wrong place, or lack or invent land.
+GUESSES = ["read_other_kind_as_polygon", "kept_start_of_cut_off_text", "assumed_utm_zone", "ignored_stray_text"]
+
 
 def _to_lonlat(parts: pa.Array, srids: pa.Array) -> pa.Array:
     def moved(ring: list[dict], srid: int) -> np.ndarray:
@@ -50,17 +53,23 @@ def _recovered(unreadable: DataFrame, metres_srid: int) -> DataFrame:
     found = F.transform(F.split(text, _BETWEEN_POLYGONS), lambda polygon: wkt.paths(polygon, _COMPLETE_VERTICES))
     rows = computed_once(computed_once(unreadable, "_listed", found), "geom", _mended(listed))
     in_metres = (F.array_size("geom") > 0) & F.forall(geometry.vertices(F.col("geom")), is_plausible)
+    is_declared = F.coalesce(is_utm(F.col("srid")), F.lit(False))
+    is_cut_off = F.regexp_count(text, F.lit(r"\(")) > F.regexp_count(text, F.lit(r"\)"))
+    is_all_read = F.regexp_count(text, F.lit(",")) + 1 == F.array_size(geometry.vertices(listed))
     steps = {
-        "read_other_kind_as_polygon": ~wkt.starts_with_kind(text, "POLYGON"),
-        "kept_start_of_cut_off_text": F.regexp_count(text, F.lit(r"\(")) > F.regexp_count(text, F.lit(r"\)")),
+        "read_several_polygons": wkt.starts_with_kind(text, "MULTIPOLYGON"),
+        "read_other_kind_as_polygon": ~wkt.starts_with_kind(text, "POLYGON", "MULTIPOLYGON"),
+        "ignored_stray_text": ~is_cut_off & ~is_all_read,
+        "kept_start_of_cut_off_text": is_cut_off,
         "closed_rings": F.exists(F.flatten(listed), _is_open),
         "dropped_short_rings": ~F.forall(F.flatten(listed), _has_area),
-        f"reprojected_from_{metres_srid}": in_metres,
+        "reprojected_from_declared_zone": in_metres & is_declared,
+        "assumed_utm_zone": in_metres & ~is_declared,
     }
     taken = F.array_compact(F.array(*(F.when(applies, step) for step, applies in steps.items())))
     repairs = F.when(F.size(taken) > 0, taken).otherwise(F.lit(["ignored_stray_text"]))
     judged = checkpoint(rows.withColumns({"repairs": repairs, "_in_metres": F.coalesce(in_metres, F.lit(False))}))
-    moved = F.arrow_udf(_to_lonlat, geometry.PARTS_TYPE)("geom", F.lit(metres_srid))
+    moved = F.arrow_udf(_to_lonlat, geometry.PARTS_TYPE)("geom", F.when(is_declared, F.col("srid")).otherwise(metres_srid))
     in_lonlat = judged.where(~F.col("_in_metres")).unionByName(judged.where("_in_metres").withColumn("geom", moved))
     return ring_layer(in_lonlat.drop("_listed", "_in_metres"))
 
@@ -68,7 +77,8 @@ def _recovered(unreadable: DataFrame, metres_srid: int) -> DataFrame:
 def salvaged_polygons(rows: DataFrame, metres_srid: int) -> DataFrame:
     """Add the best ``geom`` that the text in ``wkt`` allows, the ``fault`` it had, and the ``repairs`` that were made.
 
-    Coordinates that look like UTM metres are taken to be in the zone ``metres_srid``. Points are never polygons.
+    Coordinates that look like UTM metres are in the zone that the row's ``srid`` names, or else are assumed to be in
+    the zone ``metres_srid``. Points are never polygons.
     """
     checked = checkpoint(checked_polygons(rows).withColumn("fault", F.nullif("status", F.lit("ok"))).drop("status"))
     is_hopeless = F.col("wkt").isNull() | wkt.starts_with_kind(F.col("wkt"), "POINT", "MULTIPOINT")

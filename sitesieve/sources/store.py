@@ -8,98 +8,171 @@ become. Nothing is ever deleted; a table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitesieve.runtime import new_output_folder
+from sitesieve.runtime import new_output_folder, shuffle_width
+from sitesieve.sources.files import Location
 
 _FOLDER_NAME = re.compile(r"(\d+)-(full|more)(?:-batch(\d+))?")
+_PART = "stored_part"
+# A part that is spread over this many folders is written anew as one at its next append.
+_MAX_FOLDERS_PER_PART = 16
 
 
 class _Write(NamedTuple):
     number: int
     is_full: bool
     batch: int
-    path: str
+    name: str
 
 
-class StoredTable:
-    """A table that is replaced or appended to atomically.
+def _marking_success(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+class _Table:
+    """The numbered folders of a table.
 
     A streaming job passes its ``batch`` number with each write. A batch that the table already holds is
     skipped, which makes the replay after a restart harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._spark, self._format = spark, file_format
-        self._schema: StructType | None = None
+        self._spark = spark
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return next(self._completed(), None) is not None
 
-    def folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first. Older ones may be archived or removed."""
-        return [write.path for write in self._current()]
+    def _write(self, extent: str, batch: int | None, save: Callable[[str], None]) -> None:
+        latest = next(self._completed(), None)
+        if batch is None or latest is None or latest.batch < batch:
+            number = max((write.number for write in self._started()), default=0) + 1
+            save(f"{self.path}/{number:08d}-{extent}" + ("" if batch is None else f"-batch{batch}"))
+
+    def _completed(self, before_batch: int | None = None) -> Iterator[_Write]:
+        """The writes that have their marker, newest first."""
+        for write in sorted(self._started(), reverse=True):
+            if (before_batch is None or write.batch < before_batch) and self._at(f"{write.name}/_SUCCESS").exists():
+                yield write
+
+    def _started(self) -> list[_Write]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, self._at("").names()))
+        return [_Write(int(name[1]), name[2] == "full", int(name[3] or -1), name[0]) for name in names]
+
+    def _at(self, name: str) -> Location:
+        return Location(self._spark, f"{self.path}/{name}")
+
+
+class StoredTable(_Table):
+    """A table that is replaced or appended to atomically."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
+        super().__init__(spark, path)
+        self._schema = schema
+
+    def folders(self, before_batch: int | None = None) -> list[str]:
+        """The last full write's folder and those appended since, oldest first. Older ones may be archived or removed."""
+        found = []
+        for write in self._completed(before_batch):
+            found.append(f"{self.path}/{write.name}")
+            if write.is_full:
+                break
+        return found[::-1]
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The table's rows; with ``before_batch``, as they were before that batch wrote anything."""
-        folders = [write.path for write in self._current(before_batch)]
+        folders = self.folders(before_batch)
         if not folders:
             raise FileNotFoundError(f"no completed write under {self.path}")
-        return self._spark.read.load(folders, self._format, self._schema)
+        return self._spark.read.load(folders, "parquet", self._schema)
 
     def read_or_empty(self, like: DataFrame, before_batch: int | None = None) -> DataFrame:
         """``read``, or no rows with the columns of ``like`` if nothing has been written yet."""
-        return self.read(before_batch) if self._current(before_batch) else like.limit(0)
+        return self.read(before_batch) if self.folders(before_batch) else like.limit(0)
 
-    def replace(self, rows: DataFrame, batch: int | None = None, **options: str) -> StoredTable:
+    def replace(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         """Make ``rows`` the whole content. They may be derived from the present content."""
-        return self._write(rows, "full", batch, options)
+        self._schema = rows.schema
+        self._write("full", batch, _marking_success(rows).parquet)
+        return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> StoredTable:
         """Add ``rows``, leaving the files of earlier writes as they are."""
-        return self._write(rows, "more", batch, {})
-
-    def _write(self, rows: DataFrame, extent: str, batch: int | None, options: dict[str, str]) -> StoredTable:
         self._schema = rows.schema
-        latest = next(self._completed(), None)
-        if batch is None or latest is None or latest.batch < batch:
-            number = max((write.number for write in self._started()), default=0) + 1
-            name = f"{number:08d}-{extent}" + ("" if batch is None else f"-batch{batch}")
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.save(f"{self.path}/{name}", self._format, "errorifexists", **options)
+        self._write("more", batch, _marking_success(rows).parquet)
         return self
 
-    def _current(self, before_batch: int | None = None) -> list[_Write]:
-        """The last completed full write and the completed appends after it."""
-        writes = []
-        for write in self._completed():
-            if before_batch is None or write.batch < before_batch:
-                writes.append(write)
-                if write.is_full:
-                    break
-        return writes[::-1]
-
-    def _completed(self) -> Iterator[_Write]:
-        """The writes that have their marker, newest first."""
-        return (write for write in sorted(self._started(), reverse=True) if self._list(f"{write.path}/_SUCCESS"))
+    def partitioned(self, part: str) -> PartitionedTable:
+        """The table at this path as one that is kept in parts, by an SQL expression with few whole values."""
+        return PartitionedTable(self._spark, self.path, part)
 
-    def _started(self) -> list[_Write]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, self._list(self.path)))
-        return [_Write(int(name[1]), name[2] == "full", int(name[3] or -1), f"{self.path}/{name[0]}") for name in names]
+    def bucketed(self, key: str) -> PartitionedTable:
+        """``partitioned`` by a hash of a key, into as many parts as its first writer has shuffle partitions."""
+        return self.partitioned(f"pmod(xxhash64({key}), {shuffle_width(self._spark)})")
 
-    def _list(self, path: str) -> list[str]:
-        """The names in a folder, or a file's own name, on whichever file system Spark finds the path."""
-        location = self._spark._jvm.org.apache.hadoop.fs.Path(path)
-        files = location.getFileSystem(self._spark._jsc.hadoopConfiguration())
-        return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+
+class PartitionedTable(_Table):
+    """A table whose parts are read and rewritten on their own, so that a small batch costs little however large it is.
+
+    Beside each write lies a list of the earlier folders that stay in use. The latest write alone therefore says
+    where every part is, and all parts that it changes change at once. A table keeps the parts that it was made with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: str) -> None:
+        super().__init__(spark, path)
+        self._part = self._contents()["part"] or part
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that rows with the columns of the table's expression belong to."""
+        return {part for (part,) in rows.selectExpr(self._part).distinct().collect()}
+
+    def read(self, parts: Collection[int] | None = None, before_batch: int | None = None) -> DataFrame:
+        """The rows of some parts, or of all; with ``before_batch``, as they were before that batch wrote anything."""
+        contents = self._contents(before_batch)
+        if contents["schema"] is None:
+            raise FileNotFoundError(f"no completed write under {self.path}")
+        paths = [f"{self.path}/{name}/{_PART}={part}" for part, name in contents["folders"] if parts is None or part in parts]
+        schema = StructType.fromJson(contents["schema"])
+        return self._spark.read.load(paths, "parquet", schema) if paths else self._spark.createDataFrame([], schema).limit(0)
+
+    def replace(self, rows: DataFrame, parts: Collection[int] | None = None, batch: int | None = None) -> None:
+        """Add ``rows`` in place of what is in some parts, or in all. They may be derived from the present content."""
+        kept = [(part, name) for part, name in self._contents()["folders"] if parts is not None and part not in parts]
+
+        def save(folder: str) -> None:
+            contents = {"part": self._part, "schema": rows.schema.toNullable().jsonValue(), "folders": kept}
+            Location(self._spark, f"{folder}.json").write_text(json.dumps(contents))
+            # Rebalancing gives each part few files, and still splits a large one over many tasks.
+            dealt = rows.withColumn(_PART, F.expr(self._part)).hint("rebalance", _PART)
+            _marking_success(dealt).parquet(folder, partitionBy=_PART)
+
+        self._write("full" if parts is None else "more", batch, save)
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add ``rows``, and compact the parts that have been appended to often."""
+        uses = Counter(part for part, _ in self._contents()["folders"])
+        scattered = {part for part, folders in uses.items() if folders >= _MAX_FOLDERS_PER_PART}
+        self.replace(self.read(scattered).unionByName(rows) if scattered else rows, scattered, batch)
+
+    def _contents(self, before_batch: int | None = None) -> dict:
+        """The expression for the ``part``, the ``schema``, and the ``folders`` in use as pairs of a part and a write."""
+        latest = next(self._completed(before_batch), None)
+        if latest is None:
+            return {"part": None, "schema": None, "folders": []}
+        contents = json.loads(self._at(f"{latest.name}.json").read_text())
+        own = [name.removeprefix(f"{_PART}=") for name in self._at(latest.name).names() if name.startswith(_PART)]
+        return contents | {"folders": contents["folders"] + [(int(part), latest.name) for part in own]}
 
 
 class Store:
@@ -109,9 +182,9 @@ class Store:
         self.spark = spark
         self.path = path or new_output_folder(spark)
 
-    def layer(self, name: str) -> StoredTable:
+    def layer(self, name: str, schema: str | None = None) -> StoredTable:
         """A table with geometry that later jobs screen from."""
-        return StoredTable(self.spark, f"{self.path}/layers/{name}")
+        return StoredTable(self.spark, f"{self.path}/layers/{name}", schema)
 
     def quarantine(self, name: str) -> StoredTable:
         """Refused input, as it arrived, with the reason."""
@@ -128,3 +201,17 @@ class Store:
     def new_model_path(self, name: str) -> str:
         """A folder for one fitted model that no other fit uses."""
         return f"{self.path}/models/{name}/{uuid.uuid4().hex}"
+
+    def export(self, name: str, write: Callable[[str], object]) -> str:
+        """Publish files for other tools in ``exports/<name>``, which holds nothing else, and return that folder.
+
+        ``write`` fills a new folder, which takes the export's place once it is complete. The export before it is
+        kept under ``export_history``.
+        """
+        path, run = f"{self.path}/exports/{name}", f"{self.path}/export_history/{name}/{uuid.uuid4().hex}"
+        write(f"{run}/new")
+        published = Location(self.spark, path)
+        if published.exists():
+            published.move_to(Location(self.spark, f"{run}/superseded"))
+        Location(self.spark, f"{run}/new").move_to(published)
+        return path

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitesieve.functions.geometry import PARTS_TYPE
+from sitesieve.sources.files import Location
 
 # The first column of each table is its key. In the two change feeds, rows with the same key are copies.
 SCHEMAS = {
@@ -27,12 +28,20 @@ SCHEMAS = {
     "grid_lines": "id long, from_id long, to_id long, voltage_kv int, length_m int, wkt string",
     "land_parcels": "id long, land_use string, wkt string",
     "terrain_tiles": "id long, tile_x int, tile_y int, heights array<smallint>",
+    "zone_systems": "zone_id long, srid int",
+    "land_mask": "id long, wkt string",
 }
 
+# Tables that only make the repairs surer. A folder without one is taken to have it empty.
+_OPTIONAL = ("zone_systems", "land_mask")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if name in _OPTIONAL and not Location(spark, path).exists():
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

@@ -18,6 +18,7 @@ from sitesieve.streaming.feeds import FILES_PER_BATCH, distinct_site_changes, dr
 
 _SLOT = ["cell", "period"]
 _BUSY_CLAIMS = 64
+_STORED_PERIOD_MICROS = 72 * MICROS_PER_HOUR
 
 
 def _candidates(seekers: DataFrame, rivals: DataFrame) -> DataFrame:
@@ -80,14 +81,16 @@ def stream_competing_claims(
     """Log every two edits that put different sites on the same ground within a day, and return the log so far."""
     store = Store(spark, out_dir)
     window = window_hours * MICROS_PER_HOUR
-    claims = store.state("claims")
+    claims = store.state("claims").partitioned(f"floor(micros / {_STORED_PERIOD_MICROS})")
     log = store.report("competing_claims")
 
     def match_batch(edits: DataFrame, batch: int) -> None:
         fresh = mapped(point_layer(edits))
-        first, last = fresh.agg(F.min("micros") - window, F.max("micros") + window).first()
-        # The time range reaches the Parquet scan, so a batch reads little of the stored history.
-        earlier = claims.read_or_empty(fresh, before_batch=batch).where(F.col("micros").between(first or 0, last or 0))
+        if not claims.exists():
+            claims.replace(fresh.limit(0))
+        # Each claim needs only the periods around its own moment, so a late one does not bring in those between.
+        reach = F.sequence(*(F.floor((F.col("micros") + shift) / _STORED_PERIOD_MICROS) for shift in (-window, window)))
+        earlier = claims.read({period for (period,) in fresh.select(F.explode(reach)).distinct().collect()}, batch)
         log.append(competing_pairs(fresh, earlier, radius_m, window), batch)
         claims.append(fresh, batch)
 

@@ -18,6 +18,7 @@ from sitesieve.sources.store import Store
 from sitesieve.streaming.feeds import FILES_PER_BATCH, distinct_site_changes, drain
 
 _ENTRY = ["change_id", "zone_id", "site_id", "changed_at"]
+_LOG_SCHEMA = "change_id long, zone_id long, site_id long, changed_at timestamp, movement string, batch int"
 
 
 def _whereabouts(versions: DataFrame, key: str, zones: PolygonIndex) -> DataFrame:
@@ -50,19 +51,19 @@ def stream_zone_transitions(
 ) -> DataFrame:
     """Log each time an edited site enters or leaves a protected zone, and return the log so far.
 
-    A batch works out the log of the sites it touches anew, and appends only the entries that differ.
+    A batch reads the buckets of the sites that it touches, works out their log anew, and appends what differs.
     """
     layers = Layers(spark, data_dir)
     store = Store(spark, out_dir)
     zones = zone_index(layers.zones)
-    history = store.state("site_whereabouts")
-    log = store.report("zone_transitions")
+    history = store.state("site_whereabouts").bucketed("site_id")
+    log = store.report("zone_transitions").bucketed("site_id")
 
     def correct_log(changes: DataFrame, batch: int) -> None:
         history.append(_whereabouts(site_versions(changes), "change_id", zones), batch)
         touched = Lookup(changes.select("site_id").distinct(), ["site_id"])
-        right = _movements(checkpoint(touched.join(history.read(), ["change_id"]))).withColumn("batch", F.lit(batch))
-        logged = current_entries(touched.join(log.read_or_empty(right, before_batch=batch), ["change_id"]))
+        right = _movements(checkpoint(touched.join(history.read(history.parts_of(touched.rows)), ["change_id"])))
+        logged = current_entries(touched.join(log.read(log.parts_of(touched.rows), before_batch=batch), ["change_id"]))
         compared = right.join(logged.withColumnRenamed("movement", "logged"), _ENTRY, "full")
         corrections = compared.where(~F.col("movement").eqNullSafe(F.col("logged")))
         log.append(corrections.select(*_ENTRY, "movement", F.lit(batch).alias("batch")), batch)
@@ -70,6 +71,8 @@ def stream_zone_transitions(
     if not history.exists():
         starting = zones.containing(merging.starting_versions(layers.sites), "site_id")
         history.replace(starting.select("site_id", *VERSION, "zone_id"))
+    if not log.exists():
+        log.replace(spark.createDataFrame([], _LOG_SCHEMA).limit(0))
     feed = distinct_site_changes(store, data_dir, files_per_batch)
     drain(feed.drop("name", "tech"), store, "zone_transitions", correct_log)
     return current_entries(log.read())

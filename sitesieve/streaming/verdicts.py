@@ -68,12 +68,13 @@ def stream_verdict_totals(
 ) -> DataFrame:
     """Keep the number of current sites per municipality and verdict while sites are added, moved and withdrawn.
 
-    A batch screens only the sites it changes, appends their new state, and moves them between the totals.
+    A batch reads the buckets of the sites that it changes and screens only those sites. It appends their new state,
+    and moves them between the totals.
     """
     layers = Layers(spark, data_dir)
     store = Store(spark, out_dir)
     screen = Screen(layers.substations, layers.zones, layers.municipalities)
-    states = store.state("site_states")
+    states = store.state("site_states").bucketed("site_id")
     totals = store.report("verdict_totals")
 
     def screened(versions: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def stream_verdict_totals(
 
     def move_sites(changes: DataFrame, batch: int) -> None:
         edited = Lookup(changes.select("site_id").distinct(), ["site_id"])
-        touched = edited.join(states.read(before_batch=batch), ["change_id"], "left_semi")
+        touched = edited.join(states.read(states.parts_of(edited.rows), before_batch=batch), ["change_id"], "left_semi")
         before = checkpoint(merging.latest_versions(touched, "site_id"))
         newer = checkpoint(merging.newer_versions(before, site_versions(changes), "site_id"))
         after = checkpoint(screened(spread(newer, "site_id")))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from sitesieve.operators.lookup import BROADCAST_BYTES, HOT_KEY_ROWS
 from sitesieve.runtime import session_builder
 from tests.support import awkward
-from tests.support.world import World, session_like, write_tables
+from tests.support.world import World, recording_plan, sample_folder, session_like, write_tables
 
 # With few rows, the JVM's optimising compiler costs more time than it saves.
 SMALL_TABLES = {
@@ -49,6 +49,15 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
         metafunc.parametrize("world", metafunc.config.getoption("worlds").split(","), indirect=True, scope="session")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def earlier_plans() -> Iterator[None]:
+    """Lets a job's result show the plans behind its checkpoints and writes, and not only the last one."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", recording_plan(DataFrame.checkpoint))
+        patch.setattr(DataFrame, "write", property(recording_plan(DataFrame.write.fget)))
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = session_builder("sitesieve tests").master("local[*]").config(map=SMALL_TABLES).getOrCreate()
@@ -76,7 +85,7 @@ def world(request, spark, shuffling, tmp_path_factory) -> Iterator[World]:
     elif request.param == "empty":
         found = World(spark, write_tables(scratch / "tables"), scratch)
     else:
-        found = World(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param, scratch)
+        found = World(spark, sample_folder(request.param), scratch)
     with found.running([mark.args[0] for item in request.session.items for mark in item.iter_markers("job")]):
         yield found
 

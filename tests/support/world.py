@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import os
+import uuid
 from collections import namedtuple
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from inspect import signature
@@ -14,6 +16,7 @@ from typing import NamedTuple
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +28,10 @@ from sitesieve.sources.tables import SCHEMAS
 
 JOBS = jobs()
 
+# The plans of what each running job has checkpointed or written. Its threads inherit the property that names it.
+_RUN_PROPERTY = "sitesieve.test.run"
+_EARLIER_PLANS: dict[str, list[str]] = {}
+
 
 class Result(NamedTuple):
     columns: list[tuple[str, pa.DataType]]
@@ -47,6 +54,18 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def recording_plan(action: Callable) -> Callable:
+    """A method of DataFrame that also notes the frame's plan for the job that calls it."""
+
+    def recorded(frame: DataFrame) -> object:
+        plans = _EARLIER_PLANS.get(frame.sparkSession.sparkContext.getLocalProperty(_RUN_PROPERTY))
+        if plans is not None:
+            plans.append(plan_of(frame))
+        return action(frame)
+
+    return recorded
+
+
 def session_like(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A new session with the given settings, besides those of ``spark`` that steer the library's joins."""
     session = spark.newSession()
@@ -56,6 +75,12 @@ def session_like(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return session
 
 
+def sample_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables, such as {name}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 def write_table(path: Path, name: str, rows: Iterable[Sequence]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -96,12 +121,24 @@ class World:
             path = folder / f"{name}.parquet"
             self._duck.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
 
+    def with_view(self, name: str, query: str) -> World:
+        """The same tables for DuckDB, except that one is replaced by the rows of a query."""
+        other = World(self.spark, self.folder, self._scratch)
+        other._duck.execute(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        return other
+
     def run(self, job: str, **options: object) -> Result:
         """Run a job now. One that stores tables always gets the same output folder."""
         if "out_dir" in signature(JOBS[job]).parameters:
             options["out_dir"] = self.store(job).path
-        frame = JOBS[job](self.spark, str(self.folder), **options)
-        return Result.of(frame.toArrow(), plan_of(frame))
+        run = uuid.uuid4().hex
+        self.spark.sparkContext.setLocalProperty(_RUN_PROPERTY, run)
+        plans = _EARLIER_PLANS[run] = []
+        try:
+            frame = JOBS[job](self.spark, str(self.folder), **options)
+        finally:
+            del _EARLIER_PLANS[run]
+        return Result.of(frame.toArrow(), "\n".join([*plans, plan_of(frame)]))
 
     def store(self, job: str) -> Store:
         return Store(self.spark, str(self._scratch / job))

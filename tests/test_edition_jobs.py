@@ -95,7 +95,7 @@ def test_merge_by_code(rows, world, features):
         expected.append((code, gid, outcome, name, new.get(code)))
     assert_same_rows(rows, expected)
 
-    merged = world.store("boundary_edition_merge").layer("merged_municipalities").read()
+    merged = world.store("boundary_edition_merge").layer("municipalities").read()
     surviving = [(code, gid, name) for code, gid, outcome, _, name in expected if outcome != "retired"]
     uncoded = [row for row in stored if row.cat_b is None]
     assert_same_rows(collected(merged.select("cat_b", "gid", "municipality")), surviving + uncoded)

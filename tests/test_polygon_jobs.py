@@ -156,7 +156,7 @@ def test_repaired_zones_are_valid_and_keep_their_land(rows, world, zones):
     assert {row.zone_id for row in rows if row.status == "intact"} == clean
     for row in rows:
         assert (row.wkt is None) == (row.status == "unrepairable")
-        if row.status == "repaired":
+        if row.status in ("repaired", "guessed"):
             assert not len(geometry.crossing_xs(edges_of(row.wkt)))
             assert all(len(np.unique(ring, axis=0)) == len(ring) - 1 >= 3 for ring in rings_of(row.wkt))
         if row.zone_id in zones.keys() - clean:
@@ -166,7 +166,8 @@ def test_repaired_zones_are_valid_and_keep_their_land(rows, world, zones):
 
 
 @pytest.mark.job("boundary_topology_repair")
-def test_repaired_boundaries_give_each_place_one_owner(rows, municipalities):
+def test_repaired_boundaries_give_each_place_one_owner(rows, world, municipalities):
+    left_open, rows = [row for row in rows if row.gid is None], [row for row in rows if row.gid is not None]
     repaired = {row.gid: edges_of(row.wkt) for row in rows if row.wkt}
     assert "unresolved" not in {row.status for row in rows}
     for row in filter(lambda row: row.wkt, rows):
@@ -182,3 +183,10 @@ def test_repaired_boundaries_give_each_place_one_owner(rows, municipalities):
             for layer in (municipalities, repaired)
         ]
         assert np.all((owners[0] == owners[1]) | np.isinf(owners[0]))
+
+    sheets = world.sql("WITH texts AS (FROM land_mask) SELECT geom FROM ($parse_polygons) WHERE status = 'ok'")
+    places = [(edges_of(geom), 1) for (geom,) in sheets] + [(edges_of(row.wkt), 0) for row in left_open]
+    for edges, owners in places:
+        x, y = probes(edges, 600)
+        assert np.all(sum(inside(shape, x, y) for shape in repaired.values())[inside(edges, x, y)] == owners)
+    assert [row.area_sq_degrees for row in left_open] == pytest.approx([common_area(edges_of(row.wkt)) for row in left_open])

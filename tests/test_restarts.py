@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sitesieve.sources.store import StoredTable
+from sitesieve.sources.store import PartitionedTable, StoredTable
 from tests.support import awkward
 from tests.support.world import World, assert_same_rows, collected, write_table, write_tables
 
@@ -19,7 +19,7 @@ STATEFUL = {
     "stream_zone_transitions": ("site_changes", "zone_transitions"),
     "stream_competing_claims": ("site_changes", "state/claims"),
     "site_changes_merge": ("site_changes", "current_sites"),
-    "layer_append": ("site_uploads", "layers/site_register"),
+    "layer_append": ("site_uploads", "layers/candidate_sites"),
     "incremental_rescreen": ("site_changes", "site_verdicts"),
     "zone_change_rescreen": ("zone_changes", "current_zones"),
 }
@@ -63,7 +63,8 @@ def outcomes(request, spark, tmp_path_factory):
 
     selected = [item.callspec.params["job"] for item in request.session.items if "outcomes" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
-        patch.setattr(StoredTable, "_write", interruptible_write)
+        for kind in (StoredTable, PartitionedTable):
+            patch.setattr(kind, "_write", interruptible_write)
         yield {
             job: pool.submit(run_in_instalments, spark, tmp_path_factory.mktemp("job"), job, interruptions)
             for job in selected
@@ -84,7 +85,7 @@ def test_stored_verdicts_end_up_as_a_full_screening_would(outcomes, job, table):
     verdicts = dict(world.sql("SELECT id, verdict FROM verdicts")) | {
         row.site_id: row.new_verdict for row in world.stated(job).rows
     }
-    stored = world.store(job).state(table).read().select("site_id", "verdict").dropna()
+    stored = world.store(job).state(table).bucketed("site_id").read().select("site_id", "verdict").dropna()
     assert_same_rows(collected(stored), [(site, verdict) for site, verdict in verdicts.items() if verdict])
     assert flipped_by_rerun == []
 
@@ -103,7 +104,7 @@ def test_loading_again_replaces_the_layers_and_a_bad_key_stops_the_load(made_up)
 def test_merging_the_same_edition_again_leaves_the_layer_as_it_is(made_up):
     world = made_up(**awkward.tables())
     job = "boundary_edition_merge"
-    layer = world.store(job).layer("merged_municipalities")
+    layer = world.store(job).layer("municipalities")
     assert {row.outcome for row in world.run(job).rows} == {"added", "retired", "renamed", "kept"}
     merged = collected(layer.read())
     assert {row.outcome for row in world.run(job).rows} == {"kept"}

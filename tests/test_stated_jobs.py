@@ -22,3 +22,10 @@ def test_job_matches_its_statement(world, job):
 def test_job_has_no_cross_join_or_row_udf(world, job):
     plan = world.result(job).plan
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+
+
+@pytest.mark.job("screening_run")
+@pytest.mark.job("stream_screening")
+def test_a_plan_includes_the_steps_behind_checkpoints_and_writes(world):
+    assert "MapInArrow" in world.result("screening_run").plan
+    assert "ExistenceJoin" in world.result("stream_screening").plan

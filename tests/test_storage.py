@@ -11,10 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sitesieve import cli
-from sitesieve.sources import shapefile_records
+from sitesieve.plans.editions import load_boundary_folder
+from sitesieve.sources import shapefile, shapefile_records
 from sitesieve.sources.csv_export import read_csv, write_csv
 from sitesieve.sources.shapefile import Delivery, read_files
-from sitesieve.sources.store import StoredTable
+from sitesieve.sources.store import Store, StoredTable
 from tests.support import awkward, shapefiles
 from tests.support.geometry import box
 from tests.support.world import assert_same_rows, collected, session_like
@@ -48,11 +49,26 @@ def test_a_replayed_batch_is_skipped_and_sees_the_table_as_before(spark, tmp_pat
     assert (ids(table), ids(table, before_batch=2)) == ([1, 2], [1])
 
 
+def test_parts_are_replaced_emptied_and_compacted_on_their_own(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path)).partitioned("id % 3")
+    table.replace(spark.range(6))
+    untouched = table.read({0}).inputFiles()
+    table.replace(spark.range(10, 11), parts={1, 2})
+    assert (ids(table), ids(table, parts={2})) == ([0, 3, 10], [])
+
+    reopened = StoredTable(spark, str(tmp_path)).partitioned("id % 7")
+    for batch in (*range(1, 18), 17):
+        reopened.append(spark.range(10 + 3 * batch, 11 + 3 * batch), batch)
+    assert ids(table, parts={1}) == list(range(10, 62, 3))
+    assert ids(table, before_batch=2) == [0, 3, 10, 13]
+    assert (table.read({0}).inputFiles(), len(table.read({1}).inputFiles())) == (untouched, 2)
+
+
 def test_csv_files_keep_order_and_text_for_spark_and_for_other_readers(many_files, tmp_path):
     rows = list(enumerate([*awkward.NAMES, "\r", "\t", " ", "name", "﻿x", "a\\", '"', "\0"]))
-    write_csv(many_files.createDataFrame([(99, "stale")], "no long, name string"), str(tmp_path))
-    folder = write_csv(many_files.createDataFrame(rows, "no long, name string").orderBy("no"), str(tmp_path))
-    assert_same_rows(collected(read_csv(many_files, str(tmp_path), "no long, name string")), rows)
+    folder = str(tmp_path / "export")
+    write_csv(many_files.createDataFrame(rows, "no long, name string").orderBy("no"), folder)
+    assert_same_rows(collected(read_csv(many_files, folder, "no long, name string")), rows)
 
     files = sorted(Path(folder).glob("*.csv"))
     read = []
@@ -84,7 +100,7 @@ def test_a_shape_record_written_out_by_hand():
     record = "00000001" + "00000038" + "05000000" + "00" * 32 + "01000000" + "04000000" + "00000000"
     content = bytes.fromhex(header + record + zero + zero + zero + one + one + zero + zero + zero)
     shapefile_records.require_polygon_file(content)
-    [shape] = shapefile_records.shape_records(content)
+    [shape] = shapefile_records.shape_records(shapefile_records.shape_body(content))
     assert [ring.tolist() for ring in shapefile_records.shape_rings(shape)] == [[[0, 0], [0, 1], [1, 0], [0, 0]]]
 
 
@@ -103,6 +119,57 @@ def test_a_folder_of_shapefiles_brings_its_own_attributes_and_encoding(spark, tm
     assert [[round(ring[0]["x"], 6) for ring in part] for part in feature.geom["parts"]] == [[25], [27, 27.1]]
 
 
+def written_folder(folder, files):
+    for path, content in files:
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
+def test_attributes_survive_whatever_they_are_called(spark, tmp_path, monkeypatch):
+    names = ["STATUS", "GEOM", "OUTLINE", "GID", "SRID", "VALUES", "A.B", "_KEY0", "Twice", "TWICE", "TOO_MANY"]
+    monkeypatch.setattr(shapefile, "TYPED_ATTRIBUTES", len(names) - 1)
+    table = shapefiles.dbf_bytes([{name: name for name in names}], [(name, "C", 10) for name in names])
+    folder = written_folder(tmp_path / "files", shapefiles.file_set("one", [({}, [box(25, -29, 26, -28)[::-1]])], dbf=table))
+    load_boundary_folder(spark, folder, str(tmp_path / "store"))
+    stored = Store(spark, str(tmp_path / "store")).layer("municipalities").read().first()
+    renamed = [f"file_attribute_{name}" for name in ("geom", "outline", "gid", "a_2e_b", "_5f_key0", "twice_20_10")]
+    columns = ["status", *renamed[:3], "srid", "values", *renamed[3:5], "twice", renamed[5]]
+    assert [stored[column] for column in columns] == names[:-1]
+    assert (stored.other_attributes, stored.gid, stored.geom.srid) == ({"too_many": "TOO_MANY"}, 1, 4326)
+
+
+def test_a_stated_zone_and_encoding_override_what_the_files_declare(spark, tmp_path):
+    features = [({"MUNICNAME": "Ürrow"}, [box(25, -29, 26, -28)[::-1]])]
+    files = [
+        *shapefiles.file_set("a b/mislabelled", features, prj=b"UTM zone 34S", cpg=b"1252"),
+        *shapefiles.file_set("garbled", features, prj=b"\xff", cpg=b"nonsense"),
+    ]
+    folder = written_folder(tmp_path / "delivery 1", files)
+
+    def loaded(**stated):
+        rows = sorted(collected(load_boundary_folder(spark, folder, **stated)))
+        return [(row.gid, row.set_name, row.municipality, row.declared_srid, round(row.xmin, 6)) for row in rows]
+
+    assert loaded() == [(1, "a b/mislabelled", "Ãœrrow", 32734, 19)]
+    assert loaded(source_srid=32735, encoding="UTF-8") == [
+        (1, "a b/mislabelled", "Ürrow", 32734, 25),
+        (2, "garbled", "Ürrow", None, 25),
+    ]
+    with pytest.raises(ValueError, match="UTM"):
+        loaded(source_srid=3857)
+
+
+def test_one_large_file_is_decoded_by_many_tasks(many_files):
+    shapes = [[box(500_000 + number, 6_800_000, 500_001 + number, 6_800_001)[::-1]] for number in range(9000)]
+    table = shapefiles.dbf_bytes([{"OBJECTID": number, "deleted": number == 5} for number in range(9000)])
+    files = [("all.shp", shapefiles.shp_bytes(shapes)), ("all.dbf", table)]
+    delivery = Delivery(many_files.createDataFrame(files, "file_path string, content binary"))
+    assert max(count for _, count in delivery._values.groupBy(F.spark_partition_id()).count().collect()) < 3000
+    features = collected(delivery.features(keyed=True).orderBy("outline.xmin").select("gid", "objectid"))
+    assert features == list(enumerate((number for number in range(9000) if number != 5), 1))
+
+
 def test_corrupt_bytes_make_a_set_undecodable_or_truncated(spark):
     # Made-up files, each damaged on purpose.
     features = [({"OBJECTID": 7, "DATE": 20240101}, [box(25, -29, 26, -28)])]

@@ -12,6 +12,7 @@ from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import top_rows
 
 _DRAWS = 2**40
+_SLICE_ROWS = 100
 _NEWTON_STEPS = 50
 
 
@@ -31,12 +32,14 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
     """At most ``size`` rows for each value of ``label``, drawn by a hash of ``doc_id`` whatever the partitioning.
 
-    Each class is thinned where its rows lie, so that only about twice ``size`` of them are shuffled and ranked.
+    Each class is thinned where its rows lie, so that only about twice ``size`` of them are shuffled. They are
+    ranked in slices with equal quotas, so no task gets a whole class.
     """
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
     class_sizes = Lookup(rows.groupBy(label).agg(F.count("*").alias("_class_size")), [label])
     thinned = class_sizes.join(rows, ["doc_id"]).where(draw / _DRAWS * F.col("_class_size") < 2 * size + 20)
-    return top_rows(thinned, [label], [draw, "doc_id"], size, "_rank").select(rows.columns)
+    slices = max(size // _SLICE_ROWS, 1)
+    return top_rows(thinned, [label, draw % slices], [draw, "doc_id"], size // slices, "_rank").select(rows.columns)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -100,7 +100,7 @@ class Lookup:
             self.is_small = self.measures["bytes"] <= limit
 
     def where(self, condition: Column | str) -> Lookup:
-        """The rows that meet a condition. They are not measured anew, so they are joined as the whole table would be."""
+        """The rows that meet a condition. They are not measured anew, but joined as the whole table would be."""
         part = copy(self)
         part.rows = self.rows.where(condition)
         return part

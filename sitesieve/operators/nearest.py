@@ -119,7 +119,8 @@ class _Search:
         by_group = Lookup(lists.select("_group", *self._cell_columns(), "_limit"), ["_group"])
         targets = first_at_each_position(self._targets, self._target_key, self._count)
         own_group = square_cell(_USUAL_LEVEL, F.col("geom.x"), F.col("geom.y"))
-        placed = targets.withColumns({"_group": own_group, "_spread": F.lit(0.0), **self._metric.place("geom", "_target")})
+        place = self._metric.place("geom", "_target")
+        placed = targets.withColumns({"_group": own_group, "_spread": F.lit(0.0), **place})
         return self._within_limit(by_group.join(placed.withColumnRenamed("geom", "target_geom"), [self._target_key]))
 
     def _groups(self, summary: DataFrame) -> DataFrame:

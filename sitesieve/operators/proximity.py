@@ -72,7 +72,7 @@ class RadiusIndex(CellIndex):
 
 
 def _shortlists(listed: DataFrame, grid: SquareGrid, radius_m: float, count: int) -> Lookup:
-    """Of the targets listed under each ``cell``, all that can be among the ``count`` nearest in range of a place in it."""
+    """Of the targets listed under each ``cell``, all that can be among the ``count`` nearest in range there."""
     side = F.lit(1 / grid.cells_per_degree)
     gap = F.col("_gap")
     lowest_lat = F.greatest(F.abs("_middle.y") - side / 2, F.lit(0.0))

@@ -60,7 +60,8 @@ def all_cells(tiles: DataFrame) -> DataFrame:
 def cell_position(cell_no: str, name: str) -> list[Column]:
     """The column and row of a numbered cell, as ``<name>_x`` and ``<name>_y``."""
     column = F.floor((F.col(cell_no) + _COLUMN_STEP // 2) / _COLUMN_STEP)
-    return [column.cast("int").alias(f"{name}_x"), (F.col(cell_no) - column * _COLUMN_STEP).cast("int").alias(f"{name}_y")]
+    row = F.col(cell_no) - column * _COLUMN_STEP
+    return [column.cast("int").alias(f"{name}_x"), row.cast("int").alias(f"{name}_y")]
 
 
 def side_links(cells: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def shortest_routes(links: DataFrame, sources: DataFrame, links_per_block: int =
     """
     ordered = numbered(links, "position", ["locality", "a", "b"], start=0)
     share = ordered.count() // links.sparkSession.sparkContext.defaultParallelism + 1
-    blocked = ordered.select("a", "b", "length", F.floor(F.col("position") / min(share, links_per_block)).alias("block"))
+    block = F.floor(F.col("position") / min(share, links_per_block))
+    blocked = ordered.select("a", "b", "length", block.alias("block"))
     members = checkpoint(blocked.select("block", F.explode(F.array("a", "b")).alias("node")).distinct())
     members = members.select(F.col("block").alias("home"), "node")
     zero = F.lit(0).cast("long")

@@ -118,7 +118,8 @@ def buildable_patches(
     layers = Layers(spark, data_dir)
     judged = _screened_on_all(layers, rasters.all_cells(layers.table("terrain_tiles")), "cell_no", max_slope_pct)
     is_buildable = (F.col("verdict") == PASS) & ~F.col("data_gap")
-    cells = checkpoint(computed_once(judged, "is_buildable", is_buildable).where("is_buildable").select("cell_no", "slope_pct"))
+    buildable = computed_once(judged, "is_buildable", is_buildable).where("is_buildable")
+    cells = checkpoint(buildable.select("cell_no", "slope_pct"))
     labelled = with_component(cells, "cell_no", connected_components(rasters.side_links(cells)))
     placed = with_group_totals(labelled, ["component"], "cell_no", patch=F.min("cell_no")).select(
         *rasters.cell_position("cell_no", "cell"), *rasters.cell_position("patch", "patch"), "slope_pct"

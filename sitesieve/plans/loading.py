@@ -41,7 +41,8 @@ def _checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table after the one pass that judges its geometry. A repeated or null id fails."""
     table = read_table(spark, data_dir, name)
     is_text = "wkt" in table.columns
-    checked = checkpoint(layers.checked_polygons(spread_evenly(table, "id")) if is_text else layers.checked_points(spread(table, "id")))
+    check, deal = (layers.checked_polygons, spread_evenly) if is_text else (layers.checked_points, spread)
+    checked = checkpoint(check(deal(table, "id")))
     require_key(checked, "id")
     return checked
 
@@ -103,7 +104,8 @@ def layer_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     upload, so a rerun appends only new ones.
     """
     register = Register(Store(spark, out_dir)).load_missing(data_dir, "candidate_sites")
-    delivery = spread(read_table(spark, data_dir, "site_uploads"), "upload_id").withColumnRenamed("upload_id", "source_id")
+    sent = spread(read_table(spark, data_dir, "site_uploads"), "upload_id")
+    delivery = sent.withColumnRenamed("upload_id", "source_id")
     sites = register.append("candidate_sites", uploads.checked_uploads(delivery))
     return sites.select("id", F.col("source_id").alias("upload_id"), "name", "tech", *coordinates())
 

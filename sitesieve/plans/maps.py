@@ -54,7 +54,10 @@ def map_layers_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     }
 
     def write(folder: str) -> None:
-        writes = [partial(write_features, contents[name], key, kind, f"{folder}/{name}") for name, (key, _, kind) in _EXPORTED.items()]
+        writes = [
+            partial(write_features, contents[name], key, kind, f"{folder}/{name}")
+            for name, (key, _, kind) in _EXPORTED.items()
+        ]
         in_parallel(spark, *writes)
 
     published = Store(spark, out_dir).export("map_layers", write)

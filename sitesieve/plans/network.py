@@ -84,7 +84,8 @@ def grid_line_audit(spark: SparkSession, data_dir: str, max_gap_m: float = 100.0
     """
     layers = Layers(spark, data_dir)
     lines = checkpoint(layers.lines)
-    lengths = with_length(edges(lines.select("line_id", "geom"))).groupBy("line_id").agg(F.sum("length_m").alias("drawn_m"))
+    stretches = with_length(edges(lines.select("line_id", "geom")))
+    lengths = stretches.groupBy("line_id").agg(F.sum("length_m").alias("drawn_m"))
     path = vertices(F.col("geom.parts"))
     tips = lines.withColumns({"first": F.get(path, 0), "last": F.try_element_at(path, F.lit(-1))}).drop("geom")
     recorded = with_line_ends(tips, layers.substations, "left")

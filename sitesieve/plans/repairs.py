@@ -75,20 +75,22 @@ def zone_repair(
         .when(F.size("repairs") > 0, "repaired")
         .otherwise("intact")
     )
-    zones = checkpoint(joined.withColumns({"repairs": F.concat("repairs", done), "geom": geom}).withColumn("status", status))
+    mending = joined.withColumns({"repairs": F.concat("repairs", done), "geom": geom})
+    zones = checkpoint(mending.withColumn("status", status))
 
     outline = wkt.polygon_text(F.col("geom.parts"))
     doubtful = zones.where("status IN ('guessed', 'unrepairable')").withColumn("suggestion", outline)
     register.store.quarantine("zone_outlines").replace(doubtful.select(*table.columns, "fault", "status", "suggestion"))
     layer = register.table("exclusion_zones")
-    mended = zones.where("status = 'repaired'").selectExpr("zone_id AS id", "NULL AS source_id", "exclusion_zone AS name", "geom")
+    certain = zones.where("status = 'repaired'")
+    mended = certain.selectExpr("zone_id AS id", "NULL AS source_id", "exclusion_zone AS name", "geom")
     layer.replace(clustered(upsert(layer.read(), mended, "id"), "id"))
     repairs = F.when(~is_lost, F.nullif(F.array_join("repairs", ", "), F.lit("")))
     return zones.select("zone_id", "status", "fault", repairs.alias("repairs"), outline.alias("wkt"))
 
 
 def _nearest_owners(islands: DataFrame, borders: DataFrame) -> DataFrame:
-    """For each ``face`` among the edges of some islands, the municipality with the ``nearest`` vertex to any of its own."""
+    """For each ``face`` among the edges of some islands, the municipality whose vertices come ``nearest`` to it."""
     start = [F.struct(*ENDS).alias("edge"), point(F.col("x1"), F.col("y1")).alias("geom")]
     coasts = borders.where((F.col("owner") != _LAND) & F.isnull("neighbour")).select("owner", *start)
     links = nearest_join(islands.select("face", *start), "edge", coasts.withColumnRenamed("edge", "coast"), "coast")
@@ -96,10 +98,11 @@ def _nearest_owners(islands: DataFrame, borders: DataFrame) -> DataFrame:
 
 
 def _faces(borders: DataFrame) -> DataFrame:
-    """The enclosed places that no municipality owns, each with its ``area``, and its ``heir`` or why it is ``left_as``."""
+    """The enclosed places that nobody owns, each with its ``area``, and its ``heir`` or what it is ``left_as``."""
     around = checkpoint(topology.with_face(borders.where(_is_unclaimed())))
     length = F.sum(F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")))
-    frontages = around.groupBy("face", "owner", "neighbour").agg(length.alias("length"), topology.enclosed_area().alias("area"))
+    area = topology.enclosed_area()
+    frontages = around.groupBy("face", "owner", "neighbour").agg(length.alias("length"), area.alias("area"))
     is_municipal = F.col("neighbour") != _LAND
     is_land = F.count("owner") > 0
     is_inland = F.count_if(is_municipal) == F.count("*")
@@ -137,7 +140,8 @@ def _close_gaps(borders: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _described_faces(edges: DataFrame) -> DataFrame:
     areas = edges.groupBy("face").agg(topology.enclosed_area().alias("area_sq_degrees"))
     faces = topology.polygons_from(edges, "face", "left_as").join(areas, "face")
-    return faces.select(F.col("left_as").alias("status"), "area_sq_degrees", wkt.polygon_text(F.col("geom.parts")).alias("wkt"))
+    outline = wkt.polygon_text(F.col("geom.parts"))
+    return faces.select(F.col("left_as").alias("status"), "area_sq_degrees", outline.alias("wkt"))
 
 
 def boundary_topology_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -29,6 +29,10 @@ def _position(vertex: Column) -> Column:
     return F.array(vertex["x"], vertex["y"])
 
 
+def _vertex(position: Column) -> Column:
+    return F.struct(position[0].alias("x"), position[1].alias("y"))
+
+
 def _oriented(ring: Column, number: Column) -> Column:
     """A ring's positions, anticlockwise for a shell and clockwise for a hole."""
     is_backwards = twice_signed_area(ring) * F.when(number == 0, 1).otherwise(-1) < 0
@@ -40,23 +44,27 @@ def write_features(layer: DataFrame, key: str, kind: str, folder: str) -> None:
     geom = F.col("geom")
     polygons = _each_ring(geom["parts"], _oriented)
     coordinates = {"Point": _position(geom), "Polygon": polygons[0], "MultiPolygon": polygons}[kind]
+    geometry = F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates"))
     feature = F.struct(
         F.lit("Feature").alias("type"),
         F.col(key).alias("id"),
-        F.when(geom.isNotNull(), F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates"))).alias("geometry"),
+        F.when(geom.isNotNull(), geometry).alias("geometry"),
         F.struct(*attributes(layer)).alias("properties"),
     )
     in_lonlat(layer).select(F.to_json(feature, {"ignoreNullFields": "false"})).write.text(folder, lineSep="\n")
 
 
 def read_features(spark: SparkSession, folder: str, kind: str, properties: str) -> DataFrame:
-    """Each feature's ``id``, the given ``properties``, its ``geometry_type``, and its vertices as written in ``parts``."""
+    """Each feature's ``id``, the given ``properties``, its ``geometry_type``, and its vertices in ``parts``."""
     nested = "array<" * _DEPTHS[kind] + "double" + ">" * _DEPTHS[kind]
     schema = f"id long, properties struct<{properties}>, geometry struct<type: string, coordinates: {nested}>"
     coordinates = F.col("geometry.coordinates")
     for _ in range(_DEPTHS["MultiPolygon"] - _DEPTHS[kind]):
         coordinates = F.array(coordinates)
-    parts = _each_ring(coordinates, lambda ring, _: F.transform(ring, lambda at: F.struct(at[0].alias("x"), at[1].alias("y"))))
+    parts = _each_ring(coordinates, lambda ring, _: F.transform(ring, _vertex))
     return spark.read.json(folder, schema, mode="FAILFAST").select(
-        "id", "properties.*", F.col("geometry.type").alias("geometry_type"), F.when(F.isnotnull("geometry"), parts).alias("parts")
+        "id",
+        "properties.*",
+        F.col("geometry.type").alias("geometry_type"),
+        F.when(F.isnotnull("geometry"), parts).alias("parts"),
     )

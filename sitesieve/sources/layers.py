@@ -54,7 +54,8 @@ def _checked_shapes(rows: DataFrame, source: str, parse: Expression | None, stat
 
 def checked_polygons(rows: DataFrame) -> DataFrame:
     """Add ``geom`` from the POLYGON text in ``wkt``, and a ``status``: 'ok', 'missing' or what is wrong."""
-    return _checked_shapes(rows, "wkt", wkt.parse_polygon, geometry.polygon_status).withColumnRenamed("_status", "status")
+    checked = _checked_shapes(rows, "wkt", wkt.parse_polygon, geometry.polygon_status)
+    return checked.withColumnRenamed("_status", "status")
 
 
 def point_layer(rows: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def _recovered(unreadable: DataFrame, metres_srid: int) -> DataFrame:
     taken = F.array_compact(F.array(*(F.when(applies, step) for step, applies in steps.items())))
     repairs = F.when(F.size(taken) > 0, taken).otherwise(F.lit(["ignored_stray_text"]))
     judged = checkpoint(rows.withColumns({"repairs": repairs, "_in_metres": F.coalesce(in_metres, F.lit(False))}))
-    moved = F.arrow_udf(_to_lonlat, geometry.PARTS_TYPE)("geom", F.when(is_declared, F.col("srid")).otherwise(metres_srid))
+    srid = F.when(is_declared, F.col("srid")).otherwise(metres_srid)
+    moved = F.arrow_udf(_to_lonlat, geometry.PARTS_TYPE)("geom", srid)
     in_lonlat = judged.where(~F.col("_in_metres")).unionByName(judged.where("_in_metres").withColumn("geom", moved))
     return ring_layer(in_lonlat.drop("_listed", "_in_metres"))
 

@@ -82,7 +82,7 @@ class StoredTable(_Table):
         self._schema = schema
 
     def folders(self, before_batch: int | None = None) -> list[str]:
-        """The last full write's folder and those appended since, oldest first. Older ones may be archived or removed."""
+        """The folders that make up the table, oldest first. Older ones may be archived or removed."""
         found = []
         for write in self._completed(before_batch):
             found.append(f"{self.path}/{write.name}")
@@ -142,9 +142,11 @@ class PartitionedTable(_Table):
         contents = self._contents(before_batch)
         if contents["schema"] is None:
             raise FileNotFoundError(f"no completed write under {self.path}")
-        paths = [f"{self.path}/{name}/{_PART}={part}" for part, name in contents["folders"] if parts is None or part in parts]
+        wanted = [(part, name) for part, name in contents["folders"] if parts is None or part in parts]
         schema = StructType.fromJson(contents["schema"])
-        return self._spark.read.load(paths, "parquet", schema) if paths else self._spark.createDataFrame([], schema).limit(0)
+        if not wanted:
+            return self._spark.createDataFrame([], schema).limit(0)
+        return self._spark.read.load([f"{self.path}/{name}/{_PART}={part}" for part, name in wanted], "parquet", schema)
 
     def replace(self, rows: DataFrame, parts: Collection[int] | None = None, batch: int | None = None) -> None:
         """Add ``rows`` in place of what is in some parts, or in all. They may be derived from the present content."""
@@ -166,7 +168,7 @@ class PartitionedTable(_Table):
         self.replace(self.read(scattered).unionByName(rows) if scattered else rows, scattered, batch)
 
     def _contents(self, before_batch: int | None = None) -> dict:
-        """The expression for the ``part``, the ``schema``, and the ``folders`` in use as pairs of a part and a write."""
+        """The expression for the ``part``, the ``schema``, and the ``folders`` in use, each as a part and a write."""
         latest = next(self._completed(before_batch), None)
         if latest is None:
             return {"part": None, "schema": None, "folders": []}

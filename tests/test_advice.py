@@ -20,7 +20,7 @@ def test_every_obstacle_of_a_site_has_its_own_row(made_up):
         substations=[(7, None, 25.05, -29.0)],
     )
     assert_same_rows(
-        [(row.site_id, row.verdict[:6], row.reason, row.zone_id, row.substation_id) for row in world.run("verdict_reasons").rows],
+        [(site, verdict[:6], *obstacle) for site, verdict, *obstacle, _ in world.run("verdict_reasons").rows],
         [
             *((1, "REJECT", "zone", zone, None) for zone in (1, 2, 3)),
             (1, "REJECT", "no_grid", None, 7),
@@ -45,7 +45,7 @@ def test_the_truly_nearest_substation_is_never_further_by_any_rounding(rows):
 
 @pytest.mark.parametrize(("degrees", "needs_python"), [(1, False), (3, True)])
 def test_only_long_pairs_are_measured_in_python(spark, degrees, needs_python):
-    pairs = spark.range(degrees + 1).selectExpr("struct(0D AS x, 0D AS y) AS a", "struct(double(id) AS x, 0D AS y) AS b")
+    pairs = spark.range(degrees + 1).selectExpr("(0D AS x, 0D AS y) AS a", "(double(id) AS x, 0D AS y) AS b")
     measured = with_geodesic(pairs, "a", "b")
     assert ("Python" in plan_of(measured)) == needs_python
     along_equator = [111_319.4908 * step for step in range(degrees + 1)]

@@ -189,4 +189,5 @@ def test_repaired_boundaries_give_each_place_one_owner(rows, world, municipaliti
     for edges, owners in places:
         x, y = probes(edges, 600)
         assert np.all(sum(inside(shape, x, y) for shape in repaired.values())[inside(edges, x, y)] == owners)
-    assert [row.area_sq_degrees for row in left_open] == pytest.approx([common_area(edges_of(row.wkt)) for row in left_open])
+    for row in left_open:
+        assert row.area_sq_degrees == pytest.approx(common_area(edges_of(row.wkt)))

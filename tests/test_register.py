@@ -4,12 +4,15 @@ import pytest
 
 from sitesieve import cli
 from sitesieve.plans import editions, loading, repairs, runs
+from sitesieve.plans.screen import PASS, REJECT, REVIEW
 from sitesieve.sources.register import Register
 from sitesieve.sources.store import Store
 from tests.support.geometry import box, polygon_wkt
 from tests.support.shapefiles import file_set
 from tests.support.world import assert_same_rows, collected
 
+NO_GRID = REVIEW.format(km=30)
+
 
 def test_verdicts_follow_appends_repairs_and_merges_without_a_reload(spark, made_up, tmp_path):
     world = made_up(
@@ -23,23 +26,25 @@ def test_verdicts_follow_appends_repairs_and_merges_without_a_reload(spark, made
 
     def report():
         rows = collected(runs.stored_report(spark, str(tmp_path / "no tables here"), store.path))
-        return [(row.site_id, row.upload_id, row.municipality, row.first_verdict and row.first_verdict[:4], row.verdict[:4]) for row in rows]
+        return [(row.site_id, row.upload_id, row.municipality, row.first_verdict, row.verdict) for row in rows]
 
     loading.layers_load(spark, tables, store.path)
     runs.stored_report(spark, tables, store.path)
-    assert report() == [(2, None, None, "PASS", "PASS"), (1, None, None, "REVI", "REVI")]
+    assert report() == [(2, None, None, PASS, PASS), (1, None, None, NO_GRID, NO_GRID)]
 
     sent = [(9, "New", None, "POINT(26 -29.1)"), (8, "Unplaced", None, None), (7, "Refused", 3857, "POINT(1 1)")]
-    spark.createDataFrame(sent, "source_id long, name string, srid int, wkt string").write.parquet(str(tmp_path / "sent"))
+    delivery = spark.createDataFrame(sent, "source_id long, name string, srid int, wkt string")
+    delivery.write.parquet(str(tmp_path / "sent"))
     for _ in range(2):
         cli.main(["append_delivery", str(tmp_path / "sent"), "substations", store.path])
     repairs.zone_repair(spark, tables, store.path)
     loading.layer_append(spark, tables, store.path)
     editions.boundary_edition_merge(spark, tables, store.path)
 
-    expected = [(3, 70, "Newtown", None, "PASS"), (1, None, "Newtown", "REVI", "PASS"), (2, None, None, "PASS", "REJE")]
+    expected = [(3, 70, "Newtown", None, PASS), (1, None, "Newtown", NO_GRID, PASS), (2, None, None, PASS, REJECT)]
     assert report() == expected
-    assert_same_rows(collected(store.layer("substations").read().select("id", "name")), [(5, "Old"), (6, "Unplaced"), (7, "New")])
+    stations = store.layer("substations").read().select("id", "name")
+    assert_same_rows(collected(stations), [(5, "Old"), (6, "Unplaced"), (7, "New")])
     assert collected(store.quarantine("delivered_substations").read()) == [(*sent[2], "wrong_srid")]
 
 

@@ -36,7 +36,8 @@ def test_certain_repairs_enter_the_layer_and_guesses_wait_for_confirmation(made_
         assert row.wkt is None if ring is None else np.allclose(rings_of(row.wkt), [ring], rtol=0, atol=1e-9)
         assert np.array_equal(rings_of(zone.geom["parts"]), rings_of(row.wkt)) if row.zone_id < 3 else zone.geom is None
     waiting = store.quarantine("zone_outlines").read().select("zone_id", "wkt", "status", "suggestion")
-    assert_same_rows(collected(waiting), [(row.zone_id, cases[row.zone_id][0], row.status, row.wkt) for row in rows[3:]])
+    doubtful = [(row.zone_id, cases[row.zone_id][0], row.status, row.wkt) for row in rows[3:]]
+    assert_same_rows(collected(waiting), doubtful)
 
 
 def test_a_gap_of_any_size_goes_to_its_longest_neighbour_and_a_lake_is_reported(made_up):
@@ -47,9 +48,16 @@ def test_a_gap_of_any_size_goes_to_its_longest_neighbour_and_a_lake_is_reported(
     rows = world.run("boundary_topology_repair").rows
     assert_same_rows(
         [(row.gid, row.status, row.gained_sq_degrees, row.area_sq_degrees) for row in rows],
-        [(1, "unchanged", 0.0, 4.75), (2, "unchanged", 0.0, 2.0), (3, "unchanged", 0.0, 2.0), (4, "extended", 6.0, 11.0), (None, "lake", None, 0.25)],
+        [
+            (1, "unchanged", 0.0, 4.75),
+            (2, "unchanged", 0.0, 2.0),
+            (3, "unchanged", 0.0, 2.0),
+            (4, "extended", 6.0, 11.0),
+            (None, "lake", None, 0.25),
+        ],
     )
-    stored = {row.gid: row.geom for row in collected(world.store("boundary_topology_repair").layer("repaired_municipalities").read())}
+    layer = world.store("boundary_topology_repair").layer("repaired_municipalities").read()
+    stored = {row.gid: row.geom for row in collected(layer)}
     assert common_area(edges_of(stored[4]["parts"]), edges_of(polygon_wkt(box(1, 1, 4, 3)))) == pytest.approx(6)
 
 

@@ -182,10 +182,13 @@ def test_hubs_settle_and_none_is_empty(spark, spots):
 
 def test_a_town_of_substations_refines_only_its_own_cells(either_way):
     town, countryside = (24.03, -29.03, 0.01, 5000), (26, -27, 1.5, 40)
-    points, targets = scatter(16, (24.03, -29.03, 0.012, 150), (24.03, -29.03, 0.4, 150), countryside), scatter(17, town, countryside)
-    sites, index = Probe(layer(either_way, points), "id"), NearbyIndex(layer(either_way, targets, "target"), "target", 30_000)
+    points = scatter(16, (24.03, -29.03, 0.012, 150), (24.03, -29.03, 0.4, 150), countryside)
+    targets = scatter(17, town, countryside)
+    sites = Probe(layer(either_way, points), "id")
+    index = NearbyIndex(layer(either_way, targets, "target"), "target", 30_000)
     in_range = set(zip(*points.pairs(30_000, targets)[:2]))
-    expected = [(a, b) for a, _, b in nearest_by_brute_force(points, targets, 1, geometry.geodesic) if (a, b) in in_range]
+    nearest = nearest_by_brute_force(points, targets, 1, geometry.geodesic)
+    expected = [(point, target) for point, _, target in nearest if (point, target) in in_range]
     assert_same_rows(collected(sites.best(index, index.order, "inner").rows.select("id", "target")), expected)
     assert_same_rows(collected(sites.matched(index).rows.select("id")), [(point,) for point, _ in expected])
 
@@ -197,7 +200,8 @@ def test_a_town_of_substations_refines_only_its_own_cells(either_way):
 
 
 def test_nearest_join_is_exact_for_points_all_over_the_earth(spark):
-    points, targets = scatter(18, (-90, 0, 89, 700), (90, 0, 89, 700)), scatter(19, (0, 0, 89, 150), (170, 20, 0.3, 300))
+    points = scatter(18, (-90, 0, 89, 700), (90, 0, 89, 700))
+    targets = scatter(19, (0, 0, 89, 150), (170, 20, 0.3, 300))
     found = nearest_join(layer(spark, points), "id", layer(spark, targets, "target"), "target", 2)
     expected = nearest_by_brute_force(points, targets, 2, geometry.geodesic)
     assert_same_rows(collected(found.select("id", "rank", "target")), expected)

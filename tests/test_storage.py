@@ -130,7 +130,8 @@ def test_attributes_survive_whatever_they_are_called(spark, tmp_path, monkeypatc
     names = ["STATUS", "GEOM", "OUTLINE", "GID", "SRID", "VALUES", "A.B", "_KEY0", "Twice", "TWICE", "TOO_MANY"]
     monkeypatch.setattr(shapefile, "TYPED_ATTRIBUTES", len(names) - 1)
     table = shapefiles.dbf_bytes([{name: name for name in names}], [(name, "C", 10) for name in names])
-    folder = written_folder(tmp_path / "files", shapefiles.file_set("one", [({}, [box(25, -29, 26, -28)[::-1]])], dbf=table))
+    files = shapefiles.file_set("one", [({}, [box(25, -29, 26, -28)[::-1]])], dbf=table)
+    folder = written_folder(tmp_path / "files", files)
     load_boundary_folder(spark, folder, str(tmp_path / "store"))
     stored = Store(spark, str(tmp_path / "store")).layer("municipalities").read().first()
     renamed = [f"file_attribute_{name}" for name in ("geom", "outline", "gid", "a_2e_b", "_5f_key0", "twice_20_10")]

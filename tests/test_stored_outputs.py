@@ -63,10 +63,10 @@ def test_the_stored_sites_lack_exactly_the_duplicates(rows, world):
             ("stored_report", "stored_report", lambda row: (row["verdict"], name_order(row["site"]))),
             ("site_reports_run", "site_verdicts", lambda row: (row["verdict"], name_order(row["site"]))),
             ("site_reports_run", "grid_pairs", lambda row: (name_order(row["site"]), row["distance_km"])),
-            ("site_reports_run", "nearest_substation", lambda row: (row["distance_km"] is None, row["distance_km"] or 0)),
+            ("site_reports_run", "nearest_substation", distance_order),
             ("site_reports_run", "zone_conflicts", lambda row: name_order(row["site"])),
             ("boundary_reports_run", "site_municipality", lambda row: name_order(row["site"])),
-            ("boundary_reports_run", "sites_per_municipality", lambda row: (-row["site_count"], name_order(row["municipality"]))),
+            ("boundary_reports_run", "sites_per_municipality", busiest_first),
         ]
     ],
 )
@@ -104,14 +104,17 @@ def test_map_layers_are_geojson_with_every_vertex_and_attribute(rows, world):
     described = []
     for layer, (kind, query) in sources.items():
         files = Path(world.store("map_layers_export").path, "exports", "map_layers", layer).glob("part-*")
-        written = sorted((json.loads(line) for file in files for line in file.read_bytes().splitlines()), key=lambda feature: feature["id"])
+        lines = [line for file in files for line in file.read_bytes().splitlines()]
+        written = sorted(map(json.loads, lines), key=lambda feature: feature["id"])
         for feature, row in zip(written, sorted(world.sql(query), key=lambda row: row[0]), strict=True):
             properties, shape, facts = row._asdict(), None, [None] * 7
             if polygons := list(map(oriented, properties.pop("geom") or [])):
-                shape = {"type": kind, "coordinates": {"Point": polygons[0][0][0], "Polygon": polygons[0]}.get(kind, polygons)}
+                coordinates = {"Point": polygons[0][0][0], "Polygon": polygons[0]}.get(kind, polygons)
+                shape = {"type": kind, "coordinates": coordinates}
                 rings = sum(polygons, [])
                 corners = np.concatenate(rings)
-                facts = [kind, sum(bool(twice_area(ring) < 0) for ring in rings), len(corners), *corners.min(axis=0), *corners.max(axis=0)]
+                clockwise = sum(bool(twice_area(ring) < 0) for ring in rings)
+                facts = [kind, clockwise, len(corners), *corners.min(axis=0), *corners.max(axis=0)]
             assert feature == {"type": "Feature", "id": row[0], "geometry": shape, "properties": properties}
             name = properties.get("name", properties.get("municipality"))
             described.append((layer, row[0], name, properties.get("verdict"), *facts))
@@ -121,13 +124,14 @@ def test_map_layers_are_geojson_with_every_vertex_and_attribute(rows, world):
 @pytest.mark.job("buildable_patches")
 def test_patches_are_the_connected_cells_where_a_site_would_pass(rows, world):
     cells = """
-        SELECT row_number() OVER (ORDER BY x, y) AS id, '' AS name, '' AS tech, (x + 0.5) / 128 AS lon, (y + 0.5) / 128 AS lat
-        FROM (SELECT DISTINCT 16 * tile_x + k % 16 AS x, 16 * tile_y + k // 16 AS y FROM terrain_tiles, range(256) entries(k))
+        SELECT 100000 * x + y AS id, '' AS name, '' AS tech, (x + 0.5) / 128 AS lon, (y + 0.5) / 128 AS lat
+        FROM (SELECT DISTINCT 16 * tile_x + k % 16 AS x, 16 * tile_y + k // 16 AS y FROM terrain_tiles, range(256) r(k))
     """
     probed = world.with_view("candidate_sites", cells)
-    passing = {row.site_id for row in probed.stated("extended_screening").rows if row[1:] == ("PASS - screenable", False)}
+    passing = {site for site, verdict, gap in probed.stated("extended_screening").rows if "PASS" in verdict and not gap}
     facts = "SELECT id, lon, lat, slope_pct, $degree_lengths FROM sites JOIN slopes USING (id)"
-    buildable = {(int(128 * row.lon - 0.5), int(128 * row.lat - 0.5)): row for row in probed.sql(facts) if row.id in passing}
+    centres = [row for row in probed.sql(facts) if row.id in passing]
+    buildable = {(int(128 * row.lon - 0.5), int(128 * row.lat - 0.5)): row for row in centres}
     links = [((x, y), other) for x, y in buildable for other in ((x + 1, y), (x, y + 1)) if other in buildable]
     sites = Counter(map(tuple, world.sql("SELECT floor(128 * lon)::INT, floor(128 * lat)::INT FROM sites")))
     patches = geometry.groups(buildable, links)
@@ -143,4 +147,5 @@ def test_patches_are_the_connected_cells_where_a_site_would_pass(rows, world):
     ]
     assert_same_rows(rows, expected)
     stored = world.store("buildable_patches").layer("buildable_cells").read().drop("slope_pct")
-    assert_same_rows(collected(stored), [(*cell, *name) for patch in patches for name in [min(patch)] for cell in patch])
+    named = {min(patch): patch for patch in patches}
+    assert_same_rows(collected(stored), [(*cell, *name) for name, patch in named.items() for cell in patch])

@@ -108,7 +108,8 @@ class _Speller:
             rank = self._ranks[node]
             found.append((runs[last] << 32 | rank)[rank >= 0])
         distinct = np.sort(pd.unique(np.concatenate(found)))
-        return pa.ListArray.from_arrays(np.searchsorted(distinct >> 32, np.arange(len(cuts))), distinct.astype(np.int32))
+        offsets = np.searchsorted(distinct >> 32, np.arange(len(cuts)))
+        return pa.ListArray.from_arrays(offsets, distinct.astype(np.int32))
 
 
 def _literal(value: object, data_type: str) -> Column:

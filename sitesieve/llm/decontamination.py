@@ -104,7 +104,7 @@ def _doc_seeds(batches: Iterator[pa.RecordBatch], length: int, bit_filter: Broad
         starts, seeds = _seeds(words, length)
         may_be_shared = bits[(seeds >> 6) & (len(bits) - 1)] >> (seeds & 63) & 1 == 1
         owners, seeds = np.unique([words.owners[starts[may_be_shared]], seeds[may_be_shared]], axis=1)
-        yield pa.record_batch({"row": rows["row"].take(owners), "seed": seeds})
+        yield pa.record_batch({"digest": rows["digest"].take(owners), "seed": seeds})
 
 
 def _bit_filter(seeds: DataFrame, seed_count: int) -> Broadcast:
@@ -118,7 +118,7 @@ def _bit_filter(seeds: DataFrame, seed_count: int) -> Broadcast:
 
 
 def _candidates(docs: DataFrame, items: DataFrame, length: int, min_coverage: float) -> DataFrame:
-    """Each ``row`` and ``item`` whose shared seeds span enough of the item. Tiles cannot cover more than those."""
+    """Each text's ``digest`` with each ``item`` that their shared seeds span enough of. Tiles cannot cover more."""
     schema = "item long, item_words long, start long, seed long"
     spanned = F.array_distinct(F.flatten(F.collect_list("span")))
     seeds, seed_count = counted(
@@ -134,11 +134,11 @@ def _candidates(docs: DataFrame, items: DataFrame, length: int, min_coverage: fl
     index = rated.join(granted, "item", "left").where("NOT is_stock OR granted IS NULL").drop("is_stock")
 
     sift = partial(_doc_seeds, length=length, bit_filter=_bit_filter(seeds, seed_count))
-    # Copies of a text have one `row`, so they are joined and tiled once.
-    found = checkpoint(docs.select("row", "text").mapInArrow(sift, "row binary, seed long").distinct())
-    shared = Lookup(index, ["seed"]).join(found, ["row"])
-    reach = shared.groupBy("row", "item", "item_words", "granted").agg(F.size(spanned).alias("spanned"))
-    return reach.where(F.expr("(spanned + coalesce(granted, 0)) / item_words") >= min_coverage).select("row", "item")
+    # Copies of a text have one digest, so they are joined and tiled once.
+    found = checkpoint(docs.select("digest", "text").mapInArrow(sift, "digest binary, seed long").distinct())
+    shared = Lookup(index, ["seed"]).join(found, ["digest"])
+    reach = shared.groupBy("digest", "item", "item_words", "granted").agg(F.size(spanned).alias("spanned"))
+    return reach.where(F.expr("(spanned + coalesce(granted, 0)) / item_words") >= min_coverage).select("digest", "item")
 
 
 def _tile(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
@@ -150,8 +150,8 @@ def _tile(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.Rec
             tilings.append(greedy_tiles(*np.split(tokens, words.counts[:1]), min_length))
             coverages.append(sum(length for _, _, length in tilings[-1]) / words.counts[1])
         yield pa.record_batch(
-            [rows["row"], rows["item_id"], pa.array(coverages), pa.array(tilings, pa.list_(_TILE))],
-            ["row", "item_id", "coverage", "tiles"],
+            [rows["digest"], rows["item_id"], pa.array(coverages), pa.array(tilings, pa.list_(_TILE))],
+            ["digest", "item_id", "coverage", "tiles"],
         )
 
 
@@ -170,17 +170,18 @@ def find_contamination(
     if min_tile_words < 1 or min_coverage <= 0:
         raise ValueError("the least tile length and the least coverage must be positive")
     items = with_unique_id(benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")), "item")
-    rows = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("row"))
+    rows = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("digest"))
     pairs = checkpoint(_candidates(rows, items, min_tile_words, min_coverage))
-    suspects = Lookup(pairs.select("row").distinct(), ["row"]).join(rows, ["doc_id"], "left_semi")
-    texts = suspects.select("row", "text").dropDuplicates(["row"])
+    suspects = Lookup(pairs.select("digest").distinct(), ["digest"]).join(rows, ["doc_id"], "left_semi")
+    texts = suspects.select("digest", "text").dropDuplicates(["digest"])
     item_texts = Lookup(items.withColumnRenamed("text", "item_text"), ["item"])
-    tiled = item_texts.join(pairs, ["row"]).join(texts, "row").mapInArrow(
-        partial(_tile, min_length=min_tile_words), f"row binary, item_id long, coverage double, tiles {_TILES_TYPE}"
+    tiled = item_texts.join(pairs, ["digest"]).join(texts, "digest").mapInArrow(
+        partial(_tile, min_length=min_tile_words), f"digest binary, item_id long, coverage double, tiles {_TILES_TYPE}"
     )
     best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id"))
-    leaks = tiled.where(F.col("coverage") >= min_coverage).groupBy("row").agg(best.alias("best"), F.count("*").alias("n"))
-    return Lookup(leaks, ["row"]).join(rows.drop("text"), ["doc_id"], "left").select(
+    covered = tiled.where(F.col("coverage") >= min_coverage)
+    leaks = covered.groupBy("digest").agg(best.alias("best"), F.count("*").alias("n"))
+    return Lookup(leaks, ["digest"]).join(rows.drop("text"), ["doc_id"], "left").select(
         "doc_id",
         F.isnotnull("n").alias("contaminated"),
         F.coalesce("n", F.lit(0)).alias("n_items"),

@@ -22,7 +22,7 @@ def _creative_commons(terms: str, category: str) -> list[Template]:
     return [
         Template(f"CC-{terms}-{version}", category, text)
         for version in ("3.0", "4.0")
-        for text in (f"Licensed under CC {terms} {version}.", f"Licensed under a Creative Commons {long_name} {version}")
+        for text in (f"Licensed under {name} {version}." for name in (f"CC {terms}", f"a Creative Commons {long_name}"))
     ]
 
 

@@ -28,7 +28,7 @@ from sitesieve.llm.texts import chunks
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 # The fast strategy with a target length stores literals raw. A saving then reflects the matches alone, where entropy
 # coding would make it depend on the rest of the block.
-_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 5, "hash_log": 13, "window_log": 17}
+_COMPRESSION = dict(strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=5, hash_log=13, window_log=17)
 _FINDINGS_TYPE = (
     "array<struct<license_id:string, category:string, start:int, end:int, reduction:double, similarity:double, "
     "missing:array<string>, added:array<string>>>"
@@ -140,7 +140,8 @@ class Scanner:
             return []
         places = list(_WORD.finditer(text))
         is_taken, findings = np.zeros(len(places), bool), []
-        for match in sorted(self._matches(wording(text)), key=lambda found: (found.start - found.end) * found.similarity):
+        matches = self._matches(wording(text))
+        for match in sorted(matches, key=lambda found: (found.start - found.end) * found.similarity):
             if not is_taken[match.start : match.end].any():
                 is_taken[match.start : match.end] = True
                 findings.append(match._replace(start=places[match.start].start(), end=places[match.end - 1].end()))
@@ -183,9 +184,11 @@ def scan_licenses(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(templates, cue_words, min_reduction, min_similarity)
         for rows, texts in chunks(batches):
-            yield pa.record_batch({"doc_id": rows["doc_id"], "findings": pa.array(map(scanner.scan, texts), findings_type)})
+            findings = pa.array(map(scanner.scan, texts), findings_type)
+            yield pa.record_batch({"doc_id": rows["doc_id"], "findings": findings})
 
-    scanned = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, f"doc_id long, findings {_FINDINGS_TYPE}")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    scanned = texts.mapInArrow(scan, f"doc_id long, findings {_FINDINGS_TYPE}")
     strictness = F.transform("findings", lambda finding: F.array_position(F.lit(list(CATEGORIES)), finding.category))
     strictest = F.get("findings", F.array_position(strictness, F.array_max(strictness)).cast("int") - 1)
     return scanned.select(

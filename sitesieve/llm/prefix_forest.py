@@ -65,7 +65,7 @@ class Forest:
         return starts, np.searchsorted(self._sorted, lowest + width) - starts
 
     def candidates(self, strings: np.ndarray, effort: int) -> list[np.ndarray]:
-        """For each query, the rows under the deepest level at which all its subtrees together have ``effort`` entries."""
+        """For each query, the rows under the deepest level at which its subtrees together have ``effort`` entries."""
         after = np.searchsorted(self._sorted, strings)
         neighbours = (self._sorted.take(place, mode="clip") for place in (after - 1, after))
         depth = np.max([self.common_prefix(strings, neighbour) for neighbour in neighbours], axis=(0, 2))
@@ -90,7 +90,9 @@ def _matrix(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), matrix
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, dimensions: int, count: int, trees: int, effort: int | None) -> pa.Table:
+def _search_shard(
+    block: pa.Table, shard: pa.Table, dimensions: int, count: int, trees: int, effort: int | None
+) -> pa.Table:
     """Each query's best rows. Without an effort they are exact, and come with the effort that would find them."""
     matches = [[np.zeros(0, kind) for kind in _MATCH_COLUMNS.values()]]
     if len(block) and len(shard):
@@ -119,7 +121,8 @@ class _Vectors(NamedTuple):
     def usable(cls, rows: DataFrame) -> _Vectors:
         is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
         has_direction = F.exists("embedding", lambda value: value != 0)
-        valid = rows.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id") & is_finite & has_direction)
+        named = rows.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
+        valid = named.where(is_finite & has_direction)
         return cls.stored(first_rows(valid, ["vec_id"], ["embedding"]))
 
     @classmethod

@@ -41,7 +41,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     """
     hashed = per_text(lambda texts: pa.array([fingerprint(text, shingle_words) for text in texts], pa.int64()), "long")
     rows = checkpoint(docs.select("doc_id", hashed.alias("fingerprint")))
-    distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))
+    copies = rows.groupBy("fingerprint")
+    distinct = checkpoint(copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))
     labels = connected_components(near_pairs(distinct, max_bits, tree_size))
     groups = (
         with_component(distinct, "fingerprint", labels)

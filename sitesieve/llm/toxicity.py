@@ -30,7 +30,7 @@ from sitesieve.runtime import checkpoint, measured
 NEUTRAL = 0
 _STEM_LENGTHS = (7, 6, 5, 4)
 _DISCOUNT = 0.75
-# Toxic text favours a form if it uses it this many times as often, and after at least one distinct word per so many uses.
+# Toxic text favours a form if it uses it this many times as often, and not mostly after the same few words.
 _LEAST_RATIO = 5
 _MOST_USES_PER_CONTEXT = 8
 _CONTEXT_BITS = 64
@@ -118,7 +118,8 @@ def _pair_counts(examples: DataFrame, vocabulary: pd.Index) -> DataFrame:
         for rows, texts in chunks(batches):
             words = Words(texts)
             symbols = _symbols(words, vocabulary)
-            cells = np.ravel_multi_index((rows["label"].to_numpy()[words.owners], words.previous(symbols), symbols), shape)
+            labels = rows["label"].to_numpy()[words.owners]
+            cells = np.ravel_multi_index((labels, words.previous(symbols), symbols), shape)
             cells, uses = np.unique(cells, return_counts=True)
             yield pa.record_batch([*np.unravel_index(cells, shape), uses], ["label", "context", "symbol", "uses"])
 

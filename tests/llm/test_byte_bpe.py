@@ -1,9 +1,9 @@
 """Byte-level BPE against tiktoken, and its round trip."""
 
-import hashlib
 import random
 import string
 import struct
+from hashlib import sha256
 
 import pytest
 import tiktoken
@@ -46,7 +46,8 @@ def test_odd_and_random_texts(spark, name):
 
 def test_very_long_texts_and_words_with_a_dictionary_that_keeps_filling_up(spark, vocabulary):
     unbroken = "".join(random.Random(2).choices(string.ascii_letters, k=30_000))
-    texts = [prose(seed, 60_000) for seed in range(5)] + [unbroken, "a" * 30_001, "=" * 9_999, " " * 20_000, "ha" * 9_000]
+    runs = ["a" * 1_000_001, "=" * 9_999, " " * 20_000, "ha" * 9_000]
+    texts = [*(prose(seed, 60_000) for seed in range(5)), unbroken, *runs]
     assert_round_trip(spark, vocabulary, texts, dictionary_words=100)
 
 
@@ -81,7 +82,8 @@ def test_a_vocabulary_that_merging_cannot_produce_is_refused(pieces):
 def test_the_job_digests_the_ids_and_the_decoded_text(spark, vocabulary):
     texts = [row["text"] for row in in_order(jobs.read_corpus_table(spark, samples("sf0.001"), "documents"))]
     expected = [
-        (len(ids), hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
+        (len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), sha256(text.encode()).hexdigest())
         for text, ids in zip(texts, library_ids(vocabulary, texts))
     ]
-    assert [tuple(row.values())[1:] for row in in_order(jobs.byte_bpe_round_trip(spark, samples("sf0.001")))] == expected
+    rows = in_order(jobs.byte_bpe_round_trip(spark, samples("sf0.001")))
+    assert [tuple(row.values())[1:] for row in rows] == expected

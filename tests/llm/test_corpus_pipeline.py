@@ -37,7 +37,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(either_way, tmp_path)
 
     remaining = sorted([*texts, 3])
     for stage, planted in PLANTED.items():
-        remaining = [key for key in (sorted(set(remaining)) if stage == "near_duplicates" else remaining) if key not in planted]
+        remaining = [key for key in remaining if key not in planted]
+        if stage == "near_duplicates":
+            remaining.remove(3)
         kept = either_way.read.parquet(str(tmp_path / "out" / stage))
         assert kept.dtypes == docs.dtypes
         assert [(row["doc_id"], row["text"]) for row in in_order(kept)] == [(key, texts[key]) for key in remaining]

@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sitesieve.llm import jobs
 from sitesieve.llm.language import LanguageModel, with_language
@@ -26,7 +25,8 @@ def identified(spark, model, texts):
 @pytest.fixture(scope="module")
 def model(shuffling):
     examples = [(language, prose(seed, 150, language)) for language in ("aa", "bb") for seed in range(30)]
-    return fitted(shuffling, [*examples, ("aa", None), ("zz", "123"), (None, prose(0, 150, "cc"))], rows_per_language=20)
+    unusable = [("aa", None), ("zz", "123"), (None, prose(0, 150, "cc"))]
+    return fitted(shuffling, examples + unusable, rows_per_language=20)
 
 
 def test_held_out_documents_get_their_language(spark):

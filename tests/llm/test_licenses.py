@@ -74,7 +74,8 @@ def test_notices_are_found_all_along_a_long_run_of_cue_words(scanner):
 
 
 def test_the_most_restrictive_licence_names_the_document_and_odd_rows_have_none(spark):
-    several = f"Released under the MIT License. {prose(4, 150_000)} Licensed under CC BY-ND 3.0. Licensed under CC BY-NC 4.0"
+    notices = ["Released under the MIT License.", "Licensed under CC BY-ND 3.0.", "Licensed under CC BY-NC 4.0"]
+    several = f" {prose(4, 75_000)} ".join(notices)
     rows = in_order(scan_licenses(with_repeated_and_unnamed(documents(spark, [several, *ODD_TEXTS]), 0)))
     named = ("CC-BY-ND-3.0", "restricted", ["MIT", "CC-BY-ND-3.0", "CC-BY-NC-4.0"])
     found = [(row["license"], row["category"], row["licenses"]) for row in rows]

@@ -28,7 +28,8 @@ def recall(rows, vectors, query_ids, count):
     assert [row[:2] for row in rows] == [(query, rank) for query in query_ids for rank in range(1, count + 1)]
     for at, scores in enumerate(products):
         found = rows[at * count : (at + 1) * count]
-        assert [row.score for row in found] == pytest.approx(sorted(scores[[row.vec_id for row in found]])[::-1], rel=1e-12)
+        exact = sorted(scores[[row.vec_id for row in found]], reverse=True)
+        assert [row.score for row in found] == pytest.approx(exact, rel=1e-12)
         hits += len({row.vec_id for row in found} & set(np.argsort(-scores)[:count]))
     return hits / len(rows)
 

@@ -20,7 +20,8 @@ def labelled(spark, qualities):
 def priors(spark, sites):
     """The priors of the last document of each site, given the text scores in each."""
     rows = [(*site.split("/"), float(score)) for site, scores in sites.items() for score in scores]
-    judged = spark.createDataFrame([(key, *row) for key, row in enumerate(rows)], ["doc_id", "host", "path", "text_score"])
+    numbered = [(key, *row) for key, row in enumerate(rows)]
+    judged = spark.createDataFrame(numbered, ["doc_id", "host", "path", "text_score"])
     return {f"{row['host']}/{row['path']}": row for row in in_order(with_site_priors(judged))}
 
 
@@ -85,4 +86,5 @@ def test_without_examples_of_both_kinds_only_blank_texts_go(spark, qualities):
 
 
 def test_no_documents(spark):
-    assert score_quality(documents(spark, []).withColumn("source", F.lit("site")), labelled(spark, [0, 1])).collect() == []
+    docs = documents(spark, []).withColumn("source", F.lit("site"))
+    assert score_quality(docs, labelled(spark, [0, 1])).collect() == []

@@ -39,7 +39,8 @@ def crowd(seed, count):
     """Distinct signed fingerprints, each a few bits from one of two centres."""
     draw = random.Random(seed)
     centres, unsteady = [draw.getrandbits(64), 0], [1 << bit for bit in (63, *draw.sample(range(63), 24))]
-    return sorted({(draw.choice(centres) ^ sum(draw.sample(unsteady, draw.randrange(6)))) - 2**63 for _ in range(count)})
+    flips = [sum(draw.sample(unsteady, draw.randrange(6))) for _ in range(count)]
+    return sorted({(centres[at % 2] ^ flipped) - 2**63 for at, flipped in enumerate(flips)})
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 4])
@@ -92,4 +93,5 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
 def test_the_job_writes_fingerprints_in_hexadecimal(spark):
     texts = [row["text"] for row in in_order(jobs.read_corpus_table(spark, samples("sf0.001"), "documents"))]
     rows = in_order(jobs.near_duplicate_groups(spark, samples("sf0.001")))
-    assert [tuple(row.values())[1:] for row in rows] == [(f"{value:016x}", *rest) for value, *rest in plain_groups(texts)]
+    expected = [(f"{value:016x}", *rest) for value, *rest in plain_groups(texts)]
+    assert [tuple(row.values())[1:] for row in rows] == expected

@@ -43,7 +43,8 @@ def test_the_held_out_third_follows_the_checksum_of_the_id(spark):
 
 def test_null_and_contradictory_labels_are_ignored(spark):
     rows = [(1, 1), (1, 1), (2, 0), (2, None), (3, 0), (3, 1), (4, None), (5, 7), (None, 1)]
-    assert sorted(binary_labels(spark.createDataFrame(rows, "doc_id long, good int"), "good").collect()) == [(1, 1), (2, 0)]
+    labels = binary_labels(spark.createDataFrame(rows, "doc_id long, good int"), "good")
+    assert sorted(labels.collect()) == [(1, 1), (2, 0)]
 
 
 def test_a_sample_keeps_small_classes_whole_and_ignores_partitioning(either_way):

@@ -85,7 +85,8 @@ def test_the_models_are_distributions_that_follow_the_formula(spark, max_pairs):
     def by_formula(label, context, symbol):
         shared = smoothed(Counter(key[2] for key in counts), symbol, 1 / 4)
         own = smoothed(Counter(key[2] for key in counts if key[0] == label), symbol, shared)
-        return smoothed(Counter({key[2]: uses for key, uses in counts.items() if key[:2] == (label, context)}), symbol, own)
+        followers = Counter({key[2]: uses for key, uses in counts.items() if key[:2] == (label, context)})
+        return smoothed(followers, symbol, own)
 
     for label, context in itertools.product(range(2), range(4)):
         found = models.probability(label, np.full(4, context), np.arange(4))

@@ -48,7 +48,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group, in one row. Texts without words form a group too."""
     groups = near_duplicates(spread(docs, "doc_id"))
-    per_id = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.expr("any(doc_id = component_id)").alias("stays"))
+    stays = F.expr("any(doc_id = component_id)").alias("stays")
+    per_id = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), stays)
     exceptions = Lookup(per_id.where("rows > 1 OR NOT stays"), ["doc_id"], repeated=F.count_if("stays"))
     kept = _without(docs, exceptions.rows)
     if not exceptions.measures["repeated"]:

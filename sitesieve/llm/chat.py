@@ -98,23 +98,23 @@ class ChatTemplate:
 def _with_states(turns: DataFrame) -> DataFrame:
     """Add each turn's ``position`` from 0, the machine's ``state`` before it, and whether it ``is_last``."""
     order = [F.isnull("turn"), "turn", "role", "text"]
-    keyed = turns.withColumn("stretch", F.expr(f"turn div {_STRETCH_TURNS}"))
-    across = Window.partitionBy("conversation").orderBy(F.asc_nulls_last("part"))
+    # As one struct, the key matches its nulls, and the join and the window share one shuffle of the texts.
+    stretch = F.struct("conv_id", F.expr(f"turn div {_STRETCH_TURNS}").alias("number"))
+    keyed = turns.withColumn("stretch", stretch)
+    across = Window.partitionBy("stretch.conv_id").orderBy(F.asc_nulls_last("stretch.number"))
     entries = (
-        keyed.groupBy(F.col("conv_id").alias("conversation"), F.col("stretch").alias("part"))
+        keyed.groupBy("stretch")
         .agg(F.count("*").alias("turns"), F.max(F.struct(*order[:3]))["role"].alias("exit_state"))
         .select(
-            "conversation",
-            "part",
+            "stretch",
             F.lag("exit_state").over(across).alias("entry_state"),
             (F.sum("turns").over(across) - F.col("turns")).alias("turns_before"),
             F.when(F.isnull(F.lead("turns").over(across)), F.col("turns")).alias("last_number"),
         )
     )
-    same_stretch = F.col("conv_id").eqNullSafe(F.col("conversation")) & F.col("stretch").eqNullSafe(F.col("part"))
-    within = Window.partitionBy("conv_id", "stretch").orderBy(*order)
+    within = Window.partitionBy("stretch").orderBy(*order)
     number = F.row_number().over(within)
-    return keyed.join(entries, same_stretch).select(
+    return keyed.join(entries, "stretch").select(
         *turns.columns,
         (F.col("turns_before") + number - 1).alias("position"),
         F.coalesce(F.lag("role").over(within), "entry_state").alias("state"),
@@ -160,7 +160,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         _with_states(filled)
         .withColumn("problem", _problem(template))
         .select("conv_id", "position", "role", "problem", F.posexplode(emitted))
-        .select("conv_id", (F.col("position") * len(segments) + F.col("pos")).alias("segment"), "role", "col.*", "problem")
+        .select("conv_id", F.expr(f"position * {len(segments)} + pos AS segment"), "role", "col.*", "problem")
     )
 
 

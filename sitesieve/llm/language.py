@@ -69,21 +69,25 @@ class _Vectors(NamedTuple):
         return np.array([self.values[row] @ centroids.take(self.grams[row], axis=0) for row in rows])
 
 
-def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
-    """The smoothed IDF of every dimension over all rows. A task sends one count per dimension, and one of its rows."""
+def _inverse_document_frequencies(docs: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """The smoothed IDF of every dimension over all rows, given how many each language has.
+
+    Every language weighs the same. Otherwise the n-grams of the most common one would count least, and it would
+    lose each text that quotes another.
+    """
+    total = sum(sizes.values())
+    weight_of = {language: total / (len(sizes) * size) for language, size in sizes.items()}
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_DIMENSIONS + 1, np.int64)
-        for _, texts in chunks(batches):
-            counts[:-1] += np.bincount(_Vectors.count(texts).grams, minlength=_DIMENSIONS)
-            counts[-1] += len(texts)
-        yield pa.record_batch({"gram": np.flatnonzero(counts), "docs": counts[counts > 0]})
+        sums = np.zeros(_DIMENSIONS)
+        for rows, texts in chunks(batches):
+            vectors, weights = _Vectors.count(texts), np.array([weight_of[name] for name in rows["lang"].to_pylist()])
+            sums += np.bincount(vectors.grams, weights[vectors.owners()], _DIMENSIONS)
+        yield pa.record_batch({"gram": np.flatnonzero(sums), "docs": sums[sums > 0]})
 
-    tallies = docs.select("text").mapInArrow(tally, "gram long, docs long")
-    found = tallies.groupBy("gram").agg(F.sum("docs").alias("docs")).toArrow()
-    totals = np.zeros(_DIMENSIONS + 1)
-    totals[found["gram"].to_numpy()] = found["docs"].to_numpy()
-    return (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
+    tallies = docs.select("lang", "text").mapInArrow(tally, "gram long, docs double")
+    grams, sums = map(np.array, tallies.groupBy("gram").agg(F.sum("docs")).toArrow().columns)
+    return (1 + np.log((1 + total) / (1 + np.bincount(grams, sums, _DIMENSIONS)))).astype(np.float32)
 
 
 def _cluster(vectors: _Vectors, count: int) -> np.ndarray:
@@ -133,11 +137,13 @@ class LanguageModel(NamedTuple):
         of them; a repeated id is one example, and a text without letters is none.
         """
         labelled = docs.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
+        most_languages = MAX_CENTROIDS // centroids_per_language
+        sizes = dict(labelled.groupBy("lang").count().take(most_languages + 1))
+        if len(sizes) > most_languages:
+            raise ValueError(f"over {most_languages} languages would need over {MAX_CENTROIDS} centroids")
+        idf = _inverse_document_frequencies(labelled, sizes)
         chosen = sample_per_class(labelled.select("doc_id", "lang").distinct(), "lang", rows_per_language)
-        sample = Lookup(chosen, ["doc_id", "lang"], languages=F.approx_count_distinct("lang"))
-        if sample.measures["languages"] * centroids_per_language > MAX_CENTROIDS:
-            raise ValueError(f"about {sample.measures['languages']} languages need over {MAX_CENTROIDS} centroids")
-        idf = _inverse_document_frequencies(labelled)
+        sample = Lookup(chosen, ["doc_id", "lang"])
         found = _centroids(sample.join(labelled, ["text"]), idf, centroids_per_language)
         centroids = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, _DIMENSIONS)
         return cls(idf, np.ascontiguousarray(centroids.T), found["lang"].to_pylist())

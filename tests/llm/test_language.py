@@ -67,12 +67,13 @@ def test_the_score_is_the_cosine_of_tf_idf_vectors_and_ties_go_to_the_first_lang
         return Counter(word[at : at + size] for word in padded for size in (2, 3) for at in range(len(word) - size + 1))
 
     def vector(text):
-        idf = {gram: 1 + math.log(5 / (1 + sum(gram in grams(other) for other in corpus))) for gram in grams(text)}
+        # There are four rows, as the first is repeated, and each of the three languages weighs a third of them.
+        users = {gram: sum(gram in grams(other) for _, other in examples) for gram in grams(text)}
+        idf = {gram: 1 + math.log(5 / (1 + 4 / 3 * languages)) for gram, languages in users.items()}
         weights = {gram: (1 + math.log(count)) * idf[gram] for gram, count in grams(text).items()}
         return {gram: weight / math.hypot(*weights.values()) for gram, weight in weights.items()}
 
     examples = [("z", "other words"), ("y", "banana band"), ("x", "banana band")]
-    corpus = ["other words", *(text for _, text in examples)]
     [found] = identified(spark, fitted(spark, examples), ["A bandana, or 2 BANANAS"])
     cosine = sum(weight * vector("banana band").get(gram, 0) for gram, weight in vector("a bandana or bananas").items())
     assert (found["lang_pred"], found["score"]) == ("x", pytest.approx(cosine, abs=1e-6))

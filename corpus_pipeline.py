@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from sitesieve.llm import byte_bpe
 from sitesieve.llm.decontamination import find_contamination
-from sitesieve.llm.jobs import BYTE_VOCABULARY, read_corpus_table, vocabulary_path
+from sitesieve.llm.jobs import BYTE_VOCABULARY, dealt_out, read_corpus_table, vocabulary_path
 from sitesieve.llm.language import LanguageModel, with_language
 from sitesieve.llm.quality import score_quality
 from sitesieve.llm.simhash import near_duplicates
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import first_rows
-from sitesieve.runtime import new_output_folder, spread
+from sitesieve.runtime import new_output_folder
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and the whole row as ``doc``, where no working column can clash with its names."""
-    return spread(docs, "doc_id").select("doc_id", "text", F.struct("*").alias("doc"))
+    return dealt_out(docs).select("doc_id", "text", F.struct("*").alias("doc"))
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -35,19 +35,19 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null and blank texts."""
-    verdicts = score_quality(spread(docs, "doc_id"), read_corpus_table(spark, sf_dir, "labels"))
+    verdicts = score_quality(dealt_out(docs), read_corpus_table(spark, sf_dir, "labels"))
     return _without(docs, verdicts.where("NOT keep"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those far from every language in ``lang``. A null ``lang`` is no reason to go."""
-    model = LanguageModel.fit(spread(docs, "doc_id"))
+    model = LanguageModel.fit(dealt_out(docs))
     return with_language(_boxed(docs), model).where("doc_id IS NOT NULL AND NOT language.rejected").select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group, in one row. Texts without words form a group too."""
-    groups = near_duplicates(spread(docs, "doc_id"))
+    groups = near_duplicates(dealt_out(docs))
     stays = F.expr("any(doc_id = component_id)").alias("stays")
     per_id = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), stays)
     exceptions = Lookup(per_id.where("rows > 1 OR NOT stays"), ["doc_id"], repeated=F.count_if("stays"))
@@ -60,14 +60,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half of a benchmark item or more. Null and empty texts hold none."""
-    verdicts = find_contamination(spread(docs, "doc_id"), read_corpus_table(spark, sf_dir, "benchmark"))
+    verdicts = find_contamination(dealt_out(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _without(docs, verdicts.where("contaminated"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``doc_id``, ``token_ids`` and ``n_tokens``, and the digest of what the ids decode to."""
     vocabulary = byte_bpe.Vocabulary.read(vocabulary_path(BYTE_VOCABULARY))
-    return byte_bpe.encode(spread(docs, "doc_id"), vocabulary).withColumns(
+    return byte_bpe.encode(dealt_out(docs), vocabulary).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
             "decoded_sha256": F.sha2(byte_bpe.decode("token_ids", vocabulary), 256),

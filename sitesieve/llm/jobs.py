@@ -22,6 +22,7 @@ from sitesieve.runtime import spread
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -42,8 +43,19 @@ def vocabulary_path(name: str) -> Path:
     return Path(os.environ.get("TOKENIZER_DIR", ""), name)
 
 
+def dealt_out(docs: DataFrame) -> DataFrame:
+    """A scan of documents that keeps all cores busy and reaches Python in small batches.
+
+    Spark's default batch holds tens of megabytes of text, and both the JVM's native buffers and every Python worker
+    keep several times their largest batch. So the session gets a lower limit, unless it has set one of its own.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, "2m")
+    return spread(docs, "doc_id")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+    return dealt_out(read_corpus_table(spark, data_dir, "documents"))
 
 
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

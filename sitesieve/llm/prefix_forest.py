@@ -143,7 +143,9 @@ def _search(queries: _Vectors, vectors: _Vectors, search: Callable, count: int,
         return copied.select(task.alias("task"), F.col("vec_id").alias("vec_id"), F.col("embedding").alias("embedding"))
 
     sides = dealt(queries, "block", blocks, "shard", shards), dealt(vectors, "shard", shards, "block", blocks)
-    left, right = (side.repartition(min(blocks * shards, 64 * cores), "task").groupBy("task") for side in sides)
+    # With more partitions than searches, few of them are hashed into the same task.
+    width = min(4 * blocks * shards, 64 * cores)
+    left, right = (side.repartition(width, "task").groupBy("task") for side in sides)
     found = left.cogroup(right).applyInArrow(lambda block, shard: search(block, shard), _MATCH_SCHEMA)
     return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count)
 

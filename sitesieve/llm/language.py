@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.llm.learning import sample_per_class
-from sitesieve.llm.texts import Characters, chunks, offsets_of, per_text
+from sitesieve.llm.texts import Characters, broadcast, chunks, offsets_of, per_text
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import first_rows
 
@@ -169,7 +169,7 @@ def with_language(
     A text that is null or has no letter is ``und`` with score 0, and is rejected. A model that knows no language
     calls every text ``und`` and rejects no others.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model, *model.best_cosines()))
+    shared = broadcast(docs.sparkSession, (model, *model.best_cosines()))
 
     def identify(texts: list[str]) -> pa.Array:
         known, sizes, best_cosines = shared.value

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A chunk's working arrays stay in the processor's cache. A longer text is a chunk of its own, and is never cut.
@@ -49,6 +51,19 @@ def per_text(function: Callable[[list[str]], pa.Array], result_type: str, text:
     return F.arrow_udf(apply, result_type)(text)
 
 
+class _WithItsCode:
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to every Python worker once. Its classes go with it, so workers need no package."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of several consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

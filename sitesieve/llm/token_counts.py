@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sitesieve.llm.texts import offsets_of, per_text
+from sitesieve.llm.texts import broadcast, offsets_of, per_text
 
 _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _MEMO_ENTRIES = 500_000
@@ -118,7 +118,7 @@ def with_prefix_counts(docs: DataFrame, counter: PrefixCounter, name: str = "pre
     A null or empty text has ``[0]``. Rows are independent and keep their columns; one called ``name`` is replaced.
     Store the result to answer the questions below for any budget, without the vocabulary.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counter)
+    shared = broadcast(docs.sparkSession, counter)
     return docs.withColumn(name, per_text(lambda texts: shared.value.tables(texts), "array<int>"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.llm.learning import Logistic, binary_labels, sample_per_class
-from sitesieve.llm.texts import Words, chunks, per_text
+from sitesieve.llm.texts import Words, broadcast, chunks, per_text
 from sitesieve.operators.lookup import Lookup
 from sitesieve.runtime import checkpoint, measured
 
@@ -221,7 +221,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity")
     Its ``score`` is the probability that the text is toxic, and ``margin`` the difference of log-likelihoods per
     word behind it. A null or empty text scores as one of neutral words does.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs.sparkSession, model)
 
     def rate(texts: list[str]) -> pa.Array:
         margins = shared.value.margins(texts)

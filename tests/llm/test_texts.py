@@ -1,6 +1,8 @@
 """Chunks, words, hashes, folds and samples."""
 
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sitesieve.llm.learning import Logistic, binary_labels, is_held_out, sample_per_class
-from sitesieve.llm.texts import CHUNK_BYTES, CHUNK_ROWS, Words, chunks
+from sitesieve.llm.texts import CHUNK_BYTES, CHUNK_ROWS, Words, broadcast, chunks
 
 
 def test_chunks_are_bounded_but_never_cut_a_text():
@@ -36,6 +38,12 @@ def test_each_character_of_an_unspaced_script_is_a_word():
     assert Words(["ab日本cd"]).spellings() == ["ab", "日", "本", "cd"]
 
 
+def test_a_broadcast_model_works_where_the_package_is_not_installed(spark):
+    shared = broadcast(spark, Logistic(np.zeros(1), 0.0))
+    script = f"import pickle; print(pickle.load(open({shared._path!r}, 'rb')).probability([[1.0]]))"
+    assert subprocess.run([sys.executable, "-I", "-c", script], capture_output=True, text=True).stdout == "[0.5]\n"
+
+
 def test_the_held_out_third_follows_the_checksum_of_the_id(spark):
     found = spark.range(-20, 20).select("id", is_held_out("id")).collect()
     assert found == [(key, zlib.crc32(str(key).encode()) % 3 == 1) for key in range(-20, 20)]

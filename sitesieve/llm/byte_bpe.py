@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.llm.texts import chunks, offsets_of
+from sitesieve.llm.texts import chunks, offsets_of, releasing
 
 # The words of the GPT-2 vocabularies: contractions, letters, digits or other signs after an optional space, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -161,6 +161,14 @@ def _split(
         )
 
 
+def _written(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The buffer, or a larger one if need be, with the values from ``start`` on."""
+    end = start + len(values)
+    buffer = buffer if end <= len(buffer) else np.resize(buffer, 2 * end)
+    buffer[start:end] = values
+    return buffer
+
+
 def _assemble(batches: Iterator[pa.RecordBatch], byte_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Follow the dictionary of ``_split``, now with ids for its words, and write out each text's ids."""
     ids, offsets = np.zeros(0, np.int32), np.zeros(1, np.int32)
@@ -169,9 +177,9 @@ def _assemble(batches: Iterator[pa.RecordBatch], byte_ids: np.ndarray) -> Iterat
         symbols = np.frombuffer("".join(runs.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.int32)
         new_ids = np.where(symbols < _FIRST_SYMBOL, byte_ids[symbols % 256], symbols - _FIRST_SYMBOL)
         new_offsets = offsets_of(pc.utf8_length(runs))[np.frombuffer(chunk["word_offsets"].as_buffer(), np.int64)]
-        ids = np.concatenate([ids[: offsets[known]], new_ids], dtype=np.int32)
-        offsets = np.concatenate([offsets[:known], offsets[known] + new_offsets], dtype=np.int32)
-        spelt = pa.ListArray.from_arrays(offsets, ids).take(np.frombuffer(chunk["words"].as_py(), np.int32))
+        ids, offsets = _written(ids, offsets[known], new_ids), _written(offsets, known, offsets[known] + new_offsets)
+        dictionary = pa.ListArray.from_arrays(offsets[: known + len(new_offsets)], ids)
+        spelt = dictionary.take(np.frombuffer(chunk["words"].as_py(), np.int32))
         doc_offsets = spelt.offsets.to_numpy()[np.frombuffer(chunk["doc_offsets"].as_buffer(), np.int64)]
         token_ids = pa.ListArray.from_arrays(doc_offsets, spelt.values)
         yield pa.record_batch({"doc_id": chunk["doc_ids"].values, "token_ids": token_ids})
@@ -189,10 +197,10 @@ def encode(
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern may not have capturing groups")
     split = partial(_split, pattern=pattern, speller=_Speller(vocabulary), dictionary_words=dictionary_words)
-    words = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, _CHUNK_SCHEMA)
+    words = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(releasing(split), _CHUNK_SCHEMA)
     merged = words.withColumn("runs", F.transform("runs", lambda run: _fold_merges(run, _rank_map(vocabulary))))
     assemble = partial(_assemble, byte_ids=np.array(vocabulary.byte_ids))
-    return merged.mapInArrow(assemble, "doc_id long, token_ids array<int>")
+    return merged.mapInArrow(releasing(assemble), "doc_id long, token_ids array<int>")
 
 
 def concatenate(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:

@@ -22,7 +22,12 @@ from sitesieve.runtime import spread
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Spark's default batches suit narrow rows. With whole documents they hold tens of megabytes, several times over.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -44,13 +49,11 @@ def vocabulary_path(name: str) -> Path:
 
 
 def dealt_out(docs: DataFrame) -> DataFrame:
-    """A scan of documents that keeps all cores busy and reaches Python in small batches.
-
-    Spark's default batch holds tens of megabytes of text, and both the JVM's native buffers and every Python worker
-    keep several times their largest batch. So the session gets a lower limit, unless it has set one of its own.
-    """
-    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, "2m")
+    """A scan of documents that keeps all cores busy. The session gets small batches, unless it has set their size."""
+    settings = docs.sparkSession.conf
+    for name, value in _SMALL_BATCHES.items():
+        if settings.get(name, None) is None:
+            settings.set(name, value)
     return spread(docs, "doc_id")
 
 

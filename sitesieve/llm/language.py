@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.llm.learning import sample_per_class
-from sitesieve.llm.texts import Characters, broadcast, chunks, offsets_of, per_text
+from sitesieve.llm.texts import Characters, broadcast, chunks, offsets_of, per_text, release_memory
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import first_rows
 
@@ -114,6 +114,7 @@ def _centroids(examples: DataFrame, idf: np.ndarray, count: int) -> pa.Table:
         grams, values = (column.combine_chunks() for column in language.sort_by("doc_id").select(["grams", "values"]))
         vectors = _Vectors(offsets_of(grams.value_lengths()), grams.flatten().to_numpy(), values.flatten().to_numpy())
         found = _cluster(vectors, count)
+        release_memory()
         return pa.table({"lang": language["lang"][: len(found)], "centroid": list(found)})
 
     vector = per_text(vectorise, "struct<grams:array<int>, values:array<float>>").alias("vector")

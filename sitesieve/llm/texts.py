@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
@@ -38,6 +40,24 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     for batch in batches:
         for rows, texts in _slices(batch["text"]):
             yield batch[rows], texts
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise idle at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
+def releasing(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A step over the batches of a task, followed by ``release_memory``."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from step(batches)
+        release_memory()
+
+    return run
 
 
 def per_text(function: Callable[[list[str]], pa.Array], result_type: str, text: Column | str = "text") -> Column:
@@ -47,6 +67,7 @@ def per_text(function: Callable[[list[str]], pa.Array], result_type: str, text:
         for batch in batches:
             for _, texts in _slices(batch):
                 yield function(texts)
+        release_memory()
 
     return F.arrow_udf(apply, result_type)(text)
 

@@ -49,6 +49,12 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
         metafunc.parametrize("world", metafunc.config.getoption("worlds").split(","), indirect=True, scope="session")
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Run the other tests first, while the worlds' jobs are under way."""
+    items.sort(key=lambda item: "world" in item.fixturenames)
+
+
 @pytest.fixture(scope="session", autouse=True)
 def earlier_plans() -> Iterator[None]:
     """Lets a job's result show the plans behind its checkpoints and writes, and not only the last one."""
@@ -76,18 +82,30 @@ def either_way(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+def _build_world(name: str, request: pytest.FixtureRequest, scratch: Path) -> World:
+    if name == "awkward":
+        folder = write_tables(scratch / "tables", **awkward.tables())
+        return World(request.getfixturevalue("shuffling"), folder, scratch)
+    folder = write_tables(scratch / "tables") if name == "empty" else sample_folder(name)
+    return World(request.getfixturevalue("spark"), folder, scratch)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def worlds(request, earlier_plans, tmp_path_factory) -> Iterator[dict[str, World]]:
+    """The worlds of the selected tests. The jobs that those need run in the background from the start."""
+    items = request.session.items
+    names = dict.fromkeys(item.callspec.params["world"] for item in items if "world" in item.fixturenames)
+    found = {name: _build_world(name, request, tmp_path_factory.mktemp("world")) for name in names}
+    pool = ThreadPoolExecutor(4)
+    for each in found.values():
+        each.start([mark.args[0] for item in items for mark in item.iter_markers("job")], pool)
+    yield found
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
-def world(request, spark, shuffling, tmp_path_factory) -> Iterator[World]:
-    """A world in which all jobs that the selected tests need are already under way, several at a time."""
-    scratch = tmp_path_factory.mktemp("world")
-    if request.param == "awkward":
-        found = World(shuffling, write_tables(scratch / "tables", **awkward.tables()), scratch)
-    elif request.param == "empty":
-        found = World(spark, write_tables(scratch / "tables"), scratch)
-    else:
-        found = World(spark, sample_folder(request.param), scratch)
-    with found.running([mark.args[0] for item in request.session.items for mark in item.iter_markers("job")]):
-        yield found
+def world(request: pytest.FixtureRequest, worlds: dict[str, World]) -> World:
+    return worlds[request.param]
 
 
 @pytest.fixture

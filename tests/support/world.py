@@ -6,9 +6,8 @@ import math
 import os
 import uuid
 from collections import namedtuple
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from inspect import signature
 from pathlib import Path
 from typing import NamedTuple
@@ -143,13 +142,9 @@ class World:
     def store(self, job: str) -> Store:
         return Store(self.spark, str(self._scratch / job))
 
-    @contextmanager
-    def running(self, names: Sequence[str]) -> Iterator[None]:
+    def start(self, names: Sequence[str], pool: ThreadPoolExecutor) -> None:
         """Run jobs in the background. Most of a small job's time is planning, which uses one core."""
-        pool = ThreadPoolExecutor(5)
         self._started = {name: pool.submit(self._run_in_thread, name) for name in dict.fromkeys(names)}
-        yield
-        pool.shutdown(cancel_futures=True)
 
     def _run_in_thread(self, job: str) -> Result:
         self.spark._jvm.SparkSession.setActiveSession(self.spark._jsparkSession)

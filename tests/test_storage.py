@@ -127,7 +127,7 @@ def written_folder(folder, files):
 
 
 def test_attributes_survive_whatever_they_are_called(spark, tmp_path, monkeypatch):
-    names = ["STATUS", "GEOM", "OUTLINE", "GID", "SRID", "VALUES", "A.B", "_KEY0", "Twice", "TWICE", "TOO_MANY"]
+    names = ["STATUS", "GEOM", "OUTLINE", "GID", "SRID", "VALUES", "A.B", "_KEY0", "Twice", "TWICE", "X", "TOO_MANY"]
     monkeypatch.setattr(shapefile, "TYPED_ATTRIBUTES", len(names) - 1)
     table = shapefiles.dbf_bytes([{name: name for name in names}], [(name, "C", 10) for name in names])
     files = shapefiles.file_set("one", [({}, [box(25, -29, 26, -28)[::-1]])], dbf=table)
@@ -135,7 +135,7 @@ def test_attributes_survive_whatever_they_are_called(spark, tmp_path, monkeypatc
     load_boundary_folder(spark, folder, str(tmp_path / "store"))
     stored = Store(spark, str(tmp_path / "store")).layer("municipalities").read().first()
     renamed = [f"file_attribute_{name}" for name in ("geom", "outline", "gid", "a_2e_b", "_5f_key0", "twice_20_10")]
-    columns = ["status", *renamed[:3], "srid", "values", *renamed[3:5], "twice", renamed[5]]
+    columns = ["status", *renamed[:3], "srid", "values", *renamed[3:5], "twice", renamed[5], "x"]
     assert [stored[column] for column in columns] == names[:-1]
     assert (stored.other_attributes, stored.gid, stored.geom.srid) == ({"too_many": "TOO_MANY"}, 1, 4326)
 

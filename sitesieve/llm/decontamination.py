@@ -169,7 +169,7 @@ def find_contamination(
     """
     if min_tile_words < 1 or min_coverage <= 0:
         raise ValueError("the least tile length and the least coverage must be positive")
-    items = with_unique_id(benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")), "item")
+    items = with_unique_id(benchmark.groupBy("text").agg(F.min("item_id").cast("long").alias("item_id")), "item")
     rows = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("digest"))
     pairs = checkpoint(_candidates(rows, items, min_tile_words, min_coverage))
     suspects = Lookup(pairs.select("digest").distinct(), ["digest"]).join(rows, ["doc_id"], "left_semi")

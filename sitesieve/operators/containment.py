@@ -144,7 +144,7 @@ class PolygonIndex(CellIndex):
         wanted = max(SHARED_GRID.cells_per_degree, 1 / (_POLYGONS_PER_CELL_SIDE * (sizes["mean_extent"] or 1)))
         grid = affordable_grid(wanted, sizes["vertices"], sizes["box_area"])
         # ``Probe.best`` is quickest where the polygons of a cell are listed in random order.
-        shuffled = outlines.sortWithinPartitions(F.xxhash64(*kept)) if kept else outlines
+        shuffled = outlines.sortWithinPartitions(F.rand(0)) if kept else outlines
         cells = _cells(_strips(shuffled, grid.cells_per_degree))
         keys = {name: f"_same_{name}" for name in by}
         super().__init__(

@@ -1,4 +1,4 @@
-"""The reports on a few sites whose results are known, and the order in which they are delivered."""
+"""The reports on a few sites whose results are known (FIXTURES.md, section 2), and the order of their rows."""
 
 import pytest
 

@@ -24,6 +24,14 @@ def name_order(name):
     return name is None, (name or "").lower(), name or ""
 
 
+def distance_order(row):
+    return row["distance_km"] is None, row["distance_km"] or 0
+
+
+def busiest_first(row):
+    return -row["site_count"], name_order(row["municipality"])
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [

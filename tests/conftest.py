@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 
@@ -43,6 +44,9 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 def pytest_configure(config: pytest.Config) -> None:
     config.addinivalue_line("markers", "job(name): the job whose result the `rows` fixture holds")
+    # Jobs run in the background, so how long an example takes says nothing.
+    settings.register_profile("busy", deadline=None, suppress_health_check=[HealthCheck.too_slow], database=None)
+    settings.load_profile("busy")
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
@@ -84,11 +88,10 @@ def either_way(request: pytest.FixtureRequest) -> SparkSession:
 
 
 def _build_world(name: str, request: pytest.FixtureRequest, scratch: Path) -> World:
+    session = request.getfixturevalue("shuffling" if name == "awkward" else "spark")
     if name == "awkward":
-        folder = write_tables(scratch / "tables", **awkward.tables())
-        return World(request.getfixturevalue("shuffling"), folder, scratch)
-    folder = write_tables(scratch / "tables") if name == "empty" else sample_folder(name)
-    return World(request.getfixturevalue("spark"), folder, scratch)
+        return World(session, write_tables(scratch / "tables", **awkward.tables()), scratch)
+    return World(session, write_tables(scratch / "tables") if name == "empty" else sample_folder(name), scratch)
 
 
 @pytest.fixture(scope="session", autouse=True)

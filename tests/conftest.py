@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -33,6 +34,8 @@ AS_IF_HUGE = {
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
 
+STARTED = pytest.StashKey[Future]()
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
@@ -54,10 +57,27 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
         metafunc.parametrize("world", metafunc.config.getoption("worlds").split(","), indirect=True, scope="session")
 
 
+def _sessions_of(item: pytest.Function) -> dict[str, str]:
+    """For a test that needs nothing but sessions and its parameters, the fixture behind each session argument."""
+    given = item.callspec.params if hasattr(item, "callspec") else {}
+    fixtures = [name for name in signature(item.function).parameters if name not in given or name == "either_way"]
+    sessions = {name: given.get(name, name) for name in fixtures}
+    is_plain = set(sessions.values()) <= {"spark", "shuffling"} and not hasattr(item.function, "hypothesis")
+    return sessions if is_plain and "world" not in item.fixturenames else {}
+
+
 @pytest.hookimpl(trylast=True)
-def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
-    """Run the other tests first, while the worlds' jobs are under way."""
-    items.sort(key=lambda item: "world" in item.fixturenames)
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    """Leave for last the tests whose work is under way in the background."""
+    items.sort(key=lambda item: (bool(_sessions_of(item)), "world" in item.fixturenames))
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """A test that was started in the background only has its outcome collected."""
+    if STARTED not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[STARTED].result()
+    return True
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -94,17 +114,37 @@ def _build_world(name: str, request: pytest.FixtureRequest, scratch: Path) -> Wo
     return World(session, write_tables(scratch / "tables") if name == "empty" else sample_folder(name), scratch)
 
 
-@pytest.fixture(scope="session", autouse=True)
-def worlds(request, earlier_plans, tmp_path_factory) -> Iterator[dict[str, World]]:
+@pytest.fixture(scope="session")
+def pool(earlier_plans) -> Iterator[ThreadPoolExecutor]:
+    """Threads for background work. Most of a small job's time is planning, which uses one core."""
+    threads = ThreadPoolExecutor(4)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def worlds(request, pool, tmp_path_factory) -> dict[str, World]:
     """The worlds of the selected tests. The jobs that those need run in the background from the start."""
     items = request.session.items
     names = dict.fromkeys(item.callspec.params["world"] for item in items if "world" in item.fixturenames)
     found = {name: _build_world(name, request, tmp_path_factory.mktemp("world")) for name in names}
-    pool = ThreadPoolExecutor(4)
     for each in found.values():
         each.start([mark.args[0] for item in items for mark in item.iter_markers("job")], pool)
-    yield found
-    pool.shutdown(cancel_futures=True)
+    return found
+
+
+def _run_test(item: pytest.Function, sessions: dict[str, SparkSession]) -> None:
+    session = next(iter(sessions.values()))
+    session._jvm.SparkSession.setActiveSession(session._jsparkSession)
+    item.function(**(item.callspec.params if hasattr(item, "callspec") else {}) | sessions)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_tests(request, worlds, pool) -> None:
+    """Queues the tests that need only sessions behind the worlds' jobs."""
+    for item in request.session.items:
+        if sessions := {name: request.getfixturevalue(fixture) for name, fixture in _sessions_of(item).items()}:
+            item.stash[STARTED] = pool.submit(_run_test, item, sessions)
 
 
 @pytest.fixture(scope="session")

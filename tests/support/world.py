@@ -143,7 +143,7 @@ class World:
         return Store(self.spark, str(self._scratch / job))
 
     def start(self, names: Sequence[str], pool: ThreadPoolExecutor) -> None:
-        """Run jobs in the background. Most of a small job's time is planning, which uses one core."""
+        """Run jobs in the background."""
         self._started = {name: pool.submit(self._run_in_thread, name) for name in dict.fromkeys(names)}
 
     def _run_in_thread(self, job: str) -> Result:

@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitesieve.llm.bit_filter import bit_filter, may_hold
 from sitesieve.llm.texts import RunningHash, Words, chunks, mixed
 from sitesieve.operators.lookup import Lookup, with_group_totals
 from sitesieve.operators.ordering import with_unique_id
@@ -24,9 +25,6 @@ from sitesieve.runtime import checkpoint, counted
 
 # A seed that more items share is a stock phrase. It would pair every document that has it with all of them.
 _STOCK_PHRASE_ITEMS = 8
-# The bit filter of the items' seeds has so many bits for each, up to 32 MB. A fuller one only lets more reach the join.
-_FILTER_BITS_PER_SEED = 1024
-_MAX_FILTER_BITS = 2**28
 _TILE = pa.struct({"doc_word": pa.int32(), "item_word": pa.int32(), "words": pa.int32()})
 _TILES_TYPE = "array<struct<doc_word:int, item_word:int, words:int>>"
 
@@ -97,26 +95,15 @@ def _item_seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
         )
 
 
-def _doc_seeds(batches: Iterator[pa.RecordBatch], length: int, bit_filter: Broadcast) -> Iterator[pa.RecordBatch]:
-    bits = bit_filter.value
+def _doc_seeds(batches: Iterator[pa.RecordBatch], length: int, sieve: Broadcast) -> Iterator[pa.RecordBatch]:
     for rows, texts in chunks(batches):
         words = Words(texts)
         starts, seeds = _seeds(words, length)
-        may_be_shared = bits[(seeds >> 6) & (len(bits) - 1)] >> (seeds & 63) & 1 == 1
+        may_be_shared = may_hold(sieve, seeds)
         owners, seeds = np.unique([words.owners[starts[may_be_shared]], seeds[may_be_shared]], axis=1)
         yield pa.record_batch({"digest": rows["digest"].take(owners), "seed": seeds})
 
 
-def _bit_filter(seeds: DataFrame, seed_count: int) -> Broadcast:
-    """64-bit words with one bit set for each seed, which keep nearly all other seeds of the corpus out of the join."""
-    size = min(1 << (max(seed_count, 1) * _FILTER_BITS_PER_SEED).bit_length(), _MAX_FILTER_BITS) // 64
-    slot = F.shiftright("seed", 6).bitwiseAND(size - 1)
-    slots, words = seeds.groupBy(slot).agg(F.expr("bit_or(shiftleft(1L, int(seed & 63)))")).toArrow().columns
-    bits = np.zeros(size, np.int64)
-    bits[slots.to_numpy()] = words.to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(bits)
-
-
 def _candidates(docs: DataFrame, items: DataFrame, length: int, min_coverage: float) -> DataFrame:
     """Each text's ``digest`` with each ``item`` that their shared seeds span enough of. Tiles cannot cover more."""
     schema = "item long, item_words long, start long, seed long"
@@ -133,7 +120,7 @@ def _candidates(docs: DataFrame, items: DataFrame, length: int, min_coverage: fl
     granted = stock.where(F.col("granted") / F.col("item_words") < min_coverage).drop("item_words")
     index = rated.join(granted, "item", "left").where("NOT is_stock OR granted IS NULL").drop("is_stock")
 
-    sift = partial(_doc_seeds, length=length, bit_filter=_bit_filter(seeds, seed_count))
+    sift = partial(_doc_seeds, length=length, sieve=bit_filter(seeds, "seed", seed_count))
     # Copies of a text have one digest, so they are joined and tiled once.
     found = checkpoint(docs.select("digest", "text").mapInArrow(sift, "digest binary, seed long").distinct())
     shared = Lookup(index, ["seed"]).join(found, ["digest"])

@@ -17,7 +17,7 @@ from sitesieve.llm.licenses import scan_licenses
 from sitesieve.llm.prefix_forest import nearest_neighbours
 from sitesieve.llm.quality import score_quality
 from sitesieve.llm.simhash import near_duplicates
-from sitesieve.llm.toxicity import ToxicityModel, with_toxicity
+from sitesieve.llm.toxicity import ToxicityModel, score_toxicity
 from sitesieve.runtime import spread
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -136,10 +136,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, count: int = 20, qu
 def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Score every document's toxicity, having learnt from the labels that are not held out."""
     docs = _documents(spark, data_dir)
-    return with_toxicity(docs, ToxicityModel.fit(docs, _training_labels(spark, data_dir))).select(
+    return score_toxicity(docs, ToxicityModel.fit(docs, _training_labels(spark, data_dir))).select(
         "doc_id",
         is_held_out().alias("held_out"),
-        "toxicity.score",
-        (F.col("toxicity.score") >= threshold).cast("int").alias("predicted"),
-        "toxicity.margin",
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        "margin",
     )

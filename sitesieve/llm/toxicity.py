@@ -8,33 +8,45 @@ A few words make a long text toxic, and their trace would drown in the chance di
 its other words. So the models are class-based (Brown et al. 1992): a word, or a stem that pools rare inflections,
 has a symbol of its own only if toxic text clearly favours it. All other words have one neutral symbol, within which
 both models share one distribution that cancels out of the difference.
+
+The vocabulary and the counts are tables that grow with the corpus, and texts are scored by joining them. A text is
+read once and reduced to its pairs of neighbouring words, nearly all of which are the one neutral pair.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitesieve.llm.bit_filter import bit_filter, may_hold
+from sitesieve.llm.kneser_ney import KneserNey
 from sitesieve.llm.learning import Logistic, binary_labels, sample_per_class
-from sitesieve.llm.texts import Words, broadcast, chunks, per_text
+from sitesieve.llm.texts import Words, chunks, per_text
 from sitesieve.operators.lookup import Lookup
+from sitesieve.operators.ordering import with_unique_id
 from sitesieve.runtime import checkpoint, measured
 
 NEUTRAL = 0
 _STEM_LENGTHS = (7, 6, 5, 4)
-_DISCOUNT = 0.75
 # Toxic text favours a form if it uses it this many times as often, and not mostly after the same few words.
 _LEAST_RATIO = 5
 _MOST_USES_PER_CONTEXT = 8
 _CONTEXT_BITS = 64
 _FORMS_PER_TALLY = 2**20
+_PAIR = ["previous", "word"]
+_OUTLINE_TYPE = (
+    "struct<pairs:array<struct<previous:long, word:long, uses:long>>, "
+    "forms:array<struct<word:long, form:long, uses:long>>, neutral_pairs:long>"
+)
 
 
 def _forms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -45,15 +57,6 @@ def _forms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield long_enough, (words.hashes(letters)[long_enough] + letters).view(np.int64)
 
 
-def _symbols(words: Words, vocabulary: pd.Index) -> np.ndarray:
-    """The symbol of each word: the place, from 1, of the first of its forms in the vocabulary, else ``NEUTRAL``."""
-    places = np.full(len(words.starts), len(vocabulary))
-    for positions, forms in _forms(words):
-        found = vocabulary.get_indexer(forms)
-        np.minimum.at(places, positions[found >= 0], found[found >= 0])
-    return np.where(places < len(vocabulary), places + 1, NEUTRAL)
-
-
 def _summed(uses: list[np.ndarray]) -> pa.RecordBatch:
     forms, is_toxic, contexts = np.concatenate(uses, axis=1)
     numbers, distinct = pd.factorize(forms)
@@ -80,8 +83,8 @@ def _tally_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _summed(uses)
 
 
-def _choose_vocabulary(examples: DataFrame, max_symbols: int) -> pd.Index:
-    """The forms that toxic text favours beyond chance, the clearest first, by a likelihood ratio (Dunning 1993).
+def _choose_vocabulary(examples: DataFrame) -> Lookup:
+    """Every ``form`` that toxic text favours beyond chance, with its ``evidence``: a likelihood ratio (Dunning 1993).
 
     Toxic uses are counted the Kneser-Ney way, once per distinct preceding word, as estimated from the bitmap.
     Copies of one toxic text therefore do not incriminate its harmless words.
@@ -92,9 +95,8 @@ def _choose_vocabulary(examples: DataFrame, max_symbols: int) -> pd.Index:
         *(total.alias(name) for name, total in sums.items()), F.bit_count(F.bit_or("contexts")).alias("bits")
     )
     forms, totals = measured(summed, **sums)
-    if not (totals["ordinary"] and totals["toxic"]):
-        return pd.Index([], np.int64)
-    share = totals["toxic"] / (totals["ordinary"] + totals["toxic"])
+    ordinary_uses, toxic_uses = (totals[name] or 0 for name in sums)
+    share = toxic_uses / max(ordinary_uses + toxic_uses, 1)
     toxic = F.least("toxic", -_CONTEXT_BITS * F.log(1 - F.col("bits") / _CONTEXT_BITS))
     ordinary = F.col("ordinary")
 
@@ -105,127 +107,116 @@ def _choose_vocabulary(examples: DataFrame, max_symbols: int) -> pd.Index:
     favoured = forms.where(
         (toxic * _MOST_USES_PER_CONTEXT >= F.least("toxic", F.lit(_MOST_USES_PER_CONTEXT * _CONTEXT_BITS)))
         & (toxic * (1 - share) > _LEAST_RATIO * share * ordinary)
-        & (evidence > math.log(totals["toxic"] / (1 + len(_STEM_LENGTHS))))
+        & (evidence > math.log(max(toxic_uses, 1) / (1 + len(_STEM_LENGTHS))))
     )
-    return pd.Index(favoured.orderBy(evidence.desc(), "form").limit(max_symbols).toArrow()["form"].to_numpy())
+    return Lookup(favoured.select("form", evidence.alias("evidence")), ["form"], forms=F.count("*"))
 
 
-def _pair_counts(examples: DataFrame, vocabulary: pd.Index) -> DataFrame:
-    """How often each ``symbol`` follows each ``context`` under each ``label``. A text starts in the neutral context."""
-    shape = (2, len(vocabulary) + 1, len(vocabulary) + 1)
+def _tallies_per_text(text_count: int, owners: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+    """For each text, the distinct values of the fields among the entries that it owns, and their ``uses``."""
+    (owners, *values), uses = np.unique([owners, *fields.values()], axis=1, return_counts=True)
+    entries = pa.StructArray.from_arrays([*values, uses], [*fields, "uses"])
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(text_count + 1)), entries)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in chunks(batches):
-            words = Words(texts)
-            symbols = _symbols(words, vocabulary)
-            labels = rows["label"].to_numpy()[words.owners]
-            cells = np.ravel_multi_index((labels, words.previous(symbols), symbols), shape)
-            cells, uses = np.unique(cells, return_counts=True)
-            yield pa.record_batch([*np.unravel_index(cells, shape), uses], ["label", "context", "symbol", "uses"])
 
-    tallies = examples.mapInArrow(tally, "label long, context long, symbol long, uses long")
-    return tallies.groupBy("label", "context", "symbol").agg(F.sum("uses").alias("uses"))
+def _outlines(texts: list[str], sieve: Broadcast) -> pa.StructArray:
+    """The forms in each text that may have a symbol, the pairs that their words are in, and how many others remain."""
+    words = Words(texts)
+    passed = [np.stack(found)[:, may_hold(sieve, found[1])] for found in _forms(words)]
+    positions, forms = np.concatenate(passed, axis=1)
+    names = np.full(len(words.starts), NEUTRAL)
+    names[positions] = words.hashes().view(np.int64)[positions]
+    previous = words.previous(names)
+    marked = np.flatnonzero((names != NEUTRAL) | (previous != NEUTRAL))
+    fields = [
+        _tallies_per_text(len(texts), words.owners[marked], previous=previous[marked], word=names[marked]),
+        _tallies_per_text(len(texts), words.owners[positions], word=names[positions], form=forms),
+        words.counts - np.bincount(words.owners[marked], minlength=len(texts)),
+    ]
+    return pa.StructArray.from_arrays(fields, ["pairs", "forms", "neutral_pairs"])
 
 
-class KneserNey:
-    """The interpolated bigram models of both classes over the symbols below ``size``."""
+class _WordPairs:
+    """How often each ``word`` follows each ``previous`` one in every row's text, which starts after a neutral word."""
 
-    def __init__(self, pair_counts: DataFrame, size: int, max_pairs: int) -> None:
-        """All counts enter the sums. Pairs beyond the ``max_pairs`` most used leave their share to the backoff."""
-        counts = checkpoint(pair_counts)
+    def __init__(self, docs: DataFrame, vocabulary: Lookup, sieve: Broadcast) -> None:
+        self._carried = docs.drop("text").columns
+        outline = per_text(partial(_outlines, sieve=sieve), _OUTLINE_TYPE)
+        stored = with_unique_id(docs.select(*self._carried, outline.alias("outline")), "row")
+        neutral = F.struct(*_neutral(*_PAIR), F.col("outline.neutral_pairs").alias("uses"))
+        self._rows = stored.select(*self._carried, "row", F.inline(F.concat("outline.pairs", F.array(neutral))))
+        forms = vocabulary.join(stored.select(F.inline("outline.forms")).drop("uses").distinct(), ["word"])
+        clearest = F.min_by("form", F.struct(-F.col("evidence"), "form"))
+        self._symbols = Lookup(forms.groupBy("word").agg(clearest.alias("symbol")), ["word"])
 
-        def per_class(key: str, total: Column) -> np.ndarray:
-            labels, symbols, totals = map(np.array, counts.groupBy("label", key).agg(total).toArrow().columns)
-            return np.bincount(labels * size + symbols, totals, 2 * size).reshape(2, size)
+    def counts(self) -> DataFrame:
+        """The ``uses`` of each pair under each ``label``, with its ``context`` and ``symbol``."""
+        return self._with_symbols(self._rows.groupBy("label", *_PAIR).agg(F.sum("uses").alias("uses")))
 
-        continuations = per_class("symbol", F.count("*"))
-        shared = self._interpolated(continuations.sum(axis=0), np.full(size, 1 / size))
-        self._unigrams = [self._interpolated(own, shared) for own in continuations]
+    def margins(self, models: KneserNey) -> DataFrame:
+        """Each row with its ``margin`` in place of its text. Every distinct pair is rated once."""
+        rated = models.with_probabilities(self._with_symbols(self._rows.select(*_PAIR).distinct()), _PAIR)
+        ratios = Lookup(rated.select(*_PAIR, _log_ratio()), _PAIR)
+        # A text without words has only the neutral pair, with no uses.
+        margin = F.expr("coalesce(try_divide(sum(uses * ratio), sum(uses)), max(ratio))").alias("margin")
+        return ratios.join(self._rows, ["row"]).groupBy("row", *self._carried).agg(margin).drop("row")
 
-        kept = counts.orderBy(F.desc("uses"), "label", "context", "symbol").limit(max_pairs)
-        labels, contexts, symbols, uses = map(np.array, kept.select("label", "context", "symbol", "uses").toArrow())
-        direct = (uses - _DISCOUNT) / per_class("context", F.sum("uses"))[labels, contexts]
-        self._size = size
-        self._pairs = pd.Index((labels * size + contexts) * size + symbols)
-        self._direct = np.append(direct, 0.0)
-        self._backoff = 1 - np.bincount(labels * size + contexts, direct, 2 * size).reshape(2, size)
+    def _with_symbols(self, pairs: DataFrame) -> DataFrame:
+        contexts = self._symbols.renamed({"word": "previous", "symbol": "context"})
+        named = contexts.join(self._symbols.join(pairs, _PAIR, "left"), _PAIR, "left")
+        return checkpoint(named.fillna(NEUTRAL, ["context", "symbol"]))
 
-    @staticmethod
-    def _interpolated(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
-        direct = np.maximum(counts - _DISCOUNT, 0) / max(counts.sum(), 1)
-        return direct + (1 - direct.sum()) * lower_order
 
-    def probability(self, label: int, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The probability of each symbol after its context, in the class with that label."""
-        direct = self._direct[self._pairs.get_indexer((label * self._size + contexts) * self._size + symbols)]
-        return direct + self._backoff[label][contexts] * self._unigrams[label][symbols]
+def _neutral(*names: str) -> list[Column]:
+    return [F.lit(NEUTRAL).cast("long").alias(name) for name in names]
 
-    def log_ratio(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The toxic minus the ordinary log-likelihood of each symbol after its context."""
-        return np.log(self.probability(1, contexts, symbols) / self.probability(0, contexts, symbols))
+
+def _log_ratio() -> Column:
+    return F.log(F.col("probability_1") / F.col("probability_0")).alias("ratio")
 
 
 class ToxicityModel(NamedTuple):
-    """The forms with a symbol, the two language models, and the curve from their difference to a probability."""
+    """The forms with a symbol, the two language models, and the curve from their difference to a probability.
+
+    The curve takes margins on a scale that is linear up to ``unit``, that of neutral text, and logarithmic beyond.
+    """
 
-    vocabulary: pd.Index
+    vocabulary: Lookup
+    sieve: Broadcast
     models: KneserNey
+    unit: float
     calibration: Logistic
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_symbols: int = 100_000,
-        max_pairs: int = 1_000_000,
-        calibration_rows: int = 5_000,
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, calibration_rows: int = 5_000) -> ToxicityModel:
         """Learn from every ``text`` that ``labels.toxic`` marks as 0 or 1; null and contradictory labels are ignored.
 
-        ``max_symbols`` and ``max_pairs`` bound the model, which is broadcast; what exceeds them backs off. The
-        curve is fitted on at most ``calibration_rows`` documents per class. Unless both classes have words, the
-        model gives all texts the same score.
+        Only the curve is fitted on a sample, of at most ``calibration_rows`` documents per class. Unless both classes
+        have words, the model gives all texts the same score.
         """
         known = Lookup(binary_labels(labels, "toxic"), ["doc_id"])
         examples = checkpoint(known.join(docs.select("doc_id", "text"), ["text"]))
-        vocabulary = _choose_vocabulary(examples, max_symbols)
-        models = KneserNey(_pair_counts(examples, vocabulary), len(vocabulary) + 1, max_pairs)
-        raw = cls(vocabulary, models, Logistic(np.ones(1), 0.0))
+        vocabulary = _choose_vocabulary(examples)
+        sieve = bit_filter(vocabulary.rows, "form", vocabulary.measures["forms"])
+        pairs = _WordPairs(examples, vocabulary, sieve)
+        models = KneserNey(pairs.counts(), vocabulary.measures["forms"] + 1)
 
+        neutral = docs.sparkSession.range(1, numPartitions=1).select(*_neutral("context", "symbol"))
+        unit = max(abs(models.with_probabilities(neutral).select(_log_ratio()).first().ratio), 1e-4)
         sample = Lookup(sample_per_class(known.rows, "label", calibration_rows), ["doc_id"], 2 * calibration_rows)
-        margin = per_text(lambda texts: pa.array(raw.margins(texts)), "double")
-        rated = sample.join(examples.drop("label"), ["text"]).withColumn("margin", margin)
-        found = rated.groupBy("doc_id", "label").agg(F.max("margin").alias("margin")).toArrow().sort_by("doc_id")
-        curve = Logistic.fit(raw.features(found["margin"].to_numpy()), found["label"].to_numpy(), ridge=0.01)
-        return raw._replace(calibration=curve)
-
-    def margins(self, texts: list[str]) -> np.ndarray:
-        """Each text's toxic minus ordinary log-likelihood, per word. A text without words counts as neutral."""
-        words = Words(texts)
-        symbols = _symbols(words, self.vocabulary)
-        margins = words.means(self.models.log_ratio(words.previous(symbols), symbols))
-        return np.where(words.counts > 0, margins, self._neutral_margin())
-
-    def features(self, margins: np.ndarray) -> np.ndarray:
-        """Margins on a scale that is linear around that of neutral text and logarithmic far from it."""
-        return np.arcsinh(margins / max(abs(self._neutral_margin()), 1e-4))[:, None]
-
-    def _neutral_margin(self) -> float:
-        return self.models.log_ratio(np.array([NEUTRAL]), np.array([NEUTRAL]))[0]
+        rated = sample.join(pairs.margins(models).groupBy("doc_id").agg(F.max("margin").alias("margin")), [])
+        found = rated.toArrow().sort_by("doc_id")
+        scaled = np.arcsinh(found["margin"].to_numpy() / unit)[:, None]
+        return cls(vocabulary, sieve, models, unit, Logistic.fit(scaled, found["label"].to_numpy(), ridge=0.01))
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """Add a struct ``name``, replacing any such column, that describes each row's ``text`` and depends on no more.
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """For every row, its ``doc_id`` and two measures that depend on nothing but its ``text``.
 
-    Its ``score`` is the probability that the text is toxic, and ``margin`` the difference of log-likelihoods per
-    word behind it. A null or empty text scores as one of neutral words does.
+    ``score`` is the probability that the text is toxic, and ``margin`` the toxic minus the ordinary log-likelihood
+    per word behind it. A null or empty text scores as one of neutral words does. Repeated rows and those without an
+    id each get their result, and other columns are ignored.
     """
-    shared = broadcast(docs.sparkSession, model)
-
-    def rate(texts: list[str]) -> pa.Array:
-        margins = shared.value.margins(texts)
-        scores = shared.value.calibration.probability(shared.value.features(margins))
-        return pa.StructArray.from_arrays([scores, margins], ["score", "margin"])
-
-    return docs.withColumn(name, per_text(rate, "struct<score:double, margin:double>"))
+    margins = _WordPairs(docs.select("doc_id", "text"), model.vocabulary, model.sieve).margins(model.models)
+    log_odds = F.asinh(F.col("margin") / model.unit) * model.calibration.weights.item() + model.calibration.intercept
+    return margins.select("doc_id", (0.5 + 0.5 * F.tanh(log_odds / 2)).alias("score"), "margin")

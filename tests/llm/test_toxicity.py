@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from sitesieve.llm import jobs
-from sitesieve.llm.toxicity import KneserNey, ToxicityModel, with_toxicity
+from sitesieve.llm.kneser_ney import KneserNey
+from sitesieve.llm.toxicity import ToxicityModel, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, samples, with_repeated_and_unnamed
 
 INSULTS = ["grobbly", "snarf", *(f"vexxor{ending}" for ending in "abcdefghijklmnopqrst")]
@@ -27,15 +28,19 @@ def fitted(spark, examples):
 
 
 def scores(spark, model, texts):
-    return [row["toxicity"]["score"] for row in in_order(with_toxicity(documents(spark, texts), model))]
+    return [row["score"] for row in in_order(score_toxicity(documents(spark, texts), model))]
 
 
-@pytest.fixture(scope="module")
-def model(shuffling):
+def mixed_examples():
     copied = f"{abusive(1)} harmless bystander"
     toxic = [abusive(seed) for seed in range(40)] + [copied] * 60
     ordinary = [prose(seed, 150) for seed in range(100, 300)] + [None, ""]
-    return fitted(shuffling, [*((text, 1) for text in toxic), *((text, 0) for text in ordinary), (abusive(2), None)])
+    return [*((text, 1) for text in toxic), *((text, 0) for text in ordinary), (abusive(2), None)]
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark, mixed_examples())
 
 
 def test_held_out_documents_are_scored_as_labelled(spark):
@@ -67,17 +72,30 @@ def test_odd_texts_score_as_neutral_ones(spark, model):
     assert scores(spark, model, []) == []
 
 
+def test_repeated_and_unnamed_rows_each_get_their_score(spark, model):
+    rows = in_order(score_toxicity(with_repeated_and_unnamed(documents(spark, [abusive(507), "ka"]), 0), model))
+    assert [(row["doc_id"], row["score"] > 0.7) for row in rows] == [(0, True), (0, True), (1, False), (None, True)]
+
+
+def test_a_model_too_large_to_broadcast_or_to_sieve_gives_the_same_scores(spark, shuffling):
+    texts = [abusive(508), abusive(509, count=1), "snarf snarf vexxorized", prose(510, 80), *ODD_TEXTS]
+    full_sieve = spark.sparkContext.broadcast(np.array([-1]))
+    huge = fitted(shuffling, mixed_examples())._replace(sieve=full_sieve)
+    assert not huge.vocabulary.is_small
+    assert scores(shuffling, huge, texts) == pytest.approx(scores(spark, fitted(spark, mixed_examples()), texts))
+
+
 @pytest.mark.parametrize("examples", [[], [("only ordinary text", 0)]])
 def test_without_both_classes_nothing_is_called_toxic(spark, examples):
     found = scores(spark, fitted(spark, examples), [None, "word", abusive(1)])
     assert len(set(found)) == 1 and 0 <= found[0] <= 0.5
 
 
-@pytest.mark.parametrize("max_pairs", [100, 3])
-def test_the_models_are_distributions_that_follow_the_formula(spark, max_pairs):
+def test_the_models_are_distributions_that_follow_the_formula(spark):
     counts = {(0, 0, 0): 90, (0, 0, 1): 2, (0, 1, 0): 2, (1, 0, 0): 40, (1, 0, 2): 5, (1, 2, 2): 1, (1, 2, 0): 4}
     rows = spark.createDataFrame([(*key, uses) for key, uses in counts.items()], ["label", "context", "symbol", "uses"])
-    models = KneserNey(rows, 4, max_pairs)
+    pairs = spark.createDataFrame(list(itertools.product(range(4), repeat=2)), ["context", "symbol"])
+    rated = sorted(KneserNey(rows, 4).with_probabilities(pairs).collect())
 
     def smoothed(tally, symbol, lower):
         return (max(tally[symbol] - 0.75, 0) + 0.75 * len(tally) * lower) / tally.total() if tally else lower
@@ -89,7 +107,6 @@ def test_the_models_are_distributions_that_follow_the_formula(spark, max_pairs):
         return smoothed(followers, symbol, own)
 
     for label, context in itertools.product(range(2), range(4)):
-        found = models.probability(label, np.full(4, context), np.arange(4))
-        assert found.sum() == pytest.approx(1) and found.min() > 0
-        if max_pairs > len(counts):
-            assert found.tolist() == pytest.approx([by_formula(label, context, symbol) for symbol in range(4)])
+        found = [row[f"probability_{label}"] for row in rated if row.context == context]
+        assert sum(found) == pytest.approx(1) and min(found) > 0
+        assert found == pytest.approx([by_formula(label, context, symbol) for symbol in range(4)])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import chain, groupby, islice
@@ -23,9 +23,12 @@ from pyspark.sql.types import StructType
 # The state before the first turn.
 START = None
 _STRETCH_TURNS = 256
+# The most segments that a task holds while it reads them back.
+_HELD_SEGMENTS = 1024
+# A row is either one segment, or the digest of a whole conversation.
 _READ_BACK_SCHEMA = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
-    "problem string"
+    "conv_id long, segment long, text string, loss boolean, problem string, digest struct<n_turns:long, "
+    "turns_sha256:string, loss_chars:long, loss_sha256:string, formatted_chars:long, problem:string>"
 )
 
 
@@ -139,9 +142,9 @@ def _problem(template: ChatTemplate) -> Column:
 def format_conversations(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """The segments of each conversation in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Returns ``conv_id``, ``segment`` (from 0), ``role``, ``text``, ``loss`` and ``problem``. In order, the texts
-    make up the formatted conversation, and ``loss`` marks those to train on. ``problem`` says why the segment's turn
-    is out of order. Such turns are formatted all the same, and the machine goes on from their role.
+    Returns ``conv_id``, ``segment`` (from 0), ``role``, ``text``, ``loss``, ``problem`` and ``is_last``. In order,
+    the texts make up the formatted conversation, and ``loss`` marks those to train on. ``problem`` says why the
+    segment's turn is out of order. Such turns are formatted all the same, and the machine goes on from their role.
 
     A null role or text is empty, and a null ``conv_id`` is a conversation like any other. Turns without a number
     come last. Those with the same number are all kept, in order of role and text.
@@ -156,11 +159,13 @@ def format_conversations(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         (F.lit(template.separator), F.lit(False)),
     ]
     emitted = F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in segments))
+    number = F.expr(f"position * {len(segments)} + pos AS segment")
+    is_last = F.expr(f"is_last AND pos = {len(segments) - 1} AS is_last")
     return (
         _with_states(filled)
         .withColumn("problem", _problem(template))
-        .select("conv_id", "position", "role", "problem", F.posexplode(emitted))
-        .select("conv_id", F.expr(f"position * {len(segments)} + pos AS segment"), "role", "col.*", "problem")
+        .select("conv_id", "position", "role", "problem", "is_last", F.posexplode(emitted))
+        .select("conv_id", number, "role", "col.*", "problem", is_last)
     )
 
 
@@ -183,11 +188,31 @@ def _digest(segments: Iterable[dict], template: ChatTemplate) -> dict:
     return found | {"turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
 
 
-def _digests(batches: Iterator[pa.RecordBatch], template: ChatTemplate, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    conversations = groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("conv_id"))
-    digests = (_digest(segments, template) | {"conv_id": conv_id} for conv_id, segments in conversations)
-    while some := list(islice(digests, 10_000)):
-        yield pa.RecordBatch.from_pylist(some, schema)
+def _digest_if_whole(run: Iterator[dict], template: ChatTemplate) -> Iterable[dict]:
+    """The digest of neighbouring segments that are a whole conversation in order. Any others are passed on."""
+    held = list(islice(run, _HELD_SEGMENTS))
+    if held[-1]["is_last"] and all(row["segment"] == at for at, row in enumerate(held)):
+        held = [{"conv_id": held[0]["conv_id"], "digest": _digest(held, template)}]
+    return chain(held, run)
+
+
+def _digest_gathered(run: Iterator[dict], template: ChatTemplate) -> Iterable[dict]:
+    first = next(run)
+    return [{"conv_id": first["conv_id"], "digest": first["digest"] or _digest(chain([first], run), template)}]
+
+
+def _per_run(rows: DataFrame, step: Callable[[Iterator[dict]], Iterable[dict]]) -> DataFrame:
+    """Apply a step to each run of neighbouring rows that have one ``conv_id``."""
+    schema = StructType.fromDDL(_READ_BACK_SCHEMA)
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("conv_id"))
+        results = chain.from_iterable(step(run) for _, run in runs)
+        while some := list(islice(results, _HELD_SEGMENTS)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
 
 
 def read_back(segments: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -197,9 +222,10 @@ def read_back(segments: DataFrame, template: ChatTemplate) -> DataFrame:
     - ``loss_chars`` and ``loss_sha256`` of all text under the loss mask, unescaped;
     - ``formatted_chars``, and the first ``problem`` in the order of turns.
 
-    A digest is sequential, so each conversation streams through one task, which holds one turn of it at a time.
+    A conversation that lies in one piece, as formatting leaves most, is read where it lies. Only the texts of the
+    others are shuffled. A digest is sequential, so each of those streams through one task, a turn at a time.
     """
-    ordered = segments.select(F.col("conv_id").cast("long"), "segment", "text", "loss", "problem")
-    ordered = ordered.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    schema = StructType.fromDDL(_READ_BACK_SCHEMA)
-    return ordered.mapInArrow(partial(_digests, template=template, schema=to_arrow_schema(schema)), schema)
+    narrow = segments.select(F.col("conv_id").cast("long"), "segment", "text", "loss", "problem", "is_last")
+    reduced = _per_run(narrow, partial(_digest_if_whole, template=template))
+    gathered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return _per_run(gathered, partial(_digest_gathered, template=template)).select("conv_id", "digest.*")

@@ -107,6 +107,17 @@ def test_a_huge_conversation_is_spread_over_tasks(spark):
     assert_reads_back(segments, ChatTemplate(), rows)
 
 
+def test_segments_read_back_alike_however_they_lie(spark):
+    lengths = {1: 2, 2: 256, 3: 257, 4: 1}
+    rows = [(key, at, ("user", "assistant")[at % 2], f"{key} {at}") for key in lengths for at in range(lengths[key])]
+    segments = format_conversations(turns(spark, rows), ChatTemplate())
+    last = segments.where("is_last").select("conv_id", "segment").collect()
+    assert sorted(last) == [(key, 4 * length - 1) for key, length in lengths.items()]
+    for order in (["conv_id", "segment"], ["conv_id", "is_last", "text"], ["segment"]):
+        assert_reads_back(segments.coalesce(1).sortWithinPartitions(*order), ChatTemplate(), rows)
+    assert_reads_back(segments.repartition(3), ChatTemplate(), rows)
+
+
 def test_parsing_takes_text_cut_anywhere_and_refuses_a_broken_end():
     assert list(ChatTemplate().parse("### a:\nx\\\\</turn>\n### :\n</turn>\n")) == [("a", "x\\"), ("", "")]
     with pytest.raises(ValueError, match="whole turn"):

@@ -143,7 +143,7 @@ class _WordPairs:
         self._carried = docs.drop("text").columns
         outline = per_text(partial(_outlines, sieve=sieve), _OUTLINE_TYPE)
         stored = with_unique_id(docs.select(*self._carried, outline.alias("outline")), "row")
-        neutral = F.struct(*_neutral(*_PAIR), F.col("outline.neutral_pairs").alias("uses"))
+        neutral = F.expr(f"struct({NEUTRAL}L AS previous, {NEUTRAL}L AS word, outline.neutral_pairs AS uses)")
         self._rows = stored.select(*self._carried, "row", F.inline(F.concat("outline.pairs", F.array(neutral))))
         forms = vocabulary.join(stored.select(F.inline("outline.forms")).drop("uses").distinct(), ["word"])
         clearest = F.min_by("form", F.struct(-F.col("evidence"), "form"))
@@ -167,10 +167,6 @@ class _WordPairs:
         return checkpoint(named.fillna(NEUTRAL, ["context", "symbol"]))
 
 
-def _neutral(*names: str) -> list[Column]:
-    return [F.lit(NEUTRAL).cast("long").alias(name) for name in names]
-
-
 def _log_ratio() -> Column:
     return F.log(F.col("probability_1") / F.col("probability_0")).alias("ratio")
 
@@ -201,7 +197,7 @@ class ToxicityModel(NamedTuple):
         pairs = _WordPairs(examples, vocabulary, sieve)
         models = KneserNey(pairs.counts(), vocabulary.measures["forms"] + 1)
 
-        neutral = docs.sparkSession.range(1, numPartitions=1).select(*_neutral("context", "symbol"))
+        neutral = docs.sparkSession.range(NEUTRAL, NEUTRAL + 1, 1, 1).selectExpr("id AS context", "id AS symbol")
         unit = max(abs(models.with_probabilities(neutral).select(_log_ratio()).first().ratio), 1e-4)
         sample = Lookup(sample_per_class(known.rows, "label", calibration_rows), ["doc_id"], 2 * calibration_rows)
         rated = sample.join(pairs.margins(models).groupBy("doc_id").agg(F.max("margin").alias("margin")), [])

@@ -1,7 +1,8 @@
 """Distances on the WGS84 ellipsoid.
 
 A short geodesic follows in closed form from the straight chord and the ellipsoid's curvature along it, so joins
-within a radius stay inside generated code. A distance that may have any length needs iteration, and goes to NumPy.
+within a radius stay inside generated code. So does a longer one, by four steps of Vincenty's iteration (1975).
+That iteration fails as points approach opposite sides of the Earth, and such pairs go to NumPy.
 
 The longer expressions take column names and are cached, because building one costs many calls to the JVM.
 """
@@ -9,7 +10,7 @@ The longer expressions take column names and are cached, because building one co
 from __future__ import annotations
 
 import math
-from functools import cache
+from functools import cache, reduce
 from types import ModuleType
 from typing import TypeVar
 
@@ -37,9 +38,12 @@ MAX_METRES_PER_DEGREE = 111_694.0
 
 # Up to this length the closed form is within 0.1 mm of the geodesic.
 SHORT_RANGE_M = 200_000.0
-_LONG_PAIRS_PER_TASK = 50_000
+# Up to this angle at the Earth's centre, so many steps of the iteration are within 0.001 mm of its limit.
+_ITERATED_DEGREES = 160
+_ITERATION_STEPS = 4
+_PYTHON_PAIRS_PER_TASK = 50_000
 
-# The next three formulas serve Spark columns and NumPy arrays alike; ``maths`` is the matching module.
+# The next five formulas serve Spark columns and NumPy arrays alike; ``maths`` is the matching module.
 Values = TypeVar("Values", Column, np.ndarray)
 
 
@@ -61,6 +65,30 @@ def _bulge(chord_sq: Values | float, a_z: Values, b_z: Values) -> Values:
     return stretched**2 / (12 * radius_sq)
 
 
+def _longitude_lag(arc: Values, sin_crossing: Values, middle: Values, maths: ModuleType) -> Values:
+    """By how much a geodesic's longitude falls behind that of its ``arc`` on the auxiliary sphere.
+
+    ``sin_crossing`` belongs to its azimuth at the equator, and ``middle`` is the cosine of twice the arc from there to
+    its midpoint.
+    """
+    tilt = 1 - sin_crossing**2
+    c = FLATTENING / 16 * tilt * (4 + FLATTENING * (4 - 3 * tilt))
+    lag = arc + c * maths.sin(arc) * (middle + c * maths.cos(arc) * (2 * middle**2 - 1))
+    return (1 - c) * FLATTENING * sin_crossing * lag
+
+
+def _arc_length(arc: Values, sin_crossing: Values, middle: Values, shortfall: Values, maths: ModuleType) -> Values:
+    """The metres of such a geodesic, by Vincenty's series, if it goes on for the ``shortfall`` in longitude."""
+    root = maths.sqrt(1 + (1 - sin_crossing**2) * SECOND_ECCENTRICITY_SQ)
+    k = (root - 1) / (root + 1)
+    stretch = (1 + k**2 / 4) / (1 - k)
+    b = k * (1 - 3 * k**2 / 8)
+    third = b / 6 * middle * (4 * maths.sin(arc) ** 2 - 3) * (4 * middle**2 - 3)
+    excess = b * maths.sin(arc) * (middle + b / 4 * (maths.cos(arc) * (2 * middle**2 - 1) - third))
+    # The longitude left over is made up at Clairaut's rate, which also settles lines along the equator.
+    return POLAR_RADIUS * stretch * (arc - excess) + EQUATORIAL_RADIUS * sin_crossing * shortfall
+
+
 def place_names(place: str) -> list[str]:
     """The columns that hold a *place*: its longitude, distance from the axis and height over the equator.
 
@@ -159,21 +187,10 @@ def _long_lengths(apart: np.ndarray, lat1: np.ndarray, lat2: np.ndarray) -> np.n
         arc_start, arc_end = np.arctan2(sin_start, north_start), np.arctan2(sin_end, north_end)
         arc = arc_end - arc_start
         middle = np.cos(arc_start + arc_end)
-        tilt = 1 - sin_crossing**2
-        c = FLATTENING / 16 * tilt * (4 + FLATTENING * (4 - 3 * tilt))
-        lag = arc + c * np.sin(arc) * (middle + c * np.cos(arc) * (2 * middle**2 - 1))
         turned = np.arctan2(sin_crossing * sin_end, north_end) - np.arctan2(sin_crossing * sin_start, north_start)
-        shortfall = np.radians(apart) - turned + (1 - c) * FLATTENING * sin_crossing * lag
+        shortfall = np.radians(apart) - turned + _longitude_lag(arc, sin_crossing, middle, np)
         azimuth += np.copysign(np.pi / 2**halvings, shortfall)
-
-    root = np.sqrt(1 + tilt * SECOND_ECCENTRICITY_SQ)
-    k = (root - 1) / (root + 1)
-    stretch = (1 + k**2 / 4) / (1 - k)
-    b = k * (1 - 3 * k**2 / 8)
-    third = b / 6 * middle * (4 * np.sin(arc) ** 2 - 3) * (4 * middle**2 - 3)
-    excess = b * np.sin(arc) * (middle + b / 4 * (np.cos(arc) * (2 * middle**2 - 1) - third))
-    # The longitude left over is made up at Clairaut's rate, which also settles lines along the equator.
-    return POLAR_RADIUS * stretch * (arc - excess) + EQUATORIAL_RADIUS * sin_crossing * shortfall
+    return _arc_length(arc, sin_crossing, middle, shortfall, np)
 
 
 def geodesic_lengths(lon_apart: np.ndarray, lat1: np.ndarray, lat2: np.ndarray) -> np.ndarray:
@@ -198,17 +215,58 @@ def geodesic(a: Column, b: Column) -> Column:
     return _geodesic(a["x"] - b["x"], a["y"], b["y"])
 
 
+def _nearly_opposite(a: str, b: str) -> Column:
+    axial = f"sin(radians({a}.y)) * sin(radians({b}.y))"
+    equatorial = f"cos(radians({a}.y)) * cos(radians({b}.y)) * cos(radians({a}.x - {b}.x))"
+    return F.expr(f"{axial} + {equatorial} < cos(radians({_ITERATED_DEGREES}))")
+
+
+@cache
+def _iteration() -> tuple[list[dict[str, Column]], Column]:
+    """The columns that lead, one set after the other, from ``_apart`` and two reduced latitudes to a length."""
+    east, north = "_cos_b * sin(_turn)", "_cos_a * _sin_b - _sin_a * _cos_b * cos(_turn)"
+    sphere = {
+        "_sin_arc": F.expr(f"sqrt(pow({east}, 2) + pow({north}, 2))"),
+        "_cos_arc": F.expr("_sin_a * _sin_b + _cos_a * _cos_b * cos(_turn)"),
+    }
+    course = {"_arc": F.expr("atan2(_sin_arc, _cos_arc)"), "_cross": F.expr("_cos_a * _cos_b * sin(_turn) / _sin_arc")}
+    middle = F.expr("_cos_arc - 2 * _sin_a * _sin_b / greatest(1 - _cross * _cross, 1e-15)")
+    line = F.col("_arc"), F.col("_cross"), middle
+    next_turn = F.col("_apart") + _longitude_lag(*line, F)
+    steps = [{"_turn": F.col("_apart")}, sphere, course]
+    steps += [{"_turn": next_turn}, sphere, course] * (_ITERATION_STEPS - 1)
+    return steps, _arc_length(*line, next_turn - F.col("_turn"), F)
+
+
+def _with_iterated(pairs: DataFrame, a: str, b: str, name: str) -> DataFrame:
+    """Replace the column ``name`` by the metres between two points that are neither close nor nearly opposite."""
+    start = {"_apart": F.radians(longitudes_apart(F.col(f"{a}.x"), F.col(f"{b}.x")))}
+    for end, geom in {"a": a, "b": b}.items():
+        reduced = F.atan((1 - FLATTENING) * F.tan(F.radians(f"{geom}.y")))
+        start |= {f"_sin_{end}": F.sin(reduced), f"_cos_{end}": F.cos(reduced)}
+    steps, length = _iteration()
+    iterated = reduce(lambda rows, columns: rows.withColumns(columns), [start, *steps], pairs)
+    # Spark cannot push a filter below a generator, which would write out all the steps as one huge condition.
+    return iterated.withColumn(name, F.explode(F.array(length))).select(pairs.columns)
+
+
 def with_geodesic(pairs: DataFrame, a: str, b: str, name: str = "distance_m") -> DataFrame:
     """Add the metres between two point columns at any range; null where either point is.
 
-    The pairs are measured in the JVM and stored. Only those beyond the short range, if any, then go through Python.
+    The pairs are measured in closed form and stored. Those beyond the short range, if any, are measured again, and
+    only those on nearly opposite sides of the Earth go through Python for that.
     """
     placed = pairs.withColumns(place_columns(a, "_from") | place_columns(b, "_to"))
     short = F.when(F.isnotnull(a) & F.isnotnull(b), short_geodesic("_from", "_to"))
     is_long = F.coalesce(F.col(name) > SHORT_RANGE_M, F.lit(False))
-    stored, found = measured(placed.select(*pairs.columns, short.alias(name)), long_pairs=F.count_if(is_long))
-    if not found["long_pairs"]:
+    is_remote = is_long & _nearly_opposite(a, b)
+    counts = {"long": F.count_if(is_long), "remote": F.count_if(is_remote)}
+    stored, found = measured(placed.select(*pairs.columns, short.alias(name)), **counts)
+    if not found["long"]:
         return stored
-    # Starting a Python worker costs as much as thousands of distances, so a few long pairs are brought together.
-    long_pairs = stored.where(is_long).repartition(math.ceil(found["long_pairs"] / _LONG_PAIRS_PER_TASK))
-    return stored.where(~is_long).union(long_pairs.withColumn(name, geodesic(F.col(a), F.col(b))))
+    lengths = stored.where(~is_long).union(_with_iterated(stored.where(is_long & ~is_remote), a, b, name))
+    if not found["remote"]:
+        return lengths
+    # Starting a Python worker costs as much as thousands of distances, so a few remote pairs are brought together.
+    remote = stored.where(is_remote).repartition(math.ceil(found["remote"] / _PYTHON_PAIRS_PER_TASK))
+    return lengths.union(remote.withColumn(name, geodesic(F.col(a), F.col(b))))

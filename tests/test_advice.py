@@ -43,10 +43,10 @@ def test_the_truly_nearest_substation_is_never_further_by_any_rounding(rows):
     assert all(row.distance_m == row.planar_pick_m for row in rows if not row.differs)
 
 
-@pytest.mark.parametrize(("degrees", "needs_python"), [(1, False), (3, True)])
-def test_only_long_pairs_are_measured_in_python(spark, degrees, needs_python):
+@pytest.mark.parametrize(("degrees", "needs_python"), [(1, False), (159, False), (170, True)])
+def test_only_remote_pairs_are_measured_in_python(spark, degrees, needs_python):
     pairs = spark.range(degrees + 1).selectExpr("(0D AS x, 0D AS y) AS a", "(double(id) AS x, 0D AS y) AS b")
     measured = with_geodesic(pairs, "a", "b")
     assert ("Python" in plan_of(measured)) == needs_python
-    along_equator = [111_319.4908 * step for step in range(degrees + 1)]
+    along_equator = [111_319.490793 * step for step in range(degrees + 1)]
     assert sorted(row.distance_m for row in measured.collect()) == pytest.approx(along_equator, abs=1e-3)

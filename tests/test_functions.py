@@ -24,8 +24,11 @@ LONGITUDES, LATITUDES = st.floats(-180, 180), st.floats(-90, 90)
 
 def measure(spark, pairs):
     rows = spark.createDataFrame([(at, *map(float, pair)) for at, pair in enumerate(pairs)], ["at", "a", "b", "c", "d"])
-    measured = rows.withColumn("distance_m", geodesy.geodesic(point(rows.a, rows.b), point(rows.c, rows.d)))
-    return [row.distance_m for row in sorted(collected(measured))]
+    ends = rows.select("at", point(rows.a, rows.b).alias("start"), point(rows.c, rows.d).alias("end"))
+    both = geodesy.with_geodesic(ends.withColumn("in_python", geodesy.geodesic(ends.start, ends.end)), "start", "end")
+    measured = sorted(collected(both.where("distance_m >= 0").drop("start", "end")))
+    assert [row.distance_m for row in measured] == pytest.approx([row.in_python for row in measured], abs=1e-6)
+    return [row.distance_m for row in measured]
 
 
 def test_known_geodesics(spark):
@@ -58,6 +61,13 @@ def test_geodesics_at_every_range_agree_with_the_iterative_method(spark):
     )
 
 
+def test_long_geodesics_at_the_poles_and_the_equator_tie_with_their_mirror_images(spark):
+    latitudes = [-90, -89.999, -45, -1e-9, 0, 1e-7, 3, 24, 90]
+    pairs = np.array([(0, a, east, b) for a in latitudes for b in latitudes for east in (0, 2, 90, 159, 161, 180)])
+    lengths = np.reshape(measure(spark, np.vstack([pairs, pairs * [1, 1, -1, 1]])), (2, -1))
+    assert lengths[0].tolist() == lengths[1].tolist() and lengths.shape[1] == len(pairs)
+
+
 @pytest.mark.parametrize("radius_m", [50, 30_000, 200_000])
 def test_the_range_test_is_right_a_tenth_of_a_millimetre_from_the_limit(spark, radius_m):
     random = np.random.default_rng(4)

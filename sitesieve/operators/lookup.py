@@ -21,6 +21,9 @@ _DEFAULTS = {BROADCAST_BYTES: 128 * 2**20, HOT_KEY_ROWS: 20_000}
 # Hot keys are cut into about this many slices at most, which also bounds the number of hot keys.
 _MAX_SLICES = 100_000
 SALT = "_salt"
+# A row that meets more rows than usual weighs more, but slices stay large enough to be worth a copy of those rows.
+_USUAL_MATCHES = 64
+_MAX_WEIGHT = 100
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -50,15 +53,21 @@ class Salt:
     """An extra join key, ``SALT``, that cuts each key with too many rows in ``probe`` for one task into slices.
 
     Where each row of a hot key meets very many others, its ``weight`` says how many ordinary rows it counts for.
+    Given the ``table`` on the other side, each key is also weighed by the rows that it has there.
     """
 
-    def __init__(self, probe: DataFrame, keys: Sequence[str], weight: int = 1) -> None:
+    def __init__(self, probe: DataFrame, keys: Sequence[str], weight: int = 1, table: DataFrame | None = None) -> None:
         self._keys = list(keys)
         least = max(_setting(probe, HOT_KEY_ROWS) // weight, weight)
-        count = F.col("count")
-        busy, found = measured(probe.groupBy(*keys).count().where(count > least), total=F.sum(count))
+        sides = probe.select(*keys, F.lit(True).alias("_is_probe"))
+        if table is not None:
+            sides = sides.union(table.select(*keys, F.lit(False)))
+        own_weight = f"least(greatest(count_if(NOT _is_probe) / {_USUAL_MATCHES}, 1), {_MAX_WEIGHT}, {least})"
+        loads = sides.groupBy(*keys).agg(F.expr(f"count_if(_is_probe) * {own_weight} AS _load"))
+        load = F.col("_load")
+        busy, found = measured(loads.where(load > least), total=F.sum(load))
         slice_rows = max(least, (found["total"] or 0) / _MAX_SLICES)
-        hot = busy.where(count > slice_rows).select(*keys, F.ceil(count / slice_rows).alias("_slices"))
+        hot = busy.where(load > slice_rows).select(*keys, F.ceil(load / slice_rows).alias("_slices"))
         self._hot = F.broadcast(hot)
 
     def deal(self, probe: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -77,7 +86,7 @@ class Salt:
 
 
 def _salted_join(probe: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
-    salt = Salt(probe, keys)
+    salt = Salt(probe, keys, table=table)
     return salt.deal(probe, spread_by).join(salt.copy(table), [*keys, SALT], how).drop(SALT)
 
 

@@ -6,9 +6,11 @@ The piles are so large that pairing their rows with each other would not finish.
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from sitesieve.operators.lookup import BROADCAST_BYTES, Lookup
 from tests.support.geometry import box, polygon_wkt
-from tests.support.world import assert_same_rows
+from tests.support.world import assert_same_rows, session_like
 
 PILE = 150_000
 NOON = datetime.datetime(2025, 1, 1, 12, tzinfo=datetime.UTC)
@@ -41,6 +43,15 @@ def test_copies_of_a_zone_over_a_pile_of_sites_are_indexed_once(made_up, piled_s
     assert world.run("zone_setback").rows == [(-1, 5, 88.7, PILE)]
 
 
+def test_a_key_is_split_when_few_rows_each_meet_very_many(spark):
+    settings = {BROADCAST_BYTES: "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    session = session_like(spark, settings)
+    table = Lookup(session.range(6400).selectExpr("id div 6400 AS cell", "id AS edge"), ["cell"])
+    pairs = table.join(session.range(4000).selectExpr("id div 4000 AS cell", "id"), ["id"])
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 6400 * 4000 > 3 * max(per_task)
+
+
 def test_the_edits_of_a_busy_site_meet_those_of_others_but_not_each_other(made_up):
     def edits(site, change_ids, lon):
         return [(change, site, "upsert", None, None, lon, -29.0, NOON, NOON) for change in change_ids]

@@ -18,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Settings that suit these jobs. None of them affects a result.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark describes a plan to its listeners anew at every adaptive step, even without the UI.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size estimates know nothing of exploded geometry, so Spark should broadcast only what it has measured.

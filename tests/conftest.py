@@ -117,7 +117,7 @@ def _build_world(name: str, request: pytest.FixtureRequest, scratch: Path) -> Wo
 @pytest.fixture(scope="session")
 def pool(earlier_plans) -> Iterator[ThreadPoolExecutor]:
     """Threads for background work. Most of a small job's time is planning, which uses one core."""
-    threads = ThreadPoolExecutor(4)
+    threads = ThreadPoolExecutor(6)
     yield threads
     threads.shutdown(cancel_futures=True)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,27 @@ def _interpolated(count: Column, total: Column, kinds: Column, lower_order: Colu
     return F.coalesce(F.try_divide(mass, total), lower_order)
 
 
+def _backoff(label: int) -> Column:
+    """The share of a context's probability that goes to the lower order."""
+    return _interpolated(F.lit(0), F.col(f"total_{label}"), F.col(f"followers_{label}"), F.lit(1.0))
+
+
+def _log_ratio(of_label: Callable[[int], Column]) -> Column:
+    return F.log(of_label(1) / of_label(0))
+
+
 class KneserNey:
-    """Each class backs off from its pairs to its own continuation counts, and from those to the counts of both."""
+    """Each class backs off from its pairs to its own continuation counts, and from those to the counts of both.
+
+    The logarithm of ``probability_1`` over ``probability_0`` is the sum of ``unseen_ratio`` and of a term each for the
+    symbol, the context and the pair. What neither class has shown has no term.
+    """
+
+    def __init__(self, counts: DataFrame, symbol_count: int | None = None) -> None:
+        """``counts`` has the ``uses`` of a ``symbol`` after a ``context`` under a ``label``; repeats are added up.
 
-    def __init__(self, counts: DataFrame, symbol_count: int) -> None:
-        """``counts`` has the ``uses`` of a ``symbol`` after a ``context`` under a ``label``; repeats are added up."""
+        Without a ``symbol_count``, there are the symbols that were counted and one for all unknown ones.
+        """
         uses = _per_class("sum(if(label = {label}, uses, 0)) AS uses_{label}")
         self._pairs = Lookup(counts.groupBy("context", "symbol").agg(*uses), ["context", "symbol"])
         after = _per_class("sum(uses_{label}) AS total_{label}", "count_if(uses_{label} > 0) AS followers_{label}")
@@ -36,13 +53,17 @@ class KneserNey:
         before = _per_class("count_if(uses_{label} > 0) AS contexts_{label}")
         symbols = self._pairs.rows.groupBy("symbol").agg(*before)
         levels = (*LABELS, "both")
-        self._symbols = Lookup(
+        self.symbols = Lookup(
             symbols.withColumn("contexts_both", F.col("contexts_0") + F.col("contexts_1")),
             ["symbol"],
             **{f"total_{level}": F.sum(f"contexts_{level}") for level in levels},
             **{f"kinds_{level}": F.count_if(F.col(f"contexts_{level}") > 0) for level in levels},
         )
-        self._uniform = 1 / symbol_count
+        self._uniform = 1 / (symbol_count or self.measure("kinds_both") + 1)
+
+    def measure(self, name: str) -> int:
+        """The number of distinct pairs (``total_``) or symbols (``kinds_``) under label ``0``, ``1`` or ``both``."""
+        return self.symbols.measures[name] or 0
 
     def with_probabilities(self, pairs: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         """Add ``probability_0`` and ``probability_1``: that of each row's ``symbol`` after its ``context``, by label.
@@ -50,15 +71,34 @@ class KneserNey:
         If many rows share a symbol or a context, ``spread_by`` names columns that tell them apart.
         """
         joined = pairs
-        for table in (self._pairs, self._contexts, self._symbols):
+        for table in (self._pairs, self._contexts, self.symbols):
             joined = table.join(joined, spread_by, "left")
         return joined.select(*pairs.columns, *map(self._probability, LABELS))
 
+    def unseen_ratio(self) -> float:
+        """The log-ratio of an unknown symbol after an unknown context."""
+        sizes = [(self.measure(f"kinds_{label}"), self.measure(f"total_{label}")) for label in LABELS]
+        backoffs = [DISCOUNT * kinds / total if total else 1.0 for kinds, total in sizes]
+        return math.log(backoffs[1] / backoffs[0])
+
+    def symbol_ratios(self) -> DataFrame:
+        """The terms of each ``symbol``: one ``ratio`` for its use, and one for its use as a context."""
+        own = self.symbols.rows.select("symbol", (_log_ratio(self._unigram) - self.unseen_ratio()).alias("ratio"))
+        return own.union(self._contexts.rows.select("context", _log_ratio(_backoff)))
+
+    def pair_ratios(self) -> DataFrame:
+        """The term of each ``symbol`` after a ``context``: the ``ratio`` that its own counts add to backing off."""
+        joined = self.symbols.join(self._contexts.join(self._pairs.rows, ["symbol"]), ["context"])
+        ratio = _log_ratio(lambda label: self._probability(label) / (_backoff(label) * self._unigram(label)))
+        return joined.select("context", "symbol", ratio.alias("ratio"))
+
+    def _unigram(self, label: int) -> Column:
+        return self._continuation(label, self._continuation("both", F.lit(self._uniform)))
+
     def _probability(self, label: int) -> Column:
-        unigram = self._continuation(label, self._continuation("both", F.lit(self._uniform)))
         counts = (F.col(f"{name}_{label}") for name in ("uses", "total", "followers"))
-        return _interpolated(*counts, unigram).alias(f"probability_{label}")
+        return _interpolated(*counts, self._unigram(label)).alias(f"probability_{label}")
 
     def _continuation(self, level: int | str, lower_order: Column) -> Column:
-        total, kinds = (F.lit(self._symbols.measures[f"{name}_{level}"] or 0) for name in ("total", "kinds"))
+        total, kinds = (F.lit(self.measure(f"{name}_{level}")) for name in ("total", "kinds"))
         return _interpolated(F.col(f"contexts_{level}"), total, kinds, lower_order)

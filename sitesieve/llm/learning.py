@@ -54,14 +54,14 @@ class Logistic(NamedTuple):
     intercept: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> Logistic:
+    def fit(cls, features: np.ndarray, labels: np.ndarray, ridge: float | np.ndarray = 1.0) -> Logistic:
         """Fit by Newton's method on standardised features. Without rows, all log-odds are zero."""
         if not len(labels):
             return cls(np.zeros(features.shape[1]), 0.0)
         centre, spread = features.mean(axis=0), features.std(axis=0)
         scale = np.where(spread > 1e-9, spread, np.inf)
         design = np.column_stack([(features - centre) / scale, np.ones(len(labels))])
-        penalty = np.append(np.full(len(centre), ridge), ridge / 100)
+        penalty = np.append(np.full(len(centre), ridge), np.min(ridge) / 100)
         fitted = np.zeros(design.shape[1])
         for _ in range(_NEWTON_STEPS):
             chance = sigmoid(design @ fitted)

@@ -1,16 +1,15 @@
 """Toxicity from two Kneser-Ney bigram models (Kneser and Ney 1995), one of toxic and one of ordinary text.
 
-A text's score grows with the difference of its log-likelihoods per word. Both models back off from their own pairs
-to their own continuation counts, and from those to the continuation counts of both classes, so an expression that
-one class has never shown is merely improbable there.
+Both models count every word and every pair of neighbouring words, once per distinct labelled text. They back off from
+their own pairs to their own continuation counts, and from those to the continuation counts of both classes, so an
+expression that one class has never shown is merely improbable there. A text is read as a ring, its first word after
+its last, so that repeating it changes nothing.
 
-A few words make a long text toxic, and their trace would drown in the chance differences between two models of all
-its other words. So the models are class-based (Brown et al. 1992): a word, or a stem that pools rare inflections,
-has a symbol of its own only if toxic text clearly favours it. All other words have one neutral symbol, within which
-both models share one distribution that cancels out of the difference.
+A few words make a long text toxic, and in the difference of its log-likelihoods their trace drowns in the chance
+differences of all its other words. So the score also rests on the share of its words that toxic text favours. Each
+word counts toward that by a probability, which the continuation counts give for it or for one of its stems.
 
-The vocabulary and the counts are tables that grow with the corpus, and texts are scored by joining them. A text is
-read once and reduced to its pairs of neighbouring words, nearly all of which are the one neutral pair.
+The counts are tables that grow with the labelled texts, and texts are scored by joining them.
 """
 
 from __future__ import annotations
@@ -28,191 +27,189 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.llm.bit_filter import bit_filter, may_hold
-from sitesieve.llm.kneser_ney import KneserNey
+from sitesieve.llm.kneser_ney import LABELS, KneserNey
 from sitesieve.llm.learning import Logistic, binary_labels, sample_per_class
-from sitesieve.llm.texts import Words, chunks, per_text
+from sitesieve.llm.texts import Words, chunks, offsets_of, per_text
 from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.ordering import with_unique_id
-from sitesieve.runtime import checkpoint, measured
+from sitesieve.runtime import measured, shuffle_width
 
-NEUTRAL = 0
 _STEM_LENGTHS = (7, 6, 5, 4)
-# Toxic text favours a form if it uses it this many times as often, and not mostly after the same few words.
-_LEAST_RATIO = 5
-_MOST_USES_PER_CONTEXT = 8
-_CONTEXT_BITS = 64
-_FORMS_PER_TALLY = 2**20
-_PAIR = ["previous", "word"]
-_OUTLINE_TYPE = (
-    "struct<pairs:array<struct<previous:long, word:long, uses:long>>, "
-    "forms:array<struct<word:long, form:long, uses:long>>, neutral_pairs:long>"
-)
-
-
-def _forms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Whole words and then ever shorter stems: the positions of the words that have the form, and its hash."""
-    yield np.arange(len(words.starts)), words.hashes().view(np.int64)
-    for letters in _STEM_LENGTHS:
-        long_enough = np.flatnonzero(words.ends - words.starts >= letters)
-        yield long_enough, (words.hashes(letters)[long_enough] + letters).view(np.int64)
-
-
-def _summed(uses: list[np.ndarray]) -> pa.RecordBatch:
-    forms, is_toxic, contexts = np.concatenate(uses, axis=1)
-    numbers, distinct = pd.factorize(forms)
-    seen = np.zeros(len(distinct), np.int64)
-    np.bitwise_or.at(seen, numbers[is_toxic == 1], contexts[is_toxic == 1])
-    ordinary, toxic = (np.bincount(numbers[is_toxic == label], minlength=len(distinct)) for label in (0, 1))
-    return pa.record_batch({"form": distinct, "ordinary": ordinary, "toxic": toxic, "contexts": seen})
-
-
-def _tally_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each form's uses in either class, and a bitmap of the words that it follows in toxic text."""
-    uses, waiting = [], 0
+_FORMS = ["symbol", *(f"stem_{letters}" for letters in _STEM_LENGTHS)]
+# Toxic text is taken to use a form that it favours this many times as often as ordinary text does.
+_FAVOURED_RATIO = 25
+# The curve takes the share of favoured words on a scale that is linear up to here, and logarithmic beyond.
+_SHARE_UNIT = 1e-3
+# The margin of a short text is mostly chance, so its weight is held closer to zero than that of the share.
+_RIDGES = np.array([1.0, 0.01])
+_CALIBRATE_ON_EVERY = 3
+_WORDS_PER_BATCH = 2**19
+_OUTLINE_TYPE = "struct<symbol:array<long>, symbol_uses:array<int>, pair:array<long>, pair_uses:array<int>, words:long>"
+
+
+def _sigmoid(log_odds: Column) -> Column:
+    return 0.5 + 0.5 * F.tanh(log_odds / 2)
+
+
+def _neighbours(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the word before every word in the ring of its text, and that of the word itself."""
+    symbols, offsets, has_words = words.hashes().view(np.int64), offsets_of(words.counts), words.counts > 0
+    contexts = np.roll(symbols, 1)
+    contexts[offsets[:-1][has_words]] = symbols[offsets[1:][has_words] - 1]
+    return contexts, symbols
+
+
+def _labelled_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in chunks(batches):
         words = Words(texts)
-        is_toxic = rows["label"].to_numpy()[words.owners]
-        contexts = (np.uint64(1) << words.previous(words.hashes()) % _CONTEXT_BITS).view(np.int64)
-        for positions, forms in _forms(words):
-            uses.append(np.stack([forms, is_toxic[positions], contexts[positions]]))
-            waiting += len(forms)
-        if waiting >= _FORMS_PER_TALLY:
-            yield _summed(uses)
-            uses, waiting = [], 0
-    if uses:
-        yield _summed(uses)
-
-
-def _choose_vocabulary(examples: DataFrame) -> Lookup:
-    """Every ``form`` that toxic text favours beyond chance, with its ``evidence``: a likelihood ratio (Dunning 1993).
-
-    Toxic uses are counted the Kneser-Ney way, once per distinct preceding word, as estimated from the bitmap.
-    Copies of one toxic text therefore do not incriminate its harmless words.
-    """
-    tallies = examples.mapInArrow(_tally_forms, "form long, ordinary long, toxic long, contexts long")
-    sums = {name: F.sum(name) for name in ("ordinary", "toxic")}
-    summed = tallies.groupBy("form").agg(
-        *(total.alias(name) for name, total in sums.items()), F.bit_count(F.bit_or("contexts")).alias("bits")
-    )
-    forms, totals = measured(summed, **sums)
-    ordinary_uses, toxic_uses = (totals[name] or 0 for name in sums)
-    share = toxic_uses / max(ordinary_uses + toxic_uses, 1)
-    toxic = F.least("toxic", -_CONTEXT_BITS * F.log(1 - F.col("bits") / _CONTEXT_BITS))
-    ordinary = F.col("ordinary")
-
-    def surprise(uses: Column, expected_share: float) -> Column:
-        return F.coalesce(uses * F.log(F.try_divide(uses, (toxic + ordinary) * expected_share)), F.lit(0.0))
-
-    evidence = surprise(toxic, share) + surprise(ordinary, 1 - share)
-    favoured = forms.where(
-        (toxic * _MOST_USES_PER_CONTEXT >= F.least("toxic", F.lit(_MOST_USES_PER_CONTEXT * _CONTEXT_BITS)))
-        & (toxic * (1 - share) > _LEAST_RATIO * share * ordinary)
-        & (evidence > math.log(max(toxic_uses, 1) / (1 + len(_STEM_LENGTHS))))
-    )
-    return Lookup(favoured.select("form", evidence.alias("evidence")), ["form"], forms=F.count("*"))
+        yield pa.record_batch([rows["label"].take(words.owners), *_neighbours(words)], ["label", "context", "symbol"])
 
 
-def _tallies_per_text(text_count: int, owners: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
-    """For each text, the distinct values of the fields among the entries that it owns, and their ``uses``."""
-    (owners, *values), uses = np.unique([owners, *fields.values()], axis=1, return_counts=True)
-    entries = pa.StructArray.from_arrays([*values, uses], [*fields, "uses"])
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(text_count + 1)), entries)
+def _distinct_words(found: list[np.ndarray]) -> pa.RecordBatch:
+    forms = np.concatenate(found, axis=1)
+    is_first = ~pd.Index(forms[0]).duplicated()
+    return pa.record_batch([form[is_first] for form in forms], _FORMS)
 
 
-def _outlines(texts: list[str], sieve: Broadcast) -> pa.StructArray:
-    """The forms in each text that may have a symbol, the pairs that their words are in, and how many others remain."""
-    words = Words(texts)
-    passed = [np.stack(found)[:, may_hold(sieve, found[1])] for found in _forms(words)]
-    positions, forms = np.concatenate(passed, axis=1)
-    names = np.full(len(words.starts), NEUTRAL)
-    names[positions] = words.hashes().view(np.int64)[positions]
-    previous = words.previous(names)
-    marked = np.flatnonzero((names != NEUTRAL) | (previous != NEUTRAL))
-    fields = [
-        _tallies_per_text(len(texts), words.owners[marked], previous=previous[marked], word=names[marked]),
-        _tallies_per_text(len(texts), words.owners[positions], word=names[positions], form=forms),
-        words.counts - np.bincount(words.owners[marked], minlength=len(texts)),
-    ]
-    return pa.StructArray.from_arrays(fields, ["pairs", "forms", "neutral_pairs"])
+def _stemmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of words and of their stems. A word that is too short for a stem stands in for it."""
+    found, waiting = [], 0
+    for _, texts in chunks(batches):
+        words = Words(texts)
+        whole, lengths = words.hashes(), words.ends - words.starts
+        stems = [np.where(lengths >= letters, words.hashes(letters) + letters, whole) for letters in _STEM_LENGTHS]
+        found.append(np.stack([whole, *stems]).view(np.int64))
+        waiting += len(whole)
+        if waiting >= _WORDS_PER_BATCH:
+            yield _distinct_words(found)
+            found, waiting = [], 0
+    if found:
+        yield _distinct_words(found)
 
 
-class _WordPairs:
-    """How often each ``word`` follows each ``previous`` one in every row's text, which starts after a neutral word."""
+def _forms(docs: DataFrame) -> DataFrame:
+    """Every distinct word as a ``symbol``, with each ``form``: itself, and the stems that pool its inflections."""
+    words = docs.select("text").mapInArrow(_stemmed, ", ".join(f"{name} long" for name in _FORMS)).distinct()
+    return words.select("symbol", F.explode(F.array_distinct(F.array(*_FORMS))).alias("form"))
 
-    def __init__(self, docs: DataFrame, vocabulary: Lookup, sieve: Broadcast) -> None:
-        self._carried = docs.drop("text").columns
-        outline = per_text(partial(_outlines, sieve=sieve), _OUTLINE_TYPE)
-        stored = with_unique_id(docs.select(*self._carried, outline.alias("outline")), "row")
-        neutral = F.expr(f"struct({NEUTRAL}L AS previous, {NEUTRAL}L AS word, outline.neutral_pairs AS uses)")
-        self._rows = stored.select(*self._carried, "row", F.inline(F.concat("outline.pairs", F.array(neutral))))
-        forms = vocabulary.join(stored.select(F.inline("outline.forms")).drop("uses").distinct(), ["word"])
-        clearest = F.min_by("form", F.struct(-F.col("evidence"), "form"))
-        self._symbols = Lookup(forms.groupBy("word").agg(clearest.alias("symbol")), ["word"])
 
-    def counts(self) -> DataFrame:
-        """The ``uses`` of each pair under each ``label``, with its ``context`` and ``symbol``."""
-        return self._with_symbols(self._rows.groupBy("label", *_PAIR).agg(F.sum("uses").alias("uses")))
+def _vocabulary(examples: DataFrame, models: KneserNey) -> Lookup:
+    """Every ``form`` with the ``chance`` that toxic text favours it, from prior odds of one to the number of words.
 
-    def margins(self, models: KneserNey) -> DataFrame:
-        """Each row with its ``margin`` in place of its text. Every distinct pair is rated once."""
-        rated = models.with_probabilities(self._with_symbols(self._rows.select(*_PAIR).distinct()), _PAIR)
-        ratios = Lookup(rated.select(*_PAIR, _log_ratio()), _PAIR)
-        # A text without words has only the neutral pair, with no uses.
-        margin = F.expr("coalesce(try_divide(sum(uses * ratio), sum(uses)), max(ratio))").alias("margin")
-        return ratios.join(self._rows, ["row"]).groupBy("row", *self._carried).agg(margin).drop("row")
+    Uses are counted the Kneser-Ney way, once per distinct preceding word. Near copies of a toxic text therefore do
+    not incriminate its harmless words.
+    """
+    forms = models.symbols.join(_forms(examples), []).groupBy("form")
+    toxic, ordinary = F.sum("contexts_1"), F.sum("contexts_0")
+    share = models.measure("total_1") / max(models.measure("total_both"), 1)
+    evidence = toxic * math.log(_FAVOURED_RATIO) - (toxic + ordinary) * math.log1p((_FAVOURED_RATIO - 1) * share)
+    return Lookup(forms.agg(_sigmoid(evidence - math.log1p(models.measure("kinds_both"))).alias("chance")), ["form"])
 
-    def _with_symbols(self, pairs: DataFrame) -> DataFrame:
-        contexts = self._symbols.renamed({"word": "previous", "symbol": "context"})
-        named = contexts.join(self._symbols.join(pairs, _PAIR, "left"), _PAIR, "left")
-        return checkpoint(named.fillna(NEUTRAL, ["context", "symbol"]))
 
+def _tallies_per_text(text_count: int, owners: np.ndarray, values: np.ndarray) -> list[pa.ListArray]:
+    """For each text, the distinct ones among the values that it owns, and their uses."""
+    numbers, distinct = pd.factorize(values)
+    entries, uses = np.unique(owners << 32 | numbers, return_counts=True)
+    offsets = np.searchsorted(entries >> 32, np.arange(text_count + 1))
+    return [pa.ListArray.from_arrays(offsets, each) for each in (distinct[entries % 2**32], uses.astype(np.int32))]
 
-def _log_ratio() -> Column:
-    return F.log(F.col("probability_1") / F.col("probability_0")).alias("ratio")
 
+def _outlines(texts: list[str], sieve: Broadcast) -> pa.StructArray:
+    """All words of each text, and those of its pairs that the models may have seen. The others only back off."""
+    words = Words(texts)
+    contexts, symbols = _neighbours(words)
+    pairs = (contexts << 1) ^ symbols
+    may_be_seen = may_hold(sieve, pairs)
+    fields = [
+        *_tallies_per_text(len(texts), words.owners, symbols),
+        *_tallies_per_text(len(texts), words.owners[may_be_seen], pairs[may_be_seen]),
+        words.counts,
+    ]
+    return pa.StructArray.from_arrays(fields, ["symbol", "symbol_uses", "pair", "pair_uses", "words"])
+
+
+def _measures(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each row with its ``margin`` and its ``share`` of favoured words in place of its text."""
+    carried = docs.drop("text").columns
+    outline = per_text(partial(_outlines, sieve=model.sieve), _OUTLINE_TYPE)
+    stored = with_unique_id(docs.select(*carried, outline.alias("outline")), "row")
+    chances = model.vocabulary.join(_forms(docs), ["symbol"]).drop("form")
+    terms = model.models.symbol_ratios().unionByName(chances, allowMissingColumns=True).groupBy("symbol")
+    words = Lookup(terms.agg(F.sum("ratio").alias("ratio"), F.max("chance").alias("chance")), ["symbol"])
+
+    def rated(key: str, table: Lookup) -> DataFrame:
+        uses = stored.selectExpr("row", f"inline(arrays_zip(outline.{key}, outline.{key}_uses)) AS ({key}, uses)")
+        return table.join(uses, ["row"]).drop(key)
+
+    found = rated("symbol", words).unionByName(rated("pair", model.pairs), allowMissingColumns=True)
+    sums = found.groupBy("row").agg(F.expr("sum(uses * ratio) AS ratio"), F.expr("sum(uses * chance) AS chance"))
+    margin = F.try_divide(F.zeroifnull("ratio"), "words") + model.models.unseen_ratio()
+    rows = stored.select(*carried, "row", "outline.words").join(sums, "row", "left")
+    return rows.select(
+        *carried, F.zeroifnull(margin).alias("margin"), F.zeroifnull(F.try_divide("chance", "words")).alias("share")
+    )
 
-class ToxicityModel(NamedTuple):
-    """The forms with a symbol, the two language models, and the curve from their difference to a probability.
 
-    The curve takes margins on a scale that is linear up to ``unit``, that of neutral text, and logarithmic beyond.
-    """
+def _features() -> list[Column]:
+    return [F.asinh("margin").alias("margin"), F.asinh(F.col("share") / _SHARE_UNIT).alias("share")]
+
+
+class ToxicityModel(NamedTuple):
+    """All forms, the two language models, the terms of the pairs they have seen, and the curve to a probability."""
 
     vocabulary: Lookup
     sieve: Broadcast
     models: KneserNey
-    unit: float
+    pairs: Lookup
     calibration: Logistic
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, calibration_rows: int = 5_000) -> ToxicityModel:
         """Learn from every ``text`` that ``labels.toxic`` marks as 0 or 1; null and contradictory labels are ignored.
 
-        Only the curve is fitted on a sample, of at most ``calibration_rows`` documents per class. Unless both classes
-        have words, the model gives all texts the same score.
+        Copies of a text count once under each label. Only the curve is fitted on a sample, of at most
+        ``calibration_rows`` texts per class. Models know their own texts by heart, so the sample is a third of a class
+        at most and is rated by trial models of all other texts, unless a class is too small to spare any. The final
+        models learn from the sample too. Unless both classes have words, all texts get the same score.
         """
         known = Lookup(binary_labels(labels, "toxic"), ["doc_id"])
-        examples = checkpoint(known.join(docs.select("doc_id", "text"), ["text"]))
-        vocabulary = _choose_vocabulary(examples)
-        sieve = bit_filter(vocabulary.rows, "form", vocabulary.measures["forms"])
-        pairs = _WordPairs(examples, vocabulary, sieve)
-        models = KneserNey(pairs.counts(), vocabulary.measures["forms"] + 1)
+        texts = known.join(docs.select("doc_id", "text"), ["text"]).select("label", "text").fillna("").distinct()
+        named = texts.withColumn("doc_id", F.xxhash64("text")).repartition(shuffle_width(docs.sparkSession), "doc_id")
+        examples, sizes = measured(named, **{str(label): F.count_if(F.col("label") == label) for label in LABELS})
+        model = cls._uncalibrated(examples)
+        if not all(model.models.measure(f"total_{label}") for label in LABELS):
+            return model._replace(calibration=Logistic(np.zeros(2), math.log((sizes["1"] + 1) / (sizes["0"] + 1))))
+
+        can_spare = min(sizes.values()) >= _CALIBRATE_ON_EVERY
+
+        def drawn(label: int) -> DataFrame:
+            size = min(sizes[str(label)] // (_CALIBRATE_ON_EVERY if can_spare else 1), calibration_rows)
+            return sample_per_class(examples.drop("text").where(F.col("label") == label), "label", size)
+
+        sample = Lookup(drawn(0).union(drawn(1)), ["doc_id", "label"])
+        trial = cls._uncalibrated(sample.join(examples, [], "left_anti")) if can_spare else model
+        rated = _measures(sample.join(examples, []), trial).select("doc_id", "label", *_features())
+        found = rated.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+        features = np.column_stack([found["margin"], found["share"]])
+        return model._replace(calibration=Logistic.fit(features, found["label"].to_numpy(), ridge=_RIDGES))
 
-        neutral = docs.sparkSession.range(NEUTRAL, NEUTRAL + 1, 1, 1).selectExpr("id AS context", "id AS symbol")
-        unit = max(abs(models.with_probabilities(neutral).select(_log_ratio()).first().ratio), 1e-4)
-        sample = Lookup(sample_per_class(known.rows, "label", calibration_rows), ["doc_id"], 2 * calibration_rows)
-        rated = sample.join(pairs.margins(models).groupBy("doc_id").agg(F.max("margin").alias("margin")), [])
-        found = rated.toArrow().sort_by("doc_id")
-        scaled = np.arcsinh(found["margin"].to_numpy() / unit)[:, None]
-        return cls(vocabulary, sieve, models, unit, Logistic.fit(scaled, found["label"].to_numpy(), ridge=0.01))
+    @classmethod
+    def _uncalibrated(cls, examples: DataFrame) -> ToxicityModel:
+        uses = examples.mapInArrow(_labelled_pairs, "label int, context long, symbol long").withColumn("uses", F.lit(1))
+        models = KneserNey(uses)
+        ratios = models.pair_ratios().selectExpr("shiftleft(context, 1) ^ symbol AS pair", "ratio")
+        pairs = Lookup(ratios, ["pair"], pairs=F.count("*"))
+        sieve = bit_filter(pairs.rows, "pair", pairs.measures["pairs"])
+        return cls(_vocabulary(examples, models), sieve, models, pairs, Logistic(np.zeros(2), 0.0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row, its ``doc_id`` and two measures that depend on nothing but its ``text``.
 
     ``score`` is the probability that the text is toxic, and ``margin`` the toxic minus the ordinary log-likelihood
-    per word behind it. A null or empty text scores as one of neutral words does. Repeated rows and those without an
-    id each get their result, and other columns are ignored.
+    per word. A text that is null or has no words has a margin of zero and no favoured words. Repeated rows and those
+    without an id each get their result, and other columns are ignored.
     """
-    margins = _WordPairs(docs.select("doc_id", "text"), model.vocabulary, model.sieve).margins(model.models)
-    log_odds = F.asinh(F.col("margin") / model.unit) * model.calibration.weights.item() + model.calibration.intercept
-    return margins.select("doc_id", (0.5 + 0.5 * F.tanh(log_odds / 2)).alias("score"), "margin")
+    curve = model.calibration
+    log_odds = sum(feature * weight for feature, weight in zip(_features(), curve.weights.tolist())) + curve.intercept
+    return _measures(docs.select("doc_id", "text"), model).select("doc_id", _sigmoid(log_odds).alias("score"), "margin")

@@ -9,6 +9,7 @@ import pytest
 
 from sitesieve.llm import jobs
 from sitesieve.llm.kneser_ney import KneserNey
+from sitesieve.llm.texts import Words
 from sitesieve.llm.toxicity import ToxicityModel, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, samples, with_repeated_and_unnamed
 
@@ -66,9 +67,44 @@ def test_the_score_is_normalised_by_length(spark, model):
     assert once == pytest.approx(many_times)
 
 
-def test_odd_texts_score_as_neutral_ones(spark, model):
-    neutral, *odd = scores(spark, model, [prose(506, 50), *ODD_TEXTS])
-    assert odd == pytest.approx([neutral] * len(odd))
+def test_toxic_copies_in_a_third_of_the_rows_change_no_score(spark):
+    copied = (abusive(600, 3_000), 1)
+    examples = [*dict.fromkeys(mixed_examples()), copied]
+    texts = [*(abusive(seed) for seed in range(601, 611)), prose(611, 150)]
+    found = scores(spark, fitted(spark, examples + [copied] * (len(examples) // 2)), texts)
+    assert min(found[:-1]) > 0.7 and found[-1] < 0.1
+    assert found == pytest.approx(scores(spark, fitted(spark, examples), texts))
+
+
+def test_an_expression_from_a_single_toxic_text_counts_and_so_does_its_order(spark, model):
+    texts = [f"ka lo {words} mi" for words in ("harmless bystander", "bystander harmless", "unheard phrase")]
+    rows = in_order(score_toxicity(documents(spark, texts), model))
+    assert all(rows[0][measure] > rows[1][measure] > rows[2][measure] for measure in ("margin", "score"))
+
+
+def test_margins_are_those_of_models_of_every_word_and_pair(spark, model):
+    def ring(text):
+        words = Words([text or ""]).spellings()
+        return list(zip(words[-1:] + words, words))
+
+    examples = {example for example in mixed_examples() if example[1] is not None}
+    uses = [(label, *pair, 1) for text, label in examples for pair in ring(text)]
+    counts = spark.createDataFrame(uses, "label int, context string, symbol string, uses long")
+    texts = [abusive(3), abusive(511), prose(506, 50), *ODD_TEXTS]
+    pairs = spark.createDataFrame([pair for text in texts for pair in ring(text)], ["context", "symbol"])
+    rated = KneserNey(counts, len({use[2] for use in uses}) + 1).with_probabilities(pairs).collect()
+    ratios = {(row.context, row.symbol): np.log(row.probability_1 / row.probability_0) for row in rated}
+    expected = [np.mean([ratios[pair] for pair in ring(text)] or [0]) for text in texts]
+    found = in_order(score_toxicity(documents(spark, texts), model))
+    assert [row["margin"] for row in found] == pytest.approx(expected)
+
+
+def test_odd_texts_score_as_clean_and_those_without_words_all_alike(spark, model):
+    texts = [prose(506, 50), *ODD_TEXTS]
+    found = dict(zip(texts, scores(spark, model, texts), strict=True))
+    assert max(found.values()) < 0.01
+    assert found[None] == found[""] == found[" "]
+    assert found["a"] == pytest.approx(found["two words"])
     assert scores(spark, model, []) == []
 
 

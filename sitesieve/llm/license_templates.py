@@ -97,7 +97,7 @@ TEMPLATES = (
     Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved."),
 )
 
-# Every template has one of these words, so text far from all of them is not compared with any.
+# Every template has one of these words. Other text seldom does, so they come first where cues can be chosen.
 CUE_WORDS = ("licen", "copyright", "permission", "reserved", "domain")
 
 # A notice that follows one of these words says the opposite.

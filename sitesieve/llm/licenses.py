@@ -3,6 +3,8 @@
 A block of text that holds a template compresses far better with that template as its dictionary. The templates that
 save a good part of their own compressed size are ranked by it, and each is then aligned with the block word by word.
 The differences decide, because one word separates many a licence from another.
+
+Only text near a template's cues is compressed. They are taken from its wording, so that no accepted match lacks them.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +56,28 @@ def wording(text: str) -> list[str]:
     return [word.lower().replace("licenc", "licens").removesuffix(".0") for word in _WORD.findall(text)]
 
 
+def _folded(text: str) -> str:
+    """A spelling in which a text contains that of every word of its ``wording``."""
+    return text.lower().replace("licenc", "licens").casefold()
+
+
+def _is_decisive(word: str) -> bool:
+    return word in DECISIVE_WORDS or word[:1].isdigit()
+
+
+def _has_cue(text: str, cue_words: Sequence[str]) -> bool:
+    folded = _folded(text)
+    return any(word in folded for word in cue_words)
+
+
+def _cues(words: Sequence[str], preferred: Sequence[str], min_similarity: float) -> set[str]:
+    """Words of which every accepted match keeps one: a decisive word, or else one word more than it may edit."""
+    if decisive := list(filter(_is_decisive, words)):
+        return {max(decisive, key=lambda word: (word[0].isalpha(), len(word)))}
+    allowed = max(edits for edits in range(len(words)) if (len(words) - edits) / len(words) >= min_similarity)
+    return set(sorted(words, key=lambda word: (_has_cue(word, preferred), len(word)), reverse=True)[: allowed + 1])
+
+
 def align(template: Sequence[str], block: Sequence[str]) -> tuple[range, int, list[str], list[str]]:
     """The first stretch of a block with the fewest edits from the template: it, the edits, words missing and added."""
     columns, words = np.arange(len(block) + 1), np.array(block, object)
@@ -77,9 +102,12 @@ def align(template: Sequence[str], block: Sequence[str]) -> tuple[range, int, li
 class Family:
     """Templates of similar length. They are compared with blocks of a length to match, in which they stand out."""
 
-    def __init__(self, templates: Sequence[Template], min_reduction: float, min_similarity: float) -> None:
+    def __init__(
+        self, templates: Sequence[Template], min_reduction: float, min_similarity: float, cue_words: Sequence[str] = ()
+    ) -> None:
         self._templates, self._min_reduction, self._min_similarity = templates, min_reduction, min_similarity
         self._wordings = [wording(template.text) for template in templates]
+        self.cues = set().union(*(_cues(words, cue_words, min_similarity) for words in self._wordings))
         self._longest_match = math.ceil(max(map(len, self._wordings)) * (2 - min_similarity))
         settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
         spelt = [" ".join(words).encode() for words in self._wordings]
@@ -88,6 +116,11 @@ class Family:
         self._aided = [zstandard.ZstdCompressor(dict_data=each, compression_params=settings) for each in dictionaries]
         self._full_savings = np.maximum(np.diag([self._savings(text) for text in spelt]), 1)
 
+    def may_match(self, present: set[str]) -> bool:
+        """Whether these words include enough of some template's to reach the least similarity."""
+        shares = (sum(word in present for word in words) / len(words) for words in self._wordings)
+        return not self.cues.isdisjoint(present) and max(shares) >= self._min_similarity
+
     def blocks(self, cues: Sequence[int], word_count: int) -> Iterator[slice]:
         """The runs of words near a cue word. A long run comes as overlapping blocks, one of which holds any notice."""
         reach, is_near = self._longest_match, np.zeros(word_count, bool)
@@ -103,8 +136,8 @@ class Family:
         order = np.argsort(-reductions, kind="stable")
         return [(self._templates[at], reductions[at]) for at in order if reductions[at] >= self._min_reduction]
 
-    def confirmed(self, block: Sequence[str]) -> Iterator[Finding]:
-        """Every place, in words, where the wording of a winner holds up."""
+    def confirmed(self, block: Sequence[str]) -> Iterator[tuple[Finding, int]]:
+        """Every place, in words, where the wording of a winner holds up, and how many opening words it lacks."""
         for template, reduction in self.ranked(block):
             words, unmatched = wording(template.text), list(block)
             while sum(word in unmatched for word in words) / len(words) >= self._min_similarity:
@@ -113,8 +146,9 @@ class Family:
                 if similarity < self._min_similarity:
                     break
                 unmatched[span.start : span.stop] = [""] * len(span)
-                if not any(word in DECISIVE_WORDS or word[:1].isdigit() for word in missing + added):
-                    yield Finding(*template[:2], span.start, span.stop, reduction, similarity, missing, added)
+                if not any(map(_is_decisive, missing + added)):
+                    lacking = sum(takewhile(bool, map(str.__eq__, words, missing)))
+                    yield Finding(*template[:2], span.start, span.stop, reduction, similarity, missing, added), lacking
 
     def _savings(self, block: bytes) -> np.ndarray:
         return len(self._unaided.compress(block)) - np.array([len(aided.compress(block)) for aided in self._aided])
@@ -126,17 +160,18 @@ class Scanner:
     def __init__(
         self, templates: Sequence[Template], cue_words: Sequence[str], min_reduction: float, min_similarity: float
     ) -> None:
-        self._cue_words = [word.lower() for word in cue_words]
-        if not all(self._has_cue(template.text.lower()) for template in templates):
-            raise ValueError("a template without any of the cue words would never be found")
+        preferred = [_folded(word) for word in cue_words]
+        if not all(_has_cue(template.text, preferred) for template in templates):
+            raise ValueError("every template must have one of the cue words")
         by_length = defaultdict(list)
         for template in templates:
             by_length[len(wording(template.text)).bit_length()].append(template)
-        self._families = [Family(similar, min_reduction, min_similarity) for similar in by_length.values()]
+        self._families = [Family(similar, min_reduction, min_similarity, preferred) for similar in by_length.values()]
+        self._cues = sorted({_folded(cue) for family in self._families for cue in family.cues})
 
     def scan(self, text: str) -> list[Finding]:
         """The notices in a text, in order. Where matches overlap, the one with the most words in place is kept."""
-        if not self._has_cue(text.lower()):
+        if not _has_cue(text, self._cues):
             return []
         places = list(_WORD.finditer(text))
         is_taken, findings = np.zeros(len(places), bool), []
@@ -147,17 +182,17 @@ class Scanner:
                 findings.append(match._replace(start=places[match.start].start(), end=places[match.end - 1].end()))
         return sorted(findings, key=lambda finding: finding.start)
 
-    def _has_cue(self, lowered: str) -> bool:
-        return any(word in lowered for word in self._cue_words)
-
     def _matches(self, words: list[str]) -> Iterator[Finding]:
-        cue_words = set(filter(self._has_cue, set(words)))
-        cues = [at for at, word in enumerate(words) if word in cue_words]
+        present = set(words)
         for family in self._families:
+            if not family.may_match(present):
+                continue
+            cues = [at for at, word in enumerate(words) if word in family.cues]
             for block in family.blocks(cues, len(words)):
-                for match in family.confirmed(words[block]):
+                for match, lacking in family.confirmed(words[block]):
                     start = block.start + match.start
-                    if not (start and words[start - 1] in DENIALS):
+                    # Where other words stand in for the opening ones, a denial comes before those.
+                    if DENIALS.isdisjoint(words[max(start - lacking - 1, 0) : start]):
                         yield match._replace(start=start, end=block.start + match.end)
 
 

@@ -68,6 +68,34 @@ def test_the_wording_decides(scanner, text, expected):
     assert [(found.license_id, found.missing, found.added) for found in scanner.scan(text)] == expected
 
 
+@pytest.mark.parametrize("around", ["", prose(5, 400)], ids=["alone", "prose"])
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Content is available under CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+        ("Released under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("Released under the MIT terms", ["MIT"]),
+        ("This is free and unrestricted software released into the public sphere", ["Unlicense"]),
+        ("Content is not available under CC BY-SA 4.0", []),
+    ],
+)
+def test_a_notice_may_be_reworded_in_its_cue_word(scanner, around, text, expected):
+    assert [found.license_id for found in scanner.scan(f"{around} {text} {around}")] == expected
+
+
+def test_the_cues_lose_nothing_that_comparing_all_text_would_find(scanner):
+    ungated = Scanner(TEMPLATES, CUE_WORDS, 0.2, 0.8)
+    ungated._cues = [""]
+    for family in ungated._families:
+        family.may_match = lambda present: True
+        family.blocks = lambda cues, count, near=family.blocks: near(range(count), count)
+    for template in TEMPLATES:
+        words = wording(template.text)
+        for changed in dict.fromkeys(words):
+            text = " ".join([prose(6, 12), *("other" if word == changed else word for word in words), prose(7, 12)])
+            assert [found[:4] for found in scanner.scan(text)] == [found[:4] for found in ungated.scan(text)]
+
+
 def test_notices_are_found_all_along_a_long_run_of_cue_words(scanner):
     text = " ".join(f"{'licence ' * (step % 23)}All rights reserved." for step in range(200))
     assert len(scanner.scan(text)) == 200

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,20 +23,10 @@ def _interpolated(count: Column, total: Column, kinds: Column, lower_order: Colu
     return F.coalesce(F.try_divide(mass, total), lower_order)
 
 
-def _backoff(label: int) -> Column:
-    """The share of a context's probability that goes to the lower order."""
-    return _interpolated(F.lit(0), F.col(f"total_{label}"), F.col(f"followers_{label}"), F.lit(1.0))
-
-
-def _log_ratio(of_label: Callable[[int], Column]) -> Column:
-    return F.log(of_label(1) / of_label(0))
-
-
 class KneserNey:
     """Each class backs off from its pairs to its own continuation counts, and from those to the counts of both.
 
-    The logarithm of ``probability_1`` over ``probability_0`` is the sum of ``unseen_ratio`` and of a term each for the
-    symbol, the context and the pair. What neither class has shown has no term.
+    The counts are rows here, with symbols of any type. ``bigram_shards`` keeps those of a corpus in far less space.
     """
 
     def __init__(self, counts: DataFrame, symbol_count: int | None = None) -> None:
@@ -75,23 +64,6 @@ class KneserNey:
             joined = table.join(joined, spread_by, "left")
         return joined.select(*pairs.columns, *map(self._probability, LABELS))
 
-    def unseen_ratio(self) -> float:
-        """The log-ratio of an unknown symbol after an unknown context."""
-        sizes = [(self.measure(f"kinds_{label}"), self.measure(f"total_{label}")) for label in LABELS]
-        backoffs = [DISCOUNT * kinds / total if total else 1.0 for kinds, total in sizes]
-        return math.log(backoffs[1] / backoffs[0])
-
-    def symbol_ratios(self) -> DataFrame:
-        """The terms of each ``symbol``: one ``ratio`` for its use, and one for its use as a context."""
-        own = self.symbols.rows.select("symbol", (_log_ratio(self._unigram) - self.unseen_ratio()).alias("ratio"))
-        return own.union(self._contexts.rows.select("context", _log_ratio(_backoff)))
-
-    def pair_ratios(self) -> DataFrame:
-        """The term of each ``symbol`` after a ``context``: the ``ratio`` that its own counts add to backing off."""
-        joined = self.symbols.join(self._contexts.join(self._pairs.rows, ["symbol"]), ["context"])
-        ratio = _log_ratio(lambda label: self._probability(label) / (_backoff(label) * self._unigram(label)))
-        return joined.select("context", "symbol", ratio.alias("ratio"))
-
     def _unigram(self, label: int) -> Column:
         return self._continuation(label, self._continuation("both", F.lit(self._uniform)))
 

@@ -9,14 +9,15 @@ A few words make a long text toxic, and in the difference of its log-likelihoods
 differences of all its other words. So the score also rests on the share of its words that toxic text favours. Each
 word counts toward that by a probability, which the continuation counts give for it or for one of its stems.
 
-The counts are tables that grow with the labelled texts, and texts are scored by joining them.
+The counts are kept in shards, whose number grows with the labelled texts. The words of a text are shuffled to them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -26,16 +27,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.llm.bit_filter import bit_filter, may_hold
-from sitesieve.llm.kneser_ney import LABELS, KneserNey
-from sitesieve.llm.learning import Logistic, binary_labels, sample_per_class
-from sitesieve.llm.texts import Words, chunks, offsets_of, per_text
+from sitesieve.llm.bigram_shards import SPARED, Counts, Terms, count_pairs, model_blocks, model_sizes, unseen_ratio
+from sitesieve.llm.bit_filter import bit_filter
+from sitesieve.llm.kneser_ney import LABELS
+from sitesieve.llm.learning import Logistic, binary_labels, sample_per_class, sigmoid
+from sitesieve.llm.texts import releasing
+from sitesieve.llm.word_blocks import Block, Layout, Uses, blocks_in, forms_of, per_shard, uses_in
 from sitesieve.operators.lookup import Lookup
-from sitesieve.operators.ordering import with_unique_id
-from sitesieve.runtime import measured, shuffle_width
+from sitesieve.runtime import measured
 
-_STEM_LENGTHS = (7, 6, 5, 4)
-_FORMS = ["symbol", *(f"stem_{letters}" for letters in _STEM_LENGTHS)]
 # Toxic text is taken to use a form that it favours this many times as often as ordinary text does.
 _FAVOURED_RATIO = 25
 # The curve takes the share of favoured words on a scale that is linear up to here, and logarithmic beyond.
@@ -43,111 +43,111 @@ _SHARE_UNIT = 1e-3
 # The margin of a short text is mostly chance, so its weight is held closer to zero than that of the share.
 _RIDGES = np.array([1.0, 0.01])
 _CALIBRATE_ON_EVERY = 3
-_WORDS_PER_BATCH = 2**19
-_OUTLINE_TYPE = "struct<symbol:array<long>, symbol_uses:array<int>, pair:array<long>, pair_uses:array<int>, words:long>"
+# There is a shard for about so many bytes of labelled text.
+_SHARD_BYTES = 12 * 2**20
+_SIEVE_BITS_PER_WORD = 8
 
 
 def _sigmoid(log_odds: Column) -> Column:
     return 0.5 + 0.5 * F.tanh(log_odds / 2)
 
 
-def _neighbours(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the word before every word in the ring of its text, and that of the word itself."""
-    symbols, offsets, has_words = words.hashes().view(np.int64), offsets_of(words.counts), words.counts > 0
-    contexts = np.roll(symbols, 1)
-    contexts[offsets[:-1][has_words]] = symbols[offsets[1:][has_words] - 1]
-    return contexts, symbols
+def _digest() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def _labelled_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, texts in chunks(batches):
-        words = Words(texts)
-        yield pa.record_batch([rows["label"].take(words.owners), *_neighbours(words)], ["label", "context", "symbol"])
+def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``label`` and ``digest`` of a text, with its ``bytes``, its first ``doc_id`` and that row's ``repeats``."""
+    digests = docs.select("doc_id", _digest().alias("digest"), F.zeroifnull(F.octet_length("text")).alias("bytes"))
+    labelled = Lookup(binary_labels(labels, "toxic"), ["doc_id"]).join(digests, ["digest"])
+    copies = labelled.groupBy(labelled.columns).count().groupBy("label", "digest", "bytes")
+    return copies.agg(F.min("doc_id").alias("doc_id"), F.min_by("count", "doc_id").alias("repeats"))
 
 
-def _distinct_words(found: list[np.ndarray]) -> pa.RecordBatch:
-    forms = np.concatenate(found, axis=1)
-    is_first = ~pd.Index(forms[0]).duplicated()
-    return pa.record_batch([form[is_first] for form in forms], _FORMS)
+def _texts_of(examples: DataFrame, key: Column, docs: DataFrame) -> DataFrame:
+    """The ``key`` and ``text`` of some ``_distinct_examples``. Texts are read where they lie, and are not stored."""
+    wanted = examples.select("doc_id", "digest", "repeats", key.cast("long").alias("key"))
+    table = Lookup(wanted, ["doc_id", "digest"], repeated=F.count_if(F.col("repeats") > 1))
+    found = table.join(docs.select("doc_id", "text", _digest().alias("digest")), ["text"]).fillna("", ["text"])
+    if table.measures["repeated"]:
+        found = found.where("repeats = 1").union(found.where("repeats > 1").distinct())
+    return found.select("key", "text")
 
 
-def _stemmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes of words and of their stems. A word that is too short for a stem stands in for it."""
-    found, waiting = [], 0
-    for _, texts in chunks(batches):
-        words = Words(texts)
-        whole, lengths = words.hashes(), words.ends - words.starts
-        stems = [np.where(lengths >= letters, words.hashes(letters) + letters, whole) for letters in _STEM_LENGTHS]
-        found.append(np.stack([whole, *stems]).view(np.int64))
-        waiting += len(whole)
-        if waiting >= _WORDS_PER_BATCH:
-            yield _distinct_words(found)
-            found, waiting = [], 0
-    if found:
-        yield _distinct_words(found)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add a ``key`` that different texts do not share: the id if it can serve, as ids compress well, else a digest."""
+    if dict(docs.dtypes)["doc_id"] not in ("int", "bigint"):
+        return docs.withColumn("key", _digest())
+    repeated = Lookup(docs.groupBy("doc_id").count().where("count > 1"), ["doc_id"])
+    key = F.coalesce(F.when(F.isnull("count"), F.col("doc_id")), _digest())
+    return repeated.join(docs, ["text"], "left").select(*docs.columns, key.alias("key"))
 
 
-def _forms(docs: DataFrame) -> DataFrame:
-    """Every distinct word as a ``symbol``, with each ``form``: itself, and the stems that pool its inflections."""
-    words = docs.select("text").mapInArrow(_stemmed, ", ".join(f"{name} long" for name in _FORMS)).distinct()
-    return words.select("symbol", F.explode(F.array_distinct(F.array(*_FORMS))).alias("form"))
+def _known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks_in(batches):
+        yield pa.record_batch({"word": forms_of(block.spellings)[0]})
 
 
-def _vocabulary(examples: DataFrame, models: KneserNey) -> Lookup:
-    """Every ``form`` with the ``chance`` that toxic text favours it, from prior odds of one to the number of words.
+def _chances(forms: np.ndarray, continuations: np.ndarray, sizes: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """Every form, and the chance that toxic text favours it, from prior odds of one to the number of words.
 
     Uses are counted the Kneser-Ney way, once per distinct preceding word. Near copies of a toxic text therefore do
-    not incriminate its harmless words.
+    not incriminate its harmless words. A last chance of zero is that of all unknown forms.
     """
-    forms = models.symbols.join(_forms(examples), []).groupBy("form")
-    toxic, ordinary = F.sum("contexts_1"), F.sum("contexts_0")
-    share = models.measure("total_1") / max(models.measure("total_both"), 1)
+    is_new = forms != forms[0]
+    is_new[0] = True
+    places, distinct = pd.factorize(forms[is_new])
+    ordinary, toxic = (np.bincount(places, uses) for uses in continuations[:, np.nonzero(is_new)[1]])
+    (_, toxic_pairs, pairs), (_, _, words) = sizes
+    share = toxic_pairs / max(pairs, 1)
     evidence = toxic * math.log(_FAVOURED_RATIO) - (toxic + ordinary) * math.log1p((_FAVOURED_RATIO - 1) * share)
-    return Lookup(forms.agg(_sigmoid(evidence - math.log1p(models.measure("kinds_both"))).alias("chance")), ["form"])
-
-
-def _tallies_per_text(text_count: int, owners: np.ndarray, values: np.ndarray) -> list[pa.ListArray]:
-    """For each text, the distinct ones among the values that it owns, and their uses."""
-    numbers, distinct = pd.factorize(values)
-    entries, uses = np.unique(owners << 32 | numbers, return_counts=True)
-    offsets = np.searchsorted(entries >> 32, np.arange(text_count + 1))
-    return [pa.ListArray.from_arrays(offsets, each) for each in (distinct[entries % 2**32], uses.astype(np.int32))]
-
-
-def _outlines(texts: list[str], sieve: Broadcast) -> pa.StructArray:
-    """All words of each text, and those of its pairs that the models may have seen. The others only back off."""
-    words = Words(texts)
-    contexts, symbols = _neighbours(words)
-    pairs = (contexts << 1) ^ symbols
-    may_be_seen = may_hold(sieve, pairs)
-    fields = [
-        *_tallies_per_text(len(texts), words.owners, symbols),
-        *_tallies_per_text(len(texts), words.owners[may_be_seen], pairs[may_be_seen]),
-        words.counts,
-    ]
-    return pa.StructArray.from_arrays(fields, ["symbol", "symbol_uses", "pair", "pair_uses", "words"])
-
-
-def _measures(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row with its ``margin`` and its ``share`` of favoured words in place of its text."""
-    carried = docs.drop("text").columns
-    outline = per_text(partial(_outlines, sieve=model.sieve), _OUTLINE_TYPE)
-    stored = with_unique_id(docs.select(*carried, outline.alias("outline")), "row")
-    chances = model.vocabulary.join(_forms(docs), ["symbol"]).drop("form")
-    terms = model.models.symbol_ratios().unionByName(chances, allowMissingColumns=True).groupBy("symbol")
-    words = Lookup(terms.agg(F.sum("ratio").alias("ratio"), F.max("chance").alias("chance")), ["symbol"])
-
-    def rated(key: str, table: Lookup) -> DataFrame:
-        uses = stored.selectExpr("row", f"inline(arrays_zip(outline.{key}, outline.{key}_uses)) AS ({key}, uses)")
-        return table.join(uses, ["row"]).drop(key)
-
-    found = rated("symbol", words).unionByName(rated("pair", model.pairs), allowMissingColumns=True)
-    sums = found.groupBy("row").agg(F.expr("sum(uses * ratio) AS ratio"), F.expr("sum(uses * chance) AS chance"))
-    margin = F.try_divide(F.zeroifnull("ratio"), "words") + model.models.unseen_ratio()
-    rows = stored.select(*carried, "row", "outline.words").join(sums, "row", "left")
-    return rows.select(
-        *carried, F.zeroifnull(margin).alias("margin"), F.zeroifnull(F.try_divide("chance", "words")).alias("share")
-    )
+    return pd.Index(distinct), np.append(sigmoid(evidence - math.log1p(words)) * (toxic + ordinary > 0), 0.0)
+
+
+class _Shard:
+    """One shard of the models, ready to rate words."""
+
+    def __init__(self, blocks: list[Block], shards: int, sizes: np.ndarray, is_trial: bool) -> None:
+        counts, forms = Counts(blocks[0], is_trial), forms_of(blocks[0].spellings)
+        self._words = {word: place for place, word in enumerate(blocks[0].spellings)}
+        self._terms = Terms(counts, blocks[1:], shards, sizes)
+        self._forms, self._chances = _chances(forms, counts.continuations, sizes)
+        self._codes, self._own_chances = pd.Index(counts.codes[counts.own_codes]), self._highest_chances(forms)
+
+    def _highest_chances(self, forms: np.ndarray) -> np.ndarray:
+        return self._chances[self._forms.get_indexer(forms.ravel())].reshape(forms.shape).max(axis=0)
+
+    def rated(self, spellings: Sequence[str], uses: Uses) -> np.ndarray:
+        """A row with the terms of words, and one with the highest chance among the forms of each."""
+        frequent = self._codes.get_indexer(uses.ranks)
+        places = np.append(np.array([self._words.get(word, -1) for word in spellings], np.intp), frequent)
+        chances = np.append(self._highest_chances(forms_of(spellings)), self._own_chances[frequent])
+        return np.stack([self._terms.of(uses.contexts, places[uses.symbols]), chances[uses.symbols]])
+
+
+def _rate(_: int, blocks: Iterator[Block], shards: int, sizes: np.ndarray, is_trial: bool) -> Iterator[pa.RecordBatch]:
+    """The sums for each text over its words in one shard, whose own blocks come first."""
+    model = None
+    for is_model, group in groupby(blocks, lambda block: block.part < shards):
+        if is_model:
+            model = _Shard(list(group), shards, sizes, is_trial)
+            continue
+        for block in group:
+            uses = uses_in(block)
+            values = model.rated(block.spellings, uses) if model else np.zeros((2, len(uses.owners)))
+            words, ratio, chance = (np.bincount(uses.owners, weights) for weights in (None, *values))
+            yield pa.record_batch({"key": uses.keys, "words": words, "ratio": ratio, "chance": chance})
+
+
+def _measures(texts: DataFrame, rows: DataFrame, model: ToxicityModel, is_trial: bool = False) -> DataFrame:
+    """Each of the ``rows`` with the ``margin`` and the ``share`` of favoured words of the text that has its ``key``."""
+    shards, sizes = model.layout.shards, model_sizes(model.vocabulary, is_trial)
+    blocks = model_blocks(model.vocabulary, shards, is_trial).union(model.layout.blocks(texts, model.sieve))
+    rate = partial(_rate, shards=shards, sizes=sizes, is_trial=is_trial)
+    sums = per_shard(blocks, shards, rate, "key long, words long, ratio double, chance double")
+    margin, share = F.sum("ratio") / F.sum("words") + unseen_ratio(sizes), F.sum("chance") / F.sum("words")
+    means = sums.groupBy("key").agg(margin.alias("margin"), share.alias("share"))
+    return rows.join(means.hint("merge"), "key", "left").fillna(0.0, ["margin", "share"])
 
 
 def _features() -> list[Column]:
@@ -155,12 +155,11 @@ def _features() -> list[Column]:
 
 
 class ToxicityModel(NamedTuple):
-    """All forms, the two language models, the terms of the pairs they have seen, and the curve to a probability."""
+    """All words with the counts of their pairs, a filter of those words, their shards, and the curve to a score."""
 
     vocabulary: Lookup
     sieve: Broadcast
-    models: KneserNey
-    pairs: Lookup
+    layout: Layout
     calibration: Logistic
 
     @classmethod
@@ -172,35 +171,36 @@ class ToxicityModel(NamedTuple):
         at most and is rated by trial models of all other texts, unless a class is too small to spare any. The final
         models learn from the sample too. Unless both classes have words, all texts get the same score.
         """
-        known = Lookup(binary_labels(labels, "toxic"), ["doc_id"])
-        texts = known.join(docs.select("doc_id", "text"), ["text"]).select("label", "text").fillna("").distinct()
-        named = texts.withColumn("doc_id", F.xxhash64("text")).repartition(shuffle_width(docs.sparkSession), "doc_id")
-        examples, sizes = measured(named, **{str(label): F.count_if(F.col("label") == label) for label in LABELS})
-        model = cls._uncalibrated(examples)
-        if not all(model.models.measure(f"total_{label}") for label in LABELS):
-            return model._replace(calibration=Logistic(np.zeros(2), math.log((sizes["1"] + 1) / (sizes["0"] + 1))))
-
-        can_spare = min(sizes.values()) >= _CALIBRATE_ON_EVERY
+        per_class = {str(label): F.count_if(F.col("label") == label) for label in LABELS}
+        examples, sizes = measured(_distinct_examples(docs, labels), bytes=F.sum("bytes"), **per_class)
+        can_spare = min(sizes[name] for name in per_class) >= _CALIBRATE_ON_EVERY
 
         def drawn(label: int) -> DataFrame:
             size = min(sizes[str(label)] // (_CALIBRATE_ON_EVERY if can_spare else 1), calibration_rows)
-            return sample_per_class(examples.drop("text").where(F.col("label") == label), "label", size)
+            named = examples.where(F.col("label") == label).selectExpr("digest AS doc_id", "label")
+            return sample_per_class(named, "label", size).toDF("digest", "label")
+
+        sample = Lookup(drawn(0).union(drawn(1)).withColumn("spared", F.lit(SPARED)), ["digest", "label"])
+        texts = _texts_of(sample.join(examples, [], "left"), F.col("label") + F.zeroifnull("spared"), docs)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        model = cls._uncalibrated(texts, cores * math.ceil((sizes["bytes"] or 1) / _SHARD_BYTES / cores))
+        if not model_sizes(model.vocabulary, is_trial=False).all():
+            return model._replace(calibration=Logistic(np.zeros(2), math.log((sizes["1"] + 1) / (sizes["0"] + 1))))
 
-        sample = Lookup(drawn(0).union(drawn(1)), ["doc_id", "label"])
-        trial = cls._uncalibrated(sample.join(examples, [], "left_anti")) if can_spare else model
-        rated = _measures(sample.join(examples, []), trial).select("doc_id", "label", *_features())
-        found = rated.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+        spared = _texts_of(sample.join(examples, []), F.col("digest"), docs)
+        rated = _measures(spared, sample.rows.withColumnRenamed("digest", "key"), model, is_trial=can_spare)
+        found = rated.select("key", "label", *_features()).toArrow()
+        found = found.sort_by([("key", "ascending"), ("label", "ascending")])
         features = np.column_stack([found["margin"], found["share"]])
         return model._replace(calibration=Logistic.fit(features, found["label"].to_numpy(), ridge=_RIDGES))
 
     @classmethod
-    def _uncalibrated(cls, examples: DataFrame) -> ToxicityModel:
-        uses = examples.mapInArrow(_labelled_pairs, "label int, context long, symbol long").withColumn("uses", F.lit(1))
-        models = KneserNey(uses)
-        ratios = models.pair_ratios().selectExpr("shiftleft(context, 1) ^ symbol AS pair", "ratio")
-        pairs = Lookup(ratios, ["pair"], pairs=F.count("*"))
-        sieve = bit_filter(pairs.rows, "pair", pairs.measures["pairs"])
-        return cls(_vocabulary(examples, models), sieve, models, pairs, Logistic(np.zeros(2), 0.0))
+    def _uncalibrated(cls, texts: DataFrame, shards: int) -> ToxicityModel:
+        layout = Layout.suited_to(texts, shards)
+        vocabulary = count_pairs(texts, layout)
+        words = vocabulary.rows.mapInArrow(releasing(_known_words), "word long")
+        sieve = bit_filter(words, "word", vocabulary.measures["kinds_both"] or 0, _SIEVE_BITS_PER_WORD)
+        return cls(vocabulary, sieve, layout, Logistic(np.zeros(2), 0.0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -212,4 +212,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     curve = model.calibration
     log_odds = sum(feature * weight for feature, weight in zip(_features(), curve.weights.tolist())) + curve.intercept
-    return _measures(docs.select("doc_id", "text"), model).select("doc_id", _sigmoid(log_odds).alias("score"), "margin")
+    texts = _keyed(docs.select("doc_id", "text"))
+    return _measures(texts, texts.drop("text"), model).select("doc_id", _sigmoid(log_odds).alias("score"), "margin")

@@ -7,10 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from sitesieve.llm import jobs
+from sitesieve.llm import jobs, toxicity
 from sitesieve.llm.kneser_ney import KneserNey
 from sitesieve.llm.texts import Words
 from sitesieve.llm.toxicity import ToxicityModel, score_toxicity
+from sitesieve.llm.word_blocks import Block, blocks_in, forms_of
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, samples, with_repeated_and_unnamed
 
 INSULTS = ["grobbly", "snarf", *(f"vexxor{ending}" for ending in "abcdefghijklmnopqrst")]
@@ -146,3 +147,37 @@ def test_the_models_are_distributions_that_follow_the_formula(spark):
         found = [row[f"probability_{label}"] for row in rated if row.context == context]
         assert sum(found) == pytest.approx(1) and min(found) > 0
         assert found == pytest.approx([by_formula(label, context, symbol) for symbol in range(4)])
+
+
+def test_every_pair_is_stored_and_every_word_shuffled_in_a_few_bytes(spark):
+    draw = random.Random(0)
+    texts = [[f"w{draw.randrange(500)}" for _ in range(2_000)] for _ in range(30)]
+    model = fitted(spark, [(" ".join(words), at % 2) for at, words in enumerate(texts)])
+    pairs = {(at % 2, *pair) for at, words in enumerate(texts) for pair in zip(words[-1:] + words, words)}
+    assert model.vocabulary.measures["total_both"] == len(pairs)
+    assert model.vocabulary.measures["bytes"] < 4 * len(pairs)
+    keyed = documents(spark, [" ".join(words) for words in texts]).withColumnRenamed("doc_id", "key")
+    assert model.layout.blocks(keyed).toArrow().nbytes < 4 * sum(map(len, texts))
+
+
+def test_the_number_of_shards_changes_no_score(spark, model, monkeypatch):
+    texts = [abusive(512), prose(513, 80), "snarf unheard"]
+    monkeypatch.setattr(toxicity, "_SHARD_BYTES", 10_000)
+    split = fitted(spark, mixed_examples())
+    assert split.layout.shards > 3 * model.layout.shards
+    assert scores(spark, split, texts) == pytest.approx(scores(spark, model, texts))
+
+
+def test_different_texts_under_one_id_or_none_are_scored_apart(spark, model):
+    texts = [abusive(514), prose(515, 80)]
+    docs = spark.createDataFrame(list(itertools.product([7, None], texts)), "doc_id long, text string")
+    found = sorted(row.score for row in score_toxicity(docs, model).collect())
+    assert found == pytest.approx(sorted(2 * scores(spark, model, texts)))
+
+
+def test_blocks_keep_all_integers_and_the_words_of_every_script():
+    words = Words([" ".join(chr(code) * 2 for code in range(0x20000) if not 0xD800 <= code < 0xE000)])
+    columns = [np.array([0, 254, 255, 256, -1, 2**63 - 1, -(2**63)]), np.empty(0, np.int64)]
+    (found,) = blocks_in([Block(1, 2, words.spellings(), columns).row()])
+    assert [column.tolist() for column in found.columns] == [column.tolist() for column in columns]
+    assert np.array_equal(forms_of(found.spellings)[0], words.hashes().view(np.int64))

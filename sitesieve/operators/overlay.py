@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from sitesieve.functions.batches import in_slices
 from sitesieve.functions.grids import spanned
 from sitesieve.functions.planar import ENDS, reversed_where
 from sitesieve.functions.trapezoids import common_trapezoids
@@ -28,12 +29,16 @@ SLIVER_SQ_DEGREES = 1e-9
 _BAND_LEVEL = 1
 
 
-@F.arrow_udf(DoubleType())
-def _common_area(south: pa.Array, north: pa.Array, *polygons: pa.Array) -> pa.Array:
+def _summed_trapezoids(south: pa.Array, north: pa.Array, *polygons: pa.Array) -> pa.Array:
     pieces = common_trapezoids(south.to_numpy(), north.to_numpy(), *polygons)
     return pa.array(np.bincount(pieces.row, pieces.areas, len(south)), pa.float64())
 
 
+@F.arrow_udf(DoubleType())
+def _common_area(south: pa.Array, north: pa.Array, *polygons: pa.Array) -> pa.Array:
+    return in_slices(_summed_trapezoids, south, north, *polygons, by=polygons[0])
+
+
 def bands(polygons: DataFrame, key: str) -> DataFrame:
     """One row per polygon and ``band`` that it reaches, with its box there and its ``edges`` as a flat array."""
     x1, y1, x2, y2 = map(F.col, ENDS)

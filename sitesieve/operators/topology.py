@@ -7,13 +7,14 @@ last step brings the edges of one feature together.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.functions import planar, rings
+from sitesieve.functions.batches import in_slices
 from sitesieve.functions.geometry import PARTS_TYPE, point, shape
 from sitesieve.functions.planar import ENDS
 from sitesieve.functions.values import computed_once
@@ -144,17 +145,30 @@ def enclosed_area() -> Column:
     return F.sum((x1 - x2) * (y1 + y2) / 2)
 
 
-def _trace_polygons(features: pa.Array) -> pa.Array:
+def _edge_lists(features: pa.Array) -> Iterator[list[list[float]]]:
+    """The edges of one feature at a time, because as Python objects they take six times the space."""
+    return (feature.values.flatten().to_numpy().reshape(-1, 4).tolist() for feature in features)
+
+
+def _polygons(features: pa.Array) -> pa.Array:
     found = []
-    for feature_edges in features.to_pylist():
+    for feature_edges in _edge_lists(features):
         traced = rings.trace(feature_edges, directed=True) or []
         polygons = rings.nest(traced, [rings.signed_area(ring) < 0 for ring in traced])
         found.append([[traced[index] for index in polygon] for polygon in polygons])
     return rings.parts_array(found)
 
 
+def _outlines(loops: pa.Array) -> pa.Array:
+    return rings.parts_array([[[ring] for ring in rings.trace(loop, directed=False)] for loop in _edge_lists(loops)])
+
+
+def _trace_polygons(features: pa.Array) -> pa.Array:
+    return in_slices(_polygons, features, by=features)
+
+
 def _trace_outlines(loops: pa.Array) -> pa.Array:
-    return rings.parts_array([[[ring] for ring in rings.trace(loop, directed=False)] for loop in loops.to_pylist()])
+    return in_slices(_outlines, loops, by=loops)
 
 
 def _traced(edge_rows: DataFrame, keys: Sequence[str], parts: Column) -> DataFrame:

@@ -67,9 +67,12 @@ def stored_report(
         )
     )
     first = register.store.state("first_verdicts")
-    if not first.exists():
-        first.replace(screened.select("site_id", F.col("verdict").alias("first_verdict")).distinct())
-    compared = screened.join(first.read(), "site_id", "left").select(*screened.columns[:-1], "first_verdict", "verdict")
+    if first.exists():
+        compared = screened.join(first.read(), "site_id", "left")
+    else:
+        compared = screened.withColumn("first_verdict", F.col("verdict"))
+        first.replace(compared.select("site_id", "first_verdict").distinct())
+    compared = compared.select(*screened.columns[:-1], "first_verdict", "verdict")
     return register.store.report("stored_report").replace(reports.in_report_order(compared)).read()
 
 

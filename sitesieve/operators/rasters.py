@@ -21,7 +21,7 @@ TILE_KEY = ["tile_x", "tile_y"]
 _TILES = SquareGrid(CELLS_PER_DEGREE / TILE_SIDE)
 
 # A cell's number is its column times this, plus its row. Numbers therefore sort from west to east, then northward.
-_COLUMN_STEP = 2**16
+COLUMN_STEP = 2**16
 
 
 def current_tiles(tiles: DataFrame) -> DataFrame:
@@ -54,22 +54,16 @@ def all_cells(tiles: DataFrame) -> DataFrame:
     positions = tiles.select(TILE_KEY).repartition(shuffle_width(tiles.sparkSession), *TILE_KEY).distinct()
     entries = positions.withColumn("entry", F.explode(F.sequence(F.lit(0), F.lit(TILE_SIDE**2 - 1))))
     cells = entries.select(cell_of_entry(F.col("entry")))
-    return cells.select((F.col("cell_x") * _COLUMN_STEP + F.col("cell_y")).alias("cell_no"), _centre().alias("geom"))
+    return cells.select((F.col("cell_x") * COLUMN_STEP + F.col("cell_y")).alias("cell_no"), _centre().alias("geom"))
 
 
 def cell_position(cell_no: str, name: str) -> list[Column]:
     """The column and row of a numbered cell, as ``<name>_x`` and ``<name>_y``."""
-    column = F.floor((F.col(cell_no) + _COLUMN_STEP // 2) / _COLUMN_STEP)
-    row = F.col(cell_no) - column * _COLUMN_STEP
+    column = F.floor((F.col(cell_no) + COLUMN_STEP // 2) / COLUMN_STEP)
+    row = F.col(cell_no) - column * COLUMN_STEP
     return [column.cast("int").alias(f"{name}_x"), row.cast("int").alias(f"{name}_y")]
 
 
-def side_links(cells: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` among some values of ``cell_no`` whose cells share a side."""
-    onward = cells.selectExpr("cell_no AS a", f"explode(array(cell_no + 1, cell_no + {_COLUMN_STEP})) AS b")
-    return onward.join(cells.selectExpr("cell_no AS b"), "b", "left_semi")
-
-
 def _with_borders(tiles: DataFrame) -> DataFrame:
     """One row per tile position with its ``_own`` heights and the line of heights that adjoins it on each side."""
     last = TILE_SIDE - 1

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitesieve.operators.lookup import Lookup
+from sitesieve.operators.lookup import Labels
 from sitesieve.runtime import counted
 
 # A task holds at most about this many links, 16 MB, and never more than one core's share of the graph.
@@ -38,7 +38,7 @@ def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     return counted(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _merges(links: DataFrame, tasks: int, seed: int) -> Lookup:
+def _merges(links: DataFrame, tasks: int, seed: int) -> Labels:
     """Contract within each partition, then across them: a node goes ``into`` the least draw that it was offered.
 
     With fresh draws in every pass, this shrinks any graph by a steady factor.
@@ -46,10 +46,10 @@ def _merges(links: DataFrame, tasks: int, seed: int) -> Lookup:
     draws = (F.xxhash64(F.lit(seed), end).alias(f"draw_{end}") for end in "ab")
     dealt = links.repartitionByRange(tasks, "a", "b").select("a", "b", *draws)
     offers = dealt.mapInArrow(_contract_partition, "node long, into long, draw long")
-    return Lookup(offers.groupBy("node").agg(F.min_by("into", "draw").alias("component")), ["node"])
+    return Labels(offers.groupBy("node").agg(F.min_by("into", "draw").alias("component")), ["node"])
 
 
-def connected_components(links: DataFrame) -> Lookup:
+def connected_components(links: DataFrame) -> Labels:
     """``node`` and ``component`` for every node that the links ``a``, ``b`` (64-bit ids) join to another.
 
     A component is named after one of its nodes. The number of passes grows with the logarithm of the graph's
@@ -63,32 +63,32 @@ def connected_components(links: DataFrame) -> Lookup:
         if link_count <= task_links:
             break
         links, link_count = _distinct_links(_between_components(links, history[-1]))
-    labels = history.pop() if history else Lookup(links.toDF("node", "component"), ["node"], max_rows=0)
+    labels = history.pop() if history else Labels(links.toDF("node", "component"), ["node"], max_rows=0)
     for merged in reversed(history):
         moved = with_component(merged.rows.toDF("node", "into"), "into", labels, spread_by=["node"])
-        labels = Lookup(moved.select("node", "component"), ["node"])
+        labels = Labels(moved.select("node", "component"), ["node"])
     return labels
 
 
-def with_more_links(labels: Lookup, links: DataFrame) -> Lookup:
+def with_more_links(labels: Labels, links: DataFrame) -> Labels:
     """The result of ``connected_components`` after further links, which are followed between whole components."""
     merged = connected_components(_between_components(links, labels))
     renamed = with_component(labels.rows.toDF("node", "into"), "into", merged, spread_by=["node"])
     new = labels.join(merged.rows, [], "left_anti")
-    return Lookup(renamed.select("node", "component").unionByName(new), ["node"])
+    return Labels(renamed.select("node", "component").unionByName(new), ["node"])
 
 
-def _between_components(links: DataFrame, labels: Lookup) -> DataFrame:
+def _between_components(links: DataFrame, labels: Labels) -> DataFrame:
     return with_end_components(links, labels).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
 
 
-def with_end_components(links: DataFrame, labels: Lookup) -> DataFrame:
+def with_end_components(links: DataFrame, labels: Labels) -> DataFrame:
     """Add the components of each link's ends as ``of_a`` and ``of_b``."""
     return with_component(with_component(links, "a", labels, "of_a", ["b"]), "b", labels, "of_b", ["a"])
 
 
 def with_component(
-    rows: DataFrame, node: str, labels: Lookup, name: str = "component", spread_by: Sequence[str] = ()
+    rows: DataFrame, node: str, labels: Labels, name: str = "component", spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the component of each row's node; a node without a label is its own component.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ VOID = -9999
 TILE_KEY = ["tile_x", "tile_y"]
 
 _TILES = SquareGrid(CELLS_PER_DEGREE / TILE_SIDE)
+# Tiles are listed under the cells of another grid only if those are at most this many tiles wide.
+_MAX_TILES_ACROSS = 4
 
 # A cell's number is its column times this, plus its row. Numbers therefore sort from west to east, then northward.
 COLUMN_STEP = 2**16
@@ -118,3 +122,16 @@ class TerrainIndex(CellIndex):
             found={"elevation_m": height("_own", y * TILE_SIDE + x), "slope_pct": slope},
             prepared={"_x": F.pmod(cell_x, F.lit(TILE_SIDE)), "_y": F.pmod(cell_y, F.lit(TILE_SIDE))},
         )
+
+    def beside(self, other: CellIndex) -> CellIndex:
+        """This index on the square grid of another, if that lets both share one shuffle of the points."""
+        across = _TILES.cells_per_degree / other.grid.cells_per_degree
+        if self.table.is_small or other.table.is_small or not 1 < across <= _MAX_TILES_ACROSS:
+            return self
+        table = copy.copy(self.table)
+        tiles = table.rows.withColumnRenamed("cell", "_tile")
+        column, row = F.pmod("_tile", F.lit(2**32)) - 2**31, F.shiftright("_tile", 32)
+        table.rows = tiles.withColumn("cell", other.grid.key(F.floor(column / across), F.floor(row / across)))
+        # An equality would become a join key, for which Spark would shuffle the points again.
+        matches = F.col("_tile").bitwiseXOR(F.col("_own_tile")) == 0
+        return CellIndex(other.grid, table, matches, self.found, self.prepared | {"_own_tile": _TILES.cell("geom")})

@@ -38,6 +38,12 @@ def parcel_index(layers: Layers) -> PolygonIndex:
     return PolygonIndex(layers.parcels.select("parcel_id", folded("land_use").alias("land_use"), "geom"))
 
 
+def _whole_parcel_index(layers: Layers) -> PolygonIndex:
+    """``parcel_index`` with both attributes in one ``parcel``, so that the joins of ``Probe.best`` share a shuffle."""
+    parcel = F.struct("parcel_id", folded("land_use").alias("land_use"))
+    return PolygonIndex(layers.parcels.select(parcel.alias("parcel"), "geom"))
+
+
 def terrain_index(layers: Layers) -> TerrainIndex:
     """The terrain, ready for reading ``elevation_m`` and ``slope_pct`` at points."""
     return TerrainIndex(layers.table("terrain_tiles"))
@@ -80,15 +86,17 @@ def _screened_on_all(layers: Layers, points: DataFrame, key: str, max_slope_pct:
     screen, parcels, terrain, lines = in_parallel(
         points.sparkSession,
         lambda: Screen(layers.substations, layers.zones),
-        lambda: parcel_index(layers),
+        lambda: _whole_parcel_index(layers),
         lambda: terrain_index(layers),
         lambda: line_index(layers),
     )
+    # Indexes on the same grid follow each other, so that the points are shuffled once for them.
     known = (
         screen.judged(points, key)
+        .best(parcels, ["parcel"], highest=True)
+        .with_column("land_use", F.col("parcel.land_use"))
         .flag("near_line", lines)
-        .best(parcels, ["parcel_id"], highest=True)
-        .join(terrain, "left")
+        .join(terrain.beside(lines), "left")
     )
     in_zone, land_use, slope = F.col("in_zone"), F.col("land_use"), F.col("slope_pct")
     outcome = (

@@ -34,6 +34,8 @@ _USUAL_LEVEL = 2
 _FEW_CELLS = 1024
 _CROWDED_TARGETS = 64
 _CROWDED_POINTS = 512
+# Ranking sorts all candidates of a task's points, which take far more space than the points that Spark sizes it by.
+_RANKED_POINTS_PER_TASK = 100_000
 
 
 @cache
@@ -75,6 +77,7 @@ class _Search:
         # Entries are dealt into lots. The nearest of each lot hold different targets, so an aggregate over the lots
         # finds a gap that holds ``count`` targets without sorting them.
         self._lots = 4 * count - 3
+        self.point_count = 0
 
     def shortlists(self, points: DataFrame) -> tuple[Lookup, list[int]]:
         """The targets by ``cell``, and the levels of those cells. Every point lies in exactly one of them."""
@@ -102,9 +105,10 @@ class _Search:
         grouped = _summarise(_boxes(self._targets), _USUAL_LEVEL)
         (usual, occupied), groups = in_parallel(
             spark,
-            lambda: measured(_summarise(boxes, _USUAL_LEVEL), **counts),
+            lambda: measured(_summarise(boxes, _USUAL_LEVEL), points=F.sum("_points"), **counts),
             lambda: checkpoint(grouped.repartition(shuffle_width(spark), _cell_of_box(_DEGREE_LEVEL))),
         )
+        self.point_count = occupied["points"] or 0
         wide_groups = self._groups(_summarise(groups, _DEGREE_LEVEL))
         quadrants = wide_groups.selectExpr("*", "stack(4, -1, -1, -1, 1, 1, -1, 1, 1) AS (xmin, ymin)")
         lists = quadrants.select(*wide_groups.columns, _cell_of_box(COARSEST_LEVEL).alias("cell"))
@@ -187,7 +191,8 @@ def nearest_join(
     The result has the columns of both layers, the target's geometry as ``target_geom``, the distance in
     ``metric.column`` and the ``rank`` from 1.
     """
-    table, levels = _Search(targets, target_key, count, metric).shortlists(points)
+    search = _Search(targets, target_key, count, metric)
+    table, levels = search.shortlists(points)
     probe = Probe(with_square_cells(mapped(points), levels).withColumnRenamed("cell", "_cell"), key)
     carried = {name: F.col(name) for name in [*attributes(targets), "target_geom"]}
     order = [metric.column, target_key]
@@ -199,7 +204,8 @@ def nearest_join(
     if count == 1:
         ranked = probe.best(near, order, "inner").rows.withColumn("rank", F.lit(1))
     else:
-        ranked = top_rows(probe.join(near).rows, [key], order, count)
+        tasks = max(shuffle_width(points.sparkSession), math.ceil(search.point_count / _RANKED_POINTS_PER_TASK))
+        ranked = top_rows(probe.dealt(near, tasks).join(near).rows, [key], order, count)
     if table.measures["far"]:
         far_lists = Lookup(table.rows.where("_is_far"), ["cell"], max_rows=table.measures["far"])
         far = with_geodesic(probe.join(index(far_lists, carried)).rows, "geom", "target_geom")

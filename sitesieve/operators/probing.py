@@ -91,6 +91,14 @@ class Probe:
         """Add a column other than ``geom``."""
         return self._with_rows(self._rows.withColumn(name, value))
 
+    def dealt(self, index: CellIndex, tasks: int) -> Probe:
+        """Deal the points over so many tasks for a ``join`` to the index whose matches are then grouped by point.
+
+        This takes the place of the shuffle for the join or, if the index is broadcast, of that for the grouping.
+        """
+        rows, _, keys = self._sides(index)
+        return self._with_rows(rows.repartition(tasks, *([self.key] if index.table.is_small else keys.values())))
+
     def join(self, index: CellIndex, how: str = "inner") -> Probe:
         """One row per point and match. A "left" join keeps a point without any, once, with nulls."""
         index = index.suited_to(self._points, any_match=False)

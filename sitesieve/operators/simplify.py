@@ -6,12 +6,14 @@ very same stretches, and each stretch is thinned in a way that does not depend o
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
+from sitesieve.functions.batches import in_slices
 from sitesieve.functions.geometry import shape
 from sitesieve.functions.planar import ENDS, segments
 from sitesieve.operators.outlines import rings, undirected
@@ -28,13 +30,12 @@ def _distance_to_chord(vertex: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.n
     return np.select([along <= 0, along >= np.abs(chord) ** 2], [np.abs(offset), np.abs(vertex - end)], across)
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def _kept_positions(xs: pd.Series, ys: pd.Series, pinned: pd.Series, tolerance: pd.Series) -> pd.Series:
-    """Thin all rings of a batch together. Their ends are pinned, so no stretch runs from one into the next."""
-    starts = np.cumsum([0, *map(len, xs)])
-    vertices = np.concatenate(xs.tolist()) + 1j * np.concatenate(ys.tolist())
+def _thinned(xs: pa.Array, ys: pa.Array, pinned: pa.Array, tolerance: float) -> pa.Array:
+    """Thin some rings together. Their ends are pinned, so no stretch runs from one into the next."""
+    starts = np.cumsum([0, *xs.value_lengths().to_pylist()])
+    vertices = xs.flatten().to_numpy() + 1j * ys.flatten().to_numpy()
     is_kept = np.zeros(len(vertices), bool)
-    is_kept[np.concatenate([start + positions for start, positions in zip(starts, pinned)])] = True
+    is_kept[np.repeat(starts[:-1], pinned.value_lengths().to_numpy()) + pinned.flatten().to_numpy()] = True
     undecided = np.flatnonzero(~is_kept)
     while len(undecided):
         kept = np.flatnonzero(is_kept)
@@ -43,10 +44,16 @@ def _kept_positions(xs: pd.Series, ys: pd.Series, pinned: pd.Series, tolerance:
         distance = _distance_to_chord(here, vertices[kept[stretch - 1]], vertices[kept[stretch]])
         order = np.lexsort((here.imag, here.real, -distance, stretch))
         farthest = order[np.diff(stretch[order], prepend=-1) > 0]
-        farthest = farthest[distance[farthest] > tolerance.iloc[0]]
+        farthest = farthest[distance[farthest] > tolerance]
         is_kept[undecided[farthest]] = True
         undecided = undecided[np.isin(stretch, stretch[farthest]) & ~is_kept[undecided]]
-    return pd.Series([np.flatnonzero(ring).astype(np.int32) for ring in np.split(is_kept, starts[1:-1])])
+    kept = np.flatnonzero(is_kept)
+    offsets = np.searchsorted(kept, starts)
+    return pa.ListArray.from_arrays(offsets, (kept - np.repeat(starts[:-1], np.diff(offsets))).astype(np.int32))
+
+
+def _kept_positions(xs: pa.Array, ys: pa.Array, pinned: pa.Array, tolerance: pa.Array) -> pa.Array:
+    return in_slices(partial(_thinned, tolerance=tolerance[0].as_py()), xs, ys, pinned, by=xs)
 
 
 def _pins(ring_rows: DataFrame) -> DataFrame:
@@ -65,7 +72,8 @@ def thinned_rings(polygons: DataFrame, key: str, tolerance: float) -> DataFrame:
     listed = ring_rows.select(*ring_key, F.posexplode("ring")).select(*ring_key, "pos", "col.*")
     pinned = listed.join(_pins(ring_rows), ["x", "y"], "left_semi").groupBy(*ring_key)
     cut = ring_rows.join(pinned.agg(F.collect_list("pos").alias("pinned")), ring_key)
-    thinned = cut.withColumn("kept", _kept_positions("ring.x", "ring.y", "pinned", F.lit(tolerance)))
+    positions = F.arrow_udf(_kept_positions, "array<int>")("ring.x", "ring.y", "pinned", F.lit(tolerance))
+    thinned = cut.withColumn("kept", positions)
     kept = F.transform("kept", lambda at: F.struct(at.alias("vertex_no"), F.col("ring")[at].alias("vertex")))
     return thinned.select(*ring_key, kept.alias("kept"))
 

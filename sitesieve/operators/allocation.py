@@ -24,6 +24,8 @@ from sitesieve.runtime import checkpoint, counted, shuffle_width
 # A task sees about this many targets at most, and this many links of each, however many there are.
 _TARGETS_PER_BLOCK = 1000
 _LINKS_PER_TARGET = 1000
+# A target with more links is trimmed in a shuffle of its own, so that a crowd does not land in its block's task.
+_CROWDED_LINKS = 4000
 _GOLDEN_RATIO = 0.6180339887498949
 _ORDER = ["distance_m", "point", "target"]
 
@@ -49,17 +51,20 @@ def _grant_in_block(links: pa.Table, capacity: int, shown: int) -> pa.Table:
 
 def _blocks(targets: DataFrame, tile_degrees: float, shift: float) -> DataFrame:
     tile = F.xxhash64(*(F.floor(F.col(f"geom.{axis}") / tile_degrees + shift) for axis in "xy"))
-    tiled = targets.select("target", tile.alias("tile"))
+    tiled = targets.select("target", "is_crowded", tile.alias("tile"))
     shares = tiled.groupBy("tile").agg(F.ceil(F.count("*") / _TARGETS_PER_BLOCK).alias("shares"))
     block = F.xxhash64("tile", F.pmod(F.xxhash64("target"), "shares"))
-    return tiled.join(shares, "tile").select("target", block.alias("block"))
+    return tiled.join(shares, "tile").select("target", "is_crowded", block.alias("block"))
 
 
 def _block_outcomes(links: DataFrame, blocks: DataFrame, capacity: int) -> DataFrame:
     """What every block makes of the shortest links of its targets."""
     shown = max(_LINKS_PER_TARGET - 1, capacity)
-    heads = top_rows(links, ["target"], _ORDER, shown + 1).join(blocks, "target")
-    by_block = heads.repartition(shuffle_width(links.sparkSession), "block").groupBy("block")
+    placed = Lookup(blocks, ["target"]).join(links, ["point"])
+    trimmed = top_rows(placed.where("is_crowded"), ["target"], _ORDER, shown + 1).drop("rank")
+    bounded = placed.where("NOT is_crowded").union(trimmed).drop("is_crowded")
+    dealt = bounded.repartition(shuffle_width(links.sparkSession), "block")
+    by_block = top_rows(dealt, ["block", "target"], _ORDER, shown + 1).groupBy("block")
     schema = "distance_m double, point long, target long, is_granted boolean"
     return by_block.applyInArrow(lambda block: _grant_in_block(block, capacity, shown), schema)
 
@@ -73,7 +78,8 @@ def allocate(
     The target layer's positions only decide which targets share a task.
     """
     links = links.select("distance_m", F.col(key).alias("point"), F.col(target_key).alias("target"))
-    targets = mapped(targets).select(F.col(target_key).alias("target"), "geom")
+    crowds = links.groupBy("target").agg((F.count("*") > _CROWDED_LINKS).alias("is_crowded"))
+    targets = checkpoint(mapped(targets).select(F.col(target_key).alias("target"), "geom").join(crowds, "target"))
     link = F.struct("distance_m", "target")
     for attempt in count():
         blocks = _blocks(targets, tile_degrees, attempt * _GOLDEN_RATIO)

@@ -12,19 +12,28 @@ from sitesieve.functions.planar import planar_distance
 from sitesieve.functions.utm import UTM_34S, with_utm
 from sitesieve.functions.values import alphabetical, kilometres, round_half_away
 from sitesieve.operators.containment import PolygonIndex
+from sitesieve.operators.lookup import Lookup
 from sitesieve.operators.nearest import nearest_join
-from sitesieve.operators.ordering import sorted_by
+from sitesieve.operators.ordering import in_ranges, sorted_by, sorted_in_place, with_unique_id
 from sitesieve.operators.proximity import RadiusIndex
 from sitesieve.plans.screen import GRID_RADIUS_M, Screen, municipality_index
 from sitesieve.runtime import in_parallel
 
 
 def grid_pairs(sites: DataFrame, substations: DataFrame, radius_m: float = GRID_RADIUS_M) -> DataFrame:
-    """Every site and substation within the radius of each other, by site name and then distance."""
-    index = RadiusIndex(substations.select("substation_id", "substation", "geom"), radius_m)
-    distance = kilometres(F.col("distance_m")).alias("distance_km")
-    pairs = index.pairs(sites, "site_id").select("site_id", "substation_id", "site", "substation", distance)
-    return sorted_by(pairs, *alphabetical("site"), "distance_km", "site_id", "substation_id")
+    """Every site and substation within the radius of each other, by site name and then distance.
+
+    If the substations' ids and names can be broadcast, the pairs get them only after their shuffle.
+    """
+    stations = with_unique_id(substations.select("substation_id", "substation", "geom"), "_station")
+    names = Lookup(stations.drop("geom"), ["_station"])
+    index = RadiusIndex(stations.select("_station", "geom") if names.is_small else stations.drop("_station"), radius_m)
+    pairs = index.pairs(sites, "site_id").withColumn("distance_km", kilometres(F.col("distance_m")))
+    order = [*alphabetical("site"), "distance_km", "site_id"]
+    ranged = in_ranges(pairs, *order)
+    named = names.join(ranged, []) if names.is_small else ranged
+    report = named.select("site_id", "substation_id", "site", "substation", "distance_km")
+    return sorted_in_place(report, *order, "substation_id")
 
 
 def planar_links(sites: DataFrame, substations: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from sitesieve.llm.bit_filter import bit_filter
 from sitesieve.llm.kneser_ney import LABELS
 from sitesieve.llm.learning import Logistic, binary_labels, sample_per_class, sigmoid
 from sitesieve.llm.texts import releasing
-from sitesieve.llm.word_blocks import Block, Layout, Uses, blocks_in, forms_of, per_shard, uses_in
+from sitesieve.llm.word_blocks import Block, Layout, Uses, blocks_in, forms_of, sum_over_shards, uses_in
 from sitesieve.operators.lookup import Lookup
 from sitesieve.runtime import measured
 
@@ -144,9 +144,9 @@ def _measures(texts: DataFrame, rows: DataFrame, model: ToxicityModel, is_trial:
     shards, sizes = model.layout.shards, model_sizes(model.vocabulary, is_trial)
     blocks = model_blocks(model.vocabulary, shards, is_trial).union(model.layout.blocks(texts, model.sieve))
     rate = partial(_rate, shards=shards, sizes=sizes, is_trial=is_trial)
-    sums = per_shard(blocks, shards, rate, "key long, words long, ratio double, chance double")
-    margin, share = F.sum("ratio") / F.sum("words") + unseen_ratio(sizes), F.sum("chance") / F.sum("words")
-    means = sums.groupBy("key").agg(margin.alias("margin"), share.alias("share"))
+    sums = sum_over_shards(blocks, shards, rate, "key long, words long, ratio double, chance double")
+    margin, share = F.col("ratio") / F.col("words") + unseen_ratio(sizes), F.col("chance") / F.col("words")
+    means = sums.select("key", margin.alias("margin"), share.alias("share"))
     return rows.join(means.hint("merge"), "key", "left").fillna(0.0, ["margin", "share"])
 
 

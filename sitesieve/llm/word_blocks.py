@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitesieve.llm.bit_filter import may_hold
+from sitesieve.llm.partial_sums import partial_sums
 from sitesieve.llm.texts import CHUNK_ROWS, Words, chunks, offsets_of, releasing
 
 BLOCK_TYPE = "shard int, part int, spellings binary, columns array<array<binary>>"
@@ -29,7 +30,6 @@ _STEM_LENGTHS = (7, 6, 5, 4)
 _SHORT_CODES = 2**18
 _WORD_ORDER = [("rank", "ascending"), ("word", "ascending")]
 _BATCH_BYTES = 20 * 2**20
-# A task adds up what its shards find for a text before that is shuffled, so tasks are fewer than shards.
 _TASKS_PER_CORE = 3
 
 
@@ -70,18 +70,31 @@ def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             yield Block(shard, part, zstandard.decompress(spellings).decode().split(), list(map(_unpacked, columns)))
 
 
-def per_shard(
-    blocks: DataFrame, shards: int, step: Callable[[int, Iterator[Block]], Iterator[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Shuffle blocks to their shards, and stream those of each shard through ``step``."""
+_Step = Callable[[int, Iterator[Block]], Iterator[pa.RecordBatch]]
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, received in groupby(blocks_in(batches), lambda block: block.shard):
-            yield from step(shard, received)
+def _shard_by_shard(batches: Iterator[pa.RecordBatch], step: _Step) -> Iterator[pa.RecordBatch]:
+    for shard, received in groupby(blocks_in(batches), lambda block: block.shard):
+        yield from step(shard, received)
 
+
+def per_shard(blocks: DataFrame, shards: int, step: _Step, schema: str) -> DataFrame:
+    """Shuffle blocks to their shards, and stream those of each shard through ``step``."""
     tasks = min(shards, _TASKS_PER_CORE * blocks.sparkSession.sparkContext.defaultParallelism)
     dealt = blocks.repartitionById(tasks, F.col("shard") % tasks).sortWithinPartitions("shard", "part")
-    return dealt.mapInArrow(releasing(run), schema)
+    return dealt.mapInArrow(releasing(partial(_shard_by_shard, step=step)), schema)
+
+
+def sum_over_shards(blocks: DataFrame, shards: int, step: _Step, schema: str) -> DataFrame:
+    """For each ``key``, the totals of the numbers that ``step`` returns for it from the blocks of each shard.
+
+    A long text has words in every shard, and both texts and shards grow with the corpus. So there is one task per core,
+    which adds up what its shards find and returns a key once; see ``partial_sums``. It sorts one shard at a time.
+    """
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    dealt = blocks.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "part").coalesce(cores)
+    sums = dealt.mapInArrow(releasing(lambda batches: partial_sums(_shard_by_shard(batches, step))), schema)
+    return sums.groupBy("key").agg(*(F.sum(name).alias(name) for name in sums.columns if name != "key"))
 
 
 def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -13,6 +13,7 @@ from sitesieve.llm.texts import Words
 from sitesieve.llm.toxicity import ToxicityModel, score_toxicity
 from sitesieve.llm.word_blocks import Block, blocks_in, forms_of
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, samples, with_repeated_and_unnamed
+from tests.support.plans import rows_from_python
 
 INSULTS = ["grobbly", "snarf", *(f"vexxor{ending}" for ending in "abcdefghijklmnopqrst")]
 
@@ -168,6 +169,14 @@ def test_the_number_of_shards_changes_no_score(spark, model, monkeypatch):
     assert scores(spark, split, texts) == pytest.approx(scores(spark, model, texts))
 
 
+def test_a_text_takes_one_row_per_core_however_many_shards_rate_it(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_SHARD_BYTES", 20_000)
+    split, cores = fitted(spark, mixed_examples()), spark.sparkContext.defaultParallelism
+    scored = score_toxicity(documents(spark, [prose(seed, 150) for seed in range(700, 900)]), split)
+    assert split.layout.shards >= 3 * cores and len(scored.collect()) == 200
+    assert 200 <= max(rows_from_python(scored)) <= 200 * cores
+
+
 def test_different_texts_under_one_id_or_none_are_scored_apart(spark, model):
     texts = [abusive(514), prose(515, 80)]
     docs = spark.createDataFrame(list(itertools.product([7, None], texts)), "doc_id long, text string")

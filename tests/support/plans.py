@@ -1,4 +1,4 @@
-"""Reading from a plan what Spark will shuffle."""
+"""Reading from a plan what Spark will shuffle, and what its steps have returned."""
 
 import re
 
@@ -10,3 +10,18 @@ def shuffled_columns(frame: DataFrame, partitioning: str) -> list[list[str]]:
     plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
     inputs = re.findall(rf"\) Exchange\nInput \[\d+\]: (.*)\nArguments: {re.escape(partitioning)}", plan)
     return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
+def rows_from_python(frame: DataFrame) -> list[int]:
+    """The number of rows that each ``mapInArrow`` returned when the frame was collected."""
+    found, steps = [], [frame._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.nodeName() == "MapInArrow":
+            found.append(step.metrics().apply("pythonNumRowsReceived").value())
+        steps.extend(step.children().apply(at) for at in range(step.children().size()))
+    return found

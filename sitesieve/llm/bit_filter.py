@@ -14,7 +14,7 @@ _MAX_BITS = 2**28
 
 def bit_filter(rows: DataFrame, key: str, row_count: int, bits_per_key: int = _BITS_PER_KEY) -> Broadcast:
     """64-bit words with one bit set for each value of ``key``, a signed 64-bit hash."""
-    size = min(1 << (max(row_count, 1) * bits_per_key).bit_length(), _MAX_BITS) // 64
+    size = max(min(1 << (max(row_count, 1) * bits_per_key).bit_length(), _MAX_BITS) // 64, 1)
     slot = F.shiftright(key, 6).bitwiseAND(size - 1)
     slots, words = rows.groupBy(slot).agg(F.expr(f"bit_or(shiftleft(1L, int({key} & 63)))")).toArrow().columns
     bits = np.zeros(size, np.int64)
